@@ -64,7 +64,8 @@ def number_repeats(labels: Column) -> Column:
 @column_function
 def case_folded(labels: Column) -> Column:
     """The labels without case. Going through upper case also folds ligatures and the long s."""
-    return F.transform(labels, lambda label: F.lower(F.upper(label)))
+    # Two passes, because Catalyst would simplify lower(upper(label)) to lower(label).
+    return F.transform(F.transform(labels, F.upper), F.lower)
 
 
 def rightmost(labels: str, label: Column | str) -> Column:

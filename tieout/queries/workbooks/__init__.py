@@ -144,4 +144,4 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, OrgGroups]:
 def _run(spark: SparkSession, data_dir: str, output_dir: str) -> ReportSet:
     reports = DeliveryReports(spark, output_dir, RUN_DATE)
     reconcile_deliveries(*_inputs(spark, data_dir), reports)
-    return reports.read()
+    return reports.read_last_run()

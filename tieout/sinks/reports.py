@@ -164,6 +164,11 @@ class DeliveryReports:
         with self._log.write(ADDED) as path:
             _write_set(reports, path, lines_by=self.UNIT, exceptions_by=self.UNIT)
 
+    def read_last_run(self) -> ReportSet:
+        """The reports that were saved last."""
+        runs = [_read_set(self.spark, run.path, self.RUN_KEY) for run in self._log.commits()[-1:]]
+        return _union(self.spark, runs, self.RUN_KEY)
+
     def read(self) -> ReportSet:
         """For every delivery and group, the report of the last run that covered it."""
         runs = [_read_set(self.spark, commit.path, self.RUN_KEY) for commit in self._log.commits()]

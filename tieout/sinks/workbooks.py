@@ -81,9 +81,12 @@ def read_sheet_sizes(spark: SparkSession, path: str, by: Sequence[str] = ()) ->
     """Open the exported workbooks again, and list each sheet's title and number of data rows."""
     book = [*by, "group_name"]
     schema = ", ".join([BINARY_FILE_SCHEMA, *(f"{key} bigint" for key in by), "group_name string"])
+    if folders.Folder(spark, path).names():
+        files = spark.read.load(path, format="binaryFile", schema=schema)
+    else:
+        files = spark.createDataFrame([], schema)
     return (
-        spark.read.load(path, format="binaryFile", schema=schema)
-        .fillna("", ["group_name"])
+        files.fillna("", ["group_name"])
         .select(*book, F.posexplode(sheet_sizes(F.col("content"))).alias("place", "sheet"))
         .groupBy(*book, (F.col("place") + 1).alias("sheet_no"), "sheet.title")
         .agg(F.sum(F.col("sheet.rows") - 1).alias("data_rows"))

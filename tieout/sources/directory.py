@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.operators.manifest import changed_files
+from tieout.sources.tables import InputError
 from tieout.storage.folders import Folder
 from tieout.storage.scratch import materialize
 
@@ -62,6 +63,8 @@ def changed_since(files: DataFrame, directory: str) -> DataFrame:
 
 def _list_files(spark: SparkSession, directory: str) -> DataFrame:
     root = Folder(spark, directory)
+    if not root.exists():
+        raise InputError(f"{directory} does not exist")
     reader = spark.read.format("binaryFile")
     scan = reader.options(recursiveFileLookup=True, ignoreMissingFiles=True).load(root.path)
     with_content = scan.select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.groups import OrgGroups
 from tieout.session import concurrently
+from tieout.storage.folders import Folder
 
 SCHEMAS = {
     "master_rows": {
@@ -69,7 +70,7 @@ READABLE_AS = {"int": "bigint", "timestamp_ntz": "timestamp"}
 
 
 class InputError(ValueError):
-    """An input lacks a column or holds it with the wrong type."""
+    """An input is not there, lacks a column or holds one with the wrong type."""
 
 
 def schema_of(table: str) -> str:
@@ -84,6 +85,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     than cast. Partition folders such as `folder=0381` are read as the text they are.
     """
     path = f"{data_dir}/{table}.parquet"
+    if not Folder(spark, path).exists():
+        raise InputError(f"{path} does not exist")
     expected = SCHEMAS[table]
     stored = spark.read.parquet(path)
     found = dict(stored.dtypes)
