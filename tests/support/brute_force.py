@@ -155,14 +155,15 @@ class WorkbookModel:
         inputs = {
             "master_conform": (
                 self.workbook_master_scan,
-                "folder row_ord so customer name tax_id cgrp grp4 search_term2 sdst a7 block1 block2",
+                "folder row_ord so customer name tax_id cgrp grp4 search_term2 sdst a7 "
+                "block1 block2",
             ),
             "distinct_links": (self.workbook_link_scan, "folder link_role customer partner"),
             "exception_list": (self.workbook_exception_scan, "so customer comment_om"),
         }
 
         def table(delivery, rows, names):
-            schema = {name: pa.int64() if name == "row_ord" else pa.string() for name in names.split()}
+            schema = {n: pa.int64() if n == "row_ord" else pa.string() for n in names.split()}
             own = [dict(zip(schema, row[1:])) for row in rows if row[0] == delivery]
             return pa.Table.from_pylist(own, pa.schema(schema))
 
@@ -180,8 +181,8 @@ class WorkbookModel:
         positions = {row["folder"]: row["group_pos"] for row in self._groups}
         return [
             (delivery, group, folder, positions[folder], status, (delivery, group) in failed)
-            + (lines[delivery, folder, "mismatch"], lines[delivery, folder, "bill_to"], "31.03.2025")
-            + (f"{folder} Несоответствия", f"{folder} Привязка Bill-to по ИНН")
+            + (lines[delivery, folder, "mismatch"], lines[delivery, folder, "bill_to"])
+            + ("31.03.2025", f"{folder} Несоответствия", f"{folder} Привязка Bill-to по ИНН")
             for delivery, folder, group, status, *_ in self.workbook_load_status
         ]
 
@@ -244,7 +245,7 @@ class WorkbookModel:
             if scan := self._scans[file["file_id"]]:
                 (_, header), *data = sorted(scan.items())
                 headers.append(file | {"sheet_id": sheet_id, "header_cells": header})
-                rows += [{"sheet_id": sheet_id, "row_ord": at, "cells": cells} for at, cells in data]
+                rows += [{"sheet_id": sheet_id, "row_ord": n, "cells": cells} for n, cells in data]
         result = run_sql(
             statement(name),
             sheet_headers=arrow_table("sheet_headers", headers),
@@ -339,7 +340,8 @@ def repair(value: str) -> str:
     """A damaged identifier put right, in plain Python."""
     invisible = "".join(map(chr, [0xA0, *range(0x2000, 0x200C), 0xFEFF]))
     text = re.sub(f"[{invisible}]+", " ", value).strip()
-    if match := re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)e[+-]?\d+", text.replace(" ", ""), re.A | re.I):
+    compact = text.replace(" ", "")
+    if match := re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)e[+-]?\d+", compact, re.A | re.I):
         number = float(match[0])
         if abs(number) <= 2**53 and abs(number - round(number)) < 1e-6:
             return str(round(number))

@@ -36,7 +36,8 @@ def test_reconcile_fails_if_a_group_cannot_be_saved(golden_dir, tmp_path):
 def test_requests_that_cannot_run_are_refused(golden_dir, tmp_path):
     output = f"--output {tmp_path}/output"
     assert run(f"reconcile --input {tmp_path} {output}") == Status.REFUSED
-    assert run(f"reconcile --input {golden_dir} {output} --mode one_pair --group x") == Status.REFUSED
+    unknown_group = "--mode one_pair --group x"
+    assert run(f"reconcile --input {golden_dir} {output} {unknown_group}") == Status.REFUSED
     assert run(f"audit --directory {tmp_path}/nowhere") == Status.REFUSED
 
 

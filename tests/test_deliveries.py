@@ -11,7 +11,7 @@ from tests.support.tables import arrow_table, bag
 from tests.support.workbooks import write_directory
 from tieout.groups import OrgGroups
 from tieout.jobs.staging import Staging
-from tieout.jobs.workbooks import reconcile_deliveries
+from tieout.jobs.workbooks import WorkbookRun
 from tieout.plans.deliveries import Deliveries
 from tieout.plans.modes import Mode, RunRequest
 from tieout.sinks.reports import DeliveryReports
@@ -38,10 +38,11 @@ def states(reports):
 def test_a_bad_file_fails_only_its_folder_until_the_delivery_is_run_again(spark, tmp_path, caplog):
     reports = DeliveryReports(spark, tmp_path, RUN_DATE)
     damaged = golden.files() | TEXT_UNDER_A_WORKBOOK_NAME
-    outcome = reconcile_deliveries(files(spark, d1=golden.files(), d2=damaged), GROUPS, reports)
+    both = files(spark, d1=golden.files(), d2=damaged)
+    outcome = WorkbookRun(both, GROUPS, RUN_DATE).save(tmp_path)
 
     assert (outcome.failed_folders, outcome.succeeded) == (1, False)
-    assert "folder='3803', file_name='BP 100%.xlsx', kind='BP', file_format='unknown'" in caplog.text
+    assert "'3803', file_name='BP 100%.xlsx', kind='BP', file_format='unknown'" in caplog.text
     untroubled = [(1, "3801", "ok", False), (1, "3803", "ok", False)]
     assert states(reports.read()) == bag(
         [*untroubled, (2, "3801", "ok", True), (2, "3803", "failed", True)]
@@ -50,25 +51,26 @@ def test_a_bad_file_fails_only_its_folder_until_the_delivery_is_run_again(spark,
     partial = [line for line in complete if (line[0], line[2]) != (2, "3803")]
     assert bag(reports.read().lines()) == bag(partial)
 
-    assert reconcile_deliveries(files(spark, d2=damaged), GROUPS, reports, salvage=True).succeeded
+    again = WorkbookRun(files(spark, d2=damaged), GROUPS, RUN_DATE, salvage=True)
+    assert again.save(tmp_path).succeeded
     assert states(reports.read()) == bag(
         [*untroubled, (2, "3801", "ok", True), (2, "3803", "salvaged", True)]
     )
     assert bag(reports.read().lines()) == bag(complete)
 
 
-def test_a_custom_group_is_named_after_the_folders_that_each_delivery_has(spark, tmp_path):
+def test_a_custom_group_is_named_after_the_folders_that_each_delivery_has(spark):
     without_3803 = {path: data for path, data in golden.files().items() if "3803" not in path}
     deliveries = files(spark, d1=golden.files(), d2=without_3803, d3={"notes.txt": b"late"})
-    reports = DeliveryReports(spark, tmp_path, RUN_DATE)
     request = RunRequest(Mode.CUSTOM_GROUP, ("3803", "3801"))
+    outcome = WorkbookRun(deliveries, GROUPS, RUN_DATE, request).check()
 
-    assert reconcile_deliveries(deliveries, GROUPS, reports, request).refused_deliveries == 1
-    assert bag(reports.read().exceptions.select("delivery_id", "group_name")) == bag(
+    assert outcome.refused_deliveries == 1
+    assert bag(outcome.reports.exceptions.select("delivery_id", "group_name")) == bag(
         [(1, "custom_3803_3801"), (2, "custom_3801")]
     )
     # With 3803 first, it is the other customer 200 that gets the wrong tax ID.
-    shared_number = reports.read().mismatch.where("customer = '200'")
+    shared_number = outcome.reports.mismatch.where("customer = '200'")
     assert bag(shared_number.select("delivery_id", "folder")) == bag([(1, "3801")])
 
 

@@ -10,7 +10,7 @@ from tests.support.brute_force import read_sheets
 from tests.support.tables import bag
 from tieout.groups import OrgGroups
 from tieout.jobs.reconcile import reconcile
-from tieout.operators.reports import BILL_TO_REPORT, MISMATCH_REPORT, REPORTS
+from tieout.operators.reports import BILL_TO_REPORT, LINE_KEY, MISMATCH_REPORT, REPORTS
 from tieout.plans.modes import Mode, RunRequest
 from tieout.sinks.reports import GroupReports, save_report
 from tieout.sinks.text import export_text, read_text
@@ -20,7 +20,8 @@ from tieout.sinks.xlsx import sheet_title
 RUN_DATE = date(2025, 3, 31)
 FOLDERS = ["3801", "3803", "0381"]
 # Values that text formats tend to mangle, made up for the tests.
-AWKWARD = ["007", "", " ", '"', '""', 'a"b', "\\", '\\"', "a,b", "\r", "\n", "a\r\nb", "#1", "\t=1 "]
+AWKWARD = ["007", "", " ", '"', '""', 'a"b', "\\", '\\"', "a,b", "#1", "\t=1 "]
+AWKWARD += ["\r", "\n", "a\r\nb"]
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +38,8 @@ def in_line_order(reports, report, folder):
 
 def csv_parts(path, report, group, folder):
     parts = []
-    for part in sorted(Path(path, report.name, f"group_name={group}", f"folder={folder}").glob("*.csv")):
+    place = Path(path, report.name, f"group_name={group}", f"folder={folder}")
+    for part in sorted(place.glob("*.csv")):
         with part.open(encoding="utf-8", newline="") as text:
             parts.append(list(csv.reader(text)))
     return parts
@@ -57,7 +59,7 @@ def test_text_parts_hold_a_folders_lines_in_order_under_the_headers(reports, tmp
 def test_awkward_values_survive_the_text_export_over_many_parts(large_spark, tmp_path):
     def lines(report):
         rows = [("g", "f", n, *[value] * len(report.headers)) for n, value in enumerate(AWKWARD, 1)]
-        return large_spark.createDataFrame(rows, ["group_name", "folder", "line_no", *report.headers])
+        return large_spark.createDataFrame(rows, [*LINE_KEY, *report.headers])
 
     path = export_text(lines(MISMATCH_REPORT), lines(BILL_TO_REPORT), tmp_path, RUN_DATE)
     parts = csv_parts(path, BILL_TO_REPORT, "g", "f")
@@ -78,7 +80,7 @@ def test_a_workbook_has_two_sheets_per_folder_and_the_exceptions(reports, tmp_pa
     sheets = read_sheets(file.read_bytes())
 
     assert file.name == "Partner check 3801_3803 31.03.2025.xlsx"
-    titled = {f"{folder} {report.topic}": (report, folder) for report in REPORTS for folder in FOLDERS}
+    titled = {f"{folder} {each.topic}": (each, folder) for each in REPORTS for folder in FOLDERS}
     assert list(sheets) == [*titled, "Exception"]
     for title, (report, folder) in titled.items():
         width = len(report.headers)

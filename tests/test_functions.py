@@ -50,7 +50,7 @@ def test_identifiers_are_repaired_keyed_and_padded(spark):
     assert evaluate(spark, expected, repaired_cell("v"), key, padded(key)) == expected
 
 
-PIECES = [*"0019.eE+- \t\n\xa0\x85d", ".0", "nan", "NaT", "\N{ZERO WIDTH SPACE}", "9007199254740992"]
+PIECES = [*"0019.eE+- \t\n\xa0\x85d", ".0", "nan", "NaT", "\N{ZERO WIDTH SPACE}", str(2**53)]
 DAMAGED_VALUES = st.lists(st.sampled_from(PIECES), max_size=6).map("".join)
 
 
@@ -76,7 +76,8 @@ def test_each_stage_has_its_own_idea_of_a_null(spark):
         "\tNone": ("\tNone", "", ""),
         "Nancy ": ("Nancy ", "Nancy", "Nancy"),
     }
-    assert evaluate(spark, expected, cell_text("v"), partner_text("v"), report_text("v")) == expected
+    stages = cell_text("v"), partner_text(stripped("v")), report_text(stripped("v"))
+    assert evaluate(spark, expected, *stages) == expected
 
 
 def test_codes_keep_invisible_characters_that_are_not_white_space(spark):

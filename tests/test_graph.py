@@ -43,7 +43,7 @@ def classes(labelled):
 def true_rings(edges):
     neighbours = neighbours_in(edges)
     reaches = {node: reachable(node, neighbours) for node in neighbours}
-    rings = ({n for n in reached if node in reaches.get(n, ())} for node, reached in reaches.items())
+    rings = ({n for n in ahead if node in reaches.get(n, ())} for node, ahead in reaches.items())
     return {frozenset(ring) for ring in rings if len(ring) > 1}
 
 
@@ -65,7 +65,8 @@ def test_components_of_a_long_path_a_hub_and_random_edges(request, session):
     edges = path(0, 300) + [(leaf, 1000) for leaf in range(1001, 1300)]
     edges += [tuple(rng.sample(range(2000, 2300), 2)) for _ in range(200)]
     neighbours = neighbours_in(edges + [edge[::-1] for edge in edges])
-    labels = connected_components(frame(request.getfixturevalue(session), edges, "a", "b")).collect()
+    spark = request.getfixturevalue(session)
+    labels = connected_components(frame(spark, edges, "a", "b")).collect()
     assert len(labels) == len(neighbours)
     assert classes(labels) == {frozenset(reachable(node, neighbours)) for node in neighbours}
 

@@ -20,7 +20,8 @@ def test_the_earliest_alias_wins_and_then_the_rightmost_column(spark):
 
 
 def test_some_aliases_need_their_exact_case(spark):
-    (sheet,) = layouts(spark, "Base", ["CU\N{LATIN SMALL LIGATURE ST}OMER", "name", "NAME1", "vkord"])
+    header = ["CU\N{LATIN SMALL LIGATURE ST}OMER", "name", "NAME1", "vkord"]
+    (sheet,) = layouts(spark, "Base", header)
     assert [sheet.columns[field] for field in ("customer", "name", "so")] == [1, 3, None]
 
 

@@ -36,9 +36,11 @@ def test_every_odd_customer_gets_its_label_and_a_score(spark, odd_dir):
 def test_every_column_of_an_odd_master_sheet_gets_its_label(spark, odd_dir):
     sheets = stated("ingest_rejects", odd_dir)
     with_rows = {row["sheet_id"] for row in sheets if row["kind"] == "Base" and row["rows_read"]}
-    labels = {(row["sheet_id"], row["column_no"]): "other" for row in stated("header_labels", odd_dir)}
+    columns = stated("header_labels", odd_dir)
+    labels = {(row["sheet_id"], row["column_no"]): "other" for row in columns}
     for row in stated("block_layout", odd_dir):
-        labels |= {(row["sheet_id"], row[end]): "block" for end in ("first_column", "second_column")}
+        for column in (row["first_column"], row["second_column"]):
+            labels[row["sheet_id"], column] = "block"
     for row in stated("header_mapping", odd_dir):
         labels[row["sheet_id"], row["column_no"]] = row["field_name"]
 
@@ -51,18 +53,20 @@ def test_every_column_of_an_odd_master_sheet_gets_its_label(spark, odd_dir):
 
 
 def test_held_out_labels_affect_no_score(spark, odd_dir):
-    records, all_links = master.master_survivorship(spark, odd_dir), links.distinct_links(spark, odd_dir)
+    records = master.master_survivorship(spark, odd_dir)
+    all_links = links.distinct_links(spark, odd_dir)
     held_out = F.col("customer").rlike("[01]$")
     relabelled = records.withColumn("block1", F.when(held_out, "M").otherwise(F.col("block1")))
-    scores = [bill_to_likelihood(each, all_links).drop("is_bill_to") for each in (records, relabelled)]
-    assert bag(scores[0]) == bag(scores[1])
+    before, after = (bill_to_likelihood(each, all_links) for each in (records, relabelled))
+    assert bag(before.drop("is_bill_to")) == bag(after.drop("is_bill_to"))
 
 
 @pytest.mark.parametrize(("is_held_out", "learnt"), [(False, {"a": 1.0}), (True, {})])
 def test_without_two_labels_nothing_is_told_apart(spark, is_held_out, learnt):
     rows = [(["x"], "a", is_held_out), (["y"], "b", True)]
     examples = spark.createDataFrame(rows, "traits array<string>, label string, held_out boolean")
-    assert [row.probabilities for row in with_probabilities(examples, "label").collect()] == [learnt] * 2
+    scored = with_probabilities(examples, "label").collect()
+    assert [row.probabilities for row in scored] == [learnt, learnt]
 
 
 def test_the_area_under_the_curve_counts_ties_as_half(spark):

@@ -12,7 +12,10 @@ from tieout.queries.statements import statement, statement_files
 
 QUERIES = catalog()
 MODELS = {
-    name: model for model in (WorkbookModel, NetworkModel) for name in QUERIES if hasattr(model, name)
+    name: model
+    for model in (WorkbookModel, NetworkModel)
+    for name in QUERIES
+    if hasattr(model, name)
 }
 EXACT = sorted(name for name in QUERIES if name in statement_files() or name in MODELS)
 
@@ -100,4 +103,5 @@ def test_query_returns_the_expected_rows(results, setups, setup, name):
 
 
 def test_only_estimates_models_and_salvage_lack_an_exact_result():
-    assert all(name.startswith(("approx_", "learn_", "damaged_")) for name in QUERIES.keys() - EXACT)
+    inexact = QUERIES.keys() - EXACT
+    assert all(name.startswith(("approx_", "learn_", "damaged_")) for name in inexact)

@@ -56,14 +56,16 @@ class BreakingReports(GroupReports):
     ],
     ids=str,
 )
-def test_requests_are_planned_by_the_masters_there(spark, golden_dir, request_, jobs, without_master):
+def test_planning_goes_by_the_masters_there(spark, golden_dir, request_, jobs, without_master):
     tables = ExtractTables(spark, golden_dir)
     tables.groups = OrgGroups.of({"a": ["3803", "3809", "3801"], "b": ["3808"]})
     assert plan_groups(tables, request_) == (jobs, without_master)
 
 
 @pytest.mark.parametrize(
-    "request_", [RunRequest(Mode.ONE_PAIR, group="x"), RunRequest(Mode.CUSTOM_GROUP, ("9",))], ids=str
+    "request_",
+    [RunRequest(Mode.ONE_PAIR, group="x"), RunRequest(Mode.CUSTOM_GROUP, ("9",))],
+    ids=str,
 )
 def test_a_refused_request_writes_no_report(spark, golden_dir, tmp_path, request_):
     with pytest.raises(RequestRefused):

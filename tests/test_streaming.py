@@ -89,7 +89,8 @@ def test_file_settling(spark, feed, stated):
 
 
 def test_workbook_intake(spark, odd_dir, feed):
-    job = feed("workbooks", lambda output: WorkbookIntake(spark, output, read_groups(spark, odd_dir)))
+    groups = read_groups(spark, odd_dir)
+    job = feed("workbooks", lambda output: WorkbookIntake(spark, output, groups))
     model = WorkbookModel(odd_dir)
     extracts = {row[0] for row in model.workbook_audit}
     scan = [row for row in model.workbook_scan if row[0] in extracts]
@@ -101,12 +102,13 @@ def test_workbook_intake(spark, odd_dir, feed):
 def test_a_finding_is_withdrawn_when_the_missing_link_arrives(spark, golden_dir, tmp_path):
     landing = Landing(spark, tmp_path / "landing", "partner_links")
     job = OpenFindings(ExtractTables(spark, golden_dir), tmp_path / "output")
-    link = {"folder": "3801", "kunnr": "102", "ktonr": "100", "file_name": "a", "modified_at": day(1)}
+    link = {"folder": "3801", "kunnr": "102", "ktonr": "100", "modified_at": day(1)}
 
     def verdicts_after(*roles):
         if roles:
             landing.deliver(link | {"link_role": role} for role in roles)
-        return [row.verdict for row in job.catch_up(landing.stream).where("customer = '102'").collect()]
+        findings = job.catch_up(landing.stream).where("customer = '102'")
+        return [row.verdict for row in findings.collect()]
 
     assert verdicts_after() == ["tax_mismatch"]
     assert verdicts_after("BP", "PY") == ["role_mismatch"]

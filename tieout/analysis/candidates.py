@@ -48,7 +48,8 @@ def propose_bill_tos(check: Reconciliation) -> DataFrame:
         return F.when(option["customer"] != F.col("customer"), preference)
 
     best = F.array_min(F.transform("shortlist", ranked))["option"]
-    ship_tos = materialize(with_repaired_tax_id(check.ship_tos).select("customer", "folder", *company))
+    seekers = with_repaired_tax_id(check.ship_tos)
+    ship_tos = materialize(seekers.select("customer", "folder", *company))
     return (
         balanced_join([Many(ship_tos, ["customer"]), shortlists], company, "left")
         .join(own_numbers, ["customer", *company], "left")

@@ -36,8 +36,8 @@ def run_summary(check: Reconciliation, groups: OrgGroups, run_date: date) -> Dat
         _candidates_per_folder(check),
     )
     has_master = (F.col("accounts") > 0).alias("has_master")
-    folders = counted.select("folder", "group_name", "group_pos", has_master, "findings", "candidates")
-    return with_sheet_labels(folders, run_date)
+    shown = ["folder", "group_name", "group_pos", has_master, "findings", "candidates"]
+    return with_sheet_labels(counted.select(shown), run_date)
 
 
 def join_coverage(check: Reconciliation, groups: OrgGroups) -> DataFrame:

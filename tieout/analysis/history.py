@@ -36,7 +36,9 @@ def master_changes(master_rows: DataFrame) -> DataFrame:
         return F.any_value(F.when(F.col("recency") == recency, F.struct(*MASTER_VALUES)), True)
 
     newer, older = F.col("newer"), F.col("older")
-    change_type = F.when(older.isNull(), "added").when(newer.isNull(), "removed").otherwise("changed")
+    change_type = (
+        F.when(older.isNull(), "added").when(newer.isNull(), "removed").otherwise("changed")
+    )
     differing = (F.when(newer[field] != older[field], field) for field in MASTER_VALUES)
     return (
         snapshots(master_rows, last_two, ["recency"])

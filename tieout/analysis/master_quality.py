@@ -88,7 +88,8 @@ def cross_org_conflicts(accounts: DataFrame) -> DataFrame:
         "tax_differs": stripped("tax_id"),
         "type_differs": has_bill_to_code("block1"),
     }
-    record = F.struct("group_pos", "folder", *(value.alias(flag) for flag, value in compared.items()))
+    values = [value.alias(flag) for flag, value in compared.items()]
+    record = F.struct("group_pos", "folder", *values)
     records = F.col("records")
     # A number has at most one record per folder, so a list is no longer than its group.
     return (

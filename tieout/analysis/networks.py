@@ -11,7 +11,7 @@ from tieout.operators.bill_to import with_repaired_tax_id
 from tieout.operators.master import only_numbered
 from tieout.operators.partners import partner_lookup
 from tieout.operators.skew import Many, balanced_join
-from tieout.storage.scratch import materialize
+from tieout.storage.scratch import materialize, materialize_together
 
 
 def bill_to_chain_ends(accounts: DataFrame, links: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def bill_to_chain_ends(accounts: DataFrame, links: DataFrame) -> DataFrame:
     group's lookup only for accounts that the folder lacks.
     """
     key = ["node", "folder", "group_name"]
-    bp_links = links.where(F.col("link_role") == "BP")
+    accounts, bp_links = materialize_together(accounts, links.where(F.col("link_role") == "BP"))
     own = only_numbered(accounts).withColumn("own_is_bill_to", has_bill_to_code("block1"))
     nodes = (
         own.select(F.col("customer").alias("node"), *key[1:], "own_is_bill_to")
@@ -79,16 +79,16 @@ def customer_networks(accounts: DataFrame, links: DataFrame) -> DataFrame:
     """
     lookup = with_repaired_tax_id(partner_lookup(accounts, values=["tax_id"]))
     # The numbers are arbitrary, and are written down before anything relies on them.
-    nodes = materialize(
-        lookup.select(
-            "group_name", "customer", "tax_repaired", F.monotonically_increasing_id().alias("node")
-        )
+    number = F.monotonically_increasing_id().alias("node")
+    to_others = links.where(F.col("customer") != F.col("partner"))
+    nodes, ties = materialize_together(
+        lookup.select("group_name", "customer", "tax_repaired", number),
+        to_others.select("group_name", "customer", "partner").distinct(),
     )
-    edges = links.where(F.col("customer") != F.col("partner"))
-    edges = edges.select("group_name", "customer", "partner").distinct()
-    for end, other, number in (("customer", "partner", "a"), ("partner", "customer", "b")):
-        numbers = nodes.drop("tax_repaired").toDF("group_name", end, number)
-        edges = balanced_join([Many(edges, [other], links), numbers], [end, "group_name"])
+    edges = ties
+    for end, other, name in (("customer", "partner", "a"), ("partner", "customer", "b")):
+        numbers = nodes.drop("tax_repaired").toDF("group_name", end, name)
+        edges = balanced_join([Many(edges, [other], ties), numbers], [end, "group_name"])
 
     members = materialize(
         nodes.join(connected_components(edges), "node", "left").withColumn(

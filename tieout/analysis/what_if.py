@@ -75,7 +75,8 @@ def findings_delta(check: Reconciliation, earlier_accounts: DataFrame) -> DataFr
 
     before = verdicts(replace(check, accounts=earlier_accounts), "verdict_before")
     now = verdicts(check, "verdict_now")
-    had, has = (F.coalesce(name, F.lit(CLEAN)) != CLEAN for name in ("verdict_before", "verdict_now"))
+    had = F.coalesce("verdict_before", F.lit(CLEAN)) != CLEAN
+    has = F.coalesce("verdict_now", F.lit(CLEAN)) != CLEAN
     delta = (
         F.when(~had, "new")
         .when(~has, "resolved")

@@ -31,7 +31,8 @@ def route_to_sheets(check: Reconciliation, groups: OrgGroups) -> DataFrame:
     A folder without findings of its own also shows those of its group's other folders whose rows
     name it as their organisation. The saved reports do not do this: they go by folder alone.
     """
-    findings = materialize(check.findings.select("group_name", "effective_so", *CHECK_KEY, "verdict"))
+    needed = ["group_name", "effective_so", *CHECK_KEY, "verdict"]
+    findings = materialize(check.findings.select(needed))
     empty_sheets = (
         groups.table(findings.sparkSession)
         .join(findings.select("folder").distinct(), "folder", "left_anti")

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.groups import DEFAULT_GROUPS, OrgGroups
 from tieout.jobs.audit import audit, guard_against_changes
 from tieout.jobs.reconcile import GROUPS_AT_ONCE, reconcile_tables
-from tieout.jobs.workbooks import reconcile_deliveries
+from tieout.jobs.workbooks import WorkbookRun
 from tieout.notices import log
 from tieout.plans.modes import Mode, RequestRefused, RunRequest
 from tieout.queries import catalog
 from tieout.rules import Rules
 from tieout.session import session_builder
-from tieout.sinks.reports import DeliveryReports, GroupReports, ReportSet
+from tieout.sinks.reports import GroupReports, ReportSet
 from tieout.sinks.text import export_text
 from tieout.sinks.workbooks import export_workbooks
 from tieout.sources.directory import snapshot_directory
@@ -65,11 +65,10 @@ def run_reconcile(spark: SparkSession, options: Options) -> bool:
 def run_reconcile_workbooks(spark: SparkSession, options: Options) -> bool:
     """Check workbook files and save a dated report for each delivery and group."""
     files, changed, groups = _workbook_inputs(spark, options)
-    reports = DeliveryReports(spark, options.output, options.run_date)
-    outcome = reconcile_deliveries(
-        files, groups, reports, _request(options), _rules(options), changed, options.salvage
-    )
-    _hand_over(reports.read_last_run(), options)
+    request, rules = _request(options), _rules(options)
+    run = WorkbookRun(files, groups, options.run_date, request, rules, changed, options.salvage)
+    outcome = run.save(options.output)
+    _hand_over(outcome.reports, options)
     return outcome.succeeded
 
 
@@ -169,7 +168,7 @@ def _add_tables(parser: argparse.ArgumentParser) -> None:
 
 def _add_files(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
-    source.add_argument("--directory", help="directory of workbooks, with a folder per organisation")
+    source.add_argument("--directory", help="directory with a folder of workbooks per organisation")
     source.add_argument("--input", help="folder of the Parquet input tables")
     parser.add_argument(
         "--delivery-id", type=int, default=1, help="the number to report a directory under"

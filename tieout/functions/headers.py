@@ -1,12 +1,11 @@
 """Finding fields in a sheet's header row, which is an array of texts."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tieout.functions.text import column_function, stripped, text_array
+from tieout.functions.text import column_function, stripped
 
 BLANK_HEADER_LABEL = "col"
 
@@ -74,7 +73,6 @@ def rightmost(labels: str, label: Column | str) -> Column:
     return F.when(from_right > 0, F.size(labels) + 1 - from_right).cast("int")
 
 
-def column_of(labels: str, aliases: Sequence[str]) -> Column:
+def column_of(labels: str, aliases: Column) -> Column:
     """The number of the column with the earliest of `aliases` that occurs; null if none does."""
-    found = F.filter(text_array(aliases), lambda alias: F.array_contains(labels, alias))
-    return rightmost(labels, F.get(found, 0))
+    return F.get(F.array_compact(F.transform(aliases, lambda alias: rightmost(labels, alias))), 0)

@@ -90,17 +90,15 @@ def has_russian_letter(value: Column) -> Column:
 
 
 @column_function
-def partner_text(value: Column) -> Column:
-    """A partner's master value as the rules see it: stripped, and blank for a spelled-out null."""
-    text = stripped(value)
+def partner_text(text: Column) -> Column:
+    """A partner's stripped master value as the rules see it: blank for a spelled-out null."""
     return F.when(text.isin("nan", "None", "<NA>"), "").otherwise(text)
 
 
 @column_function
-def report_text(value: Column) -> Column:
-    """A value as the mismatch report shows it: stripped, and blank for a null in any case."""
-    text = stripped(value)
-    is_null_word = (F.octet_length(text) <= 4) & F.lower(text).isin("nan", "none", "<na>")
+def report_text(text: Column) -> Column:
+    """A stripped value as the mismatch report shows it: blank for a null spelled in any case."""
+    is_null_word = F.octet_length(text).isin(3, 4) & F.lower(text).isin("nan", "none", "<na>")
     return F.when(is_null_word, "").otherwise(text)
 
 
@@ -113,8 +111,3 @@ def true_or_false(flag: Column) -> Column:
 def contains_any(value: Column, parts: Iterable[str]) -> Column:
     """Whether the value holds one of `parts` literally."""
     return reduce(operator.or_, (value.contains(part) for part in parts), F.lit(False))
-
-
-def text_array(values: Iterable[str]) -> Column:
-    """A literal array of strings that keeps its type when it is empty."""
-    return F.lit(list(values)).cast("array<string>")

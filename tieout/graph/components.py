@@ -10,7 +10,7 @@ JUMPS_PER_PASS = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each `node` on an edge `a`-`b` between two numbers, a `component` shared by all it reaches.
+    """For each `node` on an edge `a`-`b` of two numbers, a `component` shared by all it reaches.
 
     In each pass every node moves to the first in its neighbourhood, in a scrambled order so that
     chains of ascending numbers shrink as fast as any others. The edges left between the merged

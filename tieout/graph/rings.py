@@ -17,17 +17,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tieout import settings
 from tieout.graph import search
 from tieout.operators.skew import Many, balanced_join, join_summary
-from tieout.session import concurrently, ship_with_tasks
+from tieout.session import concurrently, ship_with_tasks, shuffle_partitions
 from tieout.storage.scratch import materialize
 
 ship_with_tasks(search)
 
 
 def find_rings(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each `node` on a ring of the edges `source` to `target`, with one node of it as its `ring`."""
+    """Each `node` on a ring of `source`-`target` edges, with one node of it as its `ring`."""
     spark = edges.sparkSession
     edges = edges.where(F.col("source") != F.col("target"))
-    edges = materialize(edges.select(*by, "source", "target", F.xxhash64(F.lit(0), *by).alias("part")))
+    first_part = F.xxhash64(F.lit(0), *by).alias("part")
+    edges = materialize(edges.select(*by, "source", "target", first_part))
     found = []
     for seed in count():
         edges = materialize(_trim(edges, by))
@@ -77,7 +78,7 @@ def _cut(edges: DataFrame, by: Sequence[str], seed: int) -> tuple[DataFrame, Dat
         named = parts.toDF(*by, end, f"{end}_part")
         rest = balanced_join([Many(rest, [other], edges), named], [end, *by])
     inside = rest.where(F.col("source_part") == F.col("target_part"))
-    return rings, materialize(inside.select(*by, "source", "target", F.col("source_part").alias("part")))
+    return rings, materialize(inside.withColumnRenamed("source_part", "part").drop("target_part"))
 
 
 def _first_reached(edges: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
@@ -116,5 +117,6 @@ def _search_parts(edges: DataFrame, by: Sequence[str]) -> DataFrame:
                 columns = zip(*((*scope, *member) for member in members))
                 yield pa.record_batch(list(map(list, columns)), schema=arrow_result)
 
-    in_parts = edges.repartition("part").sortWithinPartitions("part", *by)
+    tasks = shuffle_partitions(edges.sparkSession)
+    in_parts = edges.repartition(tasks, "part").sortWithinPartitions("part", *by)
     return in_parts.select("part", *by, "source", "target").mapInArrow(search_each, result)

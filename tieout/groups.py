@@ -6,10 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.text import text_array
+from tieout.functions.literals import literal
 
 # The grouping is configuration and travels inside query plans, so its size is checked on loading.
 MAX_FOLDERS = 10_000
+MEMBER_TYPE = "struct<group_name: string, group_pos: int, folder: string>"
 
 
 class Member(NamedTuple):
@@ -57,7 +58,8 @@ class OrgGroups:
 
     def member(self) -> Column:
         """The `Member` for the row's `folder` as a struct; null for a folder in no group."""
-        return F.map_from_arrays(text_array(self.folders), self._literal())[F.col("folder")]
+        members = {member.folder: member._asdict() for member in self.members}
+        return literal(members, f"map<string, {MEMBER_TYPE}>")[F.col("folder")]
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """The rows of the grouped folders, with their `group_name` and `group_pos`."""
@@ -68,16 +70,13 @@ class OrgGroups:
 
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Each row once per folder, with `group_name`, `group_pos` and `folder`."""
-        return rows.select("*", F.inline(self._literal()))
+        members = [member._asdict() for member in self.members]
+        return rows.select("*", F.inline(literal(members, f"array<{MEMBER_TYPE}>")))
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per folder: `group_name`, `group_pos` and `folder`."""
         return self.repeat(spark.range(1, numPartitions=1)).drop("id")
 
-    def _literal(self) -> Column:
-        members = F.array(*(F.struct(*map(F.lit, member)) for member in self.members))
-        return members.cast("array<struct<group_name:string,group_pos:int,folder:string>>")
-
 
 # The pairs of organisations in the regular run, for inputs that bring no grouping of their own.
 DEFAULT_GROUPS = OrgGroups.of(

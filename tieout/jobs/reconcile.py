@@ -44,8 +44,8 @@ def reconcile(
     groups_at_once: int = GROUPS_AT_ONCE,
 ) -> RunOutcome:
     """Check the extract tables in `input_dir` and save the reports under `output_dir`."""
-    reports = GroupReports(spark, output_dir, run_date)
-    return reconcile_tables(ExtractTables(spark, input_dir), reports, request, rules, groups_at_once)
+    tables, reports = ExtractTables(spark, input_dir), GroupReports(spark, output_dir, run_date)
+    return reconcile_tables(tables, reports, request, rules, groups_at_once)
 
 
 def reconcile_tables(

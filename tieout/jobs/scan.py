@@ -1,4 +1,4 @@
-"""Looking inside all workbooks, whatever their kind: as they are, or as far as they can be saved."""
+"""Looking inside workbooks of any kind: as they are, or as far as they can be salvaged."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

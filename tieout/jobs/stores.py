@@ -125,10 +125,11 @@ class LinkStore:
         return self._log.read(self.RECORD, "files")
 
     def load(self, link_rows: DataFrame) -> None:
-        """Load those files of `link_rows` that the record lacks; the oldest is credited with a link."""
+        """Load the files that the record lacks. A new link is credited to its oldest file."""
         loaded = self.load_record().select(*self.FILE)
         fresh = join_summary(Many(link_rows, ["kunnr", "ktonr"]), loaded, self.FILE, "left_anti")
-        counted = pool_invalid(keyed_links(fresh)).groupBy(*self.FILE, "customer", "partner").count()
+        keyed = pool_invalid(keyed_links(fresh))
+        counted = keyed.groupBy(*self.FILE, "customer", "partner").count()
 
         with scratch_space(self._log.spark), self._log.write(ADDED) as path:
             tallies = materialize(counted)

@@ -1,6 +1,8 @@
 """The run over workbook files: every delivery is checked on its own, and all in one pass."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -22,62 +24,72 @@ from tieout.sinks.reports import DeliveryReports, ReportSet, save_exceptions
 from tieout.storage.scratch import materialize, scratch_space, shared_folder
 
 
-class DeliveriesOutcome(NamedTuple):
-    """How many folders could not be read, and for how many deliveries there was nothing to do."""
+class CheckedDeliveries(NamedTuple):
+    """What a run over workbooks comes to, with counts of what it could not check."""
 
+    reports: ReportSet
+    exceptions: DataFrame
     failed_folders: int
     refused_deliveries: int
 
     @property
     def succeeded(self) -> bool:
-        return not any(self)
+        return not (self.failed_folders or self.refused_deliveries)
 
 
-def reconcile_deliveries(
-    files: DataFrame,
-    groups: OrgGroups,
-    reports: DeliveryReports,
-    request: RunRequest = RunRequest(),
-    rules: Rules = DEFAULT_RULES,
-    changed: DataFrame | None = None,
-    salvage: bool = False,
-) -> DeliveriesOutcome:
-    """Decode and stage the workbooks, save the exception lists, then check and save the reports.
+@dataclass(frozen=True)
+class WorkbookRun:
+    """The check of all deliveries in a table of `files`.
 
     A folder with an unreadable or `changed` file gives no lines and no partners. The rest of its
     group is still reported, and the summary marks the group as partial. With `salvage`, a damaged
     file contributes the rows that can be got out of it, and its group is partial as well.
     """
-    spark = files.sparkSession
-    wanted = request.wanted_groups(groups)
-    decided = request.decide(inventory(files, wanted), groups)
-    with scratch_space(spark), Staging(spark, shared_folder(spark)) as staging:
-        deliveries = Deliveries.load(files, wanted, changed=changed, salvage=salvage)
-        exceptions, folders, _ = concurrently(
-            spark,
-            lambda: save_exceptions(deliveries.decoded.exceptions(), reports.output_dir),
-            partial(materialize, _planned_folders(decided, deliveries.status)),
-            partial(staging.fill, deliveries),
-        )
-        check = Reconciliation(
-            materialize(_grouped(survivors(staging.master, BY_DELIVERY), folders)),
-            _grouped(staging.links, folders).drop("group_pos"),
-            exceptions,
-            BY_DELIVERY,
-            rules,
-        )
-        failed = folders.where(F.col("load_status") == FAILED).select(*FOLDER_KEY, "group_name")
+
+    files: DataFrame
+    groups: OrgGroups
+    run_date: date
+    request: RunRequest = RunRequest()
+    rules: Rules = DEFAULT_RULES
+    changed: DataFrame | None = None
+    salvage: bool = False
+
+    def save(self, output_dir: str) -> CheckedDeliveries:
+        """Check, save the exception lists and then the reports, and return them as saved."""
+        spark = self.files.sparkSession
+        store = DeliveryReports(spark, output_dir, self.run_date)
+        with scratch_space(spark):
+            checked = self.check()
+            exceptions = save_exceptions(checked.exceptions, output_dir)
+            store.save(checked.reports)
+        return checked._replace(reports=store.read_last_run(), exceptions=exceptions)
+
+    def check(self) -> CheckedDeliveries:
+        """Decode and stage the workbooks, and work out the reports without saving them."""
+        spark = self.files.sparkSession
+        wanted = self.request.wanted_groups(self.groups)
+        decided = self.request.decide(inventory(self.files, wanted), self.groups)
+        deliveries = Deliveries.load(self.files, wanted, changed=self.changed, salvage=self.salvage)
+        planned = _planned_folders(decided, deliveries.status)
         refused = decided.where(F.size("jobs") == 0).select(*BY_DELIVERY, "without_master")
-        mismatch, bill_to, *outcome = concurrently(
-            spark,
-            check.mismatch_report,
-            check.bill_to_report,
-            partial(announce, failed, "Failed folders, whose groups are reported in part"),
-            partial(announce, refused, f"Deliveries with nothing to check for '{request}'"),
-        )
+
+        with Staging(spark, shared_folder(spark)) as staging:
+            _, exceptions, folders, refused_deliveries = concurrently(
+                spark,
+                partial(staging.fill, deliveries),
+                lambda: materialize(deliveries.decoded.exceptions()),
+                partial(materialize, planned),
+                partial(announce, refused, f"Deliveries for which '{self.request}' is refused"),
+            )
+            accounts = materialize(_grouped(survivors(staging.master, BY_DELIVERY), folders))
+            links = _grouped(staging.links, folders).drop("group_pos")
+            lines = Reconciliation(accounts, links, exceptions, BY_DELIVERY, self.rules).reports()
+
+        failed = folders.where(F.col("load_status") == FAILED).select(*FOLDER_KEY, "group_name")
+        failed_folders = announce(failed, "Failed folders, whose groups are reported in part")
         listed = _per_group(exceptions, decided)
-        reports.save(ReportSet.of(mismatch, bill_to, listed, folders, reports.run_date, BY_DELIVERY))
-    return DeliveriesOutcome(*outcome)
+        reports = ReportSet.of(*lines, listed, folders, self.run_date, BY_DELIVERY)
+        return CheckedDeliveries(reports, exceptions, failed_folders, refused_deliveries)
 
 
 def plan_requests(files: DataFrame, groups: OrgGroups, requests: Sequence[RunRequest]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.storage.scratch import materialize
+from tieout.storage.scratch import checkpoint
 
 # Traits are hashed, so the model has this fixed size however many different ones there are.
 TRAIT_SLOTS = 2**13
@@ -34,16 +34,20 @@ def with_probabilities(
     `traits` is replaced by `probabilities`, a map from each label that was learnt from. The label
     must have few values.
     """
-    examples = materialize(examples)
+    # Every iteration is a job over all examples, which goes fastest with one task per core.
+    kept = [name for name in examples.columns if name != "traits"]
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    examples = checkpoint(examples.repartition(cores, *kept).sortWithinPartitions(kept))
     is_training = ~F.col("held_out")
     counts = dict(examples.where(is_training).groupBy(label).count().collect())
     labels = F.lit(sorted(counts)).cast(f"array<{dict(examples.dtypes)[label]}>")
-    kept = [name for name in examples.columns if name != "traits"]
     if len(counts) < 2:
         certain = F.map_from_arrays(labels, F.array_repeat(F.lit(1.0), len(counts)))
         return examples.select(*kept, certain.alias("probabilities"))
 
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_SLOTS, binary=True)
+    hashing = HashingTF(
+        inputCol="traits", outputCol="features", numFeatures=TRAIT_SLOTS, binary=True
+    )
     encoded = hashing.transform(examples)
     regression = LogisticRegression(
         labelCol="label_index",

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.text import cell_text, stripped, text_array
+from tieout.functions.literals import text_array
+from tieout.functions.text import cell_text, stripped
 from tieout.learning.classifier import trait, with_probabilities
 from tieout.notices import log
 from tieout.operators.computed import with_computed
@@ -32,9 +33,8 @@ def suggest_fields(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     The headers that are known supply the labels. Every fifth sheet is held out.
     """
     sheets = layouts.where(F.col("kind") == MASTER_KIND)
-    rows = materialize(
-        balanced_join([Many(rows, ["row_ord"]), sheets.select("sheet_id")], ["sheet_id"], "left_semi")
-    )
+    sides = [Many(rows, ["row_ord"]), sheets.select("sheet_id")]
+    rows = materialize(balanced_join(sides, ["sheet_id"], "left_semi"))
     filled = F.coalesce("filled_cells", F.lit(0)) / F.col("count")
     fill_trait = F.array(trait("filled_quarters", F.ceil(filled * 4)))
     examples = (
@@ -48,7 +48,8 @@ def suggest_fields(rows: DataFrame, layouts: DataFrame) -> DataFrame:
         )
     )
     ranked = F.arrays_zip(
-        F.map_values("probabilities").alias("probability"), F.map_keys("probabilities").alias("field")
+        F.map_values("probabilities").alias("probability"),
+        F.map_keys("probabilities").alias("field"),
     )
     predicted = F.coalesce(F.array_max(ranked)["field"], F.lit(OTHER))
     predictions = materialize(

@@ -10,7 +10,7 @@ from tieout.functions.files import (
     file_format,
     file_size,
 )
-from tieout.functions.text import text_array
+from tieout.functions.literals import text_array
 from tieout.groups import OrgGroups
 from tieout.operators.manifest import FOLDER_KEY, extract_files
 from tieout.rules import EXTRACT_KINDS

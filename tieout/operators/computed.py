@@ -1,7 +1,8 @@
-"""Adding costly columns that later steps filter or join on."""
+"""Adding and replacing columns so that costly expressions are evaluated once."""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -10,5 +11,18 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expressions into it, which
     would repair every number twice. It does not push filters below a generator.
     """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
+    names = ", ".join(columns)
+    return rows.withColumns(columns).selectExpr(
+        f"* EXCEPT ({names})", f"inline(array(struct({names})))"
+    )
+
+
+def mapped(rows: DataFrame, names: Sequence[str], *functions: Callable[[str], Column]) -> DataFrame:
+    """Pass the named columns through each function in turn.
+
+    Each step is a projection of its own. Nesting the functions would repeat the inner one wherever
+    the outer one mentions its argument.
+    """
+    for function in functions:
+        rows = rows.withColumns({name: function(name) for name in names})
+    return rows

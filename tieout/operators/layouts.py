@@ -13,17 +13,22 @@ from tieout.functions.headers import (
     EXCEPTION_ALIASES,
     LINK_ALIASES,
     MASTER_ALIASES,
-    Aliases,
     base_labels,
     case_folded,
     column_of,
     number_repeats,
     rightmost,
 )
+from tieout.functions.literals import literal
 from tieout.operators.computed import with_computed
 from tieout.rules import EXCEPTION_KIND, MASTER_KIND, ROLES
 
 SHEET_OK = "ok"
+ALIASES_BY_KIND = {
+    MASTER_KIND: MASTER_ALIASES,
+    **dict.fromkeys(ROLES, LINK_ALIASES),
+    EXCEPTION_KIND: EXCEPTION_ALIASES,
+}
 
 
 def with_labels(headers: DataFrame) -> DataFrame:
@@ -47,21 +52,20 @@ def sheet_layouts(headers: DataFrame) -> DataFrame:
 
 @cache
 def _field_columns() -> Column:
-    def locate(aliases: Aliases) -> Column:
-        folded = [alias.casefold() for alias in aliases.any_case]
-        searches = [("folded", folded), ("labels", aliases.exact)]
-        return F.coalesce(*(column_of(labels, names) for labels, names in searches if names))
+    known = {
+        kind: {
+            field: {"folded": [*map(str.casefold, aliases.any_case)], "exact": aliases.exact}
+            for field, aliases in fields.items()
+        }
+        for kind, fields in ALIASES_BY_KIND.items()
+    }
+    by_field = "map<string, struct<folded: array<string>, exact: array<string>>>"
 
-    def mapping(fields: dict[str, Aliases]) -> Column:
-        pairs = [(F.lit(field), locate(aliases)) for field, aliases in fields.items()]
-        return F.create_map(*(part for pair in pairs for part in pair))
+    def locate(_field: Column, aliases: Column) -> Column:
+        in_any_case = column_of("folded", aliases["folded"])
+        return F.coalesce(in_any_case, column_of("labels", aliases["exact"]))
 
-    kind = F.col("kind")
-    return (
-        F.when(kind == MASTER_KIND, mapping(MASTER_ALIASES))
-        .when(kind.isin(*ROLES), mapping(LINK_ALIASES))
-        .when(kind == EXCEPTION_KIND, mapping(EXCEPTION_ALIASES))
-    )
+    return F.transform_values(literal(known, f"map<string, {by_field}>")[F.col("kind")], locate)
 
 
 @cache

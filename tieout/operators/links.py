@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.identifiers import customer_key
 from tieout.operators.computed import with_computed
+from tieout.operators.skew import on_all_cores
 from tieout.rules import ROLES
 
 LINK_COLUMNS = ("folder", "link_role", "customer", "partner")
@@ -14,7 +15,7 @@ LINK_COLUMNS = ("folder", "link_role", "customer", "partner")
 
 def keyed_links(link_rows: DataFrame) -> DataFrame:
     """The raw rows of the known roles, with `customer` and `partner` keys that may be blank."""
-    known = link_rows.where(F.col("link_role").isin(*ROLES))
+    known = on_all_cores(link_rows.where(F.col("link_role").isin(*ROLES)), ["kunnr", "ktonr"])
     keyed = with_computed(known, customer=customer_key("kunnr"), partner=customer_key("ktonr"))
     return keyed.drop("kunnr", "ktonr")
 
@@ -26,8 +27,9 @@ def has_both_keys() -> Column:
 
 def pool_invalid(keyed: DataFrame) -> DataFrame:
     """Blank both keys of the rows that lack one, so that counting links also counts them as one."""
-    keys = ("customer", "partner")
-    return keyed.withColumns({key: F.when(has_both_keys(), F.col(key)).otherwise("") for key in keys})
+    valid = has_both_keys()
+    pooled = {key: F.when(valid, F.col(key)).otherwise("") for key in ("customer", "partner")}
+    return keyed.withColumns(pooled)
 
 
 def distinct_links(keyed: DataFrame, by: Sequence[str] = ()) -> DataFrame:

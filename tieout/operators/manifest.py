@@ -15,7 +15,7 @@ from tieout.functions.files import (
     file_size,
     is_workbook_name,
 )
-from tieout.functions.text import text_array
+from tieout.functions.literals import text_array
 from tieout.groups import OrgGroups
 from tieout.operators.numbering import number_rows
 from tieout.operators.skew import Many, balanced_join

@@ -9,7 +9,7 @@ from tieout.functions.blocks import has_bill_to_code
 from tieout.functions.identifiers import customer_key
 from tieout.functions.text import cell_text, has_russian_letter, stripped
 from tieout.operators.computed import with_computed
-from tieout.operators.skew import Many, join_summary
+from tieout.operators.skew import Many, join_summary, on_all_cores
 from tieout.rules import MASTER_COLUMNS, MASTER_VALUES
 
 FILE_KEY = ("folder", "file_name", "modified_at")
@@ -92,7 +92,8 @@ def conform_files(master_rows: DataFrame, files: DataFrame, keep: Sequence[str]
     """The rows of the chosen `master_files` in the fixed schema, plus the file columns `keep`."""
     chosen = files.select(*dict.fromkeys([*FILE_KEY, "swapped", *keep]))
     rows = join_summary(Many(master_rows, ["row_ord"]), chosen, FILE_KEY)
-    return rows.select("row_ord", "folder", *conformed_columns(RAW_COLUMNS), *keep)
+    columns = ["row_ord", "folder", *conformed_columns(RAW_COLUMNS), *keep]
+    return on_all_cores(rows, ["row_ord"]).select(columns)
 
 
 def current_master(master_rows: DataFrame) -> DataFrame:

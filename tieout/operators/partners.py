@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.text import or_blank, partner_text
+from tieout.functions.text import or_blank, partner_text, stripped
+from tieout.operators.computed import mapped
 from tieout.operators.master import only_numbered
 from tieout.operators.skew import Many, balanced_join
 from tieout.rules import ROLES
@@ -48,15 +49,14 @@ def with_partner_values(
     customers, hence the salted join.
     """
     values = [f"{partner}_{value}" for value in PARTNER_VALUES]
-    described = records.select(
-        *within,
-        F.col("customer").alias(partner),
-        F.col("folder").alias(f"{partner}_folder"),
-        *(partner_text(value).alias(name) for value, name in zip(PARTNER_VALUES, values)),
+    described = (
+        mapped(records, PARTNER_VALUES, stripped, partner_text)
+        .select(*within, "customer", "folder", *PARTNER_VALUES)
+        .toDF(*within, partner, f"{partner}_folder", *values)
     )
     joined = balanced_join([Many(rows, ["customer"]), described], [partner, *within], "left")
-    found = {f"{partner}_found": F.col(f"{partner}_folder").isNotNull()}
-    return joined.withColumns(found | {name: or_blank(name) for name in values})
+    is_found = F.isnotnull(f"{partner}_folder")
+    return mapped(joined.withColumn(f"{partner}_found", is_found), values, or_blank)
 
 
 def enrich_links(links: DataFrame, lookup: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -74,19 +74,16 @@ def attach_partners(
     """One row per customer and combination of its BP, PY and ZY partners.
 
     A role without a link counts as one blank partner. The roles in `described` get the columns of
-    `enrich_links` under their own prefix; the others get only the partner's key, and so save a join.
+    `enrich_links` under their own prefix; the others get only the key, and so save a join.
     """
     owner = ["customer", "folder", *by]
     sides, text_columns = [], []
     for role, prefix in zip(ROLES, PARTNER_KEYS):
         plain = links.where(F.col("link_role") == role)
         detailed = enrich_links(plain, lookup, by) if role in described else plain
-        renamed = [
-            F.col(name).alias(name.replace("partner", prefix, 1))
-            for name in detailed.columns
-            if name.startswith("partner")
-        ]
-        sides.append(Many(detailed.select(*owner, *renamed), [prefix], counted_on=plain))
+        names = [name for name in detailed.columns if name.startswith("partner")]
+        renamed = [name.replace("partner", prefix, 1) for name in names]
+        side = detailed.select(*owner, *names).toDF(*owner, *renamed)
+        sides.append(Many(side, [prefix], counted_on=plain))
         text_columns += role_columns(role) if role in described else [prefix]
-    attached = balanced_join([customers, *sides], owner, "left")
-    return attached.withColumns({name: or_blank(name) for name in text_columns})
+    return mapped(balanced_join([customers, *sides], owner, "left"), text_columns, or_blank)

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.identifiers import repaired
-from tieout.functions.text import report_text, text_array, true_or_false
+from tieout.functions.literals import text_array
+from tieout.functions.text import report_text, stripped, true_or_false
 from tieout.operators.bill_to import STATUSES
+from tieout.operators.computed import mapped
 from tieout.operators.numbering import number_rows
 from tieout.operators.partners import PARTNER_KEYS
-from tieout.operators.verdicts import finding_label
+from tieout.operators.verdicts import FINDING_LABELS, finding_label
 from tieout.rules import SHIP_TO
 
 LINE_KEY = ("group_name", "folder", "line_no")
@@ -104,23 +106,30 @@ def mismatch_lines(findings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     A folder's lines are ordered by the wording of the finding, then by customer and partners. The
     comment column is left for the analysts: a customer who has a comment is not checked.
     """
+    by_wording = text_array(sorted(FINDING_LABELS, key=FINDING_LABELS.get))
+    ranked = findings.withColumn("rank", F.array_position(by_wording, F.col("verdict")))
+    numbered = number_rows(ranked, [*by, "folder"], ["rank", "customer", *PARTNER_KEYS], "line_no")
+
     worded = {
-        "so": F.when(repaired("so") == "", F.col("folder")).otherwise(F.col("so")),
+        "cust_type": F.col("cust_type"),
+        "bp_type": F.col("bp_type"),
         "check_roles": true_or_false("roles_agree"),
         "check_tax": true_or_false("tax_agrees"),
         "check_self": true_or_false("self_billed"),
         "verdict_label": finding_label("verdict"),
         "comment_om": F.lit(""),
     }
-    columns = list(MISMATCH_REPORT.headers)
-    rows = findings.withColumns(worded).select(*by, "group_name", "folder", *columns)
-    order = ["verdict_label", "customer", *PARTNER_KEYS]
-    numbered = number_rows(rows, [*by, "folder"], order, "line_no")
-    return numbered.select(*by, *LINE_KEY, *(report_text(name).alias(name) for name in columns))
+    entered = [name for name in MISMATCH_REPORT.headers if name not in worded]
+    so = F.when(repaired("so") == "", F.col("folder")).otherwise(F.col("so"))
+    return (
+        mapped(numbered.withColumn("so", so), entered, stripped, report_text)
+        .withColumns(worded)
+        .select(*by, *LINE_KEY, *MISMATCH_REPORT.headers)
+    )
 
 
 def bill_to_lines(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The bill-to report for the rows of `match_candidates`, each ship-to's best candidate first."""
+    """The bill-to report for the rows of `match_candidates`, a ship-to's best candidate first."""
     rows = matches.withColumn("rank", F.array_position(text_array(STATUSES), F.col("bp_status")))
     order = ["tax_id", "customer", "rank", "bp_customer"]
     constant_for_ship_tos = {

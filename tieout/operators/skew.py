@@ -9,15 +9,19 @@ is always that of the plain join.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout import settings
-from tieout.session import shuffle_partitions
+from tieout.session import concurrently, shuffle_partitions
 
-SAMPLED_ROWS_PER_SLICE = 20
+SAMPLED_ROWS_PER_SLICE = 10
+
+# Spark gives a task at least 4 MiB of a file, which in Parquet can be half a million rows.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+WORTH_SPREADING_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -43,15 +47,10 @@ def balanced_join(
     keys = list(keys)
     frames = [side.rows if isinstance(side, Many) else side for side in sides]
     many = {index: side for index, side in enumerate(sides) if isinstance(side, Many)}
-    # Slices of different sides multiply, and their product is what one task has to emit.
-    slice_rows = settings.ROWS_PER_TASK.of(frames[0].sparkSession) ** (1 / max(len(many), 1))
-
     salted = []
-    for index, side in many.items():
-        counted = side.rows if side.counted_on is None else side.counted_on
-        hot = _hot_keys(counted, keys, slice_rows)
+    for index, hot in zip(many, _hot_keys_of(list(many.values()), keys)):
         if hot is not None:
-            frames = _salt(frames, index, side.spread_by, hot, keys)
+            frames = _salt(frames, index, many[index].spread_by, hot, keys)
             salted.append(index)
 
     salts = [f"_salt_{index}" for index in salted]
@@ -87,12 +86,29 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
     return F.broadcast(spark.createDataFrame(head, rows.schema))
 
 
+def on_all_cores(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Deal out the rows of an input whose splits are too few to keep half the cores busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    has_few_splits = WORTH_SPREADING_BYTES < input_bytes(rows) < cores * SMALLEST_SPLIT_BYTES // 2
+    return rows.repartition(cores, *spread_by) if has_few_splits else rows
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The total size of the tables that `rows` is computed from, without running a job."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
+def _hot_keys_of(sides: list[Many], keys: list[str]) -> list[DataFrame | None]:
+    spark = sides[0].rows.sparkSession
+    # Slices of different sides multiply, and their product is what one task has to emit.
+    slice_rows = settings.ROWS_PER_TASK.of(spark) ** (1 / len(sides))
+    counted = [side.rows if side.counted_on is None else side.counted_on for side in sides]
+    if max(map(input_bytes, counted)) < settings.SKEW_CHECK_BYTES.of(spark):
+        return [None] * len(sides)
+    return concurrently(spark, *(partial(_hot_keys, rows, keys, slice_rows) for rows in counted))
+
+
 def _hot_keys(rows: DataFrame, keys: list[str], slice_rows: float) -> DataFrame | None:
     """The keys with more than `slice_rows` rows and their number of slices, or None.
 
@@ -100,8 +116,6 @@ def _hot_keys(rows: DataFrame, keys: list[str], slice_rows: float) -> DataFrame
     holds less than an average partition and is joined whole.
     """
     spark = rows.sparkSession
-    if input_bytes(rows) < settings.SKEW_CHECK_BYTES.of(spark):
-        return None
     partitions = shuffle_partitions(spark)
     fraction = min(1.0, SAMPLED_ROWS_PER_SLICE / slice_rows)
     slices = F.least(F.ceil(F.col("count") / (fraction * slice_rows)), F.lit(partitions))

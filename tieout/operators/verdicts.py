@@ -1,10 +1,14 @@
 """The consistency rules: one verdict for each customer and combination of partners."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.blocks import account_type
+from tieout.functions.literals import literal
 from tieout.functions.text import column_function, stripped
+from tieout.operators.computed import with_computed
 from tieout.rules import BILL_TO, SHIP_TO
 
 CLEAN = "clean"
@@ -36,18 +40,25 @@ def judge(attached: DataFrame) -> DataFrame:
     Blank equals blank, so a customer without any link has agreeing roles and is found out by its
     tax ID, or failing that by its bill-to party having no name.
     """
+    return with_computed(attached, **_tests()).withColumn("verdict", _verdict())
+
+
+@cache
+def _tests() -> dict[str, Column]:
     bp = F.col("bp")
-    tested = attached.withColumns(
-        {
-            "cust_type": account_type("block1"),
-            "bp_type": account_type("bp_block1"),
-            "roles_agree": (bp == F.col("py")) & (bp == F.col("zy")),
-            "tax_agrees": stripped("tax_id") == F.col("bp_tax_id"),
-            "self_billed": F.col("customer") == bp,
-        }
-    )
+    return {
+        "cust_type": account_type("block1"),
+        "bp_type": account_type("bp_block1"),
+        "roles_agree": (bp == F.col("py")) & (bp == F.col("zy")),
+        "tax_agrees": stripped("tax_id") == F.col("bp_tax_id"),
+        "self_billed": F.col("customer") == bp,
+    }
+
+
+@cache
+def _verdict() -> Column:
     roles_differ, tax_agrees = ~F.col("roles_agree"), F.col("tax_agrees")
-    verdict = (
+    return (
         F.when(roles_differ & tax_agrees, ROLE_MISMATCH)
         .when(roles_differ, ROLE_AND_TAX_MISMATCH)
         .when(~tax_agrees, TAX_MISMATCH)
@@ -57,7 +68,6 @@ def judge(attached: DataFrame) -> DataFrame:
         .when(F.col("bp_type") == SHIP_TO, SHIP_TO_LINKED_TO_SHIP_TO)
         .otherwise(CLEAN)
     )
-    return tested.withColumn("verdict", verdict)
 
 
 @column_function
@@ -69,4 +79,4 @@ def is_finding(verdict: Column) -> Column:
 @column_function
 def finding_label(verdict: Column) -> Column:
     """The report's wording of a finding."""
-    return F.create_map(*(F.lit(text) for pair in FINDING_LABELS.items() for text in pair))[verdict]
+    return literal(FINDING_LABELS, "map<string, string>")[verdict]

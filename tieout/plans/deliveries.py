@@ -45,7 +45,8 @@ class DecodedFiles:
     ) -> "DecodedFiles":
         """Decode files that carry their `kinds`. `changed` lists file IDs not to be trusted."""
         wanted = spread_files(files.select(*FILE_COLUMNS, "kinds", "file_bytes"))
-        decoded = materialize(decode_files(wanted, salvage)).withColumn("sheet_id", F.col("file_id"))
+        records = materialize(decode_files(wanted, salvage))
+        decoded = records.withColumn("sheet_id", F.col("file_id"))
 
         headers = decoded.where(is_leading_record()).withColumnRenamed("cells", "header_cells")
         if changed is None:
@@ -101,7 +102,7 @@ class Deliveries:
         changed: DataFrame | None = None,
         salvage: bool = False,
     ) -> "Deliveries":
-        """Decode each folder's newest master, its link files and, if wanted, the exception files."""
+        """Decode each folder's newest master and link files and, if wanted, the exception files."""
         wanted = files_to_read(files, groups)
         if with_exceptions:
             wanted = wanted.unionByName(exception_files(files))

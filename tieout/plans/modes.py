@@ -9,7 +9,7 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.text import text_array
+from tieout.functions.literals import text_array
 from tieout.groups import OrgGroups
 
 CUSTOM_GROUP_PREFIX = "custom_"

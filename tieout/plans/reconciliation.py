@@ -16,9 +16,9 @@ itself can still be somebody's partner or candidate.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.groups import OrgGroups
@@ -31,14 +31,14 @@ from tieout.operators.bill_to import (
 from tieout.operators.exceptions import merge_exceptions, without_excepted
 from tieout.operators.links import count_per_role, distinct_links, keyed_links
 from tieout.operators.master import current_master, survivors
-from tieout.operators.partners import attach_partners, enrich_links, partner_lookup
+from tieout.operators.partners import attach_partners, enrich_links, partner_lookup, role_columns
 from tieout.operators.reports import bill_to_lines, mismatch_lines
 from tieout.operators.scope import only_in_scope
-from tieout.operators.verdicts import is_finding, judge
+from tieout.operators.verdicts import CHECK_RESULTS, is_finding, judge
 from tieout.rules import DEFAULT_RULES, ROLES, Rules
 from tieout.session import concurrently
 from tieout.sources.tables import ExtractTables
-from tieout.storage.scratch import materialize
+from tieout.storage.scratch import checkpoint, materialize
 
 # The master values that the rules read. The others are only shown in the reports.
 RULE_VALUES = ("so", "name", "tax_id", "cgrp", "block1", "block2")
@@ -89,7 +89,7 @@ class Reconciliation:
         values: Sequence[str] = RULE_VALUES,
         rules: Rules = DEFAULT_RULES,
     ) -> "Reconciliation":
-        """The check of all configured groups, with accounts that have the chosen master `values`."""
+        """The check of all configured groups, whose accounts have the chosen master `values`."""
         exceptions = merge_exceptions(tables.exception_rows)
         return cls(*clean_extracts(tables, values), exceptions, rules=rules)
 
@@ -165,14 +165,27 @@ class Reconciliation:
 
     def mismatch_report(self) -> DataFrame:
         """The numbered lines of the mismatch report. The accounts must have all master values."""
-        findings = self.check(self.customers, ROLES).where(is_finding("verdict"))
-        return mismatch_lines(findings, self.by)
+        return mismatch_lines(self._described_checks(is_finding("verdict")), self.by)
 
     def bill_to_report(self) -> DataFrame:
         """The numbered lines of the bill-to report. The accounts must have all master values."""
-        matches = match_candidates(materialize(self.ship_tos), self.pool, self.by)
-        return bill_to_lines(matches, self.by)
+        return self._bill_to_lines(self.ship_tos)
 
     def reports(self) -> list[DataFrame]:
-        """The mismatch report and the bill-to report."""
-        return concurrently(self.accounts.sparkSession, self.mismatch_report, self.bill_to_report)
+        """The mismatch report and the bill-to report, from one pass over the customers."""
+        checks = self._described_checks(is_finding("verdict") | is_self_billed_ship_to())
+        ship_tos = checks.where(is_self_billed_ship_to()).select(self.accounts.columns)
+        return concurrently(
+            checks.sparkSession,
+            partial(mismatch_lines, checks.where(is_finding("verdict")), self.by),
+            partial(self._bill_to_lines, ship_tos),
+        )
+
+    def _described_checks(self, wanted: Column) -> DataFrame:
+        """Checkpointed, because sorting samples its input first and would run the joins twice."""
+        checks = self.check(self.customers, ROLES).where(wanted)
+        partners = [column for role in ROLES for column in role_columns(role)]
+        return checkpoint(checks.select(*self.accounts.columns, *partners, *CHECK_RESULTS))
+
+    def _bill_to_lines(self, ship_tos: DataFrame) -> DataFrame:
+        return bill_to_lines(match_candidates(materialize(ship_tos), self.pool, self.by), self.by)

@@ -16,7 +16,8 @@ def partner_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link with its partner's name, tax ID and order blocks from the group's lookup."""
     accounts, links = clean_extracts(ExtractTables(spark, data_dir), values=PARTNER_VALUES)
     values = [f"partner_{value}" for value in ("found", *PARTNER_VALUES)]
-    return enrich_links(links, partner_lookup(accounts)).select("group_name", *LINK_COLUMNS, *values)
+    enriched = enrich_links(links, partner_lookup(accounts))
+    return enriched.select("group_name", *LINK_COLUMNS, *values)
 
 
 def partner_attachment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 SELECT
     *,
     (tax_id).$repaired AS tax_repaired,
-    CASE (block2).$code WHEN 'M' THEN 'active' WHEN '' THEN 'Ошибка для OB' ELSE 'block' END AS status
+    CASE (block2).$code WHEN 'M' THEN 'active' WHEN '' THEN 'Ошибка для OB' ELSE 'block' END
+        AS status
 FROM master_survivorship
 WHERE (block1).$code = 'M'

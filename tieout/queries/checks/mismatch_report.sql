@@ -11,7 +11,8 @@ WITH lines AS (
         upper(self_billed::VARCHAR) AS check_self,
         CASE verdict
             WHEN 'role_mismatch' THEN 'Несоответствие BP-PY-ZY'
-            WHEN 'role_and_tax_mismatch' THEN 'Несоответствие BP-PY-ZY; несоответствие ИНН Cust и BP'
+            WHEN 'role_and_tax_mismatch'
+                THEN 'Несоответствие BP-PY-ZY; несоответствие ИНН Cust и BP'
             WHEN 'tax_mismatch' THEN 'Несоответствие ИНН Cust и BP'
             WHEN 'bp_deleted' THEN 'BP помечен на удаление'
             WHEN 'bill_to_linked_elsewhere' THEN 'Bill-to прикреплён к другому Bill-to'

@@ -9,7 +9,9 @@ WITH orphans AS (
 ),
 roles AS (SELECT DISTINCT folder, link_role, true AS has_links FROM distinct_links),
 owned AS (SELECT folder, link_role, customer, count(*) AS n FROM distinct_links GROUP BY ALL),
-used AS (SELECT folder, link_role, partner AS customer, count(*) AS n FROM distinct_links GROUP BY ALL)
+used AS (
+    SELECT folder, link_role, partner AS customer, count(*) AS n FROM distinct_links GROUP BY ALL
+)
 SELECT
     folder, customer, link_role,
     CASE WHEN has_links THEN coalesce(owned.n, 0) END AS as_owner,

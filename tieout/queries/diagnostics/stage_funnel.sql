@@ -6,6 +6,7 @@ SELECT
     (SELECT count(*) FROM exception_filter WHERE folder = g.folder) AS after_exceptions,
     (SELECT count(*) FROM partner_attachment WHERE folder = g.folder) AS after_joins,
     (SELECT count(*) FROM partner_checks WHERE folder = g.folder) AS after_scope,
-    (SELECT count(*) FROM partner_checks WHERE folder = g.folder AND verdict <> 'clean') AS findings,
+    (SELECT count(*) FROM partner_checks WHERE folder = g.folder AND verdict <> 'clean')
+        AS findings,
     (SELECT coalesce(max(n), 0) FROM fan_outs WHERE folder = g.folder) AS worst_fan_out
 FROM org_groups g

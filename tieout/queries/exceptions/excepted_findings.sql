@@ -1,5 +1,6 @@
 SELECT
-    c.group_name, c.folder, c.customer, bp, py, zy, verdict, coalesce(x.comment_om, '') AS comment_om
+    c.group_name, c.folder, c.customer, bp, py, zy, verdict,
+    coalesce(x.comment_om, '') AS comment_om
 FROM checks_ignoring_exceptions c
 ANTI JOIN exception_filter USING (folder, customer)
 JOIN master_survivorship m USING (folder, customer)

@@ -13,4 +13,6 @@ FROM self_billed_ship_tos s
 LEFT JOIN active a
     ON a.group_name = s.group_name AND a.tax_repaired = s.tax_repaired AND a.customer <> s.customer
 WINDOW same AS (PARTITION BY s.folder, s.customer)
-QUALIFY row_number() OVER (same ORDER BY a.folder <> s.folder, a.group_pos, a.customer, a.folder) = 1
+QUALIFY 1 = row_number() OVER (
+    same ORDER BY a.folder <> s.folder, a.group_pos, a.customer, a.folder
+)

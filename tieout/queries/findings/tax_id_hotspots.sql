@@ -10,5 +10,6 @@ WITH counts AS (
 )
 SELECT
     *,
-    coalesce(report_rows / nullif(sum(report_rows) OVER (PARTITION BY folder), 0), 0) AS report_share
+    coalesce(report_rows / nullif(sum(report_rows) OVER (PARTITION BY folder), 0), 0)
+        AS report_share
 FROM counts

@@ -1,5 +1,7 @@
 WITH found AS (
-    SELECT c.*, partner_found, partner_name, count(*) OVER (PARTITION BY c.group_name, bp, verdict) AS n
+    SELECT
+        c.*, partner_found, partner_name,
+        count(*) OVER (PARTITION BY c.group_name, bp, verdict) AS n
     FROM partner_checks c
     JOIN partner_enrichment e USING (folder, customer)
     WHERE verdict <> 'clean' AND e.link_role = 'BP' AND e.partner = c.bp

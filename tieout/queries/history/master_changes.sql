@@ -1,7 +1,8 @@
 SELECT
     folder, customer,
-    CASE WHEN o.recency IS NULL THEN 'added' WHEN n.recency IS NULL THEN 'removed' ELSE 'changed' END
-        AS change_type,
+    CASE WHEN o.recency IS NULL THEN 'added'
+         WHEN n.recency IS NULL THEN 'removed'
+         ELSE 'changed' END AS change_type,
     concat_ws(
         ',',
         CASE WHEN n.so <> o.so THEN 'so' END,

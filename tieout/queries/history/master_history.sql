@@ -1,7 +1,9 @@
 WITH states AS (
     SELECT
         folder, customer, recency, modified_at,
-        (tax_id).$repaired AS tax_repaired, (block1).$code AS block1_code, (block2).$code AS block2_code
+        (tax_id).$repaired AS tax_repaired,
+        (block1).$code AS block1_code,
+        (block2).$code AS block2_code
     FROM file_survivors
 ),
 islands AS (

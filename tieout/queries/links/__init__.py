@@ -8,9 +8,8 @@ from tieout.notices import announce
 from tieout.operators import links
 from tieout.operators.master import current_master, survivors
 from tieout.plans.reconciliation import Reconciliation, grouped_links
-from tieout.session import concurrently
 from tieout.sources.tables import ExtractTables, read_table
-from tieout.storage.scratch import materialize
+from tieout.storage.scratch import materialize_together
 
 
 def distinct_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,10 +28,9 @@ def link_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def dangling_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links whose owner or partner has no master record, and where else the partner is kept."""
     tables = ExtractTables(spark, data_dir)
-    records, own_links = concurrently(
-        spark,
-        lambda: materialize(survivors(current_master(tables.master_rows), values=[])),
-        lambda: materialize(grouped_links(tables.link_rows, tables.groups)),
+    records, own_links = materialize_together(
+        survivors(current_master(tables.master_rows), values=[]),
+        grouped_links(tables.link_rows, tables.groups),
     )
     return link_quality.dangling_links(records, own_links, tables.groups)
 

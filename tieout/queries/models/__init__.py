@@ -9,9 +9,8 @@ from tieout.operators.links import distinct_links, keyed_links
 from tieout.operators.master import current_master, survivors
 from tieout.plans.reconciliation import Reconciliation
 from tieout.rules import MASTER_VALUES
-from tieout.session import concurrently
 from tieout.sources.tables import ExtractTables, read_table
-from tieout.storage.scratch import materialize
+from tieout.storage.scratch import materialize_together
 
 
 def learn_exception_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,10 +21,8 @@ def learn_exception_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_bill_to_marker(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each account looks like a bill-to, to find marks that are missing or wrong."""
     tables = ExtractTables(spark, data_dir)
-    records, links = concurrently(
-        spark,
-        lambda: materialize(survivors(current_master(tables.master_rows))),
-        lambda: materialize(distinct_links(keyed_links(tables.link_rows))),
+    records, links = materialize_together(
+        survivors(current_master(tables.master_rows)), distinct_links(keyed_links(tables.link_rows))
     )
     return bill_to_likelihood(records, links)
 

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.analysis import networks
 from tieout.operators.links import distinct_links, keyed_links
-from tieout.plans.reconciliation import clean_extracts
+from tieout.plans.reconciliation import grouped_accounts, grouped_links
 from tieout.sources.tables import ExtractTables, read_table
 
 
 def bill_to_chain_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each account's chain of bill-to parties really ends."""
-    accounts, links = clean_extracts(ExtractTables(spark, data_dir), values=["block1"])
-    return networks.bill_to_chain_ends(accounts, links)
+    tables = ExtractTables(spark, data_dir)
+    accounts = grouped_accounts(tables.master_rows, tables.groups, values=["block1"])
+    return networks.bill_to_chain_ends(accounts, grouped_links(tables.link_rows, tables.groups))
 
 
 def billing_rings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,5 +23,6 @@ def billing_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The networks of accounts that links tie together, and how many tax IDs each spans."""
-    accounts, links = clean_extracts(ExtractTables(spark, data_dir), values=["tax_id"])
-    return networks.customer_networks(accounts, links)
+    tables = ExtractTables(spark, data_dir)
+    accounts = grouped_accounts(tables.master_rows, tables.groups, values=["tax_id"])
+    return networks.customer_networks(accounts, grouped_links(tables.link_rows, tables.groups))

@@ -27,7 +27,12 @@ SELECT
     sheet, column_no::INT AS column_no, header_text,
     count(*) FILTER (cell <> '') AS filled_cells,
     coalesce(sum(length(cell)), 0)::BIGINT AS total_chars
-FROM (SELECT sheet, generate_subscripts(texts, 1) AS column_no, unnest(texts) AS header_text FROM headers)
-LEFT JOIN (SELECT sheet, generate_subscripts(cells, 1) AS column_no, unnest(cells) AS cell FROM lines)
-    USING (sheet, column_no)
+FROM (
+    SELECT sheet, generate_subscripts(texts, 1) AS column_no, unnest(texts) AS header_text
+    FROM headers
+)
+LEFT JOIN (
+    SELECT sheet, generate_subscripts(cells, 1) AS column_no, unnest(cells) AS cell
+    FROM lines
+) USING (sheet, column_no)
 GROUP BY ALL

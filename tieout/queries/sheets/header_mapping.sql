@@ -10,7 +10,8 @@ WITH fields (kinds, field_name, aliases) AS (VALUES
     (['Base'], 'sdst', ['SDst*']),
     (['Base'], 'a7', ['A7*']),
     (['BP', 'PY', 'ZY'], 'customer', ['kunnr', 'customer', 'sold-to', 'sold-to party', 'sold to']),
-    (['BP', 'PY', 'ZY'], 'partner', ['ktonr', 'kunn2', 'partner', 'partner number', 'bp', 'py', 'zy']),
+    (['BP', 'PY', 'ZY'], 'partner',
+        ['ktonr', 'kunn2', 'partner', 'partner number', 'bp', 'py', 'zy']),
     (['Exception'], 'so', ['so', 'sorg#', 'sorg.', 'vkorg']),
     (['Exception'], 'customer', ['customer', 'kunnr']),
     (['Exception'], 'comment_om', ['comment om', 'comment', 'комментарий'])
@@ -27,6 +28,7 @@ tried AS (
 )
 SELECT
     sheet_id, field_name,
-    first(column_no ORDER BY preference, column_no DESC) FILTER (preference IS NOT NULL) AS column_no
+    first(column_no ORDER BY preference, column_no DESC) FILTER (preference IS NOT NULL)
+        AS column_no
 FROM tried
 GROUP BY sheet_id, field_name

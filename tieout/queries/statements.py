@@ -15,12 +15,13 @@ from importlib.resources import files
 from string import Template
 
 _IN_PLACE = re.compile(r"\{(?P<name>[a-z_]+)(?: given (?P<given>[a-z_]+))?\}")
+_WHITE_SPACE = r"[\pZ\t-\r\x1c-\x1f\x85]"
 _VALUE_WORDS = {
     "cell": """CASE WHEN v IS NULL OR list_contains([
         'nan', 'NaN', '-nan', '-NaN', 'None', 'none', 'NULL', 'null', 'NA', '<NA>', 'N/A', 'n/a',
         '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'
     ], v) THEN '' ELSE v END""",
-    "stripped": r"regexp_replace(v, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g')",
+    "stripped": rf"regexp_replace(v, '^{_WHITE_SPACE}+|{_WHITE_SPACE}+$', '', 'g')",
     "code": "upper((v).$stripped)",
     "cleaned": r"regexp_replace(v, '[\xa0\x{2000}-\x{200b}\x{feff}]+', ' ', 'g').$stripped",
     "whole_number": """CASE WHEN abs(v) <= 9007199254740992 AND abs(v - round(v)) < 0.000001
@@ -50,7 +51,7 @@ def statement_files() -> dict[str, str]:
 
 
 def statement(name: str, given: Collection[str] = ()) -> str:
-    """One statement that stands alone, but for the input tables and the results that are `given`."""
+    """One statement that needs nothing but the input tables and the results that are `given`."""
     return expand(f"SELECT * FROM {name}", given)
 
 

@@ -3,19 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tieout.functions.files import file_format
 from tieout.groups import OrgGroups
 from tieout.jobs import audit, scan
 from tieout.jobs.staging import Staging
-from tieout.jobs.workbooks import plan_requests, reconcile_deliveries
+from tieout.jobs.workbooks import WorkbookRun, plan_requests
 from tieout.operators import manifest
 from tieout.operators.audit import audit_extracts, summarize_audit
 from tieout.plans.deliveries import BY_DELIVERY, DecodedFiles, Deliveries
 from tieout.plans.modes import Mode, RunRequest
 from tieout.queries.runs import RUN_DATE
-from tieout.sinks.reports import DeliveryReports, ReportSet
 from tieout.sinks.workbooks import export_workbooks, read_sheet_sizes
 from tieout.sources.tables import read_groups, read_table
 from tieout.storage.scratch import new_output_folder
@@ -118,30 +116,23 @@ def reconcile_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The whole run from workbooks to reports, for every delivery. Returns the saved lines."""
-    return _run(spark, data_dir, output_dir or new_output_folder(spark, "reports")).lines()
+    run = WorkbookRun(*_inputs(spark, data_dir), RUN_DATE)
+    return run.save(output_dir or new_output_folder(spark, "reports")).reports.lines()
 
 
-def delivery_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """How the run went per delivery and organisation: its load, findings and candidates."""
-    return _run(spark, data_dir, output_dir or new_output_folder(spark, "reports")).summary
+def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery and organisation: how its load goes, and its findings and candidates."""
+    return WorkbookRun(*_inputs(spark, data_dir), RUN_DATE).check().reports.summary
 
 
 def report_workbook_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """A report workbook for every delivery and group. Returns the sheets of the written files."""
-    output_dir = output_dir or new_output_folder(spark, "reports")
-    path = export_workbooks(_run(spark, data_dir, output_dir), output_dir, RUN_DATE)
+    reports = WorkbookRun(*_inputs(spark, data_dir), RUN_DATE).check().reports
+    path = export_workbooks(reports, output_dir or new_output_folder(spark, "reports"), RUN_DATE)
     return read_sheet_sizes(spark, path, BY_DELIVERY)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, OrgGroups]:
     return read_table(spark, data_dir, "workbooks"), read_groups(spark, data_dir)
-
-
-def _run(spark: SparkSession, data_dir: str, output_dir: str) -> ReportSet:
-    reports = DeliveryReports(spark, output_dir, RUN_DATE)
-    reconcile_deliveries(*_inputs(spark, data_dir), reports)
-    return reports.read_last_run()

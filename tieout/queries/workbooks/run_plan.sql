@@ -2,7 +2,7 @@ WITH chosen (delivery_id, request_no, job_name, folder, place) AS (
     SELECT delivery_id, 1, group_name, folder, group_pos FROM folder_presence
     UNION ALL
     SELECT delivery_id, 2, group_name, folder, group_pos FROM folder_presence
-    WHERE group_name = coalesce((SELECT group_name FROM org_groups WHERE folder = '3802'), group_name)
+    WHERE coalesce(group_name = (SELECT group_name FROM org_groups WHERE folder = '3802'), true)
     UNION ALL
     SELECT delivery_id, 3, group_name, folder, group_pos FROM folder_presence
     WHERE group_name = '3805_3806'

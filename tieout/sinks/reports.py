@@ -11,7 +11,7 @@ earlier report of the same date and group as a whole, so a folder whose findings
 fixed keeps no stale lines.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial, reduce
 from typing import NamedTuple
@@ -27,11 +27,13 @@ from tieout.operators.reports import (
     with_counts,
     with_sheet_labels,
 )
-from tieout.session import concurrently
+from tieout.session import concurrently, shuffle_partitions
 from tieout.storage.commits import ADDED, CommitLog
 from tieout.storage.folders import Folder, path_part
 from tieout.storage.scratch import write_table
 
+Writer = Callable[[DataFrame, str], object]
+
 _LINE_KEY = {"group_name": "string", "folder": "string", "line_no": "bigint"}
 TABLE_COLUMNS = {
     "mismatch": _LINE_KEY | dict.fromkeys(MISMATCH_REPORT.headers, "string"),
@@ -88,12 +90,12 @@ class ReportSet(NamedTuple):
 
 def write_lines(lines: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write report lines as Parquet, each file in line order."""
-    order = dict.fromkeys([*partition_by, "folder", "line_no"])
-    lines.sortWithinPartitions(*order).write.partitionBy(*partition_by).parquet(path)
+    in_order = lines.sortWithinPartitions(*partition_by, "line_no")
+    in_order.write.partitionBy(*partition_by).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
-    """Read a report table. The declared types keep a folder such as `0381` from becoming a number."""
+    """Read a report table. The declared types keep a folder like `0381` from becoming a number."""
     table = spark.read.schema(_ddl(columns)).parquet(path).select(*columns)
     # A blank partition value is stored as null.
     return table.fillna("", [name for name in ("group_name", "folder") if name in columns])
@@ -134,8 +136,9 @@ class GroupReports:
         return CommitLog(self.spark, f"{self._day.path}/group_name={path_part(group_name)}")
 
     def save(self, group_name: str, reports: ReportSet) -> None:
+        by_folder = partial(write_lines, partition_by=["folder"])
         with self.log_of(group_name).write() as path:
-            _write_set(reports, path, lines_by=["folder"], exceptions_by=[])
+            _write_set(reports, path, {"mismatch": by_folder, "bill_to": by_folder})
 
     def read(self, group_names: Sequence[str] | None = None) -> ReportSet:
         """The latest complete report of the named groups, or of all that have one."""
@@ -161,8 +164,11 @@ class DeliveryReports:
 
     def save(self, reports: ReportSet) -> None:
         """Replace the reports of the deliveries and groups in `reports`, and of no others."""
+        lines = partial(self._write_by_unit, order=["folder", "line_no"])
+        exceptions = partial(self._write_by_unit, order=["so", "customer"])
+        writers = {"mismatch": lines, "bill_to": lines, "exceptions": exceptions}
         with self._log.write(ADDED) as path:
-            _write_set(reports, path, lines_by=self.UNIT, exceptions_by=self.UNIT)
+            _write_set(reports, path, writers)
 
     def read_last_run(self) -> ReportSet:
         """The reports that were saved last."""
@@ -182,20 +188,19 @@ class DeliveryReports:
             covered = units
         return _union(self.spark, current, self.RUN_KEY)
 
+    def _write_by_unit(self, rows: DataFrame, path: str, order: Sequence[str]) -> None:
+        """Ranges split a huge delivery over tasks, and share out the files of many tiny ones."""
+        ranges = rows.repartitionByRange(shuffle_partitions(self.spark), *self.UNIT, *order)
+        ranges.sortWithinPartitions(*self.UNIT, *order).write.partitionBy(self.UNIT).parquet(path)
 
-def _write_set(
-    reports: ReportSet, path: str, lines_by: Sequence[str], exceptions_by: Sequence[str]
-) -> None:
-    exceptions = reports.exceptions
-    if exceptions_by:
-        exceptions = exceptions.hint("rebalance", *exceptions_by)
-    concurrently(
-        reports.summary.sparkSession,
-        partial(write_lines, reports.mismatch, f"{path}/mismatch", lines_by),
-        partial(write_lines, reports.bill_to, f"{path}/bill_to", lines_by),
-        partial(exceptions.write.partitionBy(*exceptions_by).parquet, f"{path}/exceptions"),
-        partial(reports.summary.write.parquet, f"{path}/summary"),
-    )
+
+def _write_set(reports: ReportSet, path: str, writers: dict[str, Writer]) -> None:
+    """Write each table with its entry in `writers`, or else as plain Parquet."""
+    writes = [
+        partial(writers.get(name, write_table), table, f"{path}/{name}")
+        for name, table in reports._asdict().items()
+    ]
+    concurrently(reports.summary.sparkSession, *writes)
 
 
 def _read_set(spark: SparkSession, path: str, run_key: dict[str, str]) -> ReportSet:

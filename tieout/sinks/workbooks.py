@@ -119,7 +119,8 @@ def _sheet_openers(summary: DataFrame, lines: DataFrame, book: list[str]) -> Dat
             whole_group = {"folder": F.lit(""), "group_pos": F.lit(0), "label": F.lit(report.topic)}
             sheets = summary.select(book).distinct().withColumns(whole_group)
         else:
-            sheets = summary.select(*book, "folder", "group_pos", report.sheet_label().alias("label"))
+            label = report.sheet_label().alias("label")
+            sheets = summary.select(*book, "folder", "group_pos", label)
         return sheets.withColumn("section", F.lit(SECTIONS.index(report)))
 
     extents = lines.groupBy(book).agg(
@@ -158,9 +159,8 @@ def _volume_writer(uri: str, book: list[str], dated: str) -> Callable:
         for (section, _), rows in groupby(lines, itemgetter("section", "folder")):
             opener = next(rows)
             cells = (row["cells"] for row in rows)
-            yield xlsx.Sheet(
-                opener["sheet_no"], opener["label"], layouts[section], cells, opener["longest_sheet"]
-            )
+            number, label, size = itemgetter("sheet_no", "label", "longest_sheet")(opener)
+            yield xlsx.Sheet(number, label, layouts[section], cells, size)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)

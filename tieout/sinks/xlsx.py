@@ -136,7 +136,8 @@ def _relations(targets: dict[str, str]) -> str:
         f'<Relationship Id="rId{number}" Type="{_RELATION}/{kind}" Target="{target}"/>'
         for number, (target, kind) in enumerate(targets.items(), start=1)
     )
-    return f'<Relationships xmlns="{_STANDARD}/package/2006/relationships">{entries}</Relationships>'
+    namespace = f"{_STANDARD}/package/2006/relationships"
+    return f'<Relationships xmlns="{namespace}">{entries}</Relationships>'
 
 
 def _styles() -> str:
@@ -150,6 +151,8 @@ def _styles() -> str:
         for fill in [0, *range(2, len(patterns))]
     )
     return (
-        f'<styleSheet xmlns="{_MAIN}"><fonts><font><sz val="11"/><name val="Calibri"/></font></fonts>'
-        f"<fills>{fills}</fills><borders><border/></borders><cellXfs>{formats}</cellXfs></styleSheet>"
+        f'<styleSheet xmlns="{_MAIN}">'
+        '<fonts><font><sz val="11"/><name val="Calibri"/></font></fonts>'
+        f"<fills>{fills}</fills><borders><border/></borders><cellXfs>{formats}</cellXfs>"
+        "</styleSheet>"
     )

@@ -34,7 +34,7 @@ class Snapshot(NamedTuple):
 
 
 def snapshot_directory(spark: SparkSession, directory: str, delivery_id: int = 1) -> Snapshot:
-    """Read every file once and then look at all of them again, since exports may still be running."""
+    """Read every file once and then look at them all again, since exports may still be running."""
     files = materialize(read_directory(spark, directory, delivery_id))
     return Snapshot(files, materialize(changed_since(files, directory)))
 

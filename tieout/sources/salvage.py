@@ -44,9 +44,9 @@ def salvage_rows(content: bytes) -> list[xlsx.NumberedRow]:
 class _DamagedWorkbook(xlsx.Workbook):
     """A workbook whose parts may be missing or end in the middle."""
 
-    def _elements(self, part: str, name: str) -> Iterator[ElementTree.Element]:
+    def _children(self, part: str, parent: str = ".") -> Iterator[ElementTree.Element]:
         with suppress(KeyError, ElementTree.ParseError):
-            yield from super()._elements(part, name)
+            yield from super()._children(part, parent)
 
     def _cell_text(self, cell: ElementTree.Element) -> str:
         try:

@@ -1,6 +1,6 @@
 """The input tables, each a Parquet file or folder named `<table>.parquet`."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -134,7 +134,6 @@ class ExtractTables:
         return read_groups(self.spark, self.data_dir)
 
     def validate(self) -> None:
-        """Open the three extract tables now, so that a malformed one fails before any is written."""
-        concurrently(
-            self.spark, lambda: self.master_rows, lambda: self.link_rows, lambda: self.exception_rows
-        )
+        """Open the three extract tables now, so that a malformed one fails before any output."""
+        tables = ("master_rows", "link_rows", "exception_rows")
+        concurrently(self.spark, *(partial(getattr, self, table) for table in tables))

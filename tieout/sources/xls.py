@@ -23,7 +23,8 @@ def first_sheet_cells(content: bytes) -> Iterator[tuple[int, int, str]]:
     stream = _workbook_stream(content)
     shared = list(_records(stream, 0))
     sheet_start = next(parts[0][:4] for kind, parts in shared if kind == BOUND_SHEET)
-    strings = [text for kind, parts in shared if kind == SHARED_STRINGS for text in _texts(parts, 8)]
+    string_tables = [parts for kind, parts in shared if kind == SHARED_STRINGS]
+    strings = [text for parts in string_tables for text in _texts(parts, 8)]
 
     for kind, parts in _records(stream, int.from_bytes(sheet_start, "little")):
         body = parts[0]
@@ -51,7 +52,8 @@ def _workbook_stream(content: bytes) -> bytes:
     for _ in range(min(index_count, len(sectors))):
         *more, index_start = _numbers(sectors[index_start])
         table_sectors += more
-    table = _numbers(b"".join(sectors[at] for at in dict.fromkeys(table_sectors) if at < len(sectors)))
+    present = [at for at in dict.fromkeys(table_sectors) if at < len(sectors)]
+    table = _numbers(b"".join(sectors[at] for at in present))
 
     root, *entries = struct.iter_unpack(DIRECTORY_ENTRY, _chain(sectors, table, directory_start))
     _, start, length = next(e for e in entries if e[0].startswith("Workbook\0".encode("utf-16-le")))

@@ -8,9 +8,11 @@ import posixpath
 import zipfile
 from collections.abc import Callable, Iterator
 from decimal import Decimal, InvalidOperation
+from functools import cache
 from typing import IO, NamedTuple
 from xml.etree import ElementTree
 
+CHUNK_BYTES = 2**18
 MAX_COLUMNS = 16_384
 MAX_NUMBER_DIGITS = 309
 
@@ -28,14 +30,11 @@ class Workbook:
 
     def __init__(self, open_part: OpenPart):
         self._open = open_part
-        relations = list(self._elements("xl/_rels/workbook.xml.rels", "Relationship"))
-        parts = {
-            relation.get("Id"): posixpath.normpath(posixpath.join("/xl", relation.get("Target")))[1:]
-            for relation in relations
-        }
+        relations = list(self._children("xl/_rels/workbook.xml.rels"))
+        parts = {relation.get("Id"): _part_name(relation.get("Target")) for relation in relations}
         self.sheets = [
             Sheet(sheet.get("name"), parts[value])
-            for sheet in self._elements("xl/workbook.xml", "sheet")
+            for sheet in self._children("xl/workbook.xml", "{*}sheets")
             for name, value in sheet.items()
             if name.endswith("}id")
         ]
@@ -43,7 +42,7 @@ class Workbook:
             _joined_text(item)
             for relation in relations
             if relation.get("Type", "").endswith("/sharedStrings")
-            for item in self._elements(parts[relation.get("Id")], "si")
+            for item in self._children(parts[relation.get("Id")])
         ]
 
     @classmethod
@@ -52,38 +51,44 @@ class Workbook:
 
     def rows(self, sheet: Sheet) -> Iterator[NumberedRow]:
         """The rows that have a non-empty cell, each from column A to its last such cell."""
-        number = 0
-        for row in self._elements(sheet.part, "row"):
+        number, column_number = 0, cache(_column_number)
+        for row in self._children(sheet.part, "{*}sheetData"):
             number = int(row.get("r", number + 1))
             cells: list[str] = []
             column = 0
             for cell in row:
                 address = cell.get("r")
-                column = _column_number(address.rstrip("0123456789")) if address else column + 1
+                column = column_number(address.rstrip("0123456789")) if address else column + 1
                 if text := self._cell_text(cell):
-                    cells.extend([""] * (column - len(cells)))
+                    cells += [""] * (column - len(cells))
                     cells[column - 1] = text
-            row.clear()
             if cells:
                 yield number, cells
 
     def _cell_text(self, cell: ElementTree.Element) -> str:
         for child in cell:
-            if child.tag.endswith("}is"):
-                return _joined_text(child)
             if child.tag.endswith("}v") and child.text:
                 kind = cell.get("t", "n")
                 if kind == "s":
                     return self._strings[int(child.text)]
                 return _plain_number(child.text) if kind == "n" else child.text
+            if child.tag.endswith("}is"):
+                return _joined_text(child)
         return ""
 
-    def _elements(self, part: str, name: str) -> Iterator[ElementTree.Element]:
-        ending = "}" + name
+    def _children(self, part: str, parent: str = ".") -> Iterator[ElementTree.Element]:
+        """The elements under `parent`, each as soon as it is complete, without keeping the tree."""
+        builder = ElementTree.TreeBuilder()
+        document = builder.start("document", {})
+        parser = ElementTree.XMLParser(target=builder)
         with self._open(part) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag.endswith(ending):
-                    yield element
+            while chunk := stream.read(CHUNK_BYTES):
+                parser.feed(chunk)
+                for found in document.iterfind(f"*/{parent}"):
+                    yield from found[:-1]
+                    del found[:-1]
+        parser.close()
+        yield from document.iterfind(f"*/{parent}/*")
 
 
 def first_sheet(content: bytes) -> list[NumberedRow]:
@@ -106,6 +111,11 @@ def entry_names(content: bytes | None) -> list[str] | None:
         return None
 
 
+def _part_name(target: str) -> str:
+    """The archive entry that a relation of the workbook points to, absolutely or relatively."""
+    return posixpath.normpath(posixpath.join("/xl", target)).lstrip("/")
+
+
 def _joined_text(item: ElementTree.Element) -> str:
     """A string's text with its formatted runs joined; phonetic hints are not part of it."""
     return "".join(

@@ -52,7 +52,7 @@ class CommitLog:
         return commits
 
     def read(self, schema: StructType | str, table: str = "") -> DataFrame:
-        """The present rows of a table that each write holds as Parquet; none if nothing is saved."""
+        """The present rows of a Parquet table that each write holds; none if nothing is saved."""
         paths = [f"{commit.path}/{table}" for commit in self.commits()]
         return self.spark.read.schema(schema).parquet(*paths)
 

@@ -9,11 +9,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, partial
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.session import concurrently
 from tieout.storage.folders import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -62,6 +63,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{space.path}/{uuid.uuid4().hex}")
 
 
+def materialize_together(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` independent tables at the same time."""
+    return concurrently(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` to a new Parquet table, and return that table."""
     rows.write.parquet(path)

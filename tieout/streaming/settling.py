@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.skew import Many, balanced_join
@@ -60,9 +60,10 @@ def file_statuses(looks: DataFrame, quiet: timedelta = QUIET_PERIOD) -> DataFram
         state.alias("last_state"),
     )
     last = F.col("last_state")
+    quiet_micros = F.unix_micros("last_seen_at") - F.unix_micros("stable_since")
     file_state = (
         F.when(last["size_bytes"].isNull() | last["modified_at"].isNull(), "gone")
-        .when(_micros_between("stable_since", "last_seen_at") >= quiet // quiet.resolution, "settled")
+        .when(quiet_micros >= quiet // timedelta(microseconds=1), "settled")
         .otherwise("unsettled")
     )
     return _join_up(_join_up(single_looks, "file_id", "hour"), "file_id").select(
@@ -95,10 +96,6 @@ def _join_up(stretches: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _micros_between(start: str, end: str) -> Column:
-    return F.unix_micros(end) - F.unix_micros(start)
-
-
 def _best_informed(statuses: DataFrame) -> DataFrame:
     """Each file's status that rests on the most looks, which is its latest."""
     status = F.max_by(F.struct(*statuses.columns), "looks").alias("status")
