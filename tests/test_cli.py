@@ -8,7 +8,9 @@ from tests.support import golden
 from tests.support.tables import bag
 from tests.support.workbooks import write_directory
 from tieout.cli import Status, main
+from tieout.jobs.stores import LinkStore
 from tieout.sinks.reports import DeliveryReports, GroupReports
+from tieout.streaming.links import LinkIngest
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -64,6 +66,14 @@ def test_the_guard_fails_only_if_a_file_changed(golden_dir, odd_dir):
     assert run(f"guard --input {odd_dir}") == Status.FAILED
 
 
+def test_merges_and_streams_keep_their_state_between_runs(spark, golden_dir, tmp_path):
+    for command in ("merge", "stream links") * 2:
+        assert run(f"{command} --input {golden_dir} --state {tmp_path}") == Status.OK
+    streamed = LinkIngest(spark, tmp_path / "stream_links").result()
+    assert bag(streamed.select("occurrences")) == bag([(1,)] * len(golden.LINKS))
+    assert LinkStore(spark, tmp_path / "links").links().count() == len(golden.LINKS)
+
+
 def test_a_query_can_be_saved(spark, golden_dir, tmp_path):
     assert run(f"query group_readiness --input {golden_dir} --output {tmp_path}/out") == Status.OK
     saved = spark.read.parquet(f"{tmp_path}/out")

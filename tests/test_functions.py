@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.support.brute_force import repair
 from tieout.functions.files import extract_kinds, file_format, is_workbook_name
-from tieout.functions.identifiers import as_key, customer_key, padded, repaired, repaired_cell
+from tieout.functions.identifiers import (
+    as_key,
+    customer_key,
+    padded,
+    repaired,
+    repaired_cell,
+    repairs_to_blank,
+)
 from tieout.functions.text import (
     WHITE_SPACE,
     cell_text,
@@ -57,11 +64,13 @@ DAMAGED_VALUES = st.lists(st.sampled_from(PIECES), max_size=6).map("".join)
 @settings(max_examples=20, deadline=None, derandomize=True, database=None)
 @given(values=st.lists(DAMAGED_VALUES, min_size=150, max_size=150))
 def test_repair_agrees_with_plain_python(spark, values):
-    def key(text):
-        return str(int(text)) if text.isascii() and text.isdigit() else text
+    def forms(value):
+        text = repair(value)
+        key = str(int(text)) if text.isascii() and text.isdigit() else text
+        return value.strip(), text, key, text == ""
 
-    expected = {value: (value.strip(), repair(value), key(repair(value))) for value in values}
-    assert evaluate(spark, values, stripped("v"), repaired("v"), as_key("v")) == expected
+    expressions = [function("v") for function in (stripped, repaired, as_key, repairs_to_blank)]
+    assert evaluate(spark, values, *expressions) == {value: forms(value) for value in values}
 
 
 def test_white_space_is_exactly_what_python_strips():

@@ -27,17 +27,15 @@ class Killed(BaseException):
     """Stands for the end of the process, which no error handling sees."""
 
 
-class BreakingReports(GroupReports):
-    """Breaks off with `mishap` half-way through saving the group 3803."""
-
-    mishap: type[BaseException]
+class KilledWhileSaving(GroupReports):
+    """Breaks off half-way through saving the group 3803."""
 
     def save(self, group_name, reports):
         if group_name != "3803":
             return super().save(group_name, reports)
         with self.log_of(group_name).write() as path:
             write_lines(reports.mismatch, f"{path}/mismatch", ["folder"])
-            raise self.mishap
+            raise Killed
 
 
 @pytest.mark.parametrize(
@@ -94,9 +92,16 @@ def test_a_rerun_replaces_the_day_and_leaves_other_days(spark, golden_dir, tmp_p
 
 
 def test_a_failed_group_does_not_stop_the_others_and_can_be_run_again(spark, golden_dir, tmp_path):
-    reports = BreakingReports(spark, tmp_path, MONDAY)
-    reports.mishap = OSError
-    outcome = reconcile_tables(ExtractTables(spark, golden_dir), reports, ALONE)
+    by_folder = tmp_path / "by folder"
+    link_rows = read_table(spark, golden_dir, "partner_links")
+    link_rows.write.partitionBy("folder").parquet(f"{by_folder}/partner_links.parquet")
+    # A file that is deliberately not Parquet, made up for the test.
+    (by_folder / "partner_links.parquet/folder=3803/part-9.parquet").write_text("cut off")
+    tables = ExtractTables(spark, golden_dir)
+    tables.link_rows = read_table(spark, by_folder, "partner_links")
+
+    reports = GroupReports(spark, tmp_path, MONDAY)
+    outcome = reconcile_tables(tables, reports, ALONE)
     assert (outcome.saved, list(outcome.failed)) == (["3801"], ["3803"])
     with pytest.raises(ExceptionGroup, match="3803"):
         outcome.raise_if_failed()
@@ -110,8 +115,7 @@ def test_a_failed_group_does_not_stop_the_others_and_can_be_run_again(spark, gol
 def test_a_killed_run_keeps_finished_groups_and_a_restart_doubles_nothing(
     spark, golden_dir, tmp_path
 ):
-    reports = BreakingReports(spark, tmp_path, MONDAY)
-    reports.mishap = Killed
+    reports = KilledWhileSaving(spark, tmp_path, MONDAY)
     with pytest.raises(Killed):
         reconcile_tables(ExtractTables(spark, golden_dir), reports, ALONE, groups_at_once=1)
     assert list(Path(reports.log_of("3803").path).rglob("*.parquet"))

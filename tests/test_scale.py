@@ -12,8 +12,9 @@ from tieout import settings
 from tieout.groups import DEFAULT_GROUPS
 from tieout.operators.numbering import number_rows
 from tieout.operators.skew import Many, balanced_join, broadcast_if_small
-from tieout.plans.reconciliation import grouped_links
+from tieout.plans.reconciliation import Reconciliation, grouped_links
 from tieout.queries import catalog
+from tieout.rules import MASTER_VALUES
 from tieout.sources.tables import read_table
 
 HOT_KEY = 0
@@ -107,11 +108,12 @@ def test_top_lists_are_cut_before_they_are_shuffled(spark, sample_dir, name):
     assert not re.search("Python|Arrow|CartesianProduct|NestedLoop", plan)
 
 
-@pytest.mark.parametrize(
-    "name", ["identifier_repair", "master_survivorship", "distinct_links", "partner_checks"]
-)
-def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, sample_dir, name):
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, golden_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    code = plan_of(catalog()[name](session, sample_dir), "codegen")
-    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
+    check = Reconciliation.read(session, golden_dir, MASTER_VALUES)
+    names = ["identifier_repair", "master_survivorship", "distinct_links"]
+    cleaning = [catalog()[name](session, golden_dir) for name in names]
+    for rows in (*cleaning, check.checks, check.mismatch_report()):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))
+        assert max(map(int, sizes)) <= 8000

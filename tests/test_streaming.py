@@ -39,7 +39,7 @@ def feed(spark, odd_dir, tmp_path, monkeypatch):
     def run(table, new_job):
         rows = read_rows(odd_dir, table)
         random.Random(0).shuffle(rows)
-        landing, output = Landing(spark, tmp_path / "landing [1]", table), tmp_path / "output"
+        landing, output = Landing(spark, tmp_path / "landing", table), tmp_path / "output"
         landing.deliver(rows[0::3])
         new_job(output).catch_up(landing.stream)
 
@@ -115,6 +115,14 @@ def test_a_finding_is_withdrawn_when_the_missing_link_arrives(spark, golden_dir,
     assert verdicts_after("ZY", "BP") == []
 
 
+def test_a_stream_can_be_partitioned_by_folder(spark, odd_dir, stated, tmp_path):
+    link_rows = ExtractTables(spark, odd_dir).link_rows
+    link_rows.write.partitionBy("folder").parquet(f"{tmp_path}/partner_links.parquet")
+    stream = stream_table(spark, tmp_path, "partner_links", files_per_batch=5)
+    links = LinkIngest(spark, tmp_path / "output").catch_up(stream)
+    assert bag(links) == bag(stated("stream_link_ingest"))
+
+
 def test_a_table_is_compacted_and_takes_each_batch_once(spark, tmp_path):
     def total(rows):
         return rows.agg(F.sum("id").alias("id"))

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.groups import DEFAULT_GROUPS, OrgGroups
 from tieout.jobs.audit import audit, guard_against_changes
 from tieout.jobs.reconcile import GROUPS_AT_ONCE, reconcile_tables
+from tieout.jobs.stores import ExceptionStore, LinkStore, MasterStore
 from tieout.jobs.workbooks import WorkbookRun
 from tieout.notices import log
+from tieout.operators.exceptions import merge_exceptions
 from tieout.plans.modes import Mode, RequestRefused, RunRequest
 from tieout.queries import catalog
 from tieout.rules import Rules
@@ -23,10 +25,25 @@ from tieout.sinks.workbooks import export_workbooks
 from tieout.sources.directory import snapshot_directory
 from tieout.sources.tables import ExtractTables, InputError, read_groups, read_table
 from tieout.storage.scratch import scratch_space
+from tieout.streaming.base import stream_table
+from tieout.streaming.findings import OpenFindings
+from tieout.streaming.intake import WorkbookIntake
+from tieout.streaming.links import LinkIngest
+from tieout.streaming.master import MasterSurvivorship
+from tieout.streaming.settling import FileSettling
 
 Options = argparse.Namespace
 ROWS_SHOWN = 50
 
+# Each stream job's input table, and how to make the job from the other tables and its folder.
+STREAMS = {
+    "links": ("partner_links", lambda tables, out: LinkIngest(tables.spark, out)),
+    "master": ("master_rows", lambda tables, out: MasterSurvivorship(tables.spark, out)),
+    "findings": ("partner_links", OpenFindings),
+    "intake": ("workbooks", lambda tables, out: WorkbookIntake(tables.spark, out, tables.groups)),
+    "settling": ("file_stats", lambda tables, out: FileSettling(tables.spark, out)),
+}
+
 
 class Status(IntEnum):
     """The exit status of a command."""
@@ -88,6 +105,27 @@ def run_guard(spark: SparkSession, options: Options) -> bool:
     return failed_deliveries == 0
 
 
+def run_merge(spark: SparkSession, options: Options) -> bool:
+    """Merge tables of extract rows into a stored master, link table and exception list."""
+    tables = ExtractTables(spark, options.input)
+    tables.validate()
+    MasterStore(spark, f"{options.state}/master").merge(tables.master_rows)
+    LinkStore(spark, f"{options.state}/links").load(tables.link_rows)
+    exceptions = merge_exceptions(tables.exception_rows)
+    ExceptionStore(spark, f"{options.state}/exceptions").merge(exceptions)
+    return True
+
+
+def run_stream(spark: SparkSession, options: Options) -> bool:
+    """Start or resume a stream job over the files that arrive in an input table."""
+    table, make_job = STREAMS[options.name]
+    job = make_job(ExtractTables(spark, options.input), f"{options.state}/stream_{options.name}")
+    stream = stream_table(spark, options.input, table, options.files_per_batch)
+    job.start(stream, options.every).awaitTermination()
+    job.result().show(ROWS_SHOWN)
+    return True
+
+
 def run_query(spark: SparkSession, options: Options) -> bool:
     """Run one of the ready-made queries, and show its first rows or save all of them."""
     result = catalog()[options.name](spark, options.input)
@@ -153,6 +191,8 @@ def _parser() -> argparse.ArgumentParser:
         ),
         ("audit", run_audit, [_add_files, _add_grouping]),
         ("guard", run_guard, [_add_tables]),
+        ("merge", run_merge, [_add_tables, _add_state]),
+        ("stream", run_stream, [_add_stream, _add_tables, _add_state]),
         ("query", run_query, [_add_query, _add_tables]),
     ]:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
@@ -213,6 +253,16 @@ def _add_salvage(parser: argparse.ArgumentParser) -> None:
     )
 
 
+def _add_state(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--state", required=True, help="folder of the tables kept between runs")
+
+
+def _add_stream(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("name", choices=STREAMS)
+    parser.add_argument("--every", help="keep running, and look at an interval like '1 minute'")
+    parser.add_argument("--files-per-batch", type=int)
+
+
 def _add_query(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("name", choices=sorted(catalog()), metavar="NAME", help="%(choices)s")
     parser.add_argument("--output", help="a new folder to save the result in, as Parquet")

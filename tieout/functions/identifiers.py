@@ -17,7 +17,8 @@ DIGITS_ONLY = r"\A[0-9]*+\z"
 HAS_EXPONENT = (
     rf"\A[{PADDING}]*+[0-9.+\- {ODD_SPACES}]++[eE][0-9+\- {ODD_SPACES}]++[{PADDING}]*+\z"
 )
-NULL_WORD_OR_FLOAT_SUFFIX = r"\A(?i:nan|none|<na>|nat)\z|\.0\z"
+NULL_WORD = "(?i:nan|none|<na>|nat)"
+NULL_WORD_OR_FLOAT_SUFFIX = rf"\A{NULL_WORD}\z|\.0\z"
 ZEROS_BEFORE_A_NUMBER = r"\A(?=[0-9]++(\.0)?\z)0+(?=[0-9])"
 
 # Beyond this magnitude a double no longer tells neighbouring integers apart.
@@ -38,6 +39,12 @@ def repaired(value: Column) -> Column:
     )
 
 
+@column_function
+def repairs_to_blank(value: Column) -> Column:
+    """Whether `repaired` would give a blank, without repairing the value."""
+    return value.rlike(rf"\A[{PADDING}]*+({NULL_WORD}|\.0)?[{PADDING}]*+\z")
+
+
 @column_function
 def as_key(value: Column) -> Column:
     """The repaired value, without leading zeros if it is all digits (`000` gives `0`)."""

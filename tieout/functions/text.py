@@ -98,8 +98,7 @@ def partner_text(text: Column) -> Column:
 @column_function
 def report_text(text: Column) -> Column:
     """A stripped value as the mismatch report shows it: blank for a null spelled in any case."""
-    is_null_word = F.octet_length(text).isin(3, 4) & F.lower(text).isin("nan", "none", "<na>")
-    return F.when(is_null_word, "").otherwise(text)
+    return F.when(text.rlike(r"\A(?i:nan|none|<na>)\z"), "").otherwise(text)
 
 
 @column_function

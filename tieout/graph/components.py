@@ -37,7 +37,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 def _leaders(edges: DataFrame) -> DataFrame:
     """For each node, the node that it is merged into."""
     first_end = F.when(F.xxhash64("a") <= F.xxhash64("b"), F.col("a")).otherwise(F.col("b"))
-    nearest = (
+    nearest = materialize(
         edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("first"))
         .groupBy("node")
         .agg(F.min_by("first", F.xxhash64("first")).alias("component"))

@@ -1,5 +1,6 @@
 """The run over extract rows: check the requested groups and save a dated report for each."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -20,6 +21,9 @@ from tieout.storage.scratch import scratch_space
 
 GROUPS_AT_ONCE = 6
 
+# Gives the clean accounts and links of one group.
+GroupExtracts = Callable[[OrgGroups], list[DataFrame]]
+
 
 @dataclass
 class RunOutcome:
@@ -57,8 +61,8 @@ def reconcile_tables(
 ) -> RunOutcome:
     """Save the merged exception list, then check each group of the request and save its report.
 
-    A group reads only its own folders and is saved as soon as it is complete, so one that fails
-    does not stop the others, and a stopped run can simply be started again.
+    Each group is saved as soon as it is complete, so one that fails does not stop the others, and a
+    stopped run can simply be started again.
 
     Raises `InputError` for a malformed table and `RequestRefused` if there is nothing to check.
     """
@@ -72,12 +76,11 @@ def reconcile_tables(
     )
     outcome = RunOutcome(without_master)
 
-    def run_group(name: str, folders: list[str]) -> None:
+    def run_group(extracts_of: GroupExtracts, name: str, folders: list[str]) -> None:
         group = OrgGroups.of({name: folders})
         try:
             with scratch_space(spark):
-                accounts, links = clean_extracts(tables, MASTER_VALUES, group)
-                lines = Reconciliation(accounts, links, exceptions, rules=rules).reports()
+                lines = Reconciliation(*extracts_of(group), exceptions, rules=rules).reports()
                 listed = exceptions.select(F.lit(name).alias("group_name"), "*")
                 states = _folder_states(spark, group, without_master)
                 reports.save(name, ReportSet.of(*lines, listed, states, reports.run_date))
@@ -88,7 +91,10 @@ def reconcile_tables(
             log.info("Group %s is saved", name)
             outcome.saved.append(name)
 
-    concurrently(spark, *(partial(run_group, *job) for job in jobs.items()), at_most=groups_at_once)
+    with scratch_space(spark):
+        extracts_of = _clean_together(tables, OrgGroups.of(jobs))
+        runs = [partial(run_group, extracts_of, *job) for job in jobs.items()]
+        concurrently(spark, *runs, at_most=groups_at_once)
     return outcome
 
 
@@ -110,6 +116,16 @@ def plan_groups(
     return dict(decided.jobs), decided.without_master
 
 
+def _clean_together(tables: ExtractTables, groups: OrgGroups) -> GroupExtracts:
+    """Clean all groups' rows in one pass, or leave it to each group if some cannot be read."""
+    try:
+        cleaned = clean_extracts(tables, MASTER_VALUES, groups)
+    except Exception:
+        log.exception("The groups cannot be read together, so each will read its own folders")
+        return partial(clean_extracts, tables, MASTER_VALUES)
+    return lambda group: [group.restrict(table) for table in cleaned]
+
+
 def _folder_states(spark: SparkSession, group: OrgGroups, without_master: list[str]) -> DataFrame:
     load_status = F.when(F.col("folder").isin(without_master), "no_master").otherwise("ok")
     return group.table(spark).withColumns(

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.identifiers import repaired
+from tieout.functions.identifiers import repairs_to_blank
 from tieout.functions.literals import text_array
 from tieout.functions.text import report_text, stripped, true_or_false
 from tieout.operators.bill_to import STATUSES
@@ -120,7 +120,7 @@ def mismatch_lines(findings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "comment_om": F.lit(""),
     }
     entered = [name for name in MISMATCH_REPORT.headers if name not in worded]
-    so = F.when(repaired("so") == "", F.col("folder")).otherwise(F.col("so"))
+    so = F.when(repairs_to_blank("so"), F.col("folder")).otherwise(F.col("so"))
     return (
         mapped(numbered.withColumn("so", so), entered, stripped, report_text)
         .withColumns(worded)

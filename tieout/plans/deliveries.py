@@ -10,6 +10,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.literals import text_array
 from tieout.groups import OrgGroups
 from tieout.notices import announce
 from tieout.operators.exceptions import last_exceptions
@@ -17,7 +18,7 @@ from tieout.operators.layouts import SHEET_OK, sheet_layouts
 from tieout.operators.links import distinct_links, link_rejects
 from tieout.operators.manifest import FILE_COLUMNS, FOLDER_KEY, exception_files, files_to_read
 from tieout.operators.sheets import exception_sheet_rows, link_sheet_rows, master_sheet_rows
-from tieout.rules import EXCEPTION_KIND, MASTER_KIND
+from tieout.rules import EXCEPTION_KIND, MASTER_KIND, ROLES
 from tieout.session import concurrently
 from tieout.sources.workbooks import decode_files, is_leading_record, is_readable, spread_files
 from tieout.storage.scratch import materialize
@@ -30,14 +31,14 @@ SALVAGED = "salvaged"
 
 @dataclass(frozen=True)
 class DecodedFiles:
-    """The data `rows` of some files, and one row per file and kind in `sheets`.
+    """The decoded `records` of some files, and one row per file and kind in `sheets`.
 
     A sheet has its file's columns, its layout, its number of `data_rows` and its `problem`, which
     is null if nothing is wrong.
     """
 
     sheets: DataFrame
-    rows: DataFrame
+    records: DataFrame
 
     @classmethod
     def of(
@@ -66,8 +67,12 @@ class DecodedFiles:
             .withColumn("problem", problem)
             .drop("kinds", "row_ord", "header_cells", "labels", "changed")
         )
-        rows = decoded.where(~is_leading_record()).select("sheet_id", "row_ord", "cells")
-        return cls(materialize(sheets), rows)
+        return cls(materialize(sheets), decoded)
+
+    def rows(self, *kinds: str) -> DataFrame:
+        """The data rows of the files of these kinds."""
+        wanted = ~is_leading_record() & F.arrays_overlap("kinds", text_array(kinds))
+        return self.records.where(wanted).select("sheet_id", "row_ord", "cells")
 
     def problems(self) -> DataFrame:
         """The files that cannot be used as they are, with the reason."""
@@ -80,7 +85,7 @@ class DecodedFiles:
 
     def exceptions(self) -> DataFrame:
         """Each delivery's merged exception list."""
-        rows = exception_sheet_rows(self.rows, self.sheets, FOLDER_KEY)
+        rows = exception_sheet_rows(self.rows(EXCEPTION_KIND), self.sheets, FOLDER_KEY)
         by_source = rows.withColumnRenamed("folder", "source_folder")
         return last_exceptions(by_source, BY_DELIVERY, ["sheet_id", "row_ord"])
 
@@ -151,7 +156,7 @@ class Deliveries:
     @cached_property
     def master(self) -> DataFrame:
         """The conformed master rows of the folders that loaded."""
-        rows = master_sheet_rows(self.decoded.rows, self._loaded_sheets, FOLDER_KEY)
+        rows = master_sheet_rows(self.decoded.rows(MASTER_KIND), self._loaded_sheets, FOLDER_KEY)
         return rows.drop("sheet_id")
 
     @cached_property
@@ -172,7 +177,7 @@ class Deliveries:
 
     @cached_property
     def _link_rows(self) -> DataFrame:
-        return link_sheet_rows(self.decoded.rows, self._loaded_sheets, FOLDER_KEY)
+        return link_sheet_rows(self.decoded.rows(*ROLES), self._loaded_sheets, FOLDER_KEY)
 
     @cached_property
     def _loaded_sheets(self) -> DataFrame:

@@ -61,11 +61,14 @@ def clean_extracts(
 ) -> list[DataFrame]:
     """The `grouped_accounts` and `grouped_links`, computed once for the stages that read them."""
     groups = groups or tables.groups
-    return concurrently(
-        tables.spark,
-        lambda: materialize(grouped_accounts(tables.master_rows, groups, values)),
-        lambda: materialize(grouped_links(tables.link_rows, groups)),
-    )
+
+    def accounts() -> DataFrame:
+        return materialize(grouped_accounts(tables.master_rows, groups, values), ["folder"])
+
+    def links() -> DataFrame:
+        return materialize(grouped_links(tables.link_rows, groups), ["link_role", "folder"])
+
+    return concurrently(tables.spark, accounts, links)
 
 
 @dataclass(frozen=True)

@@ -51,7 +51,7 @@ class _DamagedWorkbook(xlsx.Workbook):
     def _cell_text(self, cell: ElementTree.Element) -> str:
         try:
             return super()._cell_text(cell)
-        except IndexError:
+        except KeyError:
             return LOST_CELL
 
 

@@ -8,7 +8,7 @@ import posixpath
 import zipfile
 from collections.abc import Callable, Iterator
 from decimal import Decimal, InvalidOperation
-from functools import cache
+from functools import cache, cached_property
 from typing import IO, NamedTuple
 from xml.etree import ElementTree
 
@@ -38,15 +38,15 @@ class Workbook:
             for name, value in sheet.items()
             if name.endswith("}id")
         ]
-        self._strings = [
-            _joined_text(item)
+        self._part_by_kind = {
+            posixpath.basename(relation.get("Type", "")): parts[relation.get("Id")]
             for relation in relations
-            if relation.get("Type", "").endswith("/sharedStrings")
-            for item in self._children(parts[relation.get("Id")])
-        ]
+        }
 
     @classmethod
     def of(cls, content: bytes) -> "Workbook":
+        if not content.startswith(b"PK"):
+            raise zipfile.BadZipFile("File is not a zip file")
         return cls(zipfile.ZipFile(io.BytesIO(content)).open)
 
     def rows(self, sheet: Sheet) -> Iterator[NumberedRow]:
@@ -65,6 +65,11 @@ class Workbook:
             if cells:
                 yield number, cells
 
+    @cached_property
+    def _strings(self) -> dict[int, str]:
+        part = self._part_by_kind.get("sharedStrings", "xl/sharedStrings.xml")
+        return dict(enumerate(map(_joined_text, self._children(part))))
+
     def _cell_text(self, cell: ElementTree.Element) -> str:
         for child in cell:
             if child.tag.endswith("}v") and child.text:

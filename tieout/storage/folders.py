@@ -41,6 +41,9 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
+    def is_folder(self) -> bool:
+        return self.exists() and self._file_system.getFileStatus(self._location).isDirectory()
+
     def create(self) -> None:
         self._file_system.mkdirs(self._location)
 

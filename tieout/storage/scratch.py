@@ -6,13 +6,14 @@ Nothing is held only on an executor, so losing one costs a few tasks and never a
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from functools import cache, partial
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tieout.session import concurrently
 from tieout.storage.folders import OwnFolder
@@ -54,11 +55,14 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         space.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into a scratch Parquet table, and return that table.
 
-    Readers get column pruning, filter pushdown and the table's true size for planning joins.
+    Readers get column pruning, filter pushdown and the table's true size for planning joins. Rows
+    that agree in `cluster_by` are stored together, so that a filter on it skips the other pages.
     """
+    if cluster_by:
+        rows = rows.sortWithinPartitions(F.hash(*cluster_by))
     space = _innermost_space.get() or _session_space(rows.sparkSession)
     return write_table(rows, f"{space.path}/{uuid.uuid4().hex}")
 

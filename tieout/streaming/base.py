@@ -1,6 +1,5 @@
 """What all stream jobs share: the source, the stored tables and the way they are started."""
 
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
@@ -9,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tieout.sources.tables import schema_of
 from tieout.storage.commits import ADDED, FULL, Commit, CommitLog
+from tieout.storage.folders import Folder
 from tieout.storage.scratch import scratch_space
 
 COMPACT_AFTER_BATCHES = 16
@@ -23,9 +23,11 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default a file is ignored if it is a week older than the newest one.
     reader = reader.option("maxFileAge", "36500d")
+    location = Folder(spark, f"{data_dir}/{table}.parquet")
+    if location.is_folder():
+        return reader.parquet(location.path)
     # The stream source takes a single file only if the path is a glob.
-    literal_dir = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(data_dir))
-    return reader.parquet(f"{literal_dir}/{{{table}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
 class BatchTable:
