@@ -71,7 +71,7 @@ def bill_to_likelihood(records: DataFrame, links: DataFrame) -> DataFrame:
 def held_out_auc(scores: DataFrame, label: str) -> float | None:
     """The area under the ROC curve of the held-out rows; None unless they have both labels."""
     held_out = scores.where("held_out").select(F.col(label).cast("double").alias("label"), "score")
-    if held_out.select("label").distinct().count() < 2:
+    if held_out.agg(F.min("label"), F.max("label")).first() != (0.0, 1.0):
         return None
     return BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(held_out)
 

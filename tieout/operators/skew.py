@@ -18,6 +18,8 @@ from tieout import settings
 from tieout.session import concurrently, shuffle_partitions
 
 SAMPLED_ROWS_PER_SLICE = 10
+# Slices are hashed to partitions, so it takes several per partition to fill them evenly.
+MAX_SLICES_PER_PARTITION = 4
 
 # Spark gives a task at least 4 MiB of a file, which in Parquet can be half a million rows.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -118,7 +120,8 @@ def _hot_keys(rows: DataFrame, keys: list[str], slice_rows: float) -> DataFrame
     spark = rows.sparkSession
     partitions = shuffle_partitions(spark)
     fraction = min(1.0, SAMPLED_ROWS_PER_SLICE / slice_rows)
-    slices = F.least(F.ceil(F.col("count") / (fraction * slice_rows)), F.lit(partitions))
+    needed = F.ceil(F.col("count") / (fraction * slice_rows))
+    slices = F.least(needed, F.lit(MAX_SLICES_PER_PARTITION * partitions))
     hot = (
         rows.select(keys)
         .sample(fraction, seed=0)

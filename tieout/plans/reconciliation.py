@@ -93,6 +93,7 @@ class Reconciliation:
         rules: Rules = DEFAULT_RULES,
     ) -> "Reconciliation":
         """The check of all configured groups, whose accounts have the chosen master `values`."""
+        tables.validate(with_groups=True)
         exceptions = merge_exceptions(tables.exception_rows)
         return cls(*clean_extracts(tables, values), exceptions, rules=rules)
 

@@ -14,7 +14,7 @@ class Setting(NamedTuple):
 
 
 # The rows that one key may put into one task before it is split.
-ROWS_PER_TASK = Setting("spark.tieout.rowsPerTask", 500_000)
+ROWS_PER_TASK = Setting("spark.tieout.rowsPerTask", 200_000)
 
 # Inputs below this size fit into one task anyway and are not sampled for hot keys.
 SKEW_CHECK_BYTES = Setting("spark.tieout.skewCheckBytes", 16 * 2**20)

@@ -94,18 +94,11 @@ def write_lines(lines: DataFrame, path: str, partition_by: Sequence[str]) -> Non
     in_order.write.partitionBy(*partition_by).parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
-    """Read a report table. The declared types keep a folder like `0381` from becoming a number."""
-    table = spark.read.schema(_ddl(columns)).parquet(path).select(*columns)
-    # A blank partition value is stored as null.
-    return table.fillna("", [name for name in ("group_name", "folder") if name in columns])
-
-
 def save_report(lines: DataFrame, output_dir: str) -> DataFrame:
     """Replace one report, laid out by group and folder, and return it as it was saved."""
     with CommitLog(lines.sparkSession, output_dir).write() as path:
         write_lines(lines, path, ["group_name", "folder"])
-    return read_table(lines.sparkSession, path, dict(lines.dtypes))
+    return _read_saved(lines.sparkSession, path, dict(lines.dtypes))
 
 
 def save_exceptions(exceptions: DataFrame, output_dir: str) -> DataFrame:
@@ -206,12 +199,19 @@ def _write_set(reports: ReportSet, path: str, writers: dict[str, Writer]) -> Non
 def _read_set(spark: SparkSession, path: str, run_key: dict[str, str]) -> ReportSet:
     return ReportSet(
         **{
-            name: read_table(spark, f"{path}/{name}", run_key | columns)
+            name: _read_saved(spark, f"{path}/{name}", run_key | columns)
             for name, columns in TABLE_COLUMNS.items()
         }
     )
 
 
+def _read_saved(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
+    """Read a report table. The declared types keep a folder like `0381` from becoming a number."""
+    table = spark.read.schema(_ddl(columns)).parquet(path).select(*columns)
+    # A blank partition value is stored as null.
+    return table.fillna("", [name for name in ("group_name", "folder") if name in columns])
+
+
 def _union(spark: SparkSession, sets: list[ReportSet], run_key: dict[str, str]) -> ReportSet:
     if sets:
         return ReportSet(*(reduce(DataFrame.unionByName, tables) for tables in zip(*sets)))

@@ -125,7 +125,8 @@ def _package_parts(titles: list[str]) -> dict[str, str]:
         "_rels/.rels": _relations({"xl/workbook.xml": "officeDocument"}),
         "xl/_rels/workbook.xml.rels": _relations(parts),
         "xl/workbook.xml": (
-            f'<workbook xmlns="{_MAIN}" xmlns:r="{_RELATION}"><sheets>{sheets}</sheets></workbook>'
+            f'<workbook xmlns="{_MAIN}" xmlns:r="{_RELATION}">'
+            f"<bookViews><workbookView/></bookViews><sheets>{sheets}</sheets></workbook>"
         ),
         "xl/styles.xml": _styles(),
     }
@@ -146,13 +147,14 @@ def _styles() -> str:
     patterns += [f'patternType="solid"><fgColor rgb="FF{rgb}"/>' for rgb in FILLS.values()]
     fills = "".join(f"<fill><patternFill {pattern}</patternFill></fill>" for pattern in patterns)
     formats = "".join(
-        f'<xf numFmtId="49" fontId="0" fillId="{fill}" borderId="0" '
+        f'<xf numFmtId="49" fontId="0" fillId="{fill}" borderId="0" xfId="0" '
         'applyNumberFormat="1" applyFill="1"/>'
         for fill in [0, *range(2, len(patterns))]
     )
     return (
         f'<styleSheet xmlns="{_MAIN}">'
         '<fonts><font><sz val="11"/><name val="Calibri"/></font></fonts>'
-        f"<fills>{fills}</fills><borders><border/></borders><cellXfs>{formats}</cellXfs>"
-        "</styleSheet>"
+        f"<fills>{fills}</fills><borders><border/></borders>"
+        f"<cellStyleXfs><xf/></cellStyleXfs><cellXfs>{formats}</cellXfs>"
+        '<cellStyles><cellStyle name="Normal" xfId="0" builtinId="0"/></cellStyles></styleSheet>'
     )

@@ -133,7 +133,7 @@ class ExtractTables:
     def groups(self) -> OrgGroups:
         return read_groups(self.spark, self.data_dir)
 
-    def validate(self) -> None:
-        """Open the three extract tables now, so that a malformed one fails before any output."""
-        tables = ("master_rows", "link_rows", "exception_rows")
+    def validate(self, with_groups: bool = False) -> None:
+        """Open the extract tables together and now, so that a malformed one fails at once."""
+        tables = ["master_rows", "link_rows", "exception_rows"] + ["groups"] * with_groups
         concurrently(self.spark, *(partial(getattr, self, table) for table in tables))
