@@ -41,6 +41,8 @@ def test_requests_that_cannot_run_are_refused(golden_dir, tmp_path):
     unknown_group = "--mode one_pair --group x"
     assert run(f"reconcile --input {golden_dir} {output} {unknown_group}") == Status.REFUSED
     assert run(f"audit --directory {tmp_path}/nowhere") == Status.REFUSED
+    assert run(f"audit --input {golden_dir} --groups a=3801 b=3801") == Status.REFUSED
+    assert run(f"stream links --input {tmp_path} --state {tmp_path}/state") == Status.REFUSED
 
 
 def test_a_directory_with_a_bad_folder_is_reported_in_part_and_fails(spark, tmp_path):

@@ -7,11 +7,12 @@ import pytest
 
 from tests.support import golden
 from tests.support.tables import bag, group_rows, write_tables
+from tieout.errors import InputError, RequestRefused
 from tieout.groups import OrgGroups
 from tieout.jobs.reconcile import plan_groups, reconcile, reconcile_tables
-from tieout.plans.modes import Mode, RequestRefused, RunRequest
+from tieout.plans.modes import Mode, RunRequest
 from tieout.sinks.reports import GroupReports, saved_exceptions, write_lines
-from tieout.sources.tables import ExtractTables, InputError, read_table
+from tieout.sources.tables import ExtractTables, read_table
 
 MONDAY, TUESDAY = date(2025, 3, 31), date(2025, 4, 1)
 ALONE = RunRequest(Mode.SINGLE)
@@ -147,5 +148,5 @@ def test_partitioned_input_keeps_its_folder_names(spark, odd_dir, tmp_path):
 
 def test_a_folder_cannot_be_in_two_groups(spark, tmp_path):
     data_dir = write_tables(tmp_path, org_groups=group_rows(a=["3801"], b=["3801"]))
-    with pytest.raises(ValueError, match="only one group"):
+    with pytest.raises(InputError, match="only one group"):
         reconcile(spark, data_dir, tmp_path / "output", MONDAY)

@@ -8,6 +8,7 @@ from enum import IntEnum
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.errors import InputError, RequestRefused
 from tieout.groups import DEFAULT_GROUPS, OrgGroups
 from tieout.jobs.audit import audit, guard_against_changes
 from tieout.jobs.reconcile import GROUPS_AT_ONCE, reconcile_tables
@@ -15,7 +16,7 @@ from tieout.jobs.stores import ExceptionStore, LinkStore, MasterStore
 from tieout.jobs.workbooks import WorkbookRun
 from tieout.notices import log
 from tieout.operators.exceptions import merge_exceptions
-from tieout.plans.modes import Mode, RequestRefused, RunRequest
+from tieout.plans.modes import Mode, RunRequest
 from tieout.queries import catalog
 from tieout.rules import Rules
 from tieout.session import session_builder
@@ -23,7 +24,7 @@ from tieout.sinks.reports import GroupReports, ReportSet
 from tieout.sinks.text import export_text
 from tieout.sinks.workbooks import export_workbooks
 from tieout.sources.directory import snapshot_directory
-from tieout.sources.tables import ExtractTables, InputError, read_groups, read_table
+from tieout.sources.tables import ExtractTables, read_groups, read_table
 from tieout.storage.scratch import scratch_space
 from tieout.streaming.base import stream_table
 from tieout.streaming.findings import OpenFindings
@@ -168,6 +169,12 @@ def _hand_over(reports: ReportSet, options: Options) -> None:
     in_order.drop("group_pos", "mismatch_sheet", "bill_to_sheet").show(ROWS_SHOWN, truncate=False)
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"expected a positive number but got {text!r}")
+    return int(text)
+
+
 def _folder_list(text: str) -> list[str]:
     return [folder.strip() for folder in text.split(",") if folder.strip()]
 
@@ -243,7 +250,7 @@ def _add_run(parser: argparse.ArgumentParser) -> None:
 
 def _add_group_limit(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
-        "--groups-at-once", type=int, default=GROUPS_AT_ONCE, help="1 runs the groups in turn"
+        "--groups-at-once", type=_positive, default=GROUPS_AT_ONCE, help="1 runs the groups in turn"
     )
 
 
@@ -260,7 +267,7 @@ def _add_state(parser: argparse.ArgumentParser) -> None:
 def _add_stream(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("name", choices=STREAMS)
     parser.add_argument("--every", help="keep running, and look at an interval like '1 minute'")
-    parser.add_argument("--files-per-batch", type=int)
+    parser.add_argument("--files-per-batch", type=_positive, help="default: all new files")
 
 
 def _add_query(parser: argparse.ArgumentParser) -> None:

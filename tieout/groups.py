@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.errors import InputError
 from tieout.functions.literals import literal
 
 # The grouping is configuration and travels inside query plans, so its size is checked on loading.
@@ -28,7 +29,7 @@ class OrgGroups:
         self.members = sorted(members)
         self.folders = [member.folder for member in self.members]
         if len(set(self.folders)) < len(self.folders):
-            raise ValueError("A folder may belong to only one group")
+            raise InputError("A folder may belong to only one group")
 
     @classmethod
     def of(cls, folders_by_group: Mapping[str, Sequence[str]]) -> "OrgGroups":
@@ -42,7 +43,7 @@ class OrgGroups:
     def from_table(cls, org_groups: DataFrame) -> "OrgGroups":
         rows = org_groups.select(*Member._fields).take(MAX_FOLDERS + 1)
         if len(rows) > MAX_FOLDERS:
-            raise ValueError(f"The grouping lists more than {MAX_FOLDERS} organisations")
+            raise InputError(f"The grouping lists more than {MAX_FOLDERS} organisations")
         return cls(Member(*row) for row in rows)
 
     def folders_by_group(self) -> dict[str, list[str]]:

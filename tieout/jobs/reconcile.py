@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.errors import RequestRefused
 from tieout.groups import OrgGroups
 from tieout.notices import log
 from tieout.operators.exceptions import merge_exceptions
-from tieout.plans.modes import Mode, RequestRefused, RunRequest
+from tieout.plans.modes import Mode, RunRequest
 from tieout.plans.reconciliation import Reconciliation, clean_extracts
 from tieout.rules import DEFAULT_RULES, MASTER_VALUES, Rules
 from tieout.session import concurrently

@@ -22,10 +22,6 @@ class Mode(StrEnum):
     CUSTOM_GROUP = "custom_group"
 
 
-class RequestRefused(ValueError):
-    """The request leaves nothing to check."""
-
-
 @dataclass(frozen=True)
 class RunRequest:
     """What the operator asked for.

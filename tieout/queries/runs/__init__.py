@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.analysis import diagnostics
+from tieout.errors import RequestRefused
 from tieout.jobs.reconcile import reconcile
 from tieout.notices import log
 from tieout.operators.reports import REPORTS
-from tieout.plans.modes import Mode, RequestRefused, RunRequest
+from tieout.plans.modes import Mode, RunRequest
 from tieout.plans.reconciliation import Reconciliation
 from tieout.rules import MASTER_VALUES
 from tieout.sinks.reports import GroupReports

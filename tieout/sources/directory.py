@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.errors import InputError
 from tieout.operators.manifest import changed_files
-from tieout.sources.tables import InputError
 from tieout.storage.folders import Folder
 from tieout.storage.scratch import materialize
 

@@ -4,6 +4,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.errors import InputError
 from tieout.groups import OrgGroups
 from tieout.session import concurrently
 from tieout.storage.folders import Folder
@@ -69,24 +70,26 @@ SCHEMAS = {
 READABLE_AS = {"int": "bigint", "timestamp_ntz": "timestamp"}
 
 
-class InputError(ValueError):
-    """An input is not there, lacks a column or holds one with the wrong type."""
-
-
 def schema_of(table: str) -> str:
     """The declared schema of an input table, in DDL."""
     return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[table].items())
 
 
+def locate_table(spark: SparkSession, data_dir: str, table: str) -> Folder:
+    """The file or folder of an input table, which must exist."""
+    location = Folder(spark, f"{data_dir}/{table}.parquet")
+    if not location.exists():
+        raise InputError(f"{location.path} does not exist")
+    return location
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table with exactly its declared columns, or an `InputError` that says what is wrong.
 
     A customer number that was stored as a number has already lost digits, so it is refused rather
     than cast. Partition folders such as `folder=0381` are read as the text they are.
     """
-    path = f"{data_dir}/{table}.parquet"
-    if not Folder(spark, path).exists():
-        raise InputError(f"{path} does not exist")
+    path = locate_table(spark, data_dir, table).path
     expected = SCHEMAS[table]
     stored = spark.read.parquet(path)
     found = dict(stored.dtypes)

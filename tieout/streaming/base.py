@@ -6,9 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tieout.sources.tables import schema_of
+from tieout.sources.tables import locate_table, schema_of
 from tieout.storage.commits import ADDED, FULL, Commit, CommitLog
-from tieout.storage.folders import Folder
 from tieout.storage.scratch import scratch_space
 
 COMPACT_AFTER_BATCHES = 16
@@ -23,7 +22,7 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default a file is ignored if it is a week older than the newest one.
     reader = reader.option("maxFileAge", "36500d")
-    location = Folder(spark, f"{data_dir}/{table}.parquet")
+    location = locate_table(spark, data_dir, table)
     if location.is_folder():
         return reader.parquet(location.path)
     # The stream source takes a single file only if the path is a glob.
