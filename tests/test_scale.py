@@ -98,6 +98,8 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
     plan = plan_of(links, "formatted")
     assert re.search(r"PushedFilters: .*In\(folder, ", plan)
     assert "ReadSchema: struct<kunnr:string,ktonr:string,folder:string,link_role:string>" in plan
+    current_master = plan_of(catalog()["master_conform"](spark, sample_dir), "formatted")
+    assert re.search(r"PushedFilters: .*In\(file_name, ", current_master)
     assert "file_bytes" not in plan_of(catalog()["group_readiness"](spark, sample_dir))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.blocks import has_bill_to_code
+from tieout.functions.literals import text_array
 from tieout.functions.text import true_or_false
 from tieout.groups import OrgGroups
 from tieout.operators.links import count_per_role
@@ -46,21 +47,22 @@ def join_coverage(check: Reconciliation, groups: OrgGroups) -> DataFrame:
     Few matches despite many `link_rows` mean that the link file belongs to another master.
     """
     keys = ["folder", "link_role"]
-    earlier, partners = F.col("earlier_rows"), F.col("partners")
+    partners = F.col("partners")
+    # Links whose owner is unknown or excepted count as link rows only.
+    earlier = F.when(F.col("row_ord").isNotNull(), F.col("earlier_rows"))
     coverage = (
-        _attachment_steps(check)
+        _attachment_steps(check, "full")
         .groupBy(keys)
         .agg(
             F.sum(earlier * _at_least_one(partners)).alias("total_rows"),
             F.sum(earlier * partners).alias("matched_rows"),
+            F.sum(partners).alias("link_rows"),
         )
     )
-    link_rows = check.links.groupBy(keys).agg(F.count("*").alias("link_rows"))
     return (
         groups.table(check.links.sparkSession)
-        .select("folder", F.explode(F.lit(list(ROLES))).alias("link_role"))
+        .select("folder", F.explode(text_array(ROLES)).alias("link_role"))
         .join(coverage, keys, "left")
-        .join(link_rows, keys, "left")
         .fillna(0)
     )
 
@@ -71,7 +73,7 @@ def unmatched_samples(check: Reconciliation, size: int = UNMATCHED_SAMPLE_SIZE)
     copies = F.explode(F.sequence(F.lit(1), F.least("earlier_rows", F.lit(size))))
     # Spark keeps only the first rows of each group in every task before it shuffles them.
     return (
-        _attachment_steps(check)
+        _attachment_steps(check, "left")
         .where(F.col("partners") == 0)
         .withColumn("sample_no", sample_no)
         .where(F.col("sample_no") <= size)
@@ -179,7 +181,7 @@ def check_value_counts(check: Reconciliation) -> DataFrame:
     )
 
 
-def _attachment_steps(check: Reconciliation) -> DataFrame:
+def _attachment_steps(check: Reconciliation, how: str) -> DataFrame:
     """Per unexcepted account and role: its `partners`, and its rows before the role is attached."""
     steps, rows_so_far = [], F.lit(1).cast("bigint")
     for role, prefix in zip(ROLES, PARTNER_KEYS):
@@ -192,7 +194,7 @@ def _attachment_steps(check: Reconciliation) -> DataFrame:
             )
         )
         rows_so_far = rows_so_far * _at_least_one(partners)
-    counted = check.unexcepted.join(check.link_counts, ["customer", "folder"], "left")
+    counted = check.unexcepted.join(check.link_counts, ["customer", "folder"], how)
     return counted.select("folder", "customer", "row_ord", F.inline(F.array(*steps)))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tieout.groups import OrgGroups
 from tieout.operators.master import conform_files, master_files, survivors
 from tieout.operators.partners import with_partner_values
+from tieout.operators.skew import Many
 from tieout.operators.verdicts import CHECK_KEY, CLEAN, judge
 from tieout.plans.reconciliation import RULE_VALUES, Reconciliation
 from tieout.storage.scratch import materialize
@@ -26,7 +27,8 @@ def grouping_effect(check: Reconciliation) -> DataFrame:
         F.col("verdict").alias("verdict_grouped"),
         F.col("bp_folder").alias("lookup_folder"),
     )
-    alone = judge(with_partner_values(materialize(borrowed), "bp", check.accounts, ["folder"]))
+    by_partner = Many(materialize(borrowed), ["customer", "py", "zy"])
+    alone = judge(with_partner_values(by_partner, "bp", check.accounts, ["folder"]))
     return alone.where(F.col("verdict") != F.col("verdict_grouped")).select(
         *CHECK_KEY, "verdict_grouped", F.col("verdict").alias("verdict_alone"), "lookup_folder"
     )

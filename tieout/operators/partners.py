@@ -40,13 +40,12 @@ def partner_lookup(
 
 
 def with_partner_values(
-    rows: DataFrame, partner: str, records: DataFrame, within: Sequence[str]
+    rows: DataFrame | Many, partner: str, records: DataFrame, within: Sequence[str]
 ) -> DataFrame:
     """Look up the number in the column `partner` among master records that agree in `within`.
 
     Adds the `PARTNER_VALUES`, blank if there is no record, and `found` and `folder`, all prefixed
-    with that column's name. A retail chain's head office is the partner of a large share of all
-    customers, hence the salted join.
+    with that column's name.
     """
     values = [f"{partner}_{value}" for value in PARTNER_VALUES]
     described = (
@@ -54,14 +53,17 @@ def with_partner_values(
         .select(*within, "customer", "folder", *PARTNER_VALUES)
         .toDF(*within, partner, f"{partner}_folder", *values)
     )
-    joined = balanced_join([Many(rows, ["customer"]), described], [partner, *within], "left")
+    joined = balanced_join([rows, described], [partner, *within], "left")
     is_found = F.isnotnull(f"{partner}_folder")
     return mapped(joined.withColumn(f"{partner}_found", is_found), values, or_blank)
 
 
 def enrich_links(links: DataFrame, lookup: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add the partner's values from the `partner_lookup` to links that carry their `group_name`."""
-    return with_partner_values(links, "partner", lookup, ["group_name", *by])
+    """Add the partner's values from the `partner_lookup` to links that carry their `group_name`.
+
+    A retail chain's head office is the partner of a large share of all links, hence the salting.
+    """
+    return with_partner_values(Many(links, ["customer"]), "partner", lookup, ["group_name", *by])
 
 
 def attach_partners(
@@ -87,3 +89,19 @@ def attach_partners(
         sides.append(Many(side, [prefix], counted_on=plain))
         text_columns += role_columns(role) if role in described else [prefix]
     return mapped(balanced_join([customers, *sides], owner, "left"), text_columns, or_blank)
+
+
+def attach_self(
+    customers: DataFrame, links: DataFrame, lookup: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """Just those rows of `attach_partners` that have the customer itself in every role."""
+    owner = ["customer", "folder", "group_name", *by]
+    own_partners = (
+        links.where(F.col("customer") == F.col("partner"))
+        .groupBy(owner)
+        .count()
+        .where(F.col("count") == len(ROLES))
+        .select(*owner, *(F.col("customer").alias(prefix) for prefix in PARTNER_KEYS))
+    )
+    described = with_partner_values(own_partners, "bp", lookup, ["group_name", *by])
+    return customers.join(described, owner)

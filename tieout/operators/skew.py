@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from tieout.session import concurrently, shuffle_partitions
 SAMPLED_ROWS_PER_SLICE = 10
 # Slices are hashed to partitions, so it takes several per partition to fill them evenly.
 MAX_SLICES_PER_PARTITION = 4
+MAX_FILTER_VALUES = 100
 
 # Spark gives a task at least 4 MiB of a file, which in Parquet can be half a million rows.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -70,22 +72,24 @@ def join_summary(
     """Join rows with a per-key summary that is usually tiny, though nothing promises it.
 
     The summary is computed first. If it proves small it is broadcast, which spares `many` the
-    shuffle that Spark would start before it knew the summary's size.
+    shuffle that Spark would start before it knew the summary's size. For an inner join, a text key
+    with few values also becomes a filter, with which the scan skips the other row groups.
     """
-    small = broadcast_if_small(summary)
+    small = _fetch_if_small(summary)
     if small is None:
         return balanced_join([many, summary], keys, how)
-    return many.rows.join(small, list(keys), how)
+    rows = many.rows
+    for key in keys if how == "inner" else []:
+        values = small[key].unique()
+        if pa.types.is_string(values.type) and len(values) <= MAX_FILTER_VALUES:
+            rows = rows.where(F.col(key).isin(values.to_pylist()))
+    return rows.join(_broadcast(small, like=summary), list(keys), how)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
     """`rows`, computed and marked for broadcast, or None if they exceed the size limits."""
-    spark = rows.sparkSession
-    max_rows = settings.BROADCAST_ROWS.of(spark)
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > settings.BROADCAST_BYTES.of(spark):
-        return None
-    return F.broadcast(spark.createDataFrame(head, rows.schema))
+    small = _fetch_if_small(rows)
+    return None if small is None else _broadcast(small, like=rows)
 
 
 def on_all_cores(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
@@ -101,7 +105,20 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
+def _fetch_if_small(rows: DataFrame) -> pa.Table | None:
+    max_rows = settings.BROADCAST_ROWS.of(rows.sparkSession)
+    max_bytes = settings.BROADCAST_BYTES.of(rows.sparkSession)
+    head = rows.limit(max_rows + 1).toArrow()
+    return head if head.num_rows <= max_rows and head.nbytes <= max_bytes else None
+
+
+def _broadcast(small: pa.Table, like: DataFrame) -> DataFrame:
+    return F.broadcast(like.sparkSession.createDataFrame(small, like.schema))
+
+
 def _hot_keys_of(sides: list[Many], keys: list[str]) -> list[DataFrame | None]:
+    if not sides:
+        return []
     spark = sides[0].rows.sparkSession
     # Slices of different sides multiply, and their product is what one task has to emit.
     slice_rows = settings.ROWS_PER_TASK.of(spark) ** (1 / len(sides))
@@ -133,7 +150,7 @@ def _hot_keys(rows: DataFrame, keys: list[str], slice_rows: float) -> DataFrame
         .select(*keys, slices.alias("_slices"))
     )
     found = hot.toArrow()
-    return F.broadcast(spark.createDataFrame(found, hot.schema)) if found.num_rows else None
+    return _broadcast(found, like=hot) if found.num_rows else None
 
 
 def _salt(

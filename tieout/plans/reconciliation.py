@@ -15,11 +15,10 @@ itself can still be somebody's partner or candidate.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tieout.groups import OrgGroups
 from tieout.operators.bill_to import (
@@ -31,7 +30,13 @@ from tieout.operators.bill_to import (
 from tieout.operators.exceptions import merge_exceptions, without_excepted
 from tieout.operators.links import count_per_role, distinct_links, keyed_links
 from tieout.operators.master import current_master, survivors
-from tieout.operators.partners import attach_partners, enrich_links, partner_lookup, role_columns
+from tieout.operators.partners import (
+    attach_partners,
+    attach_self,
+    enrich_links,
+    partner_lookup,
+    role_columns,
+)
 from tieout.operators.reports import bill_to_lines, mismatch_lines
 from tieout.operators.scope import only_in_scope
 from tieout.operators.verdicts import CHECK_RESULTS, is_finding, judge
@@ -104,6 +109,18 @@ class Reconciliation:
         """The check of the extract tables in a data folder, under the default rules."""
         return cls.of(ExtractTables(spark, data_dir), values)
 
+    @classmethod
+    def for_one_pass(
+        cls, tables: ExtractTables, values: Sequence[str] = RULE_VALUES
+    ) -> "Reconciliation":
+        """Like `of`, but without scratch tables, for a result that reads each input only once."""
+        tables.validate(with_groups=True)
+        return cls(
+            grouped_accounts(tables.master_rows, tables.groups, values),
+            grouped_links(tables.link_rows, tables.groups),
+            merge_exceptions(tables.exception_rows),
+        )
+
     @cached_property
     def lookup(self) -> DataFrame:
         """The record that stands for each customer number when it occurs as a partner."""
@@ -149,12 +166,8 @@ class Reconciliation:
 
     @cached_property
     def ship_tos(self) -> DataFrame:
-        """The accounts that are ship-tos without findings and billed to themselves.
-
-        Such a row has the customer in all three roles, so only links to oneself are attached.
-        """
-        self_links = self.links.where(F.col("customer") == F.col("partner"))
-        checks = replace(self, links=self_links).check(self.customers)
+        """The accounts that are ship-tos without findings and billed to themselves."""
+        checks = judge(attach_self(self.customers, self.links, self.lookup, self.by))
         return checks.where(is_self_billed_ship_to()).select(self.accounts.columns)
 
     @cached_property

@@ -10,12 +10,13 @@ from tieout.sources.tables import ExtractTables
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per folder and role, how many customer rows find a partner."""
     tables = ExtractTables(spark, data_dir)
-    return diagnostics.join_coverage(Reconciliation.of(tables, values=["so"]), tables.groups)
+    return diagnostics.join_coverage(Reconciliation.for_one_pass(tables, ["so"]), tables.groups)
 
 
 def unmatched_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per folder and role, the first fifteen customer rows that found no partner."""
-    return diagnostics.unmatched_samples(Reconciliation.read(spark, data_dir, values=["so"]))
+    tables = ExtractTables(spark, data_dir)
+    return diagnostics.unmatched_samples(Reconciliation.for_one_pass(tables, ["so"]))
 
 
 def orphan_trace(spark: SparkSession, data_dir: str) -> DataFrame:

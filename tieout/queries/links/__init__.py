@@ -37,7 +37,7 @@ def dangling_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def role_set_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's partner sets compared whole, to tell true conflicts from mere fan-out."""
-    return link_quality.role_set_check(Reconciliation.read(spark, data_dir))
+    return link_quality.role_set_check(Reconciliation.for_one_pass(ExtractTables(spark, data_dir)))
 
 
 def partner_tax_review(spark: SparkSession, data_dir: str) -> DataFrame:
