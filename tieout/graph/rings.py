@@ -84,25 +84,43 @@ def _cut(edges: DataFrame, by: Sequence[str], seed: int) -> tuple[DataFrame, Dat
 def _first_reached(edges: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
     """For each `node`, the `first` in a random order among itself and the nodes that it reaches.
 
-    A node learns from its successors, and also from its best find so far, which skips ahead.
+    In each pass a node asks its successors, its best find so far, and a `scout`: a node that it
+    reaches, twice as far ahead with every pass. So a long ring takes logarithmically many passes.
     """
+    nodes = edges.select(*by, F.explode(F.array("source", "target")).alias("node"), "target")
+    onward = F.min(F.nullif("target", "node"))
+    labels = materialize(
+        nodes.groupBy("node", *by)
+        .agg(F.coalesce(onward, "node").alias("scout"))
+        .withColumn("first", F.col("node"))
+    )
+
+    def asking(rows: DataFrame, node: str, asked: str) -> DataFrame:
+        is_scout = F.lit(asked == "scout")
+        return rows.select(*by, node, asked, is_scout).toDF(*by, "node", "asked", "is_scout")
+
     rank = F.struct(F.xxhash64(F.lit(seed), "first"), "first")
-    successors = edges.select(*by, F.col("source").alias("node"), F.col("target").alias("via"))
-    nodes = edges.select(*by, F.explode(F.array("source", "target")).alias("node")).distinct()
-    labels = materialize(nodes.withColumn("first", F.col("node")))
     while True:
-        informants = successors.unionByName(labels.withColumnRenamed("first", "via"))
-        heard = balanced_join(
-            [Many(informants, ["node"]), labels.withColumnRenamed("node", "via")], ["via", *by]
+        questions = (
+            asking(edges, "source", "target")
+            .union(asking(labels, "node", "first"))
+            .union(asking(labels, "node", "scout"))
+        )
+        answers = balanced_join(
+            [Many(questions, ["node"]), labels.withColumnRenamed("node", "asked")], ["asked", *by]
         )
         updated = materialize(
-            heard.unionByName(labels.withColumn("before", F.col("first")), allowMissingColumns=True)
+            answers.unionByName(labels.withColumn("before", F.col("first")), True)
             .groupBy("node", *by)
-            .agg(F.min_by("first", rank).alias("first"), F.max("before").alias("before"))
+            .agg(
+                F.min_by("first", rank).alias("first"),
+                F.max(F.when(F.col("is_scout"), F.col("scout"))).alias("scout"),
+                F.max("before").alias("before"),
+            )
         )
         labels = updated.drop("before")
         if updated.where(F.col("first") != F.col("before")).isEmpty():
-            return labels
+            return labels.drop("scout")
 
 
 def _search_parts(edges: DataFrame, by: Sequence[str]) -> DataFrame:

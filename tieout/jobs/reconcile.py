@@ -81,10 +81,8 @@ def reconcile_tables(
         group = OrgGroups.of({name: folders})
         try:
             with scratch_space(spark):
-                lines = Reconciliation(*extracts_of(group), exceptions, rules=rules).reports()
-                listed = exceptions.select(F.lit(name).alias("group_name"), "*")
-                states = _folder_states(spark, group, without_master)
-                reports.save(name, ReportSet.of(*lines, listed, states, reports.run_date))
+                check = Reconciliation(*extracts_of(group), exceptions, rules=rules)
+                reports.save(name, _report_on(check, group, without_master, reports.run_date))
         except Exception as error:
             log.exception("Group %s failed", name)
             outcome.failed[name] = error
@@ -127,8 +125,14 @@ def _clean_together(tables: ExtractTables, groups: OrgGroups) -> GroupExtracts:
     return lambda group: [group.restrict(table) for table in cleaned]
 
 
-def _folder_states(spark: SparkSession, group: OrgGroups, without_master: list[str]) -> DataFrame:
+def _report_on(
+    check: Reconciliation, group: OrgGroups, without_master: list[str], run_date: date
+) -> ReportSet:
+    """The reports of one group, with the whole exception list and a summary of its folders."""
+    (name,) = group.folders_by_group()
+    exceptions = check.exceptions.select(F.lit(name).alias("group_name"), "*")
     load_status = F.when(F.col("folder").isin(without_master), "no_master").otherwise("ok")
-    return group.table(spark).withColumns(
+    folders = group.table(exceptions.sparkSession).withColumns(
         {"load_status": load_status, "group_is_partial": F.lit(False)}
     )
+    return ReportSet.of(*check.reports(), exceptions, folders, run_date)
