@@ -1,6 +1,7 @@
 """What the queries without an SQL statement must return, worked out one row at a time."""
 
 import io
+import itertools
 import re
 import zipfile
 from collections import Counter, defaultdict
@@ -60,7 +61,8 @@ class WorkbookModel:
     def __init__(self, data_dir: str):
         self._data_dir = data_dir
         self._files = {file["file_id"]: file for file in read_rows(data_dir, "workbooks")}
-        self._groups = sorted(read_rows(data_dir, "org_groups"), key=lambda row: row["group_pos"])
+        self._groups = read_rows(data_dir, "org_groups")
+        self._groups.sort(key=lambda row: (row["group_pos"], row["folder"]))
         self._deliveries = sorted({file["delivery_id"] for file in self._files.values()})
         self._manifest = stated("extract_manifest", data_dir)
         self._scans = {
@@ -88,7 +90,7 @@ class WorkbookModel:
         rows = []
         for delivery, folder, _ in self._folders():
             places = [f["folder"] for f in self._files.values() if f["delivery_id"] == delivery]
-            exists = any(f"{place}/".startswith(f"{folder}/") for place in places if place)
+            exists = any(f"{place}/".startswith(f"{folder}/") for place in set(places) - {None})
             for kind in KINDS:
                 results = [r[-1] for r in self.workbook_audit if r[1:4] == (kind, delivery, folder)]
                 bad = len(results) - results.count("ok")
@@ -178,7 +180,8 @@ class WorkbookModel:
     def delivery_summary(self):
         lines = Counter((line[0], *line[2:4]) for line in self.reconcile_workbooks)
         failed = {(row[0], row[2]) for row in self.workbook_load_status if row[3] == "failed"}
-        positions = {row["folder"]: row["group_pos"] for row in self._groups}
+        places = defaultdict(lambda: itertools.count(1))
+        positions = {row["folder"]: next(places[row["group_name"]]) for row in self._groups}
         return [
             (delivery, group, folder, positions[folder], status, (delivery, group) in failed)
             + (lines[delivery, folder, "mismatch"], lines[delivery, folder, "bill_to"])
@@ -194,7 +197,12 @@ class WorkbookModel:
             folders = [row for row in self.delivery_summary if row[:2] == book]
             sheets = [(row[9], row[6]) for row in folders] + [(row[10], row[7]) for row in folders]
             sheets.append(("Exception", exceptions[book[0]]))
-            rows += [(*book, no, label[:31], size) for no, (label, size) in enumerate(sheets, 1)]
+            seen = Counter()
+            for number, (label, size) in enumerate(sheets, start=1):
+                title = "".join(" " if c in ":\\/?*[]\n" else c for c in label).strip()[:31]
+                seen[title] += 1
+                shown = title if seen[title] == 1 else f"{title[:29]} {seen[title]}"
+                rows.append((*book, number, shown, size))
         return rows
 
     @cached_property

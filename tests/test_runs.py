@@ -114,16 +114,18 @@ def test_a_failed_group_does_not_stop_the_others_and_can_be_run_again(spark, gol
 
 
 def test_a_killed_run_keeps_finished_groups_and_a_restart_doubles_nothing(
-    spark, golden_dir, tmp_path
+    spark, golden_dir, tmp_path, caplog
 ):
     reports = KilledWhileSaving(spark, tmp_path, MONDAY)
     with pytest.raises(Killed):
         reconcile_tables(ExtractTables(spark, golden_dir), reports, ALONE, groups_at_once=1)
-    assert list(Path(reports.log_of("3803").path).rglob("*.parquet"))
+    (leftover,) = reports.log_of("3803").unfinished()
+    assert list(Path(leftover).rglob("*.parquet"))
     assert saved_lines(spark, tmp_path) == bag(line for line in LINES_ALONE if line[0] == "3801")
 
     reconcile(spark, golden_dir, tmp_path, MONDAY, ALONE)
     assert saved_lines(spark, tmp_path) == bag(LINES_ALONE)
+    assert leftover in caplog.text
 
 
 def test_malformed_input_is_refused_before_anything_is_written(spark, golden_dir, tmp_path):

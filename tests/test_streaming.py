@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.brute_force import WorkbookModel
 from tests.support.tables import arrow_table, bag, day, read_rows, run_sql
 from tieout.queries.statements import statement
+from tieout.settings import COMPACT_AFTER_BATCHES
 from tieout.sources.tables import ExtractTables, read_groups
 from tieout.streaming.base import BatchTable, stream_table
 from tieout.streaming.findings import OpenFindings
@@ -32,28 +33,37 @@ class Landing:
         pq.write_table(arrow_table(self._table, rows), self._folder / f"{number}.parquet")
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """A session in which tables are compacted within a few batches."""
+    session = spark.newSession()
+    session.conf.set(COMPACT_AFTER_BATCHES.key, "2")
+    return session
+
+
 @pytest.fixture
 def feed(spark, odd_dir, tmp_path, monkeypatch):
-    """Feeds a table in three shuffled batches. The second crashes after its first write."""
+    """Feeds a table in four shuffled batches. The second crashes after its first write."""
 
     def run(table, new_job):
         rows = read_rows(odd_dir, table)
         random.Random(0).shuffle(rows)
         landing, output = Landing(spark, tmp_path / "landing", table), tmp_path / "output"
-        landing.deliver(rows[0::3])
+        landing.deliver(rows[0::4])
         new_job(output).catch_up(landing.stream)
 
         def add_and_crash(*arguments, add=BatchTable.add):
             add(*arguments)
             raise InterruptedError("crashed on purpose")
 
-        landing.deliver(rows[1::3])
+        landing.deliver(rows[1::4])
         with monkeypatch.context() as patch:
             patch.setattr(BatchTable, "add", add_and_crash)
             with pytest.raises(StreamingQueryException, match="crashed on purpose"):
                 new_job(output).catch_up(landing.stream)
 
-        landing.deliver(rows[2::3])
+        landing.deliver(rows[2::4])
+        landing.deliver(rows[3::4])
         job = new_job(output)
         job.catch_up(landing.stream)
         return job
@@ -127,7 +137,7 @@ def test_a_table_is_compacted_and_takes_each_batch_once(spark, tmp_path):
     def total(rows):
         return rows.agg(F.sum("id").alias("id"))
 
-    table = BatchTable(spark, tmp_path, "id bigint", total, compact_after=2)
+    table = BatchTable(spark, tmp_path, "id bigint", total)
     for batch_id in (0, 1, 1, 2, 2, 3, 4, 5, 6):
         table.add(batch_id, spark.range(10**batch_id, 10**batch_id + 1))
         assert table.unmerged().count() <= 2

@@ -25,7 +25,11 @@ RUN_DATE = date(2025, 3, 31)
 
 
 def reconcile_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The regular run: every configured group is checked and saved. Returns the saved lines."""
+    """The regular run: every configured group is checked and saved. Returns the saved lines.
+
+    If a group fails, the others are still saved and the error is raised at the end. The command
+    `reconcile` runs the same job with a mode, folders and date of one's choosing.
+    """
     return _saved_lines(spark, data_dir, output_dir, RunRequest(Mode.PAIRS))
 
 

@@ -41,7 +41,10 @@ def file_format_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which extract files are real workbooks, and what is wrong with the others."""
+    """Which extract files are real workbooks, and what is wrong with the others.
+
+    The command `audit` does the same for a directory too, and fails if any file is bad.
+    """
     return audit.audit(*_inputs(spark, data_dir)).results
 
 
@@ -52,7 +55,10 @@ def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changed_input_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that were seen to change after they were read. Their deliveries are reported."""
+    """The files that were seen to change after they were read.
+
+    Their deliveries are reported as failed, and make the command `guard` fail.
+    """
     files, looks = (read_table(spark, data_dir, table) for table in ("workbooks", "file_stats"))
     return audit.guard_against_changes(files, looks).results
 
@@ -106,7 +112,10 @@ def workbook_exception_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The workbooks decoded once into staging tables. Returns what those tables hold."""
+    """The workbooks decoded once into fresh staging tables. Returns what those tables hold.
+
+    The tables are left in place here. A run removes its own at the end, with `Staging.clean_up`.
+    """
     deliveries = Deliveries.load(*_inputs(spark, data_dir), with_exceptions=False)
     staging = Staging(spark, output_dir or new_output_folder(spark, "extracts"))
     return staging.fill(deliveries).contents()
@@ -115,7 +124,11 @@ def stage_extracts(spark: SparkSession, data_dir: str, output_dir: str | None =
 def reconcile_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The whole run from workbooks to reports, for every delivery. Returns the saved lines."""
+    """The whole run from workbooks to reports, for every delivery. Returns the saved lines.
+
+    Folders that cannot be read are reported and left out. The command `reconcile-workbooks` then
+    fails; it also takes a directory, whose files it watches for changes while it reads them.
+    """
     run = WorkbookRun(*_inputs(spark, data_dir), RUN_DATE)
     return run.save(output_dir or new_output_folder(spark, "reports")).reports.lines()
 

@@ -25,3 +25,6 @@ BROADCAST_BYTES = Setting("spark.tieout.broadcastBytes", 16 * 2**20)
 
 # A part of a graph is searched for rings within a task only if it has at most this many edges.
 EDGES_PER_TASK = Setting("spark.tieout.edgesPerTask", 200_000)
+
+# A stream's stored table is rewritten in one piece once it consists of this many batches.
+COMPACT_AFTER_BATCHES = Setting("spark.tieout.compactAfterBatches", 16)

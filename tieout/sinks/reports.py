@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.notices import log
 from tieout.operators.reports import (
     BILL_TO_REPORT,
     EXCEPTION_REPORT,
@@ -129,8 +130,12 @@ class GroupReports:
         return CommitLog(self.spark, f"{self._day.path}/group_name={path_part(group_name)}")
 
     def save(self, group_name: str, reports: ReportSet) -> None:
+        """Replace the group's report. What a stopped run left unfinished is not carried on."""
+        versions = self.log_of(group_name)
+        for leftover in versions.unfinished():
+            log.warning("Disregarding the unfinished output of a stopped run: %s", leftover)
         by_folder = partial(write_lines, partition_by=["folder"])
-        with self.log_of(group_name).write() as path:
+        with versions.write() as path:
             _write_set(reports, path, {"mismatch": by_folder, "bill_to": by_folder})
 
     def read(self, group_names: Sequence[str] | None = None) -> ReportSet:
@@ -139,7 +144,7 @@ class GroupReports:
             logs = [CommitLog(self.spark, (self._day / name).path) for name in self._day.names()]
         else:
             logs = [self.log_of(name) for name in group_names]
-        paths = [commit.path for log in logs for commit in log.commits()]
+        paths = [commit.path for versions in logs for commit in versions.commits()]
         return _union(self.spark, [_read_set(self.spark, path, {}) for path in paths], {})
 
 

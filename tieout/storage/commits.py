@@ -51,6 +51,12 @@ class CommitLog:
                 break
         return commits
 
+    def unfinished(self) -> list[str]:
+        """The folders of writes that were cut off. They are never read and are safe to delete."""
+        finished = {MARKER_FOLDER, *self._markers.names()}
+        names = Folder(self.spark, self.path).names()
+        return [f"{self.path}/{name}" for name in names if name not in finished]
+
     def read(self, schema: StructType | str, table: str = "") -> DataFrame:
         """The present rows of a Parquet table that each write holds; none if nothing is saved."""
         paths = [f"{commit.path}/{table}" for commit in self.commits()]

@@ -6,12 +6,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tieout import settings
 from tieout.sources.tables import locate_table, schema_of
 from tieout.storage.commits import ADDED, FULL, Commit, CommitLog
 from tieout.storage.scratch import scratch_space
 
-COMPACT_AFTER_BATCHES = 16
-
 
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
@@ -43,12 +42,11 @@ class BatchTable:
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        compact_after: int = COMPACT_AFTER_BATCHES,
     ):
         self._log = CommitLog(spark, path)
         self._schema = schema
         self._merge = merge
-        self._compact_after = compact_after
+        self._compact_after = settings.COMPACT_AFTER_BATCHES.of(spark)
 
     def add(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch's rows, which must already be merged among themselves."""
