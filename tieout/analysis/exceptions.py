@@ -13,7 +13,7 @@ def excepted_findings(check: Reconciliation) -> DataFrame:
     """The findings that excepted customers would have, each with the exception's comment."""
     excepted = only_in_scope(only_excepted(check.accounts, check.exceptions), check.rules)
     return (
-        check.check(with_exception_comments(excepted, check.exceptions))
+        check.check_few(with_exception_comments(excepted, check.exceptions))
         .where(is_finding("verdict"))
         .select("group_name", *CHECK_KEY, "verdict", "comment_om")
     )
@@ -23,7 +23,7 @@ def exception_usage(check: Reconciliation) -> DataFrame:
     """Per exception, the accounts it matches, the findings it hides, and whether it is `needed`."""
     excepted = with_scope(only_excepted(check.accounts, check.exceptions), check.rules)
     effects = (
-        check.check(excepted)
+        check.check_few(excepted)
         .groupBy("customer", "folder", "effective_so", "in_scope")
         .agg(F.count_if(F.col("in_scope") & is_finding("verdict")).alias("findings"))
         .groupBy("customer", F.col("effective_so").alias("so"))

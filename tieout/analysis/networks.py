@@ -8,6 +8,7 @@ from tieout.graph.chains import follow_chains
 from tieout.graph.components import connected_components
 from tieout.graph.rings import find_rings
 from tieout.operators.bill_to import with_repaired_tax_id
+from tieout.operators.links import is_self_link
 from tieout.operators.master import only_numbered
 from tieout.operators.partners import partner_lookup
 from tieout.operators.skew import Many, balanced_join
@@ -80,7 +81,7 @@ def customer_networks(accounts: DataFrame, links: DataFrame) -> DataFrame:
     lookup = with_repaired_tax_id(partner_lookup(accounts, values=["tax_id"]))
     # The numbers are arbitrary, and are written down before anything relies on them.
     number = F.monotonically_increasing_id().alias("node")
-    to_others = links.where(F.col("customer") != F.col("partner"))
+    to_others = links.where(~is_self_link())
     nodes, ties = materialize_together(
         lookup.select("group_name", "customer", "tax_repaired", number),
         to_others.select("group_name", "customer", "partner").distinct(),

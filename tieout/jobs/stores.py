@@ -133,11 +133,14 @@ class LinkStore:
 
         with scratch_space(self._log.spark), self._log.write(ADDED) as path:
             tallies = materialize(counted)
+            link = ["customer", "partner", "folder", "link_role"]
+            valid = tallies.where(has_both_keys())
+            # A small top-up is then matched against a scan of the store, which is not shuffled.
+            known = self.links().join(valid, link, "left_semi")
             new_links = (
-                tallies.where(has_both_keys())
-                .groupBy("customer", "partner", "folder", "link_role")
+                valid.groupBy(link)
                 .agg(F.min(F.struct("modified_at", "file_name")).alias("source"))
-                .join(self.links(), ["customer", "partner", "folder", "link_role"], "left_anti")
+                .join(known, link, "left_anti")
                 .select(*LINK_COLUMNS, "source.*")
             )
             added = write_table(new_links, f"{path}/links")

@@ -10,6 +10,7 @@ from tieout.learning.classifier import magnitude, trait, with_probabilities
 from tieout.notices import log
 from tieout.operators.bill_to import with_repaired_tax_id
 from tieout.operators.exceptions import only_excepted
+from tieout.operators.links import is_self_link
 from tieout.operators.master import only_numbered
 from tieout.operators.scope import with_scope
 from tieout.operators.skew import Many, balanced_join
@@ -53,7 +54,7 @@ def bill_to_likelihood(records: DataFrame, links: DataFrame) -> DataFrame:
     accounts = with_repaired_tax_id(only_numbered(records))
     company = ["tax_repaired", "folder"]
     companies = accounts.groupBy(company).agg(F.count("*").alias("company_size"))
-    to_itself = F.col("customer") == F.col("partner")
+    to_itself = is_self_link()
     outgoing = links.groupBy(ACCOUNT).agg(
         F.count_if(to_itself).alias("own_roles"), F.count_if(~to_itself).alias("links_out")
     )

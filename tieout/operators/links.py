@@ -25,6 +25,11 @@ def has_both_keys() -> Column:
     return (F.col("customer") != "") & (F.col("partner") != "")
 
 
+def is_self_link() -> Column:
+    """Whether a link makes a customer its own partner."""
+    return F.col("customer") == F.col("partner")
+
+
 def pool_invalid(keyed: DataFrame) -> DataFrame:
     """Blank both keys of the rows that lack one, so that counting links also counts them as one."""
     valid = has_both_keys()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.text import or_blank, partner_text, stripped
 from tieout.operators.computed import mapped
+from tieout.operators.links import is_self_link
 from tieout.operators.master import only_numbered
 from tieout.operators.skew import Many, balanced_join
 from tieout.rules import ROLES
@@ -97,7 +98,7 @@ def attach_self(
     """Just those rows of `attach_partners` that have the customer itself in every role."""
     owner = ["customer", "folder", "group_name", *by]
     own_partners = (
-        links.where(F.col("customer") == F.col("partner"))
+        links.where(is_self_link())
         .groupBy(owner)
         .count()
         .where(F.col("count") == len(ROLES))

@@ -15,7 +15,7 @@ itself can still be somebody's partner or candidate.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +28,7 @@ from tieout.operators.bill_to import (
     match_candidates,
 )
 from tieout.operators.exceptions import merge_exceptions, without_excepted
-from tieout.operators.links import count_per_role, distinct_links, keyed_links
+from tieout.operators.links import count_per_role, distinct_links, is_self_link, keyed_links
 from tieout.operators.master import current_master, survivors
 from tieout.operators.partners import (
     attach_partners,
@@ -39,6 +39,7 @@ from tieout.operators.partners import (
 )
 from tieout.operators.reports import bill_to_lines, mismatch_lines
 from tieout.operators.scope import only_in_scope
+from tieout.operators.skew import Many, balanced_join
 from tieout.operators.verdicts import CHECK_RESULTS, is_finding, judge
 from tieout.rules import DEFAULT_RULES, ROLES, Rules
 from tieout.session import concurrently
@@ -62,7 +63,10 @@ def grouped_links(link_rows: DataFrame, groups: OrgGroups) -> DataFrame:
 
 
 def clean_extracts(
-    tables: ExtractTables, values: Sequence[str] = RULE_VALUES, groups: OrgGroups | None = None
+    tables: ExtractTables,
+    values: Sequence[str] = RULE_VALUES,
+    groups: OrgGroups | None = None,
+    only_links: Column | None = None,
 ) -> list[DataFrame]:
     """The `grouped_accounts` and `grouped_links`, computed once for the stages that read them."""
     groups = groups or tables.groups
@@ -71,7 +75,9 @@ def clean_extracts(
         return materialize(grouped_accounts(tables.master_rows, groups, values), ["folder"])
 
     def links() -> DataFrame:
-        return materialize(grouped_links(tables.link_rows, groups), ["link_role", "folder"])
+        every = grouped_links(tables.link_rows, groups)
+        wanted = every if only_links is None else every.where(only_links)
+        return materialize(wanted, ["link_role", "folder"])
 
     return concurrently(tables.spark, accounts, links)
 
@@ -109,6 +115,15 @@ class Reconciliation:
         """The check of the extract tables in a data folder, under the default rules."""
         return cls.of(ExtractTables(spark, data_dir), values)
 
+    @classmethod
+    def for_ship_tos(
+        cls, tables: ExtractTables, values: Sequence[str] = RULE_VALUES
+    ) -> "Reconciliation":
+        """Like `of`, but with only the links that `ship_tos` needs. Its findings mean nothing."""
+        tables.validate(with_groups=True)
+        exceptions = merge_exceptions(tables.exception_rows)
+        return cls(*clean_extracts(tables, values, only_links=is_self_link()), exceptions)
+
     @classmethod
     def for_one_pass(
         cls, tables: ExtractTables, values: Sequence[str] = RULE_VALUES
@@ -154,6 +169,12 @@ class Reconciliation:
         """The verdicts for some of the accounts. The rules read only the BP's master values."""
         return judge(self.attach(customers, described))
 
+    def check_few(self, customers: DataFrame) -> DataFrame:
+        """Like `check`, for a small share of the accounts: only their links go into the joins."""
+        few, owner = materialize(customers), ["customer", "folder", *self.by]
+        theirs = balanced_join([Many(self.links, ["partner"]), few], owner, "left_semi")
+        return replace(self, links=materialize(theirs)).check(few)
+
     @cached_property
     def checks(self) -> DataFrame:
         """A verdict for each checked customer and combination of partners."""

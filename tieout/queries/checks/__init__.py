@@ -41,5 +41,5 @@ def mismatch_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def bill_to_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """For self-billed ship-tos, the bill-tos of their organisation that have the same tax ID."""
-    lines = Reconciliation.read(spark, data_dir, MASTER_VALUES).bill_to_report()
-    return save_report(lines, output_dir or new_output_folder(spark, "bill-to"))
+    check = Reconciliation.for_ship_tos(ExtractTables(spark, data_dir), MASTER_VALUES)
+    return save_report(check.bill_to_report(), output_dir or new_output_folder(spark, "bill-to"))

@@ -30,12 +30,12 @@ def top_problem_partners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tax_id_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tax IDs that inflate the bill-to report, and those that have no candidate at all."""
-    return candidates.tax_id_hotspots(Reconciliation.read(spark, data_dir))
+    return candidates.tax_id_hotspots(Reconciliation.for_ship_tos(ExtractTables(spark, data_dir)))
 
 
 def bill_to_proposal(spark: SparkSession, data_dir: str) -> DataFrame:
     """One active bill-to for each self-billed ship-to, from anywhere in its group."""
-    return candidates.propose_bill_tos(Reconciliation.read(spark, data_dir))
+    return candidates.propose_bill_tos(Reconciliation.for_ship_tos(ExtractTables(spark, data_dir)))
 
 
 def grouping_effect(spark: SparkSession, data_dir: str) -> DataFrame:

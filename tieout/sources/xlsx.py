@@ -12,6 +12,7 @@ from functools import cache, cached_property
 from typing import IO, NamedTuple
 from xml.etree import ElementTree
 
+ROW_PARENT = "{*}sheetData"
 CHUNK_BYTES = 2**18
 MAX_COLUMNS = 16_384
 MAX_NUMBER_DIGITS = 309
@@ -49,10 +50,13 @@ class Workbook:
             raise zipfile.BadZipFile("File is not a zip file")
         return cls(zipfile.ZipFile(io.BytesIO(content)).open)
 
+    def row_count(self, sheet: Sheet) -> int:
+        return sum(1 for _ in self._children(sheet.part, ROW_PARENT))
+
     def rows(self, sheet: Sheet) -> Iterator[NumberedRow]:
         """The rows that have a non-empty cell, each from column A to its last such cell."""
         number, column_number = 0, cache(_column_number)
-        for row in self._children(sheet.part, "{*}sheetData"):
+        for row in self._children(sheet.part, ROW_PARENT):
             number = int(row.get("r", number + 1))
             cells: list[str] = []
             column = 0
@@ -103,9 +107,9 @@ def first_sheet(content: bytes) -> list[NumberedRow]:
 
 
 def sheet_sizes(content: bytes) -> list[tuple[str, int]]:
-    """The title of every sheet and its number of rows that are not empty."""
+    """The title of every sheet and its number of stored rows."""
     workbook = Workbook.of(content)
-    return [(sheet.title, sum(1 for _ in workbook.rows(sheet))) for sheet in workbook.sheets]
+    return [(sheet.title, workbook.row_count(sheet)) for sheet in workbook.sheets]
 
 
 def entry_names(content: bytes | None) -> list[str] | None:

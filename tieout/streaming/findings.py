@@ -9,7 +9,7 @@ from tieout.operators.verdicts import CHECK_KEY, is_finding
 from tieout.plans.reconciliation import Reconciliation, grouped_accounts, grouped_links
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.sources.tables import ExtractTables
-from tieout.storage.scratch import materialize
+from tieout.storage.scratch import materialize, materialize_together
 from tieout.streaming.base import StreamJob
 
 LINK_SCHEMA = """
@@ -20,6 +20,7 @@ VERDICT_SCHEMA = """
     group_name string, folder string, customer string, bp string, py string, zy string,
     verdict string, batch_id bigint
 """
+VERDICT_COLUMNS = ["group_name", *CHECK_KEY, "verdict"]
 OWNER = ["customer", "folder"]
 
 
@@ -34,8 +35,10 @@ class OpenFindings(StreamJob):
         super().__init__(tables.spark, output_dir)
         self._groups = tables.groups
         self._rules = rules
-        self._accounts = materialize(grouped_accounts(tables.master_rows, tables.groups))
-        self._exceptions = merge_exceptions(tables.exception_rows)
+        self._accounts, self._exceptions = materialize_together(
+            grouped_accounts(tables.master_rows, tables.groups),
+            merge_exceptions(tables.exception_rows),
+        )
         self._links = self._table("links", LINK_SCHEMA, _first_arrivals)
         self._verdicts = self._table("verdicts", VERDICT_SCHEMA, _latest_verdicts)
 
@@ -43,24 +46,33 @@ class OpenFindings(StreamJob):
         this_batch = F.lit(batch_id).cast("bigint").alias("batch_id")
         self._links.add(batch_id, grouped_links(batch, self._groups).select("*", this_batch))
 
-        links, touched = self._links.unmerged(), None
-        if batch_id > 0:
-            touched = links.where(F.col("batch_id") == batch_id).select(OWNER).distinct()
-            theirs = balanced_join([Many(links, ["partner"]), touched], OWNER, "left_semi")
-            links = materialize(_first_arrivals(theirs))
-        self._verdicts.add(batch_id, self._check(links, touched).select("*", this_batch))
+        links = self._links.unmerged()
+        checks = self._check_all(links) if batch_id == 0 else self._check_touched(links, batch_id)
+        self._verdicts.add(batch_id, checks.select(*VERDICT_COLUMNS, this_batch))
 
     def result(self) -> DataFrame:
         if self._verdicts.is_empty():
-            return self._check(self._links.read()).where(is_finding("verdict"))
-        return self._verdicts.read().where(is_finding("verdict")).drop("batch_id")
-
-    def _check(self, links: DataFrame, only: DataFrame | None = None) -> DataFrame:
-        check = Reconciliation(self._accounts, links, self._exceptions, rules=self._rules)
-        customers = check.customers
-        if only is not None:
-            customers = customers.join(only, OWNER, "left_semi")
-        return check.check(customers).select("group_name", *CHECK_KEY, "verdict")
+            verdicts = self._check_all(self._links.read())
+        else:
+            verdicts = self._verdicts.read()
+        return verdicts.where(is_finding("verdict")).select(VERDICT_COLUMNS)
+
+    def _check_all(self, links: DataFrame) -> DataFrame:
+        return Reconciliation(self._accounts, links, self._exceptions, rules=self._rules).checks
+
+    def _check_touched(self, links: DataFrame, batch_id: int) -> DataFrame:
+        """Narrow the big tables down first, so that a small batch only scans them."""
+        touched = materialize(links.where(F.col("batch_id") == batch_id).select(OWNER).distinct())
+        theirs = balanced_join([Many(links, ["partner"]), touched], OWNER, "left_semi")
+        their_links = materialize(_first_arrivals(theirs))
+        both_ends = F.explode(F.array("customer", "partner")).alias("customer")
+        involved = materialize(their_links.select(both_ends).distinct())
+        accounts, exceptions = materialize_together(
+            self._accounts.join(involved, "customer", "left_semi"),
+            self._exceptions.join(involved, "customer", "left_semi"),
+        )
+        check = Reconciliation(accounts, their_links, exceptions, rules=self._rules)
+        return check.check(check.customers.join(touched, OWNER, "left_semi"))
 
 
 def _first_arrivals(links: DataFrame) -> DataFrame:
