@@ -13,7 +13,10 @@ from tieout.operators.reports import line_digest
 from tieout.plans.reconciliation import Reconciliation
 from tieout.rules import MASTER_VALUES, Rules
 
-GROUPS = OrgGroups.of({golden.GROUP: ["3801", "3803"]})
+
+@pytest.fixture(scope="module")
+def folders(spark):
+    return OrgGroups.of({golden.GROUP: ["3801", "3803"]}).table(spark)
 
 
 @pytest.fixture(scope="module")
@@ -31,8 +34,8 @@ def test_a_partner_is_shown_with_its_first_row_and_its_russian_name(check):
     assert (line.py, line.py_name, line.check_roles) == ("104", "Shop 104", "FALSE")
 
 
-def test_the_funnel_counts_every_stage(check):
-    assert bag(diagnostics.stage_funnel(check, GROUPS)) == bag(
+def test_the_funnel_counts_every_stage(check, folders):
+    assert bag(diagnostics.stage_funnel(check, folders)) == bag(
         [("3801", 20, 19, 18, 21, 17, 10, 4), ("3803", 3, 3, 3, 3, 3, 2, 1)]
     )
 
@@ -44,10 +47,13 @@ def test_an_orphan_is_traced_to_where_it_is_a_partner(check):
     )
 
 
-def test_the_alert_needs_more_findings_than_its_threshold(check):
+def test_the_alert_needs_more_findings_than_its_threshold(check, folders):
+    lines = check.mismatch_report()
     for threshold, alerted in [(0, [("3801",)]), (1, [])]:
-        health = diagnostics.block_code_health(check, GROUPS, alert_above=threshold)
+        health = diagnostics.block_code_health(check, folders, alert_above=threshold)
         assert bag(health.where("alert").select("folder")) == bag(alerted)
+        flooded = diagnostics.flooded_folders(lines, alert_above=threshold)
+        assert bag(flooded.select("folder")) == bag(alerted)
 
 
 def test_the_first_folder_of_a_group_can_cause_a_finding_in_the_second(check):

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import golden
 from tests.support.tables import bag
-from tests.support.workbooks import write_directory
+from tests.support.workbooks import write_directory, xlsx_bytes
 from tieout.cli import Status, main
 from tieout.jobs.stores import LinkStore
 from tieout.sinks.reports import DeliveryReports, GroupReports
@@ -54,6 +54,27 @@ def test_a_directory_with_a_bad_folder_is_reported_in_part_and_fails(spark, tmp_
     assert len(list((tmp_path / "out").rglob("*.xlsx"))) == 3
 
 
+def test_extract_rows_are_diagnosed(golden_dir, tmp_path, capsys):
+    assert run(f"diagnose --input {golden_dir} --output {tmp_path}") == Status.OK
+    assert "|3801|20|19|18|21|17|10|4|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_each_delivery_is_diagnosed_with_the_shared_exceptions(spark, tmp_path):
+    for number in (1, 2):
+        write_directory(tmp_path / f"in/delivery_id={number}", golden.files())
+    write_directory(tmp_path, {"list.xlsx": xlsx_bytes([("SO", "KUNNR"), ("3803", "113")])})
+    options = f"--directory {tmp_path}/in --exception-file {tmp_path}/list.xlsx"
+    assert run(f"diagnose {options} --groups g=3801,3803 --output {tmp_path}/out") == Status.OK
+
+    def saved(name):
+        (path,) = (tmp_path / "out").rglob(name)
+        return spark.read.parquet(str(path)).drop("delivery_id")
+
+    funnel = [("3801", 20, 19, 18, 21, 17, 10, 4), ("3803", 3, 3, 2, 2, 2, 1, 1)]
+    assert bag(saved("stage_funnel")) == bag(funnel * 2)
+    assert bag(saved("orphan_trace").select("customer", "orphan_no")) == bag([("114", 1)] * 6)
+
+
 def test_the_audit_counts_bad_files_but_not_absent_ones(tmp_path, capsys, caplog):
     assert run(f"audit --directory {write_directory(tmp_path, golden.files())}") == Status.OK
     assert "folder='3802', kind='Base', audit_state='no_folder'" in caplog.text

@@ -8,14 +8,20 @@ import pytest
 
 from tests.support import golden
 from tests.support.tables import arrow_table, bag
-from tests.support.workbooks import write_directory
+from tests.support.workbooks import write_directory, xlsx_bytes
 from tieout.groups import OrgGroups
 from tieout.jobs.staging import Staging
 from tieout.jobs.workbooks import WorkbookRun
-from tieout.plans.deliveries import Deliveries
+from tieout.operators.manifest import exception_files
+from tieout.plans.deliveries import DecodedFiles, Deliveries
 from tieout.plans.modes import Mode, RunRequest
 from tieout.sinks.reports import DeliveryReports
-from tieout.sources.directory import changed_since, read_directory, snapshot_directory
+from tieout.sources.directory import (
+    changed_since,
+    read_directory,
+    snapshot_directory,
+    with_shared_exceptions,
+)
 
 GROUPS = OrgGroups.of({golden.GROUP: ["3801", "3803"]})
 RUN_DATE = date(2025, 3, 31)
@@ -102,6 +108,14 @@ def test_a_directory_is_read_with_its_empty_files_and_its_deliveries(spark, tmp_
     )
 
 
+def test_shared_exceptions_override_those_at_the_top_of_the_directory(spark, tmp_path):
+    shared = xlsx_bytes([("SO", "KUNNR", "Comment"), ("3801", "113", "from head office")])
+    write_directory(tmp_path, {"list.xlsx": shared})
+    own = read_directory(spark, write_directory(tmp_path / "in", golden.files()))
+    both = exception_files(with_shared_exceptions(own, tmp_path / "list.xlsx"))
+    assert bag(DecodedFiles.of(both).exceptions()) == bag([(1, "3801", "113", "from head office")])
+
+
 def test_an_empty_newest_master_is_not_replaced_by_an_older_one(spark, tmp_path):
     directory = write_directory(tmp_path, golden.files() | {"3803/new Base.xlsx": b""})
     os.utime(tmp_path / "3803/Выгрузка Base.xlsx", (0, 0))

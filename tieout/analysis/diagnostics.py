@@ -1,9 +1,11 @@
 """Figures that tell whether a run went right, before anybody works through its findings.
 
-Where a figure counts combinations of partners, it multiplies link counts and does not form the
-combinations.
+`folders` lists the folders to report on, with the check's `by` columns, so that a folder without
+any rows gets zeros. Where a figure counts combinations of partners, it multiplies link counts and
+does not form the combinations.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,14 +14,13 @@ from pyspark.sql import functions as F
 from tieout.functions.blocks import has_bill_to_code
 from tieout.functions.literals import text_array
 from tieout.functions.text import true_or_false
-from tieout.groups import OrgGroups
 from tieout.operators.links import count_per_role
 from tieout.operators.numbering import number_rows
 from tieout.operators.partners import PARTNER_KEYS
 from tieout.operators.reports import rows_per_folder, with_counts, with_sheet_labels
 from tieout.operators.scope import with_scope
 from tieout.operators.skew import Many, join_summary
-from tieout.operators.verdicts import SHIP_TO_LINKED_TO_SHIP_TO, is_finding
+from tieout.operators.verdicts import FINDING_LABELS, SHIP_TO_LINKED_TO_SHIP_TO, is_finding
 from tieout.plans.reconciliation import Reconciliation
 from tieout.rules import BILL_TO, ROLES
 
@@ -28,25 +29,24 @@ ORPHANS_IN_LOG = 20
 SHIP_TO_ALERT_ABOVE = 1000
 
 
-def run_summary(check: Reconciliation, groups: OrgGroups, run_date: date) -> DataFrame:
+def run_summary(check: Reconciliation, folders: DataFrame, run_date: date) -> DataFrame:
     """Per folder: whether it has a master, the length of both reports, and their sheet labels."""
     counted = with_counts(
-        groups.table(check.accounts.sparkSession),
-        rows_per_folder(check.accounts, "accounts"),
-        rows_per_folder(check.findings, "findings"),
+        folders,
+        rows_per_folder(check.accounts, "has_master", check.by),
+        rows_per_folder(check.findings, "findings", check.by),
         _candidates_per_folder(check),
+        by=check.by,
     )
-    has_master = (F.col("accounts") > 0).alias("has_master")
-    shown = ["folder", "group_name", "group_pos", has_master, "findings", "candidates"]
-    return with_sheet_labels(counted.select(shown), run_date)
+    return with_sheet_labels(counted.withColumn("has_master", F.col("has_master") > 0), run_date)
 
 
-def join_coverage(check: Reconciliation, groups: OrgGroups) -> DataFrame:
+def join_coverage(check: Reconciliation, folders: DataFrame) -> DataFrame:
     """Per folder and role, the rows once the role is attached, and how many found a link.
 
     Few matches despite many `link_rows` mean that the link file belongs to another master.
     """
-    keys = ["folder", "link_role"]
+    keys = [*check.folder_key, "link_role"]
     partners = F.col("partners")
     # Links whose owner is unknown or excepted count as link rows only.
     earlier = F.when(F.col("row_ord").isNotNull(), F.col("earlier_rows"))
@@ -59,17 +59,14 @@ def join_coverage(check: Reconciliation, groups: OrgGroups) -> DataFrame:
             F.sum(partners).alias("link_rows"),
         )
     )
-    return (
-        groups.table(check.links.sparkSession)
-        .select("folder", F.explode(text_array(ROLES)).alias("link_role"))
-        .join(coverage, keys, "left")
-        .fillna(0)
-    )
+    every_role = folders.select(*check.folder_key, F.explode(text_array(ROLES)).alias("link_role"))
+    return every_role.join(coverage, keys, "left").fillna(0)
 
 
 def unmatched_samples(check: Reconciliation, size: int = UNMATCHED_SAMPLE_SIZE) -> DataFrame:
     """The first rows of each folder and role that `join_coverage` counts as unmatched."""
-    sample_no = F.row_number().over(Window.partitionBy("folder", "link_role").orderBy("row_ord"))
+    keys = [*check.folder_key, "link_role"]
+    sample_no = F.row_number().over(Window.partitionBy(keys).orderBy("row_ord"))
     copies = F.explode(F.sequence(F.lit(1), F.least("earlier_rows", F.lit(size))))
     # Spark keeps only the first rows of each group in every task before it shuffles them.
     return (
@@ -78,7 +75,7 @@ def unmatched_samples(check: Reconciliation, size: int = UNMATCHED_SAMPLE_SIZE)
         .withColumn("sample_no", sample_no)
         .where(F.col("sample_no") <= size)
         .withColumn("copy", copies)
-        .select("folder", "link_role", sample_no.alias("sample_no"), "customer")
+        .select(*keys, sample_no.alias("sample_no"), "customer")
         .where(F.col("sample_no") <= size)
     )
 
@@ -89,14 +86,14 @@ def orphan_trace(check: Reconciliation, logged: int = ORPHANS_IN_LOG) -> DataFra
     An orphan owns no link; if it occurs as a partner, the link file's columns may be exchanged.
     The counts are null for a role that has no links in the folder at all.
     """
-    key = ["customer", "folder"]
-    unlinked = check.customers.select(*key, "row_ord").join(check.link_counts, key, "left_anti")
-    orphans = number_rows(unlinked, ["folder"], ["row_ord"], "orphan_no")
-    as_partner = check.links.groupBy(F.col("partner").alias("customer"), "folder").agg(
+    folder, account = check.folder_key, check.account_key
+    unlinked = check.customers.join(check.link_counts, account, "left_anti")
+    orphans = number_rows(unlinked.select(*account, "row_ord"), folder, ["row_ord"], "orphan_no")
+    as_partner = check.links.groupBy(F.col("partner").alias("customer"), *folder).agg(
         *count_per_role("as_partner")
     )
-    role_links = check.links.groupBy("folder").agg(*count_per_role("links"))
-    folders = rows_per_folder(orphans, "folder_orphans").join(role_links, "folder", "left")
+    role_links = check.links.groupBy(folder).agg(*count_per_role("links"))
+    totals = rows_per_folder(orphans, "folder_orphans", check.by).join(role_links, folder, "left")
 
     def trace(role: str) -> Column:
         prefix, zero = role.lower(), F.lit(0).cast("bigint")
@@ -108,10 +105,10 @@ def orphan_trace(check: Reconciliation, logged: int = ORPHANS_IN_LOG) -> DataFra
         )
 
     return (
-        join_summary(Many(orphans, ["customer"]), folders, ["folder"])
-        .join(as_partner, key, "left")
+        join_summary(Many(orphans, ["customer"]), totals, folder)
+        .join(as_partner, account, "left")
         .select(
-            "folder",
+            *folder,
             "customer",
             F.inline(F.array(*map(trace, ROLES))),
             "orphan_no",
@@ -122,41 +119,51 @@ def orphan_trace(check: Reconciliation, logged: int = ORPHANS_IN_LOG) -> DataFra
 
 
 def block_code_health(
-    check: Reconciliation, groups: OrgGroups, alert_above: int = SHIP_TO_ALERT_ABOVE
+    check: Reconciliation, folders: DataFrame, alert_above: int = SHIP_TO_ALERT_ABOVE
 ) -> DataFrame:
     """Per folder, how the bill-to code is spread, with an `alert` for a flood of ship-to findings.
 
     With exchanged block columns hardly any partner looks like a bill-to, and nearly every ship-to
     is reported.
     """
-    checked = check.checks.groupBy("folder").agg(
+    checked = check.checks.groupBy(check.folder_key).agg(
         F.count_if(F.col("bp_type") == BILL_TO).alias("m_bp_rows"),
         F.count_if(is_finding("verdict")).alias("findings"),
         F.count_if(F.col("verdict") == SHIP_TO_LINKED_TO_SHIP_TO).alias("ship_to_findings"),
     )
     return with_counts(
-        groups.table(check.accounts.sparkSession).select("folder"),
-        rows_per_folder(check.accounts.where(has_bill_to_code("block1")), "m_customers"),
+        folders.select(check.folder_key),
+        rows_per_folder(check.accounts.where(has_bill_to_code("block1")), "m_customers", check.by),
         checked,
         _candidates_per_folder(check),
+        by=check.by,
     ).withColumn("alert", F.col("ship_to_findings") > alert_above)
 
 
-def stage_funnel(check: Reconciliation, groups: OrgGroups) -> DataFrame:
+def flooded_folders(
+    mismatch_lines: DataFrame, by: Sequence[str] = (), alert_above: int = SHIP_TO_ALERT_ABOVE
+) -> DataFrame:
+    """The folders that `block_code_health` would alert on, from a finished mismatch report."""
+    is_ship_to_finding = F.col("verdict_label") == FINDING_LABELS[SHIP_TO_LINKED_TO_SHIP_TO]
+    counts = rows_per_folder(mismatch_lines.where(is_ship_to_finding), "ship_to_findings", by)
+    return counts.where(F.col("ship_to_findings") > alert_above)
+
+
+def stage_funnel(check: Reconciliation, folders: DataFrame) -> DataFrame:
     """Per folder, the rows after every stage, and the most checked rows of any one customer."""
-    master = check.accounts.groupBy("folder").agg(
+    master = check.accounts.groupBy(check.folder_key).agg(
         F.sum("source_rows").alias("raw_rows"), F.count("*").alias("after_dedup")
     )
     in_scope = F.col("in_scope")
     stages = (
         check.check(with_scope(check.unexcepted, check.rules))
-        .groupBy("customer", "folder")
+        .groupBy(check.account_key)
         .agg(
             F.count("*").alias("attached"),
             F.count_if(in_scope).alias("checked"),
             F.count_if(in_scope & is_finding("verdict")).alias("findings"),
         )
-        .groupBy("folder")
+        .groupBy(check.folder_key)
         .agg(
             F.count("*").alias("after_exceptions"),
             F.sum("attached").alias("after_joins"),
@@ -165,18 +172,18 @@ def stage_funnel(check: Reconciliation, groups: OrgGroups) -> DataFrame:
             F.max("checked").alias("worst_fan_out"),
         )
     )
-    return with_counts(groups.table(check.accounts.sparkSession).select("folder"), master, stages)
+    return with_counts(folders.select(check.folder_key), master, stages, by=check.by)
 
 
 def check_value_counts(check: Reconciliation) -> DataFrame:
     """Per folder, how the checked rows split by account type and by being self-billed."""
     names = ["cust_type", "bp_type", "self_billed"]
     return (
-        check.checks.groupBy("folder", *names)
+        check.checks.groupBy(*check.folder_key, *names)
         .count()
         .withColumn("self_billed", true_or_false("self_billed"))
-        .unpivot(["folder", "count"], names, "check_name", "check_value")
-        .groupBy("folder", "check_name", "check_value")
+        .unpivot([*check.folder_key, "count"], names, "check_name", "check_value")
+        .groupBy(*check.folder_key, "check_name", "check_value")
         .agg(F.sum("count").alias("checked_rows"))
     )
 
@@ -194,8 +201,8 @@ def _attachment_steps(check: Reconciliation, how: str) -> DataFrame:
             )
         )
         rows_so_far = rows_so_far * _at_least_one(partners)
-    counted = check.unexcepted.join(check.link_counts, ["customer", "folder"], how)
-    return counted.select("folder", "customer", "row_ord", F.inline(F.array(*steps)))
+    counted = check.unexcepted.join(check.link_counts, check.account_key, how)
+    return counted.select(*check.account_key, "row_ord", F.inline(F.array(*steps)))
 
 
 def _at_least_one(partners: Column) -> Column:
@@ -203,4 +210,5 @@ def _at_least_one(partners: Column) -> Column:
 
 
 def _candidates_per_folder(check: Reconciliation) -> DataFrame:
-    return check.tax_id_counts.groupBy("folder").agg(F.sum("report_rows").alias("candidates"))
+    per_folder = check.tax_id_counts.groupBy(check.folder_key)
+    return per_folder.agg(F.sum("report_rows").alias("candidates"))

@@ -3,27 +3,31 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import date
 from enum import IntEnum
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.analysis.diagnostics import flooded_folders
 from tieout.errors import InputError, RequestRefused
 from tieout.groups import DEFAULT_GROUPS, OrgGroups
 from tieout.jobs.audit import audit, guard_against_changes
+from tieout.jobs.diagnose import save_diagnostics
 from tieout.jobs.reconcile import GROUPS_AT_ONCE, reconcile_tables
 from tieout.jobs.stores import ExceptionStore, LinkStore, MasterStore
 from tieout.jobs.workbooks import WorkbookRun
-from tieout.notices import log
+from tieout.notices import announce, log
 from tieout.operators.exceptions import merge_exceptions
 from tieout.plans.modes import Mode, RunRequest
+from tieout.plans.reconciliation import Reconciliation
 from tieout.queries import catalog
 from tieout.rules import Rules
 from tieout.session import session_builder
 from tieout.sinks.reports import GroupReports, ReportSet
 from tieout.sinks.text import export_text
 from tieout.sinks.workbooks import export_workbooks
-from tieout.sources.directory import snapshot_directory
+from tieout.sources.directory import snapshot_directory, with_shared_exceptions
 from tieout.sources.tables import ExtractTables, read_groups, read_table
 from tieout.storage.scratch import scratch_space
 from tieout.streaming.base import stream_table
@@ -55,7 +59,10 @@ class Status(IntEnum):
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if getattr(options, "exception_file", None) and not options.directory:
+        parser.error("--exception-file goes with --directory")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = session_builder().getOrCreate()
@@ -69,9 +76,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def run_reconcile(spark: SparkSession, options: Options) -> bool:
     """Check tables of extract rows and save a dated report for each group."""
-    tables = ExtractTables(spark, options.input)
-    if options.groups:
-        tables.groups = OrgGroups.of(dict(options.groups))
+    tables = _extract_tables(spark, options)
     reports = GroupReports(spark, options.output, options.run_date)
     outcome = reconcile_tables(
         tables, reports, _request(options), _rules(options), options.groups_at_once
@@ -90,6 +95,22 @@ def run_reconcile_workbooks(spark: SparkSession, options: Options) -> bool:
     return outcome.succeeded
 
 
+def run_diagnose(spark: SparkSession, options: Options) -> bool:
+    """Show and save the diagnostics of a directory of workbooks, or of tables of extract rows."""
+    if options.directory:
+        files, changed, groups = _workbook_inputs(spark, options)
+        inputs = WorkbookRun(files, groups, options.run_date, changed=changed).staged()
+    else:
+        tables = _extract_tables(spark, options)
+        inputs = nullcontext((Reconciliation.of(tables), tables.folders))
+    with inputs as (check, folders):
+        saved = save_diagnostics(check, folders, options.output, options.run_date)
+    for name, table in saved.items():
+        print(name)
+        table.orderBy(*check.by, *table.columns).show(ROWS_SHOWN)
+    return True
+
+
 def run_audit(spark: SparkSession, options: Options) -> bool:
     """Tell which extract files are not workbooks, and fail if there are any."""
     files, _, groups = _workbook_inputs(spark, options)
@@ -145,14 +166,23 @@ def _rules(options: Options) -> Rules:
     return Rules(match_blank_tax_ids=not options.skip_blank_tax_ids)
 
 
+def _extract_tables(spark: SparkSession, options: Options) -> ExtractTables:
+    tables = ExtractTables(spark, options.input)
+    if options.groups:
+        tables.groups = OrgGroups.of(dict(options.groups))
+    return tables
+
+
 def _workbook_inputs(
     spark: SparkSession, options: Options
 ) -> tuple[DataFrame, DataFrame | None, OrgGroups]:
     """The files, those that changed while they were read, and the grouping."""
     named_groups = OrgGroups.of(dict(options.groups)) if options.groups else None
     if options.directory:
-        snapshot = snapshot_directory(spark, options.directory, options.delivery_id)
-        return *snapshot, named_groups or DEFAULT_GROUPS
+        files, changed = snapshot_directory(spark, options.directory, options.delivery_id)
+        if options.exception_file:
+            files = with_shared_exceptions(files, options.exception_file)
+        return files, changed, named_groups or DEFAULT_GROUPS
     files = read_table(spark, options.input, "workbooks")
     return files, None, named_groups or read_groups(spark, options.input)
 
@@ -165,6 +195,8 @@ def _hand_over(reports: ReportSet, options: Options) -> None:
         log.info("The text export is in %s", path)
     if "xlsx" in options.export:
         log.info("The workbooks are in %s", export_workbooks(reports, *place))
+    flooded = flooded_folders(reports.mismatch, reports.by)
+    announce(flooded, "Folders whose order-block columns may still be exchanged")
     in_order = reports.summary.orderBy(*reports.by, "group_name", "group_pos")
     in_order.drop("group_pos", "mismatch_sheet", "bill_to_sheet").show(ROWS_SHOWN, truncate=False)
 
@@ -196,6 +228,7 @@ def _parser() -> argparse.ArgumentParser:
             run_reconcile_workbooks,
             [_add_files, _add_grouping, _add_run, _add_salvage],
         ),
+        ("diagnose", run_diagnose, [_add_files, _add_grouping, _add_output]),
         ("audit", run_audit, [_add_files, _add_grouping]),
         ("guard", run_guard, [_add_tables]),
         ("merge", run_merge, [_add_tables, _add_state]),
@@ -220,6 +253,9 @@ def _add_files(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--delivery-id", type=int, default=1, help="the number to report a directory under"
     )
+    parser.add_argument(
+        "--exception-file", help="an exception workbook outside the directory, with the last word"
+    )
 
 
 def _add_grouping(parser: argparse.ArgumentParser) -> None:
@@ -232,14 +268,18 @@ def _add_grouping(parser: argparse.ArgumentParser) -> None:
     )
 
 
+def _add_output(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="folder to save the results under")
+    parser.add_argument(
+        "--run-date", type=date.fromisoformat, default=date.today(), help="default: today"
+    )
+
+
 def _add_run(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--output", required=True, help="folder to save the reports under")
+    _add_output(parser)
     parser.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.PAIRS)
     parser.add_argument("--folders", type=_folder_list, default=[], help="such as 3804,3801")
     parser.add_argument("--group", help="the group to run in mode one_pair")
-    parser.add_argument(
-        "--run-date", type=date.fromisoformat, default=date.today(), help="default: today"
-    )
     parser.add_argument("--export", nargs="+", choices=["text", "xlsx"], default=[])
     parser.add_argument(
         "--skip-blank-tax-ids",

@@ -1,9 +1,10 @@
 """The run over workbook files: every delivery is checked on its own, and all in one pass."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -65,31 +66,45 @@ class WorkbookRun:
         return checked._replace(reports=store.read_last_run(), exceptions=exceptions)
 
     def check(self) -> CheckedDeliveries:
-        """Decode and stage the workbooks, and work out the reports without saving them."""
+        """Work out the reports without saving them."""
+        with self.staged() as (check, folders):
+            failed = folders.where(F.col("load_status") == FAILED).select(*FOLDER_KEY, "group_name")
+            refused = self._decided.where(F.size("jobs") == 0).drop("present", "jobs")
+            lines, *setbacks = concurrently(
+                self.files.sparkSession,
+                check.reports,
+                partial(announce, failed, "Failed folders, whose groups are reported in part"),
+                partial(announce, refused, f"Deliveries for which '{self.request}' is refused"),
+            )
+        listed = _per_group(check.exceptions, self._decided)
+        reports = ReportSet.of(*lines, listed, folders, self.run_date, BY_DELIVERY)
+        return CheckedDeliveries(reports, check.exceptions, *setbacks)
+
+    @contextmanager
+    def staged(self) -> Iterator[tuple[Reconciliation, DataFrame]]:
+        """Decode and stage the workbooks, and yield their check and the folders to report on.
+
+        The staging tables that the check reads are removed when the block ends.
+        """
         spark = self.files.sparkSession
         wanted = self.request.wanted_groups(self.groups)
-        decided = self.request.decide(inventory(self.files, wanted), self.groups)
         deliveries = Deliveries.load(self.files, wanted, changed=self.changed, salvage=self.salvage)
-        planned = _planned_folders(decided, deliveries.status)
-        refused = decided.where(F.size("jobs") == 0).select(*BY_DELIVERY, "without_master")
-
+        planned = _planned_folders(self._decided, deliveries.status)
         with Staging(spark, shared_folder(spark)) as staging:
-            _, exceptions, folders, refused_deliveries = concurrently(
+            _, exceptions, folders = concurrently(
                 spark,
                 partial(staging.fill, deliveries),
                 lambda: materialize(deliveries.decoded.exceptions()),
                 partial(materialize, planned),
-                partial(announce, refused, f"Deliveries for which '{self.request}' is refused"),
             )
             accounts = materialize(_grouped(survivors(staging.master, BY_DELIVERY), folders))
             links = _grouped(staging.links, folders).drop("group_pos")
-            lines = Reconciliation(accounts, links, exceptions, BY_DELIVERY, self.rules).reports()
+            yield Reconciliation(accounts, links, exceptions, BY_DELIVERY, self.rules), folders
 
-        failed = folders.where(F.col("load_status") == FAILED).select(*FOLDER_KEY, "group_name")
-        failed_folders = announce(failed, "Failed folders, whose groups are reported in part")
-        listed = _per_group(exceptions, decided)
-        reports = ReportSet.of(*lines, listed, folders, self.run_date, BY_DELIVERY)
-        return CheckedDeliveries(reports, exceptions, failed_folders, refused_deliveries)
+    @cached_property
+    def _decided(self) -> DataFrame:
+        wanted = self.request.wanted_groups(self.groups)
+        return self.request.decide(inventory(self.files, wanted), self.groups)
 
 
 def plan_requests(files: DataFrame, groups: OrgGroups, requests: Sequence[RunRequest]) -> DataFrame:

@@ -48,28 +48,27 @@ _CUSTOMER_HEADERS = {
     "block2": "OrBlk2",
     "cust_type": "Cust OrBlk Bill-to",
 }
-
-
-def _partner_headers(role: str) -> dict[str, str]:
-    prefix = role.lower()
-    return {
-        prefix: role,
-        f"{prefix}_name": f"{role} Name",
-        f"{prefix}_tax_id": f"{role} Tax Number 1",
-        f"{prefix}_block1": f"{role} OrBlk1",
-        f"{prefix}_block2": f"{role} OrBlk2",
-    }
-
-
 MISMATCH_REPORT = Report(
     "mismatch",
     "Несоответствия",
     {
         **_CUSTOMER_HEADERS,
-        **_partner_headers("BP"),
+        "bp": "BP",
+        "bp_name": "BP Name",
+        "bp_tax_id": "BP Tax Number 1",
+        "bp_block1": "BP OrBlk1",
+        "bp_block2": "BP OrBlk2",
         "bp_type": "BP OrBlk Bill-to",
-        **_partner_headers("PY"),
-        **_partner_headers("ZY"),
+        "py": "PY",
+        "py_name": "PY Name",
+        "py_tax_id": "PY Tax Number 1",
+        "py_block1": "PY OrBlk1",
+        "py_block2": "PY OrBlk2",
+        "zy": "ZY",
+        "zy_name": "ZY Name",
+        "zy_tax_id": "ZY Tax Number 1",
+        "zy_block1": "ZY OrBlk1",
+        "zy_block2": "ZY OrBlk2",
         "check_roles": "Check BP-PY-ZY",
         "check_tax": "Check Tax Number Cust&BP",
         "check_self": "Check Cust&BP",

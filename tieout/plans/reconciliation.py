@@ -136,6 +136,14 @@ class Reconciliation:
             merge_exceptions(tables.exception_rows),
         )
 
+    @property
+    def folder_key(self) -> list[str]:
+        return ["folder", *self.by]
+
+    @property
+    def account_key(self) -> list[str]:
+        return ["customer", *self.folder_key]
+
     @cached_property
     def lookup(self) -> DataFrame:
         """The record that stands for each customer number when it occurs as a partner."""
@@ -149,7 +157,7 @@ class Reconciliation:
     @cached_property
     def link_counts(self) -> DataFrame:
         """Per owner of links, its number of partners in each role."""
-        return self.links.groupBy("customer", "folder", *self.by).agg(*count_per_role("count"))
+        return self.links.groupBy(self.account_key).agg(*count_per_role("count"))
 
     @cached_property
     def unexcepted(self) -> DataFrame:
@@ -171,8 +179,8 @@ class Reconciliation:
 
     def check_few(self, customers: DataFrame) -> DataFrame:
         """Like `check`, for a small share of the accounts: only their links go into the joins."""
-        few, owner = materialize(customers), ["customer", "folder", *self.by]
-        theirs = balanced_join([Many(self.links, ["partner"]), few], owner, "left_semi")
+        few = materialize(customers)
+        theirs = balanced_join([Many(self.links, ["partner"]), few], self.account_key, "left_semi")
         return replace(self, links=materialize(theirs)).check(few)
 
     @cached_property

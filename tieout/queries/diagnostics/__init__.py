@@ -10,7 +10,7 @@ from tieout.sources.tables import ExtractTables
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per folder and role, how many customer rows find a partner."""
     tables = ExtractTables(spark, data_dir)
-    return diagnostics.join_coverage(Reconciliation.for_one_pass(tables, ["so"]), tables.groups)
+    return diagnostics.join_coverage(Reconciliation.for_one_pass(tables, ["so"]), tables.folders)
 
 
 def unmatched_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,13 +27,13 @@ def orphan_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 def block_code_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per folder, an alert if the findings suggest that the block columns are still exchanged."""
     tables = ExtractTables(spark, data_dir)
-    return diagnostics.block_code_health(Reconciliation.of(tables), tables.groups)
+    return diagnostics.block_code_health(Reconciliation.of(tables), tables.folders)
 
 
 def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per folder, the rows left after every stage, and the worst fan-out of any customer."""
     tables = ExtractTables(spark, data_dir)
-    return diagnostics.stage_funnel(Reconciliation.of(tables), tables.groups)
+    return diagnostics.stage_funnel(Reconciliation.of(tables), tables.folders)
 
 
 def check_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ def reconcile_custom_group(
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per organisation: whether it has a master, its findings, candidates and sheet labels."""
     tables = ExtractTables(spark, data_dir)
-    return diagnostics.run_summary(Reconciliation.of(tables), tables.groups, RUN_DATE)
+    return diagnostics.run_summary(Reconciliation.of(tables), tables.folders, RUN_DATE)
 
 
 def report_text_export(

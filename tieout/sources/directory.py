@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.errors import InputError
+from tieout.functions.files import EXCEPTION_FILE_NAME
 from tieout.operators.manifest import changed_files
 from tieout.storage.folders import Folder
 from tieout.storage.scratch import materialize
@@ -54,6 +55,26 @@ def read_directory(spark: SparkSession, directory: str, delivery_id: int = 1) ->
     )
 
 
+def with_shared_exceptions(files: DataFrame, path: str) -> DataFrame:
+    """Add an exception workbook that is kept elsewhere to every delivery, with the last word."""
+    spark = files.sparkSession
+    location = Folder(spark, path)
+    if location.is_folder() or not location.exists():
+        raise InputError(f"{path} is not a file")
+    workbook = spark.read.load(location.path, format="binaryFile")
+    deliveries = files.select("delivery_id").distinct()
+    # Top-level files are read in the order of their IDs, and this one sorts after their paths.
+    copies = deliveries.withColumns(
+        {
+            "file_id": F.concat(F.lit("shared/"), "delivery_id"),
+            "file_name": F.lit(EXCEPTION_FILE_NAME),
+            "modified_at": workbook.select("modificationTime").scalar(),
+            "file_bytes": F.coalesce(workbook.select("content").scalar(), F.lit(b"")),
+        }
+    )
+    return files.unionByName(copies, allowMissingColumns=True)
+
+
 def changed_since(files: DataFrame, directory: str) -> DataFrame:
     """Those of `files` that are gone from the directory, or now have another size or time."""
     now = _list_files(files.sparkSession, directory).select("file_id", "size_bytes", "modified_at")

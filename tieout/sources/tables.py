@@ -136,7 +136,14 @@ class ExtractTables:
     def groups(self) -> OrgGroups:
         return read_groups(self.spark, self.data_dir)
 
+    @property
+    def folders(self) -> DataFrame:
+        """One row per grouped folder, with its group."""
+        return self.groups.table(self.spark)
+
     def validate(self, with_groups: bool = False) -> None:
         """Open the extract tables together and now, so that a malformed one fails at once."""
-        tables = ["master_rows", "link_rows", "exception_rows"] + ["groups"] * with_groups
+        tables = ["master_rows", "link_rows", "exception_rows"]
+        if with_groups:
+            tables.append("groups")
         concurrently(self.spark, *(partial(getattr, self, table) for table in tables))
