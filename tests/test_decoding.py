@@ -72,6 +72,12 @@ def test_a_broken_sheet_is_salvaged_up_to_its_last_whole_row():
     assert salvage_rows(workbooks.broken_sheet_bytes(LINKS, 300)) == NUMBERED_LINKS[:300]
 
 
+def test_rows_before_garbage_in_the_middle_of_a_sheet_are_salvaged():
+    parts = workbooks.sheet_parts(LINKS, "inline")
+    garbled = parts[workbooks.FIRST_SHEET].replace('<c r="B5"', "<<")
+    assert salvage_rows(zip_bytes(parts | {workbooks.FIRST_SHEET: garbled})) == NUMBERED_LINKS[:4]
+
+
 @pytest.mark.parametrize("method", [zipfile.ZIP_DEFLATED, zipfile.ZIP_STORED])
 def test_the_more_of_a_cut_off_archive_is_there_the_more_true_rows_it_gives(method):
     whole = zip_bytes(workbooks.sheet_parts(LINKS, "inline"), method)

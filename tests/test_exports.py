@@ -1,8 +1,11 @@
 """Handing reports over as text and as workbooks, with every value and the line order intact."""
 
 import csv
+import io
+import zipfile
 from datetime import date
 from pathlib import Path
+from xml.dom import minidom
 
 import pytest
 
@@ -15,7 +18,7 @@ from tieout.plans.modes import Mode, RunRequest
 from tieout.sinks.reports import GroupReports, save_report
 from tieout.sinks.text import export_text, read_text
 from tieout.sinks.workbooks import export_workbooks, read_sheet_sizes
-from tieout.sinks.xlsx import sheet_title
+from tieout.sinks.xlsx import Sheet, SheetColumn, sheet_title, write_workbook
 
 RUN_DATE = date(2025, 3, 31)
 FOLDERS = ["3801", "3803", "0381"]
@@ -100,6 +103,20 @@ def test_lines_beyond_a_sheets_capacity_go_on_in_further_volumes(spark, reports,
     assert bag(read_sheet_sizes(spark, split)) == bag(read_sheet_sizes(spark, whole))
 
 
+def test_every_part_of_a_workbook_is_well_formed_whatever_the_cells_hold():
+    cells = ["<a> & {0}", "a\r\nb", "bell\x07"]
+    columns = [SheetColumn("Cust&BP", 10, "green")] * len(cells)
+    stream = io.BytesIO()
+    write_workbook(stream, [Sheet(1, 'R&D "1"', columns, [cells], rows_at_most=10**6)])
+
+    with zipfile.ZipFile(stream) as archive:
+        for name in archive.namelist():
+            minidom.parseString(archive.read(name))
+    assert read_sheets(stream.getvalue()) == {
+        'R&D "1"': {1: ["Cust&BP"] * 3, 2: ["<a> & {0}", "a\r\nb", "bell_x0007_"]}
+    }
+
+
 def test_sheet_titles_are_valid_and_distinct():
     long = "x" * 40
     assert sheet_title("[a/b]: c?", []) == "a b   c"

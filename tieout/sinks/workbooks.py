@@ -164,7 +164,8 @@ def _volume_writer(uri: str, book: list[str], dated: str) -> Callable:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
-        all_lines = (line for batch in batches for line in batch.to_pylist())
+        frames = (batch.to_pandas(integer_object_nulls=True) for batch in batches)
+        all_lines = (line for frame in frames for line in frame.to_dict("records"))
         for (*keys, volume), lines in groupby(all_lines, itemgetter(*book, "volume")):
             parts = [path_part(str(key)) for key in keys]
             folder = "/".join([root, *(f"{name}={part}" for name, part in zip(book, parts))])

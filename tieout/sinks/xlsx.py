@@ -37,6 +37,7 @@ _NOT_IN_XML = [*range(0x09), 0x0B, 0x0C, *range(0x0E, 0x20), 0xFFFE, 0xFFFF]
 _ESCAPES = {code: f"_x{code:04X}_" for code in _NOT_IN_XML} | str.maketrans(
     {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 )
+_NEEDS_ESCAPE = re.compile(f"[{''.join(map(chr, _ESCAPES))}]")
 
 
 class SheetColumn(NamedTuple):
@@ -92,13 +93,19 @@ def _sheet_xml(sheet: Sheet) -> Iterable[str]:
         f"</sheetView></sheetViews><cols>{widths}</cols><sheetData>"
     )
     header = _row_template(column.fill or "grey" for column in sheet.columns)
-    yield header.format(*(column.header.translate(_ESCAPES) for column in sheet.columns))
+    yield header.format(*_escaped([column.header for column in sheet.columns]))
     line = _row_template(column.fill for column in sheet.columns)
     for cells in sheet.rows:
-        yield line.format(*(cell.translate(_ESCAPES) for cell in cells))
+        yield line.format(*_escaped(cells))
     yield "</sheetData></worksheet>"
 
 
+def _escaped(cells: Sequence[str]) -> Sequence[str]:
+    if _NEEDS_ESCAPE.search("".join(cells)):
+        return [cell.translate(_ESCAPES) for cell in cells]
+    return cells
+
+
 def _row_template(fills: Iterable[str | None]) -> str:
     cell = '<c s="{}" t="inlineStr"><is><t xml:space="preserve">{{}}</t></is></c>'
     return f"<row>{''.join(cell.format(_STYLE_OF.get(fill, 0)) for fill in fills)}</row>"

@@ -13,7 +13,7 @@ from typing import IO, NamedTuple
 from xml.etree import ElementTree
 
 ROW_PARENT = "{*}sheetData"
-CHUNK_BYTES = 2**18
+CHUNK_BYTES = 2**14
 MAX_COLUMNS = 16_384
 MAX_NUMBER_DIGITS = 309
 
@@ -92,10 +92,13 @@ class Workbook:
         parser = ElementTree.XMLParser(target=builder)
         with self._open(part) as stream:
             while chunk := stream.read(CHUNK_BYTES):
-                parser.feed(chunk)
-                for found in document.iterfind(f"*/{parent}"):
-                    yield from found[:-1]
-                    del found[:-1]
+                try:
+                    parser.feed(chunk)
+                finally:
+                    # What precedes a syntax error is handed over too, for salvaging.
+                    for found in document.iterfind(f"*/{parent}"):
+                        yield from found[:-1]
+                        del found[:-1]
         parser.close()
         yield from document.iterfind(f"*/{parent}/*")
 
