@@ -19,12 +19,13 @@ MODELS = {
 }
 EXACT = sorted(name for name in QUERIES if name in statement_files() or name in MODELS)
 
-# Between them, these pass through every salted join and every way around a broadcast.
+# The batch queries that have salted joins, or ways around a broadcast, of their own.
 WITH_LARGE_PATHS = [
     "bill_to_chain_ends",
     "bill_to_proposal",
     "changed_input_guard",
     "dangling_links",
+    "exception_usage",
     "grouping_effect",
     "link_top_up_merge",
     "master_upsert",
