@@ -63,9 +63,9 @@ def test_held_out_labels_affect_no_score(spark, odd_dir):
 
 @pytest.mark.parametrize(("is_held_out", "learnt"), [(False, {"a": 1.0}), (True, {})])
 def test_without_two_labels_nothing_is_told_apart(spark, is_held_out, learnt):
-    rows = [(["x"], "a", is_held_out), (["y"], "b", True)]
-    examples = spark.createDataFrame(rows, "traits array<string>, label string, held_out boolean")
-    scored = with_probabilities(examples, "label").collect()
+    rows = [("x", "a", is_held_out), ("y", "b", True)]
+    examples = spark.createDataFrame(rows, "word string, label string, held_out boolean")
+    scored = with_probabilities(examples, ["word"], "label", F.array("word")).collect()
     assert [row.probabilities for row in scored] == [learnt, learnt]
 
 

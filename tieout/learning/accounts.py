@@ -93,12 +93,9 @@ def _master_traits() -> Column:
 def _score(accounts: DataFrame, label: str, truth: Column, traits: Column) -> DataFrame:
     """Score all accounts. A fifth, chosen by the last digit, is held out to measure the model."""
     held_out = F.substring("customer", -1, 1).isin("0", "1")
-    examples = accounts.select(
-        "folder", "customer", truth.alias(label), held_out.alias("held_out"), traits.alias("traits")
-    )
-    score = F.coalesce(F.try_element_at("probabilities", F.lit(True)), F.lit(0.0))
-    scores = materialize(
-        with_probabilities(examples, label).withColumn("score", score).drop("probabilities")
-    )
+    examples = accounts.withColumns({label: truth, "held_out": held_out})
+    scored = with_probabilities(examples, ACCOUNT, label, traits)
+    score = F.coalesce(F.try_element_at("probabilities", F.lit(True)), F.lit(0.0)).alias("score")
+    scores = materialize(scored.select("folder", "customer", label, "held_out", score))
     log.info("Held-out area under the ROC curve for %s: %s", label, held_out_auc(scores, label))
     return scores

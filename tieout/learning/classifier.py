@@ -1,11 +1,14 @@
 """Logistic regression over examples that are described by a set of `traits`, each a short text."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.literals import literal
 from tieout.storage.scratch import checkpoint
 
 # Traits are hashed, so the model has this fixed size however many different ones there are.
@@ -27,28 +30,34 @@ def magnitude(count: Column | str) -> Column:
 
 
 def with_probabilities(
-    examples: DataFrame, label: str, prior_strength: float = PRIOR_STRENGTH
+    examples: DataFrame,
+    key: Sequence[str],
+    label: str,
+    traits: Column,
+    prior_strength: float = PRIOR_STRENGTH,
 ) -> DataFrame:
-    """Learn `label` from the examples that are not `held_out`, and apply the model to all.
+    """Learn `label` from the `traits` of the examples that are not `held_out`, and score them all.
 
-    `traits` is replaced by `probabilities`, a map from each label that was learnt from. The label
-    must have few values.
+    Returns `key`, `label`, `held_out` and `probabilities`, a map from each label that was learnt
+    from. The label must have few values.
     """
+    kept = [*key, label, "held_out"]
     # Every iteration is a job over all examples, which goes fastest with one task per core.
-    kept = [name for name in examples.columns if name != "traits"]
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    examples = checkpoint(examples.repartition(cores, *kept).sortWithinPartitions(kept))
+    spread = examples.repartition(cores, *key).sortWithinPartitions(*key)
+    hashing = HashingTF(
+        inputCol="traits", outputCol="features", numFeatures=TRAIT_SLOTS, binary=True
+    )
+    described = spread.select(*kept, traits.alias("traits"))
+    encoded = checkpoint(hashing.transform(described).drop("traits"))
+
     is_training = ~F.col("held_out")
-    counts = dict(examples.where(is_training).groupBy(label).count().collect())
-    labels = F.lit(sorted(counts)).cast(f"array<{dict(examples.dtypes)[label]}>")
+    counts = dict(encoded.where(is_training).groupBy(label).count().collect())
+    labels = literal(sorted(counts), f"array<{dict(examples.dtypes)[label]}>")
     if len(counts) < 2:
         certain = F.map_from_arrays(labels, F.array_repeat(F.lit(1.0), len(counts)))
-        return examples.select(*kept, certain.alias("probabilities"))
+        return encoded.select(*kept, certain.alias("probabilities"))
 
-    hashing = HashingTF(
-        inputCol="traits", outputCol="features", numFeatures=TRAIT_SLOTS, binary=True
-    )
-    encoded = hashing.transform(examples)
     regression = LogisticRegression(
         labelCol="label_index",
         maxIter=ITERATIONS,

@@ -40,20 +40,16 @@ def suggest_fields(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     examples = (
         _labelled_columns(sheets.join(rows.groupBy("sheet_id").count(), "sheet_id"))
         .join(_value_traits(rows), COLUMN, "left")
-        .select(
-            *COLUMN,
-            "mapped_field",
-            (F.col("sheet_id") % HELD_OUT_EVERY == 0).alias("held_out"),
-            F.concat(fill_trait, F.coalesce("traits", text_array([]))).alias("traits"),
-        )
+        .withColumn("held_out", F.col("sheet_id") % HELD_OUT_EVERY == 0)
     )
+    traits = F.concat(fill_trait, F.coalesce("traits", text_array([])))
     ranked = F.arrays_zip(
         F.map_values("probabilities").alias("probability"),
         F.map_keys("probabilities").alias("field"),
     )
     predicted = F.coalesce(F.array_max(ranked)["field"], F.lit(OTHER))
     predictions = materialize(
-        with_probabilities(examples, "mapped_field", PRIOR_STRENGTH)
+        with_probabilities(examples, COLUMN, "mapped_field", traits, PRIOR_STRENGTH)
         .withColumn("predicted_field", predicted)
         .drop("probabilities")
     )
