@@ -6,7 +6,7 @@ Nothing is held only on an executor, so losing one costs a few tasks and never a
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from functools import cache, partial
@@ -55,7 +55,9 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         space.remove()
 
 
-def materialize(rows: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    rows: DataFrame, cluster_by: Sequence[str] = (), options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute `rows` once into a scratch Parquet table, and return that table.
 
     Readers get column pruning, filter pushdown and the table's true size for planning joins. Rows
@@ -63,8 +65,14 @@ def materialize(rows: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
     """
     if cluster_by:
         rows = rows.sortWithinPartitions(F.hash(*cluster_by))
-    space = _innermost_space.get() or _session_space(rows.sparkSession)
-    return write_table(rows, f"{space.path}/{uuid.uuid4().hex}")
+    return write_table(rows, _new_table_path(rows.sparkSession), options)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `compute` returns, and remove the tables that it made on the way."""
+    path = _new_table_path(spark)
+    with scratch_space(spark):
+        return write_table(compute(), path)
 
 
 def materialize_together(*tables: DataFrame) -> list[DataFrame]:
@@ -72,9 +80,9 @@ def materialize_together(*tables: DataFrame) -> list[DataFrame]:
     return concurrently(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write `rows` to a new Parquet table, and return that table."""
-    rows.write.parquet(path)
+    rows.write.options(**options or {}).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -87,6 +95,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _new_table_path(spark: SparkSession) -> str:
+    space = _innermost_space.get() or _session_space(spark)
+    return f"{space.path}/{uuid.uuid4().hex}"
+
+
 @cache
 def _session_space(spark: SparkSession) -> OwnFolder:
     space = OwnFolder(spark, shared_folder(spark), "tieout-scratch")
