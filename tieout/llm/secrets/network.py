@@ -147,14 +147,15 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 def _encoded(findings: Sequence[Finding]) -> tuple[np.ndarray, np.ndarray]:
     """The findings in one row of symbols, and the sizes of their three parts.
 
-    A filter ends at the position that it belongs to, and the marks that open a finding are enough
-    to keep it from seeing the one before.
+    A filter ends at the position that it belongs to, and the gap that closes a finding keeps the
+    filters of the next one from seeing it.
     """
+    gap = PART_MARK * (WIDTH - 1)
     parts = [
-        (PART_MARK * WIDTH + before, PART_MARK + value, PART_MARK + after)
+        (PART_MARK + before, PART_MARK + value, PART_MARK + after + gap)
         for before, value, after in findings
     ]
-    text = PART_MARK * (WIDTH - 1) + "".join(map("".join, parts))
+    text = gap + "".join(map("".join, parts))
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     sizes = np.array([[len(part) for part in three] for three in parts])
     return np.minimum(points, N_SYMBOLS - 1).astype(np.intp), sizes
