@@ -6,6 +6,7 @@ same ids in a fraction of the time. Any other tokenizer gets the whole texts.
 """
 
 import os
+import re
 from array import array
 
 import numpy as np
@@ -43,14 +44,14 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._may_cut = _splits_like_byte_level(self._tokenizer)
         self._remembered: dict[str, bytes] = {}
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds. Bytes that are not UTF-8 read as U+FFFD."""
         strings = texts.to_strings()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        may_cut = self._splits_like_byte_level()
-        is_cut = [may_cut and not any(token in text for token in added) for text in strings]
+        is_cut = [self._may_cut and not any(token in text for token in added) for text in strings]
         texts = Texts.of(pa.array(strings, pa.string()))
         cuts = _piece_bounds(texts, np.array(is_cut, bool))
 
@@ -67,7 +68,7 @@ class Encoder:
         are_plain = pc.match_substring_regex(pa.array(new, pa.string()), PLAIN_WORD)
         merge = self._tokenizer.model.tokenize
         for piece, is_plain in zip(new, are_plain.to_numpy(zero_copy_only=False).tolist()):
-            if is_plain:
+            if is_plain and self._may_cut:
                 spelled = piece.encode().decode("latin-1").translate(BYTE_SPELLING)
                 ids = [token.id for token in merge(spelled)]
             else:
@@ -75,14 +76,16 @@ class Encoder:
             remembered[piece] = array("I", ids).tobytes()
         return pa.array([remembered[piece] for piece in pieces], pa.binary())
 
-    def _splits_like_byte_level(self) -> bool:
-        splitter = self._tokenizer.pre_tokenizer
-        return (
-            self._tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-        )
+
+def _splits_like_byte_level(tokenizer: Tokenizer) -> bool:
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and not any(re.match(PLAIN_WORD, token.content) for token in added)
+    )
 
 
 def _piece_bounds(texts: Texts, is_cut: np.ndarray) -> np.ndarray:
