@@ -19,6 +19,7 @@ from tieout.session import concurrently
 from tieout.storage.folders import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _innermost_space: ContextVar[OwnFolder | None] = ContextVar("scratch_space", default=None)
 
@@ -69,9 +70,9 @@ def materialize(
 
 
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """`materialize` what `compute` returns, and remove the tables that it made on the way."""
+    """`materialize` what `compute` returns, and free the disk that it used on the way."""
     path = _new_table_path(spark)
-    with scratch_space(spark):
+    with scratch_space(spark), _prompt_shuffle_cleanup(spark):
         return write_table(compute(), path)
 
 
@@ -95,6 +96,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a step's shuffle files when it ends, and not at some garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _new_table_path(spark: SparkSession) -> str:
     space = _innermost_space.get() or _session_space(spark)
     return f"{space.path}/{uuid.uuid4().hex}"
