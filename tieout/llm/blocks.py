@@ -106,7 +106,7 @@ def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Re
 
 def _payload(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
     with pa.ipc.new_stream(sink, batches[0].schema, options=options) as stream:
         stream.write_batch(pa.concat_batches(batches))
     return pa.record_batch({"payload": [sink.getvalue().to_pybytes()]})
