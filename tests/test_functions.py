@@ -36,6 +36,8 @@ def evaluate(spark, values, *expressions):
 
 def test_identifiers_are_repaired_keyed_and_padded(spark):
     unchanged = ["12.00", "1.5e0", "1e5d", "1e999", "00A1", "123456789012", "1\te5", "1e16", "e5"]
+    # As doubles, these would pass for integers of at most 2^53.
+    unchanged += ["7.70000000001000005e11", "9007199254740993e0", "4503599627370497.5e0"]
     expected = {
         **dict.fromkeys([None, "", "NaN", "#N/A", " nOnE ", "<na>", "NaT", ".0"], ("", "", "")),
         **{value: (value, value, value) for value in unchanged},
@@ -46,7 +48,7 @@ def test_identifiers_are_repaired_keyed_and_padded(spark):
         "012.0.0": ("012.0", "012.0", "012.0"),
         "7.701234567E+9": ("7701234567", "7701234567", "7701234567"),
         "1.2\xa0e5": ("120000", "120000", "0000120000"),
-        "1e-7": ("0", "0", "0000000000"),
+        **dict.fromkeys(["1e-7", "-1e-7", "1e-999999999", "0e999"], ("0", "0", "0000000000")),
         "-2.9999999e0": ("-3", "-3", "-3"),
         "\N{BOM}042\n": ("042", "42", "0000000042"),
         "12\xa0\N{EM SPACE}345": ("12 345", "12 345", "12 345"),

@@ -4,6 +4,8 @@ Nearly all values are plain digits and take the first branch of each expression.
 are kept short: the JVM does not compile generated methods of more than 8,000 bytes.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ ZEROS_BEFORE_A_NUMBER = r"\A(?=[0-9]++(\.0)?\z)0+(?=[0-9])"
 
 # Beyond this magnitude a double no longer tells neighbouring integers apart.
 LARGEST_EXACT_INTEGER = 2**53
-INTEGER_TOLERANCE = 1e-6
+INTEGER_TOLERANCE = Decimal("0.000001")
+HALF = Decimal("0.5")
 CUSTOMER_NUMBER_WIDTH = 10
 
 
@@ -75,14 +78,19 @@ def padded(key: Column) -> Column:
 
 def _undo_damage(value: Column, noise: str) -> Column:
     """A whole number in scientific notation as digits; other text stripped and without `noise`."""
-    number = F.translate(value, PADDING, "").try_cast("double")
-    whole = F.rint(number)
-    is_whole_number = (
-        value.rlike(HAS_EXPONENT)
-        & (F.abs(number) <= LARGEST_EXACT_INTEGER)
-        & (F.abs(number - whole) < INTEGER_TOLERANCE)
-    )
     text = stripped(F.regexp_replace(value, f"[{ODD_SPACES}]+", " "))
-    return F.when(is_whole_number, whole.try_cast("bigint").cast("string")).otherwise(
-        F.regexp_replace(text, noise, "")
+    digits = F.when(value.rlike(HAS_EXPONENT), _whole_number(F.translate(value, PADDING, "")))
+    return F.coalesce(digits, F.regexp_replace(text, noise, ""))
+
+
+def _whole_number(text: Column) -> Column:
+    """The digits of the integer that a number stands for, or null.
+
+    It is judged as a decimal, since a double has rounded the very digits in question. The double
+    only catches what is next to zero, whose exponent can be too extreme for a decimal.
+    """
+    number = text.try_cast("decimal(36, 20)")
+    is_whole = F.abs(F.abs(number % 1) - HALF) > HALF - INTEGER_TOLERANCE
+    return F.when(F.abs(text.try_cast("double")) < 1e-9, "0").when(
+        is_whole & (F.abs(number) <= Decimal(LARGEST_EXACT_INTEGER)), F.round(number).cast("string")
     )
