@@ -7,16 +7,17 @@ other sides are repeated once per slice. The sample only decides how work is div
 is always that of the plain join.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout import settings
-from tieout.session import concurrently, shuffle_partitions
+from tieout.session import shuffle_partitions
 
 SAMPLED_ROWS_PER_SLICE = 10
 # Slices are hashed to partitions, so it takes several per partition to fill them evenly.
@@ -51,15 +52,18 @@ def balanced_join(
     keys = list(keys)
     frames = [side.rows if isinstance(side, Many) else side for side in sides]
     many = {index: side for index, side in enumerate(sides) if isinstance(side, Many)}
-    salted = []
-    for index, hot in zip(many, _hot_keys_of(list(many.values()), keys)):
-        if hot is not None:
-            frames = _salt(frames, index, many[index].spread_by, hot, keys)
-            salted.append(index)
-
-    salts = [f"_salt_{index}" for index in salted]
-    joined = reduce(lambda left, right: left.join(right, keys + salts, how), frames)
-    for index in salted:
+    hot = _hot_keys(many, keys) if many else None
+    if hot is None:
+        return reduce(lambda left, right: left.join(right, keys, how), frames)
+
+    salted_keys = keys + [f"_salt_{index}" for index in many]
+    frames = [_salted(frame.join(hot, keys, "left"), at, many) for at, frame in enumerate(frames)]
+    if len(many) > 1:
+        # Left to itself, Spark would merge or broadcast the slices because they are small.
+        partitions = shuffle_partitions(hot.sparkSession)
+        frames = [frame.repartition(partitions, *salted_keys) for frame in frames]
+    joined = reduce(lambda left, right: left.join(right, salted_keys, how), frames)
+    for index in many:
         # A hot key has matches, so a slice that happens to be empty must not look like a miss.
         is_real = ~F.col(f"_hot_{index}") | F.col(f"_matched_{index}")
         joined = joined.where(is_real).drop(f"_salt_{index}", f"_hot_{index}", f"_matched_{index}")
@@ -116,56 +120,62 @@ def _broadcast(small: pa.Table, like: DataFrame) -> DataFrame:
     return F.broadcast(like.sparkSession.createDataFrame(small, like.schema))
 
 
-def _hot_keys_of(sides: list[Many], keys: list[str]) -> list[DataFrame | None]:
-    if not sides:
-        return []
-    spark = sides[0].rows.sparkSession
-    # Slices of different sides multiply, and their product is what one task has to emit.
-    slice_rows = settings.ROWS_PER_TASK.of(spark) ** (1 / len(sides))
-    counted = [side.rows if side.counted_on is None else side.counted_on for side in sides]
-    if max(map(input_bytes, counted)) < settings.SKEW_CHECK_BYTES.of(spark):
-        return [None] * len(sides)
-    return concurrently(spark, *(partial(_hot_keys, rows, keys, slice_rows) for rows in counted))
-
-
-def _hot_keys(rows: DataFrame, keys: list[str], slice_rows: float) -> DataFrame | None:
-    """The keys with more than `slice_rows` rows and their number of slices, or None.
+def _hot_keys(many: dict[int, Many], keys: list[str]) -> DataFrame | None:
+    """The keys that would overload a task, with `_slices_<index>` for each side, or None.
 
     There are at most as many as shuffle partitions, which bounds the broadcast. A key beyond those
-    holds less than an average partition and is joined whole.
+    gives fewer rows than an average partition and is joined whole.
     """
-    spark = rows.sparkSession
-    partitions = shuffle_partitions(spark)
+    counted = {
+        index: side.rows if side.counted_on is None else side.counted_on
+        for index, side in many.items()
+    }
+    first, *others = counted.values()
+    spark = first.sparkSession
+    # The size of the input limits the output only where nothing multiplies.
+    if not others and input_bytes(first) < settings.SKEW_CHECK_BYTES.of(spark):
+        return None
+
+    partitions, task_rows = shuffle_partitions(spark), settings.ROWS_PER_TASK.of(spark)
+    slice_rows = task_rows ** (1 / len(many))
     fraction = min(1.0, SAMPLED_ROWS_PER_SLICE / slice_rows)
-    needed = F.ceil(F.col("count") / (fraction * slice_rows))
-    slices = F.least(needed, F.lit(MAX_SLICES_PER_PARTITION * partitions))
+    samples = [
+        rows.select(*keys, F.lit(index).alias("_side")).sample(fraction, seed=index)
+        for index, rows in counted.items()
+    ]
+    # A side may hold some rows of a key although none of them was sampled.
+    sizes = {
+        index: F.greatest(F.count_if(F.col("_side") == index), F.lit(1)) / fraction
+        for index in many
+    }
+    most_slices = F.lit(MAX_SLICES_PER_PARTITION * partitions)
+    slices = [
+        F.least(F.ceil(size / slice_rows), most_slices).alias(f"_slices_{index}")
+        for index, size in sizes.items()
+    ]
     hot = (
-        rows.select(keys)
-        .sample(fraction, seed=0)
+        reduce(DataFrame.union, samples)
         .groupBy(keys)
-        .count()
-        .where(slices > 1)
-        .orderBy(F.desc("count"))
+        .agg(math.prod(sizes.values()).alias("_output"), *slices)
+        .where(F.col("_output") > task_rows)
+        .orderBy(F.desc("_output"))
         .limit(partitions)
-        .select(*keys, slices.alias("_slices"))
+        .drop("_output")
     )
     found = hot.toArrow()
     return _broadcast(found, like=hot) if found.num_rows else None
 
 
-def _salt(
-    frames: list[DataFrame], index: int, spread_by: Sequence[str], hot: DataFrame, keys: list[str]
-) -> list[DataFrame]:
-    """Deal the hot keys of `frames[index]` into slices, and repeat them in the other frames."""
-    slices = F.coalesce("_slices", F.lit(1))
-    one_slice = {
-        f"_salt_{index}": F.pmod(F.xxhash64(F.lit(index), *spread_by), slices),
-        f"_matched_{index}": F.lit(True),
-    }
-    every_slice = {f"_salt_{index}": F.explode(F.sequence(F.lit(0), slices - 1))}
-    salted = [
-        frame.join(hot, keys, "left").withColumns(one_slice if at == index else every_slice)
-        for at, frame in enumerate(frames)
-    ]
-    salted[0] = salted[0].withColumn(f"_hot_{index}", slices > 1)
-    return [frame.drop("_slices") for frame in salted]
+def _salted(frame: DataFrame, at: int, many: dict[int, Many]) -> DataFrame:
+    """Deal the hot keys of side `at` into its own slices, and repeat them for the other sides'."""
+    for index, side in many.items():
+        slices = F.coalesce(f"_slices_{index}", F.lit(1))
+        if index == at:
+            salt = F.pmod(F.xxhash64(F.lit(index), *side.spread_by), slices)
+            frame = frame.withColumns({f"_salt_{index}": salt, f"_matched_{index}": F.lit(True)})
+        else:
+            frame = frame.withColumn(f"_salt_{index}", F.explode(F.sequence(F.lit(0), slices - 1)))
+        if at == 0:
+            frame = frame.withColumn(f"_hot_{index}", slices > 1)
+        frame = frame.drop(f"_slices_{index}")
+    return frame

@@ -16,7 +16,8 @@ class Setting(NamedTuple):
 # The rows that one key may put into one task before it is split.
 ROWS_PER_TASK = Setting("spark.tieout.rowsPerTask", 200_000)
 
-# Inputs below this size fit into one task anyway and are not sampled for hot keys.
+# A lookup into less input than this fits into one task anyway, and is not sampled for hot keys.
+# Joins whose sides multiply are sampled at every size.
 SKEW_CHECK_BYTES = Setting("spark.tieout.skewCheckBytes", 16 * 2**20)
 
 # A computed table is broadcast only within both limits, and shuffled otherwise.
