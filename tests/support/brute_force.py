@@ -5,6 +5,7 @@ import itertools
 import re
 import zipfile
 from collections import Counter, defaultdict
+from fractions import Fraction
 from functools import cached_property
 from xml.dom import minidom
 
@@ -137,12 +138,73 @@ class WorkbookModel:
         named = [file for file in self._files.values() if file["file_name"] == "Exception.xlsx"]
         named.sort(key=lambda file: (file["folder"] is None, file["folder"], file["file_id"]))
         sheets = [file | {"kind": "Exception"} for file in named]
-        last = {
-            (file["delivery_id"], row["so"], row["customer"]): row["comment_om"]
-            for file, row in self._conform("exception_sheet_conform", sheets)
-        }
+        last = {}
+        for file, row in self._conform("exception_sheet_conform", sheets):
+            key = file["delivery_id"], row["so"], row["customer"]
+            last.pop(key, None)
+            last[key] = row["comment_om"]
         return [(*key, comment) for key, comment in last.items()]
 
+    @cached_property
+    def exception_handover(self):
+        rows = []
+        for delivery in self._deliveries:
+            own = [row[1:] for row in self.workbook_exception_scan if row[0] == delivery]
+            for form in ("xlsx", "text"):
+                rows += [(delivery, form, number, *row) for number, row in enumerate(own, start=1)]
+            rows += [] if own else [(delivery, "note", 0, "", "", "")]
+        return rows
+
+    @cached_property
+    def delivery_run_log(self):
+        formats = {r["file_id"]: r["file_format"] for r in stated("file_format_detection", self._data_dir)}
+        status = {row[:2]: row[3] for row in self.workbook_load_status}
+        events = set()
+
+        def note(file, event, detail=None, votes=(None, None), dropped=None):
+            subject = str(file["file_id"])
+            events.add((file["delivery_id"], event, subject, file["folder"], detail, *votes, dropped))
+
+        read = [row for row in self._manifest if row["to_read"]]
+        sheets = {(f["file_id"], f["kind"]): row for f, row in self._conform("ingest_rejects", read)}
+        for file in read:
+            sheet = sheets.get((file["file_id"], file["kind"]), {})
+            is_usable, is_master = sheet.get("sheet_status") == "ok", file["kind"] == "Base"
+            is_bad = self._scans[file["file_id"]] is None or (is_master and not is_usable)
+            match status[file["delivery_id"], file["folder"]]:
+                case "failed" if is_bad:
+                    note(file, "bad_file", formats[file["file_id"]])
+                case "ok" if not is_master and sheet.get("rows_dropped"):
+                    event = "links_dropped" if is_usable else "no_key_columns"
+                    note(file, event, dropped=sheet["rows_dropped"])
+
+        masters = [row for row in self._loaded() if row["kind"] == "Base"]
+        for file, sheet in self._conform("block_layout", masters):
+            if sheet["layout"] == "pair":
+                data = [cells for _, cells in sorted(self._scans[file["file_id"]].items())[1:]]
+                first, second = (
+                    sum("".join(cells[at - 1 : at]).strip().upper() == "M" for cells in data)
+                    for at in (sheet["first_column"], sheet["second_column"])
+                )
+                note(file, "blocks_exchanged" if second > first else "blocks_kept", None, (first, second))
+        for file in self._files.values():
+            if file["file_name"] == "Exception.xlsx" and self._scans[file["file_id"]] is None:
+                note(file, "exception_unreadable", formats[file["file_id"]])
+
+        members = defaultdict(list)
+        for delivery, folder, group in self._folders():
+            members[delivery, group].append(folder)
+        for (delivery, group), folders in members.items():
+            if failed := [folder for folder in folders if status[delivery, folder] == "failed"]:
+                event = "group_failed" if failed == folders else "group_partial"
+                events.add((delivery, event, group, None, ",".join(failed), None, None, None))
+        return events
+
+    def unreadable_files(self, delivery: int, folder: str) -> int:
+        """How many of the files that the folder's run reads cannot be read."""
+        own = [row for row in self._manifest if (row["delivery_id"], row["folder"]) == (delivery, folder)]
+        return len({r["file_id"] for r in own if r["to_read"] and self._scans[r["file_id"]] is None})
+
     @cached_property
     def stage_extracts(self):
         customers = defaultdict(list)
@@ -350,7 +412,8 @@ def repair(value: str) -> str:
     text = re.sub(f"[{invisible}]+", " ", value).strip()
     compact = text.replace(" ", "")
     if match := re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)e[+-]?\d+", compact, re.A | re.I):
-        number = float(match[0])
-        if abs(number) <= 2**53 and abs(number - round(number)) < 1e-6:
+        size = abs(float(match[0]))
+        number = Fraction(match[0]) if 1e-300 < size < 1e300 else size
+        if abs(number) <= 2**53 and abs(number - round(number)) < Fraction("1e-6"):
             return str(round(number))
     return "" if text.lower() in {"nan", "none", "<na>", "nat"} else text.removesuffix(".0")

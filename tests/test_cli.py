@@ -5,10 +5,12 @@ from datetime import date
 import pytest
 
 from tests.support import golden
-from tests.support.tables import bag
+from tests.support.tables import bag, run_sql
 from tests.support.workbooks import write_directory, xlsx_bytes
 from tieout.cli import Status, main
+from tieout.jobs.handover import handed_over_lines
 from tieout.jobs.stores import LinkStore
+from tieout.queries.statements import statement
 from tieout.sinks.reports import DeliveryReports, GroupReports
 from tieout.streaming.links import LinkIngest
 
@@ -26,10 +28,20 @@ def test_reconcile_saves_and_exports(spark, golden_dir, tmp_path, capsys):
     assert run(f"reconcile {options} --groups both=3801,3803") == Status.OK
     lines = GroupReports(spark, tmp_path, RUN_DATE).read().lines()
     assert bag(lines) == bag(("both", *line) for line in golden.REPORT_LINES)
-    assert [len(list(tmp_path.rglob(pattern))) for pattern in ("*.csv", "*.xlsx")] == [4, 1]
+    assert [len(list(tmp_path.rglob(pattern))) for pattern in ("*.csv", "*.xlsx")] == [5, 1]
     assert "31.03.2025" in capsys.readouterr().out
 
 
+def test_running_one_group_again_leaves_the_files_of_the_other_current(spark, golden_dir, tmp_path):
+    options = f"--input {golden_dir} --output {tmp_path} --run-date {RUN_DATE} --export text xlsx"
+    for mode in ("", "--mode one_pair --group b"):
+        assert run(f"reconcile {options} --groups a=3801 b=3803 {mode}") == Status.OK
+    reports = GroupReports(spark, tmp_path, RUN_DATE).read()
+    expected = [(form, *line) for form in ("xlsx", "text") for line in reports.lines().collect()]
+    assert {line[1] for line in expected} == {"a", "b"}
+    assert bag(handed_over_lines(reports.summary, tmp_path, RUN_DATE)) == bag(expected)
+
+
 def test_reconcile_fails_if_a_group_cannot_be_saved(golden_dir, tmp_path):
     (tmp_path / "groups").write_text("a file where the folder should be")
     assert run(f"reconcile --input {golden_dir} --output {tmp_path}") == Status.FAILED
@@ -84,9 +96,11 @@ def test_the_audit_counts_bad_files_but_not_absent_ones(tmp_path, capsys, caplog
     assert capsys.readouterr().out.splitlines() == ["Bad files: 0", "Bad files: 1"]
 
 
-def test_the_guard_fails_only_if_a_file_changed(golden_dir, odd_dir):
+def test_the_guard_fails_only_if_a_file_changed_and_saves_which(spark, golden_dir, odd_dir, tmp_path):
     assert run(f"guard --input {golden_dir}") == Status.OK
-    assert run(f"guard --input {odd_dir}") == Status.FAILED
+    assert run(f"guard --input {odd_dir} --output {tmp_path}") == Status.FAILED
+    (saved,) = tmp_path.glob("notices/files-that-changed-*")
+    assert bag(spark.read.parquet(str(saved))) == bag(run_sql(statement("changed_input_guard"), odd_dir))
 
 
 def test_merges_and_streams_keep_their_state_between_runs(spark, golden_dir, tmp_path):

@@ -1,5 +1,6 @@
 """Reading sound workbooks and salvaging damaged ones. The damage is made up for the tests."""
 
+import re
 import struct
 import zipfile
 
@@ -13,14 +14,18 @@ from tests.support.tables import arrow_table, bag
 from tests.support.workbooks import Number, biff_record, xlsx_bytes, zip_bytes
 from tieout.jobs.scan import recover_workbooks, scan_workbooks
 from tieout.queries.workbooks import damaged_workbook_recovery, workbook_scan
-from tieout.sources.salvage import LOST_CELL, salvage_rows
+from tieout.sources.salvage import LOST_CELL, salvage_file
 from tieout.sources.workbooks import ROWS_PER_BATCH
-from tieout.sources.xlsx import first_sheet
+from tieout.sources.xlsx import first_sheet, noting_damage
 
 LINKS = [["KUNNR", "KTONR"], *([str(7919 * n % 10007), str(n)] for n in range(400))]
 NUMBERED_LINKS = list(enumerate(LINKS, start=1))
 
 
+def salvage_rows(content):
+    return salvage_file(content).rows
+
+
 def files(spark, **contents):
     by_path = {f"3801/{name}.xlsx": content for name, content in contents.items()}
     return spark.createDataFrame(arrow_table("workbooks", workbook_rows(by_path)))
@@ -68,6 +73,31 @@ def test_a_long_sheet_is_whole_and_a_broken_one_gives_only_a_flag(spark, caplog)
     assert "file_name='broken.xlsx', file_format='xlsx_zip'" in caplog.text
 
 
+@pytest.mark.parametrize("count", [11, 1001])
+def test_every_unreadable_file_is_named_in_a_saved_table(spark, caplog, count):
+    scan_workbooks(files(spark, **{str(number): b"junk" for number in range(count)}))
+    saved = spark.read.parquet(re.search(r"all listed in (\S+)", caplog.text)[1])
+    assert bag(saved.select("file_name")) == bag((f"{number}.xlsx",) for number in range(count))
+
+
+def test_running_out_of_memory_is_not_taken_for_damage():
+    with pytest.raises(MemoryError), noting_damage():
+        raise MemoryError
+
+
+def test_an_archive_that_is_cut_in_its_list_of_sheets_still_gives_a_sheet():
+    parts = workbooks.sheet_parts(LINKS)
+    listing, other_sheet = "xl/workbook.xml", "xl/worksheets/sheet1.xml"
+    reordered = dict(sorted(parts.items(), key=lambda part: (part[0] == listing, part[0] == other_sheet)))
+    whole = zip_bytes(reordered, zipfile.ZIP_STORED)
+
+    named = salvage_file(whole[: whole.index(b'<sheet name="Draft"')])
+    assert (named.rows, named.recovery) == (NUMBERED_LINKS, "whole")
+    guessed = salvage_file(whole[: whole.index(listing.encode())])
+    assert (guessed.rows, guessed.recovery) == (NUMBERED_LINKS, "partial")
+    assert "order of the sheets" in guessed.loss
+
+
 def test_a_broken_sheet_is_salvaged_up_to_its_last_whole_row():
     assert salvage_rows(workbooks.broken_sheet_bytes(LINKS, 300)) == NUMBERED_LINKS[:300]
 
@@ -148,11 +178,17 @@ def test_recovery_covers_exactly_the_unreadable_files(spark):
         spark,
         sound=xlsx_bytes(LINKS),
         text=b"KUNNR;KTONR",
+        table=b"<table><tr><td>KUNNR</td></tr></table>",
         cut=mixed[: mixed.index(b"xl/sharedStrings.xml")],
         empty=b"",
     )
     assert bag(recover_workbooks(given_files).select("file_name", "row_ord", "recovery")) == bag(
-        [("text.xlsx", 1, "whole"), ("cut.xlsx", 1, "partial"), ("empty.xlsx", 0, "none")]
+        [
+            ("table.xlsx", 1, "whole"),
+            ("text.xlsx", 1, "partial"),
+            ("cut.xlsx", 1, "partial"),
+            ("empty.xlsx", 0, "none"),
+        ]
     )
 
 
@@ -160,4 +196,5 @@ def test_rows_are_recovered_from_the_sample(spark, sample_dir):
     recovered = damaged_workbook_recovery(spark, sample_dir)
     unreadable = workbook_scan(spark, sample_dir).where("NOT readable")
     assert bag(recovered.select("file_id").distinct()) == bag(unreadable.select("file_id"))
-    assert recovered.where("recovery = 'whole' AND file_format = 'xlsx_zip'").count() > 10
+    from_archives = recovered.where("recovery != 'none' AND file_format = 'xlsx_zip'")
+    assert sum(LOST_CELL not in row.cells for row in from_archives.collect()) > 10

@@ -2,6 +2,7 @@
 
 import os
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,12 +11,16 @@ from tests.support import golden
 from tests.support.tables import arrow_table, bag
 from tests.support.workbooks import write_directory, xlsx_bytes
 from tieout.groups import OrgGroups
+from tieout.jobs.handover import hand_over_exceptions, hand_over_reports, handed_over_exceptions
 from tieout.jobs.staging import Staging
 from tieout.jobs.workbooks import WorkbookRun
 from tieout.operators.manifest import exception_files
+from tieout.operators.reports import MISMATCH_REPORT
 from tieout.plans.deliveries import DecodedFiles, Deliveries
 from tieout.plans.modes import Mode, RunRequest
 from tieout.sinks.reports import DeliveryReports
+from tieout.sinks.text import read_text, text_exports
+from tieout.sinks.workbooks import read_sheet_sizes, workbook_exports
 from tieout.sources.directory import (
     changed_since,
     read_directory,
@@ -54,16 +59,35 @@ def test_a_bad_file_fails_only_its_folder_until_the_delivery_is_run_again(spark,
         [*untroubled, (2, "3801", "ok", True), (2, "3803", "failed", True)]
     )
     complete = [(n, golden.GROUP, *line) for n in (1, 2) for line in golden.REPORT_LINES]
-    partial = [line for line in complete if (line[0], line[2]) != (2, "3803")]
-    assert bag(reports.read().lines()) == bag(partial)
+    in_part = [line for line in complete if (line[0], line[2]) != (2, "3803")]
+    assert bag(reports.read().lines()) == bag(in_part)
+    hand_over_reports(outcome.reports, tmp_path, RUN_DATE)
 
     again = WorkbookRun(files(spark, d2=damaged), GROUPS, RUN_DATE, salvage=True)
     assert again.save(tmp_path).succeeded
+    hand_over_reports(reports.read_last_run(), tmp_path, RUN_DATE)
     assert states(reports.read()) == bag(
         [*untroubled, (2, "3801", "ok", True), (2, "3803", "salvaged", True)]
     )
     assert bag(reports.read().lines()) == bag(complete)
 
+    assert bag(reports.read_exceptions()) == bag((n, "3801", "113", "agreed") for n in (1, 2))
+    place, unit = (spark, tmp_path, RUN_DATE, ["delivery_id"]), DeliveryReports.UNIT
+    sheets = workbook_exports(*place).read(partial(read_sheet_sizes, spark, by=["delivery_id"]))
+    assert bag(sheets.groupBy("delivery_id").sum("data_rows")) == bag([(1, 17), (2, 17)])
+    read_mismatches = partial(read_text, spark, report=MISMATCH_REPORT, sheet=[*unit, "folder"])
+    texts = text_exports(*place).read(read_mismatches)
+    assert bag(texts.groupBy("delivery_id").count()) == bag([(1, 12), (2, 12)])
+
+
+def test_a_deliverys_exception_list_is_replaced_without_touching_the_others(spark, tmp_path):
+    listed = [("SO", "KUNNR", "Comment"), ("0381", "2", "old"), ("1", "1", ""), ("0381", "2", ' "a"\r\n')]
+    some = {"_old/Exception.xlsx": xlsx_bytes(listed)}
+    hand_over_exceptions(files(spark, d1=some, d2=some), tmp_path)
+    hand_over_exceptions(files(spark, d2={"Exception.xlsx": b"cut off"}), tmp_path)
+    lines = [(1, form, *line) for form in ("xlsx", "text") for line in [(1, *listed[2]), (2, *listed[3])]]
+    assert bag(handed_over_exceptions(spark, tmp_path)) == bag([*lines, (2, "note", 0, "", "", "")])
+
 
 def test_a_custom_group_is_named_after_the_folders_that_each_delivery_has(spark):
     without_3803 = {path: data for path, data in golden.files().items() if "3803" not in path}
@@ -80,10 +104,11 @@ def test_a_custom_group_is_named_after_the_folders_that_each_delivery_has(spark)
     assert bag(shared_number.select("delivery_id", "folder")) == bag([(1, "3801")])
 
 
-def test_staging_ignores_leftovers_and_cleans_up_after_a_failure(spark, tmp_path):
+def test_staging_names_leftovers_and_cleans_up_after_a_failure(spark, tmp_path):
     deliveries = Deliveries.load(files(spark, d1=golden.files()), GROUPS)
     leftover = Staging(spark, tmp_path).fill(deliveries)
     with pytest.raises(InterruptedError), Staging(spark, tmp_path) as staging:
+        assert staging.leftovers == [leftover.path]
         assert staging.fill(deliveries).master.count() == len(golden.CUSTOMERS)
         assert spark.read.parquet(f"{staging.path}/master/folder=3803").count() == 3
         raise InterruptedError
@@ -108,6 +133,19 @@ def test_a_directory_is_read_with_its_empty_files_and_its_deliveries(spark, tmp_
     )
 
 
+def test_names_that_start_with_an_underscore_count_like_any_other(spark, tmp_path):
+    by_path = golden.files()
+    by_path["_old/Exception.xlsx"] = by_path.pop("Exception.xlsx")
+    by_path["3801/_BP.xlsx"] = by_path.pop("3801/BP 100%.xlsx")
+    by_path["3801/_Base new.xlsx"] = by_path.pop("3801/Выгрузка Base.xlsx")
+    by_path["3801/Base old.xlsx"] = by_path["3803/Выгрузка Base.xlsx"]
+    directory = write_directory(tmp_path, by_path)
+    os.utime(tmp_path / "3801/Base old.xlsx", (0, 0))
+    found, changed = snapshot_directory(spark, directory)
+    lines = WorkbookRun(found, GROUPS, RUN_DATE, changed=changed).check().reports.lines()
+    assert bag(lines) == bag((1, golden.GROUP, *line) for line in golden.REPORT_LINES)
+
+
 def test_shared_exceptions_override_those_at_the_top_of_the_directory(spark, tmp_path):
     shared = xlsx_bytes([("SO", "KUNNR", "Comment"), ("3801", "113", "from head office")])
     write_directory(tmp_path, {"list.xlsx": shared})

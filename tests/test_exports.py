@@ -11,13 +11,12 @@ import pytest
 
 from tests.support.brute_force import read_sheets
 from tests.support.tables import bag
-from tieout.groups import OrgGroups
 from tieout.jobs.reconcile import reconcile
-from tieout.operators.reports import BILL_TO_REPORT, LINE_KEY, MISMATCH_REPORT, REPORTS
+from tieout.operators.reports import BILL_TO_REPORT, EXCEPTION_REPORT, LINE_KEY, REPORTS
 from tieout.plans.modes import Mode, RunRequest
 from tieout.sinks.reports import GroupReports, save_report
-from tieout.sinks.text import export_text, read_text
-from tieout.sinks.workbooks import export_workbooks, read_sheet_sizes
+from tieout.sinks.text import export_text, read_text, read_text_lines, write_text
+from tieout.sinks.workbooks import export_workbooks, read_sheet_lines, read_sheet_sizes
 from tieout.sinks.xlsx import Sheet, SheetColumn, sheet_title, write_workbook
 
 RUN_DATE = date(2025, 3, 31)
@@ -48,11 +47,12 @@ def csv_parts(path, report, group, folder):
     return parts
 
 
-def test_text_parts_hold_a_folders_lines_in_order_under_the_headers(reports, tmp_path):
-    expected = OrgGroups.of({"3801_3803": [*FOLDERS, "quiet"]})
-    path = export_text(reports.mismatch, reports.bill_to, tmp_path, RUN_DATE, expected=expected)
+def test_text_parts_hold_a_folders_lines_in_order_under_the_headers(spark, reports, tmp_path):
+    quiet = reports.summary.where("folder = '3801'").replace("3801", "quiet", "folder")
+    path = export_text(reports._replace(summary=reports.summary.union(quiet)), tmp_path, RUN_DATE)
+    assert bag(read_text(spark, path, EXCEPTION_REPORT)) == bag(reports.exceptions.drop("group_name"))
     for report in REPORTS:
-        for folder in expected.folders:
+        for folder in [*FOLDERS, "quiet"]:
             parts = csv_parts(path, report, "3801_3803", folder)
             assert {tuple(part[0]) for part in parts} == {tuple(report.headers.values())}
             lines = [line for part in parts for line in part[1:]]
@@ -60,11 +60,11 @@ def test_text_parts_hold_a_folders_lines_in_order_under_the_headers(reports, tmp
 
 
 def test_awkward_values_survive_the_text_export_over_many_parts(large_spark, tmp_path):
-    def lines(report):
-        rows = [("g", "f", n, *[value] * len(report.headers)) for n, value in enumerate(AWKWARD, 1)]
-        return large_spark.createDataFrame(rows, [*LINE_KEY, *report.headers])
-
-    path = export_text(lines(MISMATCH_REPORT), lines(BILL_TO_REPORT), tmp_path, RUN_DATE)
+    report, path, sheet = BILL_TO_REPORT, str(tmp_path), LINE_KEY[:2]
+    rows = [("g", "f", n, *[value] * len(report.headers)) for n, value in enumerate(AWKWARD, 1)]
+    lines = large_spark.createDataFrame(rows, [*LINE_KEY, *report.headers])
+    write_text(lines, report, f"{path}/{report.name}", sheet, ["line_no"])
+    assert bag(read_text_lines(large_spark, path, report, sheet).select(lines.columns)) == bag(rows)
     parts = csv_parts(path, BILL_TO_REPORT, "g", "f")
     expected = [[value] * len(BILL_TO_REPORT.headers) for value in AWKWARD]
     assert len(parts) > 1
@@ -94,20 +94,23 @@ def test_a_workbook_has_two_sheets_per_folder_and_the_exceptions(reports, tmp_pa
     assert len(sheets["Exception"]) == 1 + reports.exceptions.count()
 
 
-def test_lines_beyond_a_sheets_capacity_go_on_in_further_volumes(spark, reports, tmp_path):
+def test_lines_beyond_a_sheets_capacity_go_on_in_further_volumes(spark, reports, tmp_path, caplog):
     whole = export_workbooks(reports, tmp_path, RUN_DATE)
     split = export_workbooks(reports, tmp_path, RUN_DATE, lines_per_volume=10)
     volumes = [read_sheets(file.read_bytes()) for file in Path(split).rglob("*.xlsx")]
     assert len(volumes) > 2
     assert max(len(rows) for sheets in volumes for rows in sheets.values()) == 1 + 10
     assert bag(read_sheet_sizes(spark, split)) == bag(read_sheet_sizes(spark, whole))
+    in_one_volume = read_sheet_lines(spark, whole, ["group_name"])
+    assert bag(read_sheet_lines(spark, split, ["group_name"], 10)) == bag(in_one_volume)
+    assert f"group_name='3801_3803', volumes={len(volumes)}" in caplog.text
 
 
 def test_every_part_of_a_workbook_is_well_formed_whatever_the_cells_hold():
     cells = ["<a> & {0}", "a\r\nb", "bell\x07"]
     columns = [SheetColumn("Cust&BP", 10, "green")] * len(cells)
     stream = io.BytesIO()
-    write_workbook(stream, [Sheet(1, 'R&D "1"', columns, [cells], rows_at_most=10**6)])
+    write_workbook(stream, [Sheet(1, 'R&D "1"', columns, [cells], bytes_at_most=2**32)])
 
     with zipfile.ZipFile(stream) as archive:
         for name in archive.namelist():

@@ -24,6 +24,7 @@ WITH_LARGE_PATHS = [
     "bill_to_chain_ends",
     "bill_to_proposal",
     "changed_input_guard",
+    "collapsed_findings",
     "dangling_links",
     "exception_usage",
     "grouping_effect",
@@ -40,7 +41,10 @@ WITH_LARGE_PATHS = [
 ON_EMPTY_INPUT = [
     "billing_rings",
     "customer_networks",
+    "delivery_run_log",
+    "exception_handover",
     "join_coverage",
+    "link_correction_plan",
     "reconcile_each_org",
     "reconcile_pairs",
     "report_text_export",
@@ -105,4 +109,5 @@ def test_query_returns_the_expected_rows(results, setups, setup, name):
 
 def test_only_estimates_models_and_salvage_lack_an_exact_result():
     inexact = QUERIES.keys() - EXACT
-    assert all(name.startswith(("approx_", "learn_", "damaged_")) for name in inexact)
+    salvaging = {"damaged_workbook_recovery", "delivery_repair"}
+    assert all(name.startswith(("approx_", "learn_")) for name in inexact - salvaging)

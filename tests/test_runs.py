@@ -92,6 +92,26 @@ def test_a_rerun_replaces_the_day_and_leaves_other_days(spark, golden_dir, tmp_p
     assert saved_lines(spark, output, TUESDAY) == bag(golden.REPORT_LINES)
 
 
+def test_a_further_group_costs_only_its_writes_and_the_run_logs_its_repairs(spark, tmp_path):
+    tables = golden.tables()
+    tables["partner_links"] += [tables["partner_links"][0] | {"ktonr": "nan"}] * 2
+    data_dir, context = write_tables(tmp_path / "input", **tables), spark.sparkContext
+    reports = GroupReports(spark, tmp_path, MONDAY)
+
+    def jobs_for(n_groups: int) -> int:
+        extracts = ExtractTables(spark, data_dir)
+        extracts.groups = OrgGroups.of({f"g{n}": [str(3801 + 2 * n)] for n in range(n_groups)})
+        context.setJobGroup(f"{n_groups} groups", "")
+        assert len(reconcile_tables(extracts, reports).saved) == n_groups
+        context.setJobGroup("", "")
+        return len(context.statusTracker().getJobIdsForGroup(f"{n_groups} groups"))
+
+    assert jobs_for(8) - jobs_for(2) <= 6 * 5
+    votes = reports.read_last_log("block_votes").select("folder", "m_first", "m_second", "swapped")
+    assert bag(votes) == bag([("3801", 4, 2, False), ("3803", 1, 1, False)])
+    assert bag(reports.read_last_log("dropped_links")) == bag([("3801", "BP", 2, "g0")])
+
+
 def test_a_failed_group_does_not_stop_the_others_and_can_be_run_again(spark, golden_dir, tmp_path):
     by_folder = tmp_path / "by folder"
     link_rows = read_table(spark, golden_dir, "partner_links")

@@ -7,10 +7,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.sessions import as_if_large
-from tests.support.tables import bag
+from tests.support.tables import bag, day, group_rows, write_tables
 from tieout import settings
 from tieout.groups import DEFAULT_GROUPS
-from tieout.operators.numbering import number_rows
+from tieout.operators.bill_to import match_candidates, rank_candidates
+from tieout.operators.numbering import number_rows, total_before
 from tieout.operators.skew import Many, balanced_join, broadcast_if_small
 from tieout.plans.reconciliation import Reconciliation, grouped_links
 from tieout.queries import catalog
@@ -38,6 +39,23 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def one_company(folder, ship_tos, bill_tos=(), partners_of=lambda customer: [customer]):
+    """Made-up accounts with one tax ID, whose ship-tos have the same partners in every role."""
+    file = {"folder": "A", "file_name": "extract.xlsx", "modified_at": day(1)}
+    blocks = dict.fromkeys(ship_tos, "") | dict.fromkeys(bill_tos, "M")
+    master = [
+        dict(file, row_ord=n, kunnr=str(n), name1="Shop", tax_number1="7", orblk_a=block)
+        for n, block in blocks.items()
+    ]
+    links = [
+        dict(file, link_role=role, kunnr=str(customer), ktonr=str(partner))
+        for customer in ship_tos
+        for partner in partners_of(customer)
+        for role in ("BP", "PY", "ZY")
+    ]
+    return write_tables(folder, master_rows=master, partner_links=links, org_groups=group_rows(g=["A"]))
+
+
 def plan_of(rows, mode="simple"):
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
@@ -66,6 +84,33 @@ def test_pairs_are_spread_although_neither_side_is_large(salting_spark):
     assert largest_task_share(joined) < 0.3 < largest_task_share(left.join(right, "key"))
 
 
+def test_the_pairs_of_one_tax_id_are_spread_under_default_settings(spark, tmp_path):
+    check = Reconciliation.read(spark, one_company(tmp_path, range(2000), range(2000, 4000)))
+    pairs = match_candidates(check.ship_tos, rank_candidates(check.pool))
+    assert largest_task_share(pairs) <= 0.5
+    lines = 2000 * 2000
+    totals = pairs.agg(F.count("*"), F.max("line_no"), F.sum("line_no")).first()
+    assert totals == (lines, lines, lines * (lines + 1) // 2)
+
+
+def test_the_combinations_of_one_customer_are_spread_under_default_settings(spark, tmp_path):
+    check = Reconciliation.read(spark, one_company(tmp_path, [0], [], lambda _: range(200)))
+    combinations = check.attach(check.customers, described=[])
+    assert largest_task_share(combinations) <= 0.5
+    assert combinations.count() == 200**3
+
+
+def test_eight_billion_combinations_are_counted_without_being_formed(spark, tmp_path):
+    data_dir = one_company(tmp_path, [0], range(1, 1000), lambda _: range(2000))
+    # The combinations that agree on the customer itself or on one of the 999 bill-tos are clean.
+    n = 2000**3
+    assert bag(catalog()["stage_funnel"](spark, data_dir)) == bag(
+        [("A", 1000, 1000, 1000, n + 999, n + 999, n - 1000 + 999, n)]
+    )
+    collapsed = catalog()["collapsed_findings"](spark, data_dir).where("bp = '0'")
+    assert bag(collapsed.select("py", "zy", "findings")) == bag([("0", "1", 2000**2 - 1)])
+
+
 def test_an_empty_slice_of_a_hot_key_is_not_taken_for_a_miss(salting_spark):
     one = salting_spark.range(5).toDF("key")
     copies = skewed(salting_spark, 3000, "row").withColumn("same", F.lit(1))
@@ -93,6 +138,12 @@ def test_a_large_group_is_numbered_by_many_tasks(salting_spark, broadcast_rows):
     assert largest_task_share(numbered.checkpoint()) < 0.2
 
 
+def test_running_totals_over_many_tasks_equal_those_of_one(salting_spark):
+    rows = skewed(salting_spark, 3000, "row").withColumn("key", F.col("key") % 2)
+    in_one_task = F.sum("row").over(Window.partitionBy("key").orderBy("row")) - F.col("row")
+    assert bag(total_before(rows, ["key"], ["row"], "row", "n")) == bag(rows.select("*", in_one_task))
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
     links = grouped_links(read_table(spark, sample_dir, "partner_links"), DEFAULT_GROUPS)
     plan = plan_of(links, "formatted")

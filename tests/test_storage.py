@@ -10,7 +10,7 @@ import pytest
 from tests.support.tables import bag
 from tieout import notices
 from tieout.session import concurrently
-from tieout.storage.commits import ADDED, FULL, CommitLog
+from tieout.storage.commits import ADDED, FULL, CommitLog, UnitLog
 from tieout.storage.scratch import materialize, scratch_space, shared_folder
 
 
@@ -72,13 +72,24 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_notice_too_long_for_the_log_is_saved_whole(spark, caplog):
-    problems = spark.range(notices.ROWS_IN_LOG + 5)
-    assert notices.announce(problems, "Bad things") == notices.ROWS_IN_LOG + 5
+@pytest.mark.parametrize("count", [1, 11, 1001])
+def test_a_notice_of_any_length_is_saved_whole_beside_the_output(spark, tmp_path, caplog, count):
+    problems = spark.range(count)
+    with notices.notices_beside(tmp_path):
+        assert notices.announce(problems, "Bad things") == count
     path = re.search(r"all listed in (\S+)", caplog.text)[1]
+    assert Path(path).parent == tmp_path / "notices"
     assert bag(spark.read.parquet(path)) == bag(problems)
 
 
+def test_a_write_replaces_only_the_units_that_it_covers(spark, tmp_path):
+    log = UnitLog(spark, tmp_path, ["id"])
+    for version, (covered, written) in enumerate([((0, 3), (0, 3)), ((1, 3), (1, 2))]):
+        with log.write(spark.range(*covered)) as path:
+            spark.range(*written).selectExpr("id", f"{version} AS version").write.parquet(path)
+    assert bag(log.read(spark.read.parquet)) == bag([(0, 0), (1, 1)])
+
+
 def test_nothing_is_announced_without_problems(spark, caplog):
     assert notices.announce(spark.range(0), "Bad things") == 0
     assert "Bad things" not in caplog.text

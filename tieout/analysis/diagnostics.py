@@ -1,8 +1,8 @@
 """Figures that tell whether a run went right, before anybody works through its findings.
 
 `folders` lists the folders to report on, with the check's `by` columns, so that a folder without
-any rows gets zeros. Where a figure counts combinations of partners, it multiplies link counts and
-does not form the combinations.
+any rows gets zeros. Where a figure counts combinations of partners, it multiplies link counts or
+sums the weights of a `tally`, and does not form the combinations.
 """
 
 from collections.abc import Sequence
@@ -20,7 +20,12 @@ from tieout.operators.partners import PARTNER_KEYS
 from tieout.operators.reports import rows_per_folder, with_counts, with_sheet_labels
 from tieout.operators.scope import with_scope
 from tieout.operators.skew import Many, join_summary
-from tieout.operators.verdicts import FINDING_LABELS, SHIP_TO_LINKED_TO_SHIP_TO, is_finding
+from tieout.operators.verdicts import (
+    FINDING_LABELS,
+    SHIP_TO_LINKED_TO_SHIP_TO,
+    combinations,
+    is_finding,
+)
 from tieout.plans.reconciliation import Reconciliation
 from tieout.rules import BILL_TO, ROLES
 
@@ -34,8 +39,8 @@ def run_summary(check: Reconciliation, folders: DataFrame, run_date: date) -> Da
     counted = with_counts(
         folders,
         rows_per_folder(check.accounts, "has_master", check.by),
-        rows_per_folder(check.findings, "findings", check.by),
-        _candidates_per_folder(check),
+        check.findings_per_folder(),
+        check.candidates_per_folder(),
         by=check.by,
     )
     return with_sheet_labels(counted.withColumn("has_master", F.col("has_master") > 0), run_date)
@@ -126,16 +131,16 @@ def block_code_health(
     With exchanged block columns hardly any partner looks like a bill-to, and nearly every ship-to
     is reported.
     """
-    checked = check.checks.groupBy(check.folder_key).agg(
-        F.count_if(F.col("bp_type") == BILL_TO).alias("m_bp_rows"),
-        F.count_if(is_finding("verdict")).alias("findings"),
-        F.count_if(F.col("verdict") == SHIP_TO_LINKED_TO_SHIP_TO).alias("ship_to_findings"),
+    checked = check.tallied.groupBy(check.folder_key).agg(
+        combinations(F.col("bp_type") == BILL_TO).alias("m_bp_rows"),
+        combinations(is_finding("verdict")).alias("findings"),
+        combinations(F.col("verdict") == SHIP_TO_LINKED_TO_SHIP_TO).alias("ship_to_findings"),
     )
     return with_counts(
         folders.select(check.folder_key),
         rows_per_folder(check.accounts.where(has_bill_to_code("block1")), "m_customers", check.by),
         checked,
-        _candidates_per_folder(check),
+        check.candidates_per_folder(),
         by=check.by,
     ).withColumn("alert", F.col("ship_to_findings") > alert_above)
 
@@ -156,12 +161,12 @@ def stage_funnel(check: Reconciliation, folders: DataFrame) -> DataFrame:
     )
     in_scope = F.col("in_scope")
     stages = (
-        check.check(with_scope(check.unexcepted, check.rules))
+        check.tally(with_scope(check.unexcepted, check.rules))
         .groupBy(check.account_key)
         .agg(
-            F.count("*").alias("attached"),
-            F.count_if(in_scope).alias("checked"),
-            F.count_if(in_scope & is_finding("verdict")).alias("findings"),
+            combinations().alias("attached"),
+            combinations(in_scope).alias("checked"),
+            combinations(in_scope & is_finding("verdict")).alias("findings"),
         )
         .groupBy(check.folder_key)
         .agg(
@@ -179,8 +184,8 @@ def check_value_counts(check: Reconciliation) -> DataFrame:
     """Per folder, how the checked rows split by account type and by being self-billed."""
     names = ["cust_type", "bp_type", "self_billed"]
     return (
-        check.checks.groupBy(*check.folder_key, *names)
-        .count()
+        check.tallied.groupBy(*check.folder_key, *names)
+        .agg(combinations().alias("count"))
         .withColumn("self_billed", true_or_false("self_billed"))
         .unpivot([*check.folder_key, "count"], names, "check_name", "check_value")
         .groupBy(*check.folder_key, "check_name", "check_value")
@@ -207,8 +212,3 @@ def _attachment_steps(check: Reconciliation, how: str) -> DataFrame:
 
 def _at_least_one(partners: Column) -> Column:
     return F.greatest(partners, F.lit(1))
-
-
-def _candidates_per_folder(check: Reconciliation) -> DataFrame:
-    per_folder = check.tax_id_counts.groupBy(check.folder_key)
-    return per_folder.agg(F.sum("report_rows").alias("candidates"))

@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from tieout.operators.exceptions import only_excepted, with_exception_comments
 from tieout.operators.scope import only_in_scope, with_scope
-from tieout.operators.verdicts import CHECK_KEY, is_finding
+from tieout.operators.verdicts import CHECK_KEY, combinations, is_finding
 from tieout.plans.reconciliation import Reconciliation
+from tieout.storage.scratch import materialize
 
 
 def excepted_findings(check: Reconciliation) -> DataFrame:
     """The findings that excepted customers would have, each with the exception's comment."""
     excepted = only_in_scope(only_excepted(check.accounts, check.exceptions), check.rules)
+    commented = materialize(with_exception_comments(excepted, check.exceptions))
     return (
-        check.check_few(with_exception_comments(excepted, check.exceptions))
+        check.with_links_of(commented)
+        .check(commented)
         .where(is_finding("verdict"))
         .select("group_name", *CHECK_KEY, "verdict", "comment_om")
     )
@@ -21,11 +24,12 @@ def excepted_findings(check: Reconciliation) -> DataFrame:
 
 def exception_usage(check: Reconciliation) -> DataFrame:
     """Per exception, the accounts it matches, the findings it hides, and whether it is `needed`."""
-    excepted = with_scope(only_excepted(check.accounts, check.exceptions), check.rules)
+    excepted = materialize(with_scope(only_excepted(check.accounts, check.exceptions), check.rules))
     effects = (
-        check.check_few(excepted)
+        check.with_links_of(excepted)
+        .tally(excepted)
         .groupBy("customer", "folder", "effective_so", "in_scope")
-        .agg(F.count_if(F.col("in_scope") & is_finding("verdict")).alias("findings"))
+        .agg(combinations(F.col("in_scope") & is_finding("verdict")).alias("findings"))
         .groupBy("customer", F.col("effective_so").alias("so"))
         .agg(
             F.count("*").alias("matched_customers"),

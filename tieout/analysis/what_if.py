@@ -9,7 +9,7 @@ from tieout.groups import OrgGroups
 from tieout.operators.master import conform_files, master_files, survivors
 from tieout.operators.partners import with_partner_values
 from tieout.operators.skew import Many
-from tieout.operators.verdicts import CHECK_KEY, CLEAN, judge
+from tieout.operators.verdicts import CHECK_KEY, CLEAN, combinations, judge
 from tieout.plans.reconciliation import RULE_VALUES, Reconciliation
 from tieout.storage.scratch import materialize
 
@@ -47,7 +47,7 @@ def swap_repair_effect(check: Reconciliation, swapped_folders: list[str]) -> Dat
     def as_exported(folder: str, first: str, second: str) -> Column:
         return F.when(F.col(folder).isin(swapped_folders), F.col(second)).otherwise(F.col(first))
 
-    unrepaired = check.checks.withColumnRenamed("verdict", "verdict_repaired").withColumns(
+    unrepaired = check.tallied.withColumnRenamed("verdict", "verdict_repaired").withColumns(
         {
             "block1": as_exported("folder", "block1", "block2"),
             "bp_block1": as_exported("bp_folder", "bp_block1", "bp_block2"),
@@ -56,7 +56,7 @@ def swap_repair_effect(check: Reconciliation, swapped_folders: list[str]) -> Dat
     return (
         judge(unrepaired)
         .groupBy("folder", F.col("verdict").alias("verdict_unrepaired"), "verdict_repaired")
-        .agg(F.count("*").alias("checked_rows"))
+        .agg(combinations().alias("checked_rows"))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tieout.functions.text import code, or_blank, stripped
 from tieout.groups import OrgGroups
 from tieout.operators.skew import Many, join_summary
-from tieout.operators.verdicts import CHECK_KEY, FINDING_LABELS, is_finding
+from tieout.operators.verdicts import CHECK_KEY, FINDING_LABELS, combinations, is_finding
 from tieout.plans.reconciliation import Reconciliation
 from tieout.storage.scratch import materialize
 
@@ -16,10 +16,12 @@ TOP_PARTNERS = 100
 def collapsed_findings(check: Reconciliation) -> DataFrame:
     """One finding for all those that share folder, tax ID, bill-to party and verdict."""
     return (
-        check.findings.groupBy("bp", stripped("tax_id").alias("tax_id"), "folder", "verdict")
+        check.tally(check.customers, smallest=True)
+        .where(is_finding("verdict"))
+        .groupBy("bp", stripped("tax_id").alias("tax_id"), "folder", "verdict")
         .agg(
             F.min(F.struct("so", "customer", "py", "zy")).alias("example"),
-            F.count("*").alias("findings"),
+            combinations().alias("findings"),
         )
         .select("folder", "tax_id", "bp", "verdict", "example.*", "findings")
     )
@@ -60,7 +62,7 @@ def verdict_scorecard(check: Reconciliation) -> DataFrame:
         .otherwise("district")
     )
     districts = (
-        check.checks.groupBy("customer", "folder", "group_name", code("sdst").alias("sdst"))
+        check.tallied.groupBy("customer", "folder", "group_name", code("sdst").alias("sdst"))
         .agg(*_finding_counts())
         .groupBy(levels)
         .agg(
@@ -90,7 +92,7 @@ def top_problem_partners(check: Reconciliation, top: int = TOP_PARTNERS) -> Data
         F.desc("customers"), F.desc("findings"), "bp"
     )
     return (
-        check.findings.where(F.col("bp") != "")
+        check.tallied.where(is_finding("verdict") & (F.col("bp") != ""))
         .groupBy("customer", "folder", *partner)
         .agg(*_finding_counts())
         .groupBy(partner)
@@ -110,9 +112,9 @@ def top_problem_partners(check: Reconciliation, top: int = TOP_PARTNERS) -> Data
 
 
 def _finding_counts() -> list[Column]:
-    """Aggregates over checked rows: `findings`, and one count named after each kind of finding."""
-    per_kind = [F.count_if(F.col("verdict") == kind).alias(kind) for kind in FINDING_LABELS]
-    return [F.count_if(is_finding("verdict")).alias("findings"), *per_kind]
+    """Aggregates over tallied rows: `findings`, and one count named after each kind of finding."""
+    per_kind = [combinations(F.col("verdict") == kind).alias(kind) for kind in FINDING_LABELS]
+    return [combinations(is_finding("verdict")).alias("findings"), *per_kind]
 
 
 def _sums(*names: str) -> list[Column]:

@@ -9,15 +9,18 @@ from enum import IntEnum
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.analysis.corrections import plan_corrections, save_corrections
 from tieout.analysis.diagnostics import flooded_folders
 from tieout.errors import InputError, RequestRefused
 from tieout.groups import DEFAULT_GROUPS, OrgGroups
 from tieout.jobs.audit import audit, guard_against_changes
 from tieout.jobs.diagnose import save_diagnostics
+from tieout.jobs.handover import EXPORTS, hand_over_exceptions, hand_over_reports
 from tieout.jobs.reconcile import GROUPS_AT_ONCE, reconcile_tables
+from tieout.jobs.repair import repair_and_check
 from tieout.jobs.stores import ExceptionStore, LinkStore, MasterStore
 from tieout.jobs.workbooks import WorkbookRun
-from tieout.notices import announce, log
+from tieout.notices import announce, log, notices_beside
 from tieout.operators.exceptions import merge_exceptions
 from tieout.plans.modes import Mode, RunRequest
 from tieout.plans.reconciliation import Reconciliation
@@ -25,8 +28,6 @@ from tieout.queries import catalog
 from tieout.rules import Rules
 from tieout.session import session_builder
 from tieout.sinks.reports import GroupReports, ReportSet
-from tieout.sinks.text import export_text
-from tieout.sinks.workbooks import export_workbooks
 from tieout.sources.directory import snapshot_directory, with_shared_exceptions
 from tieout.sources.tables import ExtractTables, read_groups, read_table
 from tieout.storage.scratch import scratch_space
@@ -67,7 +68,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     spark = session_builder().getOrCreate()
     try:
-        with scratch_space(spark):
+        with scratch_space(spark), notices_beside(getattr(options, "output", None)):
             return Status.OK if options.command(spark, options) else Status.FAILED
     except (InputError, RequestRefused) as refusal:
         log.error("%s", refusal)
@@ -95,6 +96,27 @@ def run_reconcile_workbooks(spark: SparkSession, options: Options) -> bool:
     return outcome.succeeded
 
 
+def run_repair(spark: SparkSession, options: Options) -> bool:
+    """Save legacy, markup and damaged extracts again as workbooks, and check the repaired copy."""
+    files, changed, groups = _workbook_inputs(spark, options, "mixed_workbooks")
+    effect, outcome = repair_and_check(files, groups, options.output, options.run_date, changed)
+    effect.groupBy("status_before", "status_after").count().show()
+    return outcome.succeeded
+
+
+def run_exceptions(spark: SparkSession, options: Options) -> bool:
+    """Hand over each delivery's merged exception list as a workbook and as text."""
+    hand_over_exceptions(_workbook_inputs(spark, options)[0], options.output)
+    return True
+
+
+def run_corrections(spark: SparkSession, options: Options) -> bool:
+    """Save the link changes that clear the findings, and the customers left to an analyst."""
+    plan = plan_corrections(Reconciliation.of(_extract_tables(spark, options)))
+    save_corrections(plan, options.output).groupBy("plan_action").count().show(truncate=False)
+    return True
+
+
 def run_diagnose(spark: SparkSession, options: Options) -> bool:
     """Show and save the diagnostics of a directory of workbooks, or of tables of extract rows."""
     if options.directory:
@@ -103,7 +125,7 @@ def run_diagnose(spark: SparkSession, options: Options) -> bool:
     else:
         tables = _extract_tables(spark, options)
         inputs = nullcontext((Reconciliation.of(tables), tables.folders))
-    with inputs as (check, folders):
+    with inputs as (check, folders, *_):
         saved = save_diagnostics(check, folders, options.output, options.run_date)
     for name, table in saved.items():
         print(name)
@@ -120,11 +142,9 @@ def run_audit(spark: SparkSession, options: Options) -> bool:
 
 
 def run_guard(spark: SparkSession, options: Options) -> bool:
-    """Fail if any file of a delivery was seen to change after it was read."""
+    """List the files that were seen to change after they were read, and fail if there are any."""
     files, looks = (read_table(spark, options.input, name) for name in ("workbooks", "file_stats"))
-    changed, failed_deliveries = guard_against_changes(files, looks)
-    changed.show(ROWS_SHOWN, truncate=False)
-    return failed_deliveries == 0
+    return guard_against_changes(files, looks).failures == 0
 
 
 def run_merge(spark: SparkSession, options: Options) -> bool:
@@ -151,8 +171,8 @@ def run_stream(spark: SparkSession, options: Options) -> bool:
 def run_query(spark: SparkSession, options: Options) -> bool:
     """Run one of the ready-made queries, and show its first rows or save all of them."""
     result = catalog()[options.name](spark, options.input)
-    if options.output:
-        result.write.parquet(options.output)
+    if options.result_folder:
+        result.write.parquet(options.result_folder)
     else:
         result.show(ROWS_SHOWN)
     return True
@@ -174,7 +194,7 @@ def _extract_tables(spark: SparkSession, options: Options) -> ExtractTables:
 
 
 def _workbook_inputs(
-    spark: SparkSession, options: Options
+    spark: SparkSession, options: Options, table: str = "workbooks"
 ) -> tuple[DataFrame, DataFrame | None, OrgGroups]:
     """The files, those that changed while they were read, and the grouping."""
     named_groups = OrgGroups.of(dict(options.groups)) if options.groups else None
@@ -183,18 +203,14 @@ def _workbook_inputs(
         if options.exception_file:
             files = with_shared_exceptions(files, options.exception_file)
         return files, changed, named_groups or DEFAULT_GROUPS
-    files = read_table(spark, options.input, "workbooks")
+    files = read_table(spark, options.input, table)
     return files, None, named_groups or read_groups(spark, options.input)
 
 
 def _hand_over(reports: ReportSet, options: Options) -> None:
-    place = options.output, options.run_date
-    if "text" in options.export:
-        expected = None if reports.by else OrgGroups.from_table(reports.summary)
-        path = export_text(reports.mismatch, reports.bill_to, *place, reports.by, expected)
-        log.info("The text export is in %s", path)
-    if "xlsx" in options.export:
-        log.info("The workbooks are in %s", export_workbooks(reports, *place))
+    exported = hand_over_reports(reports, options.output, options.run_date, options.export)
+    for form, path in exported.items():
+        log.info("The %s export is in %s", form, path)
     flooded = flooded_folders(reports.mismatch, reports.by)
     announce(flooded, "Folders whose order-block columns may still be exchanged")
     in_order = reports.summary.orderBy(*reports.by, "group_name", "group_pos")
@@ -228,9 +244,12 @@ def _parser() -> argparse.ArgumentParser:
             run_reconcile_workbooks,
             [_add_files, _add_grouping, _add_run, _add_salvage],
         ),
+        ("repair", run_repair, [_add_files, _add_grouping, _add_output]),
+        ("exceptions", run_exceptions, [_add_files, _add_grouping, _add_output]),
+        ("corrections", run_corrections, [_add_tables, _add_grouping, _add_output]),
         ("diagnose", run_diagnose, [_add_files, _add_grouping, _add_output]),
-        ("audit", run_audit, [_add_files, _add_grouping]),
-        ("guard", run_guard, [_add_tables]),
+        ("audit", run_audit, [_add_files, _add_grouping, _add_notices]),
+        ("guard", run_guard, [_add_tables, _add_notices]),
         ("merge", run_merge, [_add_tables, _add_state]),
         ("stream", run_stream, [_add_stream, _add_tables, _add_state]),
         ("query", run_query, [_add_query, _add_tables]),
@@ -275,12 +294,16 @@ def _add_output(parser: argparse.ArgumentParser) -> None:
     )
 
 
+def _add_notices(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="folder to save the lists under; default: the shared one")
+
+
 def _add_run(parser: argparse.ArgumentParser) -> None:
     _add_output(parser)
     parser.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.PAIRS)
     parser.add_argument("--folders", type=_folder_list, default=[], help="such as 3804,3801")
     parser.add_argument("--group", help="the group to run in mode one_pair")
-    parser.add_argument("--export", nargs="+", choices=["text", "xlsx"], default=[])
+    parser.add_argument("--export", nargs="+", choices=EXPORTS, default=[])
     parser.add_argument(
         "--skip-blank-tax-ids",
         action="store_true",
@@ -312,4 +335,6 @@ def _add_stream(parser: argparse.ArgumentParser) -> None:
 
 def _add_query(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("name", choices=sorted(catalog()), metavar="NAME", help="%(choices)s")
-    parser.add_argument("--output", help="a new folder to save the result in, as Parquet")
+    parser.add_argument(
+        "--output", dest="result_folder", help="a new folder to save the result in, as Parquet"
+    )

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from tieout.errors import InputError
 from tieout.functions.literals import literal
 
-# The grouping is configuration and travels inside query plans, so its size is checked on loading.
-MAX_FOLDERS = 10_000
 MEMBER_TYPE = "struct<group_name: string, group_pos: int, folder: string>"
 
 
@@ -41,10 +39,8 @@ class OrgGroups:
 
     @classmethod
     def from_table(cls, org_groups: DataFrame) -> "OrgGroups":
-        rows = org_groups.select(*Member._fields).take(MAX_FOLDERS + 1)
-        if len(rows) > MAX_FOLDERS:
-            raise InputError(f"The grouping lists more than {MAX_FOLDERS} organisations")
-        return cls(Member(*row) for row in rows)
+        """The grouping is configuration, a line per organisation, and so is held in memory."""
+        return cls(Member(*row) for row in org_groups.select(*Member._fields).collect())
 
     def folders_by_group(self) -> dict[str, list[str]]:
         """Each group's folders in order, with the groups sorted by name."""

@@ -37,5 +37,6 @@ def audit(files: DataFrame, groups: OrgGroups) -> FileCheck:
 def guard_against_changes(files: DataFrame, looks: DataFrame) -> FileCheck:
     """Find the files that changed after they were read. Each delivery with one is a failure."""
     changed = materialize(changed_files(files, looks))
+    announce(changed, "Files that changed after they were read")
     deliveries = changed.groupBy("delivery_id").agg(F.count("*").alias("changed_files"))
     return FileCheck(changed, announce(deliveries, "Failed deliveries, whose input has changed"))

@@ -1,6 +1,5 @@
 """The run over extract rows: check the requested groups and save a dated report for each."""
 
-from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -9,22 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.errors import RequestRefused
+from tieout.functions.literals import text_array
 from tieout.groups import OrgGroups
 from tieout.notices import log
 from tieout.operators.exceptions import merge_exceptions
+from tieout.operators.links import count_links, keyed_links, split_counted
+from tieout.operators.master import conform_files, master_files, survivors
 from tieout.plans.modes import Mode, RunRequest
-from tieout.plans.reconciliation import Reconciliation, clean_extracts
-from tieout.rules import DEFAULT_RULES, MASTER_VALUES, Rules
+from tieout.plans.reconciliation import Reconciliation
+from tieout.rules import DEFAULT_RULES, Rules
 from tieout.session import concurrently
 from tieout.sinks.reports import GroupReports, ReportSet, save_exceptions
 from tieout.sources.tables import ExtractTables
-from tieout.storage.scratch import scratch_space
+from tieout.storage.scratch import materialize, scratch_space
 
 GROUPS_AT_ONCE = 6
 
-# Gives the clean accounts and links of one group.
-GroupExtracts = Callable[[OrgGroups], list[DataFrame]]
-
 
 @dataclass
 class RunOutcome:
@@ -60,10 +59,11 @@ def reconcile_tables(
     rules: Rules = DEFAULT_RULES,
     groups_at_once: int = GROUPS_AT_ONCE,
 ) -> RunOutcome:
-    """Save the merged exception list, then check each group of the request and save its report.
+    """Save the merged exception list, then check the groups of the request and save their reports.
 
-    Each group is saved as soon as it is complete, so one that fails does not stop the others, and a
-    stopped run can simply be started again.
+    All groups are checked in one plan, so a further group costs only its writes. Each is committed
+    on its own, `groups_at_once` at a time, and a stopped run can simply be started again. If the
+    shared plan fails, every group is checked alone, so that one cannot stop the others.
 
     Raises `InputError` for a malformed table and `RequestRefused` if there is nothing to check.
     """
@@ -77,12 +77,16 @@ def reconcile_tables(
     )
     outcome = RunOutcome(without_master)
 
-    def run_group(extracts_of: GroupExtracts, name: str, folders: list[str]) -> None:
-        group = OrgGroups.of({name: folders})
+    def report_on(folders_by_group: dict[str, list[str]]) -> ReportSet:
+        groups = OrgGroups.of(folders_by_group)
+        accounts, links, figures = _clean_extracts(tables, groups)
+        check = Reconciliation(accounts, links, exceptions, rules=rules)
+        report = partial(_report_on, check, groups, without_master, reports.run_date)
+        return concurrently(spark, report, partial(reports.save_log, **figures))[0]
+
+    def save_group(shared: ReportSet | None, name: str) -> None:
         try:
-            with scratch_space(spark):
-                check = Reconciliation(*extracts_of(group), exceptions, rules=rules)
-                reports.save(name, _report_on(check, group, without_master, reports.run_date))
+            reports.save(name, (shared or report_on({name: jobs[name]})).of_group(name))
         except Exception as error:
             log.exception("Group %s failed", name)
             outcome.failed[name] = error
@@ -91,9 +95,13 @@ def reconcile_tables(
             outcome.saved.append(name)
 
     with scratch_space(spark):
-        extracts_of = _clean_together(tables, OrgGroups.of(jobs))
-        runs = [partial(run_group, extracts_of, *job) for job in jobs.items()]
-        concurrently(spark, *runs, at_most=groups_at_once)
+        try:
+            shared = report_on(jobs) if len(jobs) > 1 else None
+        except Exception:
+            log.exception("The groups cannot be checked together, so each is checked alone")
+            shared = None
+        saves = [partial(save_group, shared, name) for name in jobs]
+        concurrently(spark, *saves, at_most=groups_at_once)
     return outcome
 
 
@@ -115,24 +123,38 @@ def plan_groups(
     return dict(decided.jobs), decided.without_master
 
 
-def _clean_together(tables: ExtractTables, groups: OrgGroups) -> GroupExtracts:
-    """Clean all groups' rows in one pass, or leave it to each group if some cannot be read."""
-    try:
-        cleaned = clean_extracts(tables, MASTER_VALUES, groups)
-    except Exception:
-        log.exception("The groups cannot be read together, so each will read its own folders")
-        return partial(clean_extracts, tables, MASTER_VALUES)
-    return lambda group: [group.restrict(table) for table in cleaned]
+def _clean_extracts(
+    tables: ExtractTables, groups: OrgGroups
+) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+    """The grouped accounts and links, and from the same passes an account of what was repaired."""
+
+    def accounts_and_votes() -> tuple[DataFrame, DataFrame]:
+        rows = groups.restrict(tables.master_rows)
+        votes = materialize(master_files(rows).where(F.col("recency") == 1).drop("recency"))
+        return materialize(groups.assign(survivors(conform_files(rows, votes)))), votes
+
+    def counted_links() -> DataFrame:
+        counted = groups.assign(count_links(keyed_links(tables.link_rows)))
+        return materialize(counted.drop("group_pos"), ["link_role"])
+
+    (accounts, votes), counted = concurrently(tables.spark, accounts_and_votes, counted_links)
+    links, dropped = split_counted(counted)
+    return accounts, links, {"block_votes": votes, "dropped_links": dropped}
 
 
 def _report_on(
-    check: Reconciliation, group: OrgGroups, without_master: list[str], run_date: date
+    check: Reconciliation, groups: OrgGroups, without_master: list[str], run_date: date
 ) -> ReportSet:
-    """The reports of one group, with the whole exception list and a summary of its folders."""
-    (name,) = group.folders_by_group()
-    exceptions = check.exceptions.select(F.lit(name).alias("group_name"), "*")
+    """The reports of all groups, each with the whole exception list and a summary of its folders.
+
+    They are stored group by group, so that saving one group skips the pages of the others.
+    """
+    spark = check.accounts.sparkSession
+    names = F.explode(text_array(groups.folders_by_group())).alias("group_name")
     load_status = F.when(F.col("folder").isin(without_master), "no_master").otherwise("ok")
-    folders = group.table(exceptions.sparkSession).withColumns(
+    folders = groups.table(spark).withColumns(
         {"load_status": load_status, "group_is_partial": F.lit(False)}
     )
-    return ReportSet.of(*check.reports(), exceptions, folders, run_date)
+    lines = check.reports(partial(materialize, cluster_by=["group_name"]))
+    reports = ReportSet.of(*lines, check.exceptions.select(names, "*"), folders, run_date)
+    return reports._replace(summary=materialize(reports.summary))

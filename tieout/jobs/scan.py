@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tieout.functions.files import is_workbook_name
 from tieout.notices import announce
 from tieout.operators.manifest import FILE_COLUMNS
-from tieout.sources.salvage import LOST_CELL
 from tieout.sources.workbooks import decode_files, is_leading_record, is_readable, spread_files
 from tieout.storage.scratch import materialize
 
@@ -24,22 +23,16 @@ def scan_workbooks(files: DataFrame) -> DataFrame:
 def recover_workbooks(files: DataFrame) -> DataFrame:
     """The rows that can still be got out of the unreadable workbooks, header included.
 
-    `recovery` is `whole` for a row with all its cells, `partial` for one in which some are lost and
-    show as U+FFFD, and `none` for the single empty row 0 of a file that yields nothing. Rows after
-    a cut are gone without trace, so a salvaged extract should still be exported again.
+    `recovery` is `whole` for a file whose first sheet is known to be complete. It is `partial` where
+    rows may be missing, cells are lost and show as U+FFFD, or it may be another sheet; `error` says
+    which. A file that yields nothing has `none`, on a single empty row 0.
     """
-    decoded = decode_files(_workbooks(files), salvage_damaged=True)
+    decoded = decode_files(_workbooks(files), salvage_damaged=True, with_data=F.lit(False))
     damaged = materialize(decoded.where(~is_readable()))
-    outcomes = damaged.where(is_leading_record()).select(*FILE_COLUMNS, "file_format", "data_rows")
+    described = [*FILE_COLUMNS, "file_format", "recovery", "error"]
+    outcomes = damaged.where(is_leading_record()).select(*described, "data_rows")
     announce(outcomes, "Damaged workbooks, with the data rows salvaged from each")
-    recovery = (
-        F.when(F.size("cells") == 0, "none")
-        .when(F.array_contains("cells", LOST_CELL), "partial")
-        .otherwise("whole")
-    )
-    return damaged.select(
-        *FILE_COLUMNS, "file_format", "row_ord", "cells", recovery.alias("recovery")
-    )
+    return damaged.select(*described, "row_ord", "cells")
 
 
 def _workbooks(files: DataFrame) -> DataFrame:

@@ -5,18 +5,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.notices import log
 from tieout.operators.manifest import FOLDER_KEY
 from tieout.plans.deliveries import Deliveries
 from tieout.rules import MASTER_KIND
 from tieout.session import concurrently
-from tieout.storage.folders import OwnFolder
+from tieout.storage.folders import Folder, OwnFolder
+from tieout.storage.scratch import write_table
+
+LABEL = "staging"
 
 
 class Staging:
     """The staged `master` and `links` of one run, in a folder of their own under `parent_dir`.
 
     Every run starts in a new, empty folder, so nothing that a stopped run left behind is ever read.
-    Used in a `with` block, the folder is removed at the end, whether or not the run failed.
+    Such `leftovers` are named in the log but not removed, since they may be another run's. Used in
+    a `with` block, the run's own folder is removed at the end, whether or not the run failed.
     """
 
     master: DataFrame
@@ -24,7 +29,12 @@ class Staging:
 
     def __init__(self, spark: SparkSession, parent_dir: str):
         self.spark = spark
-        self._folder = OwnFolder(spark, parent_dir, "staging")
+        parent = Folder(spark, parent_dir)
+        earlier = [name for name in parent.names() if name.startswith(f"{LABEL}-")]
+        self.leftovers = [(parent / name).path for name in earlier]
+        for leftover in self.leftovers:
+            log.warning("Disregarding the staging tables that another run has left: %s", leftover)
+        self._folder = OwnFolder(spark, parent_dir, LABEL)
 
     def __enter__(self) -> "Staging":
         return self
@@ -47,6 +57,10 @@ class Staging:
         )
         return self
 
+    def keep(self, name: str, rows: DataFrame) -> DataFrame:
+        """Stage some other table of the run."""
+        return write_table(rows, f"{self.path}/{name}")
+
     def contents(self) -> DataFrame:
         """Per delivery, folder and kind, the staged rows and their distinct customers."""
         master = self.master.select(*FOLDER_KEY, F.lit(MASTER_KIND).alias("kind"), "customer")

@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 
 from tieout.groups import OrgGroups
 from tieout.jobs.staging import Staging
-from tieout.notices import announce
+from tieout.notices import announce, notices_beside
 from tieout.operators.manifest import FOLDER_KEY, inventory
 from tieout.operators.master import survivors
 from tieout.operators.skew import Many, balanced_join
 from tieout.plans.deliveries import BY_DELIVERY, FAILED, SALVAGED, Deliveries
+from tieout.plans.events import run_events
 from tieout.plans.modes import RunRequest, job_folders
 from tieout.plans.reconciliation import Reconciliation
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.session import concurrently
-from tieout.sinks.reports import DeliveryReports, ReportSet, save_exceptions
-from tieout.storage.scratch import materialize, scratch_space, shared_folder
+from tieout.sinks.reports import DeliveryReports, ReportSet, summarize
+from tieout.storage.scratch import materialize, new_output_folder, scratch_space
 
 
 class CheckedDeliveries(NamedTuple):
@@ -30,6 +31,7 @@ class CheckedDeliveries(NamedTuple):
 
     reports: ReportSet
     exceptions: DataFrame
+    events: DataFrame
     failed_folders: int
     refused_deliveries: int
 
@@ -38,6 +40,14 @@ class CheckedDeliveries(NamedTuple):
         return not (self.failed_folders or self.refused_deliveries)
 
 
+class Staged(NamedTuple):
+    """The check of the staged extracts, the folders to report on, and the load behind both."""
+
+    check: Reconciliation
+    folders: DataFrame
+    deliveries: Deliveries
+
+
 @dataclass(frozen=True)
 class WorkbookRun:
     """The check of all deliveries in a table of `files`.
@@ -56,50 +66,66 @@ class WorkbookRun:
     salvage: bool = False
 
     def save(self, output_dir: str) -> CheckedDeliveries:
-        """Check, save the exception lists and then the reports, and return them as saved."""
+        """Save the exception lists, then the reports with the run's log, and return them as saved."""
         spark = self.files.sparkSession
         store = DeliveryReports(spark, output_dir, self.run_date)
-        with scratch_space(spark):
-            checked = self.check()
-            exceptions = save_exceptions(checked.exceptions, output_dir)
-            store.save(checked.reports)
-        return checked._replace(reports=store.read_last_run(), exceptions=exceptions)
-
-    def check(self) -> CheckedDeliveries:
-        """Work out the reports without saving them."""
-        with self.staged() as (check, folders):
+        with scratch_space(spark), notices_beside(output_dir):
+            checked = self.check(store)
+            store.save(checked.reports, checked.events)
+        return checked._replace(reports=store.read_last_run(), events=store.read_last_log())
+
+    def check(self, store: DeliveryReports | None = None) -> CheckedDeliveries:
+        """Work out the reports without saving them. A `store` gets the exception lists at once."""
+        with self.staged(store and store.output_dir) as (check, folders, deliveries):
             failed = folders.where(F.col("load_status") == FAILED).select(*FOLDER_KEY, "group_name")
             refused = self._decided.where(F.size("jobs") == 0).drop("present", "jobs")
-            lines, *setbacks = concurrently(
+            exceptions = check.exceptions
+            lines, _, *outcome = concurrently(
                 self.files.sparkSession,
                 check.reports,
+                deliveries.decoded.announce_problems,
+                lambda: store.save_exceptions(exceptions, self.files) if store else exceptions,
+                lambda: materialize(run_events(deliveries, folders)),
                 partial(announce, failed, "Failed folders, whose groups are reported in part"),
                 partial(announce, refused, f"Deliveries for which '{self.request}' is refused"),
             )
-        listed = _per_group(check.exceptions, self._decided)
+        listed = _per_group(exceptions, folders)
         reports = ReportSet.of(*lines, listed, folders, self.run_date, BY_DELIVERY)
-        return CheckedDeliveries(reports, check.exceptions, *setbacks)
+        return CheckedDeliveries(reports, *outcome)
+
+    def summary(self) -> DataFrame:
+        """The summary that the reports would have, counted without forming their lines."""
+        with self.staged() as (check, folders, deliveries):
+            deliveries.decoded.announce_problems()
+            counts = check.findings_per_folder(), check.candidates_per_folder()
+            return materialize(summarize(folders, *counts, self.run_date, BY_DELIVERY))
 
     @contextmanager
-    def staged(self) -> Iterator[tuple[Reconciliation, DataFrame]]:
-        """Decode and stage the workbooks, and yield their check and the folders to report on.
+    def staged(self, output_dir: str | None = None) -> Iterator[Staged]:
+        """Decode the workbooks, and stage the surviving records and distinct links for the check.
 
-        The staging tables that the check reads are removed when the block ends.
+        The staging tables lie under `output_dir`, if there is one, until the block ends.
         """
         spark = self.files.sparkSession
         wanted = self.request.wanted_groups(self.groups)
         deliveries = Deliveries.load(self.files, wanted, changed=self.changed, salvage=self.salvage)
-        planned = _planned_folders(self._decided, deliveries.status)
-        with Staging(spark, shared_folder(spark)) as staging:
-            _, exceptions, folders = concurrently(
-                spark,
-                partial(staging.fill, deliveries),
-                lambda: materialize(deliveries.decoded.exceptions()),
-                partial(materialize, planned),
-            )
-            accounts = materialize(_grouped(survivors(staging.master, BY_DELIVERY), folders))
-            links = _grouped(staging.links, folders).drop("group_pos")
-            yield Reconciliation(accounts, links, exceptions, BY_DELIVERY, self.rules), folders
+        exceptions, folders = concurrently(
+            spark,
+            lambda: materialize(deliveries.decoded.exceptions()),
+            lambda: materialize(_planned_folders(self._decided, deliveries.status)),
+        )
+        with Staging(spark, output_dir or new_output_folder(spark, "extracts")) as staging:
+
+            def accounts() -> DataFrame:
+                records = survivors(deliveries.master, BY_DELIVERY)
+                return staging.keep("accounts", _grouped(records, folders))
+
+            def links() -> DataFrame:
+                return staging.keep("links", _grouped(deliveries.links, folders).drop("group_pos"))
+
+            extracts = concurrently(spark, accounts, links)
+            check = Reconciliation(*extracts, exceptions, BY_DELIVERY, self.rules)
+            yield Staged(check, folders, deliveries)
 
     @cached_property
     def _decided(self) -> DataFrame:
@@ -141,8 +167,8 @@ def _grouped(rows: DataFrame, folders: DataFrame) -> DataFrame:
     return balanced_join([Many(rows, ["customer"]), places], FOLDER_KEY)
 
 
-def _per_group(exceptions: DataFrame, decided: DataFrame) -> DataFrame:
+def _per_group(exceptions: DataFrame, folders: DataFrame) -> DataFrame:
     """A delivery's whole exception list once for each of its groups."""
-    groups = decided.select(*BY_DELIVERY, F.col("jobs.job_name").alias("group_names"))
+    groups = folders.groupBy(*BY_DELIVERY).agg(F.collect_set("group_name").alias("group_names"))
     listed = balanced_join([Many(exceptions, ["customer"]), groups], BY_DELIVERY)
     return listed.withColumn("group_name", F.explode("group_names")).drop("group_names")

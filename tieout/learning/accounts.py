@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.blocks import has_bill_to_code
 from tieout.functions.text import code, has_russian_letter
-from tieout.learning.classifier import magnitude, trait, with_probabilities
-from tieout.notices import log
+from tieout.learning.classifier import announce_quality, magnitude, trait, with_probabilities
 from tieout.operators.bill_to import with_repaired_tax_id
 from tieout.operators.exceptions import only_excepted
 from tieout.operators.links import is_self_link
@@ -31,7 +30,7 @@ def exception_likelihood(check: Reconciliation) -> DataFrame:
     outcomes = [
         trait(name, F.bool_and(name)) for name in ("roles_agree", "tax_agrees", "self_billed")
     ]
-    judged = check.check(check.accounts).groupBy(ACCOUNT)
+    judged = check.tally(check.accounts).groupBy(ACCOUNT)
     verdicts = judged.agg(F.array_compact(F.array(*findings, *outcomes)).alias("verdict_traits"))
     excepted = only_excepted(check.accounts, check.exceptions).select(*ACCOUNT, "effective_so")
 
@@ -97,5 +96,5 @@ def _score(accounts: DataFrame, label: str, truth: Column, traits: Column) -> Da
     scored = with_probabilities(examples, ACCOUNT, label, traits)
     score = F.coalesce(F.try_element_at("probabilities", F.lit(True)), F.lit(0.0)).alias("score")
     scores = materialize(scored.select("folder", "customer", label, "held_out", score))
-    log.info("Held-out area under the ROC curve for %s: %s", label, held_out_auc(scores, label))
+    announce_quality(scores.sparkSession, label, "area_under_roc", held_out_auc(scores, label))
     return scores

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.literals import literal
+from tieout.notices import announce
 from tieout.storage.scratch import checkpoint
 
 # Traits are hashed, so the model has this fixed size however many different ones there are.
@@ -71,3 +72,10 @@ def with_probabilities(
     return model.transform(encoded).select(
         *kept, F.map_from_arrays(labels, shares).alias("probabilities")
     )
+
+
+def announce_quality(spark: SparkSession, label: str, measure: str, value: float | None) -> None:
+    """Save and log how well a model does on the held-out examples."""
+    figures = [F.lit(label), F.lit(measure), F.lit(value).cast("double")]
+    row = spark.range(1, numPartitions=1).select(figures).toDF("label", "measure", "value")
+    announce(row, "Held-out quality figures")

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.literals import text_array
 from tieout.functions.text import cell_text, stripped
-from tieout.learning.classifier import trait, with_probabilities
-from tieout.notices import log
+from tieout.learning.classifier import announce_quality, trait, with_probabilities
 from tieout.operators.computed import with_computed
 from tieout.operators.skew import Many, balanced_join
 from tieout.rules import MASTER_KIND
@@ -53,7 +52,7 @@ def suggest_fields(rows: DataFrame, layouts: DataFrame) -> DataFrame:
         .withColumn("predicted_field", predicted)
         .drop("probabilities")
     )
-    log.info("Held-out accuracy of the suggested fields: %s", held_out_accuracy(predictions))
+    announce_quality(rows.sparkSession, "mapped_field", "accuracy", held_out_accuracy(predictions))
     return predictions
 
 

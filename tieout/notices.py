@@ -1,38 +1,49 @@
 """Telling the operator about input that was rejected, skipped or unreadable."""
 
 import logging
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Row
 
-from tieout.storage.scratch import new_output_folder
+from tieout.storage.folders import OwnFolder
+from tieout.storage.scratch import shared_folder, write_table
 
 log = logging.getLogger("tieout")
 
-ROWS_IN_WARNING = 10
-ROWS_IN_LOG = 1_000
+EXAMPLES_IN_LOG = 10
+
+_notice_folder: ContextVar[str | None] = ContextVar("notice_folder", default=None)
+
+
+@contextmanager
+def notices_beside(output_dir: str | None) -> Iterator[None]:
+    """Save what is announced inside the block under `<output_dir>/notices`."""
+    token = _notice_folder.set(output_dir and f"{output_dir}/notices")
+    try:
+        yield
+    finally:
+        _notice_folder.reset(token)
 
 
 def announce(problems: DataFrame, headline: str) -> int:
-    """Report every row of `problems` and return how many there are.
+    """Save all rows of `problems` as a Parquet table, and return how many there are.
 
-    A short list goes to the log: its first rows as a warning and the rest at level INFO. A list too
-    long for that is written to a table in the shared folder, which the warning names.
+    A warning gives their number, the table's path and some examples. The table lies beside the
+    output of the running job, or in the shared folder if it has none. Without rows nothing is left.
     """
-    rows = problems.take(ROWS_IN_LOG + 1)
-    if not rows:
-        return 0
-    examples = _as_lines(rows[:ROWS_IN_WARNING])
-    if len(rows) <= ROWS_IN_LOG:
-        log.warning("%s: %d\n%s", headline, len(rows), examples)
-        if rows[ROWS_IN_WARNING:]:
-            log.info("%s, continued:\n%s", headline, _as_lines(rows[ROWS_IN_WARNING:]))
-        return len(rows)
-
     spark = problems.sparkSession
-    path = new_output_folder(spark, "notice")
-    problems.write.parquet(path)
-    total = spark.read.parquet(path).count()
-    log.warning("%s: %d, all listed in %s\n%s", headline, total, path, examples)
+    label = "-".join(re.findall("[a-z0-9]+", headline.lower())[:8])
+    folder = OwnFolder(spark, _notice_folder.get() or f"{shared_folder(spark)}/notices", label)
+    saved = write_table(problems, folder.path)
+    examples = saved.limit(EXAMPLES_IN_LOG).coalesce(1).collect()
+    if not examples:
+        folder.remove()
+        return 0
+    total = len(examples) if len(examples) < EXAMPLES_IN_LOG else saved.count()
+    log.warning("%s: %d, all listed in %s\n%s", headline, total, folder.path, _as_lines(examples))
     return total
 
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tieout.functions.blocks import has_bill_to_code
 from tieout.functions.identifiers import repaired
+from tieout.functions.literals import text_array
 from tieout.functions.text import column_function, stripped
 from tieout.operators.computed import with_computed
+from tieout.operators.numbering import number_rows, total_before
 from tieout.operators.skew import Many, balanced_join
 from tieout.operators.verdicts import CLEAN
 from tieout.rules import DEFAULT_RULES, SHIP_TO, Rules
@@ -51,18 +53,37 @@ def bill_to_pool(accounts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return bill_tos.withColumn("status", bill_to_status("block2"))
 
 
-def match_candidates(ship_tos: DataFrame, pool: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per ship-to and bill-to of the same folder and tax ID; the latter is prefixed `bp_`.
+def rank_candidates(pool: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The pool with its values prefixed `bp_`, and a `place` that counts up within each tax ID.
 
-    The report has to list every such pair. A chain's tax ID, or the blank one, can be frequent on
-    both sides, so both are sliced and the pairs are spread over many tasks.
+    Active accounts come first, then blocked ones, then those with a block error.
+    """
+    values = [F.col(value).alias(f"bp_{value}") for value in CANDIDATE_VALUES]
+    rank = F.array_position(text_array(STATUSES), F.col("bp_status"))
+    candidates = pool.select("tax_repaired", "folder", *by, *values)
+    return number_rows(candidates, [*by, "folder"], ["tax_repaired", rank, "bp_customer"], "place")
+
+
+def match_candidates(ship_tos: DataFrame, ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per ship-to and candidate of the same folder and tax ID, with its `line_no`.
+
+    A folder's lines go by tax ID as it is shown, ship-to, and the order of `rank_candidates`. The
+    numbers are settled before any pair is formed: a ship-to's lines start after the candidates of
+    all ship-tos before it. So the pairs are formed once and never sorted.
+
+    The report has to list every pair. A chain's tax ID, or the blank one, can be frequent on both
+    sides, so both are sliced and the pairs are spread over many tasks.
     """
     keys = ["tax_repaired", "folder", *by]
-    candidates = pool.select(
-        *keys, *(F.col(value).alias(f"bp_{value}") for value in CANDIDATE_VALUES)
+    offers = ranked.groupBy(keys).agg(
+        F.count("*").alias("candidates"), F.min("place").alias("first_place")
     )
     seekers = with_repaired_tax_id(ship_tos)
-    return balanced_join([Many(seekers, ["customer"]), Many(candidates, ["bp_customer"])], keys)
+    served = balanced_join([Many(seekers, ["customer"]), offers], keys)
+    queued = total_before(served, [*by, "folder"], ["tax_id", "customer"], "candidates", "earlier")
+    sides = [Many(queued, ["customer"], counted_on=seekers), Many(ranked, ["bp_customer"])]
+    line_no = F.col("earlier") + F.col("place") - F.col("first_place") + 1
+    return balanced_join(sides, keys).withColumn("line_no", line_no)
 
 
 def count_per_tax_id(ship_tos: DataFrame, pool: DataFrame, by: Sequence[str] = ()) -> DataFrame:

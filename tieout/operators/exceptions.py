@@ -29,21 +29,26 @@ def last_exceptions(
     """One row per organisation and customer, with the comment of the last row that names them.
 
     Files are read in the order of their `source_folder`. The top-level file has none and comes
-    last, so it overrides the organisations' own lists, even with a blank comment.
+    last, so it overrides the organisations' own lists, even with a blank comment. The struct
+    `reading_order` sorts the winning rows as they were read.
     """
     folder = F.col("source_folder")
     reading_order = F.struct(folder.isNull().alias("is_top_level"), folder, *row_order)
     return (
         keyed.where(names_a_customer())
         .groupBy("customer", "so", *by)
-        .agg(F.max_by("comment_om", reading_order).alias("comment_om"))
-        .select(*by, *EXCEPTION_COLUMNS)
+        .agg(
+            F.max_by("comment_om", reading_order).alias("comment_om"),
+            F.max(reading_order).alias("reading_order"),
+        )
+        .select(*by, *EXCEPTION_COLUMNS, "reading_order")
     )
 
 
 def merge_exceptions(exception_rows: DataFrame) -> DataFrame:
     """The one exception list that the raw rows of all exception files amount to."""
-    return last_exceptions(keyed_exceptions(exception_rows.withColumnRenamed("kunnr", "customer")))
+    keyed = keyed_exceptions(exception_rows.withColumnRenamed("kunnr", "customer"))
+    return last_exceptions(keyed).drop("reading_order")
 
 
 def with_effective_so(customers: DataFrame) -> DataFrame:

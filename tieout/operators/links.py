@@ -42,6 +42,18 @@ def distinct_links(keyed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return keyed.where(has_both_keys()).select(*by, *LINK_COLUMNS).distinct()
 
 
+def count_links(keyed: DataFrame) -> DataFrame:
+    """Each link once with its `occurrences`, and one blank link per list for the invalid rows."""
+    return pool_invalid(keyed).groupBy(*LINK_COLUMNS).agg(F.count("*").alias("occurrences"))
+
+
+def split_counted(counted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct links in `count_links`, and the `rows_dropped` per folder and role."""
+    is_valid = F.col("customer") != ""
+    dropped = counted.where(~is_valid).withColumnRenamed("occurrences", "rows_dropped")
+    return counted.where(is_valid).drop("occurrences"), dropped.drop("customer", "partner")
+
+
 def link_rejects(keyed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per folder and role, the rows read and how many of them lack a key."""
     return keyed.groupBy(*by, "folder", "link_role").agg(

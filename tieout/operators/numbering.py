@@ -1,4 +1,10 @@
-"""Consecutive row numbers within groups of any size."""
+"""Row numbers and running totals within groups of any size.
+
+A window would sort each group in a single task, and one organisation can hold a third of all rows.
+Instead the rows are range-sorted over all tasks and counted locally, and each task's stretch of a
+group is shifted by the stretches before it. `order` must tell the rows of a group apart, and
+`within` must not hold nulls.
+"""
 
 from collections.abc import Sequence
 
@@ -10,28 +16,22 @@ from tieout.storage.scratch import checkpoint
 
 
 def number_rows(
-    rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], name: str
+    rows: DataFrame,
+    within: Sequence[str],
+    order: Sequence[Column | str],
+    name: str,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add the column `name`, which counts from 1 within each group in the given order.
 
-    A `row_number` window would sort each group in a single task, and one organisation can hold a
-    third of all rows. Instead the rows are range-sorted over all tasks and numbered locally, and
-    each task's stretch of a group is shifted by the length of the stretches before it.
-
-    `order` must tell the rows of a group apart, and `within` must not hold nulls. The result is
-    sorted by `within` and the new number.
+    The result is sorted by `within` and the new number, over `partitions` tasks or as many as its
+    size calls for.
     """
-    placed = checkpoint(
-        rows.orderBy(*within, *order).withColumns(
-            {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
-    )
-    stretch = ["_part", *within]
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_part"))
+    placed, stretch = _placed(rows, [*within, *order], partitions), ["_part", *within]
     shifts = (
         placed.groupBy(stretch)
-        .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last_place"))
-        .select(*stretch, (rows_so_far - F.col("_last_place")).alias("_shift"))
+        .agg(F.count("*").alias("_total"), F.max("_place").alias("_last_place"))
+        .select(*stretch, (_total_so_far(within) - F.col("_last_place")).alias("_shift"))
     )
     numbered = [*rows.columns, (F.col("_place") + F.col("_shift")).alias(name)]
 
@@ -39,3 +39,31 @@ def number_rows(
     if few_shifts is None:
         return placed.join(shifts, stretch).select(numbered).orderBy(*within, name)
     return placed.join(few_shifts, stretch).select(numbered)
+
+
+def total_before(
+    rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], amount: str, name: str
+) -> DataFrame:
+    """Add the column `name`: the sum of `amount` over the earlier rows of the group."""
+    placed, stretch = _placed(rows, [*within, *order]), ["_part", *within]
+    shifts = (
+        placed.groupBy(stretch)
+        .agg(F.sum(amount).alias("_total"))
+        .select(*stretch, (_total_so_far(within) - F.col("_total")).alias("_shift"))
+    )
+    local = F.sum(amount).over(Window.partitionBy(stretch).orderBy("_place")) - F.col(amount)
+    return placed.join(shifts, stretch).select(*rows.columns, (local + F.col("_shift")).alias(name))
+
+
+def _placed(rows: DataFrame, order: list[Column | str], partitions: int | None = None) -> DataFrame:
+    """The sorted rows, each with the `_part` that holds it and a `_place` that ascends by one."""
+    if partitions is None:
+        ordered = rows.orderBy(order)
+    else:
+        ordered = rows.repartitionByRange(partitions, *order).sortWithinPartitions(order)
+    places = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return checkpoint(ordered.withColumns(places))
+
+
+def _total_so_far(within: Sequence[str]) -> Column:
+    return F.sum("_total").over(Window.partitionBy(*within).orderBy("_part"))

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.text import or_blank, partner_text, stripped
 from tieout.operators.computed import mapped
-from tieout.operators.links import is_self_link
+from tieout.operators.links import count_per_role, is_self_link
 from tieout.operators.master import only_numbered
 from tieout.operators.skew import Many, balanced_join
 from tieout.rules import ROLES
@@ -92,6 +92,54 @@ def attach_partners(
     return mapped(balanced_join([customers, *sides], owner, "left"), text_columns, or_blank)
 
 
+def attach_weighted(
+    customers: DataFrame,
+    links: DataFrame,
+    lookup: DataFrame,
+    by: Sequence[str] = (),
+    smallest: bool = False,
+) -> DataFrame:
+    """Rows of `attach_partners` that stand for all of them, each for as many `combinations`.
+
+    A verdict depends only on the customer, its BP and whether the roles agree, and of all
+    combinations with one BP at most one agrees. So two rows per BP link are enough, however many
+    partners the other roles have. The row that disagrees is the `smallest` of its kind if asked.
+    """
+    owner = ["customer", "folder", *by]
+    bp_links = (
+        links.groupBy(*owner, "group_name", F.col("partner").alias("bp"))
+        .agg(F.count("*").alias("bp_roles"), F.bool_or(F.col("link_role") == "BP").alias("is_bp"))
+        .where("is_bp")
+    )
+    counted_on = links.where(F.col("link_role") == "BP").withColumnRenamed("partner", "bp")
+    described = with_partner_values(
+        Many(bp_links, ["customer"], counted_on), "bp", lookup, ["group_name", *by]
+    ).drop("group_name", "is_bp")
+    sides = [
+        customers.join(_other_roles(links, owner, smallest), owner, "left"),
+        Many(described, ["bp"], counted_on),
+    ]
+    texts = [*role_columns("BP"), "py", "zy"]
+    attached = mapped(balanced_join(sides, owner, "left"), texts, or_blank)
+
+    bp, py, zy = map(F.col, PARTNER_KEYS)
+    n_py, n_zy = (F.greatest(count, F.lit(1)) for count in ("py_count", "zy_count"))
+    first_agrees = (py == bp) & (zy == bp)
+    n_agreeing = (first_agrees | F.col("bp_roles").eqNullSafe(len(ROLES))).cast("bigint")
+    agreeing = F.struct(bp.alias("py"), bp.alias("zy"), n_agreeing.alias("combinations"))
+    disagreeing = F.struct(
+        F.when(first_agrees & (n_zy == 1), F.col("next_py")).otherwise(py).alias("py"),
+        F.when(first_agrees & (n_zy > 1), F.col("next_zy")).otherwise(zy).alias("zy"),
+        (n_py * n_zy - n_agreeing).alias("combinations"),
+    )
+    return (
+        attached.withColumn("kinds", F.array(agreeing, disagreeing))
+        .drop("py", "zy", "next_py", "next_zy", "bp_roles", "bp_count", "py_count", "zy_count")
+        .selectExpr("* EXCEPT (kinds)", "inline(kinds)")
+        .where(F.col("combinations") > 0)
+    )
+
+
 def attach_self(
     customers: DataFrame, links: DataFrame, lookup: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -106,3 +154,23 @@ def attach_self(
     )
     described = with_partner_values(own_partners, "bp", lookup, ["group_name", *by])
     return customers.join(described, owner)
+
+
+def _other_roles(links: DataFrame, owner: list[str], smallest: bool) -> DataFrame:
+    """Per owner: its link counts, its smallest `py` and `zy`, and a `next_py` and `next_zy`.
+
+    These differ from the smallest where a role has several. They are the largest, which costs
+    nothing, unless the second `smallest` is asked for.
+    """
+
+    def partner(role: str) -> Column:
+        return F.when(F.col("link_role") == role.upper(), F.col("partner"))
+
+    firsts = count_per_role("count") + [F.min(partner(role)).alias(role) for role in ("py", "zy")]
+    nexts = [F.max(partner(role)).alias(f"next_{role}") for role in ("py", "zy")]
+    if not smallest:
+        return links.groupBy(owner).agg(*firsts, *nexts)
+    # Spark keeps only the first rows of each group in every task before it shuffles them.
+    place = F.row_number().over(Window.partitionBy(*owner, "link_role").orderBy("partner"))
+    first_two = links.withColumn("place", place).where(F.col("place") <= 2)
+    return links.groupBy(owner).agg(*firsts).join(first_two.groupBy(owner).agg(*nexts), owner)

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from tieout.functions.identifiers import repairs_to_blank
 from tieout.functions.literals import text_array
 from tieout.functions.text import report_text, stripped, true_or_false
-from tieout.operators.bill_to import STATUSES
 from tieout.operators.computed import mapped
 from tieout.operators.numbering import number_rows
 from tieout.operators.partners import PARTNER_KEYS
 from tieout.operators.verdicts import FINDING_LABELS, finding_label
 from tieout.rules import SHIP_TO
+from tieout.session import shuffle_partitions
 
 LINE_KEY = ("group_name", "folder", "line_no")
+# One task writes at most this many consecutive lines of a bill-to sheet.
+LINES_PER_RUN = 2**20
 
 
 @dataclass(frozen=True)
@@ -107,7 +109,10 @@ def mismatch_lines(findings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     by_wording = text_array(sorted(FINDING_LABELS, key=FINDING_LABELS.get))
     ranked = findings.withColumn("rank", F.array_position(by_wording, F.col("verdict")))
-    numbered = number_rows(ranked, [*by, "folder"], ["rank", "customer", *PARTNER_KEYS], "line_no")
+    # The lines are written as they are sorted here, and many runs make many files however short.
+    partitions = shuffle_partitions(findings.sparkSession) if by else None
+    sheet, order = [*by, "group_name", "folder"], ["rank", "customer", *PARTNER_KEYS]
+    numbered = number_rows(ranked, sheet, order, "line_no", partitions)
 
     worded = {
         "cust_type": F.col("cust_type"),
@@ -128,9 +133,12 @@ def mismatch_lines(findings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def bill_to_lines(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The bill-to report for the rows of `match_candidates`, a ship-to's best candidate first."""
-    rows = matches.withColumn("rank", F.array_position(text_array(STATUSES), F.col("bp_status")))
-    order = ["tax_id", "customer", "rank", "bp_customer"]
+    """The bill-to report for the rows of `match_candidates`, gathered in runs of lines to write.
+
+    The runs follow from the line numbers. A sort would have to form the pairs twice, to sample them.
+    """
+    run = F.ceil(F.col("line_no") / LINES_PER_RUN)
+    spread = [shuffle_partitions(matches.sparkSession), *by, "group_name"] if by else ["folder"]
     constant_for_ship_tos = {
         "so": F.col("folder"),
         "cust_type": F.lit(SHIP_TO),
@@ -138,9 +146,9 @@ def bill_to_lines(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "check_self": true_or_false(F.lit(True)),
     }
     return (
-        number_rows(rows, [*by, "folder"], order, "line_no")
-        .withColumns(constant_for_ship_tos)
+        matches.withColumns(constant_for_ship_tos)
         .select(*by, *LINE_KEY, *BILL_TO_REPORT.headers)
+        .repartition(*spread, run)
     )
 
 

@@ -23,16 +23,20 @@ from tieout.rules import EXCEPTION_KIND, MASTER_COLUMNS, MASTER_KIND, ROLES
 def master_sheet_rows(rows: DataFrame, layouts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The rows of the usable master sheets in the master schema, with their blocks put right."""
     sheets = _usable(layouts, MASTER_KIND)
-    blocks = {"block1": F.col("first_column"), "block2": F.col("second_column")}
-    block_cells = _pick_cells(rows, sheets.where(F.col("layout") == "pair"), blocks)
-    votes = vote_on_block_order(block_cells, ["sheet_id"], *blocks)
+    votes = block_votes(rows, layouts)
     voted = sheets.join(votes.where("swapped").select("sheet_id", "swapped"), "sheet_id", "left")
 
-    cells = _pick_cells(rows, voted, _mapped(MASTER_ALIASES) | blocks, [*keep, "swapped"])
+    cells = _pick_cells(rows, voted, _mapped(MASTER_ALIASES) | _blocks(), [*keep, "swapped"])
     fields = conformed_columns({field: field for field in MASTER_COLUMNS})
     return cells.select(*keep, "sheet_id", "row_ord", *fields)
 
 
+def block_votes(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The `vote_on_block_order` of each usable master sheet that has both block columns."""
+    sheets = _usable(layouts, MASTER_KIND).where(F.col("layout") == "pair")
+    return vote_on_block_order(_pick_cells(rows, sheets, _blocks()), ["sheet_id"], *_blocks())
+
+
 def link_sheet_rows(rows: DataFrame, layouts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The rows of the usable link sheets with their `link_role` and keys, which may be blank."""
     sheets = _usable(layouts, *ROLES).withColumnRenamed("kind", "link_role")
@@ -67,6 +71,10 @@ def _usable(layouts: DataFrame, *kinds: str) -> DataFrame:
     return layouts.where(F.col("kind").isin(*kinds) & (F.col("sheet_status") == SHEET_OK))
 
 
+def _blocks() -> dict[str, Column]:
+    return {"block1": F.col("first_column"), "block2": F.col("second_column")}
+
+
 def _mapped(fields: Sequence[str]) -> dict[str, Column]:
     return {field: F.col("columns")[field] for field in fields}
 

@@ -76,6 +76,12 @@ def is_finding(verdict: Column) -> Column:
     return verdict != CLEAN
 
 
+def combinations(condition: Column | None = None) -> Column:
+    """Aggregate: how many combinations the weighted rows stand for that meet the condition."""
+    weight = F.col("combinations")
+    return F.sum(weight if condition is None else F.when(condition, weight).otherwise(0))
+
+
 @column_function
 def finding_label(verdict: Column) -> Column:
     """The report's wording of a finding."""

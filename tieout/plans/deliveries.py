@@ -4,10 +4,11 @@ Each file is decoded once. One bad file fails its own organisation in its own de
 else is still loaded.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.literals import text_array
@@ -18,7 +19,7 @@ from tieout.operators.layouts import SHEET_OK, sheet_layouts
 from tieout.operators.links import distinct_links, link_rejects
 from tieout.operators.manifest import FILE_COLUMNS, FOLDER_KEY, exception_files, files_to_read
 from tieout.operators.sheets import exception_sheet_rows, link_sheet_rows, master_sheet_rows
-from tieout.rules import EXCEPTION_KIND, MASTER_KIND, ROLES
+from tieout.rules import EXCEPTION_KIND, EXTRACT_KINDS, MASTER_KIND, ROLES
 from tieout.session import concurrently
 from tieout.sources.workbooks import decode_files, is_leading_record, is_readable, spread_files
 from tieout.storage.scratch import materialize
@@ -27,6 +28,14 @@ BY_DELIVERY = ("delivery_id",)
 LOADED = "ok"
 FAILED = "failed"
 SALVAGED = "salvaged"
+ALL_KINDS = (*EXTRACT_KINDS, EXCEPTION_KIND)
+
+
+def is_bad_extract() -> Column:
+    """Whether a master or link sheet fails its folder. Links without key columns do not."""
+    kind, problem = F.col("kind"), F.col("problem")
+    is_harmless = (problem == SALVAGED) | (kind.isin(*ROLES) & (problem == "no_key_columns"))
+    return (kind != EXCEPTION_KIND) & ~is_harmless
 
 
 @dataclass(frozen=True)
@@ -42,11 +51,19 @@ class DecodedFiles:
 
     @classmethod
     def of(
-        cls, files: DataFrame, changed: DataFrame | None = None, salvage: bool = False
+        cls,
+        files: DataFrame,
+        changed: DataFrame | None = None,
+        salvage: bool = False,
+        rows_of: Sequence[str] = ALL_KINDS,
     ) -> "DecodedFiles":
-        """Decode files that carry their `kinds`. `changed` lists file IDs not to be trusted."""
+        """Decode files that carry their `kinds`, keeping the data rows of the kinds in `rows_of`.
+
+        `changed` lists file IDs not to be trusted.
+        """
         wanted = spread_files(files.select(*FILE_COLUMNS, "kinds", "file_bytes"))
-        records = materialize(decode_files(wanted, salvage))
+        with_data = F.arrays_overlap("kinds", text_array(rows_of))
+        records = materialize(decode_files(wanted, salvage, with_data))
         decoded = records.withColumn("sheet_id", F.col("file_id"))
 
         headers = decoded.where(is_leading_record()).withColumnRenamed("cells", "header_cells")
@@ -85,6 +102,10 @@ class DecodedFiles:
 
     def exceptions(self) -> DataFrame:
         """Each delivery's merged exception list."""
+        return self.ordered_exceptions().drop("reading_order")
+
+    def ordered_exceptions(self) -> DataFrame:
+        """The `exceptions`, each with the `reading_order` of the row that it comes from."""
         rows = exception_sheet_rows(self.rows(EXCEPTION_KIND), self.sheets, FOLDER_KEY)
         by_source = rows.withColumnRenamed("folder", "source_folder")
         return last_exceptions(by_source, BY_DELIVERY, ["sheet_id", "row_ord"])
@@ -103,15 +124,18 @@ class Deliveries:
         cls,
         files: DataFrame,
         groups: OrgGroups,
-        with_exceptions: bool = True,
+        rows_of: Sequence[str] = ALL_KINDS,
         changed: DataFrame | None = None,
         salvage: bool = False,
     ) -> "Deliveries":
-        """Decode each folder's newest master and link files and, if wanted, the exception files."""
+        """Decode each folder's newest master and link files, keeping the rows of some kinds.
+
+        All of them are read, since any can fail its folder. Exception files are read if wanted.
+        """
         wanted = files_to_read(files, groups)
-        if with_exceptions:
+        if EXCEPTION_KIND in rows_of:
             wanted = wanted.unionByName(exception_files(files))
-        return cls(files, groups, DecodedFiles.of(wanted, changed, salvage))
+        return cls(files, groups, DecodedFiles.of(wanted, changed, salvage, rows_of))
 
     @cached_property
     def status(self) -> DataFrame:
@@ -122,14 +146,13 @@ class Deliveries:
         thanks to salvaging is `salvaged`.
         """
         is_master, problem = F.col("kind") == MASTER_KIND, F.col("problem")
-        is_bad = (problem != SALVAGED) & (is_master | (problem != "no_key_columns"))
         found = (
             self.decoded.sheets.where(F.col("kind") != EXCEPTION_KIND)
             .groupBy(FOLDER_KEY)
             .agg(
                 F.max(F.when(is_master, F.col("file_id"))).alias("master_file_id"),
                 F.max(F.when(is_master, F.col("data_rows"))).alias("master_rows"),
-                F.count_distinct(F.when(is_bad, F.col("file_id"))).alias("bad_files"),
+                F.count_distinct(F.when(is_bad_extract(), F.col("file_id"))).alias("bad_files"),
                 F.bool_or(problem == SALVAGED).alias("any_salvaged"),
             )
             .where(F.col("master_file_id").isNotNull())
@@ -156,18 +179,18 @@ class Deliveries:
     @cached_property
     def master(self) -> DataFrame:
         """The conformed master rows of the folders that loaded."""
-        rows = master_sheet_rows(self.decoded.rows(MASTER_KIND), self._loaded_sheets, FOLDER_KEY)
+        rows = master_sheet_rows(self.decoded.rows(MASTER_KIND), self.loaded_sheets, FOLDER_KEY)
         return rows.drop("sheet_id")
 
     @cached_property
     def links(self) -> DataFrame:
         """The distinct links of the folders that loaded."""
-        return distinct_links(self._link_rows, BY_DELIVERY)
+        return distinct_links(self.link_rows, BY_DELIVERY)
 
     def announce_losses(self) -> None:
         """Report the files, folders and link rows that do not make it into `master` and `links`."""
         folders = self.status.where(F.col("load_status") != LOADED)
-        dropped = link_rejects(self._link_rows, BY_DELIVERY).where(F.col("rows_dropped") > 0)
+        dropped = link_rejects(self.link_rows, BY_DELIVERY).where(F.col("rows_dropped") > 0)
         concurrently(
             self.files.sparkSession,
             self.decoded.announce_problems,
@@ -176,10 +199,12 @@ class Deliveries:
         )
 
     @cached_property
-    def _link_rows(self) -> DataFrame:
-        return link_sheet_rows(self.decoded.rows(*ROLES), self._loaded_sheets, FOLDER_KEY)
+    def link_rows(self) -> DataFrame:
+        """The link rows of the folders that loaded, once per role, with keys that may be blank."""
+        return link_sheet_rows(self.decoded.rows(*ROLES), self.loaded_sheets, FOLDER_KEY)
 
     @cached_property
-    def _loaded_sheets(self) -> DataFrame:
+    def loaded_sheets(self) -> DataFrame:
+        """The sheets in the folders that loaded."""
         loaded = self.status.where(F.col("load_status").isin(LOADED, SALVAGED))
         return self.decoded.sheets.join(loaded, FOLDER_KEY, "left_semi")

@@ -14,11 +14,12 @@ The lookup and the pool branch off before exceptions and scope: an account that
 itself can still be somebody's partner or candidate.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tieout.groups import OrgGroups
 from tieout.operators.bill_to import (
@@ -26,6 +27,7 @@ from tieout.operators.bill_to import (
     count_per_tax_id,
     is_self_billed_ship_to,
     match_candidates,
+    rank_candidates,
 )
 from tieout.operators.exceptions import merge_exceptions, without_excepted
 from tieout.operators.links import count_per_role, distinct_links, is_self_link, keyed_links
@@ -33,6 +35,7 @@ from tieout.operators.master import current_master, survivors
 from tieout.operators.partners import (
     attach_partners,
     attach_self,
+    attach_weighted,
     enrich_links,
     partner_lookup,
     role_columns,
@@ -40,7 +43,7 @@ from tieout.operators.partners import (
 from tieout.operators.reports import bill_to_lines, mismatch_lines
 from tieout.operators.scope import only_in_scope
 from tieout.operators.skew import Many, balanced_join
-from tieout.operators.verdicts import CHECK_RESULTS, is_finding, judge
+from tieout.operators.verdicts import CHECK_RESULTS, combinations, is_finding, judge
 from tieout.rules import DEFAULT_RULES, ROLES, Rules
 from tieout.session import concurrently
 from tieout.sources.tables import ExtractTables
@@ -177,11 +180,19 @@ class Reconciliation:
         """The verdicts for some of the accounts. The rules read only the BP's master values."""
         return judge(self.attach(customers, described))
 
-    def check_few(self, customers: DataFrame) -> DataFrame:
-        """Like `check`, for a small share of the accounts: only their links go into the joins."""
-        few = materialize(customers)
+    def tally(self, customers: DataFrame, smallest: bool = False) -> DataFrame:
+        """Like `check`, for counting: a few rows stand for all, each for as many `combinations`."""
+        return judge(attach_weighted(customers, self.links, self.lookup, self.by, smallest))
+
+    def with_links_of(self, few: DataFrame) -> "Reconciliation":
+        """The check of a small, stored share of the accounts, with only their links in its joins."""
         theirs = balanced_join([Many(self.links, ["partner"]), few], self.account_key, "left_semi")
-        return replace(self, links=materialize(theirs)).check(few)
+        return replace(self, links=materialize(theirs))
+
+    @cached_property
+    def tallied(self) -> DataFrame:
+        """The `tally` of the checked customers."""
+        return self.tally(self.customers)
 
     @cached_property
     def checks(self) -> DataFrame:
@@ -209,29 +220,50 @@ class Reconciliation:
         """The size of the bill-to report per folder and tax ID, found without forming the pairs."""
         return count_per_tax_id(self.ship_tos, self.pool, self.by)
 
+    def findings_per_folder(self) -> DataFrame:
+        """The length of each folder's mismatch report, found without forming its lines."""
+        findings = combinations(is_finding("verdict")).alias("findings")
+        return self.tallied.groupBy(self.folder_key).agg(findings)
+
+    def candidates_per_folder(self) -> DataFrame:
+        """The length of each folder's bill-to report, found without forming its lines."""
+        candidates = F.sum("report_rows").alias("candidates")
+        return self.tax_id_counts.groupBy(self.folder_key).agg(candidates)
+
     def mismatch_report(self) -> DataFrame:
         """The numbered lines of the mismatch report. The accounts must have all master values."""
         return mismatch_lines(self._described_checks(is_finding("verdict")), self.by)
 
     def bill_to_report(self) -> DataFrame:
         """The numbered lines of the bill-to report. The accounts must have all master values."""
-        return self._bill_to_lines(self.ship_tos)
-
-    def reports(self) -> list[DataFrame]:
-        """The mismatch report and the bill-to report, from one pass over the customers."""
-        checks = self._described_checks(is_finding("verdict") | is_self_billed_ship_to())
-        ship_tos = checks.where(is_self_billed_ship_to()).select(self.accounts.columns)
-        return concurrently(
-            checks.sparkSession,
-            partial(mismatch_lines, checks.where(is_finding("verdict")), self.by),
-            partial(self._bill_to_lines, ship_tos),
+        ship_tos, ranked = concurrently(
+            self.accounts.sparkSession,
+            lambda: materialize(self.ship_tos),
+            partial(rank_candidates, self.pool, self.by),
         )
+        return bill_to_lines(match_candidates(ship_tos, ranked, self.by), self.by)
+
+    def reports(self, store: Callable[[DataFrame], DataFrame] | None = None) -> list[DataFrame]:
+        """Both reports from one pass over the customers, kept by `store` or as checkpoints."""
+        spark, by = self.accounts.sparkSession, self.by
+        checks, ranked = concurrently(
+            spark,
+            partial(self._described_checks, is_finding("verdict") | is_self_billed_ship_to()),
+            partial(rank_candidates, self.pool, by),
+        )
+        ship_tos = checks.where(is_self_billed_ship_to()).select(self.accounts.columns)
+
+        def mismatch() -> DataFrame:
+            lines = mismatch_lines(checks.where(is_finding("verdict")), by)
+            return store(lines) if store else lines
+
+        def bill_to() -> DataFrame:
+            return (store or checkpoint)(bill_to_lines(match_candidates(ship_tos, ranked, by), by))
+
+        return concurrently(spark, mismatch, bill_to)
 
     def _described_checks(self, wanted: Column) -> DataFrame:
         """Checkpointed, because sorting samples its input first and would run the joins twice."""
         checks = self.check(self.customers, ROLES).where(wanted)
         partners = [column for role in ROLES for column in role_columns(role)]
         return checkpoint(checks.select(*self.accounts.columns, *partners, *CHECK_RESULTS))
-
-    def _bill_to_lines(self, ship_tos: DataFrame) -> DataFrame:
-        return bill_to_lines(match_candidates(materialize(ship_tos), self.pool, self.by), self.by)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.analysis import candidates, what_if, worklists
+from tieout.analysis import candidates, corrections, what_if, worklists
 from tieout.plans.reconciliation import RULE_VALUES, Reconciliation
 from tieout.sources.tables import ExtractTables
+from tieout.storage.scratch import new_output_folder
 
 
 def collapsed_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +49,11 @@ def swap_repair_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ExtractTables(spark, data_dir)
     swapped = what_if.swapped_folders(tables.master_rows, tables.groups)
     return what_if.swap_repair_effect(Reconciliation.of(tables), swapped)
+
+
+def link_correction_plan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The links to add and remove so that findings clear, and the customers left to an analyst."""
+    plan = corrections.plan_corrections(Reconciliation.read(spark, data_dir))
+    return corrections.save_corrections(plan, output_dir or new_output_folder(spark, "plan"))

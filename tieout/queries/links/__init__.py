@@ -9,15 +9,15 @@ from tieout.operators import links
 from tieout.operators.master import current_master, survivors
 from tieout.plans.reconciliation import Reconciliation, grouped_links
 from tieout.sources.tables import ExtractTables, read_table
-from tieout.storage.scratch import materialize_together
+from tieout.storage.scratch import materialize, materialize_together
 
 
 def distinct_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer-to-partner link once, with clean keys. Dropped rows are reported."""
     keyed = links.keyed_links(read_table(spark, data_dir, "partner_links"))
-    dropped = links.link_rejects(keyed).where(F.col("rows_dropped") > 0)
+    distinct, dropped = links.split_counted(materialize(links.count_links(keyed)))
     announce(dropped, "Link lists with rows that lack a key")
-    return links.distinct_links(keyed)
+    return distinct
 
 
 def link_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

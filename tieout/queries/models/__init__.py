@@ -1,4 +1,4 @@
-"""Queries that learn from the extracts. Each logs its quality on the held-out rows."""
+"""Queries that learn from the extracts. Each saves and logs its quality on the held-out rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 

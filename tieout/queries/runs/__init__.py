@@ -14,8 +14,7 @@ from tieout.notices import log
 from tieout.operators.reports import REPORTS
 from tieout.plans.modes import Mode, RunRequest
 from tieout.plans.reconciliation import Reconciliation
-from tieout.rules import MASTER_VALUES
-from tieout.sinks.reports import GroupReports
+from tieout.sinks.reports import GroupReports, ReportSet
 from tieout.sinks.text import column_totals, export_text, read_text
 from tieout.sources.tables import ExtractTables
 from tieout.storage.scratch import new_output_folder
@@ -67,10 +66,9 @@ def report_text_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Both reports exported as delimited text. Returns control totals of the written files."""
-    tables = ExtractTables(spark, data_dir)
-    mismatch, bill_to = Reconciliation.of(tables, MASTER_VALUES).reports()
     output_dir = output_dir or new_output_folder(spark, "text")
-    path = export_text(mismatch, bill_to, output_dir, RUN_DATE, expected=tables.groups)
+    reports = _saved_reports(spark, data_dir, output_dir, RunRequest(Mode.PAIRS))
+    path = export_text(reports, output_dir, RUN_DATE)
     totals = [
         column_totals(read_text(spark, path, report)).select(F.lit(report.name).alias("sheet"), "*")
         for report in REPORTS
@@ -82,6 +80,12 @@ def _saved_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None, request: RunRequest
 ) -> DataFrame:
     output_dir = output_dir or new_output_folder(spark, "reports")
+    return _saved_reports(spark, data_dir, output_dir, request).lines()
+
+
+def _saved_reports(
+    spark: SparkSession, data_dir: str, output_dir: str, request: RunRequest
+) -> ReportSet:
     saved = []
     try:
         outcome = reconcile(spark, data_dir, output_dir, RUN_DATE, request)
@@ -90,4 +94,4 @@ def _saved_lines(
     else:
         outcome.raise_if_failed()
         saved = outcome.saved
-    return GroupReports(spark, output_dir, RUN_DATE).read(saved).lines()
+    return GroupReports(spark, output_dir, RUN_DATE).read(saved)

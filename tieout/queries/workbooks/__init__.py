@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.functions.files import file_format
 from tieout.groups import OrgGroups
-from tieout.jobs import audit, scan
+from tieout.jobs import audit, handover, repair, scan
 from tieout.jobs.staging import Staging
 from tieout.jobs.workbooks import WorkbookRun, plan_requests
+from tieout.notices import notices_beside
 from tieout.operators import manifest
 from tieout.operators.audit import audit_extracts, summarize_audit
 from tieout.plans.deliveries import BY_DELIVERY, DecodedFiles, Deliveries
 from tieout.plans.modes import Mode, RunRequest
 from tieout.queries.runs import RUN_DATE
+from tieout.rules import EXTRACT_KINDS, MASTER_KIND, ROLES
 from tieout.sinks.workbooks import export_workbooks, read_sheet_sizes
 from tieout.sources.tables import read_groups, read_table
 from tieout.storage.scratch import new_output_folder
@@ -87,19 +89,19 @@ def damaged_workbook_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every delivery, which organisations load, have no master, are empty or fail."""
-    deliveries = Deliveries.load(*_inputs(spark, data_dir), with_exceptions=False)
+    deliveries = Deliveries.load(*_inputs(spark, data_dir), rows_of=[])
     deliveries.decoded.announce_problems()
     return deliveries.status
 
 
 def workbook_master_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest master workbook of every organisation that loads, in the fixed schema."""
-    return Deliveries.load(*_inputs(spark, data_dir), with_exceptions=False).master
+    return Deliveries.load(*_inputs(spark, data_dir), rows_of=[MASTER_KIND]).master
 
 
 def workbook_link_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct links in all link workbooks. Unusable files and dropped rows are reported."""
-    deliveries = Deliveries.load(*_inputs(spark, data_dir), with_exceptions=False)
+    deliveries = Deliveries.load(*_inputs(spark, data_dir), rows_of=ROLES)
     deliveries.announce_losses()
     return deliveries.links
 
@@ -116,9 +118,10 @@ def stage_extracts(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The tables are left in place here. A run removes its own at the end, with `Staging.clean_up`.
     """
-    deliveries = Deliveries.load(*_inputs(spark, data_dir), with_exceptions=False)
+    deliveries = Deliveries.load(*_inputs(spark, data_dir), rows_of=EXTRACT_KINDS)
     staging = Staging(spark, output_dir or new_output_folder(spark, "extracts"))
-    return staging.fill(deliveries).contents()
+    with notices_beside(output_dir):
+        return staging.fill(deliveries).contents()
 
 
 def reconcile_workbooks(
@@ -135,7 +138,7 @@ def reconcile_workbooks(
 
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery and organisation: how its load goes, and its findings and candidates."""
-    return WorkbookRun(*_inputs(spark, data_dir), RUN_DATE).check().reports.summary
+    return WorkbookRun(*_inputs(spark, data_dir), RUN_DATE).summary()
 
 
 def report_workbook_export(
@@ -147,5 +150,30 @@ def report_workbook_export(
     return read_sheet_sizes(spark, path, BY_DELIVERY)
 
 
+def delivery_run_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What a run saved about itself: exchanged blocks, dropped links, bad files and failed groups."""
+    run = WorkbookRun(*_inputs(spark, data_dir), RUN_DATE)
+    return run.save(output_dir or new_output_folder(spark, "reports")).events.drop("file_name")
+
+
+def delivery_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Which organisations are won back by saving legacy, markup and damaged files as workbooks.
+
+    The command `repair` does the same for a directory too, and fails if any folder still fails.
+    """
+    files, groups = read_table(spark, data_dir, "mixed_workbooks"), read_groups(spark, data_dir)
+    output_dir = output_dir or new_output_folder(spark, "repair")
+    return repair.repair_and_check(files, groups, output_dir, RUN_DATE)[0]
+
+
+def exception_handover(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each delivery's merged exception list as files for analysts. Returns the lines in them."""
+    output_dir = output_dir or new_output_folder(spark, "exceptions")
+    handover.hand_over_exceptions(read_table(spark, data_dir, "workbooks"), output_dir)
+    return handover.handed_over_exceptions(spark, output_dir)
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, OrgGroups]:
     return read_table(spark, data_dir, "workbooks"), read_groups(spark, data_dir)

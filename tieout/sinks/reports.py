@@ -3,7 +3,9 @@
 ::
 
     <output>/exceptions/<commit>/                                    the merged exception list
+    <output>/run_log/run_date=<date>/<commit>/                       block votes and dropped links
     <output>/groups/run_date=<date>/group_name=<group>/<commit>/     a run over extract rows
+    <output>/delivery_exceptions/<commit>/                           each delivery's merged list
     <output>/deliveries/run_date=<date>/<commit>/                    a run over workbooks
 
 A report commit holds the tables `mismatch`, `bill_to`, `exceptions` and `summary`. It replaces the
@@ -17,6 +19,7 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tieout.notices import log
 from tieout.operators.reports import (
@@ -29,12 +32,23 @@ from tieout.operators.reports import (
     with_sheet_labels,
 )
 from tieout.session import concurrently, shuffle_partitions
-from tieout.storage.commits import ADDED, CommitLog
+from tieout.storage.commits import ADDED, CommitLog, UnitLog
 from tieout.storage.folders import Folder, path_part
 from tieout.storage.scratch import write_table
 
 Writer = Callable[[DataFrame, str], object]
 
+EVENT_COLUMNS = {
+    "delivery_id": "bigint",
+    "event": "string",
+    "subject": "string",
+    "folder": "string",
+    "detail": "string",
+    "m_first": "bigint",
+    "m_second": "bigint",
+    "dropped_rows": "bigint",
+    "file_name": "string",
+}
 _LINE_KEY = {"group_name": "string", "folder": "string", "line_no": "bigint"}
 TABLE_COLUMNS = {
     "mismatch": _LINE_KEY | dict.fromkeys(MISMATCH_REPORT.headers, "string"),
@@ -76,8 +90,12 @@ class ReportSet(NamedTuple):
         """Bundle the reports, making the summary from the `folders` that were to be checked."""
         findings = rows_per_folder(mismatch, "findings", by)
         candidates = rows_per_folder(bill_to, "candidates", by)
-        summary = with_sheet_labels(with_counts(folders, findings, candidates, by=by), run_date)
-        return cls(mismatch, bill_to, exceptions, summary.select(*by, *TABLE_COLUMNS["summary"]))
+        summary = summarize(folders, findings, candidates, run_date, by)
+        return cls(mismatch, bill_to, exceptions, summary)
+
+    def of_group(self, group_name: str) -> "ReportSet":
+        """Just the rows of one group."""
+        return ReportSet(*(table.where(F.col("group_name") == group_name) for table in self))
 
     @property
     def by(self) -> list[str]:
@@ -89,9 +107,21 @@ class ReportSet(NamedTuple):
         return line_digest(self.mismatch, self.bill_to, self.by)
 
 
+def summarize(
+    folders: DataFrame,
+    findings: DataFrame,
+    candidates: DataFrame,
+    run_date: date,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """The summary of the `folders` that were to be checked, given both counts per folder."""
+    counted = with_counts(folders, findings, candidates, by=by)
+    return with_sheet_labels(counted, run_date).select(*by, *TABLE_COLUMNS["summary"])
+
+
 def write_lines(lines: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write report lines as Parquet, each file in line order."""
-    in_order = lines.sortWithinPartitions(*partition_by, "line_no")
+    in_order = lines.sortWithinPartitions(*dict.fromkeys([*partition_by, "folder", "line_no"]))
     in_order.write.partitionBy(*partition_by).parquet(path)
 
 
@@ -116,6 +146,12 @@ def saved_exceptions(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(commits[-1].path)
 
 
+def export_log(spark: SparkSession, path: str, run_date: date, by: Sequence[str]) -> UnitLog:
+    """A day's hand-over files in one form, which are replaced per group, or delivery and group."""
+    layout = "by_delivery" if by else "by_group"
+    return UnitLog(spark, f"{path}/{layout}/run_date={run_date}", [*by, "group_name"])
+
+
 class GroupReports:
     """The reports of one run date, each group replaced on its own."""
 
@@ -124,6 +160,7 @@ class GroupReports:
         self.output_dir = output_dir
         self.run_date = run_date
         self._day = Folder(spark, f"{output_dir}/groups/run_date={run_date}")
+        self._run_log = CommitLog(spark, f"{output_dir}/run_log/run_date={run_date}")
 
     def log_of(self, group_name: str) -> CommitLog:
         """The successive versions of one group's report."""
@@ -136,7 +173,16 @@ class GroupReports:
             log.warning("Disregarding the unfinished output of a stopped run: %s", leftover)
         by_folder = partial(write_lines, partition_by=["folder"])
         with versions.write() as path:
-            _write_set(reports, path, {"mismatch": by_folder, "bill_to": by_folder})
+            _write_tables(reports._asdict(), path, {"mismatch": by_folder, "bill_to": by_folder})
+
+    def save_log(self, **tables: DataFrame) -> None:
+        """Add these tables of one run to the day's log."""
+        with self._run_log.write(ADDED) as path:
+            _write_tables(tables, path, {})
+
+    def read_last_log(self, name: str) -> DataFrame:
+        """A table that the day's last run has logged."""
+        return self.spark.read.parquet(f"{self._run_log.commits()[-1].path}/{name}")
 
     def read(self, group_names: Sequence[str] | None = None) -> ReportSet:
         """The latest complete report of the named groups, or of all that have one."""
@@ -159,14 +205,28 @@ class DeliveryReports:
         self.output_dir = output_dir
         self.run_date = run_date
         self._log = CommitLog(spark, f"{output_dir}/deliveries/run_date={run_date}")
+        self._exceptions = UnitLog(spark, f"{output_dir}/delivery_exceptions", [*self.RUN_KEY])
+
+    def save_exceptions(self, exceptions: DataFrame, deliveries: DataFrame) -> DataFrame:
+        """Replace the merged lists of these deliveries, even by empty ones, and return them."""
+        with self._exceptions.write(deliveries) as path:
+            return write_table(exceptions, path)
 
-    def save(self, reports: ReportSet) -> None:
+    def read_exceptions(self) -> DataFrame:
+        """For every delivery, the merged exception list that was saved last, on whatever date."""
+        return self._exceptions.read(self.spark.read.parquet)
+
+    def save(self, reports: ReportSet, events: DataFrame) -> None:
         """Replace the reports of the deliveries and groups in `reports`, and of no others."""
-        lines = partial(self._write_by_unit, order=["folder", "line_no"])
-        exceptions = partial(self._write_by_unit, order=["so", "customer"])
-        writers = {"mismatch": lines, "bill_to": lines, "exceptions": exceptions}
+        lines = partial(write_lines, partition_by=self.UNIT)
+        writers = {"mismatch": lines, "bill_to": lines, "exceptions": self._write_exceptions}
         with self._log.write(ADDED) as path:
-            _write_set(reports, path, writers)
+            _write_tables(reports._asdict() | {"log": events}, path, writers)
+
+    def read_last_log(self) -> DataFrame:
+        """The events of the run that was saved last."""
+        paths = [f"{run.path}/log" for run in self._log.commits()[-1:]]
+        return self.spark.read.schema(_ddl(EVENT_COLUMNS)).parquet(*paths)
 
     def read_last_run(self) -> ReportSet:
         """The reports that were saved last."""
@@ -186,19 +246,20 @@ class DeliveryReports:
             covered = units
         return _union(self.spark, current, self.RUN_KEY)
 
-    def _write_by_unit(self, rows: DataFrame, path: str, order: Sequence[str]) -> None:
+    def _write_exceptions(self, rows: DataFrame, path: str) -> None:
         """Ranges split a huge delivery over tasks, and share out the files of many tiny ones."""
-        ranges = rows.repartitionByRange(shuffle_partitions(self.spark), *self.UNIT, *order)
-        ranges.sortWithinPartitions(*self.UNIT, *order).write.partitionBy(self.UNIT).parquet(path)
+        order = [*self.UNIT, "so", "customer"]
+        ranges = rows.repartitionByRange(shuffle_partitions(self.spark), *order)
+        ranges.sortWithinPartitions(order).write.partitionBy(self.UNIT).parquet(path)
 
 
-def _write_set(reports: ReportSet, path: str, writers: dict[str, Writer]) -> None:
+def _write_tables(tables: dict[str, DataFrame], path: str, writers: dict[str, Writer]) -> None:
     """Write each table with its entry in `writers`, or else as plain Parquet."""
     writes = [
         partial(writers.get(name, write_table), table, f"{path}/{name}")
-        for name, table in reports._asdict().items()
+        for name, table in tables.items()
     ]
-    concurrently(reports.summary.sparkSession, *writes)
+    concurrently(next(iter(tables.values())).sparkSession, *writes)
 
 
 def _read_set(spark: SparkSession, path: str, run_key: dict[str, str]) -> ReportSet:

@@ -2,7 +2,13 @@
 
 ::
 
-    <output>/text/run_date=<date>/<commit>/<report>/group_name=<group>/folder=<folder>/part-*.csv
+    <output>/text/by_group/run_date=<date>/<commit>/files/
+        mismatch/group_name=<group>/folder=<folder>/part-*.csv
+        bill_to/group_name=<group>/folder=<folder>/part-*.csv
+        exceptions/group_name=<group>/part-*.csv
+
+A run over workbooks writes under `by_delivery`, with `delivery_id=<id>` above each group. An export
+replaces the files of its own groups, and those of all others stay current.
 
 A large folder has several parts, whose names sort in line order. Every value is quoted, so leading
 zeros, quotes, line ends and outer spaces come back as they were.
@@ -14,12 +20,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tieout.groups import OrgGroups
-from tieout.operators.reports import BILL_TO_REPORT, MISMATCH_REPORT, Report
+from tieout.operators.numbering import number_rows
+from tieout.operators.reports import EXCEPTION_REPORT, REPORTS, Report
 from tieout.session import concurrently
-from tieout.storage.commits import CommitLog
+from tieout.sinks.reports import ReportSet, export_log
+from tieout.storage.commits import UnitLog
 from tieout.storage.folders import Folder, path_part
 
 CSV_DIALECT = {
@@ -32,36 +40,71 @@ CSV_DIALECT = {
 }
 
 
-def export_text(
-    mismatch: DataFrame,
-    bill_to: DataFrame,
-    output_dir: str,
-    run_date: date,
-    by: Sequence[str] = (),
-    expected: OrgGroups | None = None,
-) -> str:
-    """Write both reports and return the folder that holds them.
+def text_exports(
+    spark: SparkSession, output_dir: str, run_date: date, by: Sequence[str] = ()
+) -> UnitLog:
+    """The text exports of a day."""
+    return export_log(spark, f"{output_dir}/text", run_date, by)
+
 
-    An `expected` folder without lines gets a file with only the header, so that "nothing found"
-    can be told from "not checked".
+def export_text(reports: ReportSet, output_dir: str, run_date: date) -> str:
+    """Write both reports and the exception list of each group, and return the folder of the files.
+
+    In a run over extract rows, a list without lines gets a file with only the header, so that
+    "nothing found" can be told from "not checked".
     """
-    spark = mismatch.sparkSession
-    with CommitLog(spark, f"{output_dir}/text/run_date={run_date}").write() as path:
-        concurrently(
-            spark,
-            partial(_write, mismatch, MISMATCH_REPORT, path, by, expected),
-            partial(_write, bill_to, BILL_TO_REPORT, path, by, expected),
-        )
+    spark, group = reports.summary.sparkSession, [*reports.by, "group_name"]
+    expected = [] if reports.by else OrgGroups.from_table(reports.summary).members
+
+    def write(report: Report, path: str) -> None:
+        has_folders = report is not EXCEPTION_REPORT
+        sheet = [*group, "folder"] if has_folders else group
+        order = ["line_no"] if has_folders else ["so", "customer"]
+        lines, target = getattr(reports, report.name), Folder(spark, f"{path}/{report.name}")
+        write_text(lines, report, target.path, sheet, order)
+        for member in expected:
+            place = target / "/".join(f"{key}={path_part(getattr(member, key))}" for key in sheet)
+            if not place.exists():
+                write_text(lines.limit(0), report, place.path, [], order)
+
+    with text_exports(spark, output_dir, run_date, reports.by).write(reports.summary) as path:
+        concurrently(spark, *(partial(write, each, path) for each in (*REPORTS, EXCEPTION_REPORT)))
     return path
 
 
-def read_text(spark: SparkSession, path: str, report: Report) -> DataFrame:
-    """One exported report under its business headers. A file with other headers is an error."""
-    schema = StructType([StructField(header, StringType()) for header in report.headers.values()])
+def write_text(
+    lines: DataFrame, report: Report, path: str, sheet: Sequence[str], order: Sequence[str]
+) -> None:
+    """Write a report's columns under its headers, in `order`, in a folder for each `sheet`."""
+    headed = [F.col(name).alias(header) for name, header in report.headers.items()]
+    in_order = lines.orderBy(*sheet, *order).select(*sheet, *headed)
+    in_order.write.partitionBy(*sheet).options(**CSV_DIALECT, quoteAll=True).csv(path)
+
+
+def read_text(
+    spark: SparkSession, path: str, report: Report, sheet: Sequence[str] = ()
+) -> DataFrame:
+    """One exported report under its business headers. A file with other headers is an error.
+
+    The columns that it is laid out by follow, if they are named in `sheet`.
+    """
+    names = [*report.headers.values(), *sheet]
+    types = {"delivery_id": LongType()}
+    fields = [StructField(name, types.get(name, StringType())) for name in names]
     reader = spark.read.options(
-        **CSV_DIALECT, multiLine=True, enforceSchema=False, recursiveFileLookup=True
+        **CSV_DIALECT, multiLine=True, enforceSchema=False, recursiveFileLookup=not sheet
     )
-    return reader.schema(schema).csv(f"{path}/{report.name}", mode="FAILFAST").fillna("")
+    return reader.csv(f"{path}/{report.name}", StructType(fields), mode="FAILFAST").fillna("")
+
+
+def read_text_lines(
+    spark: SparkSession, path: str, report: Report, sheet: Sequence[str]
+) -> DataFrame:
+    """An exported report under its own column names, with each line's written place as `line_no`."""
+    position = {"file": F.input_file_name(), "place": F.monotonically_increasing_id()}
+    lines = read_text(spark, path, report, sheet).toDF(*report.headers, *sheet)
+    numbered = number_rows(lines.withColumns(position), sheet, list(position), "line_no")
+    return numbered.drop(*position)
 
 
 def column_totals(exported: DataFrame) -> DataFrame:
@@ -77,19 +120,3 @@ def column_totals(exported: DataFrame) -> DataFrame:
         for number, (header, length) in enumerate(zip(exported.columns, lengths), start=1)
     ]
     return exported.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
-
-
-def _write(
-    lines: DataFrame, report: Report, path: str, by: Sequence[str], expected: OrgGroups | None
-) -> None:
-    sheet = [*by, "group_name", "folder"]
-    headed = [F.col(name).alias(header) for name, header in report.headers.items()]
-    target = Folder(lines.sparkSession, f"{path}/{report.name}")
-    in_order = lines.orderBy(*sheet, "line_no").select(*sheet, *headed)
-    in_order.write.partitionBy(sheet).options(**CSV_DIALECT, quoteAll=True).csv(target.path)
-
-    header_only = in_order.drop(*sheet).limit(0).write.options(**CSV_DIALECT, quoteAll=True)
-    for group_name, _, folder in expected.members if expected else []:
-        place = target / f"group_name={path_part(group_name)}/folder={path_part(folder)}"
-        if not place.exists():
-            header_only.csv(place.path)

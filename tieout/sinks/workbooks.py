@@ -2,14 +2,17 @@
 
 ::
 
-    <output>/workbooks/run_date=<date>/<commit>/[delivery_id=<id>/]group_name=<group>/<name>.xlsx
+    <output>/workbooks/by_group/run_date=<date>/<commit>/files/group_name=<group>/<name>.xlsx
+
+A run over workbooks writes under `by_delivery`, with `delivery_id=<id>` above each group. An export
+replaces the files of its own groups, and those of all others stay current.
 
 A workbook has a mismatch sheet per folder, then a bill-to sheet per folder, then the exceptions.
 Lines beyond the format's limit of about a million per sheet go on in further volumes. Each volume
-is a file and a task of its own, so a huge group is neither cut short nor written by one task.
+is a file and a task of its own, so a huge group is neither cut short nor written by one task. Every
+such split is announced.
 """
 
-import re
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from functools import reduce
@@ -19,9 +22,10 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tieout.notices import announce
 from tieout.operators.numbering import number_rows
 from tieout.operators.reports import (
     BILL_TO_REPORT,
@@ -32,10 +36,11 @@ from tieout.operators.reports import (
 )
 from tieout.session import ship_with_tasks, shuffle_partitions
 from tieout.sinks import xlsx
-from tieout.sinks.reports import ReportSet
-from tieout.sources.workbooks import sheet_sizes
+from tieout.sinks.reports import ReportSet, export_log
+from tieout.sources.workbooks import every_sheet, sheet_sizes
 from tieout.storage import folders
-from tieout.storage.commits import CommitLog
+from tieout.storage.commits import UnitLog
+from tieout.storage.scratch import materialize
 
 ship_with_tasks(xlsx, folders)
 
@@ -56,84 +61,134 @@ OUTCOME_COLUMNS = ("verdict_label", "bp_status")
 PROSE_ENDINGS = ("name", "verdict_label", "comment_om")
 
 
+def workbook_exports(
+    spark: SparkSession, output_dir: str, run_date: date, by: Sequence[str] = ()
+) -> UnitLog:
+    """The workbook exports of a day."""
+    return export_log(spark, f"{output_dir}/workbooks", run_date, by)
+
+
 def export_workbooks(
     reports: ReportSet, output_dir: str, run_date: date, lines_per_volume: int = LINES_PER_VOLUME
 ) -> str:
     """Write a workbook for every group in the summary, and return the folder that holds them."""
-    spark = reports.summary.sparkSession
-    book = [*reports.by, "group_name"]
-    lines = _all_lines(reports, book, lines_per_volume)
+    spark, book = reports.summary.sparkSession, [*reports.by, "group_name"]
+    exceptions = number_rows(reports.exceptions, book, ["so", "customer"], "line_no")
+    sections = zip(SECTIONS, [reports.mismatch, reports.bill_to, exceptions])
+    name = f"Partner check {{}} {report_date(run_date)}"
+    with workbook_exports(spark, output_dir, run_date, reports.by).write(reports.summary) as path:
+        write_workbooks(list(sections), reports.summary, book, path, name, lines_per_volume)
+    return path
+
+
+def write_workbooks(
+    sections: Sequence[tuple[Report, DataFrame]],
+    listed: DataFrame,
+    book: list[str],
+    path: str,
+    name: str,
+    lines_per_volume: int = LINES_PER_VOLUME,
+) -> None:
+    """Write the numbered lines of each section into a workbook for every `book` that is `listed`.
+
+    For the reports that have a sheet per folder, `listed` also gives `folder` and `group_pos`. The
+    file `name` has `{}` where the last key of the book goes.
+    """
+    lines = _all_lines(sections, book, lines_per_volume)
+    text_bytes = F.octet_length(F.concat_ws("", "cells")).cast("bigint")
+    at_most = xlsx.ESCAPED_BYTES * text_bytes + xlsx.CELL_OVERHEAD_BYTES * F.size("cells")
+    volumes = materialize(lines.groupBy(*book, "volume").agg(F.sum(at_most).alias("size")))
+    split = volumes.groupBy(book).agg(F.max("volume").alias("volumes")).where("volumes > 1")
+    announce(split, "Workbooks that go on in further volumes")
+
     in_writing_order = (
-        _sheet_openers(reports.summary, lines, book)
+        _sheet_openers([report for report, _ in sections], listed, volumes, book)
         .unionByName(lines, allowMissingColumns=True)
-        .repartition(shuffle_partitions(spark), *book, "volume")
+        .repartition(shuffle_partitions(listed.sparkSession), *book, "volume")
         .sortWithinPartitions(*book, "volume", "section", "folder", "line_no")
     )
-    with CommitLog(spark, f"{output_dir}/workbooks/run_date={run_date}").write() as path:
-        target = folders.Folder(spark, path)
-        target.create()
-        write = _volume_writer(target.uri, book, report_date(run_date))
-        in_writing_order.mapInArrow(write, "path string").write.format("noop").mode("append").save()
-    return path
+    target = folders.Folder(listed.sparkSession, path)
+    target.create()
+    write = _volume_writer(target.arrow_uri, book, name)
+    in_writing_order.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
 def read_sheet_sizes(spark: SparkSession, path: str, by: Sequence[str] = ()) -> DataFrame:
-    """Open the exported workbooks again, and list each sheet's title and number of data rows."""
+    """Open the exported workbooks again, and list each sheet's title and data rows in all volumes."""
     book = [*by, "group_name"]
-    schema = ", ".join([BINARY_FILE_SCHEMA, *(f"{key} bigint" for key in by), "group_name string"])
-    if folders.Folder(spark, path).names():
-        files = spark.read.load(path, format="binaryFile", schema=schema)
-    else:
-        files = spark.createDataFrame([], schema)
     return (
-        files.fillna("", ["group_name"])
+        _exported_files(spark, path, book)
         .select(*book, F.posexplode(sheet_sizes(F.col("content"))).alias("place", "sheet"))
         .groupBy(*book, (F.col("place") + 1).alias("sheet_no"), "sheet.title")
         .agg(F.sum(F.col("sheet.rows") - 1).alias("data_rows"))
     )
 
 
-def _all_lines(reports: ReportSet, book: list[str], lines_per_volume: int) -> DataFrame:
+def read_sheet_lines(
+    spark: SparkSession, path: str, book: Sequence[str], lines_per_volume: int = LINES_PER_VOLUME
+) -> DataFrame:
+    """The `cells` of the exported lines, by `sheet_no` and their written place as `line_no`."""
+    sequel = F.regexp_extract("path", r" \((\d+)\)\.xlsx\z", 1).try_cast("bigint")
+    earlier = ((F.coalesce(sequel, F.lit(1)) - 1) * lines_per_volume).alias("earlier")
+    files = _exported_files(spark, path, book).select(*book, earlier, "content")
+    line_no = (F.col("earlier") + F.col("row_ord") - 1).alias("line_no")
+    rows = every_sheet(files, "content").where(F.col("row_ord") > 1)
+    return rows.select(*book, "sheet_no", line_no, "cells")
+
+
+def cells_as(report: Report) -> list[Column]:
+    """The `cells` of a line that was read back, under the report's column names."""
+    cells = enumerate(report.headers)
+    return [F.coalesce(F.get("cells", index), F.lit("")).alias(name) for index, name in cells]
+
+
+def _exported_files(spark: SparkSession, path: str, book: Sequence[str]) -> DataFrame:
+    keys = [f"{key} {'string' if key == 'group_name' else 'bigint'}" for key in book]
+    schema = ", ".join([BINARY_FILE_SCHEMA, *keys])
+    if not folders.Folder(spark, path).names():
+        return spark.createDataFrame([], schema)
+    return spark.read.load(path, format="binaryFile", schema=schema).fillna("", list(book))
+
+
+def _all_lines(
+    sections: Sequence[tuple[Report, DataFrame]], book: list[str], lines_per_volume: int
+) -> DataFrame:
     """The lines of all sheets as arrays of cells, each with the volume it falls into."""
-    exceptions = number_rows(reports.exceptions, book, ["so", "customer"], "line_no")
-    tables = [reports.mismatch, reports.bill_to, exceptions.withColumn("folder", F.lit(""))]
-    sections = [
+    tables = [
         table.select(
             *book,
             F.ceil(F.col("line_no") / lines_per_volume).alias("volume"),
-            F.lit(section).alias("section"),
-            "folder",
+            F.lit(SECTIONS.index(report)).alias("section"),
+            (F.lit("") if report is EXCEPTION_REPORT else F.col("folder")).alias("folder"),
             "line_no",
             F.array(*report.headers).alias("cells"),
         )
-        for section, (report, table) in enumerate(zip(SECTIONS, tables))
+        for report, table in sections
     ]
-    return reduce(DataFrame.unionByName, sections)
+    return reduce(DataFrame.unionByName, tables)
 
 
-def _sheet_openers(summary: DataFrame, lines: DataFrame, book: list[str]) -> DataFrame:
+def _sheet_openers(
+    reports: Sequence[Report], listed: DataFrame, volumes: DataFrame, book: list[str]
+) -> DataFrame:
     """A line 0 for each sheet of each volume, which names the sheet even if no line follows."""
 
     def openers(report: Report) -> DataFrame:
         if report is EXCEPTION_REPORT:
             whole_group = {"folder": F.lit(""), "group_pos": F.lit(0), "label": F.lit(report.topic)}
-            sheets = summary.select(book).distinct().withColumns(whole_group)
+            sheets = listed.select(book).distinct().withColumns(whole_group)
         else:
             label = report.sheet_label().alias("label")
-            sheets = summary.select(*book, "folder", "group_pos", label)
+            sheets = listed.select(*book, "folder", "group_pos", label)
         return sheets.withColumn("section", F.lit(SECTIONS.index(report)))
 
-    extents = lines.groupBy(book).agg(
-        F.max("volume").alias("volumes"), F.max("line_no").alias("longest_sheet")
-    )
     sheet_order = Window.partitionBy(book).orderBy("section", "group_pos")
     return (
-        reduce(DataFrame.unionByName, map(openers, SECTIONS))
+        reduce(DataFrame.unionByName, map(openers, reports))
         .withColumns({"sheet_no": F.row_number().over(sheet_order), "line_no": F.lit(0)})
-        .join(extents, book, "left")
-        .fillna({"volumes": 1, "longest_sheet": 0})
-        .withColumn("volume", F.explode(F.sequence(F.lit(1), "volumes")))
-        .drop("group_pos", "volumes")
+        .join(volumes, book, "left")
+        .fillna({"volume": 1, "size": 0})
+        .drop("group_pos")
     )
 
 
@@ -148,18 +203,16 @@ def _sheet_columns(report: Report) -> list[xlsx.SheetColumn]:
     ]
 
 
-def _volume_writer(uri: str, book: list[str], dated: str) -> Callable:
+def _volume_writer(uri: str, book: list[str], name: str) -> Callable:
     """The task that turns a sorted run of lines into files under `uri`."""
     layouts = [_sheet_columns(report) for report in SECTIONS]
     path_part = folders.path_part
-    # Arrow knows Hadoop's S3 connector by the plain name of the scheme.
-    uri = re.sub(r"^s3[an]:", "s3:", uri)
 
     def sheets(lines: Iterator[dict]) -> Iterator[xlsx.Sheet]:
         for (section, _), rows in groupby(lines, itemgetter("section", "folder")):
             opener = next(rows)
             cells = (row["cells"] for row in rows)
-            number, label, size = itemgetter("sheet_no", "label", "longest_sheet")(opener)
+            number, label, size = itemgetter("sheet_no", "label", "size")(opener)
             yield xlsx.Sheet(number, label, layouts[section], cells, size)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,9 +221,9 @@ def _volume_writer(uri: str, book: list[str], dated: str) -> Callable:
         all_lines = (line for frame in frames for line in frame.to_dict("records"))
         for (*keys, volume), lines in groupby(all_lines, itemgetter(*book, "volume")):
             parts = [path_part(str(key)) for key in keys]
-            folder = "/".join([root, *(f"{name}={part}" for name, part in zip(book, parts))])
+            folder = "/".join([root, *(f"{key}={part}" for key, part in zip(book, parts))])
             sequel = f" ({volume})" if volume > 1 else ""
-            path = f"{folder}/Partner check {parts[-1]} {dated}{sequel}.xlsx"
+            path = f"{folder}/{name.format(parts[-1])}{sequel}.xlsx"
             # A task that is lost or run twice must not leave half a file under the real name.
             draft = f"{folder}/.{uuid4().hex}"
             file_system.create_dir(folder)

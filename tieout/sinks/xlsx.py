@@ -16,7 +16,9 @@ MAX_TITLE_LENGTH = 31
 FORBIDDEN_IN_TITLES = re.compile(r"[:\\/?*\[\]\x00-\x1f]")
 
 # Only sheets that might exceed 2 GiB are written as ZIP64, which older programs cannot open.
-ZIP64_FROM_ROWS = 50_000
+ZIP64_FROM_BYTES = 2**31 - 2**24
+# The most that a cell's tags take, and that a byte of its text can become when it is escaped.
+CELL_OVERHEAD_BYTES, ESCAPED_BYTES = 80, 7
 
 # Background colours by name. A cell style is a position in this list, counted from 1.
 FILLS = {
@@ -47,13 +49,13 @@ class SheetColumn(NamedTuple):
 
 
 class Sheet(NamedTuple):
-    """A sheet with its place in the workbook, counted from 1, and an upper bound on its rows."""
+    """A sheet with its place in the workbook, counted from 1, and an upper bound on its size."""
 
     number: int
     label: str
     columns: Sequence[SheetColumn]
     rows: Iterable[Sequence[str]]
-    rows_at_most: int
+    bytes_at_most: int
 
 
 def sheet_title(label: str, taken: Collection[str]) -> str:
@@ -71,7 +73,7 @@ def write_workbook(stream: IO[bytes], sheets: Iterable[Sheet]) -> None:
         for sheet in sheets:
             labels[sheet.number] = sheet.label
             name = f"xl/worksheets/sheet{sheet.number}.xml"
-            part = archive.open(name, "w", force_zip64=sheet.rows_at_most > ZIP64_FROM_ROWS)
+            part = archive.open(name, "w", force_zip64=sheet.bytes_at_most > ZIP64_FROM_BYTES)
             with io.TextIOWrapper(part, "utf-8", newline="") as text:
                 text.writelines(_sheet_xml(sheet))
 
@@ -82,6 +84,21 @@ def write_workbook(stream: IO[bytes], sheets: Iterable[Sheet]) -> None:
             archive.writestr(name, content)
 
 
+def plain_workbook(rows: Iterable[tuple[int, Sequence[str]]]) -> bytes:
+    """A workbook of one unstyled sheet, in which each row of text cells has the given number."""
+    lines = (
+        _row_template([None] * len(cells), f'<row r="{number}">').format(*_escaped(cells))
+        for number, cells in rows
+    )
+    sheet = f'<worksheet xmlns="{_MAIN}"><sheetData>{"".join(lines)}</sheetData></worksheet>'
+    stream = io.BytesIO()
+    with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as archive:
+        for name, content in _package_parts(["Sheet1"]).items():
+            archive.writestr(name, content)
+        archive.writestr("xl/worksheets/sheet1.xml", sheet)
+    return stream.getvalue()
+
+
 def _sheet_xml(sheet: Sheet) -> Iterable[str]:
     widths = "".join(
         f'<col min="{number}" max="{number}" width="{column.width}" customWidth="1"/>'
@@ -106,9 +123,9 @@ def _escaped(cells: Sequence[str]) -> Sequence[str]:
     return cells
 
 
-def _row_template(fills: Iterable[str | None]) -> str:
+def _row_template(fills: Iterable[str | None], opening: str = "<row>") -> str:
     cell = '<c s="{}" t="inlineStr"><is><t xml:space="preserve">{{}}</t></is></c>'
-    return f"<row>{''.join(cell.format(_STYLE_OF.get(fill, 0)) for fill in fills)}</row>"
+    return f"{opening}{''.join(cell.format(_STYLE_OF.get(fill, 0)) for fill in fills)}</row>"
 
 
 def _package_parts(titles: list[str]) -> dict[str, str]:

@@ -7,24 +7,30 @@
     <directory>/3801/3801 BP 27.03.2025.xlsx
 
 Many deliveries can lie side by side, each in a subdirectory `delivery_id=<number>`. A file's path
-within the directory is its `file_id`. As everywhere in Spark, names that start with `.` or `_` are
-not seen.
+within the directory is its `file_id`.
+
+Spark's own file source passes over empty files and names that start with `_`, and a run that did
+not see such a master would silently check an older one. So tasks list and open the files.
 """
 
+from collections.abc import Iterator
+from contextlib import suppress
 from typing import NamedTuple
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.errors import InputError
 from tieout.functions.files import EXCEPTION_FILE_NAME
 from tieout.operators.manifest import changed_files
+from tieout.session import shuffle_partitions
 from tieout.storage.folders import Folder
 from tieout.storage.scratch import materialize
 
 PATH_PATTERN = r"(?s)\A(?:delivery_id=([0-9]+)/)?(?:(.*)/)?([^/]*)\z"
+ENTRY_SCHEMA = "file_id string, modified_at timestamp, size_bytes bigint"
 
 
 class Snapshot(NamedTuple):
@@ -45,7 +51,8 @@ def read_directory(spark: SparkSession, directory: str, delivery_id: int = 1) ->
     numbered, folder, file_name = (
         F.nullif(F.regexp_extract("file_id", PATH_PATTERN, part), F.lit("")) for part in (1, 2, 3)
     )
-    return _list_files(spark, directory).select(
+    root = Folder(spark, directory)
+    return _with_content(_list_files(root), root).select(
         "file_id",
         F.coalesce(numbered.cast("bigint"), F.lit(delivery_id)).alias("delivery_id"),
         folder.alias("folder"),
@@ -61,15 +68,16 @@ def with_shared_exceptions(files: DataFrame, path: str) -> DataFrame:
     location = Folder(spark, path)
     if location.is_folder() or not location.exists():
         raise InputError(f"{path} is not a file")
-    workbook = spark.read.load(location.path, format="binaryFile")
+    itself = spark.range(1).select(F.lit("").alias("file_id"), F.now().alias("modified_at"))
+    workbook = materialize(_with_content(itself, location))
     deliveries = files.select("delivery_id").distinct()
     # Top-level files are read in the order of their IDs, and this one sorts after their paths.
     copies = deliveries.withColumns(
         {
             "file_id": F.concat(F.lit("shared/"), "delivery_id"),
             "file_name": F.lit(EXCEPTION_FILE_NAME),
-            "modified_at": workbook.select("modificationTime").scalar(),
-            "file_bytes": F.coalesce(workbook.select("content").scalar(), F.lit(b"")),
+            "modified_at": workbook.select("modified_at").scalar(),
+            "file_bytes": workbook.select("file_bytes").scalar(),
         }
     )
     return files.unionByName(copies, allowMissingColumns=True)
@@ -77,34 +85,63 @@ def with_shared_exceptions(files: DataFrame, path: str) -> DataFrame:
 
 def changed_since(files: DataFrame, directory: str) -> DataFrame:
     """Those of `files` that are gone from the directory, or now have another size or time."""
-    now = _list_files(files.sparkSession, directory).select("file_id", "size_bytes", "modified_at")
+    now = _list_files(Folder(files.sparkSession, directory))
     looks = files.select("file_id").join(now, "file_id", "left")
     return changed_files(files, looks.withColumn("seen_at", F.current_timestamp()))
 
 
-def _list_files(spark: SparkSession, directory: str) -> DataFrame:
-    root = Folder(spark, directory)
-    if not root.exists():
-        raise InputError(f"{directory} does not exist")
-    reader = spark.read.format("binaryFile")
-    scan = reader.options(recursiveFileLookup=True, ignoreMissingFiles=True).load(root.path)
-    with_content = scan.select(
-        F.substr("path", F.lit(len(root.qualified_path) + 2)).alias("file_id"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        F.col("content").alias("file_bytes"),
+def _list_files(root: Folder) -> DataFrame:
+    """The files at any depth. One task lists the top, and then each subdirectory has its own."""
+    if not root.is_folder():
+        raise InputError(f"{root.path} is not a directory")
+    uri = root.arrow_uri
+
+    def entries(name: str, recursive: bool) -> pa.RecordBatch:
+        """What lies in a subdirectory. Its own subdirectories have no size."""
+        file_system, top = FileSystem.from_uri(uri)
+        selector = FileSelector(f"{top}/{name}".rstrip("/"), True, recursive)
+        kinds = [FileType.File] if recursive else [FileType.File, FileType.Directory]
+        found = [entry for entry in file_system.get_file_info(selector) if entry.type in kinds]
+        return pa.record_batch(
+            {
+                "file_id": pa.array([entry.path[len(top) + 1 :] for entry in found], pa.string()),
+                "modified_at": pa.array([entry.mtime for entry in found], pa.timestamp("us", "UTC")),
+                "size_bytes": pa.array([entry.size for entry in found], pa.int64()),
+            }
+        )
+
+    def at_the_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (entries("", recursive=False) for _ in batches)
+
+    def at_any_depth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(batch["size_bytes"].is_valid())
+            for name in batch["file_id"].filter(batch["size_bytes"].is_null()).to_pylist():
+                yield entries(name, recursive=True)
+
+    return (
+        root.spark.range(1, numPartitions=1)
+        .mapInArrow(at_the_top, ENTRY_SCHEMA)
+        .repartition(shuffle_partitions(root.spark), "file_id")
+        .mapInArrow(at_any_depth, ENTRY_SCHEMA)
     )
 
-    # Spark lists an empty file but gives no row for it. Yet an empty master has to fail its folder,
-    # or an older one would silently take its place.
-    prefix = len(unquote(urlsplit(root.uri).path)) + 1
-    names = [unquote(urlsplit(uri).path)[prefix:] for uri in scan.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"file_id": pa.array(names, pa.string())}))
-    empty = [
-        (name, modified_at, 0, b"")
-        for (name,) in listed.join(with_content, "file_id", "left_anti").toLocalIterator()
-        if (modified_at := root.modified_at(name))
-    ]
-    if not empty:
-        return with_content
-    return with_content.unionByName(spark.createDataFrame(empty, with_content.schema))
+
+def _with_content(listed: DataFrame, root: Folder) -> DataFrame:
+    """The listed files with their `file_bytes`. One that has vanished since is empty."""
+    uri = root.arrow_uri
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, top = FileSystem.from_uri(uri)
+        for batch in batches:
+            for index, name in enumerate(batch["file_id"].to_pylist()):
+                path, content = f"{top}/{name}".rstrip("/"), b""
+                with suppress(FileNotFoundError), file_system.open_input_file(path) as file:
+                    content = file.read()
+                yield batch.slice(index, 1).append_column("file_bytes", pa.array([content]))
+
+    return (
+        listed.select("file_id", "modified_at")
+        .repartition(shuffle_partitions(root.spark), "file_id")
+        .mapInArrow(read, "file_id string, modified_at timestamp, file_bytes binary")
+    )

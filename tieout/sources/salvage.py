@@ -10,6 +10,8 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import suppress
+from enum import StrEnum
+from typing import NamedTuple
 from xml.etree import ElementTree
 
 from tieout.sources import xls, xlsx
@@ -21,11 +23,37 @@ ZIP_ENTRY_SIGNATURE = b"PK\x03\x04"
 ZIP_ENTRY_HEADER = "<8xH8xI4xHH"
 MARKUP_ROW = re.compile(r"<(?:tr|Row)\b[^>]*?(?:/>|>(.*?)</(?:tr|Row)>)", re.I | re.S)
 MARKUP_CELL = re.compile(r"<(?:td|th|Cell)\b([^>]*?)(?:/>|>(.*?)</(?:td|th|Cell)>)", re.I | re.S)
+SHEET_PART = re.compile(r"xl/worksheets/[^/]+\.xml")
+FIRST_SHEET_ID = re.compile(rb"""<sheet\b[^>]*?:id=["']([^"']+)["']""")
+DECLARED_CYRILLIC = re.compile(rb"""(?:encoding|charset)=["']?windows-1251""", re.I)
 DELIMITERS = ";\t,"
 
 
-def salvage_rows(content: bytes) -> list[xlsx.NumberedRow]:
-    """The non-empty rows up to the point where the file stops making sense. Never raises."""
+class Recovery(StrEnum):
+    """Whether the first sheet is known to be complete, or there are only some rows, or none."""
+
+    WHOLE = "whole"
+    PARTIAL = "partial"
+    NONE = "none"
+
+
+class Salvage(NamedTuple):
+    """The non-empty rows of a file, and the reason why they may not be all of its first sheet."""
+
+    rows: list[xlsx.NumberedRow]
+    loss: str | None
+
+    @property
+    def recovery(self) -> Recovery:
+        return Recovery.NONE if not self.rows else Recovery.PARTIAL if self.loss else Recovery.WHOLE
+
+
+class Incomplete(Exception):
+    """A reader has given all rows that it can, but cannot vouch for them."""
+
+
+def salvage_file(content: bytes) -> Salvage:
+    """The rows up to the point where the file stops making sense. No content makes this fail."""
     if content.startswith(b"PK"):
         read = _archive_rows
     elif content.startswith(b"\xd0\xcf\x11\xe0"):
@@ -33,25 +61,51 @@ def salvage_rows(content: bytes) -> list[xlsx.NumberedRow]:
     else:
         read = _text_rows
     rows = {}
-    with suppress(Exception):
+    with xlsx.noting_damage() as damage:
         for number, cells in read(content):
             while cells and not cells[-1]:
                 cells.pop()
             rows[number] = cells
-    return sorted(row for row in rows.items() if row[1])
+    return Salvage(sorted(row for row in rows.items() if row[1]), next(iter(damage), None))
 
 
 class _DamagedWorkbook(xlsx.Workbook):
     """A workbook whose parts may be missing or end in the middle."""
 
+    def __init__(self, parts: dict[str, bytes]):
+        self._parts, self._broken_parts, self._has_lost_cells = parts, set(), False
+        super().__init__(lambda name: io.BytesIO(parts[name]))
+
+    def first_sheet_rows(self) -> Iterator[xlsx.NumberedRow]:
+        """Where nothing tells which sheet is the first, the first one stored stands in."""
+        known = self._first_sheet_part()
+        part = known or next(name for name in self._parts if SHEET_PART.fullmatch(name))
+        yield from self.rows(xlsx.Sheet("", part))
+        if part in self._broken_parts:
+            raise Incomplete("the sheet breaks off")
+        if self._has_lost_cells:
+            raise Incomplete("some shared texts are lost")
+        if not known:
+            raise Incomplete("the order of the sheets is lost")
+
+    def _first_sheet_part(self) -> str | None:
+        sheets = self.related_parts("worksheet")
+        if named := FIRST_SHEET_ID.search(self._parts.get(xlsx.WORKBOOK_PART, b"")):
+            return sheets.get(named[1].decode())
+        is_the_only_one = len(sheets) == 1 and xlsx.RELATIONS_PART not in self._broken_parts
+        return next(iter(sheets.values())) if is_the_only_one else None
+
     def _children(self, part: str, parent: str = ".") -> Iterator[ElementTree.Element]:
-        with suppress(KeyError, ElementTree.ParseError):
+        try:
             yield from super()._children(part, parent)
+        except (KeyError, ElementTree.ParseError):
+            self._broken_parts.add(part)
 
     def _cell_text(self, cell: ElementTree.Element) -> str:
         try:
             return super()._cell_text(cell)
         except KeyError:
+            self._has_lost_cells = True
             return LOST_CELL
 
 
@@ -62,8 +116,9 @@ def _archive_rows(content: bytes) -> Iterator[xlsx.NumberedRow]:
         with suppress(struct.error, zlib.error, UnicodeDecodeError):
             name, data = _archive_entry(memoryview(content)[match.start() :])
             parts[name] = data
-    workbook = _DamagedWorkbook(lambda name: io.BytesIO(parts[name]))
-    return workbook.rows(workbook.sheets[0])
+    if not any(SHEET_PART.fullmatch(name) for name in parts):
+        raise Incomplete("no sheet is left")
+    return _DamagedWorkbook(parts).first_sheet_rows()
 
 
 def _archive_entry(entry: memoryview) -> tuple[str, bytes]:
@@ -77,24 +132,30 @@ def _archive_entry(entry: memoryview) -> tuple[str, bytes]:
 
 def _legacy_rows(content: bytes) -> Iterator[xlsx.NumberedRow]:
     rows = defaultdict(dict)
-    with suppress(Exception):
+    with xlsx.noting_damage() as damage:
         for row, column, text in xls.first_sheet_cells(content):
             rows[row + 1][column] = text
     for number, cells in rows.items():
         yield number, [cells.get(column, "") for column in range(max(cells) + 1)]
+    if damage:
+        raise Incomplete("the sheet breaks off")
 
 
 def _text_rows(content: bytes) -> Iterator[xlsx.NumberedRow]:
     """The rows of an HTML table, of an XML spreadsheet's first sheet, or of delimited text."""
     text = _decoded(content)
     if text.lstrip().startswith("<"):
-        first_table = re.split("</table>", text, maxsplit=1, flags=re.I)[0]
-        return enumerate(map(_markup_cells, MARKUP_ROW.findall(first_table)), start=1)
+        first_table, *after_it = re.split(r"</table\s*>", text, maxsplit=1, flags=re.I)
+        yield from enumerate(map(_markup_cells, MARKUP_ROW.findall(first_table)), start=1)
+        if not after_it:
+            raise Incomplete("the table breaks off")
+        return
     header = text.partition("\n")[0]
     delimiter = max(DELIMITERS, key=header.count)
     if delimiter not in header or "\0" in text:
-        return iter(())
-    return enumerate(csv.reader(io.StringIO(text, newline=""), delimiter=delimiter), start=1)
+        raise Incomplete("this is no table")
+    yield from enumerate(csv.reader(io.StringIO(text, newline=""), delimiter=delimiter), start=1)
+    raise Incomplete("delimited text does not show whether it is complete")
 
 
 def _markup_cells(row: str) -> list[str]:
@@ -110,6 +171,8 @@ def _decoded(content: bytes) -> str:
     """Exports come in UTF-16 with a byte order mark, in UTF-8, or in the Windows Cyrillic page."""
     if content.startswith((b"\xff\xfe", b"\xfe\xff")):
         return content.decode("utf-16", "replace")
+    if DECLARED_CYRILLIC.search(content, 0, 1024) and not content.startswith(codecs.BOM_UTF8):
+        return content.decode("cp1251", "replace")
     try:
         return codecs.getincrementaldecoder("utf-8-sig")().decode(content)
     except UnicodeDecodeError:

@@ -65,6 +65,8 @@ SCHEMAS = {
     },
     "sheet_rows": {"sheet_id": "bigint", "row_ord": "bigint", "cells": "array<string>"},
 }
+# Deliveries whose extracts came in other formats, or damaged.
+SCHEMAS["mixed_workbooks"] = SCHEMAS["workbooks"]
 
 # Stored types that Parquet can hand over as the expected type without loss.
 READABLE_AS = {"int": "bigint", "timestamp_ntz": "timestamp"}

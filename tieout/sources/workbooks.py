@@ -4,7 +4,9 @@ A zip archive cannot be split, so the unit of parallel work is the file. That is
 format ends at about a million rows per sheet, and everything after decoding is spread by row.
 """
 
+import sys
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,7 +18,7 @@ from tieout.functions.files import file_format
 from tieout.session import ship_with_tasks, shuffle_partitions
 from tieout.sources import salvage, xls, xlsx
 
-ship_with_tasks(xlsx, xls, salvage)
+ship_with_tasks(xlsx, xls, salvage, sys.modules[__name__])
 
 DECODED = pa.schema(
     {
@@ -24,6 +26,7 @@ DECODED = pa.schema(
         "cells": pa.list_(pa.string()),
         "data_rows": pa.int64(),
         "error": pa.string(),
+        "recovery": pa.string(),
     }
 )
 ROWS_PER_BATCH = 10_000
@@ -34,45 +37,47 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files.repartition(shuffle_partitions(files.sparkSession), "file_id")
 
 
-def decode_files(files: DataFrame, salvage_damaged: bool = False) -> DataFrame:
+def decode_files(
+    files: DataFrame, salvage_damaged: bool = False, with_data: Column | None = None
+) -> DataFrame:
     """The rows of each file's first sheet, with the file's other columns and its `file_format`.
 
     Every file gives exactly one *leading* record, the only one whose `data_rows` is not null. It is
-    the header row or, if there is none, a row 0 without cells. No content makes the job fail:
-    `error` tells why a file could not be read. Such a file has rows only with `salvage_damaged`.
+    the header row or, if there is none, a row 0 without cells. A readable file for which `with_data`
+    is false gives no other.
+
+    No content makes the job fail: `error` tells why a file could not be read. Such a file has rows
+    only with `salvage_damaged`, and `recovery` then says how much of it they are.
     """
     described = files.withColumn("file_format", file_format("file_bytes"))
     carried = described.drop("file_bytes").schema
-
-    def records_of(content: bytes) -> Iterator[tuple]:
-        try:
-            rows, error = xlsx.first_sheet(content), None
-        except Exception as problem:
-            rows = salvage.salvage_rows(content) if salvage_damaged else []
-            error = f"{type(problem).__name__}: {problem}"
+    described = described.withColumn("with_data", F.lit(True) if with_data is None else with_data)
+
+    def records_of(content: bytes, is_wanted: bool) -> Iterator[tuple]:
+        rows, recovery = [], None
+        with xlsx.noting_damage() as damage:
+            rows = xlsx.first_sheet(content)
+        if damage and salvage_damaged:
+            rows, loss = saved = salvage.salvage_file(content)
+            recovery = saved.recovery.value
+            damage.append(loss)
+        state = "; ".join(filter(None, damage)) or None, recovery
         header, *data = rows or [(0, [])]
-        yield *header, len(data), error
-        for row in data:
-            yield *row, None, error
-
-    def as_batch(file_columns: pa.RecordBatch, records: list[tuple]) -> pa.RecordBatch:
-        file_indexes, *columns = zip(*records)
-        batch = file_columns.take(pa.array(file_indexes))
-        for field, values in zip(DECODED, columns):
-            batch = batch.append_column(field, pa.array(values, field.type))
-        return batch
+        yield *header, len(data), *state
+        for row in data if is_wanted or damage else []:
+            yield *row, None, *state
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            file_columns, records = batch.drop_columns("file_bytes"), []
+            file_columns, records = batch.drop_columns(["file_bytes", "with_data"]), []
             for index, content in enumerate(batch["file_bytes"]):
-                for record in records_of(content.as_py()):
+                for record in records_of(content.as_py(), batch["with_data"][index].as_py()):
                     records.append((index, *record))
                     if len(records) == ROWS_PER_BATCH:
-                        yield as_batch(file_columns, records)
+                        yield _as_batch(file_columns, records, DECODED)
                         records = []
             if records:
-                yield as_batch(file_columns, records)
+                yield _as_batch(file_columns, records, DECODED)
 
     return described.mapInArrow(decode, StructType([*carried, *from_arrow_schema(DECODED)]))
 
@@ -107,3 +112,29 @@ def sheet_sizes(content: Column) -> Column:
         return pa.array(sizes, pa.list_(pa.struct({"title": pa.string(), "rows": pa.int64()})))
 
     return measure(content)
+
+
+def every_sheet(files: DataFrame, content: str) -> DataFrame:
+    """The `sheet_no`, `row_ord` and `cells` of all rows in readable workbooks, from 1."""
+    carried = files.drop(content).schema
+    added = pa.schema([("sheet_no", pa.int32()), DECODED.field("row_ord"), DECODED.field("cells")])
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index, stored in enumerate(batch[content]):
+                workbook = xlsx.Workbook.of(stored.as_py())
+                sheets = enumerate(workbook.sheets, start=1)
+                records = ((index, n, *row) for n, sheet in sheets for row in workbook.rows(sheet))
+                for some in batched(records, ROWS_PER_BATCH):
+                    yield _as_batch(batch.drop_columns(content), list(some), added)
+
+    return files.mapInArrow(decode, StructType([*carried, *from_arrow_schema(added)]))
+
+
+def _as_batch(files: pa.RecordBatch, records: list[tuple], added: pa.Schema) -> pa.RecordBatch:
+    """Records, each the index of a file and then the `added` values, beside that file's columns."""
+    file_indexes, *columns = zip(*records)
+    batch = files.take(pa.array(file_indexes))
+    for field, values in zip(added, columns):
+        batch = batch.append_column(field, pa.array(values, field.type))
+    return batch

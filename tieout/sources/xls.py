@@ -19,7 +19,7 @@ MULTIPLE_RK, SHARED_LABEL, NUMBER, LABEL, RK = 0x00BD, 0x00FD, 0x0203, 0x0204, 0
 
 
 def first_sheet_cells(content: bytes) -> Iterator[tuple[int, int, str]]:
-    """The row, column (both from 0) and text of each cell, until the file ends or breaks off."""
+    """The row, column (both from 0) and text of each cell. Raises where the file breaks off."""
     stream = _workbook_stream(content)
     shared = list(_records(stream, 0))
     sheet_start = next(parts[0][:4] for kind, parts in shared if kind == BOUND_SHEET)
@@ -85,6 +85,7 @@ def _records(stream: bytes, at: int) -> Iterator[tuple[int, list[bytes]]]:
         if kind == EOF:
             return
         record = kind, [body]
+    raise EOFError("The workbook breaks off")
 
 
 def _texts(parts: list[bytes], start: int) -> Iterator[str]:

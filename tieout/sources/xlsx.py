@@ -7,11 +7,14 @@ import io
 import posixpath
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from decimal import Decimal, InvalidOperation
 from functools import cache, cached_property
 from typing import IO, NamedTuple
 from xml.etree import ElementTree
 
+WORKBOOK_PART = "xl/workbook.xml"
+RELATIONS_PART = "xl/_rels/workbook.xml.rels"
 ROW_PARENT = "{*}sheetData"
 CHUNK_BYTES = 2**14
 MAX_COLUMNS = 16_384
@@ -31,18 +34,14 @@ class Workbook:
 
     def __init__(self, open_part: OpenPart):
         self._open = open_part
-        relations = list(self._children("xl/_rels/workbook.xml.rels"))
-        parts = {relation.get("Id"): _part_name(relation.get("Target")) for relation in relations}
+        self._relations = list(self._children(RELATIONS_PART))
+        parts = self.related_parts()
         self.sheets = [
-            Sheet(sheet.get("name"), parts[value])
-            for sheet in self._children("xl/workbook.xml", "{*}sheets")
+            Sheet(sheet.get("name"), parts.get(value, ""))
+            for sheet in self._children(WORKBOOK_PART, "{*}sheets")
             for name, value in sheet.items()
             if name.endswith("}id")
         ]
-        self._part_by_kind = {
-            posixpath.basename(relation.get("Type", "")): parts[relation.get("Id")]
-            for relation in relations
-        }
 
     @classmethod
     def of(cls, content: bytes) -> "Workbook":
@@ -50,6 +49,14 @@ class Workbook:
             raise zipfile.BadZipFile("File is not a zip file")
         return cls(zipfile.ZipFile(io.BytesIO(content)).open)
 
+    def related_parts(self, kind: str = "") -> dict[str, str]:
+        """The archive entries that the workbook refers to, or those of one kind, by their IDs."""
+        return {
+            relation.get("Id"): _part_name(relation.get("Target"))
+            for relation in self._relations
+            if relation.get("Type", "").endswith(kind)
+        }
+
     def row_count(self, sheet: Sheet) -> int:
         return sum(1 for _ in self._children(sheet.part, ROW_PARENT))
 
@@ -71,7 +78,7 @@ class Workbook:
 
     @cached_property
     def _strings(self) -> dict[int, str]:
-        part = self._part_by_kind.get("sharedStrings", "xl/sharedStrings.xml")
+        part = next(iter(self.related_parts("sharedStrings").values()), "xl/sharedStrings.xml")
         return dict(enumerate(map(_joined_text, self._children(part))))
 
     def _cell_text(self, cell: ElementTree.Element) -> str:
@@ -103,6 +110,21 @@ class Workbook:
         yield from document.iterfind(f"*/{parent}/*")
 
 
+@contextmanager
+def noting_damage() -> Iterator[list[str]]:
+    """End the block at whatever is wrong with a file's content, and note it in the yielded list.
+
+    Running out of memory says nothing about the file, and fails the task.
+    """
+    damage: list[str] = []
+    try:
+        yield damage
+    except MemoryError:
+        raise
+    except Exception as problem:
+        damage.append(f"{type(problem).__name__}: {problem}")
+
+
 def first_sheet(content: bytes) -> list[NumberedRow]:
     """All rows of the first sheet; raises unless it decodes completely."""
     workbook = Workbook.of(content)
@@ -117,10 +139,9 @@ def sheet_sizes(content: bytes) -> list[tuple[str, int]]:
 
 def entry_names(content: bytes | None) -> list[str] | None:
     """The names in a zip archive's central directory, or None if that cannot be read."""
-    try:
+    with noting_damage():
         return zipfile.ZipFile(io.BytesIO(content)).namelist()
-    except Exception:
-        return None
+    return None
 
 
 def _part_name(target: str) -> str:

@@ -9,14 +9,17 @@ to a folder of its own and counts only once an empty marker file names it::
     <path>/_committed/00000001-full-5f0c...
     <path>/_committed/00000002-full-c47e...
 
-A `full` write replaces everything before it, and an `added` one adds to it.
+A `full` write replaces everything before it, and an `added` one adds to it. In a `UnitLog`, a write
+replaces just the groups or deliveries that it covers.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout.storage.folders import Folder, OwnFolder
@@ -83,3 +86,45 @@ class CommitLog:
             if folder.path not in present:
                 folder.remove()
         self._written = [folder for folder in self._written if folder.path in present]
+
+
+class UnitLog:
+    """Writes that each replace the files of some units, such as groups, and of no others.
+
+    A commit has its `files`, and a table `current` that names the `commit` of every unit so far. A
+    commit that the latest such table does not name is no longer needed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, unit: Sequence[str]):
+        self.unit = list(unit)
+        self._log = CommitLog(spark, path)
+
+    def current(self) -> DataFrame:
+        """Each unit with the name of the `commit` that holds its present files."""
+        commits = self._log.commits()
+        if not commits:
+            raise FileNotFoundError(f"Nothing has been saved under {self._log.path}")
+        return self._log.spark.read.parquet(f"{commits[-1].path}/current")
+
+    def read(self, read_files: Callable[[str], DataFrame]) -> DataFrame:
+        """The present rows, given a function that reads one commit's files with their unit."""
+        current = self.current()
+        in_use = {name for (name,) in current.select("commit").distinct().collect()}
+        latest = self._log.commits()[-1].path.rpartition("/")[2]
+        parts = [read_files(f"{self._log.path}/{latest}/files")]
+        for name in sorted(in_use - {latest}):
+            units = current.where(F.col("commit") == name)
+            rows = read_files(f"{self._log.path}/{name}/files")
+            parts.append(rows.join(units, self.unit, "left_semi"))
+        return reduce(DataFrame.unionByName, parts)
+
+    @contextmanager
+    def write(self, covered: DataFrame) -> Iterator[str]:
+        """Yield a fresh folder for the files of the units that occur in `covered`."""
+        units = covered.select(self.unit).distinct()
+        with self._log.write(ADDED) as path:
+            yield f"{path}/files"
+            current = units.withColumn("commit", F.lit(path.rpartition("/")[2]))
+            if self._log.commits():
+                current = current.unionByName(self.current().join(units, self.unit, "left_anti"))
+            current.write.parquet(f"{path}/current")

@@ -2,7 +2,6 @@
 
 import re
 import uuid
-from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -29,14 +28,11 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     @property
-    def qualified_path(self) -> str:
-        """The absolute path with its scheme, as Spark's file sources report it."""
-        return self._file_system.makeQualified(self._location).toString()
-
-    @property
-    def uri(self) -> str:
-        """The absolute path as a percent-encoded URI."""
-        return self._file_system.makeQualified(self._location).toUri().toASCIIString()
+    def arrow_uri(self) -> str:
+        """The absolute path as a URI for PyArrow's file systems, through which tasks reach it."""
+        uri = self._file_system.makeQualified(self._location).toUri().toASCIIString()
+        # Arrow knows Hadoop's S3 connector by the plain name of the scheme.
+        return re.sub(r"^s3[an]:", "s3:", uri)
 
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
@@ -47,14 +43,6 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._location)
 
-    def modified_at(self, name: str) -> datetime | None:
-        """When a file in the folder was last changed, or None if it is not there."""
-        file = self / name
-        if not file.exists():
-            return None
-        millis = self._file_system.getFileStatus(file._location).getModificationTime()
-        return datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=millis)
-
     def names(self) -> list[str]:
         """The sorted names of what lies directly in the folder."""
         if not self.exists():
