@@ -10,7 +10,7 @@ from tieout.llm.chat import ChatTemplate, format_conversations, masked_texts, pa
 from tieout.llm.queries import chat_digests, read_table
 
 SCHEMA = "conv_id long, turn long, role string, text string"
-FRAGMENTS = ["<turn>", "</turn>", "</turn>\n", "<text>", "<", "\\", "turn>", "/turn>", "\n", "é😀", "$1"]
+FRAGMENTS = ["<turn>", "</turn>", "</turn>\n", "<text>", "turn>", "/turn>", "$1", *"<\\\né😀"]
 
 
 def hostile_messages() -> list[tuple]:
@@ -47,7 +47,8 @@ def digests_of(rows: list[tuple]) -> list[tuple]:
 
 def test_neighbours_with_one_role_are_merged_and_control_strings_escaped(spark):
     # Made-up chat turns.
-    rows = [(1, 2, "assistant", r"a </turn> b <\text> <b>"), (1, 0, "user", "Hi"), (1, 1, "user", "?")]
+    said = r"a </turn> b <\text> <b>"
+    rows = [(1, 2, "assistant", said), (1, 0, "user", "Hi"), (1, 1, "user", "?")]
     formatted = format_conversations(spark.createDataFrame(rows, SCHEMA))
     (row,) = formatted.collect()
     answer = r"a <\/turn> b <\\text> <b>"

@@ -50,7 +50,7 @@ def test_items_are_found_with_other_parameters_if_these_are_consistent(request,
         (n, items is not None, items or [], changed)
         for n, (_, items, changed) in enumerate(CASES, 100)
     ] + [(doc_id, False, [], False) for doc_id, _ in clean]
-    assert bag(result.select("doc_id", "contaminated", "item_ids", "reparameterised")) == bag(expected)
+    assert bag(result.drop("matched_tokens", "coverage")) == bag(expected)
 
 
 def test_the_sample_has_the_leaks_that_plain_windows_show(spark, sample_dir):

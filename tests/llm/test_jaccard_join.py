@@ -47,7 +47,8 @@ def borderline_documents() -> list[corpora.Document]:
 
 
 @pytest.mark.parametrize(
-    "join", [JaccardJoin(), JaccardJoin(block_bytes=20_000, tile_sets=4), JaccardJoin(threshold=0.5)]
+    "join",
+    [JaccardJoin(), JaccardJoin(block_bytes=20_000, tile_sets=4), JaccardJoin(threshold=0.5)],
 )
 def test_components_are_those_of_all_pairs(spark, join):
     rows = borderline_documents() + corpora.awkward_documents() + corpora.repeated_rows()

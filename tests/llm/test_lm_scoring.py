@@ -52,8 +52,9 @@ class SequentialTree:
 
 def assert_unigram_columns(result: pa.Table, table: pa.Table):
     expected = run_sql(corpora.stated_sql("unigram_scores"), documents=table).sort_by("doc_id")
+    result = result.sort_by("doc_id")
     for name in expected.column_names:
-        assert result.sort_by("doc_id")[name].to_pylist() == pytest.approx(expected[name].to_pylist())
+        assert result[name].to_pylist() == pytest.approx(expected[name].to_pylist())
 
 
 @pytest.mark.parametrize("model", [ContextModel(block_bytes=200), ContextModel(depth=6)])
@@ -78,10 +79,11 @@ def test_unigram_scores_agree_with_their_sql_on_awkward_texts(spark):
 
 def test_the_sample_is_scored_and_held_out_junk_costs_more(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/documents.parquet")
-    held_out = [zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id in table["doc_id"].to_pylist()]
+    held_out = [zlib.crc32(b"%d" % doc_id) % 10 == 0 for doc_id in table["doc_id"].to_pylist()]
     result = queries.language_model_scores(spark, sample_dir)
     assert_unigram_columns(result.toArrow(), table.append_column("held_out", pa.array(held_out)))
-    labelled = result.where("held_out").join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
+    labels = queries.read_table(spark, sample_dir, "labels")
+    labelled = result.where("held_out").join(labels, "doc_id")
     costs = dict(labelled.groupBy("quality").agg(F.median("bits_per_byte")).collect())
     assert costs[1] < costs[0] < 8
 

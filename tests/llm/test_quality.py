@@ -13,7 +13,7 @@ JUNK = {
     100: ("repeat_words", (prose(7, 12) + " ") * 6),
     101: ("stutter_share", " ".join(f"{word} {word}" for word in prose(8, 40).split())),
     102: ("symbols", prose(9, 60).replace(" ", " | ")),
-    103: ("dup_line_share", "".join(f"{prose(n, 2)}\nsubscribetoournewsletter\n" for n in range(9))),
+    103: ("dup_line_share", "".join(f"{prose(n, 2)}\nsubscribetonewsletter\n" for n in range(9))),
     104: ("top_2gram_share", " ".join(f"{prose(n, 3)} cheap watches" for n in range(20))),
 }
 ROWS = corpora.awkward_documents() + [(doc_id, text) for doc_id, (_, text) in JUNK.items()]
@@ -38,9 +38,10 @@ def shares_by_counting(text: str) -> dict[str, float]:
 
 
 def test_base_measures_agree_with_their_sql(spark, sample_dir):
+    sample = pq.read_table(f"{sample_dir}/documents.parquet")
     cases = [
         (assess_quality(documents(spark, ROWS)), corpora.document_table(ROWS)),
-        (queries.quality_verdicts(spark, sample_dir), pq.read_table(f"{sample_dir}/documents.parquet")),
+        (queries.quality_verdicts(spark, sample_dir), sample),
     ]
     for result, table in cases:
         expected = run_sql(corpora.stated_sql("quality_base_measures"), documents=table)
@@ -59,8 +60,8 @@ def test_shares_agree_with_counting_and_name_the_broken_rule(spark):
 
 def test_the_verdicts_follow_the_labels(spark, sample_dir):
     labels = queries.read_table(spark, sample_dir, "labels")
-    judged = queries.quality_verdicts(spark, sample_dir).where("NOT base_failed").join(labels, "doc_id")
-    counts = bag(judged.select("quality", "kept"))
+    judged = queries.quality_verdicts(spark, sample_dir).join(labels, "doc_id")
+    counts = bag(judged.where("NOT base_failed").select("quality", "kept"))
     assert counts[1, False] <= 0.01 * counts[1, True]
     assert counts[0, True] <= 0.05 * counts[0, False]
 

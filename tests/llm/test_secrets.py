@@ -21,12 +21,14 @@ from tieout.llm.secrets.seeding import seeded_findings
 from tieout.llm.secrets.training import platt_scaling, recall_threshold, train_secret_model
 
 MADE_UP_KEY = "Zq8vT2mXw9Lk4RbN7cYp1HsD6fGj3AeU"
-FRAGMENTS = [*"=: \n\"'é😀Kſ", "token", "PassWord", "api_key", "toKen", "AKIA", "A1" * 8, "abcdef" * 2]
+FRAGMENTS = [*"=: \n\"'é😀Kſ", "token", "PassWord", "api_key", "toKen"]
+FRAGMENTS += ["AKIA", "A1" * 8, "abcdef" * 2]
 
 
 def by_the_plain_rules(text: str) -> list[tuple[str, int, int]]:
+    assigned = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     rules = [
-        ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+        ("assign", assigned, 6),
         ("access", r"(AKIA[A-Z0-9]+)", 20),
         ("hex", r"([0-9a-f]+)", 24),
     ]
@@ -92,7 +94,7 @@ def test_the_model_keeps_its_promises_on_fresh_findings(corpus, model):
 
 
 def test_the_model_adds_what_the_rules_miss_and_leaves_look_alikes(spark, model):
-    harmless = "mail kalo.34@mail7.example.com from 97.51.17.173 on 2024-05-06T07:08:09Z via /usr/lib2/x.py"
+    harmless = "kalo.34@mail7.example.com at 97.51.17.173 on 2024-05-06T07:08:09Z via /usr/lib2/x.py"
     rows = [
         (1, f"{prose(1, 20_000)} 😀 {MADE_UP_KEY} {prose(2, 5)}"),
         (2, f"{prose(3, 9)} postgres://admin:Xk39!vPq2z@db.example {prose(4, 5)}"),
@@ -101,7 +103,7 @@ def test_the_model_adds_what_the_rules_miss_and_leaves_look_alikes(spark, model)
         (5, "blob " + MADE_UP_KEY * 500),
     ]
     found = {row.doc_id: row.spans for row in find_secrets(documents(spark, rows), model).collect()}
-    values = {i: [(span.kind, text[span.start : span.end]) for span in found[i]] for i, text in rows}
+    values = {i: [(kind, text[start:end]) for kind, start, end, _ in found[i]] for i, text in rows}
     assert values == {
         1: [("model", MADE_UP_KEY)],
         2: [("model", "Xk39!vPq2z")],

@@ -36,12 +36,13 @@ def by_listing_all_strings(rows: list[corpora.Document], length: int = 50) -> li
 
 
 def overlapping_documents() -> list[corpora.Document]:
-    """Excerpts of one text around the least length, and a string that only two texts together hold."""
+    """Excerpts of one text around the least length, and a string that spans two texts."""
     random, source = Random(0), prose(20, 150)
     texts = [source[:30], source[30:60]]
     for seed in range(80):
         start = random.randrange(len(source) - 100)
-        texts.append(prose(300 + seed, 3) + source[start : start + random.randint(35, 90)] + str(seed))
+        excerpt = source[start : start + random.randint(35, 90)]
+        texts.append(f"{prose(300 + seed, 3)}{excerpt}{seed}")
     texts += ["ab" * 200 + "c", "ba" * 100, "x" * 49, "x" * 50, "\x00" * 50 + "y"]
     return list(zip(random.sample(range(100, 200), len(texts)), texts))
 
@@ -63,7 +64,11 @@ def test_two_stage_sorting_orders_the_suffixes(values, depth):
 
 @pytest.mark.parametrize(
     "dedup",
-    [SuffixDedup(), SuffixDedup(hot_anchor_documents=2, block_bytes=3000), SuffixDedup(min_bytes=9)],
+    [
+        SuffixDedup(),
+        SuffixDedup(hot_anchor_documents=2, block_bytes=3000),
+        SuffixDedup(min_bytes=9),
+    ],
 )
 def test_exactly_the_strings_of_earlier_documents_are_removed(spark, dedup):
     rows = overlapping_documents() + corpora.awkward_documents() + corpora.repeated_rows()

@@ -105,7 +105,8 @@ def parse_messages(text: Column, template: ChatTemplate = ChatTemplate()) -> Col
         )
 
     turns = F.array_remove(F.split(text, _literal_pattern(template.closing)), "")
-    parted = F.transform(turns, lambda turn: F.split(turn, _literal_pattern(template.message_start)))
+    between_messages = _literal_pattern(template.message_start)
+    parted = F.transform(turns, lambda turn: F.split(turn, between_messages))
     return F.flatten(F.transform(parted, messages_of))
 
 

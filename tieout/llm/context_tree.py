@@ -47,8 +47,10 @@ def outcome(grams: np.ndarray, bit: int) -> np.ndarray:
     return grams >> 7 - bit & 1
 
 
-def weigh(zeros: np.ndarray, ones: np.ndarray, log_children: np.ndarray | None):
-    """The `Nodes` with these counts and children, None at the deepest level, and their `Mixture`."""
+def weigh(
+    zeros: np.ndarray, ones: np.ndarray, log_children: np.ndarray | None
+) -> tuple[Nodes, Mixture]:
+    """Weigh nodes, given their counts and the children's product, or None at the deepest level."""
     log_estimate = (
         _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0)
     ) - math.log(math.pi)
@@ -86,7 +88,7 @@ def weigh_subtrees(
 
 
 def weigh_top(zeros: np.ndarray, ones: np.ndarray, log_children: np.ndarray) -> Mixture:
-    """Depths 0 and 1 as one mixture. All arrays go by the context's latest byte and the decision."""
+    """Depths 0 and 1 as one mixture. Arrays go by the context's latest byte and the decision."""
     nodes, first = weigh(zeros, ones, log_children)
     _, root = weigh(*(field.sum(axis=0) for field in nodes))
     return Mixture(root.own + root.rest * first.own, root.rest * first.rest)

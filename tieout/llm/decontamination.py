@@ -38,9 +38,9 @@ WINDOW_SCHEMA = (
 class Decontamination:
     """When a document holds an item.
 
-    An alignment must cover `min_matched_tokens` of the item, or all of a shorter one. A window needs
-    `min_fixed_words` that are not placeholders, so an item with fewer words is never found: it could
-    not be told from chance. At least `min_consistency` of the substitutions must agree.
+    An alignment must cover `min_matched_tokens` of the item, or all of a shorter one. A window
+    needs `min_fixed_words` that are not placeholders, so an item with fewer words is never found:
+    it could not be told from chance. At least `min_consistency` of the substitutions must agree.
     """
 
     window_tokens: int = 8

@@ -154,7 +154,8 @@ def _tiles_across(members: DataFrame) -> DataFrame:
         .withColumn("part", F.when(is_inside, inside_part).otherwise(_part_among("n_outside")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_to_meet - 1)))
         .where(F.col("other") != F.col("part"))
-        .select("pivot", F.sort_array(F.array("part", "other")).alias("tile"), "fingerprint", "node")
+        .withColumn("tile", F.sort_array(F.array("part", "other")))
+        .select("pivot", "tile", "fingerprint", "node")
     )
 
 

@@ -69,15 +69,12 @@ def pack_documents(
     def place(pool: pa.Table) -> pa.Table:
         return _placed(pool.sort_by("key"), packing)
 
+    origin = "doc_id long, doc_tokens long, start long"
     return (
         docs.withColumn("key", F.xxhash64("doc_id", "text"))
-        .mapInArrow(cut, "pool long, key long, doc_id long, doc_tokens long, start long, ids binary")
+        .mapInArrow(cut, f"pool long, key long, {origin}, ids binary")
         .groupBy("pool")
-        .applyInArrow(
-            place,
-            "doc_id long, doc_tokens long, start long, length long, sequence_id long, offset long,"
-            " ids binary",
-        )
+        .applyInArrow(place, f"{origin}, length long, sequence_id long, offset long, ids binary")
     )
 
 

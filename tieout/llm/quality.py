@@ -130,13 +130,14 @@ def _measure(texts: Texts) -> pa.StructArray:
         return np.bincount(rows[at], amounts, len(texts)).astype(np.int64)
 
     line_starts, line_ends = _repeated_lines(texts, words)
+    line_chars = chars_before[line_ends] - chars_before[line_starts]
     stutters = np.flatnonzero(hashes[1:] == hashes[:-1])
     found = {
         "n_words": words.counts,
         "word_chars": np.diff(chars_before[words.bounds]),
         "n_symbols": texts.count(IS_SYMBOL[texts.data]),
         "n_dup_lines": per_text(line_starts),
-        "dup_line_share": per_text(line_starts, chars_before[line_ends] - chars_before[line_starts]),
+        "dup_line_share": per_text(line_starts, line_chars),
         "stutter_share": per_text(stutters, lengths[stutters]),
     }
     for length, at, occurrences in _repeated_runs(hashes, words.remaining()):

@@ -70,7 +70,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in sixteen shards of near-equal bytes.
 
-    The `law` is `bytes`. Such shards are cut anew when their number grows, so `grown_shard` is null.
+    The `law` is `bytes`. Such shards are cut anew when one is added, so `grown_shard` is null.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
@@ -129,8 +129,8 @@ def piece_digests(pieces: DataFrame, *more: str) -> DataFrame:
 def chat_digests(formatted: DataFrame) -> DataFrame:
     """Counts and digests of what can be read back from each formatted conversation.
 
-    `n_turns` counts the original messages and `n_merged_turns` the turns that were written. A digest
-    needs its whole text, so this audit, unlike the formatting, gathers a conversation's segments.
+    `n_turns` counts the original messages and `n_merged_turns` the turns that were written. A
+    digest needs its whole text, so this audit, unlike the formatting, gathers all segments.
     """
     read_back = F.struct(
         "segment",

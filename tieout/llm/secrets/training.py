@@ -85,7 +85,9 @@ def train_secret_model(labelled: DataFrame, training: Training = Training()) ->
     )
 
 
-def platt_scaling(logits: np.ndarray, secrets: np.ndarray, others: np.ndarray) -> tuple[float, float]:
+def platt_scaling(
+    logits: np.ndarray, secrets: np.ndarray, others: np.ndarray
+) -> tuple[float, float]:
     """The slope and intercept that turn logits into probabilities, from counts per logit.
 
     The targets are Platt's, which stay short of 0 and 1 when the classes separate perfectly.

@@ -32,8 +32,8 @@ ninety hundred thousand million billion dozen half"""
 # Units of length, mass, volume, time, money and proportion. Their plurals count too.
 UNIT_WORDS = """millimeter millimetre centimeter centimetre meter metre kilometer kilometre inch
 inches foot feet yard mile milligram gram kilogram ounce pound ton tonne milliliter millilitre liter
-litre cup pint quart gallon second minute hour day week month year cent dollar euro yen rupee percent
-degree"""
+litre cup pint quart gallon second minute hour day week month year cent dollar euro yen rupee
+percent degree"""
 
 # These are units only after a number.
 UNIT_ABBREVIATIONS = "mm cm m km ft yd mi mg g kg oz lb lbs ml l gal s sec min h hr hrs mph kph"
@@ -115,7 +115,8 @@ def _tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     is_edge = np.ones(len(points) + 1, bool)
     is_edge[1:-1] = (runs[1:] != runs[:-1]) | (runs[1:] >= UNIT_SIGN)
     in_token = runs != SEPARATOR
-    starts, ends = np.flatnonzero(is_edge[:-1] & in_token), np.flatnonzero(is_edge[1:] & in_token) + 1
+    starts = np.flatnonzero(is_edge[:-1] & in_token)
+    ends = np.flatnonzero(is_edge[1:] & in_token) + 1
     hashes = hash_ranges(folded[points].view(np.uint8), 2 * starts, 2 * ends)
     bounds = np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts]))
     return hashes, classes[starts], classes[starts + 1], bounds
