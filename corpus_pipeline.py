@@ -35,7 +35,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def secret_redaction(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its credentials masked. Other texts, null included, are unchanged."""
+    """Keep every document, with its credentials masked. Other texts, even null ones, stay."""
     return redact_secrets(docs, seeded_secret_model(docs))
 
 
