@@ -157,16 +157,18 @@ class WorkbookModel:
 
     @cached_property
     def delivery_run_log(self):
-        formats = {r["file_id"]: r["file_format"] for r in stated("file_format_detection", self._data_dir)}
+        detected = stated("file_format_detection", self._data_dir)
+        formats = {row["file_id"]: row["file_format"] for row in detected}
         status = {row[:2]: row[3] for row in self.workbook_load_status}
         events = set()
 
         def note(file, event, detail=None, votes=(None, None), dropped=None):
-            subject = str(file["file_id"])
-            events.add((file["delivery_id"], event, subject, file["folder"], detail, *votes, dropped))
+            subject = str(file["file_id"]), file["folder"]
+            events.add((file["delivery_id"], event, *subject, detail, *votes, dropped))
 
         read = [row for row in self._manifest if row["to_read"]]
-        sheets = {(f["file_id"], f["kind"]): row for f, row in self._conform("ingest_rejects", read)}
+        accounted = self._conform("ingest_rejects", read)
+        sheets = {(file["file_id"], file["kind"]): row for file, row in accounted}
         for file in read:
             sheet = sheets.get((file["file_id"], file["kind"]), {})
             is_usable, is_master = sheet.get("sheet_status") == "ok", file["kind"] == "Base"
@@ -186,7 +188,8 @@ class WorkbookModel:
                     sum("".join(cells[at - 1 : at]).strip().upper() == "M" for cells in data)
                     for at in (sheet["first_column"], sheet["second_column"])
                 )
-                note(file, "blocks_exchanged" if second > first else "blocks_kept", None, (first, second))
+                event = "blocks_exchanged" if second > first else "blocks_kept"
+                note(file, event, votes=(first, second))
         for file in self._files.values():
             if file["file_name"] == "Exception.xlsx" and self._scans[file["file_id"]] is None:
                 note(file, "exception_unreadable", formats[file["file_id"]])
@@ -202,8 +205,9 @@ class WorkbookModel:
 
     def unreadable_files(self, delivery: int, folder: str) -> int:
         """How many of the files that the folder's run reads cannot be read."""
-        own = [row for row in self._manifest if (row["delivery_id"], row["folder"]) == (delivery, folder)]
-        return len({r["file_id"] for r in own if r["to_read"] and self._scans[r["file_id"]] is None})
+        read = [row for row in self._manifest if row["to_read"] and row["folder"] == folder]
+        own = {row["file_id"] for row in read if row["delivery_id"] == delivery}
+        return sum(self._scans[file_id] is None for file_id in own)
 
     @cached_property
     def stage_extracts(self):

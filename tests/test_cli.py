@@ -96,11 +96,12 @@ def test_the_audit_counts_bad_files_but_not_absent_ones(tmp_path, capsys, caplog
     assert capsys.readouterr().out.splitlines() == ["Bad files: 0", "Bad files: 1"]
 
 
-def test_the_guard_fails_only_if_a_file_changed_and_saves_which(spark, golden_dir, odd_dir, tmp_path):
+def test_the_guard_fails_if_a_file_changed_and_saves_which(spark, golden_dir, odd_dir, tmp_path):
     assert run(f"guard --input {golden_dir}") == Status.OK
     assert run(f"guard --input {odd_dir} --output {tmp_path}") == Status.FAILED
     (saved,) = tmp_path.glob("notices/files-that-changed-*")
-    assert bag(spark.read.parquet(str(saved))) == bag(run_sql(statement("changed_input_guard"), odd_dir))
+    expected = run_sql(statement("changed_input_guard"), odd_dir)
+    assert bag(spark.read.parquet(str(saved))) == bag(expected)
 
 
 def test_merges_and_streams_keep_their_state_between_runs(spark, golden_dir, tmp_path):

@@ -88,8 +88,8 @@ def test_running_out_of_memory_is_not_taken_for_damage():
 def test_an_archive_that_is_cut_in_its_list_of_sheets_still_gives_a_sheet():
     parts = workbooks.sheet_parts(LINKS)
     listing, other_sheet = "xl/workbook.xml", "xl/worksheets/sheet1.xml"
-    reordered = dict(sorted(parts.items(), key=lambda part: (part[0] == listing, part[0] == other_sheet)))
-    whole = zip_bytes(reordered, zipfile.ZIP_STORED)
+    stored_last = {name: parts.pop(name) for name in (other_sheet, listing)}
+    whole = zip_bytes(parts | stored_last, zipfile.ZIP_STORED)
 
     named = salvage_file(whole[: whole.index(b'<sheet name="Draft"')])
     assert (named.rows, named.recovery) == (NUMBERED_LINKS, "whole")

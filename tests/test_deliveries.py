@@ -81,11 +81,12 @@ def test_a_bad_file_fails_only_its_folder_until_the_delivery_is_run_again(spark,
 
 
 def test_a_deliverys_exception_list_is_replaced_without_touching_the_others(spark, tmp_path):
-    listed = [("SO", "KUNNR", "Comment"), ("0381", "2", "old"), ("1", "1", ""), ("0381", "2", ' "a"\r\n')]
+    winning = [("1", "1", ""), ("0381", "2", ' "a"\r\n')]
+    listed = [("SO", "KUNNR", "Comment"), ("0381", "2", "old"), *winning]
     some = {"_old/Exception.xlsx": xlsx_bytes(listed)}
     hand_over_exceptions(files(spark, d1=some, d2=some), tmp_path)
     hand_over_exceptions(files(spark, d2={"Exception.xlsx": b"cut off"}), tmp_path)
-    lines = [(1, form, *line) for form in ("xlsx", "text") for line in [(1, *listed[2]), (2, *listed[3])]]
+    lines = [(1, form, n, *row) for form in ("xlsx", "text") for n, row in enumerate(winning, 1)]
     assert bag(handed_over_exceptions(spark, tmp_path)) == bag([*lines, (2, "note", 0, "", "", "")])
 
 

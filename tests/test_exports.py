@@ -50,7 +50,8 @@ def csv_parts(path, report, group, folder):
 def test_text_parts_hold_a_folders_lines_in_order_under_the_headers(spark, reports, tmp_path):
     quiet = reports.summary.where("folder = '3801'").replace("3801", "quiet", "folder")
     path = export_text(reports._replace(summary=reports.summary.union(quiet)), tmp_path, RUN_DATE)
-    assert bag(read_text(spark, path, EXCEPTION_REPORT)) == bag(reports.exceptions.drop("group_name"))
+    exceptions = reports.exceptions.drop("group_name")
+    assert bag(read_text(spark, path, EXCEPTION_REPORT)) == bag(exceptions)
     for report in REPORTS:
         for folder in [*FOLDERS, "quiet"]:
             parts = csv_parts(path, report, "3801_3803", folder)

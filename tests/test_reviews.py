@@ -88,7 +88,7 @@ SCENARIOS = {
         BILLED_TO_ONE,
     ),
     "swapped": extracts(
-        {1: [("A", "A", "1", "Head", "7", "", "", "M"), *(("A", "A", n, "Shop", "7") for n in "23")]},
+        {1: [("A", "A", n, "Shop", "7", "", "", "M" if n == "1" else "") for n in "123"]},
         [*BILLED_TO_ONE, ("A", "3", "", "2 3")],
     ),
     "companies": extracts(
@@ -108,6 +108,7 @@ SCENARIOS = {
 T1, T2, T3, T5 = (f"770000000{number}" for number in (1, 2, 3, 5))
 ROLE, ROLE_AND_TAX, TAX = "role_mismatch", "role_and_tax_mismatch", "tax_mismatch"
 ELSEWHERE, TO_SHIP_TO = "bill_to_linked_elsewhere", "ship_to_linked_to_ship_to"
+LOW_LEVELS = ("district", "folder")
 MIXED = [(bp, py, zy) for bp in ("1", "10") for py in ("1", "10") for zy in ("1", "10")][1:-1]
 
 EXPECTED = {
@@ -124,8 +125,8 @@ EXPECTED = {
         ("3803", T3, "", TAX, "3803", "113", "", "", 1),
     ],
     ("verdict_scorecard", "golden"): [
-        *((level, golden.GROUP, "3801", "", 14, 8, 10, 8 / 14, ROLE) for level in ("district", "folder")),
-        *((level, golden.GROUP, "3803", "", 3, 2, 2, 2 / 3, TAX) for level in ("district", "folder")),
+        *((level, golden.GROUP, "3801", "", 14, 8, 10, 8 / 14, ROLE) for level in LOW_LEVELS),
+        *((level, golden.GROUP, "3803", "", 3, 2, 2, 2 / 3, TAX) for level in LOW_LEVELS),
         ("group", golden.GROUP, "", "", 17, 10, 12, 10 / 17, ROLE),
         ("total", "", "", "", 17, 10, 12, 10 / 17, ROLE),
     ],

@@ -53,7 +53,8 @@ def one_company(folder, ship_tos, bill_tos=(), partners_of=lambda customer: [cus
         for partner in partners_of(customer)
         for role in ("BP", "PY", "ZY")
     ]
-    return write_tables(folder, master_rows=master, partner_links=links, org_groups=group_rows(g=["A"]))
+    groups = group_rows(g=["A"])
+    return write_tables(folder, master_rows=master, partner_links=links, org_groups=groups)
 
 
 def plan_of(rows, mode="simple"):
@@ -141,7 +142,8 @@ def test_a_large_group_is_numbered_by_many_tasks(salting_spark, broadcast_rows):
 def test_running_totals_over_many_tasks_equal_those_of_one(salting_spark):
     rows = skewed(salting_spark, 3000, "row").withColumn("key", F.col("key") % 2)
     in_one_task = F.sum("row").over(Window.partitionBy("key").orderBy("row")) - F.col("row")
-    assert bag(total_before(rows, ["key"], ["row"], "row", "n")) == bag(rows.select("*", in_one_task))
+    totalled = total_before(rows, ["key"], ["row"], "row", "earlier")
+    assert bag(totalled) == bag(rows.select("*", in_one_task))
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):

@@ -59,7 +59,7 @@ def plan_corrections(check: Reconciliation) -> DataFrame:
 
 
 def save_corrections(plan: DataFrame, output_dir: str) -> DataFrame:
-    """Save the `changes` per folder and role, and the `undecided` customers. Returns both as saved."""
+    """Save the `changes` per folder and role and the `undecided` customers, and return both."""
     spark, plan = plan.sparkSession, materialize(plan)
     is_change = F.col("link_role") != ""
     with CommitLog(spark, f"{output_dir}/corrections").write() as path:

@@ -34,7 +34,7 @@ ship_with_tasks(xlsx_writer)
 
 
 class Repair(NamedTuple):
-    """The repaired copy and its two lists. The copy's `recovery` is null for a readable original."""
+    """The repaired copy and its two lists. `recovery` is null for a readable original."""
 
     files: DataFrame
     rewritten: DataFrame

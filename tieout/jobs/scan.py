@@ -23,9 +23,9 @@ def scan_workbooks(files: DataFrame) -> DataFrame:
 def recover_workbooks(files: DataFrame) -> DataFrame:
     """The rows that can still be got out of the unreadable workbooks, header included.
 
-    `recovery` is `whole` for a file whose first sheet is known to be complete. It is `partial` where
-    rows may be missing, cells are lost and show as U+FFFD, or it may be another sheet; `error` says
-    which. A file that yields nothing has `none`, on a single empty row 0.
+    `recovery` is `whole` for a file whose first sheet is known to be complete. It is `partial`
+    where rows may be missing, cells are lost and show as U+FFFD, or it may be another sheet;
+    `error` says which. A file that yields nothing has `none`, on a single empty row 0.
     """
     decoded = decode_files(_workbooks(files), salvage_damaged=True, with_data=F.lit(False))
     damaged = materialize(decoded.where(~is_readable()))

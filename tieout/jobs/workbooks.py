@@ -66,7 +66,7 @@ class WorkbookRun:
     salvage: bool = False
 
     def save(self, output_dir: str) -> CheckedDeliveries:
-        """Save the exception lists, then the reports with the run's log, and return them as saved."""
+        """Save the exception lists, then the reports and the log, and return them as saved."""
         spark = self.files.sparkSession
         store = DeliveryReports(spark, output_dir, self.run_date)
         with scratch_space(spark), notices_beside(output_dir):

@@ -185,7 +185,7 @@ class Reconciliation:
         return judge(attach_weighted(customers, self.links, self.lookup, self.by, smallest))
 
     def with_links_of(self, few: DataFrame) -> "Reconciliation":
-        """The check of a small, stored share of the accounts, with only their links in its joins."""
+        """The check for a small, stored share of the accounts: only their links are joined."""
         theirs = balanced_join([Many(self.links, ["partner"]), few], self.account_key, "left_semi")
         return replace(self, links=materialize(theirs))
 

@@ -1,7 +1,6 @@
 """Queries on the partner links: cleaning them, and faults that the verdicts do not single out."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tieout.analysis import link_quality
 from tieout.notices import announce

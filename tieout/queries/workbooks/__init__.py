@@ -150,8 +150,10 @@ def report_workbook_export(
     return read_sheet_sizes(spark, path, BY_DELIVERY)
 
 
-def delivery_run_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """What a run saved about itself: exchanged blocks, dropped links, bad files and failed groups."""
+def delivery_run_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """A run's saved log: exchanged blocks, dropped links, bad files and failed groups."""
     run = WorkbookRun(*_inputs(spark, data_dir), RUN_DATE)
     return run.save(output_dir or new_output_folder(spark, "reports")).events.drop("file_name")
 

@@ -100,7 +100,7 @@ def read_text(
 def read_text_lines(
     spark: SparkSession, path: str, report: Report, sheet: Sequence[str]
 ) -> DataFrame:
-    """An exported report under its own column names, with each line's written place as `line_no`."""
+    """An exported report under its column names, with each line's written place as `line_no`."""
     position = {"file": F.input_file_name(), "place": F.monotonically_increasing_id()}
     lines = read_text(spark, path, report, sheet).toDF(*report.headers, *sheet)
     numbered = number_rows(lines.withColumns(position), sheet, list(position), "line_no")

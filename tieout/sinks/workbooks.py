@@ -114,7 +114,7 @@ def write_workbooks(
 
 
 def read_sheet_sizes(spark: SparkSession, path: str, by: Sequence[str] = ()) -> DataFrame:
-    """Open the exported workbooks again, and list each sheet's title and data rows in all volumes."""
+    """Open the exported workbooks, and list each sheet's title and data rows in all volumes."""
     book = [*by, "group_name"]
     return (
         _exported_files(spark, path, book)

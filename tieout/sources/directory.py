@@ -30,6 +30,7 @@ from tieout.storage.folders import Folder
 from tieout.storage.scratch import materialize
 
 PATH_PATTERN = r"(?s)\A(?:delivery_id=([0-9]+)/)?(?:(.*)/)?([^/]*)\z"
+MOMENT = pa.timestamp("us", "UTC")
 ENTRY_SCHEMA = "file_id string, modified_at timestamp, size_bytes bigint"
 
 
@@ -105,7 +106,7 @@ def _list_files(root: Folder) -> DataFrame:
         return pa.record_batch(
             {
                 "file_id": pa.array([entry.path[len(top) + 1 :] for entry in found], pa.string()),
-                "modified_at": pa.array([entry.mtime for entry in found], pa.timestamp("us", "UTC")),
+                "modified_at": pa.array([entry.mtime for entry in found], MOMENT),
                 "size_bytes": pa.array([entry.size for entry in found], pa.int64()),
             }
         )

@@ -43,8 +43,8 @@ def decode_files(
     """The rows of each file's first sheet, with the file's other columns and its `file_format`.
 
     Every file gives exactly one *leading* record, the only one whose `data_rows` is not null. It is
-    the header row or, if there is none, a row 0 without cells. A readable file for which `with_data`
-    is false gives no other.
+    the header row or, if there is none, a row 0 without cells. A readable file for which
+    `with_data` is false gives no other.
 
     No content makes the job fail: `error` tells why a file could not be read. Such a file has rows
     only with `salvage_damaged`, and `recovery` then says how much of it they are.
