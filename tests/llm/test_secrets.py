@@ -94,7 +94,7 @@ def test_the_model_keeps_its_promises_on_fresh_findings(corpus, model):
 
 
 def test_the_model_adds_what_the_rules_miss_and_leaves_look_alikes(spark, model):
-    harmless = "kalo.34@mail7.example.com at 97.51.17.173 on 2024-05-06T07:08:09Z via /usr/lib2/x.py"
+    harmless = "kalo.34@mail7.example.com at 97.51.17.173 on 2024-05-06T07:08:09Z in /usr/lib2/x.py"
     rows = [
         (1, f"{prose(1, 20_000)} 😀 {MADE_UP_KEY} {prose(2, 5)}"),
         (2, f"{prose(3, 9)} postgres://admin:Xk39!vPq2z@db.example {prose(4, 5)}"),
