@@ -88,11 +88,13 @@ def to_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def from_binaries(column: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds in a binary or string column. A null is an empty list."""
-    column = column.cast(pa.large_binary()).fill_null(b"")
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
     if not len(column):
         return np.zeros(0, dtype), np.zeros(1, np.int64)
+    column = column.cast(pa.large_binary())
+    if column.null_count:
+        column = column.fill_null(b"")
+    if isinstance(column, pa.ChunkedArray):
+        column = column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
     _, offsets, content = column.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
     values = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)

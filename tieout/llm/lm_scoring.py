@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.arrays import bounds_of, find, range_sums, run_bounds, to_lists
+from tieout.llm.arrays import bounds_of, find, run_bounds, to_lists
 from tieout.llm.blocks import Blocks
 from tieout.llm.context_tree import BITS, Mixture, decision, outcome, weigh_subtrees, weigh_top
 from tieout.llm.texts import Texts, eight_bytes
@@ -153,24 +153,21 @@ def _code_lengths(top: Mixture, depth: int, batch: pa.RecordBatch) -> pa.RecordB
 def _count(depth: int, documents: pa.Table) -> pa.Table:
     """The block's distinct words and grams, each with its occurrences in training rows."""
     trains = ~documents["held_out"].to_numpy()
-    parts = {True: [], False: []}
-    for rows, texts in _lowered_slices(documents):
-        for is_word, (keys, sizes) in ((True, _words(texts)), (False, _grams(texts, depth))):
+    tables = []
+    for is_word, keys_of in ((True, _words), (False, partial(_grams, depth=depth))):
+        distinct = totals = np.zeros(0, np.int64)
+        for rows, texts in _lowered_slices(documents):
+            keys, sizes = keys_of(texts)
             counted = np.repeat(trains[rows], sizes)
+            learned, counts = np.unique(keys[counted], return_counts=True)
             unseen = np.sort(keys[~counted])
-            unseen = unseen[run_bounds(unseen)[:-1]]
-            parts[is_word] += [np.unique(keys[counted], return_counts=True), (unseen, 0 * unseen)]
-
-    tables = []
-    for is_word, found in parts.items():
-        keys, counts = map(np.concatenate, zip(*found))
-        order = np.argsort(keys)
-        runs = run_bounds(keys[order])
-        columns = {
-            "is_word": np.full(len(runs) - 1, is_word),
-            "key": keys[order[runs[:-1]]],
-            "count": range_sums(counts[order], runs[:-1], runs[1:]),
-        }
+            # A stable sort only has to merge these three sorted runs.
+            keys = np.concatenate([distinct, learned, unseen])
+            counts = np.concatenate([totals, counts, np.zeros_like(unseen)])
+            order = np.argsort(keys, kind="stable")
+            runs = run_bounds(keys[order])
+            distinct, totals = keys[order[runs[:-1]]], np.add.reduceat(counts[order], runs[:-1])
+        columns = {"is_word": np.full(len(distinct), is_word), "key": distinct, "count": totals}
         tables.append(pa.table(columns))
     return pa.concat_tables(tables)
 
