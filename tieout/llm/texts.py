@@ -118,16 +118,19 @@ class Texts:
 
     def cut_out(self, starts: np.ndarray, ends: np.ndarray) -> tuple["Texts", pa.Array]:
         """The texts without these ranges, which may overlap, and each text's removed spans."""
-        size = len(self.data)
-        depth = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-        is_removed = np.cumsum(depth, out=depth)[:size] > 0
-        removed = self.runs(is_removed)
+        order = np.argsort(starts, kind="stable")
+        starts, reach = starts[order], np.maximum.accumulate(ends[order])
+        opens = np.ones(len(starts) + 1, bool)
+        opens[1:-1] = starts[1:] > reach[:-1]
+        opens[np.searchsorted(starts, self.bounds)] = True
+        starts, ends = starts[opens[:-1]], reach[opens[1:]]
+        removed = Spans(starts, ends, np.searchsorted(starts, self.bounds))
+
         origins = self.bounds[removed.rows()]
-        spans = pa.StructArray.from_arrays(
-            [removed.starts - origins, removed.ends - origins], ["start", "end"]
-        )
-        removed_before = bounds_of(removed.ends - removed.starts)[removed.bounds]
-        kept = Texts(self.data[~is_removed], self.bounds - removed_before)
+        spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
+        stretches = np.diff(np.stack([starts, ends], 1).ravel(), prepend=0, append=len(self.data))
+        is_kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
+        kept = Texts(self.data[is_kept], self.bounds - bounds_of(ends - starts)[removed.bounds])
         return kept, to_lists(spans, removed.bounds)
 
 
