@@ -72,7 +72,8 @@ def with_clashing_columns(docs: DataFrame) -> DataFrame:
     """Extra columns, some of them null, under names that the operators use themselves."""
     names = "block row key source kept measures changed cell offset carried_0 held_out".split()
     extras = [f"if(doc_id % 2 = 0, 'extra', null) AS {name}" for name in names]
-    return docs.selectExpr(*extras[:3], "*", *extras[3:], "array(1, null) AS `odd.name`")
+    extras += ["array(1, null) AS `odd.name`", "timestamp_seconds(doc_id) AS start"]
+    return docs.selectExpr(*extras[:3], "*", *extras[3:])
 
 
 def lowered_words(text: str | None) -> list[str]:

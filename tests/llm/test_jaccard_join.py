@@ -78,10 +78,10 @@ def test_sets_at_the_threshold_keep_a_common_signature_whatever_is_frequent(n_co
     assert set(signatures.hashes[kept & is_first]) & set(signatures.hashes[kept & ~is_first])
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+def test_one_row_of_each_group_stays_with_all_its_columns(large_spark):
     rows = corpora.repeated_rows() + [(7, edited(prose(4, 80), 1, 1)), (8, ""), (9, "")]
-    docs = corpora.with_clashing_columns(documents(spark, rows))
-    staying = corpora.with_clashing_columns(documents(spark, [rows[2], *rows[4:]]))
+    docs = corpora.with_clashing_columns(documents(large_spark, rows))
+    staying = corpora.with_clashing_columns(documents(large_spark, [rows[2], *rows[4:]]))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert bag(kept) == bag(staying)

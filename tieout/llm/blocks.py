@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tieout.llm.arrays import bounds_of, run_bounds
@@ -58,11 +59,11 @@ class Blocks:
         """
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         result = StructType([StructField("block", LongType()), *fields])
-        names = list(answers)
+        names, arrow_fields = list(answers), to_arrow_schema(fields)
 
         def run(block: pa.Scalar, payload: pa.Scalar, **received: pa.Table) -> pa.Table:
             rows = function(pa.ipc.open_stream(payload.as_buffer()).read_all(), **received)
-            return rows.add_column(0, "block", pa.repeat(block, rows.num_rows))
+            return rows.cast(arrow_fields).add_column(0, "block", pa.repeat(block, rows.num_rows))
 
         def run_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
