@@ -8,6 +8,7 @@ from tests.support.tables import bag
 from tieout.learning.accounts import bill_to_likelihood, held_out_auc
 from tieout.learning.classifier import with_probabilities
 from tieout.learning.columns import held_out_accuracy
+from tieout.notices import notices_beside
 from tieout.queries import links, master, models
 
 
@@ -16,8 +17,12 @@ def test_excepted_customers_are_recognised(spark, samples):
     assert held_out_auc(scores, "is_excepted") >= 0.75
 
 
-def test_bill_tos_are_recognised(spark, sample_dir):
-    assert held_out_auc(models.learn_bill_to_marker(spark, sample_dir), "is_bill_to") >= 0.85
+def test_bill_tos_are_recognised_and_the_quality_is_saved(spark, sample_dir, tmp_path):
+    with notices_beside(tmp_path):
+        auc = held_out_auc(models.learn_bill_to_marker(spark, sample_dir), "is_bill_to")
+    (saved,) = spark.read.parquet(f"{tmp_path}/notices/*").collect()
+    assert tuple(saved) == ("is_bill_to", "area_under_roc", pytest.approx(auc))
+    assert auc >= 0.85
 
 
 def test_columns_are_recognised(spark, samples):

@@ -35,6 +35,15 @@ def test_master_files_can_be_merged_in_any_order_and_twice(spark, tables, odd_di
     assert bag(store.read()) == bag(run_sql(statement("master_upsert"), odd_dir))
 
 
+def test_a_merge_rewrites_only_the_folders_that_it_brings(spark, tables, odd_dir, tmp_path):
+    store = MasterStore(spark, tmp_path)
+    store.merge(tables.master_rows)
+    store.merge(tables.master_rows.where("folder = '3801'"))
+    (rewritten,) = tmp_path.glob("00000002-*/files/customers")
+    assert bag(spark.read.parquet(str(rewritten)).select("folder").distinct()) == bag([("3801",)])
+    assert bag(store.read()) == bag(run_sql(statement("master_upsert"), odd_dir))
+
+
 def test_a_stopped_exception_merge_leaves_the_list_as_it_was(spark, tables, tmp_path):
     store, exceptions = ExceptionStore(spark, tmp_path), merge_exceptions(tables.exception_rows)
     store.merge(exceptions)

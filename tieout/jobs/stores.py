@@ -12,12 +12,15 @@ from tieout.operators.links import LINK_COLUMNS, has_both_keys, keyed_links, poo
 from tieout.operators.master import FILE_KEY, master_files
 from tieout.operators.skew import Many, join_summary
 from tieout.rules import MASTER_VALUES
-from tieout.storage.commits import ADDED, CommitLog
+from tieout.storage.commits import ADDED, CommitLog, UnitLog
 from tieout.storage.scratch import materialize, scratch_space, write_table
 
 
 class MasterStore:
-    """Every customer that any merged master file had, with its values from the newest such file."""
+    """Every customer that any merged master file had, with its values from the newest such file.
+
+    A merge reads and replaces only the folders that it brings files for.
+    """
 
     CUSTOMERS = f"""
         folder string, customer string, {", ".join(f"{value} string" for value in MASTER_VALUES)},
@@ -26,18 +29,21 @@ class MasterStore:
     CURRENT_FILES = "folder string, file_name string, modified_at timestamp"
 
     def __init__(self, spark: SparkSession, path: str):
-        self._log = CommitLog(spark, path)
+        self._spark = spark
+        self._log = UnitLog(spark, path, ["folder"])
 
     def read(self) -> DataFrame:
         """The stored customers; `is_deleted` marks those that the current file lacks."""
-        return self._log.read(self.CUSTOMERS, "customers").drop("last_file_name")
+        return self._stored(self.CUSTOMERS, "customers").drop("last_file_name")
 
     def merge(self, master_rows: DataFrame, files: DataFrame | None = None) -> None:
         """Merge all files of `master_rows`, or the chosen `master_files`.
 
         The outcome depends only on which files have been merged, not on their order or repeats.
         """
-        files = master_files(master_rows) if files is None else files
+        files = materialize(master_files(master_rows) if files is None else files)
+        folders = files.select("folder").distinct()
+        stored = Many(self._stored(self.CUSTOMERS, "customers"), ["customer"])
         incoming = (
             snapshots(master_rows, files, ["file_name", "modified_at"])
             .withColumn("first_seen_at", F.col("modified_at"))
@@ -45,7 +51,7 @@ class MasterStore:
         )
         sighting = F.struct("last_seen_at", "last_file_name", *MASTER_VALUES)
         merged = (
-            self._log.read(self.CUSTOMERS, "customers")
+            join_summary(stored, folders, ["folder"])
             .unionByName(incoming, allowMissingColumns=True)
             .groupBy("customer", "folder")
             .agg(
@@ -56,7 +62,8 @@ class MasterStore:
         )
         newest = F.min_by(F.struct(*FILE_KEY), file_age("modified_at", "file_name"))
         current_files = (
-            self._log.read(self.CURRENT_FILES, "current_files")
+            self._stored(self.CURRENT_FILES, "current_files")
+            .join(folders, "folder", "left_semi")
             .unionByName(files.select(*FILE_KEY))
             .groupBy("folder")
             .agg(newest.alias("newest"))
@@ -65,11 +72,17 @@ class MasterStore:
         is_deleted = (F.col("last_seen_at") != F.col("modified_at")) | (
             F.col("last_file_name") != F.col("file_name")
         )
-        with self._log.write() as path:
+        with self._log.write(folders) as path:
             current_files = write_table(current_files, f"{path}/current_files")
             customers = join_summary(Many(merged, ["customer"]), current_files, ["folder"])
             marked = customers.withColumn("is_deleted", is_deleted).drop("file_name", "modified_at")
-            write_table(marked, f"{path}/customers")
+            write_table(marked.sortWithinPartitions("folder"), f"{path}/customers")
+
+    def _stored(self, schema: str, table: str) -> DataFrame:
+        reader = self._spark.read.schema(schema)
+        if self._log.is_empty():
+            return reader.parquet()
+        return self._log.read(lambda path: reader.parquet(f"{path}/{table}"))
 
 
 class ExceptionStore:

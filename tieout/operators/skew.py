@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,8 +77,9 @@ def join_summary(
     """Join rows with a per-key summary that is usually tiny, though nothing promises it.
 
     The summary is computed first. If it proves small it is broadcast, which spares `many` the
-    shuffle that Spark would start before it knew the summary's size. For an inner join, a text key
-    with few values also becomes a filter, with which the scan skips the other row groups.
+    shuffle that Spark would start before it knew the summary's size. For an inner join, the few
+    values of a text key or the range of a number also become a filter, with which the scan skips
+    the other row groups.
     """
     small = _fetch_if_small(summary)
     if small is None:
@@ -87,6 +89,8 @@ def join_summary(
         values = small[key].unique()
         if pa.types.is_string(values.type) and len(values) <= MAX_FILTER_VALUES:
             rows = rows.where(F.col(key).isin(values.to_pylist()))
+        elif pa.types.is_integer(values.type):
+            rows = rows.where(F.col(key).between(pc.min(values).as_py(), pc.max(values).as_py()))
     return rows.join(_broadcast(small, like=summary), list(keys), how)
 
 

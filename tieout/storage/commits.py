@@ -99,6 +99,10 @@ class UnitLog:
         self.unit = list(unit)
         self._log = CommitLog(spark, path)
 
+    def is_empty(self) -> bool:
+        """Whether nothing has been saved yet."""
+        return not self._log.commits()
+
     def current(self) -> DataFrame:
         """Each unit with the name of the `commit` that holds its present files."""
         commits = self._log.commits()
@@ -125,6 +129,6 @@ class UnitLog:
         with self._log.write(ADDED) as path:
             yield f"{path}/files"
             current = units.withColumn("commit", F.lit(path.rpartition("/")[2]))
-            if self._log.commits():
+            if not self.is_empty():
                 current = current.unionByName(self.current().join(units, self.unit, "left_anti"))
             current.write.parquet(f"{path}/current")

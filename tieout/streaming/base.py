@@ -1,7 +1,7 @@
 """What all stream jobs share: the source, the stored tables and the way they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -33,7 +33,8 @@ class BatchTable:
 
     `merge` folds the rows of several batches into the table's content, and must accept its own
     result as input. It runs when the table is read, and now and then for good, which bounds the
-    work of reading. Without it the table is a plain list of all rows.
+    work of reading. Without it the table is a plain list of all rows. Files are sorted by
+    `stored_by`, so that a batch which filters on these columns skips the rest of the history.
     """
 
     def __init__(
@@ -42,10 +43,12 @@ class BatchTable:
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        stored_by: Sequence[str] = (),
     ):
         self._log = CommitLog(spark, path)
         self._schema = schema
         self._merge = merge
+        self._stored_by = stored_by
         self._compact_after = settings.COMPACT_AFTER_BATCHES.of(spark)
 
     def add(self, batch_id: int, rows: DataFrame) -> None:
@@ -58,6 +61,8 @@ class BatchTable:
             # What the previous compaction replaced has had time to be read to its end.
             self._log.remove_own_replaced()
             rows = self._merge(self.unmerged().unionByName(rows))
+        if self._stored_by:
+            rows = rows.sortWithinPartitions(*self._stored_by)
         with self._log.write(FULL if compact else ADDED, batch_id) as path:
             rows.write.parquet(path)
 
@@ -123,6 +128,10 @@ class StreamJob(ABC):
         return self.result()
 
     def _table(
-        self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        name: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        stored_by: Sequence[str] = (),
     ) -> BatchTable:
-        return BatchTable(self.spark, f"{self.output_dir}/{name}", schema, merge)
+        return BatchTable(self.spark, f"{self.output_dir}/{name}", schema, merge, stored_by)

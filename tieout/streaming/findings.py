@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.exceptions import merge_exceptions
-from tieout.operators.skew import Many, balanced_join
+from tieout.operators.skew import Many, balanced_join, join_summary
 from tieout.operators.verdicts import CHECK_KEY, is_finding
 from tieout.plans.reconciliation import Reconciliation, grouped_accounts, grouped_links
 from tieout.rules import DEFAULT_RULES, Rules
@@ -39,7 +39,7 @@ class OpenFindings(StreamJob):
             grouped_accounts(tables.master_rows, tables.groups),
             merge_exceptions(tables.exception_rows),
         )
-        self._links = self._table("links", LINK_SCHEMA, _first_arrivals)
+        self._links = self._table("links", LINK_SCHEMA, _first_arrivals, ["folder", "customer"])
         self._verdicts = self._table("verdicts", VERDICT_SCHEMA, _latest_verdicts)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -61,9 +61,9 @@ class OpenFindings(StreamJob):
         return Reconciliation(self._accounts, links, self._exceptions, rules=self._rules).checks
 
     def _check_touched(self, links: DataFrame, batch_id: int) -> DataFrame:
-        """Narrow the big tables down first, so that a small batch only scans them."""
-        touched = materialize(links.where(F.col("batch_id") == batch_id).select(OWNER).distinct())
-        theirs = balanced_join([Many(links, ["partner"]), touched], OWNER, "left_semi")
+        """Narrow the big tables down first, so that a batch reads only its folders' links."""
+        touched = links.where(F.col("batch_id") == batch_id).select(OWNER).distinct()
+        theirs = join_summary(Many(links, ["partner"]), touched, OWNER)
         their_links = materialize(_first_arrivals(theirs))
         both_ends = F.explode(F.array("customer", "partner")).alias("customer")
         involved = materialize(their_links.select(both_ends).distinct())

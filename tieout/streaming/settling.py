@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tieout.operators.skew import Many, balanced_join
+from tieout.operators.skew import Many, join_summary
 from tieout.streaming.base import StreamJob
 
 LOOK_SCHEMA = "file_id bigint, seen_at timestamp, size_bytes bigint, modified_at timestamp"
@@ -26,7 +26,7 @@ class FileSettling(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, quiet: timedelta = QUIET_PERIOD):
         super().__init__(spark, output_dir)
         self._quiet = quiet
-        self._looks = self._table("looks", LOOK_SCHEMA, lambda looks: looks.distinct())
+        self._looks = self._table("looks", LOOK_SCHEMA, lambda looks: looks.distinct(), ["file_id"])
         self._statuses = self._table("statuses", STATUS_SCHEMA, _best_informed)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -34,8 +34,7 @@ class FileSettling(StreamJob):
         looks = self._looks.unmerged()
         if batch_id > 0:
             touched = batch.select("file_id").distinct()
-            theirs = balanced_join([Many(looks, ["seen_at"]), touched], ["file_id"], "left_semi")
-            looks = theirs.distinct()
+            looks = join_summary(Many(looks, ["seen_at"]), touched, ["file_id"]).distinct()
         self._statuses.add(batch_id, file_statuses(looks, self._quiet))
 
     def result(self) -> DataFrame:
