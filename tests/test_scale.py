@@ -10,7 +10,7 @@ from tests.support.sessions import as_if_large
 from tests.support.tables import bag, day, group_rows, write_tables
 from tieout import settings
 from tieout.groups import DEFAULT_GROUPS
-from tieout.operators.bill_to import match_candidates, rank_candidates
+from tieout.operators.bill_to import Candidates
 from tieout.operators.numbering import number_rows, total_before
 from tieout.operators.skew import Many, balanced_join, broadcast_if_small
 from tieout.plans.reconciliation import Reconciliation, grouped_links
@@ -87,7 +87,7 @@ def test_pairs_are_spread_although_neither_side_is_large(salting_spark):
 
 def test_the_pairs_of_one_tax_id_are_spread_under_default_settings(spark, tmp_path):
     check = Reconciliation.read(spark, one_company(tmp_path, range(2000), range(2000, 4000)))
-    pairs = match_candidates(check.ship_tos, rank_candidates(check.pool))
+    pairs = Candidates.of(check.pool, check.accounts).match(check.ship_tos)
     assert largest_task_share(pairs) <= 0.5
     lines = 2000 * 2000
     totals = pairs.agg(F.count("*"), F.max("line_no"), F.sum("line_no")).first()

@@ -14,6 +14,7 @@ from tieout.notices import log
 from tieout.operators.exceptions import merge_exceptions
 from tieout.operators.links import count_links, keyed_links, split_counted
 from tieout.operators.master import conform_files, master_files, survivors
+from tieout.operators.skew import local_if_small
 from tieout.plans.modes import Mode, RunRequest
 from tieout.plans.reconciliation import Reconciliation
 from tieout.rules import DEFAULT_RULES, Rules
@@ -130,7 +131,7 @@ def _clean_extracts(
 
     def accounts_and_votes() -> tuple[DataFrame, DataFrame]:
         rows = groups.restrict(tables.master_rows)
-        votes = materialize(master_files(rows).where(F.col("recency") == 1).drop("recency"))
+        votes = _computed(master_files(rows).where(F.col("recency") == 1).drop("recency"))
         return materialize(groups.assign(survivors(conform_files(rows, votes)))), votes
 
     def counted_links() -> DataFrame:
@@ -157,4 +158,10 @@ def _report_on(
     )
     lines = check.reports(partial(materialize, cluster_by=["group_name"]))
     reports = ReportSet.of(*lines, check.exceptions.select(names, "*"), folders, run_date)
-    return reports._replace(summary=materialize(reports.summary))
+    return reports._replace(summary=_computed(reports.summary))
+
+
+def _computed(per_folder: DataFrame) -> DataFrame:
+    """A table with a row per folder, worked out once for all who read it."""
+    small = local_if_small(per_folder)
+    return materialize(per_folder) if small is None else small.coalesce(1)

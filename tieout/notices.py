@@ -38,7 +38,7 @@ def announce(problems: DataFrame, headline: str) -> int:
     label = "-".join(re.findall("[a-z0-9]+", headline.lower())[:8])
     folder = OwnFolder(spark, _notice_folder.get() or f"{shared_folder(spark)}/notices", label)
     saved = write_table(problems, folder.path)
-    examples = saved.limit(EXAMPLES_IN_LOG).coalesce(1).collect()
+    examples = saved.coalesce(1).take(EXAMPLES_IN_LOG)
     if not examples:
         folder.remove()
         return 0

@@ -1,6 +1,8 @@
 """Finding the bill-to accounts that a self-billed ship-to could be attached to."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +13,10 @@ from tieout.functions.literals import text_array
 from tieout.functions.text import column_function, stripped
 from tieout.operators.computed import with_computed
 from tieout.operators.numbering import number_rows, total_before
-from tieout.operators.skew import Many, balanced_join
+from tieout.operators.skew import HotKeys, Many, balanced_join
 from tieout.operators.verdicts import CLEAN
 from tieout.rules import DEFAULT_RULES, SHIP_TO, Rules
+from tieout.session import concurrently
 
 # The states of a bill-to account as the report words them, best first.
 ACTIVE = "active"
@@ -53,41 +56,56 @@ def bill_to_pool(accounts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return bill_tos.withColumn("status", bill_to_status("block2"))
 
 
-def rank_candidates(pool: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The pool with its values prefixed `bp_`, and a `place` that counts up within each tax ID.
+@dataclass(frozen=True)
+class Candidates:
+    """The bill-to pool, made ready for matching while the ship-tos are still being found.
 
-    Active accounts come first, then blocked ones, then those with a block error.
+    `ranked` has the candidates' values prefixed `bp_`, and a `place` that counts up within each tax
+    ID: active accounts first, then blocked ones, then those with a block error.
     """
-    values = [F.col(value).alias(f"bp_{value}") for value in CANDIDATE_VALUES]
-    rank = F.array_position(text_array(STATUSES), F.col("bp_status"))
-    candidates = pool.select("tax_repaired", "folder", *by, *values)
-    return number_rows(candidates, [*by, "folder"], ["tax_repaired", rank, "bp_customer"], "place")
 
+    ranked: DataFrame
+    possible_seekers: DataFrame
+    hot_tax_ids: HotKeys
+
+    @classmethod
+    def of(cls, pool: DataFrame, accounts: DataFrame, by: Sequence[str] = ()) -> "Candidates":
+        """The `pool`, for ship-tos that will come from among `accounts`."""
+        keys = ["tax_repaired", "folder", *by]
+        shown = pool.select(*keys, *(F.col(name).alias(f"bp_{name}") for name in CANDIDATE_VALUES))
+        rank = F.array_position(text_array(STATUSES), F.col("bp_status"))
+        seekers = with_repaired_tax_id(accounts.where(~has_bill_to_code("block1")))
+        ranked, hot_tax_ids = concurrently(
+            pool.sparkSession,
+            partial(number_rows, shown, keys[1:], ["tax_repaired", rank, "bp_customer"], "place"),
+            partial(HotKeys.find, [seekers, pool], keys),
+        )
+        return cls(ranked, seekers, hot_tax_ids)
 
-def match_candidates(ship_tos: DataFrame, ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per ship-to and candidate of the same folder and tax ID, with its `line_no`.
+    def match(self, ship_tos: DataFrame) -> DataFrame:
+        """One row per ship-to and candidate of the same folder and tax ID, with its `line_no`.
 
-    A folder's lines go by tax ID as it is shown, ship-to, and the order of `rank_candidates`. The
-    numbers are settled before any pair is formed: a ship-to's lines start after the candidates of
-    all ship-tos before it. So the pairs are formed once and never sorted.
+        A folder's lines go by tax ID as it is shown, ship-to and `place`. The numbers are settled
+        before any pair is formed: a ship-to's lines start after the candidates of all ship-tos
+        before it. So the pairs are formed once and need no global sort.
 
-    The report has to list every pair. A chain's tax ID, or the blank one, can be frequent on both
-    sides, so both are sliced and the pairs are spread over many tasks.
-    """
-    keys = ["tax_repaired", "folder", *by]
-    offers = ranked.groupBy(keys).agg(
-        F.count("*").alias("candidates"), F.min("place").alias("first_place")
-    )
-    seekers = with_repaired_tax_id(ship_tos)
-    served = balanced_join([Many(seekers, ["customer"]), offers], keys)
-    queued = total_before(served, [*by, "folder"], ["tax_id", "customer"], "candidates", "earlier")
-    sides = [Many(queued, ["customer"], counted_on=seekers), Many(ranked, ["bp_customer"])]
-    line_no = F.col("earlier") + F.col("place") - F.col("first_place") + 1
-    return balanced_join(sides, keys).withColumn("line_no", line_no)
+        The report has to list every pair. A chain's tax ID, or the blank one, can be frequent on
+        both sides, so both are sliced and the pairs are spread over many tasks.
+        """
+        keys = self.hot_tax_ids.keys
+        offers = self.ranked.groupBy(keys).agg(
+            F.count("*").alias("candidates"), F.min("place").alias("first_place")
+        )
+        seekers = Many(with_repaired_tax_id(ship_tos), ["customer"], self.possible_seekers)
+        served = balanced_join([seekers, offers], keys)
+        queued = total_before(served, keys[1:], ["tax_id", "customer"], "candidates", "earlier")
+        sides = [Many(queued, ["customer"]), Many(self.ranked, ["bp_customer"])]
+        line_no = F.col("earlier") + F.col("place") - F.col("first_place") + 1
+        return self.hot_tax_ids.join(sides).withColumn("line_no", line_no)
 
 
 def count_per_tax_id(ship_tos: DataFrame, pool: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """For each folder and tax ID that has ship-tos, how many rows `match_candidates` would give."""
+    """For each folder and tax ID that has ship-tos, how many rows `Candidates.match` would give."""
     keys = ["tax_repaired", "folder", *by]
     seekers = with_repaired_tax_id(ship_tos).select(*keys, F.lit(None).alias("status"))
     return (

@@ -1,6 +1,7 @@
 """Putting each customer beside its partners and their master data."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from tieout.functions.text import or_blank, partner_text, stripped
 from tieout.operators.computed import mapped
 from tieout.operators.links import count_per_role, is_self_link
 from tieout.operators.master import only_numbered
-from tieout.operators.skew import Many, balanced_join
+from tieout.operators.skew import HotKeys, Many, balanced_join
 from tieout.rules import ROLES
+from tieout.session import concurrently
 
 # The master values that are shown for a partner.
 PARTNER_VALUES = ("name", "tax_id", "block1", "block2")
@@ -80,16 +82,21 @@ def attach_partners(
     `enrich_links` under their own prefix; the others get only the key, and so save a join.
     """
     owner = ["customer", "folder", *by]
-    sides, text_columns = [], []
-    for role, prefix in zip(ROLES, PARTNER_KEYS):
-        plain = links.where(F.col("link_role") == role)
+    by_role = [links.where(F.col("link_role") == role) for role in ROLES]
+
+    def side(role: str, plain: DataFrame) -> Many:
         detailed = enrich_links(plain, lookup, by) if role in described else plain
         names = [name for name in detailed.columns if name.startswith("partner")]
-        renamed = [name.replace("partner", prefix, 1) for name in names]
-        side = detailed.select(*owner, *names).toDF(*owner, *renamed)
-        sides.append(Many(side, [prefix], counted_on=plain))
-        text_columns += role_columns(role) if role in described else [prefix]
-    return mapped(balanced_join([customers, *sides], owner, "left"), text_columns, or_blank)
+        renamed = [name.replace("partner", role.lower(), 1) for name in names]
+        return Many(detailed.select(*owner, *names).toDF(*owner, *renamed), [role.lower()])
+
+    hot_owners, *sides = concurrently(
+        links.sparkSession,
+        partial(HotKeys.find, by_role, owner),
+        *(partial(side, *each) for each in zip(ROLES, by_role)),
+    )
+    texts = [*PARTNER_KEYS, *(column for role in described for column in role_columns(role)[1:])]
+    return mapped(hot_owners.join([customers, *sides], "left"), texts, or_blank)
 
 
 def attach_weighted(

@@ -133,7 +133,7 @@ def mismatch_lines(findings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def bill_to_lines(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The bill-to report for the rows of `match_candidates`, gathered in runs of lines to write.
+    """The bill-to report for the rows of `Candidates.match`, gathered in runs of lines to write.
 
     The runs follow from the line numbers. A sort would form the pairs twice, to sample them.
     """

@@ -43,6 +43,43 @@ class Many:
     counted_on: DataFrame | None = None
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of `keys` that would overload a task, if any, and each side's slices for them.
+
+    Finding them takes a job, which can run while the sides are still being worked out.
+    """
+
+    keys: list[str]
+    slices: DataFrame | None
+
+    @classmethod
+    def find(cls, counted: Sequence[DataFrame], keys: Sequence[str]) -> "HotKeys":
+        """`counted` has the key values of each `Many` side of the join, in their order."""
+        return cls(list(keys), _slices_of_hot_keys(counted, list(keys)) if counted else None)
+
+    def join(self, sides: Sequence[DataFrame | Many], how: str = "inner") -> DataFrame:
+        """Join the first side with each of the others, salting the hot keys of any `Many`."""
+        keys, hot = self.keys, self.slices
+        frames = [side.rows if isinstance(side, Many) else side for side in sides]
+        if hot is None:
+            return reduce(lambda left, right: left.join(right, keys, how), frames)
+
+        many = {at: side for at, side in enumerate(sides) if isinstance(side, Many)}
+        salted_keys = keys + [f"_salt_{index}" for index in range(len(many))]
+        frames = [_salted(rows.join(hot, keys, "left"), at, many) for at, rows in enumerate(frames)]
+        if len(many) > 1:
+            # Left to itself, Spark would merge or broadcast the slices because they are small.
+            partitions = shuffle_partitions(hot.sparkSession)
+            frames = [frame.repartition(partitions, *salted_keys) for frame in frames]
+        joined = reduce(lambda left, right: left.join(right, salted_keys, how), frames)
+        for index in range(len(many)):
+            # A hot key has matches, so a slice that happens to be empty must not look like a miss.
+            salt, is_hot, is_matched = (f"_{name}_{index}" for name in ("salt", "hot", "matched"))
+            joined = joined.where(~F.col(is_hot) | F.col(is_matched)).drop(salt, is_hot, is_matched)
+        return joined
+
+
 def balanced_join(
     sides: Sequence[DataFrame | Many], keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -50,25 +87,9 @@ def balanced_join(
 
     `how` is `inner` or `left`; `left_semi` and `left_anti` work if only the first side is a `Many`.
     """
-    keys = list(keys)
-    frames = [side.rows if isinstance(side, Many) else side for side in sides]
-    many = {index: side for index, side in enumerate(sides) if isinstance(side, Many)}
-    hot = _hot_keys(many, keys) if many else None
-    if hot is None:
-        return reduce(lambda left, right: left.join(right, keys, how), frames)
-
-    salted_keys = keys + [f"_salt_{index}" for index in many]
-    frames = [_salted(frame.join(hot, keys, "left"), at, many) for at, frame in enumerate(frames)]
-    if len(many) > 1:
-        # Left to itself, Spark would merge or broadcast the slices because they are small.
-        partitions = shuffle_partitions(hot.sparkSession)
-        frames = [frame.repartition(partitions, *salted_keys) for frame in frames]
-    joined = reduce(lambda left, right: left.join(right, salted_keys, how), frames)
-    for index in many:
-        # A hot key has matches, so a slice that happens to be empty must not look like a miss.
-        is_real = ~F.col(f"_hot_{index}") | F.col(f"_matched_{index}")
-        joined = joined.where(is_real).drop(f"_salt_{index}", f"_hot_{index}", f"_matched_{index}")
-    return joined
+    many = [side for side in sides if isinstance(side, Many)]
+    counted = [side.rows if side.counted_on is None else side.counted_on for side in many]
+    return HotKeys.find(counted, keys).join(sides, how)
 
 
 def join_summary(
@@ -96,8 +117,14 @@ def join_summary(
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
     """`rows`, computed and marked for broadcast, or None if they exceed the size limits."""
+    small = local_if_small(rows)
+    return None if small is None else F.broadcast(small)
+
+
+def local_if_small(rows: DataFrame) -> DataFrame | None:
+    """`rows`, computed and held in memory, or None if they exceed the limits for a broadcast."""
     small = _fetch_if_small(rows)
-    return None if small is None else _broadcast(small, like=rows)
+    return None if small is None else rows.sparkSession.createDataFrame(small, rows.schema)
 
 
 def on_all_cores(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
@@ -124,33 +151,29 @@ def _broadcast(small: pa.Table, like: DataFrame) -> DataFrame:
     return F.broadcast(like.sparkSession.createDataFrame(small, like.schema))
 
 
-def _hot_keys(many: dict[int, Many], keys: list[str]) -> DataFrame | None:
+def _slices_of_hot_keys(counted: Sequence[DataFrame], keys: list[str]) -> DataFrame | None:
     """The keys that would overload a task, with `_slices_<index>` for each side, or None.
 
     There are at most as many as shuffle partitions, which bounds the broadcast. A key beyond those
     gives fewer rows than an average partition and is joined whole.
     """
-    counted = {
-        index: side.rows if side.counted_on is None else side.counted_on
-        for index, side in many.items()
-    }
-    first, *others = counted.values()
+    first, *others = counted
     spark = first.sparkSession
     # The size of the input limits the output only where nothing multiplies.
     if not others and input_bytes(first) < settings.SKEW_CHECK_BYTES.of(spark):
         return None
 
     partitions, task_rows = shuffle_partitions(spark), settings.ROWS_PER_TASK.of(spark)
-    slice_rows = task_rows ** (1 / len(many))
+    slice_rows = task_rows ** (1 / len(counted))
     fraction = min(1.0, SAMPLED_ROWS_PER_SLICE / slice_rows)
     samples = [
         rows.select(*keys, F.lit(index).alias("_side")).sample(fraction, seed=index)
-        for index, rows in counted.items()
+        for index, rows in enumerate(counted)
     ]
     # A side may hold some rows of a key although none of them was sampled.
     sizes = {
         index: F.greatest(F.count_if(F.col("_side") == index), F.lit(1)) / fraction
-        for index in many
+        for index in range(len(counted))
     }
     most_slices = F.lit(MAX_SLICES_PER_PARTITION * partitions)
     slices = [
@@ -172,9 +195,9 @@ def _hot_keys(many: dict[int, Many], keys: list[str]) -> DataFrame | None:
 
 def _salted(frame: DataFrame, at: int, many: dict[int, Many]) -> DataFrame:
     """Deal the hot keys of side `at` into its own slices, and repeat them for the other sides'."""
-    for index, side in many.items():
+    for index, (position, side) in enumerate(many.items()):
         slices = F.coalesce(f"_slices_{index}", F.lit(1))
-        if index == at:
+        if position == at:
             salt = F.pmod(F.xxhash64(F.lit(index), *side.spread_by), slices)
             frame = frame.withColumns({f"_salt_{index}": salt, f"_matched_{index}": F.lit(True)})
         else:

@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 
 from tieout.groups import OrgGroups
 from tieout.operators.bill_to import (
+    Candidates,
     bill_to_pool,
     count_per_tax_id,
     is_self_billed_ship_to,
-    match_candidates,
-    rank_candidates,
 )
 from tieout.operators.exceptions import merge_exceptions, without_excepted
 from tieout.operators.links import count_per_role, distinct_links, is_self_link, keyed_links
@@ -236,20 +235,20 @@ class Reconciliation:
 
     def bill_to_report(self) -> DataFrame:
         """The numbered lines of the bill-to report. The accounts must have all master values."""
-        ship_tos, ranked = concurrently(
+        ship_tos, candidates = concurrently(
             self.accounts.sparkSession,
-            lambda: materialize(self.ship_tos),
-            partial(rank_candidates, self.pool, self.by),
+            lambda: checkpoint(self.ship_tos),
+            partial(Candidates.of, self.pool, self.accounts, self.by),
         )
-        return bill_to_lines(match_candidates(ship_tos, ranked, self.by), self.by)
+        return bill_to_lines(candidates.match(ship_tos), self.by)
 
     def reports(self, store: Callable[[DataFrame], DataFrame] | None = None) -> list[DataFrame]:
         """Both reports from one pass over the customers, kept by `store` or as checkpoints."""
         spark, by = self.accounts.sparkSession, self.by
-        checks, ranked = concurrently(
+        checks, candidates = concurrently(
             spark,
             partial(self._described_checks, is_finding("verdict") | is_self_billed_ship_to()),
-            partial(rank_candidates, self.pool, by),
+            partial(Candidates.of, self.pool, self.accounts, by),
         )
         ship_tos = checks.where(is_self_billed_ship_to()).select(self.accounts.columns)
 
@@ -258,7 +257,7 @@ class Reconciliation:
             return store(lines) if store else lines
 
         def bill_to() -> DataFrame:
-            return (store or checkpoint)(bill_to_lines(match_candidates(ship_tos, ranked, by), by))
+            return (store or checkpoint)(bill_to_lines(candidates.match(ship_tos), by))
 
         return concurrently(spark, mismatch, bill_to)
 

@@ -17,6 +17,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # All groups run the same generated code, which is more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The tasks then find generated classes without asking the session's own class server.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The cleaning expressions are long, so inferring from them and describing them is slow.
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -263,12 +263,11 @@ def _write_tables(tables: dict[str, DataFrame], path: str, writers: dict[str, Wr
 
 
 def _read_set(spark: SparkSession, path: str, run_key: dict[str, str]) -> ReportSet:
-    return ReportSet(
-        **{
-            name: _read_saved(spark, f"{path}/{name}", run_key | columns)
-            for name, columns in TABLE_COLUMNS.items()
-        }
-    )
+    reads = [
+        partial(_read_saved, spark, f"{path}/{name}", run_key | TABLE_COLUMNS[name])
+        for name in ReportSet._fields
+    ]
+    return ReportSet(*concurrently(spark, *reads))
 
 
 def _read_saved(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
