@@ -38,8 +38,8 @@ ASSIGNMENTS = ['{} = "{}"', "{}={}", "{}: {}", '"{}": "{}",', "{} = '{}'", "--{}
 def seeded_findings(docs: DataFrame, n_seeds: int = 15_000, seed: int = 0) -> DataFrame:
     """About `n_seeds` findings for `train_secret_model`, half of them secrets.
 
-    The excerpts come from a hashed sample of about as many documents. Where there are none, the
-    values stand alone.
+    The excerpts come from a hashed sample of at most as many documents, which bounds their
+    broadcast. Where there are none, the values stand alone.
     """
     docs = id_and_text(docs)
     n_docs = max(1, docs.count())
