@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tieout.llm.arrays import bounds_of, run_bounds
+from tieout.llm.documents import in_small_batches
 from tieout.storage.scratch import materialize
 
 BLOCK_BYTES = 4 * 2**20
@@ -44,7 +45,9 @@ class Blocks:
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
         """Store all columns of `docs`, in blocks that hold about `block_bytes` of `text`."""
-        packed = docs.mapInArrow(lambda batches: _pack(batches, block_bytes), "payload binary")
+        packed = in_small_batches(docs).mapInArrow(
+            lambda batches: _pack(batches, block_bytes), "payload binary"
+        )
         numbered = packed.select(F.monotonically_increasing_id().alias("block"), "payload")
         table = materialize(numbered, options=ROW_GROUP_PER_BLOCK)
         return cls(table, table.count())

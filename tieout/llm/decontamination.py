@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import range_sums, to_lists
-from tieout.llm.documents import id_and_text, restored, with_carried
+from tieout.llm.documents import id_and_text, in_small_batches, restored, with_carried
 from tieout.llm.templates import Canonicaliser, Kind, Template
 from tieout.llm.texts import Texts, shingle_hashes
 from tieout.operators.skew import Many, join_summary
@@ -197,7 +197,7 @@ def _windows(rows: DataFrame, widths: list[int], is_wanted: Callable[..., np.nda
                         sources = batch["source"][chosen]
                         yield _rows(sources, reading, template, width, at[wanted], hashes[wanted])
 
-    return rows.mapInArrow(windows, WINDOW_SCHEMA)
+    return in_small_batches(rows).mapInArrow(windows, WINDOW_SCHEMA)
 
 
 def _rows(

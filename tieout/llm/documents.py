@@ -1,10 +1,24 @@
-"""Reaching a document table's columns, whatever the others are called."""
+"""Reaching a document table's columns, whatever the others are called, in batches."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.errors import InputError
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 * 2**20
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """`docs`, once their session hands rows to Python a few megabytes at a time.
+
+    Spark's default is eight times as much, of which a running task holds several copies outside the
+    heap. A size that the session has set itself is left alone.
+    """
+    if docs.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    return docs
+
 
 def carried_names(docs: DataFrame) -> list[str]:
     """The names that `with_carried` gives to the table's own columns."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import bounds_of, from_binaries, mix, owners, ranges, run_bounds, to_binaries
-from tieout.llm.documents import id_and_text
+from tieout.llm.documents import id_and_text, in_small_batches
 from tieout.llm.texts import Texts
 from tieout.llm.tokens import Encoder, default_tokenizer_file
 
@@ -51,7 +51,7 @@ def pack_documents(
 
     A null or empty text is the end id alone. Repeated rows, and rows without an id, are all packed.
     """
-    spark, docs = docs.sparkSession, id_and_text(docs)
+    spark, docs = docs.sparkSession, in_small_batches(id_and_text(docs))
     definition = spark.sparkContext.broadcast(
         Path(tokenizer_file or default_tokenizer_file()).read_text(encoding="utf-8")
     )

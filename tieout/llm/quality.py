@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import GOLDEN, bounds_of, mix, one_of_each, run_bounds
-from tieout.llm.documents import id_and_text, restored, with_carried
+from tieout.llm.documents import id_and_text, in_small_batches, restored, with_carried
 from tieout.llm.texts import Spans, Texts
 
 IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -81,7 +81,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     A null or empty text measures zero throughout and fails as too short. Repeated rows and rows
     without an id are judged like any other.
     """
-    measured = id_and_text(docs).select("doc_id", repetition_measures("text").alias("measures"))
+    docs = in_small_batches(id_and_text(docs))
+    measured = docs.select("doc_id", repetition_measures("text").alias("measures"))
     measures = F.col("measures")
     too_short, repeats = rules.base_failures(measures).values()
     return measured.withColumn("failed_rules", rules.failed_rules(measures)).select(
@@ -97,7 +98,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of `docs` that break no rule, with all their columns."""
     failed = rules.failed_rules(repetition_measures("text"))
-    return restored(with_carried(docs).where(F.size(failed) == 0), like=docs)
+    return restored(in_small_batches(with_carried(docs)).where(F.size(failed) == 0), like=docs)
 
 
 def repetition_measures(text: Column | str) -> Column:
