@@ -12,6 +12,7 @@ from tests.support.tables import arrow_table, bag, day, read_rows, run_sql
 from tieout.queries.statements import statement
 from tieout.settings import COMPACT_AFTER_BATCHES
 from tieout.sources.tables import ExtractTables, read_groups
+from tieout.storage.commits import CommitLog
 from tieout.streaming.base import BatchTable, stream_table
 from tieout.streaming.findings import OpenFindings
 from tieout.streaming.intake import WorkbookIntake
@@ -143,3 +144,27 @@ def test_a_table_is_compacted_and_takes_each_batch_once(spark, tmp_path):
         assert table.unmerged().count() <= 2
     assert bag(table.read()) == bag([(1_111_111,)])
     assert len(list(tmp_path.glob("0*"))) == 3
+
+
+def test_a_plain_table_is_gathered_into_few_writes_and_keeps_every_row(spark, tmp_path):
+    table, log = BatchTable(spark, tmp_path, "id bigint"), CommitLog(spark, tmp_path)
+    for batch_id in (0, 1, 2, 2, 3, 4, 4, 5, 6, 7, 8, 9, 10):
+        table.add(batch_id, spark.range(batch_id, batch_id + 1, numPartitions=1))
+        assert bag(table.last_added()) == bag([(batch_id,)])
+    assert bag(table.read()) == bag(spark.range(11))
+    assert [(commit.first, commit.number) for commit in log.commits()] == [(0, 7), (8, 9), (10, 10)]
+    assert len(list(tmp_path.glob("_committed/0*"))) == 5
+
+
+def test_a_batch_that_fails_after_gathering_is_replayed_without_doubling_rows(spark, tmp_path):
+    table = BatchTable(spark, tmp_path, "id bigint")
+    for batch_id in range(2):
+        table.add(batch_id, spark.range(batch_id, batch_id + 1))
+    with pytest.raises(Exception, match="crashed on purpose"):
+        table.add(2, spark.range(1).where(F.raise_error("crashed on purpose").isNull()))
+    assert bag(table.read()) == bag(spark.range(2))
+
+    restarted = BatchTable(spark, tmp_path, "id bigint")
+    restarted.add(2, spark.range(2, 3))
+    assert bag(restarted.read()) == bag(spark.range(3))
+    assert bag(restarted.last_added()) == bag([(2,)])

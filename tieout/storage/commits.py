@@ -9,10 +9,12 @@ to a folder of its own and counts only once an empty marker file names it::
     <path>/_committed/00000001-full-5f0c...
     <path>/_committed/00000002-full-c47e...
 
-A `full` write replaces everything before it, and an `added` one adds to it. In a `UnitLog`, a write
-replaces just the groups or deliveries that it covers.
+A `full` write replaces everything before it, an `added` one adds to it, and one of the kind `since7`
+replaces the writes from number 7 on. In a `UnitLog`, a write replaces just the groups or deliveries
+that it covers.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -27,6 +29,7 @@ from tieout.storage.folders import Folder, OwnFolder
 MARKER_FOLDER = "_committed"
 FULL = "full"
 ADDED = "added"
+SINCE = "since"
 
 
 class Commit(NamedTuple):
@@ -34,6 +37,13 @@ class Commit(NamedTuple):
     kind: str
     path: str
 
+    @property
+    def first(self) -> int:
+        """The number of the oldest write that this one stands for."""
+        if self.kind.startswith(SINCE):
+            return int(self.kind.removeprefix(SINCE))
+        return 0 if self.kind == FULL else self.number
+
 
 class CommitLog:
     """The complete writes under one path. It expects one writer at a time."""
@@ -46,13 +56,19 @@ class CommitLog:
 
     def commits(self) -> list[Commit]:
         """The writes that make up the present content, oldest first."""
-        commits: list[Commit] = []
-        for name in reversed(self._markers.names()):
+        marked = []
+        for name in self._markers.names():
             number, kind, _ = name.split("-")
-            commits.insert(0, Commit(int(number), kind, f"{self.path}/{name}"))
-            if kind == FULL:
-                break
-        return commits
+            marked.append(Commit(int(number), kind, f"{self.path}/{name}"))
+        marked.sort(key=lambda commit: (commit.number, -commit.first))
+
+        present, replaced_from = [], math.inf
+        for commit in reversed(marked):
+            if commit.number < replaced_from:
+                present.append(commit)
+                if commit.kind != ADDED:
+                    replaced_from = commit.first
+        return present[::-1]
 
     def unfinished(self) -> list[str]:
         """The folders of writes that were cut off. They are never read and are safe to delete."""
@@ -80,7 +96,7 @@ class CommitLog:
         self._written.append(draft)
 
     def remove_own_replaced(self) -> None:
-        """Remove the writes made through this object that a later full write has replaced."""
+        """Remove the writes made through this object that a later write has replaced."""
         present = {commit.path for commit in self.commits()}
         for folder in self._written:
             if folder.path not in present:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tieout import settings
 from tieout.sources.tables import locate_table, schema_of
-from tieout.storage.commits import ADDED, FULL, Commit, CommitLog
+from tieout.storage.commits import ADDED, FULL, SINCE, Commit, CommitLog
 from tieout.storage.scratch import scratch_space
 
 
@@ -33,8 +33,9 @@ class BatchTable:
 
     `merge` folds the rows of several batches into the table's content, and must accept its own
     result as input. It runs when the table is read, and now and then for good, which bounds the
-    work of reading. Without it the table is a plain list of all rows. Files are sorted by
-    `stored_by`, so that a batch which filters on these columns skips the rest of the history.
+    work of reading. Without it the table is a plain list of all rows, whose older batches are
+    gathered into ever larger writes. Files are sorted by `stored_by`, so that a batch which filters
+    on these columns skips the rest of the history.
     """
 
     def __init__(
@@ -56,15 +57,12 @@ class BatchTable:
         commits = self._log.commits()
         if commits and commits[-1].number >= batch_id:
             return
-        compact = self._merge is not None and len(commits) >= self._compact_after
-        if compact:
-            # What the previous compaction replaced has had time to be read to its end.
-            self._log.remove_own_replaced()
-            rows = self._merge(self.unmerged().unionByName(rows))
-        if self._stored_by:
-            rows = rows.sortWithinPartitions(*self._stored_by)
-        with self._log.write(FULL if compact else ADDED, batch_id) as path:
-            rows.write.parquet(path)
+        if self._merge is None:
+            self._gather(commits, batch_id)
+        if self._merge is not None and len(commits) >= self._compact_after:
+            self._write(self._merge(self._rows_of(commits).unionByName(rows)), FULL, batch_id)
+        else:
+            self._write(rows, ADDED, batch_id)
 
     def is_empty(self) -> bool:
         """Whether no batch has been stored yet."""
@@ -84,6 +82,28 @@ class BatchTable:
         """The rows of the last stored batch of a table without `merge`."""
         return self._rows_of(self._log.commits()[-1:])
 
+    def _gather(self, commits: list[Commit], n_batches: int) -> None:
+        """Rewrite every n batches as one write, every n of those as one again, and so on.
+
+        The number of writes, and how often a row is rewritten, then grow only with the logarithm of
+        the stream's age.
+        """
+        fan_in, span = max(2, self._compact_after), 1
+        while n_batches and n_batches % (span * fan_in) == 0:
+            span *= fan_in
+        recent = [commit for commit in commits if commit.first >= n_batches - span]
+        if len(recent) > 1:
+            self._write(self._rows_of(recent), f"{SINCE}{recent[0].first}", recent[-1].number)
+
+    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
+        if kind != ADDED:
+            # What the previous compaction replaced has had time to be read to its end.
+            self._log.remove_own_replaced()
+        if self._stored_by:
+            rows = rows.sortWithinPartitions(*self._stored_by)
+        with self._log.write(kind, number) as path:
+            rows.write.parquet(path)
+
     def _rows_of(self, commits: list[Commit]) -> DataFrame:
         return self._log.spark.read.schema(self._schema).parquet(*(c.path for c in commits))
 
