@@ -7,24 +7,29 @@ while they are joined with the answers. And `block` and `row` tell all rows apar
 the same id or none.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tieout.llm.arrays import bounds_of, run_bounds
 from tieout.llm.documents import in_small_batches
+from tieout.session import shuffle_partitions
 from tieout.storage.scratch import materialize
 
 BLOCK_BYTES = 4 * 2**20
+TASK_BYTES = 32 * 2**20
 # What a row counts besides its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 64
+# Spark's increasing ids have the number of the partition above this many bits of a row count.
+ROW_COUNT_BITS = 33
 
 # Blocks are compressed already, and a row group for each lets any reader take them one by one.
 ROW_GROUP_PER_BLOCK = {
@@ -37,10 +42,15 @@ ROW_GROUP_PER_BLOCK = {
 
 @dataclass(frozen=True)
 class Blocks:
-    """A stored table of `count` rows, each a `block` number and its documents as a `payload`."""
+    """A stored table of `count` rows, each a `block` number and its documents as a `payload`.
+
+    The blocks were cut from `n_splits` input partitions, and meet their answers in `n_tasks` tasks.
+    """
 
     table: DataFrame
     count: int
+    n_splits: int
+    n_tasks: int
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
@@ -50,7 +60,10 @@ class Blocks:
         )
         numbered = packed.select(F.monotonically_increasing_id().alias("block"), "payload")
         table = materialize(numbered, options=ROW_GROUP_PER_BLOCK)
-        return cls(table, table.count())
+        count, last = table.agg(F.count("*"), F.max("block")).first()
+        per_task = min(TASK_BYTES // block_bytes, count // shuffle_partitions(docs.sparkSession))
+        n_tasks = max(1, math.ceil(count / max(1, per_task)))
+        return cls(table, count, ((last or 0) >> ROW_COUNT_BITS) + 1, n_tasks)
 
     def apply(
         self, function: Callable[..., pa.Table], schema: str | StructType, **answers: DataFrame
@@ -87,9 +100,21 @@ class Blocks:
             for name, rows in answers.items()
         ]
         mail = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), wrapped)
-        meeting = self.table.groupBy("block").cogroup(mail.groupBy("block"))
+        meeting = self._dealt(self.table).cogroup(self._dealt(mail))
         return meeting.applyInArrow(run_with_answers, result)
 
+    def _dealt(self, rows: DataFrame) -> GroupedData:
+        """Rows by block, in tasks that each take an equal run of blocks.
+
+        A task has too few blocks for hashing to even out. A block's place among all is estimated
+        from its number, which is exact where the input partitions are of one size.
+        """
+        split, within = F.shiftright("block", ROW_COUNT_BITS), F.col("block") % 2**ROW_COUNT_BITS
+        place = (F.floor(split * self.count / self.n_splits) + within) % max(1, self.count)
+        task = F.floor(place * self.n_tasks / max(1, self.count)).cast("int")
+        dealt = rows.withColumn("task", task).repartitionById(self.n_tasks, "task")
+        return dealt.groupBy("task", "block")
+
 
 def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     pending, bytes_so_far = [], 0
