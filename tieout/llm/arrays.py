@@ -5,6 +5,7 @@ Many short lists are held as one flat array and its `bounds`: list `i` is
 """
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -79,6 +80,17 @@ def find(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
     return pc.index_in(keys, value_set=pa.array(among)).fill_null(-1).to_numpy()
 
 
+class KeyIndex:
+    """For many calls of `find` among the same distinct 64-bit keys: they are hashed only once."""
+
+    def __init__(self, among: np.ndarray):
+        # The odd multiplier spreads keys that differ in few bits, and merges none.
+        self._index = pd.Index(among.view(np.uint64) * GOLDEN)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        return self._index.get_indexer(keys.view(np.uint64) * GOLDEN)
+
+
 def to_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each list as one binary value, which Spark moves without looking at its elements."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]

@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.arrays import bounds_of, find, run_bounds, to_lists
+from tieout.llm.arrays import KeyIndex, bounds_of, run_bounds, to_lists
 from tieout.llm.blocks import Blocks
 from tieout.llm.context_tree import BITS, Mixture, decision, outcome, weigh_subtrees, weigh_top
-from tieout.llm.texts import Texts, eight_bytes
+from tieout.llm.texts import SLICE_BYTES, Texts, eight_bytes
 from tieout.session import shuffle_partitions
 from tieout.storage.scratch import materialize, materialize_result
 
@@ -33,7 +33,8 @@ END_WORD = 0
 TOP_DEPTH = 2
 SMOOTHING = 0.1
 GRAMS_PER_GROUP = 200_000
-SLICE_BYTES = 2 * 2**20
+# The counts of each slice are merged with all before, so counting takes larger slices than scoring.
+COUNTED_AT_ONCE_BYTES = 2 * 2**20
 
 
 @dataclass(frozen=True)
@@ -156,7 +157,7 @@ def _count(depth: int, documents: pa.Table) -> pa.Table:
     tables = []
     for is_word, keys_of in ((True, _words), (False, partial(_grams, depth=depth))):
         distinct = totals = np.zeros(0, np.int64)
-        for rows, texts in _lowered_slices(documents):
+        for rows, texts in _lowered_slices(documents, COUNTED_AT_ONCE_BYTES):
             keys, sizes = keys_of(texts)
             counted = np.repeat(trains[rows], sizes)
             learned, counts = np.unique(keys[counted], return_counts=True)
@@ -174,17 +175,17 @@ def _count(depth: int, documents: pa.Table) -> pa.Table:
 
 def _score(depth: int, vocabulary: _Vocabulary, documents: pa.Table, values: pa.Table) -> pa.Table:
     is_word, keys, numbers = (values[name].to_numpy() for name in ("is_word", "key", "value"))
-    known_words, word_counts = keys[is_word], np.append(numbers[is_word], 0)
-    known_grams, gram_bits = keys[~is_word], numbers[~is_word]
+    known_words, word_counts = KeyIndex(keys[is_word]), np.append(numbers[is_word], 0)
+    known_grams, gram_bits = KeyIndex(keys[~is_word]), numbers[~is_word]
     mass = vocabulary.n_tokens + SMOOTHING * (vocabulary.n_distinct + 1)
     word_scores = np.log10((word_counts + SMOOTHING) / mass)
 
     tables = []
-    for rows, texts in _lowered_slices(documents):
+    for rows, texts in _lowered_slices(documents, SLICE_BYTES):
         words, n_tokens = _words(texts)
-        known, firsts = find(words, known_words), bounds_of(n_tokens)[:-1]
+        known, firsts = known_words.find(words), bounds_of(n_tokens)[:-1]
         grams, n_bytes = _grams(texts, depth)
-        bits = np.add.reduceat(gram_bits[find(grams, known_grams)], bounds_of(n_bytes)[:-1])
+        bits = np.add.reduceat(gram_bits[known_grams.find(grams)], bounds_of(n_bytes)[:-1])
         columns = {
             "doc_id": documents["doc_id"][rows],
             "held_out": documents["held_out"][rows],
@@ -199,8 +200,8 @@ def _score(depth: int, vocabulary: _Vocabulary, documents: pa.Table, values: pa.
     return pa.concat_tables(tables)
 
 
-def _lowered_slices(documents: pa.Table) -> Iterator[tuple[slice, Texts]]:
-    for rows, texts in Texts.of(documents["text"]).slices(SLICE_BYTES):
+def _lowered_slices(documents: pa.Table, size: int) -> Iterator[tuple[slice, Texts]]:
+    for rows, texts in Texts.of(documents["text"]).slices(size):
         yield rows, texts.lowered()
 
 
