@@ -1,4 +1,5 @@
 from itertools import combinations
+from random import Random
 
 import pytest
 
@@ -54,6 +55,32 @@ def test_a_passage_is_found_inside_a_line_and_only_later_holders_change(spark):
     assert sorted(row.text == "" for row in result if row.doc_id == 90) == [False, False, True]
 
 
+def test_edited_passages_inside_lines_are_removed_from_end_to_end(spark):
+    rows, expected = [], []
+    for n in range(270):
+        random, passage = Random(n), prose(1000 + n, 51 + n % 30)
+        # Made-up edits: none, one or two words are changed, added or dropped.
+        copy = passage.split()
+        for at in sorted(random.sample(range(3, len(copy) - 3), n // 30 % 3), reverse=True):
+            copy[at : at + 1] = [["changed"], ["added", copy[at]], []][n // 90]
+        before, after = (" ".join(f"{side}{n}x{at}" for at in range(70)) for side in "ab")
+        first = 2 * n, f"{prose(2000 + n, 70)} {passage} {prose(3000 + n, 70)}"
+        rows += [first, (2 * n + 1, " ".join([before, *copy, after]))]
+        expected += [first, (2 * n + 1, f"{before}  {after}")]
+    result = remove_repeated_paragraphs(documents(spark, rows), ParagraphDedup(block_bytes=200_000))
+    found = result.select("doc_id", "text", "n_shared", "n_removed")
+    assert bag(found) == bag((doc_id, text, 1, doc_id % 2) for doc_id, text in expected)
+
+
+def test_earlier_holders_of_its_parts_do_not_hide_a_passage(spark):
+    passage = prose(40, 60)
+    parts = [" ".join(passage.split()[at : at + 40]) for at in range(0, 25, 5)]
+    held = enumerate([*parts, passage, passage])
+    rows = [(n, f"{prose(600 + n, 70)} {text} {prose(700 + n, 70)}") for n, text in held]
+    result = remove_repeated_paragraphs(documents(spark, rows)).select("doc_id", "text")
+    assert bag(result) == bag([*rows[:6], (6, f"{prose(606, 70)}  {prose(706, 70)}")])
+
+
 def test_no_passage_of_the_sample_is_left_in_two_documents(spark, sample_dir):
     result = queries.repeated_paragraphs(spark, sample_dir).collect()
     holders = {}

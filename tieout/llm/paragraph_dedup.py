@@ -1,13 +1,11 @@
 """Removing paragraphs that an earlier document has too, exactly or nearly, by MinHash banding.
 
-A paragraph is a line of enough words. Since passages are also pasted into the middle of lines, or
-wrapped anew, the running text is cut into inner paragraphs as well: within every `passage_words`
-words, one starts at the shingle with the smallest hash (winnowing; Schleimer et al., 2003). That
-choice depends on those words alone, so two documents that share a passage of this length share an
-inner paragraph of it.
-
+A paragraph is a line of enough words.
 Paragraphs that agree in a band of MinHash values are verified by their exact Jaccard similarity.
 Each connected component of verified paragraphs stays in its first document and leaves the others.
+
+Passages are also pasted into the middle of lines, or wrapped anew. These are aligned word by word
+with their earlier holders, and removed from end to end.
 """
 
 import math
@@ -20,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.llm.alignment import PassageRules
 from tieout.llm.arrays import (
     GOLDEN,
     bounds_of,
@@ -28,9 +27,8 @@ from tieout.llm.arrays import (
     mix,
     one_of_each,
     owners,
+    range_sums,
     ranges,
-    run_bounds,
-    sliding_min,
     to_binaries,
     to_lists,
 )
@@ -43,6 +41,7 @@ from tieout.llm.linkage import (
     fingerprints,
     first_holders,
 )
+from tieout.llm.passages import shared_passages
 from tieout.llm.tally import Tally, add_up
 from tieout.llm.texts import SPANS_TYPE, Spans, Texts, shingle_hashes
 from tieout.operators.skew import Many, balanced_join
@@ -71,7 +70,8 @@ class ParagraphDedup:
     """Which paragraphs count as repeats. The last two settings only divide the work.
 
     `recall` is the chance to find a pair that is just at the threshold. Closer pairs are found more
-    surely, and equal ones always.
+    surely, and equal ones always. A passage counts from `passage_words` on, if it reaches the
+    threshold or has at most `max_edits` edited words in as many.
     """
 
     threshold: float = 0.75
@@ -79,6 +79,7 @@ class ParagraphDedup:
     passage_words: int = 50
     recall: float = 0.99
     max_hashes: int = 64
+    max_edits: int = 2
     block_bytes: int = BLOCK_BYTES
     tile_sets: int = TILE_SETS
 
@@ -88,9 +89,14 @@ class ParagraphDedup:
 
     @property
     def min_words(self) -> int:
-        """The length of an inner paragraph, and the least that a line must have to be compared."""
+        """The least that a line must have to be compared on its own."""
         return math.ceil((self.passage_words + 1) / 2)
 
+    @property
+    def passage_rules(self) -> PassageRules:
+        lengths = self.shingle_words, self.min_words, self.passage_words
+        return PassageRules(as_fraction(self.threshold), *lengths, self.max_edits)
+
 
 class _Paragraphs(NamedTuple):
     """Paragraph `i` has the shingles that start at the words `starts[i]` up to `ends[i]`."""
@@ -113,8 +119,9 @@ def remove_repeated_paragraphs(
 ) -> DataFrame:
     """Each row's `doc_id` and cleaned `text`, and an account of what was done.
 
-    Of its `n_paragraphs`, lines and inner ones together, `n_shared` have a match in another row and
-    `n_removed` in an earlier one. `removed_spans` are the removed byte ranges of the original text.
+    Of its `n_paragraphs`, `n_shared` have a match in another row and `n_removed` in an earlier one.
+    A shared passage counts as one more paragraph, unless matched paragraphs already cover it.
+    `removed_spans` are the removed byte ranges of the original text.
     Words are compared with A to Z in lower case, and what a text repeats only of itself stays.
 
     A null text comes back empty. Rows without an id come after all others, and of rows with the
@@ -136,6 +143,7 @@ def remove_repeated_paragraphs(
         "doc_id long, text string, n_paragraphs long, n_shared long, n_removed long,"
         f" removed_spans {SPANS_TYPE}",
         shared=materialize_result(docs.sparkSession, decide),
+        passages=shared_passages(blocks, dedup.passage_rules),
     ).drop("block")
 
 
@@ -183,7 +191,9 @@ def _colliding_paragraphs(blocks: Blocks, dedup: ParagraphDedup) -> DataFrame:
     )
 
 
-def _cut(dedup: ParagraphDedup, documents: pa.Table, shared: pa.Table) -> pa.Table:
+def _cut(
+    dedup: ParagraphDedup, documents: pa.Table, shared: pa.Table, passages: pa.Table
+) -> pa.Table:
     texts = Texts.of(documents["text"])
     words, _, paragraphs = _paragraphs_of(texts, dedup)
     shared_prints = from_binaries(shared["fingerprint"], np.uint64)[0][::2]
@@ -191,22 +201,44 @@ def _cut(dedup: ParagraphDedup, documents: pa.Table, shared: pa.Table) -> pa.Tab
         paragraphs.prints[:, 0] + mix(paragraphs.rows),
         shared_prints + mix(shared["row"].to_numpy()),
     )
-    removed = paragraphs.take(np.append(shared["is_later"].to_numpy(), False)[match])
-    kept, spans = texts.cut_out(
-        words.starts[removed.starts], words.ends[removed.ends + dedup.shingle_words - 2]
-    )
+    is_shared, is_removed = match >= 0, np.append(shared["is_later"].to_numpy(), False)[match]
+    whole = np.stack([paragraphs.starts, paragraphs.ends + dedup.shingle_words - 1])
+    inner = np.stack([passages["start"].to_numpy(), passages["end"].to_numpy()])
+    inner += words.bounds[passages["row"].to_numpy()]
+    later = inner[:, passages["is_later"].to_numpy()]
+
+    def count(rows: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, minlength=len(texts))
+
+    more_removed = count(_rows_of_further(later, whole[:, is_removed], words))
+    more_shared = count(_rows_of_further(inner, whole[:, is_shared], words))
+    more_shared = np.maximum(more_shared, more_removed)
+    starts, ends = np.concatenate([whole[:, is_removed], later], axis=1)
+    kept, spans = texts.cut_out(words.starts[starts], words.ends[ends - 1])
     return pa.table(
         {
             "doc_id": documents["doc_id"],
             "text": kept.to_binaries().view(pa.string()),
-            "n_paragraphs": np.bincount(paragraphs.rows, minlength=len(texts)),
-            "n_shared": np.bincount(paragraphs.rows[match >= 0], minlength=len(texts)),
-            "n_removed": np.bincount(removed.rows, minlength=len(texts)),
+            "n_paragraphs": count(paragraphs.rows) + more_shared,
+            "n_shared": count(paragraphs.rows[is_shared]) + more_shared,
+            "n_removed": count(paragraphs.rows[is_removed]) + more_removed,
             "removed_spans": spans,
         }
     )
 
 
+def _rows_of_further(passages: np.ndarray, paragraphs: np.ndarray, words: Spans) -> np.ndarray:
+    """The row of each group of overlapping passages that has a word outside the paragraphs."""
+    starts, ends = passages[:, np.argsort(passages[0])]
+    reach = np.maximum.accumulate(ends)
+    opens = np.ones(len(starts) + 1, bool)
+    opens[1:-1] = starts[1:] >= reach[:-1]
+    starts, ends = starts[opens[:-1]], reach[opens[1:]]
+    is_outside = np.ones(len(words.starts), bool)
+    is_outside[ranges(paragraphs[0], paragraphs[1] - paragraphs[0])] = False
+    return words.rows()[starts[range_sums(is_outside, starts, ends) > 0]]
+
+
 def _paragraphs_of(texts: Texts, dedup: ParagraphDedup) -> tuple[Spans, np.ndarray, _Paragraphs]:
     """The words of the texts, the shingle from each word on, and the paragraphs in their order."""
     words, lines = texts.words(), texts.lines()
@@ -215,15 +247,8 @@ def _paragraphs_of(texts: Texts, dedup: ParagraphDedup) -> tuple[Spans, np.ndarr
 
     line_starts, line_ends = np.searchsorted(words.starts, [lines.starts, lines.ends])
     is_long = line_ends - line_starts >= dedup.min_words
-    ranked = shingles << 32 | np.arange(len(shingles), dtype=np.uint64)
-    smallest = sliding_min(ranked, dedup.passage_words - dedup.min_words + 1)
-    chosen = smallest[np.flatnonzero(remaining >= dedup.passage_words)]
-    inner = (chosen[run_bounds(chosen)[:-1]] & 0xFFFFFFFF).view(np.int64)
-
-    starts = np.concatenate([line_starts[is_long], inner])
-    ends = np.concatenate([line_ends[is_long], inner + dedup.min_words]) - dedup.shingle_words + 1
-    # Inner paragraphs overlap their neighbours, so only those that open alike may collide.
-    salts = np.concatenate([np.zeros(is_long.sum(), np.uint64), shingles[inner]])
+    starts, ends = line_starts[is_long], line_ends[is_long] - dedup.shingle_words + 1
+    salts = np.zeros(len(starts), np.uint64)
     prints = fingerprints(shingles, starts, ends) + salts[:, None]
     paragraphs = _Paragraphs(words.rows()[starts], starts, ends, salts, prints)
     return words, shingles, paragraphs.take(np.argsort(starts))
