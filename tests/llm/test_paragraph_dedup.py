@@ -81,6 +81,16 @@ def test_earlier_holders_of_its_parts_do_not_hide_a_passage(spark):
     assert bag(result) == bag([*rows[:6], (6, f"{prose(606, 70)}  {prose(706, 70)}")])
 
 
+def test_short_lines_and_short_texts_are_compared_too(spark):
+    verse = "\n".join(prose(50 + n, 9) for n in range(4))
+    texts = [verse, f"{prose(55, 6)}\n\n{prose(56, 7)}", "just three words"]
+    rows = list(enumerate(texts * 3))
+    rows.append((9, f"{prose(57, 30)}\n{verse} more\n{prose(58, 30)}"))
+    expected = [*texts, *[""] * 6, f"{prose(57, 30)}\n\n{prose(58, 30)}"]
+    result = remove_repeated_paragraphs(documents(spark, rows)).select("doc_id", "text")
+    assert bag(result) == bag(enumerate(expected))
+
+
 def test_no_passage_of_the_sample_is_left_in_two_documents(spark, sample_dir):
     result = queries.repeated_paragraphs(spark, sample_dir).collect()
     holders = {}

@@ -1,6 +1,8 @@
 """Removing paragraphs that an earlier document has too, exactly or nearly, by MinHash banding.
 
-A paragraph is a line of enough words.
+A paragraph is a line of enough words, or neighbouring shorter lines that have enough together. A
+text without either is one paragraph, however short it is.
+
 Paragraphs that agree in a band of MinHash values are verified by their exact Jaccard similarity.
 Each connected component of verified paragraphs stays in its first document and leaves the others.
 
@@ -43,7 +45,7 @@ from tieout.llm.linkage import (
 )
 from tieout.llm.passages import shared_passages
 from tieout.llm.tally import Tally, add_up
-from tieout.llm.texts import SPANS_TYPE, Spans, Texts, shingle_hashes
+from tieout.llm.texts import SPANS_TYPE, Spans, Texts, hash_ranges, shingle_hashes
 from tieout.operators.skew import Many, balanced_join
 from tieout.storage.scratch import materialize, materialize_result
 
@@ -89,7 +91,7 @@ class ParagraphDedup:
 
     @property
     def min_words(self) -> int:
-        """The least that a line must have to be compared on its own."""
+        """The least that a paragraph must have, unless it is a whole text."""
         return math.ceil((self.passage_words + 1) / 2)
 
     @property
@@ -104,7 +106,6 @@ class _Paragraphs(NamedTuple):
     rows: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    salts: np.ndarray
     prints: np.ndarray
 
     def take(self, chosen: np.ndarray) -> "_Paragraphs":
@@ -123,6 +124,7 @@ def remove_repeated_paragraphs(
     A shared passage counts as one more paragraph, unless matched paragraphs already cover it.
     `removed_spans` are the removed byte ranges of the original text.
     Words are compared with A to Z in lower case, and what a text repeats only of itself stays.
+    A text shorter than a shingle matches only its exact copies, in the same case.
 
     A null text comes back empty. Rows without an id come after all others, and of rows with the
     same id, one counts as the earlier.
@@ -202,7 +204,8 @@ def _cut(
         shared_prints + mix(shared["row"].to_numpy()),
     )
     is_shared, is_removed = match >= 0, np.append(shared["is_later"].to_numpy(), False)[match]
-    whole = np.stack([paragraphs.starts, paragraphs.ends + dedup.shingle_words - 1])
+    ends = np.minimum(paragraphs.ends + dedup.shingle_words - 1, words.bounds[paragraphs.rows + 1])
+    whole = np.stack([paragraphs.starts, ends])
     inner = np.stack([passages["start"].to_numpy(), passages["end"].to_numpy()])
     inner += words.bounds[passages["row"].to_numpy()]
     later = inner[:, passages["is_later"].to_numpy()]
@@ -245,15 +248,34 @@ def _paragraphs_of(texts: Texts, dedup: ParagraphDedup) -> tuple[Spans, np.ndarr
     remaining = words.remaining()
     shingles = shingle_hashes(texts.lowered().hashes(words), remaining, dedup.shingle_words)
 
-    line_starts, line_ends = np.searchsorted(words.starts, [lines.starts, lines.ends])
-    is_long = line_ends - line_starts >= dedup.min_words
-    starts, ends = line_starts[is_long], line_ends[is_long] - dedup.shingle_words + 1
-    salts = np.zeros(len(starts), np.uint64)
-    prints = fingerprints(shingles, starts, ends) + salts[:, None]
-    paragraphs = _Paragraphs(words.rows()[starts], starts, ends, salts, prints)
+    starts, ends = _paragraph_bounds(words, lines, dedup.min_words)
+    # A text shorter than a shingle has too little to be similar by, so its bytes must agree.
+    is_tiny = ends - starts < dedup.shingle_words
+    tiny_bytes = words.starts[starts[is_tiny]], words.ends[ends[is_tiny] - 1]
+    shingles[starts[is_tiny]] = hash_ranges(texts.data, *tiny_bytes)
+    ends = np.maximum(ends - dedup.shingle_words + 1, starts + 1)
+    prints = fingerprints(shingles, starts, ends)
+    paragraphs = _Paragraphs(words.rows()[starts], starts, ends, prints)
     return words, shingles, paragraphs.take(np.argsort(starts))
 
 
+def _paragraph_bounds(words: Spans, lines: Spans, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of each paragraph, and the one after its last."""
+    starts, ends = np.searchsorted(words.starts, [lines.starts, lines.ends])
+    is_long = ends - starts >= min_words
+    opens = np.ones(len(starts) + 1, bool)
+    opens[1:-1] = is_long[1:] | is_long[:-1]
+    opens[lines.bounds] = True
+    rows, starts, ends = lines.rows()[opens[:-1]], starts[opens[:-1]], ends[opens[1:]]
+
+    has_enough, is_whole = ends - starts >= min_words, words.counts > 0
+    is_whole[rows[has_enough]] = False
+    return (
+        np.concatenate([starts[has_enough], words.bounds[:-1][is_whole]]),
+        np.concatenate([ends[has_enough], words.bounds[1:][is_whole]]),
+    )
+
+
 def _band_hashes(shingles: np.ndarray, paragraphs: _Paragraphs, banding: Banding) -> np.ndarray:
     """A row for each paragraph, with a hash of the MinHash values of each band."""
     values = np.append(shingles >> 32, np.uint64(0)).astype(np.uint32)
@@ -261,7 +283,7 @@ def _band_hashes(shingles: np.ndarray, paragraphs: _Paragraphs, banding: Banding
     multipliers = mix(np.arange(math.prod(banding))).astype(np.uint32).reshape(banding) | 1
     bands = []
     for band, permutations in enumerate(multipliers):
-        hashes = mix(paragraphs.salts + band)
+        hashes = mix(np.full(len(paragraphs.starts), band))
         for multiplier in permutations:
             hashes = hashes * GOLDEN + np.minimum.reduceat(values * multiplier, limits)[::2]
         bands.append(mix(hashes))
