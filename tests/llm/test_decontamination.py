@@ -53,6 +53,25 @@ def test_items_are_found_with_other_parameters_if_these_are_consistent(request,
     assert bag(result.drop("matched_tokens", "coverage")) == bag(expected)
 
 
+def test_a_question_that_is_mostly_slots_is_found_with_other_parameters(spark):
+    # Questions made up for the test. No window of the second has four fixed words.
+    items = [
+        (1, "Tom has 5 dollars and Anna has 3 dollars. How much in total?"),
+        (2, "Tom ran 5 miles, Anna swam 3 miles, Bob rode 9 miles, Eve flew 4 miles."),
+    ]
+    cases = [
+        ("Sam has 7 euros and Lisa has 2 euros. How much in total?", [1], 13),
+        ("Sam ran 1 yards, Lisa swam 2 yards, Max rode 6 yards, Ida flew 8 yards.", [2], 16),
+        ("Sam has 7 euros and Lisa has 2 yen. How much in total?", [], 0),
+        ("Sam has 7 euros and Lisa has 2 euros. Max went home early.", [], 0),
+        ("Sam ran 1 yards, Lisa swam 2 yards, Max rode 6 yards, Ida slept.", [], 0),
+    ]
+    rows = [(n, f"{prose(n, 40)} {case[0]} {prose(n + 1, 9)}") for n, case in enumerate(cases)]
+    result = find_contamination(documents(spark, rows), documents(spark, items, "item_id"))
+    expected = [(n, *case[1:]) for n, case in enumerate(cases)]
+    assert bag(result.select("doc_id", "item_ids", "matched_tokens")) == bag(expected)
+
+
 def test_the_sample_has_the_leaks_that_plain_windows_show(spark, sample_dir):
     def windows(text: str) -> frozenset:
         return corpora.shingle_set(re.findall(r"[^\W_]+", text.lower()), 13)

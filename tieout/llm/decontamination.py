@@ -1,9 +1,10 @@
 """Finding benchmark items in documents, also when their numbers, units or names were changed.
 
-Items and documents are brought into templates, and windows of these are joined by hash. Windows
-that match at the same shift form an alignment of a document with an item. It counts if it is long
-enough and its slots are consistent: what the item says twice is replaced the same way both times,
-and two of its names do not become one.
+Items and documents are brought into templates, and windows of these are joined by hash. A match
+of a window with enough fixed words seeds an alignment of a document with an item, to which all the
+item's windows that match at the same shift belong. It counts if it is long enough and its slots are
+consistent: what the item says twice is replaced the same way both times, and two of its names do
+not become one.
 
 The tasks first test each window against a bitmap of the items' hashes, whose size is bounded, so
 that hardly any but the matching windows enter the join.
@@ -14,14 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import range_sums, to_lists
 from tieout.llm.documents import id_and_text, in_small_batches, restored, with_carried
 from tieout.llm.templates import Canonicaliser, Kind, Template
 from tieout.llm.texts import Texts, shingle_hashes
-from tieout.operators.skew import Many, join_summary
+from tieout.operators.skew import Many, balanced_join, join_summary
 from tieout.storage.scratch import materialize, materialize_result
 
 # The bitmap has about this many bits per window of the benchmark, and at most 16 MiB.
@@ -38,9 +39,10 @@ WINDOW_SCHEMA = (
 class Decontamination:
     """When a document holds an item.
 
-    An alignment must cover `min_matched_tokens` of the item, or all of a shorter one. A window
-    needs `min_fixed_words` that are not placeholders, so an item with fewer words is never found:
-    it could not be told from chance. At least `min_consistency` of the substitutions must agree.
+    An alignment must cover `min_matched_tokens` of the item, or all of a shorter one. It needs
+    `min_fixed_words` that are not placeholders, so an item with fewer words is never found: it
+    could not be told from chance. Its seed is a window with that many or, if the item has no such
+    window, with as many as any has. At least `min_consistency` of the substitutions must agree.
     """
 
     window_tokens: int = 8
@@ -98,12 +100,13 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: Decontamination) -> Dat
             F.col("position").alias("item_position"),
             F.col("n_tokens").alias("item_tokens"),
             "tokens",
+            "is_seed",
         )
-        spread = Many(materialize(hits.drop("n_tokens")), ["source", "position"])
-        aligned = _alignments(join_summary(spread, originals, ["reading", "window"]))
+        aligned = _alignments(_matches(materialize(hits.drop("n_tokens")), originals))
         needed = F.least("item_tokens", F.lit(rules.min_matched_tokens))
         return (
             aligned.where(F.col("matched_tokens") >= needed)
+            .where(_n_fixed_words() >= rules.min_fixed_words)
             .where(F.col("consistency") >= rules.min_consistency)
             .groupBy("source")
             .agg(
@@ -115,6 +118,28 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: Decontamination) -> Dat
     return materialize_result(docs.sparkSession, compute)
 
 
+def _matches(hits: DataFrame, originals: DataFrame) -> DataFrame:
+    """The matching seeds, and the other windows of their items that match at the same shifts.
+
+    Windows that are mostly slots fit many items, so they are looked up only where a seed points.
+    """
+    spread = Many(hits, ["source", "position"])
+    seeded = materialize(join_summary(spread, originals.where("is_seed"), ["reading", "window"]))
+    shift = (F.col("position") - F.col("item_position")).alias("shift")
+    shifts = seeded.select("source", "item", "reading", shift).distinct()
+    candidates = Many(shifts, ["source", "shift"], counted_on=seeded)
+    others = (
+        balanced_join([candidates, originals.where(~F.col("is_seed"))], ["item", "reading"])
+        .withColumn("position", F.col("item_position") + F.col("shift"))
+        .join(hits, ["source", "reading", "window", "position"])
+    )
+    return seeded.unionByName(others.drop("shift"))
+
+
+def _n_fixed_words() -> Column:
+    return F.size(F.filter("tokens", lambda token: token.kind == int(Kind.WORD)))
+
+
 def _alignments(matches: DataFrame) -> DataFrame:
     """The matching windows of each shift together. No alignment is longer than its item."""
     token = F.struct(
@@ -149,15 +174,21 @@ def _alignments(matches: DataFrame) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, rules: Decontamination) -> DataFrame:
-    """The windows with enough fixed words. An item shorter than a window is one window."""
+    """All windows of the items with enough fixed words, and whether each `is_seed`.
+
+    An item shorter than a window is one window.
+    """
 
     def is_telling(template: Template, width: int, at: np.ndarray, _: np.ndarray) -> np.ndarray:
-        own_width = np.minimum(np.diff(template.bounds), rules.window_tokens)[template.rows()[at]]
-        n_fixed = range_sums(template.kinds == Kind.WORD, at, at + width)
-        return (own_width == width) & (n_fixed >= rules.min_fixed_words)
+        own_width = np.minimum(np.diff(template.bounds), rules.window_tokens)
+        n_fixed = range_sums(template.kinds == Kind.WORD, template.bounds[:-1], template.bounds[1:])
+        return ((own_width == width) & (n_fixed >= rules.min_fixed_words))[template.rows()[at]]
 
     items = benchmark.select(_source("item_id"), F.col("text").cast("string")).distinct()
-    return _windows(items, list(range(rules.min_fixed_words, rules.window_tokens + 1)), is_telling)
+    widths = list(range(rules.min_fixed_words, rules.window_tokens + 1))
+    most = F.max(_n_fixed_words()).over(Window.partitionBy("source", "reading"))
+    is_seed = _n_fixed_words() >= F.least(most, F.lit(rules.min_fixed_words))
+    return _windows(items, widths, is_telling).withColumn("is_seed", is_seed)
 
 
 def _document_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
