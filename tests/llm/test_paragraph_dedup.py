@@ -81,6 +81,14 @@ def test_earlier_holders_of_its_parts_do_not_hide_a_passage(spark):
     assert bag(result) == bag([*rows[:6], (6, f"{prose(606, 70)}  {prose(706, 70)}")])
 
 
+def test_a_stutter_is_removed_whole_if_an_earlier_one_is_as_long_as_a_passage(spark):
+    # Made-up junk: one word, over and over.
+    lengths = enumerate([40, 41, 55, 200])
+    rows = [(n, f"{prose(800 + n, 70)} {'so ' * k}{prose(900 + n, 70)}") for n, k in lengths]
+    result = remove_repeated_paragraphs(documents(spark, rows)).select("doc_id", "text")
+    assert bag(result) == bag([*rows[:3], (3, f"{prose(803, 70)}  {prose(903, 70)}")])
+
+
 def test_short_lines_and_short_texts_are_compared_too(spark):
     verse = "\n".join(prose(50 + n, 9) for n in range(4))
     texts = [verse, f"{prose(55, 6)}\n\n{prose(56, 7)}", "just three words"]

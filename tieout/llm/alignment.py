@@ -66,11 +66,17 @@ def common_passages(a: np.ndarray, b: np.ndarray, rules: PassageRules) -> Iterat
     own, other = grams(a, rules.seed_words), grams(b, rules.seed_words)
     order = np.argsort(other, kind="stable")
     lows, highs = (np.searchsorted(other[order], own, side) for side in ("left", "right"))
+    # In a stutter one seed follows itself, and two stutters fit best at their starts or ends.
+    own_edges, other_edges = _edges(own), _edges(other)
     tried, done = set(), 0
     for x in rules.crowded(np.flatnonzero(highs > lows)).tolist():
         if x + rules.seed_words <= done:
             continue
-        for y in order[lows[x] : highs[x]].tolist():
+        opens, closes = own_edges[x] or x + rules.seed_words == done + 1, own_edges[x + 1]
+        if not (opens or closes):
+            continue
+        ys = order[lows[x] : highs[x]]
+        for y in ys[opens & other_edges[ys] | closes & other_edges[ys + 1]].tolist():
             if (x, y) in tried:
                 continue
             chain = _chain(a, b, x, y, rules)
@@ -84,6 +90,11 @@ def common_passages(a: np.ndarray, b: np.ndarray, rules: PassageRules) -> Iterat
                 break
 
 
+def _edges(seeds: np.ndarray) -> np.ndarray:
+    """Whether each seed differs from the one before, and a last entry for the end."""
+    return np.concatenate([[True], seeds[1:] != seeds[:-1], [True]])
+
+
 def _chain(a: np.ndarray, b: np.ndarray, x: int, y: int, rules: PassageRules) -> list[Run]:
     """The run through `a[x]` and `b[y]`, between those that lead to it and follow it."""
     (_, _, back), *before = _runs(a[:x][::-1], b[:y][::-1], rules)

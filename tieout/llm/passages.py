@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from tieout.llm.alignment import PassageRules, common_passages, grams
 from tieout.llm.arrays import (
     bounds_of,
+    find,
     from_binaries,
     mix,
     one_of_each,
     owners,
     ranges,
     to_binaries,
+    to_lists,
 )
 from tieout.llm.blocks import Blocks
 from tieout.llm.tally import Tally, add_up
@@ -45,9 +47,9 @@ def shared_passages(blocks: Blocks, rules: PassageRules) -> DataFrame:
     def compute() -> DataFrame:
         suspects = _suspects(blocks, rules, n_tasks)
         seeds = _seeds(suspects, rules)
-        repeats = materialize_result(spark, lambda: _repeats(seeds))
+        repeats = materialize_result(spark, lambda: _repeats(seeds, rules))
         pairs = repeats.select("rank", F.explode("firsts").alias("earlier"))
-        found = materialize(_aligned(pairs, suspects, rules, n_tasks))
+        found = materialize(_aligned(pairs, suspects, rules))
 
         n_holders, holders = FIRST_HOLDERS, None
         while not (unsettled := materialize(_unsettled(repeats, found, suspects, rules))).isEmpty():
@@ -55,7 +57,7 @@ def shared_passages(blocks: Blocks, rules: PassageRules) -> DataFrame:
                 holders = materialize(_holders(seeds.join(unsettled, "seed", "left_semi")))
             others = materialize(_untried(unsettled, holders, pairs, rules))
             chosen = others.where(F.col("turn") <= n_holders).drop("turn")
-            found = found.union(materialize(_aligned(chosen, suspects, rules, n_tasks)))
+            found = found.union(materialize(_aligned(chosen, suspects, rules)))
             if others.where(F.col("turn") > n_holders).isEmpty():
                 break
             pairs, n_holders = pairs.union(chosen), n_holders * HOLDER_GROWTH
@@ -123,8 +125,23 @@ def _seeds(rows: DataFrame, rules: PassageRules) -> DataFrame:
     return rows.select("rank", "words", "positions").mapInArrow(listed, schema)
 
 
-def _repeats(seeds: DataFrame) -> DataFrame:
-    """Per `rank`, the `positions` of seeds that earlier rows hold, and the `firsts` to do so."""
+def _repeats(seeds: DataFrame, rules: PassageRules) -> DataFrame:
+    """Per `rank`, the crowded `positions` of seeds that earlier rows hold, and their `firsts`."""
+
+    def crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            positions, holders = (field.to_numpy() for field in batch["held"].flatten().flatten())
+            places = owners(batch["held"].value_lengths().to_numpy()) << 32 | positions
+            kept = find(rules.crowded(np.sort(places)), places)
+            rows, sizes = np.unique(places[kept] >> 32, return_counts=True)
+            yield pa.record_batch(
+                {
+                    "rank": batch["rank"].take(rows),
+                    "positions": to_lists(positions[kept], bounds_of(sizes)),
+                    "firsts": to_lists(holders[kept], bounds_of(sizes)),
+                }
+            )
+
     firsts = (
         seeds.groupBy("seed")
         .agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
@@ -135,7 +152,9 @@ def _repeats(seeds: DataFrame) -> DataFrame:
         balanced_join([Many(seeds, ["rank", "position"]), materialize(firsts)], ["seed"])
         .where(F.col("first") < F.col("rank"))
         .groupBy("rank")
-        .agg(F.collect_list("position").alias("positions"), F.collect_set("first").alias("firsts"))
+        .agg(F.collect_list(F.struct("position", "first")).alias("held"))
+        .mapInArrow(crowded, "rank long, positions array<int>, firsts array<long>")
+        .withColumn("firsts", F.array_distinct("firsts"))
     )
 
 
@@ -148,7 +167,7 @@ def _unsettled(
         for batch in batches:
             left = []
             for positions, spans in zip(batch["positions"], batch["spans"].to_pylist()):
-                at = np.sort(positions.values.to_numpy())
+                at = positions.values.to_numpy()
                 for start, end in spans or []:
                     at = at[(at < start) | (at + rules.seed_words > end)]
                 left.append(rules.crowded(at).tobytes())
@@ -203,7 +222,7 @@ def _untried(
     )
 
 
-def _aligned(pairs: DataFrame, suspects: DataFrame, rules: PassageRules, n_tasks: int) -> DataFrame:
+def _aligned(pairs: DataFrame, suspects: DataFrame, rules: PassageRules) -> DataFrame:
     """The passages that each `rank` shares with the `earlier` one."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,11 +235,12 @@ def _aligned(pairs: DataFrame, suspects: DataFrame, rules: PassageRules, n_tasks
             columns = np.array(found, np.int64).reshape(-1, len(PASSAGE_FIELDS)).T
             yield pa.record_batch(dict(zip(PASSAGE_FIELDS, columns)))
 
+    # A long text is the first holder of many seeds. Joined last, it is not shuffled once per pair.
     originals = suspects.select(F.col("rank").alias("earlier"), F.col("words").alias("original"))
+    originals = originals.join(pairs, "earlier", "left_semi")
+    later = Many(pairs.join(suspects.select("rank", "words"), "rank"), ["rank"], counted_on=pairs)
     return (
-        balanced_join([Many(pairs, ["rank"]), originals], ["earlier"])
-        .repartition(n_tasks, "rank")
-        .join(suspects.select("rank", "words").repartition(n_tasks, "rank"), "rank")
+        balanced_join([later, originals], ["earlier"])
         .select("rank", "earlier", "words", "original")
         .mapInArrow(align, ", ".join(f"{name} long" for name in PASSAGE_FIELDS))
     )
