@@ -97,3 +97,11 @@ def components(size: int, links: Iterable[tuple[int, int]]) -> list[int]:
 
 def stated_sql(name: str) -> str:
     return (files("tieout.llm") / f"{name}.sql").read_text()
+
+
+def long_prose(n_bytes: int = 10_000_000) -> str:
+    """One text of at least this size, in lines that do not repeat."""
+    random = Random(7)
+    vocabulary = words(random, 50_000)
+    chosen = random.choices(vocabulary, k=n_bytes // 8)
+    return "\n".join(" ".join(chosen[at : at + 90]) for at in range(0, len(chosen), 90))

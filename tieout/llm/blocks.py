@@ -56,7 +56,7 @@ class Blocks:
     def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
         """Store all columns of `docs`, in blocks that hold about `block_bytes` of `text`."""
         packed = in_small_batches(docs).mapInArrow(
-            lambda batches: _pack(batches, block_bytes), "payload binary"
+            lambda batches: map(_payload, in_blocks(batches, block_bytes)), "payload binary"
         )
         numbered = packed.select(F.monotonically_increasing_id().alias("block"), "payload")
         table = materialize(numbered, options=ROW_GROUP_PER_BLOCK)
@@ -116,7 +116,8 @@ class Blocks:
         return dealt.groupBy("task", "block")
 
 
-def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+def in_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """A task's rows, regrouped into batches that hold about `block_bytes` of `text`."""
     pending, bytes_so_far = [], 0
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + ROW_BYTES
@@ -126,15 +127,15 @@ def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Re
         for first, last in zip(cuts[:-1], cuts[1:]):
             pending.append(batch.slice(first, last - first))
             if numbers[last] > numbers[first]:
-                yield _payload(pending)
+                yield pa.concat_batches(pending)
                 pending = []
     if pending:
-        yield _payload(pending)
+        yield pa.concat_batches(pending)
 
 
-def _payload(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+def _payload(documents: pa.RecordBatch) -> pa.RecordBatch:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
-    with pa.ipc.new_stream(sink, batches[0].schema, options=options) as stream:
-        stream.write_batch(pa.concat_batches(batches))
+    with pa.ipc.new_stream(sink, documents.schema, options=options) as stream:
+        stream.write_batch(documents)
     return pa.record_batch({"payload": [sink.getvalue().to_pybytes()]})

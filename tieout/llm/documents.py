@@ -42,6 +42,14 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return with_carried(docs).select("doc_id", "text")
 
 
+def only_columns(rows: DataFrame, *wanted: str) -> DataFrame:
+    """The columns with exactly these names, also where others differ from them only in case."""
+    by_name = dict(zip(rows.columns, carried_names(rows)))
+    if missing := set(wanted) - by_name.keys():
+        raise InputError(f"The table lacks the columns {sorted(missing)}")
+    return rows.toDF(*carried_names(rows)).select(*map(by_name.get, wanted)).toDF(*wanted)
+
+
 def restored(rows: DataFrame, like: DataFrame) -> DataFrame:
     """The carried columns of `rows` under the names that they have in `like`."""
     return rows.select(carried_names(like)).toDF(*like.columns)
