@@ -7,22 +7,27 @@ texts or token ids, the query gives digests of them, by which two runs are compa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm.chat import masked_texts, parse_messages
+from tieout.llm.chat import format_conversations, masked_texts, parse_messages
 from tieout.llm.decontamination import find_contamination
 from tieout.llm.jaccard_join import similar_components
 from tieout.llm.lm_scoring import score_documents
 from tieout.llm.packing import pack_documents
 from tieout.llm.paragraph_dedup import remove_repeated_paragraphs
+from tieout.llm.periodic_runs import collapse_periodic_runs
+from tieout.llm.piece_model import PieceModel
 from tieout.llm.quality import assess_quality
 from tieout.llm.secrets.candidates import BASE_RULES
 from tieout.llm.secrets.scan import MODEL_KIND, find_secrets
 from tieout.llm.secrets.seeding import seeded_findings
 from tieout.llm.secrets.training import SecretModel, train_secret_model
+from tieout.llm.sentence_pieces import decoded, encode_documents
 from tieout.llm.sharding import assign_shards
 from tieout.llm.suffix_dedup import remove_repeated_strings
+from tieout.llm.whitening import fit_whitening, identity_error, whiten_embeddings
 from tieout.storage.scratch import materialize, scratch_space
 
 N_SHARDS = 16
+N_COMPONENTS = 8
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,6 +61,14 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_chats(spark: SparkSession, data_dir: str, more: DataFrame | None = None) -> DataFrame:
+    """All conversations, with any `more` messages, formatted and read back."""
+    messages = read_table(spark, data_dir, "conversations")
+    if more is not None:
+        messages = messages.select(more.columns).union(more)
+    return chat_digests(format_conversations(messages))
+
+
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the paragraphs and passages that an earlier one has too."""
     cleaned = remove_repeated_paragraphs(read_table(spark, data_dir, "documents"))
@@ -112,6 +125,28 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids, with an end id, and of what they decode to."""
+    model = PieceModel.load()
+    return encode_documents(read_table(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decoded("ids", model), 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding on the eight leading components of all of them, scaled to unit variance."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return whiten_embeddings(vectors, fit_whitening(vectors, N_COMPONENTS)).drop("embedding")
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loops in each document, and a digest of what is left without them."""
+    return run_digests(collapse_periodic_runs(read_table(spark, data_dir, "documents")))
+
+
 def seeded_secret_model(docs: DataFrame) -> SecretModel:
     """A model for a corpus without reviewed findings, trained on seeded ones."""
     with scratch_space(docs.sparkSession):
@@ -158,5 +193,59 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
     )
 
 
+def run_digests(collapsed: DataFrame) -> DataFrame:
+    """Each document's most repetitive run, and digests of all its runs and of its kept words."""
+
+    def more_repetitive(best: Column, run: Column) -> Column:
+        return F.when(run.length * best.period > best.length * run.period, run).otherwise(best)
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n"))
+
+    kept_words = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    best = F.aggregate("runs", F.get("runs", 0), more_repetitive)
+    return collapsed.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2(kept_words, 256).alias("collapsed_sha256"),
+    )
+
+
+def whitening_audit(quantised: DataFrame, n_components: int = N_COMPONENTS) -> DataFrame:
+    """A row for each usable vector of whole numbers and each component, with figures to check by.
+
+    `explained` is the component's share of the variance, and `identity_error` is measured on the
+    `whitened` values. `deviation` is the exact squared distance of the vector from the mean of all
+    `n`, times n squared, or null if that does not fit into 64 bits.
+    """
+    whitening = fit_whitening(quantised, n_components)
+    rows = whiten_embeddings(quantised, whitening)
+    n, vector = F.lit(whitening.n).cast("long"), F.col("embedding").cast("array<long>")
+    is_usable = (F.size(vector) == len(whitening.mean)) & ~F.exists(vector, F.isnull)
+    totals = rows.where(is_usable).select(F.posexplode(vector)).groupBy("pos").agg(F.try_sum("col"))
+    sums = F.lit([total for _, total in sorted(totals.collect())]).cast("array<long>")
+    gaps = F.zip_with(vector, sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(
+        gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
+    )
+    shares = F.lit(whitening.explained.tolist()).cast("array<double>")
+    return (
+        rows.withColumn("deviation", deviation)
+        .select("vec_id", "deviation", F.posexplode("whitened"))
+        .select(
+            "vec_id",
+            (F.col("pos") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            F.col("col").alias("whitened"),
+            F.get(shares, "pos").alias("explained"),
+            F.lit(identity_error(rows, whitening)).alias("identity_error"),
+        )
+    )
+
+
 def _total_length(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, s: total + s.end - s.start)
