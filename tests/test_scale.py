@@ -17,6 +17,7 @@ from tieout.plans.reconciliation import Reconciliation, grouped_links
 from tieout.queries import catalog
 from tieout.rules import MASTER_VALUES
 from tieout.sources.tables import read_table
+from tieout.storage.scratch import checkpoint
 
 HOT_KEY = 0
 
@@ -28,10 +29,10 @@ def salting_spark(spark):
     return session
 
 
-def skewed(spark, rows, name):
+def skewed(spark, rows, name, partitions=None):
     """Rows of which a third have the hot key, and the others keys of their own."""
     key = F.when(F.col("id") % 3 == 0, HOT_KEY).otherwise(F.col("id"))
-    return spark.range(rows).select(key.alias("key"), F.col("id").alias(name))
+    return spark.range(0, rows, 1, partitions).select(key.alias("key"), F.col("id").alias(name))
 
 
 def largest_task_share(rows):
@@ -71,11 +72,22 @@ def test_a_salted_lookup_equals_the_plain_join(salting_spark, how, first_known):
     assert bag(joined) == bag(many.join(one, "key", how))
 
 
-def test_a_hot_key_is_spread_over_tasks_even_on_the_optional_side(salting_spark):
-    one, many = salting_spark.range(4000).toDF("key"), skewed(salting_spark, 3000, "row")
+@pytest.mark.parametrize("partitions", [2, 4, 6, 8, 16])
+def test_a_hot_key_is_spread_over_tasks_even_on_the_optional_side(salting_spark, partitions):
+    one = salting_spark.range(4000).toDF("key")
+    many = skewed(salting_spark, 3000, "row", partitions)
     joined = balanced_join([one, Many(many, ["row"])], ["key"], "left")
     assert bag(joined) == bag(one.join(many, "key", "left"))
     assert largest_task_share(joined.where(F.col("row") % 3 == 0)) < 0.5
+    assert largest_task_share(checkpoint(joined).where(F.col("key") == HOT_KEY)) < 0.3
+
+
+def test_placed_sides_are_shuffled_once_and_meet_whatever_the_width_of_their_keys(salting_spark):
+    many = skewed(salting_spark, 3000, "row")
+    one = salting_spark.range(1000).select(F.col("id").cast("int").alias("key"), "id")
+    joined = balanced_join([Many(many, ["row"]), one], ["key"])
+    assert "hashpartitioning" not in plan_of(joined)
+    assert bag(joined) == bag(many.join(one, "key"))
 
 
 def test_pairs_are_spread_although_neither_side_is_large(salting_spark):

@@ -3,8 +3,9 @@
 Adaptive execution splits a large partition only in some plan shapes, never on the optional side
 of an outer join, and it cannot see that two modest inputs multiply into a huge output. So hot keys
 are found from a sample and salted: their rows are dealt into slices, and the matching rows of the
-other sides are repeated once per slice. The sample only decides how work is divided; the result
-is always that of the plain join.
+other sides are repeated once per slice. The slices are then dealt to the tasks in turn, since they
+are too few for hashing to even out. The sample only decides how work is divided; the result is
+always that of the plain join.
 """
 
 import math
@@ -19,11 +20,11 @@ from pyspark.sql import functions as F
 
 from tieout import settings
 from tieout.session import shuffle_partitions
+from tieout.storage.folders import stored_bytes
 
 SAMPLED_ROWS_PER_SLICE = 10
-# Slices are hashed to partitions, so it takes several per partition to fill them evenly.
-MAX_SLICES_PER_PARTITION = 4
 MAX_FILTER_VALUES = 100
+MAX_FETCHED_ROW_BYTES = 1024
 
 # Spark gives a task at least 4 MiB of a file, which in Parquet can be half a million rows.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -47,6 +48,7 @@ class Many:
 class HotKeys:
     """The values of `keys` that would overload a task, if any, and each side's slices for them.
 
+    `slices` also has the `_first_task` of each key, from which on its slices take one task each.
     Finding them takes a job, which can run while the sides are still being worked out.
     """
 
@@ -66,18 +68,15 @@ class HotKeys:
             return reduce(lambda left, right: left.join(right, keys, how), frames)
 
         many = {at: side for at, side in enumerate(sides) if isinstance(side, Many)}
-        salted_keys = keys + [f"_salt_{index}" for index in range(len(many))]
-        frames = [_salted(rows.join(hot, keys, "left"), at, many) for at, rows in enumerate(frames)]
-        if len(many) > 1:
-            # Left to itself, Spark would merge or broadcast the slices because they are small.
-            partitions = shuffle_partitions(hot.sparkSession)
-            frames = [frame.repartition(partitions, *salted_keys) for frame in frames]
+        salted_keys = ["_task", *keys, *(f"_salt_{index}" for index in range(len(many)))]
+        marked = (rows.join(hot, keys, "left") for rows in frames)
+        frames = [_placed(rows, keys, at, many) for at, rows in enumerate(marked)]
         joined = reduce(lambda left, right: left.join(right, salted_keys, how), frames)
         for index in range(len(many)):
             # A hot key has matches, so a slice that happens to be empty must not look like a miss.
             salt, is_hot, is_matched = (f"_{name}_{index}" for name in ("salt", "hot", "matched"))
             joined = joined.where(~F.col(is_hot) | F.col(is_matched)).drop(salt, is_hot, is_matched)
-        return joined
+        return joined.drop("_task")
 
 
 def balanced_join(
@@ -87,6 +86,8 @@ def balanced_join(
 
     `how` is `inner` or `left`; `left_semi` and `left_anti` work if only the first side is a `Many`.
     """
+    if not any(isinstance(side, Many) or _may_be_shuffled(side) for side in sides[1:]):
+        return HotKeys(list(keys), None).join(sides, how)
     many = [side for side in sides if isinstance(side, Many)]
     counted = [side.rows if side.counted_on is None else side.counted_on for side in many]
     return HotKeys.find(counted, keys).join(sides, how)
@@ -102,7 +103,7 @@ def join_summary(
     values of a text key or the range of a number also become a filter, with which the scan skips
     the other row groups.
     """
-    small = _fetch_if_small(summary)
+    small = fetch_if_small(summary)
     if small is None:
         return balanced_join([many, summary], keys, how)
     rows = many.rows
@@ -123,28 +124,33 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
 
 def local_if_small(rows: DataFrame) -> DataFrame | None:
     """`rows`, computed and held in memory, or None if they exceed the limits for a broadcast."""
-    small = _fetch_if_small(rows)
+    small = fetch_if_small(rows)
     return None if small is None else rows.sparkSession.createDataFrame(small, rows.schema)
 
 
 def on_all_cores(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Deal out the rows of an input whose splits are too few to keep half the cores busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    has_few_splits = WORTH_SPREADING_BYTES < input_bytes(rows) < cores * SMALLEST_SPLIT_BYTES // 2
+    enough = cores * SMALLEST_SPLIT_BYTES // 2
+    has_few_splits = WORTH_SPREADING_BYTES < stored_bytes(rows, enough) < enough
     return rows.repartition(cores, *spread_by) if has_few_splits else rows
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The total size of the tables that `rows` is computed from, without running a job."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-
-
-def _fetch_if_small(rows: DataFrame) -> pa.Table | None:
+def fetch_if_small(rows: DataFrame) -> pa.Table | None:
+    """`rows` as an Arrow table, or None beyond the limits. A long row never leaves its task."""
     max_rows = settings.BROADCAST_ROWS.of(rows.sparkSession)
     max_bytes = settings.BROADCAST_BYTES.of(rows.sparkSession)
-    head = rows.limit(max_rows + 1).toArrow()
-    return head if head.num_rows <= max_rows and head.nbytes <= max_bytes else None
+    is_short = F.octet_length(F.to_json(F.struct("*"))) <= MAX_FETCHED_ROW_BYTES
+    cells = [F.when(is_short, rows[at]).alias(name) for at, name in enumerate(rows.columns)]
+    head = rows.select(is_short, *cells).limit(max_rows + 1).toArrow()
+    are_short, head = pc.all(head[0], min_count=0).as_py(), head.remove_column(0)
+    return head if are_short and head.num_rows <= max_rows and head.nbytes <= max_bytes else None
+
+
+def _may_be_shuffled(side: DataFrame) -> bool:
+    """Spark broadcasts a small lookup table, and the rows of a hot key then stay spread out."""
+    limit = settings.SKEW_CHECK_BYTES.of(side.sparkSession) // 2
+    return stored_bytes(side, limit) >= limit
 
 
 def _broadcast(small: pa.Table, like: DataFrame) -> DataFrame:
@@ -160,7 +166,8 @@ def _slices_of_hot_keys(counted: Sequence[DataFrame], keys: list[str]) -> DataFr
     first, *others = counted
     spark = first.sparkSession
     # The size of the input limits the output only where nothing multiplies.
-    if not others and input_bytes(first) < settings.SKEW_CHECK_BYTES.of(spark):
+    limit = settings.SKEW_CHECK_BYTES.of(spark)
+    if not others and stored_bytes(first, limit) < limit:
         return None
 
     partitions, task_rows = shuffle_partitions(spark), settings.ROWS_PER_TASK.of(spark)
@@ -175,9 +182,8 @@ def _slices_of_hot_keys(counted: Sequence[DataFrame], keys: list[str]) -> DataFr
         index: F.greatest(F.count_if(F.col("_side") == index), F.lit(1)) / fraction
         for index in range(len(counted))
     }
-    most_slices = F.lit(MAX_SLICES_PER_PARTITION * partitions)
     slices = [
-        F.least(F.ceil(size / slice_rows), most_slices).alias(f"_slices_{index}")
+        F.least(F.ceil(size / slice_rows), F.lit(partitions)).alias(f"_slices_{index}")
         for index, size in sizes.items()
     ]
     hot = (
@@ -190,11 +196,19 @@ def _slices_of_hot_keys(counted: Sequence[DataFrame], keys: list[str]) -> DataFr
         .drop("_output")
     )
     found = hot.toArrow()
-    return _broadcast(found, like=hot) if found.num_rows else None
+    if not found.num_rows:
+        return None
+    n_tasks = reduce(pc.multiply, found.drop_columns(keys).columns)
+    found = found.append_column("_first_task", pc.subtract(pc.cumulative_sum(n_tasks), n_tasks))
+    return _broadcast(found, like=hot.withColumn("_first_task", F.lit(0).cast("long")))
+
 
+def _placed(frame: DataFrame, keys: list[str], at: int, many: dict[int, Many]) -> DataFrame:
+    """Deal the hot keys of side `at` into its own slices, and repeat them for the other sides'.
 
-def _salted(frame: DataFrame, at: int, many: dict[int, Many]) -> DataFrame:
-    """Deal the hot keys of side `at` into its own slices, and repeat them for the other sides'."""
+    Each combination of slices then goes to the next task, and every other key to that of its hash.
+    """
+    combination = F.lit(0)
     for index, (position, side) in enumerate(many.items()):
         slices = F.coalesce(f"_slices_{index}", F.lit(1))
         if position == at:
@@ -204,5 +218,15 @@ def _salted(frame: DataFrame, at: int, many: dict[int, Many]) -> DataFrame:
             frame = frame.withColumn(f"_salt_{index}", F.explode(F.sequence(F.lit(0), slices - 1)))
         if at == 0:
             frame = frame.withColumn(f"_hot_{index}", slices > 1)
-        frame = frame.drop(f"_slices_{index}")
-    return frame
+        combination = combination * slices + F.col(f"_salt_{index}")
+
+    # Whole numbers of two widths can be equal in a join, but they do not hash alike.
+    narrow = [name for name, kind in frame.dtypes if kind in ("tinyint", "smallint", "int")]
+    hashed = F.hash(*(F.col(key).cast("long") if key in narrow else key for key in keys))
+    partitions = shuffle_partitions(frame.sparkSession)
+    task = F.pmod(F.coalesce(F.col("_first_task") + combination, hashed), F.lit(partitions))
+    return (
+        frame.withColumn("_task", task.cast("int"))
+        .drop("_first_task", *(f"_slices_{index}" for index in range(len(many))))
+        .repartitionById(partitions, "_task")
+    )

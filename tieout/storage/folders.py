@@ -2,8 +2,11 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # What Spark escapes in the name of a partition folder, and its name for a blank value.
 UNSAFE_IN_PATHS = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -15,6 +18,37 @@ def path_part(value: str) -> str:
     return UNSAFE_IN_PATHS.sub(lambda match: f"%{ord(match[0]):02X}", value) or BLANK_PARTITION
 
 
+def partition_value(part: str) -> str:
+    """The value that `path_part` has spelled."""
+    return "" if part == BLANK_PARTITION else unquote(part)
+
+
+def literal_path(path: str) -> str:
+    """A path for Spark's readers, which would take brackets, braces and stars for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def stored_bytes(rows: DataFrame, at_most: int) -> int:
+    """The size of the files that `rows` is computed from, or `at_most` if larger or unknown."""
+    # The parts of a table are measured together, by their folder.
+    places = {re.sub("/part-[^/]*$", "", unquote(uri)) for uri in rows.inputFiles()}
+    total = 0
+    for place in places:
+        total += Folder(rows.sparkSession, place).size()
+        if total >= at_most:
+            break
+    return min(total, at_most) if places else at_most
+
+
+class FileEntry(NamedTuple):
+    """A file's full `path`, its `name` below the listed folder, its size and its time."""
+
+    path: str
+    name: str
+    size_bytes: int
+    modified_millis: int
+
+
 class Folder:
     """A folder on a file system that Spark can reach. It need not exist yet."""
 
@@ -50,6 +84,28 @@ class Folder:
         listing = self._file_system.listStatus(self._location)
         return sorted(status.getPath().getName() for status in listing)
 
+    def size(self) -> int:
+        return self._file_system.getContentSummary(self._location).getLength()
+
+    def matching(self, pattern: str) -> list[list[str]]:
+        """The sorted paths below the folder that match a glob, each as its list of names."""
+        found = self._file_system.globStatus((self / pattern)._location) or []
+        depth = pattern.count("/") + 1
+        return sorted(status.getPath().toString().split("/")[-depth:] for status in found)
+
+    def files(self) -> Iterator[FileEntry]:
+        """The files at any depth, also the empty and hidden ones, which Spark does not list."""
+        pending = [("", self._location)]
+        while pending:
+            above, location = pending.pop()
+            for status in self._file_system.listStatus(location):
+                path = status.getPath().toString()
+                name = above + path.rpartition("/")[2]
+                if status.isDirectory():
+                    pending.append((f"{name}/", status.getPath()))
+                else:
+                    yield FileEntry(path, name, status.getLen(), status.getModificationTime())
+
 
 class OwnFolder(Folder):
     """A folder under a name that was just made up, and so the only kind that may be removed."""

@@ -71,9 +71,18 @@ def materialize(
 
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """`materialize` what `compute` returns, and free the disk that it used on the way."""
+    return materialize_results(spark, lambda: [compute()])[0]
+
+
+def materialize_results(
+    spark: SparkSession,
+    compute: Callable[[], Sequence[DataFrame]],
+    options: Mapping[str, str] | None = None,
+) -> list[DataFrame]:
+    """Like `materialize_result` for several tables, which are written one after the other."""
     path = _new_table_path(spark)
     with scratch_space(spark), _prompt_shuffle_cleanup(spark):
-        return write_table(compute(), path)
+        return [write_table(rows, f"{path}-{at}", options) for at, rows in enumerate(compute())]
 
 
 def materialize_together(*tables: DataFrame) -> list[DataFrame]:
