@@ -242,6 +242,30 @@ class WorkbookModel:
             lines += [(delivery, *line) for line in bag(result).elements()]
         return lines
 
+    @cached_property
+    def finding_source_trace(self):
+        def source(file, row):
+            return file["file_id"], row["row_ord"], file["file_name"]
+
+        masters, links = defaultdict(list), defaultdict(list)
+        for file, row in self._conform("master_sheet_conform", self._loaded()):
+            masters[file["delivery_id"], file["folder"], row["customer"]].append(source(file, row))
+        for file, row in self._conform("link_sheet_conform", self._loaded()):
+            link = row["link_role"], *source(file, row), row["partner"]
+            links[file["delivery_id"], file["folder"], row["customer"]].append(link)
+
+        rows, findings = [], [line for line in self.reconcile_workbooks if line[3] == "mismatch"]
+        for delivery, group, folder, customer in {(*line[:3], line[5]) for line in findings}:
+            owner = delivery, folder, customer
+            for at, place in enumerate(masters[owner]):
+                rows.append((*owner, "master_repeat" if at else "master", *place, ""))
+            rows += [(*owner, *link) for link in links[owner]]
+            in_order = [row["folder"] for row in self._groups if row["group_name"] == group]
+            for partner in {link[-1] for link in links[owner]}:
+                found = [place for each in in_order for place in masters[delivery, each, partner]]
+                rows += [(*owner, "partner_master", *place, partner) for place in found[:1]]
+        return rows
+
     @cached_property
     def delivery_summary(self):
         lines = Counter((line[0], *line[2:4]) for line in self.reconcile_workbooks)

@@ -1,6 +1,9 @@
-"""The Spark sessions that the tests run in."""
+"""The Spark sessions that the tests run in, and what they make of a query."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tieout import settings
 from tieout.session import session_builder
@@ -10,6 +13,7 @@ AS_IF_LARGE = {
     settings.SKEW_CHECK_BYTES.key: "0",
     settings.ROWS_PER_TASK.key: "8",
     settings.BROADCAST_ROWS.key: "0",
+    settings.LINES_PER_PART.key: "50",
     settings.EDGES_PER_TASK.key: "4",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -35,3 +39,16 @@ def as_if_large(spark: SparkSession) -> SparkSession:
     for key, value in AS_IF_LARGE.items():
         session.conf.set(key, value)
     return session
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
+
+
+def jobs_of(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of Spark jobs that the action runs."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setJobGroup(group, "")
+    action()
+    context.setJobGroup("", "")
+    return len(context.statusTracker().getJobIdsForGroup(group))

@@ -5,8 +5,14 @@ import struct
 import zipfile
 from collections.abc import Sequence
 from pathlib import Path
+from typing import NamedTuple
 from xml.sax.saxutils import escape
 
+import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from tieout.sources.salvage import Salvage
+
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 RELATION = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
@@ -18,6 +24,22 @@ class Number(str):
     """The stored text of a numeric cell."""
 
 
+class Salvaged(NamedTuple):
+    rows: list[tuple[int, list[str]]]
+    recovery: str
+    loss: str | None
+
+
+def salvaged(spark: SparkSession, contents: Sequence[bytes]) -> list[Salvaged]:
+    """What salvaging makes of each file."""
+    files = pa.table({"file_id": range(len(contents)), "file_bytes": contents})
+    salvage = Salvage.of(spark.createDataFrame(files))
+    found = [Salvaged([], row.recovery, row.loss) for row in sorted(salvage.outcomes.collect())]
+    for file_id, number, cells in sorted(salvage.rows.collect()):
+        found[file_id].rows.append((number, cells))
+    return found
+
+
 def zip_bytes(parts: dict[str, str], method: int = zipfile.ZIP_DEFLATED) -> bytes:
     stream = io.BytesIO()
     with zipfile.ZipFile(stream, "w", method) as archive:

@@ -2,28 +2,34 @@
 
 import re
 import struct
+import subprocess
+import sys
 import zipfile
+from pathlib import Path
+from random import Random
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from tests.support import workbooks
 from tests.support.golden import workbook_rows
 from tests.support.tables import arrow_table, bag
-from tests.support.workbooks import Number, biff_record, xlsx_bytes, zip_bytes
+from tests.support.workbooks import Number, biff_record, salvaged, xlsx_bytes, zip_bytes
 from tieout.jobs.scan import recover_workbooks, scan_workbooks
 from tieout.queries.workbooks import damaged_workbook_recovery, workbook_scan
-from tieout.sources.salvage import LOST_CELL, salvage_file
-from tieout.sources.workbooks import ROWS_PER_BATCH
-from tieout.sources.xlsx import first_sheet, noting_damage
+from tieout.sources import xlsx
+from tieout.sources.fragments import LOST_CELL
+from tieout.sources.workbooks import ROWS_PER_BATCH, decode_files, is_leading_record, only_readable
 
 LINKS = [["KUNNR", "KTONR"], *([str(7919 * n % 10007), str(n)] for n in range(400))]
 NUMBERED_LINKS = list(enumerate(LINKS, start=1))
 
 
-def salvage_rows(content):
-    return salvage_file(content).rows
+def first_sheet(content):
+    return list(xlsx.first_sheet(content))
+
+
+def salvage_rows(spark, *contents):
+    return [each.rows for each in salvaged(spark, contents)]
 
 
 def files(spark, **contents):
@@ -73,6 +79,28 @@ def test_a_long_sheet_is_whole_and_a_broken_one_gives_only_a_flag(spark, caplog)
     assert "file_name='broken.xlsx', file_format='xlsx_zip'" in caplog.text
 
 
+def test_rows_may_be_stored_in_any_order_but_not_twice(spark):
+    def stored(*numbers):
+        rows = "".join(f'<row r="{n}"><c><v>{n}</v></c></row>' for n in numbers)
+        return zip_bytes(workbooks.workbook_parts(rows))
+
+    decoded = decode_files(files(spark, shuffled=stored(5, 2, 9), repeated=stored(1, 2, 2)))
+    leading = decoded.where(is_leading_record()).select("row_ord", "data_rows", "error")
+    assert bag(leading) == bag([(2, 2, None), (0, 0, "ValueError: Row 2 is stored twice")])
+    assert bag(only_readable(decoded).select("cells")) == bag([(["2"],), (["5"],), (["9"],)])
+
+
+def test_a_million_rows_are_decoded_in_less_than_a_hundred_megabytes(tmp_path):
+    n_rows = 1_000_000
+    rows = "".join(f'<row><c t="s"><v>{number}</v></c></row>' for number in range(n_rows))
+    strings = [f"<t>Customer {number}</t>" for number in range(n_rows)]
+    (tmp_path / "long.xlsx").write_bytes(zip_bytes(workbooks.workbook_parts(rows, strings)))
+    command = [sys.executable, "-m", "tests.support.decoding_memory", tmp_path / "long.xlsx"]
+    output = subprocess.check_output(command, cwd=Path(__file__).parents[1])
+    decoded_rows, peak_bytes = map(int, output.split())
+    assert decoded_rows == n_rows and peak_bytes < 100_000_000
+
+
 @pytest.mark.parametrize("count", [11, 1001])
 def test_every_unreadable_file_is_named_in_a_saved_table(spark, caplog, count):
     scan_workbooks(files(spark, **{str(number): b"junk" for number in range(count)}))
@@ -81,48 +109,50 @@ def test_every_unreadable_file_is_named_in_a_saved_table(spark, caplog, count):
 
 
 def test_running_out_of_memory_is_not_taken_for_damage():
-    with pytest.raises(MemoryError), noting_damage():
+    with pytest.raises(MemoryError), xlsx.noting_damage():
         raise MemoryError
 
 
-def test_an_archive_that_is_cut_in_its_list_of_sheets_still_gives_a_sheet():
+def test_an_archive_that_is_cut_in_its_list_of_sheets_still_gives_a_sheet(spark):
     parts = workbooks.sheet_parts(LINKS)
     listing, other_sheet = "xl/workbook.xml", "xl/worksheets/sheet1.xml"
     stored_last = {name: parts.pop(name) for name in (other_sheet, listing)}
     whole = zip_bytes(parts | stored_last, zipfile.ZIP_STORED)
 
-    named = salvage_file(whole[: whole.index(b'<sheet name="Draft"')])
+    cuts = whole.index(b'<sheet name="Draft"'), whole.index(listing.encode())
+    named, guessed = salvaged(spark, [whole[:cut] for cut in cuts])
     assert (named.rows, named.recovery) == (NUMBERED_LINKS, "whole")
-    guessed = salvage_file(whole[: whole.index(listing.encode())])
     assert (guessed.rows, guessed.recovery) == (NUMBERED_LINKS, "partial")
     assert "order of the sheets" in guessed.loss
 
 
-def test_a_broken_sheet_is_salvaged_up_to_its_last_whole_row():
-    assert salvage_rows(workbooks.broken_sheet_bytes(LINKS, 300)) == NUMBERED_LINKS[:300]
-
-
-def test_rows_before_garbage_in_the_middle_of_a_sheet_are_salvaged():
+def test_a_broken_or_garbled_sheet_is_salvaged_up_to_its_last_whole_row(spark):
     parts = workbooks.sheet_parts(LINKS, "inline")
-    garbled = parts[workbooks.FIRST_SHEET].replace('<c r="B5"', "<<")
-    assert salvage_rows(zip_bytes(parts | {workbooks.FIRST_SHEET: garbled})) == NUMBERED_LINKS[:4]
+    parts[workbooks.FIRST_SHEET] = parts[workbooks.FIRST_SHEET].replace('<c r="B5"', "<<")
+    found = salvage_rows(spark, workbooks.broken_sheet_bytes(LINKS, 300), zip_bytes(parts))
+    assert found == [NUMBERED_LINKS[:300], NUMBERED_LINKS[:4]]
 
 
 @pytest.mark.parametrize("method", [zipfile.ZIP_DEFLATED, zipfile.ZIP_STORED])
-def test_the_more_of_a_cut_off_archive_is_there_the_more_true_rows_it_gives(method):
+def test_the_more_of_a_cut_off_archive_is_there_the_more_true_rows_it_gives(spark, method):
     whole = zip_bytes(workbooks.sheet_parts(LINKS, "inline"), method)
-    salvaged = [salvage_rows(whole[: len(whole) * tenths // 10 - 1]) for tenths in range(1, 11)]
-    assert all(rows == NUMBERED_LINKS[: len(rows)] for rows in salvaged)
-    assert 0 < len(salvaged[4]) < len(salvaged[7]) < len(salvaged[9]) == len(LINKS)
+    found = salvage_rows(spark, *(whole[: len(whole) * n // 10 - 1] for n in range(1, 11)))
+    assert all(rows == NUMBERED_LINKS[: len(rows)] for rows in found)
+    assert 0 < len(found[4]) < len(found[7]) < len(found[9]) == len(LINKS)
 
 
-def test_cells_whose_shared_text_is_gone_are_marked_lost():
+def test_cells_whose_shared_text_is_gone_are_marked_lost(spark):
     whole = xlsx_bytes([["KUNNR", "KTONR"], [Number("1"), "K2"], [Number("3"), Number("4")]])
-    cut = whole[: whole.index(b"xl/sharedStrings.xml")]
-    assert salvage_rows(cut) == [(1, [LOST_CELL] * 2), (2, ["1", LOST_CELL]), (3, ["3", "4"])]
+    (rows,) = salvage_rows(spark, whole[: whole.index(b"xl/sharedStrings.xml")])
+    assert rows == [(1, [LOST_CELL] * 2), (2, ["1", LOST_CELL]), (3, ["3", "4"])]
+
+
+def test_character_references_are_resolved_once(spark):
+    cell = "&#1025;&#x1F600;&#xFEFF;&nbsp;&apos;&amp;lt; R&D &unknown; &#xD800;"
+    (rows,) = salvage_rows(spark, f"<table><tr><td>{cell}</td></tr></table>".encode())
+    assert rows == [(1, ["Ё😀\ufeff\xa0'&lt; R&D &unknown; &#xD800;"])]
 
 
-@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig", "utf-16", "cp1251"])
 @pytest.mark.parametrize(
     "text",
     [
@@ -136,13 +166,14 @@ def test_cells_whose_shared_text_is_gone_are_marked_lost():
     ],
     ids=["html", "xml", "delimited"],
 )
-def test_markup_and_text_are_salvaged_in_any_usual_encoding(text, encoding):
+def test_markup_and_text_are_salvaged_in_any_usual_encoding(spark, text):
     expected = [(1, ["SO", "", "Имя"]), (3, ["007", "", "A & B; C"])]
-    assert salvage_rows(text.encode(encoding)) == expected
+    contents = map(text.encode, ["utf-8", "utf-8-sig", "utf-16", "cp1251"])
+    assert salvage_rows(spark, *contents) == [expected] * 4
 
 
 @pytest.mark.parametrize("padding", [0, 5000], ids=["mini stream", "own sectors"])
-def test_a_legacy_workbook_is_salvaged(padding):
+def test_a_legacy_workbook_is_salvaged(spark, padding):
     # The second string is formatted, and changes from narrow to wide where it is continued.
     strings = struct.pack("<8xHB5sHBH2s", 5, 0, b"KUNNR", 5, 0x08, 1, b"AO")
     shared = biff_record(0x00FC, strings) + biff_record(
@@ -159,17 +190,19 @@ def test_a_legacy_workbook_is_salvaged(padding):
         (0x00EC, bytes(padding)),
     ]
     content = workbooks.xls_bytes(shared, b"".join(biff_record(*cell) for cell in cells))
-    assert salvage_rows(content) == [
+    assert salvage_rows(spark, content)[0] == [
         (1, ["KUNNR", "Name"]),
         (2, ["7701234567", "AO Ёж", "M"]),
         (4, ["42", "", "-1.5", "2"]),
     ]
 
 
-@settings(deadline=None, derandomize=True, database=None)
-@given(st.sampled_from([b"", b"PK\x03\x04", workbooks.OLE_SIGNATURE, b"<tr>"]), st.binary())
-def test_no_content_makes_salvaging_fail(signature, junk):
-    assert all(cells[-1] for _, cells in salvage_rows(signature + junk * 30))
+def test_no_content_makes_salvaging_fail(spark):
+    random, signatures = Random(0), [b"", b"PK\x03\x04", workbooks.OLE_SIGNATURE, b"<tr>"]
+    marks = [b"<td>", b"</td>", b"<tr>", b"</tr>", b"&#", b"9", b";", b'"', b"\n", b"\r", b"\0"]
+    junk = [b"".join(random.choices([*marks, random.randbytes(3)], k=n // 8)) for n in range(400)]
+    found = salvage_rows(spark, *(signatures[n % 4] + each * 30 for n, each in enumerate(junk)))
+    assert len(found) == len(junk) and all(cells[-1] for rows in found for _, cells in rows)
 
 
 def test_recovery_covers_exactly_the_unreadable_files(spark):

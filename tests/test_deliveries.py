@@ -2,17 +2,21 @@
 
 import os
 from datetime import date
-from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from tests.support import golden
 from tests.support.tables import arrow_table, bag
 from tests.support.workbooks import write_directory, xlsx_bytes
+from tieout.cli import Status, main
 from tieout.groups import OrgGroups
 from tieout.jobs.handover import hand_over_exceptions, hand_over_reports, handed_over_exceptions
+from tieout.jobs.snapshots import Snapshots
 from tieout.jobs.staging import Staging
+from tieout.jobs.trace import saved_trace
 from tieout.jobs.workbooks import WorkbookRun
 from tieout.operators.manifest import exception_files
 from tieout.operators.reports import MISMATCH_REPORT
@@ -21,12 +25,7 @@ from tieout.plans.modes import Mode, RunRequest
 from tieout.sinks.reports import DeliveryReports
 from tieout.sinks.text import read_text, text_exports
 from tieout.sinks.workbooks import read_sheet_sizes, workbook_exports
-from tieout.sources.directory import (
-    changed_since,
-    read_directory,
-    snapshot_directory,
-    with_shared_exceptions,
-)
+from tieout.sources.directory import list_directory, with_content, with_shared_exceptions
 
 GROUPS = OrgGroups.of({golden.GROUP: ["3801", "3803"]})
 RUN_DATE = date(2025, 3, 31)
@@ -42,6 +41,18 @@ def files(spark, **paths_by_delivery):
     return spark.createDataFrame(arrow_table("workbooks", rows))
 
 
+def listing_with_traps(spark, directory):
+    """The golden files and four more, which become folders once listed and cannot be opened."""
+    strays = ["3801/Base old.xlsx", "3801/archive.zip", "3801/~$BP.xlsx", "3807/Base.xlsx"]
+    write_directory(directory, golden.files() | dict.fromkeys(strays, b"stray"))
+    os.utime(directory / strays[0], (0, 0))
+    listing = list_directory(spark, directory)
+    for path in strays:
+        (directory / path).unlink()
+        (directory / path).mkdir()
+    return listing
+
+
 def states(reports):
     return bag(reports.summary.select("delivery_id", "folder", "load_status", "group_is_partial"))
 
@@ -73,10 +84,9 @@ def test_a_bad_file_fails_only_its_folder_until_the_delivery_is_run_again(spark,
 
     assert bag(reports.read_exceptions()) == bag((n, "3801", "113", "agreed") for n in (1, 2))
     place, unit = (spark, tmp_path, RUN_DATE, ["delivery_id"]), DeliveryReports.UNIT
-    sheets = workbook_exports(*place).read(partial(read_sheet_sizes, spark, by=["delivery_id"]))
+    sheets = read_sheet_sizes(spark, workbook_exports(*place).saved(), ["delivery_id"])
     assert bag(sheets.groupBy("delivery_id").sum("data_rows")) == bag([(1, 17), (2, 17)])
-    read_mismatches = partial(read_text, spark, report=MISMATCH_REPORT, sheet=[*unit, "folder"])
-    texts = text_exports(*place).read(read_mismatches)
+    texts = read_text(spark, text_exports(*place).saved(), MISMATCH_REPORT, [*unit, "folder"])
     assert bag(texts.groupBy("delivery_id").count()) == bag([(1, 12), (2, 12)])
 
 
@@ -124,7 +134,8 @@ def test_a_directory_is_read_with_its_empty_files_and_its_deliveries(spark, tmp_
         "delivery_id=12/3802/Base.xlsx": b"c",
     }
     directory = write_directory(tmp_path / "вход 1", by_path)
-    assert bag(read_directory(spark, directory, 7).drop("file_id", "modified_at")) == bag(
+    opened = with_content(list_directory(spark, directory, 7)).where("NOT changed")
+    assert bag(opened.select("delivery_id", "folder", "file_name", "file_bytes")) == bag(
         [
             (7, None, "Exception.xlsx", b"a"),
             (7, "3801/old [1]", "Выгрузка 50%+.xlsx", b"b"),
@@ -142,15 +153,14 @@ def test_names_that_start_with_an_underscore_count_like_any_other(spark, tmp_pat
     by_path["3801/Base old.xlsx"] = by_path["3803/Выгрузка Base.xlsx"]
     directory = write_directory(tmp_path, by_path)
     os.utime(tmp_path / "3801/Base old.xlsx", (0, 0))
-    found, changed = snapshot_directory(spark, directory)
-    lines = WorkbookRun(found, GROUPS, RUN_DATE, changed=changed).check().reports.lines()
+    lines = WorkbookRun(list_directory(spark, directory), GROUPS, RUN_DATE).check().reports.lines()
     assert bag(lines) == bag((1, golden.GROUP, *line) for line in golden.REPORT_LINES)
 
 
 def test_shared_exceptions_override_those_at_the_top_of_the_directory(spark, tmp_path):
     shared = xlsx_bytes([("SO", "KUNNR", "Comment"), ("3801", "113", "from head office")])
     write_directory(tmp_path, {"list.xlsx": shared})
-    own = read_directory(spark, write_directory(tmp_path / "in", golden.files()))
+    own = list_directory(spark, write_directory(tmp_path / "in", golden.files()))
     both = exception_files(with_shared_exceptions(own, tmp_path / "list.xlsx"))
     assert bag(DecodedFiles.of(both).exceptions()) == bag([(1, "3801", "113", "from head office")])
 
@@ -158,17 +168,76 @@ def test_shared_exceptions_override_those_at_the_top_of_the_directory(spark, tmp
 def test_an_empty_newest_master_is_not_replaced_by_an_older_one(spark, tmp_path):
     directory = write_directory(tmp_path, golden.files() | {"3803/new Base.xlsx": b""})
     os.utime(tmp_path / "3803/Выгрузка Base.xlsx", (0, 0))
-    status = Deliveries.load(read_directory(spark, directory), GROUPS).status
+    status = Deliveries.load(list_directory(spark, directory), GROUPS).status
     assert bag(status.select("folder", "load_status")) == bag([("3801", "ok"), ("3803", "failed")])
 
 
 def test_a_file_that_changes_while_it_is_read_fails_its_folder(spark, tmp_path):
-    directory = write_directory(tmp_path, golden.files())
-    snapshot = snapshot_directory(spark, directory)
-    assert snapshot.changed.isEmpty()
+    listing = list_directory(spark, write_directory(tmp_path, golden.files()))
+    assert with_content(listing).where("changed").isEmpty()
 
     os.utime(tmp_path / "3803/PY 100%.xlsx", (0, 0))
-    changed = changed_since(snapshot.files, directory)
-    assert bag(changed.select("file_id", "difference")) == bag([("3803/PY 100%.xlsx", "time")])
-    status = Deliveries.load(snapshot.files, GROUPS, changed=changed).status
+    (tmp_path / "3803/ZY 100%.xlsx").unlink()
+    changed = with_content(listing).where("changed").select("file_id")
+    assert bag(changed) == bag([("3803/PY 100%.xlsx",), ("3803/ZY 100%.xlsx",)])
+    status = Deliveries.load(listing, GROUPS).status
     assert bag(status.select("folder", "load_status")) == bag([("3801", "ok"), ("3803", "failed")])
+
+
+def test_an_old_master_and_stray_files_are_never_opened(spark, tmp_path):
+    listing = listing_with_traps(spark, tmp_path)
+    with pytest.raises(PythonException, match="directory"):
+        with_content(listing).collect()
+    outcome = WorkbookRun(listing, GROUPS, RUN_DATE).check()
+    expected = [(1, golden.GROUP, *line) for line in golden.REPORT_LINES]
+    assert outcome.succeeded and bag(outcome.reports.lines()) == bag(expected)
+    assert list(outcome.stage_totals.values()) == [23, 22, 21, 20, 12]
+
+
+def test_a_snapshot_copies_only_what_a_run_reads_and_gives_the_same_lines(spark, tmp_path):
+    listing = listing_with_traps(spark, tmp_path / "in")
+    originals = {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
+    snapshots = Snapshots(spark, tmp_path / "out")
+    assert snapshots.take(listing, GROUPS) == 0
+    decided = snapshots.contents().groupBy("decision").agg(F.count("*"), F.count("sha256"))
+    copied = [("exceptions", 1, 1), ("master", 2, 2), ("links", 6, 6)]
+    assert bag(decided) == bag([*copied, ("superseded", 1, 0), ("ignored", 3, 0)])
+    assert {path: path.read_bytes() for path in originals} == originals
+
+    command = f"reconcile-workbooks --snapshot {tmp_path}/out --output {tmp_path}/out"
+    assert main(f"{command} --run-date {RUN_DATE}".split()) == Status.OK
+    lines = DeliveryReports(spark, tmp_path / "out", RUN_DATE).read().lines()
+    assert bag(lines) == bag((1, golden.GROUP, *line) for line in golden.REPORT_LINES)
+
+
+def test_a_snapshot_is_renewed_only_where_files_differ_and_stay_still(spark, tmp_path):
+    def deliver(content, *numbers):
+        by_path = {f"delivery_id={number}/3801/Base.xlsx": content for number in numbers}
+        return list_directory(spark, write_directory(tmp_path / "in", by_path))
+
+    snapshots = Snapshots(spark, tmp_path / "out")
+    snapshots.take(deliver(b"first", 1, 2, 3), GROUPS)
+    before = sorted((tmp_path / "out").rglob("*"))
+    again = f"snapshot --directory {tmp_path}/in --output {tmp_path}/out --groups g=3801"
+    assert main(again.split()) == Status.OK
+    assert sorted((tmp_path / "out").rglob("*")) == before
+
+    listing = deliver(b"second", 2, 3)
+    deliver(b"still growing", 3)
+    assert snapshots.take(listing, GROUPS) == 1
+    copies = snapshots.files().select("delivery_id", "file_bytes")
+    assert bag(copies) == bag([(1, b"first"), (2, b"second"), (3, b"first")])
+
+
+def test_a_finding_is_traced_to_the_rows_that_the_check_used(spark, tmp_path):
+    directory = write_directory(tmp_path / "in", golden.files())
+    assert main(f"trace --directory {directory} --output {tmp_path}/out".split()) == Status.OK
+    trace = saved_trace(spark, tmp_path / "out", "string")
+    shared_number = trace.where("folder = '3803' AND customer = '200'")
+    assert bag(shared_number.select("evidence", "file_id", "row_ord", "partner")) == bag(
+        [
+            ("master", "3803/Выгрузка Base.xlsx", 2, ""),
+            *((role, f"3803/{role} 100%.xlsx", 2, "200") for role in ("BP", "PY", "ZY")),
+            ("partner_master", "3801/Выгрузка Base.xlsx", 21, "200"),
+        ]
+    )

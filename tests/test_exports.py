@@ -10,12 +10,14 @@ from xml.dom import minidom
 import pytest
 
 from tests.support.brute_force import read_sheets
+from tests.support.sessions import as_if_large, plan_of
 from tests.support.tables import bag
+from tieout import settings
 from tieout.jobs.reconcile import reconcile
 from tieout.operators.reports import BILL_TO_REPORT, EXCEPTION_REPORT, LINE_KEY, REPORTS
 from tieout.plans.modes import Mode, RunRequest
 from tieout.sinks.reports import GroupReports, save_report
-from tieout.sinks.text import export_text, read_text, read_text_lines, write_text
+from tieout.sinks.text import export_text, read_text, read_text_lines, text_parts, write_text
 from tieout.sinks.workbooks import export_workbooks, read_sheet_lines, read_sheet_sizes
 from tieout.sinks.xlsx import Sheet, SheetColumn, sheet_title, write_workbook
 
@@ -40,8 +42,8 @@ def in_line_order(reports, report, folder):
 
 def csv_parts(path, report, group, folder):
     parts = []
-    place = Path(path, report.name, f"group_name={group}", f"folder={folder}")
-    for part in sorted(place.glob("*.csv")):
+    place = Path(path, f"table={report.name}", f"group_name={group}", f"folder={folder}")
+    for part in sorted(place.glob("part=*/*.csv")):
         with part.open(encoding="utf-8", newline="") as text:
             parts.append(list(csv.reader(text)))
     return parts
@@ -60,11 +62,13 @@ def test_text_parts_hold_a_folders_lines_in_order_under_the_headers(spark, repor
             assert lines == in_line_order(reports, report, folder)
 
 
-def test_awkward_values_survive_the_text_export_over_many_parts(large_spark, tmp_path):
+def test_awkward_values_survive_the_text_export_over_many_parts(spark, tmp_path):
+    large_spark = as_if_large(spark)
+    large_spark.conf.set(settings.LINES_PER_PART.key, "3")
     report, path, sheet = BILL_TO_REPORT, str(tmp_path), LINE_KEY[:2]
     rows = [("g", "f", n, *[value] * len(report.headers)) for n, value in enumerate(AWKWARD, 1)]
     lines = large_spark.createDataFrame(rows, [*LINE_KEY, *report.headers])
-    write_text(lines, report, f"{path}/{report.name}", sheet, ["line_no"])
+    write_text(lines, report, path, sheet)
     assert bag(read_text_lines(large_spark, path, report, sheet).select(lines.columns)) == bag(rows)
     parts = csv_parts(path, BILL_TO_REPORT, "g", "f")
     expected = [[value] * len(BILL_TO_REPORT.headers) for value in AWKWARD]
@@ -73,6 +77,14 @@ def test_awkward_values_survive_the_text_export_over_many_parts(large_spark, tmp
     assert bag(read_text(large_spark, path, BILL_TO_REPORT)) == bag(expected)
 
 
+def test_the_text_export_sorts_nothing_across_tasks(reports):
+    sections = [(getattr(reports, each.name), each, LINE_KEY[:2]) for each in REPORTS]
+    sections.append((reports.numbered_exceptions(), EXCEPTION_REPORT, LINE_KEY[:1]))
+    for section in sections:
+        plan = plan_of(text_parts(*section, reports.summary))
+        assert "rangepartitioning" not in plan and "ExistingRDD" not in plan
+
+
 def test_saved_folders_come_back_as_the_text_that_was_written(spark, tmp_path):
     rows = [("1e3", folder, 1) for folder in ["0381", "", "a/b=c", "2025-03-31", "50%"]]
     lines = spark.createDataFrame(rows, "group_name string, folder string, line_no bigint")

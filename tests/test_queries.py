@@ -26,7 +26,9 @@ WITH_LARGE_PATHS = [
     "changed_input_guard",
     "collapsed_findings",
     "dangling_links",
+    "delivery_snapshot",
     "exception_usage",
+    "finding_source_trace",
     "grouping_effect",
     "link_top_up_merge",
     "master_upsert",
@@ -36,17 +38,21 @@ WITH_LARGE_PATHS = [
     "partner_tax_review",
     "reconcile_workbooks",
     "report_text_export",
+    "run_plan",
     "tax_id_hotspots",
 ]
 ON_EMPTY_INPUT = [
     "billing_rings",
     "customer_networks",
     "delivery_run_log",
+    "delivery_snapshot",
     "exception_handover",
+    "finding_source_trace",
     "join_coverage",
     "link_correction_plan",
     "reconcile_each_org",
     "reconcile_pairs",
+    "report_backfill",
     "report_text_export",
     "report_workbook_export",
     "stream_open_findings",

@@ -6,12 +6,11 @@ from xml.sax.saxutils import escape
 from tests.support import golden
 from tests.support.brute_force import WorkbookModel
 from tests.support.tables import bag, read_rows, write_tables
-from tests.support.workbooks import write_directory
+from tests.support.workbooks import salvaged, write_directory
 from tieout.cli import Status, main
 from tieout.jobs.repair import repair_files
 from tieout.queries.workbooks import delivery_repair
 from tieout.sinks.reports import DeliveryReports
-from tieout.sources.salvage import salvage_file
 from tieout.sources.tables import read_table
 from tieout.sources.xlsx import first_sheet
 
@@ -63,7 +62,8 @@ def test_the_sample_gives_what_running_the_original_and_the_copy_gives(spark, sa
     contents = {file["file_id"]: file["file_bytes"] for file in original}
     rewritten = [file for file in copy if file["file_bytes"] != contents[file["file_id"]]]
     assert len(rewritten) > len(copy) / 2
-    for file in rewritten:
-        assert first_sheet(file["file_bytes"]) == salvage_file(contents[file["file_id"]]).rows
+    recovered = salvaged(spark, [contents[file["file_id"]] for file in rewritten])
+    for file, salvage in zip(rewritten, recovered):
+        assert list(first_sheet(file["file_bytes"])) == salvage.rows
     again = repair_files(read_table(spark, copy_dir, "workbooks"), tmp_path / "again")
     assert again.rewritten.isEmpty()

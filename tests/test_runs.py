@@ -6,11 +6,16 @@ from pathlib import Path
 import pytest
 
 from tests.support import golden
+from tests.support.sessions import jobs_of
 from tests.support.tables import bag, group_rows, write_tables
+from tieout.analysis.diagnostics import stage_funnel
 from tieout.errors import InputError, RequestRefused
 from tieout.groups import OrgGroups
 from tieout.jobs.reconcile import plan_groups, reconcile, reconcile_tables
 from tieout.plans.modes import Mode, RunRequest
+from tieout.plans.reconciliation import Reconciliation
+from tieout.plans.totals import StageTotals
+from tieout.rules import MASTER_VALUES
 from tieout.sinks.reports import GroupReports, saved_exceptions, write_lines
 from tieout.sources.tables import ExtractTables, read_table
 
@@ -112,6 +117,17 @@ def test_a_further_group_costs_only_its_writes_and_the_run_logs_its_repairs(spar
     assert bag(reports.read_last_log("dropped_links")) == bag([("3801", "BP", 2, "g0")])
 
 
+def test_stage_totals_equal_the_funnel_and_cost_no_job(spark, golden_dir, caplog):
+    tables, totals = ExtractTables(spark, golden_dir), StageTotals()
+    check = Reconciliation.of(tables, MASTER_VALUES)
+    check.reports(totals=totals)
+    with caplog.at_level("INFO", "tieout"):
+        assert jobs_of(spark, totals.report) == 0
+    funnel, stages = stage_funnel(check, tables.folders), totals.report()
+    assert tuple(stages.values()) == funnel.groupBy().sum(*stages).first()
+    assert "raw_rows=23, after_dedup=22, after_exceptions=21, after_scope=20" in caplog.text
+
+
 def test_a_failed_group_does_not_stop_the_others_and_can_be_run_again(spark, golden_dir, tmp_path):
     by_folder = tmp_path / "by folder"
     link_rows = read_table(spark, golden_dir, "partner_links")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support.sessions import as_if_large
+from tests.support.sessions import as_if_large, plan_of
 from tests.support.tables import bag, day, group_rows, write_tables
 from tieout import settings
 from tieout.groups import DEFAULT_GROUPS
@@ -58,10 +58,6 @@ def one_company(folder, ship_tos, bill_tos=(), partners_of=lambda customer: [cus
     return write_tables(folder, master_rows=master, partner_links=links, org_groups=groups)
 
 
-def plan_of(rows, mode="simple"):
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("first_known", [HOT_KEY, HOT_KEY + 1])
 def test_a_salted_lookup_equals_the_plain_join(salting_spark, how, first_known):

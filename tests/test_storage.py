@@ -10,7 +10,7 @@ import pytest
 from tests.support.tables import bag
 from tieout import notices
 from tieout.session import concurrently
-from tieout.storage.commits import ADDED, FULL, CommitLog, UnitLog
+from tieout.storage.commits import ADDED, FULL, CommitLog, UnitLog, table_path
 from tieout.storage.scratch import materialize, scratch_space, shared_folder
 
 
@@ -43,12 +43,10 @@ def test_a_failed_write_is_invisible_and_removed(spark, tmp_path):
     assert not Path(path).exists()
 
 
-def test_only_own_replaced_writes_are_removed(spark, tmp_path):
-    by_an_earlier_run = save(CommitLog(spark, tmp_path), FULL, 0)
+def test_a_replaced_write_is_not_removed(spark, tmp_path):
     log = CommitLog(spark, tmp_path)
     replaced, present = save(log, FULL, 1), save(log, FULL, 2)
-    log.remove_own_replaced()
-    assert [path.exists() for path in (by_an_earlier_run, replaced, present)] == [True, False, True]
+    assert replaced.exists() and present.exists()
     assert content(log) == [2]
 
 
@@ -86,8 +84,10 @@ def test_a_write_replaces_only_the_units_that_it_covers(spark, tmp_path):
     log = UnitLog(spark, tmp_path, ["id"])
     for version, (covered, written) in enumerate([((0, 3), (0, 3)), ((1, 3), (1, 2))]):
         with log.write(spark.range(*covered)) as path:
-            spark.range(*written).selectExpr("id", f"{version} AS version").write.parquet(path)
-    assert bag(log.read(spark.read.parquet)) == bag([(0, 0), (1, 1)])
+            rows = spark.range(*written).selectExpr("id", f"{version} AS version")
+            rows.write.parquet(table_path(path, "rows"))
+    present = log.saved().table("rows").scan(spark.read.format("parquet"), rows.schema)
+    assert bag(present) == bag([(0, 0), (1, 1)])
 
 
 def test_nothing_is_announced_without_problems(spark, caplog):

@@ -39,7 +39,7 @@ def test_a_merge_rewrites_only_the_folders_that_it_brings(spark, tables, odd_dir
     store = MasterStore(spark, tmp_path)
     store.merge(tables.master_rows)
     store.merge(tables.master_rows.where("folder = '3801'"))
-    (rewritten,) = tmp_path.glob("00000002-*/files/customers")
+    (rewritten,) = tmp_path.glob("commit=00000002-*/table=customers")
     assert bag(spark.read.parquet(str(rewritten)).select("folder").distinct()) == bag([("3801",)])
     assert bag(store.read()) == bag(run_sql(statement("master_upsert"), odd_dir))
 

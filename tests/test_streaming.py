@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.brute_force import WorkbookModel
 from tests.support.tables import arrow_table, bag, day, read_rows, run_sql
 from tieout.queries.statements import statement
-from tieout.settings import COMPACT_AFTER_BATCHES
 from tieout.sources.tables import ExtractTables, read_groups
-from tieout.storage.commits import CommitLog
 from tieout.streaming.base import BatchTable, stream_table
 from tieout.streaming.findings import OpenFindings
 from tieout.streaming.intake import WorkbookIntake
@@ -34,14 +32,6 @@ class Landing:
         pq.write_table(arrow_table(self._table, rows), self._folder / f"{number}.parquet")
 
 
-@pytest.fixture(scope="module")
-def spark(spark):
-    """A session in which tables are compacted within a few batches."""
-    session = spark.newSession()
-    session.conf.set(COMPACT_AFTER_BATCHES.key, "2")
-    return session
-
-
 @pytest.fixture
 def feed(spark, odd_dir, tmp_path, monkeypatch):
     """Feeds a table in four shuffled batches. The second crashes after its first write."""
@@ -134,37 +124,31 @@ def test_a_stream_can_be_partitioned_by_folder(spark, odd_dir, stated, tmp_path)
     assert bag(links) == bag(stated("stream_link_ingest"))
 
 
-def test_a_table_is_compacted_and_takes_each_batch_once(spark, tmp_path):
+def test_a_table_takes_each_batch_once_and_merges_them(spark, tmp_path):
     def total(rows):
         return rows.agg(F.sum("id").alias("id"))
 
     table = BatchTable(spark, tmp_path, "id bigint", total)
     for batch_id in (0, 1, 1, 2, 2, 3, 4, 5, 6):
         table.add(batch_id, spark.range(10**batch_id, 10**batch_id + 1))
-        assert table.unmerged().count() <= 2
+        assert bag(table.added_by(batch_id)) == bag([(10**batch_id,)])
     assert bag(table.read()) == bag([(1_111_111,)])
-    assert len(list(tmp_path.glob("0*"))) == 3
-
-
-def test_a_plain_table_is_gathered_into_few_writes_and_keeps_every_row(spark, tmp_path):
-    table, log = BatchTable(spark, tmp_path, "id bigint"), CommitLog(spark, tmp_path)
-    for batch_id in (0, 1, 2, 2, 3, 4, 4, 5, 6, 7, 8, 9, 10):
-        table.add(batch_id, spark.range(batch_id, batch_id + 1, numPartitions=1))
-        assert bag(table.last_added()) == bag([(batch_id,)])
-    assert bag(table.read()) == bag(spark.range(11))
-    assert [(commit.first, commit.number) for commit in log.commits()] == [(0, 7), (8, 9), (10, 10)]
-    assert len(list(tmp_path.glob("_committed/0*"))) == 5
+    plain = spark.read.parquet(str(tmp_path)).select("batch_id", "id")
+    assert bag(plain) == bag((batch_id, 10**batch_id) for batch_id in range(7))
 
 
-def test_a_batch_that_fails_after_gathering_is_replayed_without_doubling_rows(spark, tmp_path):
+def test_a_batch_that_was_cut_off_is_replayed_without_doubling_rows(spark, tmp_path):
     table = BatchTable(spark, tmp_path, "id bigint")
     for batch_id in range(2):
         table.add(batch_id, spark.range(batch_id, batch_id + 1))
     with pytest.raises(Exception, match="crashed on purpose"):
         table.add(2, spark.range(1).where(F.raise_error("crashed on purpose").isNull()))
+    # Made up for the test: a write that was killed with some of its files in place.
+    (killed := tmp_path / "batch_id=2/attempt=killed").mkdir(parents=True)
+    pq.write_table(spark.range(2, 3).toArrow(), killed / "part-0.parquet")
     assert bag(table.read()) == bag(spark.range(2))
 
     restarted = BatchTable(spark, tmp_path, "id bigint")
     restarted.add(2, spark.range(2, 3))
     assert bag(restarted.read()) == bag(spark.range(3))
-    assert bag(restarted.last_added()) == bag([(2,)])
+    assert bag(restarted.added_by(2)) == bag([(2,)])

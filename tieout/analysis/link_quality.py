@@ -24,9 +24,10 @@ def dangling_links(records: DataFrame, links: DataFrame, groups: OrgGroups) -> D
     partner can be traced elsewhere. `links` are those of the grouped folders.
     """
     # A number has one record per folder at most, so its set of groups is as small as the grouping.
-    whereabouts = records.groupBy(F.col("customer").alias("partner")).agg(
-        F.collect_set(groups.member()["group_name"]).alias("known_in"),
-        F.min("folder").alias("first_folder"),
+    whereabouts = (
+        groups.annotate(records.select("folder", F.col("customer").alias("partner")))
+        .groupBy("partner")
+        .agg(F.collect_set("group_name").alias("known_in"), F.min("folder").alias("first_folder"))
     )
     owners = records.select(*OWNER, F.lit(True).alias("owner_found"))
     with_partners = balanced_join([Many(links, ["customer"]), whereabouts], ["partner"], "left")

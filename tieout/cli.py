@@ -11,24 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.analysis.corrections import plan_corrections, save_corrections
 from tieout.analysis.diagnostics import flooded_folders
+from tieout.analysis.lifetimes import backlog
 from tieout.errors import InputError, RequestRefused
 from tieout.groups import DEFAULT_GROUPS, OrgGroups
 from tieout.jobs.audit import audit, guard_against_changes
+from tieout.jobs.backfill import DATES_AT_ONCE, backfill
 from tieout.jobs.diagnose import save_diagnostics
 from tieout.jobs.handover import EXPORTS, hand_over_exceptions, hand_over_reports
 from tieout.jobs.reconcile import GROUPS_AT_ONCE, reconcile_tables
 from tieout.jobs.repair import repair_and_check
+from tieout.jobs.snapshots import Snapshots
 from tieout.jobs.stores import ExceptionStore, LinkStore, MasterStore
+from tieout.jobs.trace import save_trace
 from tieout.jobs.workbooks import WorkbookRun
 from tieout.notices import announce, log, notices_beside
 from tieout.operators.exceptions import merge_exceptions
 from tieout.plans.modes import Mode, RunRequest
 from tieout.plans.reconciliation import Reconciliation
+from tieout.plans.text_extracts import read_text_extracts
 from tieout.queries import catalog
 from tieout.rules import Rules
 from tieout.session import session_builder
-from tieout.sinks.reports import GroupReports, ReportSet
-from tieout.sources.directory import snapshot_directory, with_shared_exceptions
+from tieout.sinks.reports import GroupReports, ReportSet, read_archive
+from tieout.sources.delimited import ENCODINGS, Dialect
+from tieout.sources.directory import list_directory, with_shared_exceptions
 from tieout.sources.tables import ExtractTables, read_groups, read_table
 from tieout.storage.scratch import scratch_space
 from tieout.streaming.base import stream_table
@@ -77,29 +83,53 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def run_reconcile(spark: SparkSession, options: Options) -> bool:
     """Check tables of extract rows and save a dated report for each group."""
+    return _reconcile(_extract_tables(spark, options), options)
+
+
+def run_reconcile_text(spark: SparkSession, options: Options) -> bool:
+    """Check a directory of extracts in delimited text and save a dated report for each group."""
+    groups = _request(options).wanted_groups(spark, _named_groups(options) or DEFAULT_GROUPS)
+    dialect = Dialect(options.delimiter, options.encoding)
+    return _reconcile(read_text_extracts(spark, options.directory, groups, dialect), options)
+
+
+def run_backfill(spark: SparkSession, options: Options) -> bool:
+    """Rebuild the reports of past dates, and show how many findings each run opened and closed."""
     tables = _extract_tables(spark, options)
-    reports = GroupReports(spark, options.output, options.run_date)
-    outcome = reconcile_tables(
-        tables, reports, _request(options), _rules(options), options.groups_at_once
-    )
-    _hand_over(reports.read(outcome.saved), options)
-    return not outcome.failed
+    outcomes = backfill(tables, options.output, options.run_dates, dates_at_once=options.at_once)
+    counts = backlog(read_archive(spark, options.output))
+    counts.orderBy("group_name", "folder", "run_date").show(ROWS_SHOWN)
+    return all(outcome.succeeded for outcome in outcomes.values())
 
 
 def run_reconcile_workbooks(spark: SparkSession, options: Options) -> bool:
     """Check workbook files and save a dated report for each delivery and group."""
-    files, changed, groups = _workbook_inputs(spark, options)
+    files, groups = _workbook_inputs(spark, options)
     request, rules = _request(options), _rules(options)
-    run = WorkbookRun(files, groups, options.run_date, request, rules, changed, options.salvage)
+    run = WorkbookRun(files, groups, options.run_date, request, rules, options.salvage)
     outcome = run.save(options.output)
     _hand_over(outcome.reports, options)
     return outcome.succeeded
 
 
+def run_snapshot(spark: SparkSession, options: Options) -> bool:
+    """Keep a copy of exactly the files that a run reads, and fail if one changes meanwhile."""
+    snapshots = Snapshots(spark, options.output)
+    failed_deliveries = snapshots.take(*_workbook_inputs(spark, options))
+    snapshots.decisions().groupBy("decision").count().orderBy("decision").show()
+    return failed_deliveries == 0
+
+
+def run_trace(spark: SparkSession, options: Options) -> bool:
+    """Save the files and sheet rows behind each customer with findings."""
+    save_trace(WorkbookRun(*_workbook_inputs(spark, options), options.run_date), options.output)
+    return True
+
+
 def run_repair(spark: SparkSession, options: Options) -> bool:
     """Save legacy, markup and damaged extracts again as workbooks, and check the repaired copy."""
-    files, changed, groups = _workbook_inputs(spark, options, "mixed_workbooks")
-    effect, outcome = repair_and_check(files, groups, options.output, options.run_date, changed)
+    files, groups = _workbook_inputs(spark, options, "mixed_workbooks")
+    effect, outcome = repair_and_check(files, groups, options.output, options.run_date)
     effect.groupBy("status_before", "status_after").count().show()
     return outcome.succeeded
 
@@ -119,9 +149,8 @@ def run_corrections(spark: SparkSession, options: Options) -> bool:
 
 def run_diagnose(spark: SparkSession, options: Options) -> bool:
     """Show and save the diagnostics of a directory of workbooks, or of tables of extract rows."""
-    if options.directory:
-        files, changed, groups = _workbook_inputs(spark, options)
-        inputs = WorkbookRun(files, groups, options.run_date, changed=changed).staged()
+    if options.directory or options.snapshot:
+        inputs = WorkbookRun(*_workbook_inputs(spark, options), options.run_date).staged()
     else:
         tables = _extract_tables(spark, options)
         inputs = nullcontext((Reconciliation.of(tables), tables.folders))
@@ -135,8 +164,7 @@ def run_diagnose(spark: SparkSession, options: Options) -> bool:
 
 def run_audit(spark: SparkSession, options: Options) -> bool:
     """Tell which extract files are not workbooks, and fail if there are any."""
-    files, _, groups = _workbook_inputs(spark, options)
-    bad_files = audit(files, groups).failures
+    bad_files = audit(*_workbook_inputs(spark, options)).failures
     print(f"Bad files: {bad_files}")
     return bad_files == 0
 
@@ -186,25 +214,41 @@ def _rules(options: Options) -> Rules:
     return Rules(match_blank_tax_ids=not options.skip_blank_tax_ids)
 
 
+def _named_groups(options: Options) -> OrgGroups | None:
+    return OrgGroups.of(dict(options.groups)) if options.groups else None
+
+
 def _extract_tables(spark: SparkSession, options: Options) -> ExtractTables:
     tables = ExtractTables(spark, options.input)
     if options.groups:
-        tables.groups = OrgGroups.of(dict(options.groups))
+        tables.groups = _named_groups(options)
     return tables
 
 
 def _workbook_inputs(
     spark: SparkSession, options: Options, table: str = "workbooks"
-) -> tuple[DataFrame, DataFrame | None, OrgGroups]:
-    """The files, those that changed while they were read, and the grouping."""
-    named_groups = OrgGroups.of(dict(options.groups)) if options.groups else None
+) -> tuple[DataFrame, OrgGroups]:
+    """The files, of which those in a directory are only listed, and the grouping."""
+    named_groups = _named_groups(options)
     if options.directory:
-        files, changed = snapshot_directory(spark, options.directory, options.delivery_id)
+        files = list_directory(spark, options.directory, options.delivery_id)
         if options.exception_file:
             files = with_shared_exceptions(files, options.exception_file)
-        return files, changed, named_groups or DEFAULT_GROUPS
+        return files, named_groups or DEFAULT_GROUPS
+    if options.snapshot:
+        snapshots = Snapshots(spark, options.snapshot)
+        return snapshots.files(), named_groups or snapshots.groups()
     files = read_table(spark, options.input, table)
-    return files, None, named_groups or read_groups(spark, options.input)
+    return files, named_groups or read_groups(spark, options.input)
+
+
+def _reconcile(tables: ExtractTables, options: Options) -> bool:
+    reports = GroupReports(tables.spark, options.output, options.run_date)
+    outcome = reconcile_tables(
+        tables, reports, _request(options), _rules(options), options.groups_at_once
+    )
+    _hand_over(reports.read(outcome.saved), options)
+    return outcome.succeeded
 
 
 def _hand_over(reports: ReportSet, options: Options) -> None:
@@ -239,11 +283,19 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command, option_sets in [
         ("reconcile", run_reconcile, [_add_tables, _add_grouping, _add_run, _add_group_limit]),
+        (
+            "reconcile-text",
+            run_reconcile_text,
+            [_add_text_directory, _add_grouping, _add_run, _add_group_limit],
+        ),
+        ("backfill", run_backfill, [_add_tables, _add_grouping, _add_dates]),
         (
             "reconcile-workbooks",
             run_reconcile_workbooks,
             [_add_files, _add_grouping, _add_run, _add_salvage],
         ),
+        ("snapshot", run_snapshot, [_add_files, _add_grouping, _add_output]),
+        ("trace", run_trace, [_add_files, _add_grouping, _add_output]),
         ("repair", run_repair, [_add_files, _add_grouping, _add_output]),
         ("exceptions", run_exceptions, [_add_files, _add_grouping, _add_output]),
         ("corrections", run_corrections, [_add_tables, _add_grouping, _add_output]),
@@ -269,6 +321,7 @@ def _add_files(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--directory", help="directory with a folder of workbooks per organisation")
     source.add_argument("--input", help="folder of the Parquet input tables")
+    source.add_argument("--snapshot", help="folder that the command `snapshot` has saved under")
     parser.add_argument(
         "--delivery-id", type=int, default=1, help="the number to report a directory under"
     )
@@ -277,6 +330,22 @@ def _add_files(parser: argparse.ArgumentParser) -> None:
     )
 
 
+def _add_text_directory(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--directory", required=True, help="directory with a folder of .csv files per organisation"
+    )
+    parser.add_argument("--delimiter", default=Dialect.delimiter, help="default: a comma")
+    parser.add_argument("--encoding", choices=ENCODINGS, default=Dialect.encoding)
+
+
+def _add_dates(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="folder to save the reports under")
+    parser.add_argument("--run-dates", required=True, nargs="+", type=date.fromisoformat)
+    parser.add_argument(
+        "--at-once", type=_positive, default=DATES_AT_ONCE, help="the dates to check in one plan"
+    )
+
+
 def _add_grouping(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--groups",

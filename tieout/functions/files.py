@@ -4,9 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tieout.functions.text import column_function
-from tieout.rules import EXTRACT_KINDS
+from tieout.rules import EXCEPTION_KIND, EXTRACT_KINDS
 
-EXCEPTION_FILE_NAME = "Exception.xlsx"
+WORKBOOK_SUFFIX = ".xlsx"
+EXCEPTION_FILE_NAME = EXCEPTION_KIND + WORKBOOK_SUFFIX
+SECONDS_PER_DAY = 86_400
 
 XLSX_ZIP = "xlsx_zip"
 XLS_OLE = "xls_ole"
@@ -15,10 +17,10 @@ UNKNOWN_FORMAT = "unknown"
 SIGNATURE_BYTES = 16
 
 
-@column_function
-def is_workbook_name(file_name: Column) -> Column:
-    """Whether the name is that of a workbook, and not of a hidden file or an editor's lock file."""
-    return file_name.endswith(".xlsx") & ~file_name.startswith("~$") & ~file_name.startswith(".")
+def is_extract_name(file_name: str, suffix: str = WORKBOOK_SUFFIX) -> Column:
+    """Whether the name has the suffix, and is not that of a hidden file or a lock file."""
+    name = F.col(file_name)
+    return name.endswith(suffix) & ~name.startswith("~$") & ~name.startswith(".")
 
 
 @column_function
@@ -34,6 +36,12 @@ def file_age(modified_at: str, *tie_breakers: str) -> Column:
     return F.struct(-F.unix_micros(modified_at), *tie_breakers)
 
 
+@column_function
+def utc_day(moment: Column) -> Column:
+    """The date of a moment in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
+
+
 @column_function
 def file_size(file_bytes: Column) -> Column:
     """The length of a file in bytes."""

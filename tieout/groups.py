@@ -1,78 +1,113 @@
 """The groups of sales organisations that are checked and reported together."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.errors import InputError
-from tieout.functions.literals import literal
+from tieout.operators.computed import with_computed
+from tieout.operators.skew import MAX_FILTER_VALUES, Many, balanced_join, fetch_if_small
+from tieout.session import shuffle_partitions
 
-MEMBER_TYPE = "struct<group_name: string, group_pos: int, folder: string>"
-
-
-class Member(NamedTuple):
-    """An organisation's folder and its place in a group; the smallest `group_pos` comes first."""
-
-    group_name: str
-    group_pos: int
-    folder: str
+# An organisation's folder and its place in a group; the smallest `group_pos` comes first.
+MEMBER = pa.schema({"group_name": pa.string(), "group_pos": pa.int32(), "folder": pa.string()})
 
 
 class OrgGroups:
-    """An assignment of folders to groups, in which no folder occurs twice."""
-
-    def __init__(self, members: Iterable[Member]):
-        self.members = sorted(members)
-        self.folders = [member.folder for member in self.members]
-        if len(set(self.folders)) < len(self.folders):
+    """An assignment of folders to groups, in which no folder occurs twice.
+
+    It enters a plan as a table that is joined, so the plan is the same for any number of folders.
+    Within the limits for a broadcast it is held in memory. Beyond them it stays where it is stored,
+    and is joined with salting, since one folder can hold a third of all rows.
+    """
+
+    def __init__(self, members: pa.Table | DataFrame):
+        self._members = members
+        self._is_small = isinstance(members, pa.Table)
+        self._by_session = WeakKeyDictionary()
+        if self._is_small:
+            has_repeats = len(members["folder"].unique()) < members.num_rows
+        else:
+            has_repeats = not members.groupBy("folder").count().where("count > 1").isEmpty()
+        if has_repeats:
             raise InputError("A folder may belong to only one group")
 
     @classmethod
     def of(cls, folders_by_group: Mapping[str, Sequence[str]]) -> "OrgGroups":
-        return cls(
-            Member(name, position, folder)
+        members = [
+            {"group_name": name, "group_pos": position, "folder": folder}
             for name, folders in folders_by_group.items()
             for position, folder in enumerate(folders, start=1)
-        )
+        ]
+        return cls(pa.Table.from_pylist(members, MEMBER))
 
     @classmethod
     def from_table(cls, org_groups: DataFrame) -> "OrgGroups":
-        """The grouping is configuration, a line per organisation, and so is held in memory."""
-        return cls(Member(*row) for row in org_groups.select(*Member._fields).collect())
+        members = org_groups.select(MEMBER.names)
+        small = fetch_if_small(members)
+        return cls(members if small is None else small)
 
-    def folders_by_group(self) -> dict[str, list[str]]:
-        """Each group's folders in order, with the groups sorted by name."""
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row per folder: `group_name`, `group_pos` and `folder`."""
+        if not self._is_small:
+            return self._members
+        if spark not in self._by_session:
+            self._by_session[spark] = spark.createDataFrame(self._members)
+        return self._by_session[spark]
+
+    def folders_by_group(self, spark: SparkSession) -> dict[str, list[str]]:
+        """Each group's folders in order, with the groups sorted by name, for going through them."""
         groups: dict[str, list[str]] = {}
-        for member in self.members:
-            groups.setdefault(member.group_name, []).append(member.folder)
+        for name, _, folder in sorted(self.table(spark).collect()):
+            groups.setdefault(name, []).append(folder)
         return groups
 
     def restrict(self, rows: DataFrame) -> DataFrame:
-        """The rows of the grouped folders. The filter reaches the scan and prunes partitions."""
-        return rows.where(F.col("folder").isin(self.folders))
+        """The rows of the grouped folders. The partitions of other folders are not read.
 
-    def member(self) -> Column:
-        """The `Member` for the row's `folder` as a struct; null for a folder in no group."""
-        members = {member.folder: member._asdict() for member in self.members}
-        return literal(members, f"map<string, {MEMBER_TYPE}>")[F.col("folder")]
+        A few folders are a filter for the scan. More are a join, by which Spark prunes as it runs.
+        """
+        if self._has_few_folders:
+            return rows.where(F.col("folder").isin(self._members["folder"].to_pylist()))
+        return self._join(rows, "left_semi").select(rows.columns)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """The rows of the grouped folders, with their `group_name` and `group_pos`."""
-        member = self.member()
-        return self.restrict(rows).withColumns(
-            {"group_name": member["group_name"], "group_pos": member["group_pos"]}
-        )
+        own = rows.drop("group_name", "group_pos")
+        wanted = self.restrict(own) if self._has_few_folders else own
+        return self._join(wanted, "inner").select(*own.columns, "group_name", "group_pos")
+
+    def annotate(self, rows: DataFrame) -> DataFrame:
+        """All rows with their `group_name`, which is null for a folder in no group."""
+        return self._join(rows, "left").select(*rows.columns, "group_name")
 
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Each row once per folder, with `group_name`, `group_pos` and `folder`."""
-        members = [member._asdict() for member in self.members]
-        return rows.select("*", F.inline(literal(members, f"array<{MEMBER_TYPE}>")))
-
-    def table(self, spark: SparkSession) -> DataFrame:
-        """One row per folder: `group_name`, `group_pos` and `folder`."""
-        return self.repeat(spark.range(1, numPartitions=1)).drop("id")
+        n_slices = 1 if self._is_small else shuffle_partitions(rows.sparkSession)
+        own_slice = F.pmod(F.hash("folder"), F.lit(n_slices))
+        sliced = self._dimension(rows.sparkSession).withColumn("_slice", own_slice)
+        every_slice = F.explode(F.sequence(F.lit(0), F.lit(n_slices - 1)))
+        return rows.withColumn("_slice", every_slice).join(sliced, "_slice").drop("_slice")
+
+    @property
+    def _has_few_folders(self) -> bool:
+        return self._is_small and self._members.num_rows <= MAX_FILTER_VALUES
+
+    def _dimension(self, spark: SparkSession) -> DataFrame:
+        # Spark prunes partitions by a join only if the plan still filters its other side.
+        members = with_computed(self.table(spark), folder=F.col("folder"))
+        members = members.where(F.col("folder") >= "")
+        return F.broadcast(members) if self._is_small else members
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        members = self._dimension(rows.sparkSession)
+        if self._is_small:
+            return rows.join(members, "folder", how)
+        spread = Many(rows, rows.drop("file_bytes").columns)
+        return balanced_join([spread, members], ["folder"], how)
 
 
 # The pairs of organisations in the regular run, for inputs that bring no grouping of their own.

@@ -2,9 +2,10 @@
 
 Besides the exported reports, each delivery's merged exception list is handed over on its own::
 
-    <output>/exception_lists/<commit>/files/xlsx/delivery_id=<id>/Exception <id>.xlsx
-    <output>/exception_lists/<commit>/files/exceptions/delivery_id=<id>/part-*.csv
-    <output>/exception_lists/<commit>/files/notes/delivery_id=<id>/part-*.txt
+    <output>/exception_lists/commit=<commit>/
+        table=xlsx/delivery_id=<id>/Exception <id>.xlsx
+        table=exceptions/delivery_id=<id>/part=000001/*.csv
+        table=notes/delivery_id=<id>/part-*.txt
 """
 
 from collections.abc import Sequence
@@ -30,7 +31,7 @@ from tieout.sinks.workbooks import (
     workbook_exports,
     write_workbooks,
 )
-from tieout.storage.commits import UnitLog
+from tieout.storage.commits import UnitLog, table_path
 from tieout.storage.scratch import materialize, scratch_space
 
 EXPORTS = {"text": export_text, "xlsx": export_workbooks}
@@ -53,13 +54,8 @@ def handed_over_lines(summary: DataFrame, output_dir: str, run_date: date) -> Da
     The `summary` of the current reports tells which sheet is which folder's, as titles may be cut.
     """
     spark = summary.sparkSession
-
-    def from_text(path: str) -> DataFrame:
-        reads = [partial(read_text_lines, spark, path, each, LINE_KEY[:2]) for each in REPORTS]
-        return line_digest(*concurrently(spark, *reads))
-
-    read_sheets = partial(read_sheet_lines, spark, book=["group_name"])
-    lines = materialize(workbook_exports(spark, output_dir, run_date).read(read_sheets))
+    books = workbook_exports(spark, output_dir, run_date).saved()
+    lines = materialize(read_sheet_lines(spark, books, ["group_name"]))
     group = Window.partitionBy("group_name")
     place, n_folders = F.row_number().over(group.orderBy("group_pos")), F.count("*").over(group)
     sections = [
@@ -68,8 +64,9 @@ def handed_over_lines(summary: DataFrame, output_dir: str, run_date: date) -> Da
         .select(*LINE_KEY, *cells_as(report))
         for section, report in enumerate(REPORTS)
     ]
-    texts = text_exports(spark, output_dir, run_date).read(from_text)
-    return _by_form(xlsx=line_digest(*sections), text=texts)
+    exported = text_exports(spark, output_dir, run_date).saved()
+    texts = [read_text_lines(spark, exported, report, LINE_KEY[:2]) for report in REPORTS]
+    return _by_form(xlsx=line_digest(*sections), text=line_digest(*texts))
 
 
 def hand_over_exceptions(files: DataFrame, output_dir: str) -> None:
@@ -86,31 +83,26 @@ def hand_over_exceptions(files: DataFrame, output_dir: str) -> None:
         notes = having_none.withColumn("note", F.lit(NO_EXCEPTIONS_NOTE))
         sheets = [(EXCEPTION_REPORT, lines)]
         with _exception_lists(spark, output_dir).write(files) as path:
-            xlsx_path, text_path = f"{path}/xlsx", f"{path}/{EXCEPTION_REPORT.name}"
             concurrently(
                 spark,
                 decoded.announce_problems,
-                partial(write_workbooks, sheets, having_some, delivery, xlsx_path, "Exception {}"),
-                partial(write_text, lines, EXCEPTION_REPORT, text_path, delivery, ["line_no"]),
-                partial(notes.write.partitionBy(delivery).text, f"{path}/notes"),
+                partial(write_workbooks, sheets, having_some, delivery, path, "Exception {}"),
+                partial(write_text, lines, EXCEPTION_REPORT, path, delivery),
+                partial(notes.write.partitionBy(delivery).text, table_path(path, "notes")),
             )
 
 
 def handed_over_exceptions(spark: SparkSession, output_dir: str) -> DataFrame:
     """The lines in each delivery's current files, by `file_form`. A note is a blank line 0."""
-    delivery = list(BY_DELIVERY)
-
-    def read(path: str) -> DataFrame:
-        sheets = read_sheet_lines(spark, f"{path}/xlsx", delivery)
-        notes = spark.read.csv(f"{path}/notes", "note string, delivery_id bigint")
-        blank = {"line_no": F.lit(0), **dict.fromkeys(EXCEPTION_COLUMNS, F.lit(""))}
-        return _by_form(
-            xlsx=sheets.select(*delivery, "line_no", *cells_as(EXCEPTION_REPORT)),
-            text=read_text_lines(spark, path, EXCEPTION_REPORT, delivery),
-            note=notes.select(delivery).withColumns(blank),
-        )
-
-    lines = _exception_lists(spark, output_dir).read(read)
+    delivery, saved = list(BY_DELIVERY), _exception_lists(spark, output_dir).saved()
+    sheets = read_sheet_lines(spark, saved, delivery)
+    notes = saved.table("notes").scan(spark.read.format("csv"), "note string, delivery_id bigint")
+    blank = {"line_no": F.lit(0), **dict.fromkeys(EXCEPTION_COLUMNS, F.lit(""))}
+    lines = _by_form(
+        xlsx=sheets.select(*delivery, "line_no", *cells_as(EXCEPTION_REPORT)),
+        text=read_text_lines(spark, saved, EXCEPTION_REPORT, delivery),
+        note=notes.select(delivery).withColumns(blank),
+    )
     return lines.select(*delivery, "file_form", "line_no", *EXCEPTION_COLUMNS)
 
 

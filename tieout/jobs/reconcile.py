@@ -1,22 +1,27 @@
 """The run over extract rows: check the requested groups and save a dated report for each."""
 
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.errors import RequestRefused
-from tieout.functions.literals import text_array
-from tieout.groups import OrgGroups
+from tieout.groups import MEMBER, OrgGroups
 from tieout.notices import log
 from tieout.operators.exceptions import merge_exceptions
 from tieout.operators.links import count_links, keyed_links, split_counted
 from tieout.operators.master import conform_files, master_files, survivors
 from tieout.operators.skew import local_if_small
+from tieout.plans.deliveries import FAILED, LOADED, NO_MASTER
 from tieout.plans.modes import Mode, RunRequest
 from tieout.plans.reconciliation import Reconciliation
+from tieout.plans.totals import StageTotals
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.session import concurrently
 from tieout.sinks.reports import GroupReports, ReportSet, save_exceptions
@@ -28,11 +33,32 @@ GROUPS_AT_ONCE = 6
 
 @dataclass
 class RunOutcome:
-    """Which groups were saved, which failed and why, and which folders had no master."""
+    """Which groups were saved, which failed and why, and which folders gave no rows.
 
-    without_master: list[str]
+    `stage_totals` has the rows of all checked folders after each stage.
+    """
+
+    without_master: list[str] = field(default_factory=list)
+    failed_folders: list[str] = field(default_factory=list)
     saved: list[str] = field(default_factory=list)
     failed: dict[str, Exception] = field(default_factory=dict)
+    stage_totals: Counter[str] = field(default_factory=Counter)
+
+    @property
+    def succeeded(self) -> bool:
+        return not (self.failed or self.failed_folders)
+
+    @contextmanager
+    def saving(self, group_name: str) -> Iterator[None]:
+        """Note how the block that saves a group ends. Its failure goes no further."""
+        try:
+            yield
+        except Exception as error:
+            log.exception("Group %s failed", group_name)
+            self.failed[group_name] = error
+        else:
+            log.info("Group %s is saved", group_name)
+            self.saved.append(group_name)
 
     def raise_if_failed(self) -> None:
         if self.failed:
@@ -76,24 +102,23 @@ def reconcile_tables(
         partial(save_exceptions, merged, reports.output_dir),
         partial(plan_groups, tables, request),
     )
-    outcome = RunOutcome(without_master)
+    statuses = dict.fromkeys(without_master, NO_MASTER)
+    statuses |= dict.fromkeys(tables.failed_folders, FAILED)
+    lacking = [folder for folder in without_master if statuses[folder] == NO_MASTER]
+    outcome, counted = RunOutcome(lacking, tables.failed_folders), []
 
     def report_on(folders_by_group: dict[str, list[str]]) -> ReportSet:
-        groups = OrgGroups.of(folders_by_group)
-        accounts, links, figures = _clean_extracts(tables, groups)
-        check = Reconciliation(accounts, links, exceptions, rules=rules)
-        report = partial(_report_on, check, groups, without_master, reports.run_date)
-        return concurrently(spark, report, partial(reports.save_log, **figures))[0]
+        accounts, links, figures = _clean_extracts(tables, OrgGroups.of(folders_by_group))
+        check, totals = Reconciliation(accounts, links, exceptions, rules=rules), StageTotals()
+        folders = _folder_states(spark, folders_by_group, statuses)
+        report = partial(_report_on, check, folders, reports.run_date, totals)
+        result, _ = concurrently(spark, report, partial(reports.save_log, **figures))
+        counted.append(totals.report())
+        return result
 
     def save_group(shared: ReportSet | None, name: str) -> None:
-        try:
+        with outcome.saving(name):
             reports.save(name, (shared or report_on({name: jobs[name]})).of_group(name))
-        except Exception as error:
-            log.exception("Group %s failed", name)
-            outcome.failed[name] = error
-        else:
-            log.info("Group %s is saved", name)
-            outcome.saved.append(name)
 
     with scratch_space(spark):
         try:
@@ -103,25 +128,64 @@ def reconcile_tables(
             shared = None
         saves = [partial(save_group, shared, name) for name in jobs]
         concurrently(spark, *saves, at_most=groups_at_once)
+    for totals in counted:
+        outcome.stage_totals.update(totals)
+    return outcome
+
+
+def reconcile_what_there_is(
+    tables: ExtractTables, reports: GroupReports, request: RunRequest = RunRequest()
+) -> RunOutcome:
+    """Like `reconcile_tables`, but it raises for a failed group and not for a refusal."""
+    try:
+        outcome = reconcile_tables(tables, reports, request)
+    except RequestRefused as refusal:
+        log.warning("%s", refusal)
+        return RunOutcome()
+    outcome.raise_if_failed()
     return outcome
 
 
 def plan_groups(
     tables: ExtractTables, request: RunRequest
 ) -> tuple[dict[str, list[str]], list[str]]:
-    """The folders of each group that will run, and the wanted folders that have no master."""
+    """The folders of each group that will run, and the wanted folders that have no master.
+
+    Groups are committed one by one, so their names have to come to the driver.
+    """
     names_its_folders = request.folders and request.mode in (Mode.SINGLE, Mode.CUSTOM_GROUP)
-    configured = OrgGroups([]) if names_its_folders else tables.groups
-    wanted_rows = request.wanted_groups(configured).restrict(tables.master_rows)
-    inventory = wanted_rows.agg(F.collect_set("folder").alias("present"))
-    decided = request.decide(inventory, configured).first()
-
-    if decided.without_master:
-        log.warning("Folders without a master: %s", ", ".join(decided.without_master))
-    if not decided.jobs:
-        reason = "none of its folders has a master" if decided.without_master else "no such group"
+    configured = OrgGroups.of({}) if names_its_folders else tables.groups
+    wanted = request.wanted_groups(tables.spark, configured)
+    present = wanted.restrict(tables.master_rows).select("folder", F.lit(True).alias("has_master"))
+    inventory = wanted.table(tables.spark).join(present.distinct(), "folder", "left").fillna(False)
+    decided = request.decide(inventory).select(*MEMBER.names, "has_master", "job_name")
+
+    jobs, without_master = {}, []
+    for member in sorted(decided.collect()):
+        if member.job_name is not None:
+            jobs.setdefault(member.job_name, []).append(member.folder)
+        if not member.has_master:
+            without_master.append(member.folder)
+    if without_master:
+        log.warning("Folders without a master: %s", ", ".join(without_master))
+    if not jobs:
+        reason = "none of its folders has a master" if without_master else "no such group"
         raise RequestRefused(f"Nothing to check for '{request}': {reason}")
-    return dict(decided.jobs), decided.without_master
+    return jobs, without_master
+
+
+def _folder_states(
+    spark: SparkSession, folders_by_group: dict[str, list[str]], statuses: dict[str, str]
+) -> DataFrame:
+    """The folders to report on. Those that `statuses` does not name have loaded."""
+    rows = []
+    for name, folders in folders_by_group.items():
+        states = [statuses.get(folder, LOADED) for folder in folders]
+        group = {"group_name": name, "group_is_partial": FAILED in states}
+        for position, (folder, state) in enumerate(zip(folders, states), start=1):
+            rows.append(group | {"group_pos": position, "folder": folder, "load_status": state})
+    schema = pa.schema([*MEMBER, ("load_status", pa.string()), ("group_is_partial", pa.bool_())])
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
 def _clean_extracts(
@@ -144,20 +208,14 @@ def _clean_extracts(
 
 
 def _report_on(
-    check: Reconciliation, groups: OrgGroups, without_master: list[str], run_date: date
+    check: Reconciliation, folders: DataFrame, run_date: date, totals: StageTotals
 ) -> ReportSet:
-    """The reports of all groups, each with the whole exception list and a summary of its folders.
+    """The reports of all groups, with the whole exception list and a summary of their folders.
 
     They are stored group by group, so that saving one group skips the pages of the others.
     """
-    spark = check.accounts.sparkSession
-    names = F.explode(text_array(groups.folders_by_group())).alias("group_name")
-    load_status = F.when(F.col("folder").isin(without_master), "no_master").otherwise("ok")
-    folders = groups.table(spark).withColumns(
-        {"load_status": load_status, "group_is_partial": F.lit(False)}
-    )
-    lines = check.reports(partial(materialize, cluster_by=["group_name"]))
-    reports = ReportSet.of(*lines, check.exceptions.select(names, "*"), folders, run_date)
+    lines = check.reports(partial(materialize, cluster_by=["group_name"]), totals)
+    reports = ReportSet.of(*lines, check.exceptions, folders, run_date)
     return reports._replace(summary=_computed(reports.summary))
 
 

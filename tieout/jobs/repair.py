@@ -18,19 +18,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.files import file_format, is_workbook_name
+from tieout.functions.files import file_format, is_extract_name
 from tieout.groups import OrgGroups
 from tieout.jobs.workbooks import CheckedDeliveries, WorkbookRun
 from tieout.operators.manifest import FILE_COLUMNS, FOLDER_KEY, files_to_read
 from tieout.plans.deliveries import FAILED
 from tieout.session import concurrently, ship_with_tasks
-from tieout.sinks import xlsx as xlsx_writer
-from tieout.sources import salvage, xlsx
-from tieout.sources.workbooks import spread_files
+from tieout.sinks import xlsx
+from tieout.sources.directory import spread_files, with_content
+from tieout.sources.salvage import WHOLE, Salvage
+from tieout.sources.workbooks import ROWS_PER_BATCH, decode_files, is_readable
 from tieout.storage.commits import ADDED, CommitLog
-from tieout.storage.scratch import write_table
+from tieout.storage.scratch import materialize, scratch_space, write_table
 
-ship_with_tasks(xlsx_writer)
+ship_with_tasks(xlsx)
 
 
 class Repair(NamedTuple):
@@ -43,20 +44,12 @@ class Repair(NamedTuple):
 
 def repair_files(files: DataFrame, output_dir: str) -> Repair:
     """Save a copy of `files` in which all that can be recovered whole are proper workbooks."""
-    attempt = _attempt(F.when(is_workbook_name("file_name"), F.col("file_bytes")))
-    copy = spread_files(files).withColumn("attempt", attempt)
-    copy = copy.select(
-        *FILE_COLUMNS,
-        "modified_at",
-        F.coalesce("attempt.workbook", "file_bytes").alias("file_bytes"),
-        file_format("file_bytes").alias("original_format"),
-        "attempt.recovery",
-    )
-    with CommitLog(files.sparkSession, f"{output_dir}/repairs").write(ADDED) as path:
-        saved = write_table(copy, f"{path}/workbooks.parquet")
+    spark = files.sparkSession
+    with scratch_space(spark), CommitLog(spark, f"{output_dir}/repairs").write(ADDED) as path:
+        saved = write_table(_repaired(files), f"{path}/workbooks.parquet")
         listed = saved.select(*FILE_COLUMNS, "original_format", "recovery")
         lists = concurrently(
-            files.sparkSession,
+            spark,
             partial(write_table, listed.where(_is_rewritten()), f"{path}/rewritten"),
             partial(write_table, listed.where(~_is_rewritten()), f"{path}/to_export_again"),
         )
@@ -64,11 +57,7 @@ def repair_files(files: DataFrame, output_dir: str) -> Repair:
 
 
 def repair_and_check(
-    files: DataFrame,
-    groups: OrgGroups,
-    output_dir: str,
-    run_date: date,
-    changed: DataFrame | None = None,
+    files: DataFrame, groups: OrgGroups, output_dir: str, run_date: date
 ) -> tuple[DataFrame, CheckedDeliveries]:
     """Repair, run the copy, and tell for each delivery and folder what that has changed.
 
@@ -76,7 +65,7 @@ def repair_and_check(
     So the originals need not be decoded a second time.
     """
     copy = repair_files(files, output_dir).files
-    checked = WorkbookRun(copy, groups, run_date, changed=changed).save(output_dir)
+    checked = WorkbookRun(copy, groups, run_date).save(output_dir)
     counts = {"repaired_files": _is_rewritten(), "unreadable_files": ~_is_rewritten()}
     per_folder = (
         files_to_read(copy, groups)
@@ -103,26 +92,35 @@ def repair_and_check(
 
 def _is_rewritten() -> Column:
     """True or false for a file that was unreadable, and null for any other."""
-    return F.col("recovery") == salvage.Recovery.WHOLE.value
-
+    return F.col("recovery") == WHOLE
+
+
+def _repaired(files: DataFrame) -> DataFrame:
+    """All files with their `recovery`, and with new bytes where that is whole."""
+    originals = materialize(with_content(spread_files(files)))
+    named = originals.where(is_extract_name("file_name")).select("file_id", "file_bytes")
+    unreadable = decode_files(named, with_data=F.lit(False)).where(~is_readable())
+    salvage = Salvage.of(named.join(materialize(unreadable), "file_id", "left_semi"))
+    whole = salvage.rows.join(salvage.outcomes.where(_is_rewritten()), "file_id", "left_semi")
+    attempts = salvage.outcomes.join(_as_workbooks(whole), "file_id", "left")
+    return originals.join(attempts, "file_id", "left").select(
+        *FILE_COLUMNS,
+        "modified_at",
+        F.coalesce("workbook", "file_bytes").alias("file_bytes"),
+        "changed",
+        file_format("file_bytes").alias("original_format"),
+        "recovery",
+    )
 
-def _attempt(content: Column) -> Column:
-    """For an unreadable file, its `recovery` and, if that is whole, the new `workbook`."""
 
-    def rewrite(stored: bytes | None) -> tuple[str | None, bytes | None]:
-        if stored is None:
-            return None, None
-        with xlsx.noting_damage():
-            xlsx.first_sheet(stored)
-            return None, None
-        saved = salvage.salvage_file(stored)
-        if saved.recovery != salvage.Recovery.WHOLE:
-            return saved.recovery.value, None
-        return saved.recovery.value, xlsx_writer.plain_workbook(saved.rows)
+def _as_workbooks(rows: DataFrame) -> DataFrame:
+    """Each file's rows as a `workbook`, which the format limits to about a million."""
 
-    @F.arrow_udf("recovery string, workbook binary")
-    def repair(contents: pa.Array) -> pa.Array:
-        attempts = [rewrite(stored.as_py()) for stored in contents]
-        return pa.array(attempts, pa.struct({"recovery": pa.string(), "workbook": pa.binary()}))
+    def write(sheet: pa.Table) -> pa.Table:
+        batches = sheet.select(["row_ord", "cells"]).sort_by("row_ord").to_batches(ROWS_PER_BATCH)
+        numbered = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        workbook = xlsx.plain_workbook(numbered)
+        return pa.table({"file_id": sheet["file_id"][:1], "workbook": [workbook]})
 
-    return repair(content)
+    schema = f"file_id {dict(rows.dtypes)['file_id']}, workbook binary"
+    return spread_files(rows).groupBy("file_id").applyInArrow(write, schema)

@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.files import is_workbook_name
+from tieout.functions.files import is_extract_name
 from tieout.notices import announce
 from tieout.operators.manifest import FILE_COLUMNS
-from tieout.sources.workbooks import decode_files, is_leading_record, is_readable, spread_files
+from tieout.sources.directory import spread_files, with_content
+from tieout.sources.salvage import salvaged_records
+from tieout.sources.workbooks import decode_files, is_leading_record, is_readable, only_readable
 from tieout.storage.scratch import materialize
 
 
 def scan_workbooks(files: DataFrame) -> DataFrame:
     """The non-empty rows of each workbook's first sheet; one empty row 0 for an unreadable file."""
     decoded = materialize(decode_files(_workbooks(files)))
-    unreadable = decoded.where(~is_readable()).select(*FILE_COLUMNS, "file_format", "error")
-    announce(unreadable, "Unreadable workbooks")
-    return decoded.where(~is_readable() | (F.size("cells") > 0)).select(
-        "file_id", "row_ord", "cells", is_readable().alias("readable")
-    )
+    unreadable = decoded.where(~is_readable())
+    announce(unreadable.select(*FILE_COLUMNS, "file_format", "error"), "Unreadable workbooks")
+    rows = only_readable(decoded).where(F.size("cells") > 0).unionByName(unreadable)
+    return rows.select("file_id", "row_ord", "cells", is_readable().alias("readable"))
 
 
 def recover_workbooks(files: DataFrame) -> DataFrame:
@@ -27,8 +28,8 @@ def recover_workbooks(files: DataFrame) -> DataFrame:
     where rows may be missing, cells are lost and show as U+FFFD, or it may be another sheet;
     `error` says which. A file that yields nothing has `none`, on a single empty row 0.
     """
-    decoded = decode_files(_workbooks(files), salvage_damaged=True, with_data=F.lit(False))
-    damaged = materialize(decoded.where(~is_readable()))
+    decoded = decode_files(_workbooks(files), with_data=F.lit(False))
+    damaged = salvaged_records(files, materialize(decoded.where(~is_readable())))
     described = [*FILE_COLUMNS, "file_format", "recovery", "error"]
     outcomes = damaged.where(is_leading_record()).select(*described, "data_rows")
     announce(outcomes, "Damaged workbooks, with the data rows salvaged from each")
@@ -36,5 +37,5 @@ def recover_workbooks(files: DataFrame) -> DataFrame:
 
 
 def _workbooks(files: DataFrame) -> DataFrame:
-    named = files.where(is_workbook_name("file_name"))
-    return spread_files(named.select(*FILE_COLUMNS, "file_bytes"))
+    named = files.where(is_extract_name("file_name"))
+    return with_content(spread_files(named)).select(*FILE_COLUMNS, "file_bytes")

@@ -12,7 +12,7 @@ from tieout.operators.links import LINK_COLUMNS, has_both_keys, keyed_links, poo
 from tieout.operators.master import FILE_KEY, master_files
 from tieout.operators.skew import Many, join_summary
 from tieout.rules import MASTER_VALUES
-from tieout.storage.commits import ADDED, CommitLog, UnitLog
+from tieout.storage.commits import ADDED, CommitLog, UnitLog, table_path
 from tieout.storage.scratch import materialize, scratch_space, write_table
 
 
@@ -73,16 +73,13 @@ class MasterStore:
             F.col("last_file_name") != F.col("file_name")
         )
         with self._log.write(folders) as path:
-            current_files = write_table(current_files, f"{path}/current_files")
+            current_files = write_table(current_files, table_path(path, "current_files"))
             customers = join_summary(Many(merged, ["customer"]), current_files, ["folder"])
             marked = customers.withColumn("is_deleted", is_deleted).drop("file_name", "modified_at")
-            write_table(marked.sortWithinPartitions("folder"), f"{path}/customers")
+            write_table(marked.sortWithinPartitions("folder"), table_path(path, "customers"))
 
     def _stored(self, schema: str, table: str) -> DataFrame:
-        reader = self._spark.read.schema(schema)
-        if self._log.is_empty():
-            return reader.parquet()
-        return self._log.read(lambda path: reader.parquet(f"{path}/{table}"))
+        return self._log.saved().table(table).scan(self._spark.read.format("parquet"), schema)
 
 
 class ExceptionStore:
@@ -156,8 +153,8 @@ class LinkStore:
                 .join(known, link, "left_anti")
                 .select(*LINK_COLUMNS, "source.*")
             )
-            added = write_table(new_links, f"{path}/links")
-            write_table(self._record(tallies, added), f"{path}/files")
+            added = write_table(new_links, table_path(path, "links"))
+            write_table(self._record(tallies, added), table_path(path, "files"))
 
     def _record(self, tallies: DataFrame, added: DataFrame) -> DataFrame:
         per_file = tallies.groupBy(*self.FILE).agg(

@@ -4,7 +4,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -13,17 +14,23 @@ from pyspark.sql import functions as F
 from tieout.groups import OrgGroups
 from tieout.jobs.staging import Staging
 from tieout.notices import announce, notices_beside
-from tieout.operators.manifest import FOLDER_KEY, inventory
+from tieout.operators.manifest import FOLDER_KEY, inventory, master_folders
 from tieout.operators.master import survivors
 from tieout.operators.skew import Many, balanced_join
 from tieout.plans.deliveries import BY_DELIVERY, FAILED, SALVAGED, Deliveries
 from tieout.plans.events import run_events
 from tieout.plans.modes import RunRequest, job_folders
 from tieout.plans.reconciliation import Reconciliation
+from tieout.plans.totals import StageTotals
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.session import concurrently
 from tieout.sinks.reports import DeliveryReports, ReportSet, summarize
-from tieout.storage.scratch import materialize, new_output_folder, scratch_space
+from tieout.storage.scratch import (
+    materialize,
+    materialize_together,
+    new_output_folder,
+    scratch_space,
+)
 
 
 class CheckedDeliveries(NamedTuple):
@@ -34,6 +41,7 @@ class CheckedDeliveries(NamedTuple):
     events: DataFrame
     failed_folders: int
     refused_deliveries: int
+    stage_totals: dict[str, int]
 
     @property
     def succeeded(self) -> bool:
@@ -50,11 +58,12 @@ class Staged(NamedTuple):
 
 @dataclass(frozen=True)
 class WorkbookRun:
-    """The check of all deliveries in a table of `files`.
+    """The check of all deliveries in `files`: a table of them, or the listing of a directory.
 
-    A folder with an unreadable or `changed` file gives no lines and no partners. The rest of its
-    group is still reported, and the summary marks the group as partial. With `salvage`, a damaged
-    file contributes the rows that can be got out of it, and its group is partial as well.
+    A folder with a file that is unreadable, or changes while it is read, gives no lines and no
+    partners. The rest of its group is still reported, and the summary marks the group as partial.
+    With `salvage`, a damaged file contributes the rows that can be got out of it, and its group is
+    partial as well.
     """
 
     files: DataFrame
@@ -62,7 +71,6 @@ class WorkbookRun:
     run_date: date
     request: RunRequest = RunRequest()
     rules: Rules = DEFAULT_RULES
-    changed: DataFrame | None = None
     salvage: bool = False
 
     def save(self, output_dir: str) -> CheckedDeliveries:
@@ -78,11 +86,12 @@ class WorkbookRun:
         """Work out the reports without saving them. A `store` gets the exception lists at once."""
         with self.staged(store and store.output_dir) as (check, folders, deliveries):
             failed = folders.where(F.col("load_status") == FAILED).select(*FOLDER_KEY, "group_name")
-            refused = self._decided.where(F.size("jobs") == 0).drop("present", "jobs")
-            exceptions = check.exceptions
+            runs = self.files.select(*BY_DELIVERY).distinct()
+            refused = runs.join(folders, list(BY_DELIVERY), "left_anti")
+            exceptions, totals = check.exceptions, StageTotals()
             lines, _, *outcome = concurrently(
                 self.files.sparkSession,
-                check.reports,
+                partial(check.reports, totals=totals),
                 deliveries.decoded.announce_problems,
                 lambda: store.save_exceptions(exceptions, self.files) if store else exceptions,
                 lambda: materialize(run_events(deliveries, folders)),
@@ -91,7 +100,7 @@ class WorkbookRun:
             )
         listed = _per_group(exceptions, folders)
         reports = ReportSet.of(*lines, listed, folders, self.run_date, BY_DELIVERY)
-        return CheckedDeliveries(reports, *outcome)
+        return CheckedDeliveries(reports, *outcome, totals.report())
 
     def summary(self) -> DataFrame:
         """The summary that the reports would have, counted without forming their lines."""
@@ -107,12 +116,12 @@ class WorkbookRun:
         The staging tables lie under `output_dir`, if there is one, until the block ends.
         """
         spark = self.files.sparkSession
-        wanted = self.request.wanted_groups(self.groups)
-        deliveries = Deliveries.load(self.files, wanted, changed=self.changed, salvage=self.salvage)
+        wanted = self.request.wanted_groups(spark, self.groups)
+        deliveries = Deliveries.load(self.files, wanted, salvage=self.salvage)
         exceptions, folders = concurrently(
             spark,
             lambda: materialize(deliveries.decoded.exceptions()),
-            lambda: materialize(_planned_folders(self._decided, deliveries.status)),
+            lambda: materialize(_planned_folders(self.request, deliveries.status)),
         )
         with Staging(spark, output_dir or new_output_folder(spark, "extracts")) as staging:
 
@@ -127,39 +136,39 @@ class WorkbookRun:
             check = Reconciliation(*extracts, exceptions, BY_DELIVERY, self.rules)
             yield Staged(check, folders, deliveries)
 
-    @cached_property
-    def _decided(self) -> DataFrame:
-        wanted = self.request.wanted_groups(self.groups)
-        return self.request.decide(inventory(self.files, wanted), self.groups)
-
 
 def plan_requests(files: DataFrame, groups: OrgGroups, requests: Sequence[RunRequest]) -> DataFrame:
     """A dry run: the jobs that each request, numbered from 1, would give for each delivery."""
-    present = materialize(inventory(files, groups))
-    decisions = [
-        request.decide(present, groups).withColumn("request_no", F.lit(number))
-        for number, request in enumerate(requests, start=1)
-    ]
-    decided = reduce(DataFrame.unionByName, decisions)
-    refused = F.size("jobs") == 0
-    hindered = decided.where(refused | (F.size("without_master") > 0))
-    announce(
-        hindered.select(*BY_DELIVERY, "request_no", refused.alias("refused"), "without_master"),
-        "Requests that are refused or lack a master",
+    spark = files.sparkSession
+    deliveries, present = materialize_together(
+        files.select(*BY_DELIVERY).distinct(), master_folders(files, groups)
+    )
+
+    def decide(number: int, request: RunRequest) -> DataFrame:
+        wanted = inventory(deliveries, request.wanted_groups(spark, groups), present)
+        return request.decide(wanted, BY_DELIVERY).withColumn("request_no", F.lit(number))
+
+    decided = materialize(reduce(DataFrame.unionByName, starmap(decide, enumerate(requests, 1))))
+    key, numbers = [*BY_DELIVERY, "request_no"], F.sequence(F.lit(1), F.lit(len(requests)))
+    lacking = F.sort_array(F.collect_list(F.when(~F.col("has_master"), F.col("folder"))))
+    hindered = (
+        deliveries.withColumn("request_no", F.explode(numbers))
+        .join(decided, key, "left")
+        .groupBy(key)
+        .agg((F.count("job_name") == 0).alias("refused"), lacking.alias("without_master"))
+        .where(F.col("refused") | (F.size("without_master") > 0))
     )
-    return job_folders(decided)
+    announce(hindered, "Requests that are refused or lack a master")
+    return decided.where(F.isnotnull("job_name")).select(*key, "job_name", "folder", "job_pos")
 
 
-def _planned_folders(decided: DataFrame, status: DataFrame) -> DataFrame:
+def _planned_folders(request: RunRequest, status: DataFrame) -> DataFrame:
     """Each delivery's folders to report on, with their group and how their load went."""
-    planned = job_folders(decided).withColumnsRenamed(
-        {"job_name": "group_name", "job_pos": "group_pos"}
-    )
+    known = status.withColumn("has_master", F.isnotnull("master_file_id"))
+    planned = job_folders(request.decide(known, BY_DELIVERY)).drop("master_file_id", "bad_files")
     same_group = Window.partitionBy(*BY_DELIVERY, "group_name")
     lacks_rows = F.col("load_status").isin(FAILED, SALVAGED)
-    return planned.join(status.select(*FOLDER_KEY, "load_status"), FOLDER_KEY).withColumn(
-        "group_is_partial", F.bool_or(lacks_rows).over(same_group)
-    )
+    return planned.withColumn("group_is_partial", F.bool_or(lacks_rows).over(same_group))
 
 
 def _grouped(rows: DataFrame, folders: DataFrame) -> DataFrame:

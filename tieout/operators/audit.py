@@ -14,6 +14,7 @@ from tieout.functions.literals import text_array
 from tieout.groups import OrgGroups
 from tieout.operators.manifest import FOLDER_KEY, extract_files
 from tieout.rules import EXTRACT_KINDS
+from tieout.sources.directory import with_content
 from tieout.sources.workbooks import zip_entry_names
 
 AUDIT_OK = "ok"
@@ -39,7 +40,7 @@ def with_audit_result(files: DataFrame) -> DataFrame:
 
 def audit_extracts(files: DataFrame, groups: OrgGroups) -> DataFrame:
     """The audit of every extract file and kind, older masters included."""
-    return with_audit_result(extract_files(files, groups)).select(
+    return with_audit_result(with_content(extract_files(files, groups))).select(
         "file_id",
         F.explode("kinds").alias("kind"),
         *FOLDER_KEY,
@@ -51,12 +52,12 @@ def audit_extracts(files: DataFrame, groups: OrgGroups) -> DataFrame:
 
 def summarize_audit(files: DataFrame, audited: DataFrame, groups: OrgGroups) -> DataFrame:
     """Per delivery, organisation and kind: the files, the bad ones, and an `audit_state`."""
-    places = files.select("delivery_id", F.col("folder").alias("place")).distinct()
-    is_inside = F.concat("place", F.lit("/")).startswith(F.concat("folder", F.lit("/")))
+    names = F.split("folder", "/")
+    ancestors = F.transform(names, lambda _, at: F.array_join(F.slice(names, 1, at + 1), "/"))
+    places = files.select("delivery_id", F.explode(ancestors).alias("folder")).distinct()
     expected = (
-        groups.repeat(places)
-        .groupBy(FOLDER_KEY)
-        .agg(F.count_if(is_inside).alias("places"))
+        groups.repeat(files.select("delivery_id").distinct())
+        .join(places.withColumn("is_there", F.lit(True)), FOLDER_KEY, "left")
         .withColumn("kind", F.explode(text_array(EXTRACT_KINDS)))
     )
     counts = audited.groupBy(*FOLDER_KEY, "kind").agg(
@@ -64,7 +65,7 @@ def summarize_audit(files: DataFrame, audited: DataFrame, groups: OrgGroups) ->
         F.count_if(F.col("audit_result") != AUDIT_OK).alias("bad_files"),
     )
     state = (
-        F.when(F.col("places") == 0, "no_folder")
+        F.when(F.col("is_there").isNull(), "no_folder")
         .when(F.col("file_count") == 0, "not_found")
         .when(F.col("bad_files") > 0, "bad")
         .otherwise(AUDIT_OK)

@@ -1,45 +1,44 @@
 """What lies in the input directories, and which of it a run reads.
 
 `files` has one row per file: `file_id`, `delivery_id`, `folder`, `file_name`, `modified_at` and
-`file_bytes`. A delivery is one input directory and the input of one run. The bytes are read only
-where a size is asked for.
+either its bytes or, in the listing of a directory, its size. A delivery is one input directory and
+the input of one run. Names and times decide everything here, so no listed file is opened.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.files import (
-    EXCEPTION_FILE_NAME,
-    extract_kinds,
-    file_age,
-    file_size,
-    is_workbook_name,
-)
+from tieout.functions.files import WORKBOOK_SUFFIX, extract_kinds, file_age, is_extract_name
 from tieout.functions.literals import text_array
 from tieout.groups import OrgGroups
 from tieout.operators.numbering import number_rows
 from tieout.operators.skew import Many, balanced_join
 from tieout.rules import EXCEPTION_KIND, MASTER_KIND
+from tieout.sources.directory import with_size
 
 FOLDER_KEY = ["delivery_id", "folder"]
 FILE_COLUMNS = ("file_id", *FOLDER_KEY, "file_name")
 
+# What a run does with a file: it reads those with the first three decisions, and no others.
+READ_DECISIONS = ("exceptions", "master", "links")
+SUPERSEDED, IGNORED = "superseded", "ignored"
 
-def extract_files(files: DataFrame, groups: OrgGroups) -> DataFrame:
-    """The master and link workbooks directly in the organisations' folders, with their `kinds`."""
-    workbooks = groups.restrict(files).where(is_workbook_name("file_name"))
-    return workbooks.withColumn("kinds", extract_kinds("file_name")).where(F.size("kinds") > 0)
 
+def extract_files(files: DataFrame, groups: OrgGroups, suffix: str = WORKBOOK_SUFFIX) -> DataFrame:
+    """The master and link files directly in the organisations' folders, with their `kinds`."""
+    named = groups.restrict(files).where(is_extract_name("file_name", suffix))
+    return named.withColumn("kinds", extract_kinds("file_name")).where(F.size("kinds") > 0)
 
-def exception_files(files: DataFrame) -> DataFrame:
-    """The exception workbooks at any depth, with their `kinds`."""
-    named = files.where(F.col("file_name") == EXCEPTION_FILE_NAME)
+
+def exception_files(files: DataFrame, suffix: str = WORKBOOK_SUFFIX) -> DataFrame:
+    """The exception files at any depth, with their `kinds`."""
+    named = files.where(F.col("file_name") == EXCEPTION_KIND + suffix)
     return named.withColumn("kinds", text_array([EXCEPTION_KIND]))
 
 
-def files_to_read(files: DataFrame, groups: OrgGroups) -> DataFrame:
+def files_to_read(files: DataFrame, groups: OrgGroups, suffix: str = WORKBOOK_SUFFIX) -> DataFrame:
     """The `extract_files` that a run reads: each folder's newest master and all its link files."""
-    extracts = extract_files(files, groups)
+    extracts = extract_files(files, groups, suffix)
     age = file_age("modified_at", "file_name", "file_id")
     newest_masters = (
         extracts.where(F.array_contains("kinds", MASTER_KIND))
@@ -58,15 +57,31 @@ def files_to_read(files: DataFrame, groups: OrgGroups) -> DataFrame:
     )
 
 
+def file_decisions(files: DataFrame, groups: OrgGroups) -> DataFrame:
+    """Every file with its `decision`: why a run reads it, or why it does not."""
+    as_exceptions, as_master, as_links = READ_DECISIONS
+    read = files_to_read(files, groups).unionByName(exception_files(files))
+    listed = extract_files(files, groups).select("file_id", F.lit(True).alias("is_extract"))
+    decision = (
+        F.when(F.array_contains("kinds", EXCEPTION_KIND), as_exceptions)
+        .when(F.array_contains("kinds", MASTER_KIND), as_master)
+        .when(F.col("kinds").isNotNull(), as_links)
+        .when(F.col("is_extract"), SUPERSEDED)
+        .otherwise(IGNORED)
+    )
+    roles = listed.join(read.select("file_id", "kinds"), "file_id", "full")
+    return files.join(roles, "file_id", "left").select(*files.columns, decision.alias("decision"))
+
+
 def manifest(files: DataFrame, groups: OrgGroups) -> DataFrame:
     """One row per extract file and kind, with its `recency` and whether it is `to_read`."""
-    listed = extract_files(files, groups).select(
+    listed = with_size(extract_files(files, groups)).select(
         "file_id",
         F.explode("kinds").alias("kind"),
         *FOLDER_KEY,
         "file_name",
         "modified_at",
-        file_size("file_bytes").alias("size_bytes"),
+        "size_bytes",
     )
     newest_first = [F.desc("modified_at"), "file_name", "file_id"]
     recency = F.col("recency")
@@ -75,20 +90,22 @@ def manifest(files: DataFrame, groups: OrgGroups) -> DataFrame:
     )
 
 
-def inventory(files: DataFrame, groups: OrgGroups) -> DataFrame:
-    """One row per delivery, with those of the grouped folders that hold a master as `present`."""
-    is_master = (
-        F.col("folder").isin(groups.folders)
-        & is_workbook_name("file_name")
-        & F.col("file_name").contains(MASTER_KIND)
-    )
-    present = F.collect_set(F.when(is_master, F.col("folder")))
-    return files.groupBy("delivery_id").agg(present.alias("present"))
+def master_folders(files: DataFrame, groups: OrgGroups) -> DataFrame:
+    """Each delivery's grouped folders that hold a master, readable or not."""
+    masters = extract_files(files, groups).where(F.array_contains("kinds", MASTER_KIND))
+    return masters.select(FOLDER_KEY).distinct()
+
+
+def inventory(files: DataFrame, groups: OrgGroups, present: DataFrame) -> DataFrame:
+    """One row per delivery and grouped folder, which `has_master` if it is among `present`."""
+    expected = groups.repeat(files.select("delivery_id").distinct())
+    marked = present.withColumn("has_master", F.lit(True))
+    return expected.join(marked, FOLDER_KEY, "left").fillna(False, ["has_master"])
 
 
 def readiness(files: DataFrame, groups: OrgGroups) -> DataFrame:
     """Per delivery and group, whether all, some or none of its folders have a master."""
-    is_present = F.array_contains("present", F.col("folder"))
+    is_present = F.col("has_master")
     member = F.struct("group_pos", "folder")
     present = F.array_sort(F.collect_list(F.when(is_present, member)))["folder"]
     missing = F.array_sort(F.collect_list(F.when(~is_present, member)))["folder"]
@@ -98,7 +115,7 @@ def readiness(files: DataFrame, groups: OrgGroups) -> DataFrame:
         .otherwise("partial")
     )
     return (
-        groups.repeat(inventory(files, groups))
+        inventory(files, groups, master_folders(files, groups))
         .groupBy("delivery_id", "group_name")
         .agg(
             state.alias("readiness"),
@@ -114,9 +131,9 @@ def changed_files(files: DataFrame, looks: DataFrame) -> DataFrame:
     `looks` has `file_id`, `seen_at`, `size_bytes` and `modified_at`; the last two are null if the
     file was gone. A file that changed back still counts, since it may have been read in between.
     """
-    as_read = files.select(
+    as_read = with_size(files).select(
         *FILE_COLUMNS,
-        file_size("file_bytes").alias("read_size"),
+        F.col("size_bytes").alias("read_size"),
         F.col("modified_at").alias("read_time"),
     )
     other_size = F.col("size_bytes") != F.col("read_size")

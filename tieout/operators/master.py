@@ -9,6 +9,7 @@ from tieout.functions.blocks import has_bill_to_code
 from tieout.functions.identifiers import customer_key
 from tieout.functions.text import cell_text, has_russian_letter, stripped
 from tieout.operators.computed import with_computed
+from tieout.operators.numbering import number_rows
 from tieout.operators.skew import Many, join_summary, on_all_cores
 from tieout.rules import MASTER_COLUMNS, MASTER_VALUES
 
@@ -101,6 +102,13 @@ def current_master(master_rows: DataFrame) -> DataFrame:
     return conform_files(master_rows, master_files(master_rows).where(F.col("recency") == 1))
 
 
+def first_rows(master_rows: DataFrame) -> DataFrame:
+    """Per folder and customer, the place of its first row in the current master as `source_row`."""
+    rows = current_master(master_rows).select("folder", "row_ord", "customer")
+    placed = number_rows(rows, ["folder"], ["row_ord"], "place")
+    return placed.groupBy("folder", "customer").agg(F.min("place").alias("source_row"))
+
+
 def only_numbered(master: DataFrame) -> DataFrame:
     """The conformed rows or surviving records that have a customer number."""
     return with_computed(master, customer=F.col("customer")).where(F.col("customer") != "")

@@ -166,10 +166,11 @@ def rows_per_folder(rows: DataFrame, name: str, by: Sequence[str] = ()) -> DataF
     return rows.groupBy("folder", *by).agg(F.count("*").alias(name))
 
 
-def with_sheet_labels(folders: DataFrame, run_date: date) -> DataFrame:
+def with_sheet_labels(folders: DataFrame, run_date: date | Column) -> DataFrame:
     """Add the `report_date` and the labels of each folder's two sheets."""
     labels = {f"{report.name}_sheet": report.sheet_label() for report in REPORTS}
-    return folders.withColumns({"report_date": F.lit(report_date(run_date)), **labels})
+    shown_date = F.date_format(F.lit(run_date), "dd.MM.yyyy")
+    return folders.withColumns({"report_date": shown_date, **labels})
 
 
 def report_date(run_date: date) -> str:
@@ -177,8 +178,10 @@ def report_date(run_date: date) -> str:
     return f"{run_date:%d.%m.%Y}"
 
 
-def line_digest(mismatch: DataFrame, bill_to: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Both reports in one narrow table: who, with which partner, and the outcome."""
+def line_digest(
+    mismatch: DataFrame, bill_to: DataFrame, by: Sequence[str] = (), more: Sequence[str] = ()
+) -> DataFrame:
+    """Both reports in one narrow table: who, with which partner, the outcome, and any `more`."""
 
     def digest(lines: DataFrame, report: Report, partner: str, outcome: str) -> DataFrame:
         return lines.select(
@@ -190,6 +193,7 @@ def line_digest(mismatch: DataFrame, bill_to: DataFrame, by: Sequence[str] = ())
             "customer",
             F.col(partner).alias("partner"),
             F.col(outcome).alias("outcome"),
+            *more,
         )
 
     return digest(mismatch, MISMATCH_REPORT, "bp", "verdict_label").unionByName(

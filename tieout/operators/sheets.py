@@ -15,7 +15,7 @@ from tieout.operators.computed import with_computed
 from tieout.operators.exceptions import keyed_exceptions, names_a_customer
 from tieout.operators.layouts import SHEET_OK
 from tieout.operators.links import has_both_keys
-from tieout.operators.master import conformed_columns, vote_on_block_order
+from tieout.operators.master import RAW_COLUMNS, conformed_columns, vote_on_block_order
 from tieout.operators.skew import Many, balanced_join
 from tieout.rules import EXCEPTION_KIND, MASTER_COLUMNS, MASTER_KIND, ROLES
 
@@ -52,6 +52,26 @@ def exception_sheet_rows(
     return keyed_exceptions(_pick_cells(rows, sheets, _mapped(EXCEPTION_ALIASES), keep))
 
 
+def raw_master_rows(rows: DataFrame, layouts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The untouched cells of the usable master sheets, under the column names of `master_rows`."""
+    fields = _mapped(MASTER_ALIASES) | _blocks()
+    columns = {RAW_COLUMNS[field]: number for field, number in fields.items()}
+    return _pick_cells(rows, _usable(layouts, MASTER_KIND), columns, keep)
+
+
+def raw_link_rows(rows: DataFrame, layouts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The untouched cells of the usable link sheets, under the column names of `partner_links`."""
+    sheets = _usable(layouts, *ROLES).withColumnRenamed("kind", "link_role")
+    cells = _pick_cells(rows, sheets, _mapped(LINK_ALIASES), [*keep, "link_role"])
+    return cells.withColumnsRenamed({"customer": "kunnr", "partner": "ktonr"})
+
+
+def raw_exception_rows(rows: DataFrame, layouts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The untouched cells of the usable exception sheets, named as in `exception_rows`."""
+    cells = _pick_cells(rows, _usable(layouts, EXCEPTION_KIND), _mapped(EXCEPTION_ALIASES), keep)
+    return cells.withColumnRenamed("customer", "kunnr")
+
+
 def with_row_accounts(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """Add to each layout the `rows_read` from its sheet, and how many are kept and dropped."""
     valid_links = link_sheet_rows(rows, layouts).where(has_both_keys())

@@ -21,11 +21,14 @@ from tieout.operators.manifest import FILE_COLUMNS, FOLDER_KEY, exception_files,
 from tieout.operators.sheets import exception_sheet_rows, link_sheet_rows, master_sheet_rows
 from tieout.rules import EXCEPTION_KIND, EXTRACT_KINDS, MASTER_KIND, ROLES
 from tieout.session import concurrently
-from tieout.sources.workbooks import decode_files, is_leading_record, is_readable, spread_files
+from tieout.sources.directory import spread_files, with_content
+from tieout.sources.salvage import salvaged_records
+from tieout.sources.workbooks import decode_files, is_leading_record, is_readable, only_readable
 from tieout.storage.scratch import materialize
 
 BY_DELIVERY = ("delivery_id",)
 LOADED = "ok"
+NO_MASTER = "no_master"
 FAILED = "failed"
 SALVAGED = "salvaged"
 ALL_KINDS = (*EXTRACT_KINDS, EXCEPTION_KIND)
@@ -51,27 +54,21 @@ class DecodedFiles:
 
     @classmethod
     def of(
-        cls,
-        files: DataFrame,
-        changed: DataFrame | None = None,
-        salvage: bool = False,
-        rows_of: Sequence[str] = ALL_KINDS,
+        cls, files: DataFrame, salvage: bool = False, rows_of: Sequence[str] = ALL_KINDS
     ) -> "DecodedFiles":
         """Decode files that carry their `kinds`, keeping the data rows of the kinds in `rows_of`.
 
-        `changed` lists file IDs not to be trusted.
+        An unreadable file's sheet has no header, so no join with the usable sheets keeps its rows.
         """
-        wanted = spread_files(files.select(*FILE_COLUMNS, "kinds", "file_bytes"))
-        with_data = F.arrays_overlap("kinds", text_array(rows_of))
-        records = materialize(decode_files(wanted, salvage, with_data))
+        opened = with_content(spread_files(files))
+        wanted = opened.select(*FILE_COLUMNS, "kinds", "changed", "file_bytes")
+        records = materialize(decode_files(wanted, F.arrays_overlap("kinds", text_array(rows_of))))
+        if salvage:
+            salvaged = materialize(salvaged_records(files, records.where(~is_readable())))
+            records = only_readable(records).unionByName(salvaged.drop("recovery"))
         decoded = records.withColumn("sheet_id", F.col("file_id"))
 
         headers = decoded.where(is_leading_record()).withColumnRenamed("cells", "header_cells")
-        if changed is None:
-            headers = headers.withColumn("changed", F.lit(False))
-        else:
-            marks = changed.select("file_id", F.lit(True).alias("changed"))
-            headers = headers.join(marks, "file_id", "left")
         is_usable = F.col("sheet_status") == SHEET_OK
         problem = (
             F.when(F.col("changed"), "changed_while_read")
@@ -125,7 +122,6 @@ class Deliveries:
         files: DataFrame,
         groups: OrgGroups,
         rows_of: Sequence[str] = ALL_KINDS,
-        changed: DataFrame | None = None,
         salvage: bool = False,
     ) -> "Deliveries":
         """Decode each folder's newest master and link files, keeping the rows of some kinds.
@@ -135,7 +131,7 @@ class Deliveries:
         wanted = files_to_read(files, groups)
         if EXCEPTION_KIND in rows_of:
             wanted = wanted.unionByName(exception_files(files))
-        return cls(files, groups, DecodedFiles.of(wanted, changed, salvage, rows_of))
+        return cls(files, groups, DecodedFiles.of(wanted, salvage, rows_of))
 
     @cached_property
     def status(self) -> DataFrame:
@@ -158,7 +154,7 @@ class Deliveries:
             .where(F.col("master_file_id").isNotNull())
         )
         load_status = (
-            F.when(F.col("master_file_id").isNull(), "no_master")
+            F.when(F.col("master_file_id").isNull(), NO_MASTER)
             .when(F.col("bad_files") > 0, FAILED)
             .when(F.col("master_rows") == 0, "empty")
             .when(F.col("any_salvaged"), SALVAGED)
@@ -170,6 +166,7 @@ class Deliveries:
             folders.select(
                 *FOLDER_KEY,
                 "group_name",
+                "group_pos",
                 load_status.alias("load_status"),
                 "master_file_id",
                 "bad_files",
@@ -179,8 +176,12 @@ class Deliveries:
     @cached_property
     def master(self) -> DataFrame:
         """The conformed master rows of the folders that loaded."""
-        rows = master_sheet_rows(self.decoded.rows(MASTER_KIND), self.loaded_sheets, FOLDER_KEY)
-        return rows.drop("sheet_id")
+        return self.master_rows.drop("sheet_id")
+
+    @cached_property
+    def master_rows(self) -> DataFrame:
+        """The rows of `master` with the `sheet_id` of their file."""
+        return master_sheet_rows(self.decoded.rows(MASTER_KIND), self.loaded_sheets, FOLDER_KEY)
 
     @cached_property
     def links(self) -> DataFrame:

@@ -3,13 +3,14 @@
 Grouping changes results, because partners are looked up across all folders of a group.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.literals import text_array
 from tieout.groups import OrgGroups
 
 CUSTOM_GROUP_PREFIX = "custom_"
@@ -41,54 +42,47 @@ class RunRequest:
     def __str__(self) -> str:
         return " ".join(filter(None, [self.mode, self.group, ",".join(self.folders)]))
 
-    def wanted_groups(self, configured: OrgGroups) -> OrgGroups:
+    def wanted_groups(self, spark: SparkSession, configured: OrgGroups) -> OrgGroups:
         """The groups that would run if every folder had a master."""
-        groups = configured.folders_by_group()
-        chosen = list(dict.fromkeys(self.folders)) or configured.folders
+        members, chosen = configured.table(spark), list(dict.fromkeys(self.folders))
+        group_name = F.col("group_name")
         match self.mode:
             case Mode.PAIRS:
-                touched = {name: all_ for name, all_ in groups.items() if set(all_) & set(chosen)}
-                return OrgGroups.of(touched or groups)
+                touched = members.where(F.col("folder").isin(chosen)).collect() if chosen else []
+                of_touched = members.where(group_name.isin([row.group_name for row in touched]))
+                return OrgGroups.from_table(of_touched) if touched else configured
             case Mode.ONE_PAIR:
-                return OrgGroups.of({self.group: groups.get(self.group, [])})
-            case Mode.SINGLE:
+                return OrgGroups.from_table(members.where(group_name == self.group))
+            case Mode.SINGLE if chosen:
                 return OrgGroups.of({folder: [folder] for folder in chosen})
+            case Mode.SINGLE:
+                return OrgGroups.from_table(members.withColumn("group_name", F.col("folder")))
             case Mode.CUSTOM_GROUP:
-                return OrgGroups.of({CUSTOM_GROUP_PREFIX + "_".join(chosen): chosen})
+                chosen = chosen or list(chain(*configured.folders_by_group(spark).values()))
+                return OrgGroups.of({CUSTOM_GROUP_PREFIX: chosen})
         raise ValueError(f"Unknown mode {self.mode!r}")
 
-    def decide(self, inventory: DataFrame, configured: OrgGroups) -> DataFrame:
-        """Plan the request for each row of `inventory`, whose `present` folders have a master.
+    def decide(self, inventory: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Plan the request for each run, given whether each of its wanted folders `has_master`.
 
-        Adds the array `jobs`, which is empty if the request is refused, and the wanted folders that
-        are `without_master`.
+        Adds the `job_name`, which is null for a folder that is left out, and `job_pos` from 1.
         """
-        wanted = self.wanted_groups(configured)
-        jobs = [self._job(name, folders) for name, folders in wanted.folders_by_group().items()]
-        job_array = F.array(*jobs).cast("array<struct<job_name:string,folders:array<string>>>")
-        return inventory.withColumns(
-            {
-                "jobs": F.array_compact(job_array),
-                "without_master": F.array_except(text_array(wanted.folders), "present"),
-            }
-        )
-
-    def _job(self, name: str, folders: list[str]) -> Column:
-        """The job for one wanted group, or null if it does not run."""
-        job_name, members = F.lit(name), text_array(folders)
-        present = F.filter(members, lambda folder: F.array_contains("present", folder))
-        if self.mode == Mode.CUSTOM_GROUP:
-            job_name = F.concat(F.lit(CUSTOM_GROUP_PREFIX), F.array_join(present, "_"))
-            members = present
-        job = F.struct(job_name.alias("job_name"), members.alias("folders"))
-        return job if self.mode == Mode.PAIRS else F.when(F.size(present) > 0, job)
+        group, has_master = Window.partitionBy(*by, "group_name"), F.col("has_master")
+        name, runs = F.col("group_name"), F.bool_or(has_master).over(group)
+        if self.mode == Mode.PAIRS:
+            runs = F.lit(True)
+        elif self.mode == Mode.CUSTOM_GROUP:
+            present = F.collect_list(F.when(has_master, F.struct("group_pos", "folder")))
+            folders = F.array_join(F.sort_array(present.over(group))["folder"], "_")
+            name, runs = F.concat(F.lit(CUSTOM_GROUP_PREFIX), folders), has_master
+        job_pos = F.count("job_name").over(group.orderBy("group_pos", "folder")).cast("int")
+        return inventory.withColumn("job_name", F.when(runs, name)).withColumn("job_pos", job_pos)
 
 
 def job_folders(decided: DataFrame) -> DataFrame:
-    """One row per job and folder of `RunRequest.decide`, with `job_pos` counting from 1."""
+    """The folders that `RunRequest.decide` lets run, with their job as their group."""
     return (
-        decided.select("*", F.inline("jobs"))
-        .select("*", F.posexplode("folders").alias("place", "folder"))
-        .withColumn("job_pos", F.col("place") + 1)
-        .drop("present", "jobs", "without_master", "folders", "place")
+        decided.where(F.col("job_name").isNotNull())
+        .drop("group_name", "group_pos", "has_master")
+        .withColumnsRenamed({"job_name": "group_name", "job_pos": "group_pos"})
     )

@@ -43,6 +43,7 @@ from tieout.operators.reports import bill_to_lines, mismatch_lines
 from tieout.operators.scope import only_in_scope
 from tieout.operators.skew import Many, balanced_join
 from tieout.operators.verdicts import CHECK_RESULTS, combinations, is_finding, judge
+from tieout.plans.totals import StageTotals
 from tieout.rules import DEFAULT_RULES, ROLES, Rules
 from tieout.session import concurrently
 from tieout.sources.tables import ExtractTables
@@ -242,12 +243,20 @@ class Reconciliation:
         )
         return bill_to_lines(candidates.match(ship_tos), self.by)
 
-    def reports(self, store: Callable[[DataFrame], DataFrame] | None = None) -> list[DataFrame]:
-        """Both reports from one pass over the customers, kept by `store` or as checkpoints."""
+    def reports(
+        self,
+        store: Callable[[DataFrame], DataFrame] | None = None,
+        totals: StageTotals | None = None,
+    ) -> list[DataFrame]:
+        """Both reports from one pass over the customers, kept by `store` or as checkpoints.
+
+        The same pass counts the rows after each stage into `totals`.
+        """
         spark, by = self.accounts.sparkSession, self.by
+        is_reported = is_finding("verdict") | is_self_billed_ship_to()
         checks, candidates = concurrently(
             spark,
-            partial(self._described_checks, is_finding("verdict") | is_self_billed_ship_to()),
+            partial(self._described_checks, is_reported, totals),
             partial(Candidates.of, self.pool, self.accounts, by),
         )
         ship_tos = checks.where(is_self_billed_ship_to()).select(self.accounts.columns)
@@ -261,8 +270,17 @@ class Reconciliation:
 
         return concurrently(spark, mismatch, bill_to)
 
-    def _described_checks(self, wanted: Column) -> DataFrame:
+    def _described_checks(self, wanted: Column, totals: StageTotals | None = None) -> DataFrame:
         """Checkpointed, because sorting samples its input first and would run the joins twice."""
-        checks = self.check(self.customers, ROLES).where(wanted)
+        checks = self._counted_checks(totals) if totals else self.check(self.customers, ROLES)
         partners = [column for role in ROLES for column in role_columns(role)]
-        return checkpoint(checks.select(*self.accounts.columns, *partners, *CHECK_RESULTS))
+        shown = [*self.accounts.columns, *partners, *CHECK_RESULTS]
+        return checkpoint(checks.where(wanted).select(shown))
+
+    def _counted_checks(self, totals: StageTotals) -> DataFrame:
+        n_rows, n_findings = F.count("*"), F.count_if(is_finding("verdict"))
+        accounts = totals.counting(self.accounts, raw_rows=F.sum("source_rows"), after_dedup=n_rows)
+        unexcepted = without_excepted(accounts, self.exceptions, self.by)
+        customers = only_in_scope(totals.counting(unexcepted, after_exceptions=n_rows), self.rules)
+        checks = self.check(customers, ROLES)
+        return totals.counting(checks, after_scope=n_rows, findings=n_findings)

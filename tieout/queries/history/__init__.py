@@ -1,20 +1,25 @@
 """Queries across successive extracts: what changed, and stored tables that follow the changes."""
 
-from datetime import UTC, datetime
+from collections.abc import Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.analysis import history, what_if
+from tieout.analysis.lifetimes import backlog, finding_lifetimes
+from tieout.jobs.backfill import backfill
 from tieout.jobs.stores import ExceptionStore, LinkStore, MasterStore
 from tieout.operators.exceptions import merge_exceptions
 from tieout.operators.master import master_files
 from tieout.plans.reconciliation import Reconciliation
 from tieout.session import concurrently
+from tieout.sinks.reports import ReportSet, read_archive
 from tieout.sources.tables import ExtractTables, read_table
 from tieout.storage.scratch import materialize, new_output_folder
 
 FIRST_LOAD_UNTIL = datetime(2025, 3, 15, tzinfo=UTC)
+PAST_RUN_DATES = tuple(date(2025, 3, day) for day in (10, 17, 24, 31))
 
 
 def master_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +78,35 @@ def link_top_up_merge(
     store.load(link_rows.where(F.col("modified_at") < first_load_until))
     store.load(link_rows)
     return store.load_record()
+
+
+def report_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_dates: Sequence[date] = PAST_RUN_DATES,
+) -> DataFrame:
+    """The reports of past weeks rebuilt. Returns when each finding in them opened and closed.
+
+    The command `backfill` does the same for any dates.
+    """
+    return finding_lifetimes(_rebuilt_archive(spark, data_dir, output_dir, run_dates))
+
+
+def finding_backlog(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_dates: Sequence[date] = PAST_RUN_DATES,
+) -> DataFrame:
+    """Per organisation and past run, the findings that were opened, closed and left open."""
+    return backlog(_rebuilt_archive(spark, data_dir, output_dir, run_dates))
+
+
+def _rebuilt_archive(
+    spark: SparkSession, data_dir: str, output_dir: str | None, run_dates: Sequence[date]
+) -> ReportSet:
+    output_dir = output_dir or new_output_folder(spark, "reports")
+    for outcome in backfill(ExtractTables(spark, data_dir), output_dir, run_dates).values():
+        outcome.raise_if_failed()
+    return read_archive(spark, output_dir)

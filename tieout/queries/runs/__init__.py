@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.analysis import diagnostics
-from tieout.errors import RequestRefused
-from tieout.jobs.reconcile import reconcile
-from tieout.notices import log
+from tieout.functions.literals import literal
+from tieout.jobs.reconcile import reconcile_what_there_is
 from tieout.operators.reports import REPORTS
 from tieout.plans.modes import Mode, RunRequest
 from tieout.plans.reconciliation import Reconciliation
@@ -62,6 +61,16 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.run_summary(Reconciliation.of(tables), tables.folders, RUN_DATE)
 
 
+def run_stage_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The rows after each stage of the regular run, as the run itself has counted them."""
+    reports = GroupReports(spark, output_dir or new_output_folder(spark, "reports"), RUN_DATE)
+    outcome = reconcile_what_there_is(ExtractTables(spark, data_dir), reports)
+    totals = F.explode(literal(outcome.stage_totals, "map<string, bigint>"))
+    return spark.range(1, numPartitions=1).select(totals.alias("stage", "total_rows"))
+
+
 def report_text_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -86,12 +95,6 @@ def _saved_lines(
 def _saved_reports(
     spark: SparkSession, data_dir: str, output_dir: str, request: RunRequest
 ) -> ReportSet:
-    saved = []
-    try:
-        outcome = reconcile(spark, data_dir, output_dir, RUN_DATE, request)
-    except RequestRefused as refusal:
-        log.warning("%s", refusal)
-    else:
-        outcome.raise_if_failed()
-        saved = outcome.saved
-    return GroupReports(spark, output_dir, RUN_DATE).read(saved)
+    reports = GroupReports(spark, output_dir, RUN_DATE)
+    outcome = reconcile_what_there_is(ExtractTables(spark, data_dir), reports, request)
+    return reports.read(outcome.saved)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.functions.files import file_format
 from tieout.groups import OrgGroups
-from tieout.jobs import audit, handover, repair, scan
+from tieout.jobs import audit, handover, repair, scan, trace
+from tieout.jobs.snapshots import Snapshots
 from tieout.jobs.staging import Staging
 from tieout.jobs.workbooks import WorkbookRun, plan_requests
 from tieout.notices import notices_beside
@@ -91,7 +92,7 @@ def workbook_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every delivery, which organisations load, have no master, are empty or fail."""
     deliveries = Deliveries.load(*_inputs(spark, data_dir), rows_of=[])
     deliveries.decoded.announce_problems()
-    return deliveries.status
+    return deliveries.status.drop("group_pos")
 
 
 def workbook_master_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,5 +178,27 @@ def exception_handover(
     return handover.handed_over_exceptions(spark, output_dir)
 
 
+def delivery_snapshot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """A copy of exactly the files that a run reads. Returns each file's decision and copy.
+
+    The command `snapshot` does the same for a directory, of which it opens no other file. The
+    commands for workbooks take such a copy with `--snapshot`.
+    """
+    snapshots = Snapshots(spark, output_dir or new_output_folder(spark, "snapshots"))
+    snapshots.take(*_inputs(spark, data_dir))
+    return snapshots.contents()
+
+
+def finding_source_trace(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The files and sheet rows behind each customer with findings, as saved for the analysts."""
+    output_dir = output_dir or new_output_folder(spark, "traces")
+    trace.save_trace(WorkbookRun(*_inputs(spark, data_dir), RUN_DATE), output_dir)
+    return trace.saved_trace(spark, output_dir)
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, OrgGroups]:
     return read_table(spark, data_dir, "workbooks"), read_groups(spark, data_dir)

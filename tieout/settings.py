@@ -27,5 +27,5 @@ BROADCAST_BYTES = Setting("spark.tieout.broadcastBytes", 16 * 2**20)
 # A part of a graph is searched for rings within a task only if it has at most this many edges.
 EDGES_PER_TASK = Setting("spark.tieout.edgesPerTask", 200_000)
 
-# This many batches of a stream's stored table are rewritten in one piece.
-COMPACT_AFTER_BATCHES = Setting("spark.tieout.compactAfterBatches", 16)
+# A text export is cut into parts of this many lines, each written by one task.
+LINES_PER_PART = Setting("spark.tieout.linesPerPart", 1_000_000)

@@ -10,18 +10,22 @@
 
 A report commit holds the tables `mismatch`, `bill_to`, `exceptions` and `summary`. It replaces the
 earlier report of the same date and group as a whole, so a folder whose findings have all been
-fixed keeps no stale lines.
+fixed keeps no stale lines. Each table is read back in one scan, over any number of dates, groups
+and reruns.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tieout import settings
 from tieout.notices import log
+from tieout.operators.numbering import number_rows
 from tieout.operators.reports import (
     BILL_TO_REPORT,
     EXCEPTION_REPORT,
@@ -32,8 +36,8 @@ from tieout.operators.reports import (
     with_sheet_labels,
 )
 from tieout.session import concurrently, shuffle_partitions
-from tieout.storage.commits import ADDED, CommitLog, UnitLog
-from tieout.storage.folders import Folder, path_part
+from tieout.storage.commits import ADDED, CommitLog, Saved, UnitLog, table_path
+from tieout.storage.folders import path_part
 from tieout.storage.scratch import write_table
 
 Writer = Callable[[DataFrame, str], object]
@@ -84,7 +88,7 @@ class ReportSet(NamedTuple):
         bill_to: DataFrame,
         exceptions: DataFrame,
         folders: DataFrame,
-        run_date: date,
+        run_date: date | Column,
         by: Sequence[str] = (),
     ) -> "ReportSet":
         """Bundle the reports, making the summary from the `folders` that were to be checked."""
@@ -93,25 +97,45 @@ class ReportSet(NamedTuple):
         summary = summarize(folders, findings, candidates, run_date, by)
         return cls(mismatch, bill_to, exceptions, summary)
 
-    def of_group(self, group_name: str) -> "ReportSet":
-        """Just the rows of one group."""
-        return ReportSet(*(table.where(F.col("group_name") == group_name) for table in self))
+    def of_group(self, group_name: str, **run: object) -> "ReportSet":
+        """Just the rows of one group, and of the one run with these values in its `by` columns.
+
+        A table without groups, such as a run's one exception list, belongs to every group.
+        """
+
+        def own(table: DataFrame) -> DataFrame:
+            if "group_name" not in table.columns:
+                return table.select(F.lit(group_name).alias("group_name"), "*")
+            for name, value in {"group_name": group_name, **run}.items():
+                table = table.where(F.col(name) == value)
+            return table.drop(*run)
+
+        return ReportSet(*map(own, self))
 
     @property
     def by(self) -> list[str]:
         """The columns that separate independent runs."""
         return [name for name in self.summary.columns if name not in TABLE_COLUMNS["summary"]]
 
-    def lines(self) -> DataFrame:
-        """The lines of both reports in one narrow table."""
-        return line_digest(self.mismatch, self.bill_to, self.by)
+    def lines(self, *more: str) -> DataFrame:
+        """The lines of both reports in one narrow table, with `more` of their common columns."""
+        return line_digest(self.mismatch, self.bill_to, self.by, more)
+
+    def numbered_exceptions(self) -> DataFrame:
+        """The exceptions with a `line_no` in their group. Only a long list takes many tasks."""
+        group, order = [*self.by, "group_name"], ["so", "customer"]
+        is_long = F.col("count") > settings.LINES_PER_PART.of(self.summary.sparkSession)
+        if not self.exceptions.groupBy(group).count().where(is_long).isEmpty():
+            return number_rows(self.exceptions, group, order, "line_no")
+        line_no = F.row_number().over(Window.partitionBy(group).orderBy(order))
+        return self.exceptions.withColumn("line_no", line_no.cast("long"))
 
 
 def summarize(
     folders: DataFrame,
     findings: DataFrame,
     candidates: DataFrame,
-    run_date: date,
+    run_date: date | Column,
     by: Sequence[str] = (),
 ) -> DataFrame:
     """The summary of the `folders` that were to be checked, given both counts per folder."""
@@ -129,7 +153,7 @@ def save_report(lines: DataFrame, output_dir: str) -> DataFrame:
     """Replace one report, laid out by group and folder, and return it as it was saved."""
     with CommitLog(lines.sparkSession, output_dir).write() as path:
         write_lines(lines, path, ["group_name", "folder"])
-    return _read_saved(lines.sparkSession, path, dict(lines.dtypes))
+    return Saved.at(path).scan(lines.sparkSession.read.format("parquet"), lines.schema)
 
 
 def save_exceptions(exceptions: DataFrame, output_dir: str) -> DataFrame:
@@ -152,6 +176,12 @@ def export_log(spark: SparkSession, path: str, run_date: date, by: Sequence[str]
     return UnitLog(spark, f"{path}/{layout}/run_date={run_date}", [*by, "group_name"])
 
 
+def read_archive(spark: SparkSession, output_dir: str) -> ReportSet:
+    """The latest complete report of every date and group, told apart by `run_date`."""
+    saved = Saved.of_logs(spark, f"{output_dir}/groups", "run_date=*/group_name=*")
+    return _read_set(spark, saved, {"run_date": "date"})
+
+
 class GroupReports:
     """The reports of one run date, each group replaced on its own."""
 
@@ -159,12 +189,12 @@ class GroupReports:
         self.spark = spark
         self.output_dir = output_dir
         self.run_date = run_date
-        self._day = Folder(spark, f"{output_dir}/groups/run_date={run_date}")
+        self._day = f"{output_dir}/groups/run_date={run_date}"
         self._run_log = CommitLog(spark, f"{output_dir}/run_log/run_date={run_date}")
 
     def log_of(self, group_name: str) -> CommitLog:
         """The successive versions of one group's report."""
-        return CommitLog(self.spark, f"{self._day.path}/group_name={path_part(group_name)}")
+        return CommitLog(self.spark, f"{self._day}/group_name={path_part(group_name)}")
 
     def save(self, group_name: str, reports: ReportSet) -> None:
         """Replace the group's report. What a stopped run left unfinished is not carried on."""
@@ -182,16 +212,16 @@ class GroupReports:
 
     def read_last_log(self, name: str) -> DataFrame:
         """A table that the day's last run has logged."""
-        return self.spark.read.parquet(f"{self._run_log.commits()[-1].path}/{name}")
+        return self.spark.read.parquet(table_path(self._run_log.commits()[-1].path, name))
 
     def read(self, group_names: Sequence[str] | None = None) -> ReportSet:
         """The latest complete report of the named groups, or of all that have one."""
-        if group_names is None:
-            logs = [CommitLog(self.spark, (self._day / name).path) for name in self._day.names()]
-        else:
-            logs = [self.log_of(name) for name in group_names]
-        paths = [commit.path for versions in logs for commit in versions.commits()]
-        return _union(self.spark, [_read_set(self.spark, path, {}) for path in paths], {})
+        saved = Saved.of_logs(self.spark, self._day, "group_name=*")
+        if group_names is not None:
+            wanted = {f"group_name={path_part(name)}" for name in group_names}
+            paths = [path for path in saved.paths if path.split("/")[-2] in wanted]
+            saved = replace(saved, paths=paths)
+        return _read_set(self.spark, saved, {})
 
 
 class DeliveryReports:
@@ -210,11 +240,12 @@ class DeliveryReports:
     def save_exceptions(self, exceptions: DataFrame, deliveries: DataFrame) -> DataFrame:
         """Replace the merged lists of these deliveries, even by empty ones, and return them."""
         with self._exceptions.write(deliveries) as path:
-            return write_table(exceptions, path)
+            return write_table(exceptions, table_path(path, "exceptions"))
 
     def read_exceptions(self) -> DataFrame:
         """For every delivery, the merged exception list that was saved last, on whatever date."""
-        return self._exceptions.read(self.spark.read.parquet)
+        columns = self.RUN_KEY | dict.fromkeys(EXCEPTION_REPORT.headers, "string")
+        return _read_saved(self.spark, self._exceptions.saved(), "exceptions", columns)
 
     def save(self, reports: ReportSet, events: DataFrame) -> None:
         """Replace the reports of the deliveries and groups in `reports`, and of no others."""
@@ -225,26 +256,20 @@ class DeliveryReports:
 
     def read_last_log(self) -> DataFrame:
         """The events of the run that was saved last."""
-        paths = [f"{run.path}/log" for run in self._log.commits()[-1:]]
-        return self.spark.read.schema(_ddl(EVENT_COLUMNS)).parquet(*paths)
+        events = self._log.saved(only_last=True).table("log")
+        return events.scan(self.spark.read.format("parquet"), _ddl(EVENT_COLUMNS), never_null=[])
 
     def read_last_run(self) -> ReportSet:
         """The reports that were saved last."""
-        runs = [_read_set(self.spark, run.path, self.RUN_KEY) for run in self._log.commits()[-1:]]
-        return _union(self.spark, runs, self.RUN_KEY)
+        return _read_set(self.spark, self._log.saved(only_last=True), self.RUN_KEY)
 
     def read(self) -> ReportSet:
         """For every delivery and group, the report of the last run that covered it."""
-        runs = [_read_set(self.spark, commit.path, self.RUN_KEY) for commit in self._log.commits()]
-        current, covered = [], None
-        for run in reversed(runs):
-            units = run.summary.select(self.UNIT)
-            if covered is not None:
-                run = ReportSet(*(table.join(covered, self.UNIT, "left_anti") for table in run))
-                units = units.unionByName(covered)
-            current.append(run)
-            covered = units
-        return _union(self.spark, current, self.RUN_KEY)
+        unit = _ddl(self.RUN_KEY | {"group_name": "string"})
+        summaries = self._log.saved().table("summary")
+        covered = summaries.scan(self.spark.read.format("parquet"), unit, run=F.col("commit"))
+        current = covered.groupBy(self.UNIT).agg(F.max("run").alias("commit"))
+        return _read_set(self.spark, Saved.of_units(self._log.path, current), self.RUN_KEY)
 
     def _write_exceptions(self, rows: DataFrame, path: str) -> None:
         """Ranges split a huge delivery over tasks, and share out the files of many tiny ones."""
@@ -256,36 +281,22 @@ class DeliveryReports:
 def _write_tables(tables: dict[str, DataFrame], path: str, writers: dict[str, Writer]) -> None:
     """Write each table with its entry in `writers`, or else as plain Parquet."""
     writes = [
-        partial(writers.get(name, write_table), table, f"{path}/{name}")
+        partial(writers.get(name, write_table), table, table_path(path, name))
         for name, table in tables.items()
     ]
     concurrently(next(iter(tables.values())).sparkSession, *writes)
 
 
-def _read_set(spark: SparkSession, path: str, run_key: dict[str, str]) -> ReportSet:
+def _read_set(spark: SparkSession, saved: Saved, run_key: dict[str, str]) -> ReportSet:
     reads = [
-        partial(_read_saved, spark, f"{path}/{name}", run_key | TABLE_COLUMNS[name])
+        partial(_read_saved, spark, saved, name, run_key | TABLE_COLUMNS[name])
         for name in ReportSet._fields
     ]
     return ReportSet(*concurrently(spark, *reads))
 
 
-def _read_saved(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
-    """Read a report table. The declared types keep a folder like `0381` from becoming a number."""
-    table = spark.read.schema(_ddl(columns)).parquet(path).select(*columns)
-    # A blank partition value is stored as null.
-    return table.fillna("", [name for name in ("group_name", "folder") if name in columns])
-
-
-def _union(spark: SparkSession, sets: list[ReportSet], run_key: dict[str, str]) -> ReportSet:
-    if sets:
-        return ReportSet(*(reduce(DataFrame.unionByName, tables) for tables in zip(*sets)))
-    return ReportSet(
-        **{
-            name: spark.createDataFrame([], _ddl(run_key | columns))
-            for name, columns in TABLE_COLUMNS.items()
-        }
-    )
+def _read_saved(spark: SparkSession, saved: Saved, name: str, columns: dict[str, str]) -> DataFrame:
+    return saved.table(name).scan(spark.read.format("parquet"), _ddl(columns))
 
 
 def _ddl(columns: dict[str, str]) -> str:

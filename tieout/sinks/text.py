@@ -2,36 +2,34 @@
 
 ::
 
-    <output>/text/by_group/run_date=<date>/<commit>/files/
-        mismatch/group_name=<group>/folder=<folder>/part-*.csv
-        bill_to/group_name=<group>/folder=<folder>/part-*.csv
-        exceptions/group_name=<group>/part-*.csv
+    <output>/text/by_group/run_date=<date>/commit=<commit>/
+        table=mismatch/group_name=<group>/folder=<folder>/part=000001/*.csv
+        table=bill_to/group_name=<group>/folder=<folder>/part=000001/*.csv
+        table=exceptions/group_name=<group>/part=000001/*.csv
 
 A run over workbooks writes under `by_delivery`, with `delivery_id=<id>` above each group. An export
 replaces the files of its own groups, and those of all others stay current.
 
-A large folder has several parts, whose names sort in line order. Every value is quoted, so leading
-zeros, quotes, line ends and outer spaces come back as they were.
+A line's number says which part it goes into, so each part is sorted and written by one task and
+nothing is sorted across tasks. Every value is quoted, so leading zeros, quotes, line ends and outer
+spaces come back as they were.
 """
 
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tieout.groups import OrgGroups
-from tieout.operators.numbering import number_rows
+from tieout import settings
 from tieout.operators.reports import EXCEPTION_REPORT, REPORTS, Report
 from tieout.session import concurrently
 from tieout.sinks.reports import ReportSet, export_log
-from tieout.storage.commits import UnitLog
-from tieout.storage.folders import Folder, path_part
+from tieout.storage.commits import Saved, UnitLog, table_path
 
 CSV_DIALECT = {
-    "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     "lineSep": "\n",
@@ -54,18 +52,13 @@ def export_text(reports: ReportSet, output_dir: str, run_date: date) -> str:
     "nothing found" can be told from "not checked".
     """
     spark, group = reports.summary.sparkSession, [*reports.by, "group_name"]
-    expected = [] if reports.by else OrgGroups.from_table(reports.summary).members
+    expected = None if reports.by else reports.summary
 
     def write(report: Report, path: str) -> None:
-        has_folders = report is not EXCEPTION_REPORT
-        sheet = [*group, "folder"] if has_folders else group
-        order = ["line_no"] if has_folders else ["so", "customer"]
-        lines, target = getattr(reports, report.name), Folder(spark, f"{path}/{report.name}")
-        write_text(lines, report, target.path, sheet, order)
-        for member in expected:
-            place = target / "/".join(f"{key}={path_part(getattr(member, key))}" for key in sheet)
-            if not place.exists():
-                write_text(lines.limit(0), report, place.path, [], order)
+        if report is EXCEPTION_REPORT:
+            write_text(reports.numbered_exceptions(), report, path, group, expected)
+        else:
+            write_text(getattr(reports, report.name), report, path, [*group, "folder"], expected)
 
     with text_exports(spark, output_dir, run_date, reports.by).write(reports.summary) as path:
         concurrently(spark, *(partial(write, each, path) for each in (*REPORTS, EXCEPTION_REPORT)))
@@ -73,38 +66,68 @@ def export_text(reports: ReportSet, output_dir: str, run_date: date) -> str:
 
 
 def write_text(
-    lines: DataFrame, report: Report, path: str, sheet: Sequence[str], order: Sequence[str]
+    lines: DataFrame,
+    report: Report,
+    path: str,
+    sheet: Sequence[str],
+    expected: DataFrame | None = None,
 ) -> None:
-    """Write a report's columns under its headers, in `order`, in a folder for each `sheet`."""
-    headed = [F.col(name).alias(header) for name, header in report.headers.items()]
-    in_order = lines.orderBy(*sheet, *order).select(*sheet, *headed)
-    in_order.write.partitionBy(*sheet).options(**CSV_DIALECT, quoteAll=True).csv(path)
+    """Write a report's numbered lines under its headers, in a folder for each `sheet`.
+
+    The sheets in `expected` get their header even if they have no lines.
+    """
+    parts = text_parts(lines, report, sheet, expected).write.partitionBy(*sheet, "part")
+    parts.options(**CSV_DIALECT, quoteAll=True).csv(table_path(path, report.name))
+
+
+def text_parts(
+    lines: DataFrame, report: Report, sheet: Sequence[str], expected: DataFrame | None = None
+) -> DataFrame:
+    """The rows of each `part` of each sheet, together and in order, with the header first."""
+    per_part, lines_before = settings.LINES_PER_PART.of(lines.sparkSession), F.col("line_no") - 1
+    part = F.format_string("%06d", F.floor(lines_before / per_part) + 1).alias("part")
+    first_lines = lines.where(lines_before % per_part == 0).select(*sheet, "line_no")
+    if expected is not None:
+        first_lines = first_lines.union(expected.select(*sheet, F.lit(1))).distinct()
+    headers = first_lines.select(*sheet, part, F.lit(0), *map(F.lit, report.headers.values()))
+    return (
+        lines.select(*sheet, part, "line_no", *report.headers)
+        .union(headers)
+        .repartition(*sheet, "part")
+        .sortWithinPartitions(*sheet, "part", "line_no")
+        .drop("line_no")
+    )
 
 
 def read_text(
-    spark: SparkSession, path: str, report: Report, sheet: Sequence[str] = ()
+    spark: SparkSession,
+    place: Saved | str,
+    report: Report,
+    sheet: Sequence[str] = (),
+    **added: Column,
 ) -> DataFrame:
     """One exported report under its business headers. A file with other headers is an error.
 
     The columns that it is laid out by follow, if they are named in `sheet`.
     """
+    types = {"delivery_id": LongType(), "part": LongType()}
     names = [*report.headers.values(), *sheet]
-    types = {"delivery_id": LongType()}
-    fields = [StructField(name, types.get(name, StringType())) for name in names]
-    reader = spark.read.options(
-        **CSV_DIALECT, multiLine=True, enforceSchema=False, recursiveFileLookup=not sheet
+    schema = StructType([StructField(name, types.get(name, StringType())) for name in names])
+    reader = spark.read.format("csv").options(
+        **CSV_DIALECT, header=True, multiLine=True, enforceSchema=False, mode="FAILFAST"
     )
-    return reader.csv(f"{path}/{report.name}", StructType(fields), mode="FAILFAST").fillna("")
+    return Saved.at(place).table(report.name).scan(reader, schema, **added).fillna("")
 
 
 def read_text_lines(
-    spark: SparkSession, path: str, report: Report, sheet: Sequence[str]
+    spark: SparkSession, place: Saved | str, report: Report, sheet: Sequence[str]
 ) -> DataFrame:
     """An exported report under its column names, with each line's written place as `line_no`."""
-    position = {"file": F.input_file_name(), "place": F.monotonically_increasing_id()}
-    lines = read_text(spark, path, report, sheet).toDF(*report.headers, *sheet)
-    numbered = number_rows(lines.withColumns(position), sheet, list(position), "line_no")
-    return numbered.drop(*position)
+    part, per_part = [*sheet, "part"], settings.LINES_PER_PART.of(spark)
+    lines = read_text(spark, place, report, part, position=F.monotonically_increasing_id())
+    within = F.row_number().over(Window.partitionBy(part).orderBy("position"))
+    line_no = ((F.col("part") - 1) * per_part + within).alias("line_no")
+    return lines.toDF(*report.headers, *part, "position").select(*report.headers, *sheet, line_no)
 
 
 def column_totals(exported: DataFrame) -> DataFrame:

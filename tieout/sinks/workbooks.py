@@ -2,7 +2,8 @@
 
 ::
 
-    <output>/workbooks/by_group/run_date=<date>/<commit>/files/group_name=<group>/<name>.xlsx
+    <output>/workbooks/by_group/run_date=<date>/commit=<commit>/
+        table=xlsx/group_name=<group>/<name>.xlsx
 
 A run over workbooks writes under `by_delivery`, with `delivery_id=<id>` above each group. An export
 replaces the files of its own groups, and those of all others stay current.
@@ -26,7 +27,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.notices import announce
-from tieout.operators.numbering import number_rows
 from tieout.operators.reports import (
     BILL_TO_REPORT,
     EXCEPTION_REPORT,
@@ -39,11 +39,12 @@ from tieout.sinks import xlsx
 from tieout.sinks.reports import ReportSet, export_log
 from tieout.sources.workbooks import every_sheet, sheet_sizes
 from tieout.storage import folders
-from tieout.storage.commits import UnitLog
+from tieout.storage.commits import Saved, UnitLog, table_path
 from tieout.storage.scratch import materialize
 
 ship_with_tasks(xlsx, folders)
 
+WORKBOOK_TABLE = "xlsx"
 SECTIONS = (MISMATCH_REPORT, BILL_TO_REPORT, EXCEPTION_REPORT)
 LINES_PER_VOLUME = xlsx.MAX_SHEET_ROWS - 1
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -73,8 +74,7 @@ def export_workbooks(
 ) -> str:
     """Write a workbook for every group in the summary, and return the folder that holds them."""
     spark, book = reports.summary.sparkSession, [*reports.by, "group_name"]
-    exceptions = number_rows(reports.exceptions, book, ["so", "customer"], "line_no")
-    sections = zip(SECTIONS, [reports.mismatch, reports.bill_to, exceptions])
+    sections = zip(SECTIONS, [reports.mismatch, reports.bill_to, reports.numbered_exceptions()])
     name = f"Partner check {{}} {report_date(run_date)}"
     with workbook_exports(spark, output_dir, run_date, reports.by).write(reports.summary) as path:
         write_workbooks(list(sections), reports.summary, book, path, name, lines_per_volume)
@@ -107,17 +107,17 @@ def write_workbooks(
         .repartition(shuffle_partitions(listed.sparkSession), *book, "volume")
         .sortWithinPartitions(*book, "volume", "section", "folder", "line_no")
     )
-    target = folders.Folder(listed.sparkSession, path)
+    target = folders.Folder(listed.sparkSession, table_path(path, WORKBOOK_TABLE))
     target.create()
     write = _volume_writer(target.arrow_uri, book, name)
     in_writing_order.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
-def read_sheet_sizes(spark: SparkSession, path: str, by: Sequence[str] = ()) -> DataFrame:
+def read_sheet_sizes(spark: SparkSession, place: Saved | str, by: Sequence[str] = ()) -> DataFrame:
     """Open the exported workbooks, and list each sheet's title and data rows in all volumes."""
     book = [*by, "group_name"]
     return (
-        _exported_files(spark, path, book)
+        _exported_files(spark, place, book)
         .select(*book, F.posexplode(sheet_sizes(F.col("content"))).alias("place", "sheet"))
         .groupBy(*book, (F.col("place") + 1).alias("sheet_no"), "sheet.title")
         .agg(F.sum(F.col("sheet.rows") - 1).alias("data_rows"))
@@ -125,12 +125,15 @@ def read_sheet_sizes(spark: SparkSession, path: str, by: Sequence[str] = ()) ->
 
 
 def read_sheet_lines(
-    spark: SparkSession, path: str, book: Sequence[str], lines_per_volume: int = LINES_PER_VOLUME
+    spark: SparkSession,
+    place: Saved | str,
+    book: Sequence[str],
+    lines_per_volume: int = LINES_PER_VOLUME,
 ) -> DataFrame:
     """The `cells` of the exported lines, by `sheet_no` and their written place as `line_no`."""
     sequel = F.regexp_extract("path", r" \((\d+)\)\.xlsx\z", 1).try_cast("bigint")
     earlier = ((F.coalesce(sequel, F.lit(1)) - 1) * lines_per_volume).alias("earlier")
-    files = _exported_files(spark, path, book).select(*book, earlier, "content")
+    files = _exported_files(spark, place, book).select(*book, earlier, "content")
     line_no = (F.col("earlier") + F.col("row_ord") - 1).alias("line_no")
     rows = every_sheet(files, "content").where(F.col("row_ord") > 1)
     return rows.select(*book, "sheet_no", line_no, "cells")
@@ -142,12 +145,10 @@ def cells_as(report: Report) -> list[Column]:
     return [F.coalesce(F.get("cells", index), F.lit("")).alias(name) for index, name in cells]
 
 
-def _exported_files(spark: SparkSession, path: str, book: Sequence[str]) -> DataFrame:
+def _exported_files(spark: SparkSession, place: Saved | str, book: Sequence[str]) -> DataFrame:
     keys = [f"{key} {'string' if key == 'group_name' else 'bigint'}" for key in book]
     schema = ", ".join([BINARY_FILE_SCHEMA, *keys])
-    if not folders.Folder(spark, path).names():
-        return spark.createDataFrame([], schema)
-    return spark.read.load(path, format="binaryFile", schema=schema).fillna("", list(book))
+    return Saved.at(place).table(WORKBOOK_TABLE).scan(spark.read.format("binaryFile"), schema)
 
 
 def _all_lines(

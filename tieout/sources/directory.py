@@ -1,4 +1,4 @@
-"""Reading a directory of workbooks, on any Hadoop file system, as a table of files.
+"""A directory of workbooks, on any Hadoop file system, as a table of files.
 
 ::
 
@@ -9,103 +9,134 @@
 Many deliveries can lie side by side, each in a subdirectory `delivery_id=<number>`. A file's path
 within the directory is its `file_id`.
 
+A *listing* has a `location` where a stored table of files has their `file_bytes`, and every job
+takes either. A job chooses among the files by name and time, and only then asks for `with_content`,
+so that older masters and stray files are never opened.
+
 Spark's own file source passes over empty files and names that start with `_`, and a run that did
 not see such a master would silently check an older one. So tasks list and open the files.
 """
 
 from collections.abc import Iterator
 from contextlib import suppress
-from typing import NamedTuple
+from functools import cache
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tieout.errors import InputError
-from tieout.functions.files import EXCEPTION_FILE_NAME
-from tieout.operators.manifest import changed_files
+from tieout.functions.files import EXCEPTION_FILE_NAME, file_size
 from tieout.session import shuffle_partitions
 from tieout.storage.folders import Folder
 from tieout.storage.scratch import materialize
 
 PATH_PATTERN = r"(?s)\A(?:delivery_id=([0-9]+)/)?(?:(.*)/)?([^/]*)\z"
 MOMENT = pa.timestamp("us", "UTC")
-ENTRY_SCHEMA = "file_id string, modified_at timestamp, size_bytes bigint"
-
-
-class Snapshot(NamedTuple):
-    """The `files` of a directory as they were read, and those that `changed` meanwhile."""
-
-    files: DataFrame
-    changed: DataFrame
-
+ENTRY_SCHEMA = "path string, modified_at timestamp, size_bytes bigint"
 
-def snapshot_directory(spark: SparkSession, directory: str, delivery_id: int = 1) -> Snapshot:
-    """Read every file once and then look at them all again, since exports may still be running."""
-    files = materialize(read_directory(spark, directory, delivery_id))
-    return Snapshot(files, materialize(changed_since(files, directory)))
 
+def list_directory(spark: SparkSession, directory: str, delivery_id: int = 1) -> DataFrame:
+    """The files at any depth as they are now, without opening one.
 
-def read_directory(spark: SparkSession, directory: str, delivery_id: int = 1) -> DataFrame:
-    """The files at any depth. Those outside of a numbered delivery belong to `delivery_id`."""
+    Those outside of a numbered delivery belong to `delivery_id`.
+    """
+    root = Folder(spark, directory)
+    if not root.is_folder():
+        raise InputError(f"{root.path} is not a directory")
     numbered, folder, file_name = (
-        F.nullif(F.regexp_extract("file_id", PATH_PATTERN, part), F.lit("")) for part in (1, 2, 3)
+        F.nullif(F.regexp_extract("path", PATH_PATTERN, part), F.lit("")) for part in (1, 2, 3)
     )
-    root = Folder(spark, directory)
-    return _with_content(_list_files(root), root).select(
-        "file_id",
+    listing = _entries(root).select(
+        F.col("path").alias("file_id"),
         F.coalesce(numbered.cast("bigint"), F.lit(delivery_id)).alias("delivery_id"),
         folder.alias("folder"),
         file_name.alias("file_name"),
         "modified_at",
-        "file_bytes",
+        "size_bytes",
+        "location",
     )
+    return materialize(listing)
 
 
-def with_shared_exceptions(files: DataFrame, path: str) -> DataFrame:
+def with_shared_exceptions(listing: DataFrame, path: str) -> DataFrame:
     """Add an exception workbook that is kept elsewhere to every delivery, with the last word."""
-    spark = files.sparkSession
-    location = Folder(spark, path)
+    location = Folder(listing.sparkSession, path)
     if location.is_folder() or not location.exists():
         raise InputError(f"{path} is not a file")
-    itself = spark.range(1).select(F.lit("").alias("file_id"), F.now().alias("modified_at"))
-    workbook = materialize(_with_content(itself, location))
-    deliveries = files.select("delivery_id").distinct()
+    workbook = materialize(_entries(location).drop("path"))
     # Top-level files are read in the order of their IDs, and this one sorts after their paths.
-    copies = deliveries.withColumns(
+    copies = listing.select("delivery_id").distinct()
+    copies = copies.withColumns(
         {
             "file_id": F.concat(F.lit("shared/"), "delivery_id"),
             "file_name": F.lit(EXCEPTION_FILE_NAME),
-            "modified_at": workbook.select("modified_at").scalar(),
-            "file_bytes": workbook.select("file_bytes").scalar(),
+            **{name: workbook.select(name).scalar() for name in workbook.columns},
         }
     )
-    return files.unionByName(copies, allowMissingColumns=True)
+    return listing.unionByName(materialize(copies), allowMissingColumns=True)
 
 
-def changed_since(files: DataFrame, directory: str) -> DataFrame:
-    """Those of `files` that are gone from the directory, or now have another size or time."""
-    now = _list_files(Folder(files.sparkSession, directory))
-    looks = files.select("file_id").join(now, "file_id", "left")
-    return changed_files(files, looks.withColumn("seen_at", F.current_timestamp()))
+def spread_files(files: DataFrame) -> DataFrame:
+    """Deal files evenly over the tasks. Decoding a file costs far more than moving it."""
+    return files.repartition(shuffle_partitions(files.sparkSession), "file_id")
 
 
-def _list_files(root: Folder) -> DataFrame:
-    """The files at any depth. One task lists the top, and then each subdirectory has its own."""
-    if not root.is_folder():
-        raise InputError(f"{root.path} is not a directory")
+def with_size(files: DataFrame) -> DataFrame:
+    """The files with their `size_bytes`, for which those of a listing are not opened."""
+    if "size_bytes" in files.columns:
+        return files
+    return files.withColumn("size_bytes", file_size("file_bytes"))
+
+
+def with_content(files: DataFrame) -> DataFrame:
+    """The files with their `file_bytes`, and whether each has `changed` since it was listed.
+
+    The files of a listing are spread over the tasks before they are read, so their bytes are never
+    shuffled. Each is looked at again once it is read, since an export may still be running. One
+    that has vanished is empty.
+    """
+    if "file_bytes" in files.columns:
+        return files if "changed" in files.columns else files.withColumn("changed", F.lit(False))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        connect = cache(FileSystem.from_uri)
+        for batch in batches:
+            for index, listed in enumerate(batch.to_pylist()):
+                file_system, top = connect(listed["location"]["root"])
+                path, content = f"{top}/{listed['location']['path']}".rstrip("/"), b""
+                with suppress(FileNotFoundError), file_system.open_input_file(path) as file:
+                    content = file.read()
+                now = file_system.get_file_info(path)
+                has_its_size = len(content) == now.size == listed["size_bytes"]
+                changed = not has_its_size or now.mtime != listed["modified_at"]
+                yield (
+                    batch.slice(index, 1)
+                    .append_column("file_bytes", pa.array([content]))
+                    .append_column("changed", pa.array([changed]))
+                )
+
+    added = StructType.fromDDL("file_bytes binary, changed boolean")
+    return spread_files(files).mapInArrow(read, StructType([*files.schema, *added]))
+
+
+def _entries(root: Folder) -> DataFrame:
+    """The files at or below `root`. One task lists the top, and each subdirectory has its own."""
     uri = root.arrow_uri
 
     def entries(name: str, recursive: bool) -> pa.RecordBatch:
         """What lies in a subdirectory. Its own subdirectories have no size."""
         file_system, top = FileSystem.from_uri(uri)
-        selector = FileSelector(f"{top}/{name}".rstrip("/"), True, recursive)
+        found = [file_system.get_file_info(f"{top}/{name}".rstrip("/"))]
+        if found[0].type == FileType.Directory:
+            found = file_system.get_file_info(FileSelector(found[0].path, True, recursive))
         kinds = [FileType.File] if recursive else [FileType.File, FileType.Directory]
-        found = [entry for entry in file_system.get_file_info(selector) if entry.type in kinds]
+        found = [entry for entry in found if entry.type in kinds]
         return pa.record_batch(
             {
-                "file_id": pa.array([entry.path[len(top) + 1 :] for entry in found], pa.string()),
+                "path": pa.array([entry.path[len(top) + 1 :] for entry in found], pa.string()),
                 "modified_at": pa.array([entry.mtime for entry in found], MOMENT),
                 "size_bytes": pa.array([entry.size for entry in found], pa.int64()),
             }
@@ -117,32 +148,13 @@ def _list_files(root: Folder) -> DataFrame:
     def at_any_depth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(batch["size_bytes"].is_valid())
-            for name in batch["file_id"].filter(batch["size_bytes"].is_null()).to_pylist():
+            for name in batch["path"].filter(batch["size_bytes"].is_null()).to_pylist():
                 yield entries(name, recursive=True)
 
     return (
         root.spark.range(1, numPartitions=1)
         .mapInArrow(at_the_top, ENTRY_SCHEMA)
-        .repartition(shuffle_partitions(root.spark), "file_id")
+        .repartition(shuffle_partitions(root.spark), "path")
         .mapInArrow(at_any_depth, ENTRY_SCHEMA)
-    )
-
-
-def _with_content(listed: DataFrame, root: Folder) -> DataFrame:
-    """The listed files with their `file_bytes`. One that has vanished since is empty."""
-    uri = root.arrow_uri
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, top = FileSystem.from_uri(uri)
-        for batch in batches:
-            for index, name in enumerate(batch["file_id"].to_pylist()):
-                path, content = f"{top}/{name}".rstrip("/"), b""
-                with suppress(FileNotFoundError), file_system.open_input_file(path) as file:
-                    content = file.read()
-                yield batch.slice(index, 1).append_column("file_bytes", pa.array([content]))
-
-    return (
-        listed.select("file_id", "modified_at")
-        .repartition(shuffle_partitions(root.spark), "file_id")
-        .mapInArrow(read, "file_id string, modified_at timestamp, file_bytes binary")
+        .withColumn("location", F.struct(F.lit(uri).alias("root"), "path"))
     )

@@ -1,179 +1,178 @@
-"""Getting whatever rows can be got out of one unreadable extract. This runs inside Spark tasks."""
-
-import codecs
-import csv
-import html
-import io
-import re
-import struct
-import zlib
-from collections import defaultdict
-from collections.abc import Iterator
-from contextlib import suppress
-from enum import StrEnum
-from typing import NamedTuple
-from xml.etree import ElementTree
+"""Getting whatever rows can be got out of unreadable extracts.
 
-from tieout.sources import xls, xlsx
+Python only decodes bytes: the rows of a cut-off archive, the cells of a legacy workbook, or a
+file's text. Spark splits markup and delimited text, puts cells together into rows, and judges how
+much of each file has been recovered.
+"""
 
-# Stands for a cell whose text was in a part of the file that is gone.
-LOST_CELL = "\N{REPLACEMENT CHARACTER}"
+from collections.abc import Iterator
+from functools import reduce
+from itertools import batched
+from typing import NamedTuple
 
-ZIP_ENTRY_SIGNATURE = b"PK\x03\x04"
-ZIP_ENTRY_HEADER = "<8xH8xI4xHH"
-MARKUP_ROW = re.compile(r"<(?:tr|Row)\b[^>]*?(?:/>|>(.*?)</(?:tr|Row)>)", re.I | re.S)
-MARKUP_CELL = re.compile(r"<(?:td|th|Cell)\b([^>]*?)(?:/>|>(.*?)</(?:td|th|Cell)>)", re.I | re.S)
-SHEET_PART = re.compile(r"xl/worksheets/[^/]+\.xml")
-FIRST_SHEET_ID = re.compile(rb"""<sheet\b[^>]*?:id=["']([^"']+)["']""")
-DECLARED_CYRILLIC = re.compile(rb"""(?:encoding|charset)=["']?windows-1251""", re.I)
-DELIMITERS = ";\t,"
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
+from tieout.functions.delimited import OPEN_CELL, split_cells
+from tieout.functions.markup import TABLE_END, plain_text, row_cells, stated_column, table_rows
+from tieout.session import ship_with_tasks
+from tieout.sources import fragments, xls
+from tieout.sources.directory import spread_files, with_content
+from tieout.sources.workbooks import ROWS_PER_BATCH
+from tieout.storage.scratch import materialize
 
-class Recovery(StrEnum):
-    """Whether the first sheet is known to be complete, or there are only some rows, or none."""
+ship_with_tasks(fragments, xls)
 
-    WHOLE = "whole"
-    PARTIAL = "partial"
-    NONE = "none"
+# Whether a file's first sheet is known to be complete, or there are only some rows, or none.
+WHOLE, PARTIAL, NONE = "whole", "partial", "none"
+DELIMITERS = ";\t,"
+FRAGMENT = pa.schema(
+    {
+        "place": pa.int64(),
+        "row_ord": pa.int64(),
+        "cells": pa.list_(pa.string()),
+        "column_no": pa.int32(),
+        "text": pa.string(),
+        "document": pa.string(),
+        "loss": pa.string(),
+    }
+)
+ROW_KEY = ["file_id", "row_ord"]
 
 
 class Salvage(NamedTuple):
-    """The non-empty rows of a file, and the reason why they may not be all of its first sheet."""
-
-    rows: list[xlsx.NumberedRow]
-    loss: str | None
-
-    @property
-    def recovery(self) -> Recovery:
-        return Recovery.NONE if not self.rows else Recovery.PARTIAL if self.loss else Recovery.WHOLE
-
-
-class Incomplete(Exception):
-    """A reader has given all rows that it can, but cannot vouch for them."""
-
-
-def salvage_file(content: bytes) -> Salvage:
-    """The rows up to the point where the file stops making sense. No content makes this fail."""
-    if content.startswith(b"PK"):
-        read = _archive_rows
-    elif content.startswith(b"\xd0\xcf\x11\xe0"):
-        read = _legacy_rows
-    else:
-        read = _text_rows
-    rows = {}
-    with xlsx.noting_damage() as damage:
-        for number, cells in read(content):
-            while cells and not cells[-1]:
-                cells.pop()
-            rows[number] = cells
-    return Salvage(sorted(row for row in rows.items() if row[1]), next(iter(damage), None))
-
-
-class _DamagedWorkbook(xlsx.Workbook):
-    """A workbook whose parts may be missing or end in the middle."""
-
-    def __init__(self, parts: dict[str, bytes]):
-        self._parts, self._broken_parts, self._has_lost_cells = parts, set(), False
-        super().__init__(lambda name: io.BytesIO(parts[name]))
-
-    def first_sheet_rows(self) -> Iterator[xlsx.NumberedRow]:
-        """Where nothing tells which sheet is the first, the first one stored stands in."""
-        known = self._first_sheet_part()
-        part = known or next(name for name in self._parts if SHEET_PART.fullmatch(name))
-        yield from self.rows(xlsx.Sheet("", part))
-        if part in self._broken_parts:
-            raise Incomplete("the sheet breaks off")
-        if self._has_lost_cells:
-            raise Incomplete("some shared texts are lost")
-        if not known:
-            raise Incomplete("the order of the sheets is lost")
-
-    def _first_sheet_part(self) -> str | None:
-        sheets = self.related_parts("worksheet")
-        if named := FIRST_SHEET_ID.search(self._parts.get(xlsx.WORKBOOK_PART, b"")):
-            return sheets.get(named[1].decode())
-        is_the_only_one = len(sheets) == 1 and xlsx.RELATIONS_PART not in self._broken_parts
-        return next(iter(sheets.values())) if is_the_only_one else None
-
-    def _children(self, part: str, parent: str = ".") -> Iterator[ElementTree.Element]:
-        try:
-            yield from super()._children(part, parent)
-        except (KeyError, ElementTree.ParseError):
-            self._broken_parts.add(part)
-
-    def _cell_text(self, cell: ElementTree.Element) -> str:
-        try:
-            return super()._cell_text(cell)
-        except KeyError:
-            self._has_lost_cells = True
-            return LOST_CELL
-
-
-def _archive_rows(content: bytes) -> Iterator[xlsx.NumberedRow]:
-    """A cut-off archive has lost its directory, but each entry also starts with its own header."""
-    parts = {}
-    for match in re.finditer(ZIP_ENTRY_SIGNATURE, content):
-        with suppress(struct.error, zlib.error, UnicodeDecodeError):
-            name, data = _archive_entry(memoryview(content)[match.start() :])
-            parts[name] = data
-    if not any(SHEET_PART.fullmatch(name) for name in parts):
-        raise Incomplete("no sheet is left")
-    return _DamagedWorkbook(parts).first_sheet_rows()
-
-
-def _archive_entry(entry: memoryview) -> tuple[str, bytes]:
-    compressed, size, name_size, extra_size = struct.unpack_from(ZIP_ENTRY_HEADER, entry)
-    rest = entry[struct.calcsize(ZIP_ENTRY_HEADER) :]
-    name, data = str(rest[:name_size], "utf-8"), rest[name_size + extra_size :]
-    if compressed:
-        return name, zlib.decompressobj(-zlib.MAX_WBITS).decompress(data)
-    return name, bytes(data[:size])
-
-
-def _legacy_rows(content: bytes) -> Iterator[xlsx.NumberedRow]:
-    rows = defaultdict(dict)
-    with xlsx.noting_damage() as damage:
-        for row, column, text in xls.first_sheet_cells(content):
-            rows[row + 1][column] = text
-    for number, cells in rows.items():
-        yield number, [cells.get(column, "") for column in range(max(cells) + 1)]
-    if damage:
-        raise Incomplete("the sheet breaks off")
-
-
-def _text_rows(content: bytes) -> Iterator[xlsx.NumberedRow]:
-    """The rows of an HTML table, of an XML spreadsheet's first sheet, or of delimited text."""
-    text = _decoded(content)
-    if text.lstrip().startswith("<"):
-        first_table, *after_it = re.split(r"</table\s*>", text, maxsplit=1, flags=re.I)
-        yield from enumerate(map(_markup_cells, MARKUP_ROW.findall(first_table)), start=1)
-        if not after_it:
-            raise Incomplete("the table breaks off")
-        return
-    header = text.partition("\n")[0]
-    delimiter = max(DELIMITERS, key=header.count)
-    if delimiter not in header or "\0" in text:
-        raise Incomplete("this is no table")
-    yield from enumerate(csv.reader(io.StringIO(text, newline=""), delimiter=delimiter), start=1)
-    raise Incomplete("delimited text does not show whether it is complete")
-
-
-def _markup_cells(row: str) -> list[str]:
-    cells: list[str] = []
-    for attributes, inner in MARKUP_CELL.findall(row):
-        if skipping := re.search(r"""Index=["'](\d{1,5})["']""", attributes):
-            cells += [""] * (int(skipping[1]) - 1 - len(cells))
-        cells.append(html.unescape(re.sub("<[^>]*>", "", inner)))
-    return cells
-
-
-def _decoded(content: bytes) -> str:
-    """Exports come in UTF-16 with a byte order mark, in UTF-8, or in the Windows Cyrillic page."""
-    if content.startswith((b"\xff\xfe", b"\xfe\xff")):
-        return content.decode("utf-16", "replace")
-    if DECLARED_CYRILLIC.search(content, 0, 1024) and not content.startswith(codecs.BOM_UTF8):
-        return content.decode("cp1251", "replace")
-    try:
-        return codecs.getincrementaldecoder("utf-8-sig")().decode(content)
-    except UnicodeDecodeError:
-        return content.decode("cp1251", "replace")
+    """The non-empty `rows` of some files, and one of `outcomes` for each file.
+
+    An outcome has the file's `recovery`, the `loss` that keeps it from being whole, the `row_ord`
+    and `cells` of its header, or a row 0 without any, and its number of `data_rows`.
+    """
+
+    rows: DataFrame
+    outcomes: DataFrame
+
+    @classmethod
+    def of(cls, files: DataFrame) -> "Salvage":
+        """The rows up to where each file stops making sense. No content makes this fail."""
+        found = materialize(_fragments(files))
+        documents = found.where(F.col("document").isNotNull())
+        cells = _markup_cells(documents).unionByName(found.where("column_no IS NOT NULL"), True)
+        sources = [_from_cells(cells), _delimited_rows(documents), _archive_rows(found)]
+        rows = materialize(reduce(DataFrame.unionByName, sources))
+
+        losses = found.groupBy("file_id").agg(F.max(F.coalesce("loss", _text_loss())).alias("loss"))
+        sizes = rows.groupBy("file_id").agg(
+            F.min(F.struct("row_ord", "cells")).alias("header"), F.count("*").alias("n_rows")
+        )
+        recovery = F.when(F.isnull("header"), NONE).when(F.isnull("loss"), WHOLE).otherwise(PARTIAL)
+        outcomes = losses.join(sizes, "file_id", "left").select(
+            "file_id",
+            recovery.alias("recovery"),
+            "loss",
+            F.coalesce("header.row_ord", F.lit(0)).alias("row_ord"),
+            F.coalesce("header.cells", F.array()).alias("cells"),
+            F.coalesce(F.col("n_rows") - 1, F.lit(0)).alias("data_rows"),
+        )
+        return cls(rows, materialize(outcomes))
+
+
+def salvaged_records(files: DataFrame, unreadable: DataFrame) -> DataFrame:
+    """The records of `decode_files`, with `recovery`, for the leading ones of unreadable files."""
+    salvage = Salvage.of(files.join(unreadable, "file_id", "left_semi"))
+    leading = (
+        unreadable.drop("row_ord", "cells", "data_rows")
+        .join(salvage.outcomes, "file_id")
+        .withColumn("error", F.concat_ws("; ", "error", "loss"))
+        .drop("loss")
+    )
+    described = leading.drop("cells", "data_rows").withColumnRenamed("row_ord", "header_ord")
+    rows = salvage.rows.join(described, "file_id").where(F.col("row_ord") > F.col("header_ord"))
+    return leading.unionByName(rows.drop("header_ord"), allowMissingColumns=True)
+
+
+def _fragments(files: DataFrame) -> DataFrame:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_id, content in zip(*batch.columns):
+                found = enumerate(fragments.fragments_of(content.as_py()))
+                for some in batched(found, ROWS_PER_BATCH):
+                    placed = [fragment | {"place": place} for place, fragment in some]
+                    decoded = pa.RecordBatch.from_pylist(placed, FRAGMENT)
+                    yield decoded.add_column(0, "file_id", pa.repeat(file_id, len(some)))
+
+    schema = StructType([files.schema["file_id"], *from_arrow_schema(FRAGMENT)])
+    contents = with_content(spread_files(files)).select("file_id", "file_bytes")
+    return contents.mapInArrow(decode, schema)
+
+
+def _is_markup() -> Column:
+    return F.col("document").rlike(r"(?U)\A\s*<")
+
+
+def _delimiter() -> Column:
+    """The delimiter that a document's first line has most of; null if it is no delimited text."""
+    header = F.substring_index("document", "\n", 1)
+    counts = F.array(*(F.regexp_count(header, F.lit(delimiter)) for delimiter in DELIMITERS))
+    most, is_binary = F.array_max(counts), F.contains("document", F.lit("\0"))
+    commonest = F.element_at(F.lit(list(DELIMITERS)), F.array_position(counts, most).cast("int"))
+    return F.when((most > 0) & ~_is_markup() & ~is_binary, commonest)
+
+
+def _text_loss() -> Column:
+    document = F.col("document")
+    return (
+        F.when(_is_markup(), F.when(~document.rlike(TABLE_END), "the table breaks off"))
+        .when(_delimiter().isNotNull(), "delimited text does not show whether it is complete")
+        .when(document.isNotNull(), "this is no table")
+    )
+
+
+def _markup_cells(documents: DataFrame) -> DataFrame:
+    rows = documents.where(_is_markup()).select("file_id", F.posexplode(table_rows("document")))
+    cells = rows.select(
+        "file_id",
+        (F.col("pos") + 1).cast("long").alias("row_ord"),
+        F.posexplode(row_cells("col")).alias("place", "cell"),
+    )
+    so_far, place = Window.partitionBy(ROW_KEY).orderBy("place"), F.col("place")
+    skipped = F.max(F.greatest(stated_column("cell") - 1 - place, F.lit(0))).over(so_far)
+    return cells.withColumns({"column_no": place + 1 + skipped, "text": plain_text("cell")})
+
+
+def _from_cells(cells: DataFrame) -> DataFrame:
+    """Rows up to their last filled cell. Of a cell that is stored twice, the later text counts."""
+    by_column = F.map_from_entries(F.collect_list(F.struct("column_no", "text"))).alias("texts")
+    columns = F.sequence(F.lit(1), "width")
+    texts = F.transform(columns, lambda at: F.coalesce(F.try_element_at("texts", at), F.lit("")))
+    return (
+        cells.groupBy(*ROW_KEY, "column_no")
+        .agg(F.max_by("text", "place").alias("text"))
+        .where(F.col("text") != "")
+        .groupBy(ROW_KEY)
+        .agg(by_column, F.max("column_no").alias("width"))
+        .select(*ROW_KEY, texts.alias("cells"))
+    )
+
+
+def _delimited_rows(documents: DataFrame) -> DataFrame:
+    quoted_cell = f'(?<![^\n{DELIMITERS}]){OPEN_CELL}"'
+    row = rf"((?:{quoted_cell}|[^\r\n])*+)(?:\r\n?|\n|\z)"
+    lines = F.regexp_extract_all("document", F.lit(row), 1)
+    delimiter, cells = F.col("delimiter"), F.col("cells")
+    split = [F.when(delimiter == each, split_cells(F.col("col"), each)) for each in DELIMITERS]
+    width = F.array_max(F.transform(cells, lambda cell, at: F.when(cell != "", at + 1)))
+    return (
+        documents.withColumn("delimiter", _delimiter())
+        .where(delimiter.isNotNull())
+        .select("file_id", "delimiter", F.posexplode(lines))
+        .withColumns({"row_ord": (F.col("pos") + 1).cast("long"), "cells": F.coalesce(*split)})
+        .select(*ROW_KEY, F.slice(cells, 1, width).alias("cells"))
+        .where(cells.isNotNull())
+    )
+
+
+def _archive_rows(found: DataFrame) -> DataFrame:
+    rows = found.where(F.col("cells").isNotNull())
+    return rows.groupBy(ROW_KEY).agg(F.max_by("cells", "place").alias("cells"))

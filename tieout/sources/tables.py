@@ -116,11 +116,16 @@ def read_groups(spark: SparkSession, data_dir: str) -> OrgGroups:
 
 
 class ExtractTables:
-    """The extract rows in one data folder. A table is opened when it is first asked for."""
+    """The extract rows in one data folder. A table is opened when it is first asked for.
+
+    Rows from another source can be assigned to the tables' attributes. `failed_folders` then names
+    the folders whose files that source could not read.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self.failed_folders: list[str] = []
 
     @cached_property
     def master_rows(self) -> DataFrame:

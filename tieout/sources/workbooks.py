@@ -2,10 +2,13 @@
 
 A zip archive cannot be split, so the unit of parallel work is the file. That is no bottleneck: the
 format ends at about a million rows per sheet, and everything after decoding is spread by row.
+
+Rows leave the task as they are parsed. It holds the compressed file, the workbook's shared strings
+and one batch of rows, however long the sheet is.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import batched
 
 import pyarrow as pa
@@ -15,10 +18,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tieout.functions.files import file_format
-from tieout.session import ship_with_tasks, shuffle_partitions
-from tieout.sources import salvage, xls, xlsx
+from tieout.session import ship_with_tasks
+from tieout.sources import xlsx
 
-ship_with_tasks(xlsx, xls, salvage, sys.modules[__name__])
+ship_with_tasks(xlsx, sys.modules[__name__])
 
 DECODED = pa.schema(
     {
@@ -26,60 +29,43 @@ DECODED = pa.schema(
         "cells": pa.list_(pa.string()),
         "data_rows": pa.int64(),
         "error": pa.string(),
-        "recovery": pa.string(),
     }
 )
 ROWS_PER_BATCH = 10_000
 
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """Deal files evenly over the tasks. Decoding a file costs far more than moving it."""
-    return files.repartition(shuffle_partitions(files.sparkSession), "file_id")
-
-
-def decode_files(
-    files: DataFrame, salvage_damaged: bool = False, with_data: Column | None = None
-) -> DataFrame:
+def decode_files(files: DataFrame, with_data: Column | None = None) -> DataFrame:
     """The rows of each file's first sheet, with the file's other columns and its `file_format`.
 
     Every file gives exactly one *leading* record, the only one whose `data_rows` is not null. It is
-    the header row or, if there is none, a row 0 without cells. A readable file for which
-    `with_data` is false gives no other.
+    the header row or, if there is none, a row 0 without cells. A file for which `with_data` is
+    false gives no other.
 
-    No content makes the job fail: `error` tells why a file could not be read. Such a file has rows
-    only with `salvage_damaged`, and `recovery` then says how much of it they are.
+    No content makes the job fail: the leading record's `error` tells why a file could not be read.
+    That may show only after some of its rows have gone out, which `only_readable` takes back.
     """
     described = files.withColumn("file_format", file_format("file_bytes"))
     carried = described.drop("file_bytes").schema
     described = described.withColumn("with_data", F.lit(True) if with_data is None else with_data)
+    return described.mapInArrow(decode_batches, StructType([*carried, *from_arrow_schema(DECODED)]))
 
-    def records_of(content: bytes, is_wanted: bool) -> Iterator[tuple]:
-        rows, recovery = [], None
-        with xlsx.noting_damage() as damage:
-            rows = xlsx.first_sheet(content)
-        if damage and salvage_damaged:
-            rows, loss = saved = salvage.salvage_file(content)
-            recovery = saved.recovery.value
-            damage.append(loss)
-        state = "; ".join(filter(None, damage)) or None, recovery
-        header, *data = rows or [(0, [])]
-        yield *header, len(data), *state
-        for row in data if is_wanted or damage else []:
-            yield *row, None, *state
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            file_columns, records = batch.drop_columns(["file_bytes", "with_data"]), []
-            for index, content in enumerate(batch["file_bytes"]):
-                for record in records_of(content.as_py(), batch["with_data"][index].as_py()):
-                    records.append((index, *record))
-                    if len(records) == ROWS_PER_BATCH:
-                        yield _as_batch(file_columns, records, DECODED)
-                        records = []
-            if records:
-                yield _as_batch(file_columns, records, DECODED)
+def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What a task of `decode_files` does."""
+    for batch in batches:
+        files = enumerate(zip(batch["file_bytes"], batch["with_data"].to_pylist()))
+        records = (
+            (index, *record)
+            for index, (content, with_data) in files
+            for record in _records_of(content.as_py(), with_data)
+        )
+        for some in batched(records, ROWS_PER_BATCH):
+            yield _as_batch(batch.drop_columns(["file_bytes", "with_data"]), some, DECODED)
+
 
-    return described.mapInArrow(decode, StructType([*carried, *from_arrow_schema(DECODED)]))
+def only_readable(records: DataFrame) -> DataFrame:
+    """The records of the files that could be read to their end, out of a stored table of them."""
+    return records.join(records.where(~is_readable()).select("file_id"), "file_id", "left_anti")
 
 
 def is_leading_record() -> Column:
@@ -88,7 +74,7 @@ def is_leading_record() -> Column:
 
 
 def is_readable() -> Column:
-    """Whether a decoded record comes from a file that could be read."""
+    """Whether a leading record is that of a file that could be read."""
     return F.col("error").isNull()
 
 
@@ -126,12 +112,28 @@ def every_sheet(files: DataFrame, content: str) -> DataFrame:
                 sheets = enumerate(workbook.sheets, start=1)
                 records = ((index, n, *row) for n, sheet in sheets for row in workbook.rows(sheet))
                 for some in batched(records, ROWS_PER_BATCH):
-                    yield _as_batch(batch.drop_columns(content), list(some), added)
+                    yield _as_batch(batch.drop_columns(content), some, added)
 
     return files.mapInArrow(decode, StructType([*carried, *from_arrow_schema(added)]))
 
 
-def _as_batch(files: pa.RecordBatch, records: list[tuple], added: pa.Schema) -> pa.RecordBatch:
+def _records_of(content: bytes, with_data: bool) -> Iterator[tuple]:
+    """A file's data rows, and then its leading record. The topmost row so far is held back."""
+    header, data_rows = None, 0
+    with xlsx.noting_damage() as damage:
+        for row in xlsx.first_sheet(content):
+            if header is None or row[0] < header[0]:
+                header, row = row, header
+            if row is not None:
+                data_rows += 1
+                if with_data:
+                    yield *row, None, None
+    if damage or header is None:
+        header, data_rows = (0, []), 0
+    yield *header, data_rows, next(iter(damage), None)
+
+
+def _as_batch(files: pa.RecordBatch, records: Sequence[tuple], added: pa.Schema) -> pa.RecordBatch:
     """Records, each the index of a file and then the `added` values, beside that file's columns."""
     file_indexes, *columns = zip(*records)
     batch = files.take(pa.array(file_indexes))

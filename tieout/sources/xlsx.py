@@ -6,7 +6,8 @@ The module is sent to the tasks by value, so it imports nothing but the standard
 import io
 import posixpath
 import zipfile
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from decimal import Decimal, InvalidOperation
 from functools import cache, cached_property
@@ -17,7 +18,7 @@ WORKBOOK_PART = "xl/workbook.xml"
 RELATIONS_PART = "xl/_rels/workbook.xml.rels"
 ROW_PARENT = "{*}sheetData"
 CHUNK_BYTES = 2**14
-MAX_COLUMNS = 16_384
+MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
 MAX_NUMBER_DIGITS = 309
 
 NumberedRow = tuple[int, list[str]]
@@ -29,6 +30,21 @@ class Sheet(NamedTuple):
     part: str
 
 
+class SharedStrings:
+    """A workbook's texts, which cells name by number. Each takes its UTF-8 and eight bytes."""
+
+    def __init__(self, texts: Iterable[str]):
+        self._content, self._bounds = bytearray(), array("Q", [0])
+        for text in texts:
+            self._content += text.encode()
+            self._bounds.append(len(self._content))
+
+    def __getitem__(self, number: int) -> str:
+        if number < 0:
+            raise IndexError(f"There is no shared string {number}")
+        return self._content[self._bounds[number] : self._bounds[number + 1]].decode()
+
+
 class Workbook:
     """The sheets of a workbook in their own order, which need not be that of the archive."""
 
@@ -65,6 +81,8 @@ class Workbook:
         number, column_number = 0, cache(_column_number)
         for row in self._children(sheet.part, ROW_PARENT):
             number = int(row.get("r", number + 1))
+            if not 1 <= number <= MAX_ROWS:
+                raise ValueError(f"There is no row {number}")
             cells: list[str] = []
             column = 0
             for cell in row:
@@ -77,9 +95,9 @@ class Workbook:
                 yield number, cells
 
     @cached_property
-    def _strings(self) -> dict[int, str]:
+    def _strings(self) -> SharedStrings:
         part = next(iter(self.related_parts("sharedStrings").values()), "xl/sharedStrings.xml")
-        return dict(enumerate(map(_joined_text, self._children(part))))
+        return SharedStrings(map(_joined_text, self._children(part)))
 
     def _cell_text(self, cell: ElementTree.Element) -> str:
         for child in cell:
@@ -125,10 +143,14 @@ def noting_damage() -> Iterator[list[str]]:
         damage.append(f"{type(problem).__name__}: {problem}")
 
 
-def first_sheet(content: bytes) -> list[NumberedRow]:
-    """All rows of the first sheet; raises unless it decodes completely."""
-    workbook = Workbook.of(content)
-    return sorted(dict(workbook.rows(workbook.sheets[0])).items())
+def first_sheet(content: bytes) -> Iterator[NumberedRow]:
+    """The rows of the first sheet as they are parsed. Raises, however late, unless it is sound."""
+    workbook, is_seen = Workbook.of(content), bytearray(MAX_ROWS + 1)
+    for number, cells in workbook.rows(workbook.sheets[0]):
+        if is_seen[number]:
+            raise ValueError(f"Row {number} is stored twice")
+        is_seen[number] = True
+        yield number, cells
 
 
 def sheet_sizes(content: bytes) -> list[tuple[str, int]]:

@@ -3,24 +3,24 @@
 Spark's `overwrite` mode deletes the old data before the new data is safe. Here every write goes
 to a folder of its own and counts only once an empty marker file names it::
 
-    <path>/00000001-full-5f0c.../         an earlier, complete write
-    <path>/00000002-full-91ab.../         left by a stopped run: no marker, so never read
-    <path>/00000002-full-c47e.../         the latest complete write
-    <path>/_committed/00000001-full-5f0c...
-    <path>/_committed/00000002-full-c47e...
-
-A `full` write replaces everything before it, an `added` one adds to it, and one of the kind `since7`
-replaces the writes from number 7 on. In a `UnitLog`, a write replaces just the groups or deliveries
-that it covers.
+    <path>/commit=00000001-full-5f0c.../         an earlier, complete write
+    <path>/commit=00000002-full-91ab.../         left by a stopped run: no marker, so never read
+    <path>/commit=00000002-full-c47e.../         the latest complete write
+    <path>/_committed/commit=00000001-full-5f0c...
+    <path>/_committed/commit=00000002-full-c47e...
+
+A `full` write replaces everything before it, and an `added` one adds to it. In a `UnitLog`, a write
+replaces just the groups or deliveries that it covers. Commits and their tables are named like
+partitions, so that Spark reads any number of them in one scan.
 """
 
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from dataclasses import dataclass, replace
+from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,7 +29,11 @@ from tieout.storage.folders import Folder, OwnFolder
 MARKER_FOLDER = "_committed"
 FULL = "full"
 ADDED = "added"
-SINCE = "since"
+
+
+def table_path(commit_path: str, table: str) -> str:
+    """Where a write that holds several tables keeps one of them."""
+    return f"{commit_path}/table={table}"
 
 
 class Commit(NamedTuple):
@@ -37,12 +41,72 @@ class Commit(NamedTuple):
     kind: str
     path: str
 
-    @property
-    def first(self) -> int:
-        """The number of the oldest write that this one stands for."""
-        if self.kind.startswith(SINCE):
-            return int(self.kind.removeprefix(SINCE))
-        return 0 if self.kind == FULL else self.number
+    @classmethod
+    def at(cls, path: str) -> "Commit":
+        number, kind, _ = path.rpartition("commit=")[2].split("-")
+        return cls(int(number), kind, path)
+
+
+@dataclass(frozen=True)
+class Saved:
+    """Folders that are read as one partitioned table, with the partitions below `base`.
+
+    Where a folder also holds rows that were replaced since, `current` says in which `commit` each
+    unit counts.
+    """
+
+    base: str
+    paths: Sequence[str]
+    current: DataFrame | None = None
+
+    @classmethod
+    def at(cls, place: "Saved | str") -> "Saved":
+        """A single folder, unless `place` is a `Saved` already."""
+        return place if isinstance(place, Saved) else cls(str(place), [str(place)])
+
+    @classmethod
+    def of_units(cls, base: str, current: DataFrame) -> "Saved":
+        """The commits under `base` that `current` names. The others are not even listed."""
+        names = sorted(row.commit for row in current.select("commit").distinct().collect())
+        return cls(base, [f"{base}/commit={name}" for name in names], current)
+
+    @classmethod
+    def of_logs(cls, spark: SparkSession, base: str, pattern: str) -> "Saved":
+        """The present commits of all logs whose path below `base` matches a glob."""
+        markers = Folder(spark, base).matching(f"{pattern}/{MARKER_FOLDER}/*")
+        commits = [
+            _present("/".join([base, *log, names[-1]]) for names in marked)
+            for log, marked in groupby(markers, lambda names: names[:-2])
+        ]
+        return cls(base, [commit.path for present in commits for commit in present])
+
+    def table(self, name: str) -> "Saved":
+        return replace(self, paths=[table_path(path, name) for path in self.paths])
+
+    def scan(
+        self,
+        reader: DataFrameReader,
+        schema: StructType | str,
+        never_null: Sequence[str] = ("group_name", "folder"),
+        **added: Column,
+    ) -> DataFrame:
+        """The present rows. `added` columns are evaluated in the scan itself.
+
+        Declared types keep a partition like `folder=0381` from becoming a number. A blank one is
+        stored as null, and comes back blank in the columns that are `never_null`.
+        """
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        if self.paths:
+            reader = reader.option("basePath", self.base)
+        rows = reader.schema(fields).load(list(self.paths))
+        if "commit" not in rows.columns:
+            # Without files there are no partitions to take it from.
+            rows = rows.withColumn("commit", F.lit(""))
+        blanks = [name for name in never_null if name in fields.names]
+        rows = rows.withColumns(added).fillna("", blanks)
+        if self.current is not None:
+            rows = rows.join(self.current, self.current.columns, "left_semi")
+        return rows.select(*(f"`{name}`" for name in [*fields.names, *added]))
 
 
 class CommitLog:
@@ -52,23 +116,10 @@ class CommitLog:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._markers = Folder(spark, f"{self.path}/{MARKER_FOLDER}")
-        self._written: list[OwnFolder] = []
 
     def commits(self) -> list[Commit]:
         """The writes that make up the present content, oldest first."""
-        marked = []
-        for name in self._markers.names():
-            number, kind, _ = name.split("-")
-            marked.append(Commit(int(number), kind, f"{self.path}/{name}"))
-        marked.sort(key=lambda commit: (commit.number, -commit.first))
-
-        present, replaced_from = [], math.inf
-        for commit in reversed(marked):
-            if commit.number < replaced_from:
-                present.append(commit)
-                if commit.kind != ADDED:
-                    replaced_from = commit.first
-        return present[::-1]
+        return _present(f"{self.path}/{name}" for name in self._markers.names())
 
     def unfinished(self) -> list[str]:
         """The folders of writes that were cut off. They are never read and are safe to delete."""
@@ -76,38 +127,33 @@ class CommitLog:
         names = Folder(self.spark, self.path).names()
         return [f"{self.path}/{name}" for name in names if name not in finished]
 
-    def read(self, schema: StructType | str, table: str = "") -> DataFrame:
+    def saved(self, only_last: bool = False) -> Saved:
+        """The present writes, or just the last of them."""
+        commits = self.commits()[-1:] if only_last else self.commits()
+        return Saved(self.path, [commit.path for commit in commits])
+
+    def read(self, schema: StructType | str, table: str | None = None) -> DataFrame:
         """The present rows of a Parquet table that each write holds; none if nothing is saved."""
-        paths = [f"{commit.path}/{table}" for commit in self.commits()]
-        return self.spark.read.schema(schema).parquet(*paths)
+        saved = self.saved().table(table) if table else self.saved()
+        return self.spark.read.schema(schema).parquet(*saved.paths)
 
     @contextmanager
-    def write(self, kind: str = FULL, number: int | None = None) -> Iterator[str]:
+    def write(self, kind: str = FULL) -> Iterator[str]:
         """Yield a fresh folder, and commit it if the block succeeds or remove it if it fails."""
-        if number is None:
-            number = 1 + max((commit.number for commit in self.commits()), default=0)
-        draft = OwnFolder(self.spark, self.path, f"{number:08d}-{kind}")
+        number = 1 + max((commit.number for commit in self.commits()), default=0)
+        draft = OwnFolder(self.spark, self.path, f"commit={number:08d}-{kind}")
         try:
             yield draft.path
         except Exception:
             draft.remove()
             raise
         draft.mark_in(self._markers)
-        self._written.append(draft)
-
-    def remove_own_replaced(self) -> None:
-        """Remove the writes made through this object that a later write has replaced."""
-        present = {commit.path for commit in self.commits()}
-        for folder in self._written:
-            if folder.path not in present:
-                folder.remove()
-        self._written = [folder for folder in self._written if folder.path in present]
 
 
 class UnitLog:
-    """Writes that each replace the files of some units, such as groups, and of no others.
+    """Writes that each replace the tables of some units, such as groups, and of no others.
 
-    A commit has its `files`, and a table `current` that names the `commit` of every unit so far. A
+    A commit also has a table `current`, which names the `commit` of every unit so far. An older
     commit that the latest such table does not name is no longer needed.
     """
 
@@ -119,32 +165,33 @@ class UnitLog:
         """Whether nothing has been saved yet."""
         return not self._log.commits()
 
-    def current(self) -> DataFrame:
-        """Each unit with the name of the `commit` that holds its present files."""
-        commits = self._log.commits()
-        if not commits:
+    def last_table(self, name: str) -> DataFrame:
+        """A Parquet table of the latest write."""
+        if self.is_empty():
             raise FileNotFoundError(f"Nothing has been saved under {self._log.path}")
-        return self._log.spark.read.parquet(f"{commits[-1].path}/current")
-
-    def read(self, read_files: Callable[[str], DataFrame]) -> DataFrame:
-        """The present rows, given a function that reads one commit's files with their unit."""
-        current = self.current()
-        in_use = {name for (name,) in current.select("commit").distinct().collect()}
-        latest = self._log.commits()[-1].path.rpartition("/")[2]
-        parts = [read_files(f"{self._log.path}/{latest}/files")]
-        for name in sorted(in_use - {latest}):
-            units = current.where(F.col("commit") == name)
-            rows = read_files(f"{self._log.path}/{name}/files")
-            parts.append(rows.join(units, self.unit, "left_semi"))
-        return reduce(DataFrame.unionByName, parts)
+        return self._log.spark.read.parquet(*self._log.saved(only_last=True).table(name).paths)
+
+    def saved(self) -> Saved:
+        """Every unit's present commit."""
+        if len(self._log.commits()) <= 1:
+            return self._log.saved()
+        return Saved.of_units(self._log.path, self.last_table("current"))
 
     @contextmanager
     def write(self, covered: DataFrame) -> Iterator[str]:
-        """Yield a fresh folder for the files of the units that occur in `covered`."""
+        """Yield a fresh folder for the tables of the units that occur in `covered`."""
         units = covered.select(self.unit).distinct()
         with self._log.write(ADDED) as path:
-            yield f"{path}/files"
-            current = units.withColumn("commit", F.lit(path.rpartition("/")[2]))
+            yield path
+            current = units.withColumn("commit", F.lit(path.rpartition("commit=")[2]))
             if not self.is_empty():
-                current = current.unionByName(self.current().join(units, self.unit, "left_anti"))
-            current.write.parquet(f"{path}/current")
+                others = self.last_table("current").join(units, self.unit, "left_anti")
+                current = current.unionByName(others)
+            current.hint("rebalance").write.parquet(table_path(path, "current"))
+
+
+def _present(paths: Iterable[str]) -> list[Commit]:
+    """The last full write among these commits of one log, and all that came after it."""
+    commits = sorted(map(Commit.at, paths))
+    full = [place for place, commit in enumerate(commits) if commit.kind == FULL]
+    return commits[max(full, default=0) :]

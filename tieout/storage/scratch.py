@@ -69,9 +69,11 @@ def materialize(
     return write_table(rows, _new_table_path(rows.sparkSession), options)
 
 
-def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+def materialize_result(
+    spark: SparkSession, compute: Callable[[], DataFrame], options: Mapping[str, str] | None = None
+) -> DataFrame:
     """`materialize` what `compute` returns, and free the disk that it used on the way."""
-    return materialize_results(spark, lambda: [compute()])[0]
+    return materialize_results(spark, lambda: [compute()], options)[0]
 
 
 def materialize_results(

@@ -2,15 +2,19 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tieout import settings
 from tieout.sources.tables import locate_table, schema_of
-from tieout.storage.commits import ADDED, FULL, SINCE, Commit, CommitLog
+from tieout.storage.folders import Folder
 from tieout.storage.scratch import scratch_space
 
+# Spark puts this file into a folder once it has written all of it, unless a cluster turns that off.
+SUCCESS_FILE = "_SUCCESS"
+WITH_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
@@ -29,13 +33,12 @@ def stream_table(
 
 
 class BatchTable:
-    """A stored table to which each micro-batch adds rows once, even if the batch is replayed.
+    """A Parquet table partitioned by `batch_id`, which takes a replayed batch only once.
 
-    `merge` folds the rows of several batches into the table's content, and must accept its own
-    result as input. It runs when the table is read, and now and then for good, which bounds the
-    work of reading. Without it the table is a plain list of all rows, whose older batches are
-    gathered into ever larger writes. Files are sorted by `stored_by`, so that a batch which filters
-    on these columns skips the rest of the history.
+    A batch that was cut off is written again as a further `attempt` within its partition, and only
+    the attempt that Spark has finished is read. `merge` folds the rows of several batches into the
+    table's content. Files are sorted by `stored_by`, so that a batch which filters on these columns
+    skips the rest of the history.
     """
 
     def __init__(
@@ -46,66 +49,44 @@ class BatchTable:
         merge: Callable[[DataFrame], DataFrame] | None = None,
         stored_by: Sequence[str] = (),
     ):
-        self._log = CommitLog(spark, path)
+        self._folder = Folder(spark, path)
         self._schema = schema
         self._merge = merge
         self._stored_by = stored_by
-        self._compact_after = settings.COMPACT_AFTER_BATCHES.of(spark)
 
     def add(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch's rows, which must already be merged among themselves."""
-        commits = self._log.commits()
-        if commits and commits[-1].number >= batch_id:
+        if self._finished(batch_id):
             return
-        if self._merge is None:
-            self._gather(commits, batch_id)
-        if self._merge is not None and len(commits) >= self._compact_after:
-            self._write(self._merge(self._rows_of(commits).unionByName(rows)), FULL, batch_id)
-        else:
-            self._write(rows, ADDED, batch_id)
+        if self._stored_by:
+            rows = rows.sortWithinPartitions(*self._stored_by)
+        attempt = self._folder / f"batch_id={batch_id}/attempt={uuid4().hex}"
+        rows.write.options(**WITH_SUCCESS_FILE).parquet(attempt.path)
 
     def is_empty(self) -> bool:
         """Whether no batch has been stored yet."""
-        return not self._log.commits()
+        return not self._finished()
 
     def read(self) -> DataFrame:
         """The content as of the last stored batch."""
-        commits = self._log.commits()
-        rows = self._rows_of(commits)
-        return self._merge(rows) if self._merge and len(commits) > 1 else rows
+        paths = self._finished()
+        rows = self._rows_in(paths)
+        return self._merge(rows) if self._merge and len(paths) > 1 else rows
 
     def unmerged(self) -> DataFrame:
         """The stored rows before merging, for readers that first narrow them down."""
-        return self._rows_of(self._log.commits())
-
-    def last_added(self) -> DataFrame:
-        """The rows of the last stored batch of a table without `merge`."""
-        return self._rows_of(self._log.commits()[-1:])
-
-    def _gather(self, commits: list[Commit], n_batches: int) -> None:
-        """Rewrite every n batches as one write, every n of those as one again, and so on.
-
-        The number of writes, and how often a row is rewritten, then grow only with the logarithm of
-        the stream's age.
-        """
-        fan_in, span = max(2, self._compact_after), 1
-        while n_batches and n_batches % (span * fan_in) == 0:
-            span *= fan_in
-        recent = [commit for commit in commits if commit.first >= n_batches - span]
-        if len(recent) > 1:
-            self._write(self._rows_of(recent), f"{SINCE}{recent[0].first}", recent[-1].number)
-
-    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        if kind != ADDED:
-            # What the previous compaction replaced has had time to be read to its end.
-            self._log.remove_own_replaced()
-        if self._stored_by:
-            rows = rows.sortWithinPartitions(*self._stored_by)
-        with self._log.write(kind, number) as path:
-            rows.write.parquet(path)
+        return self._rows_in(self._finished())
+
+    def added_by(self, batch_id: int) -> DataFrame:
+        """The stored rows of one batch."""
+        return self._rows_in(self._finished(batch_id))
+
+    def _finished(self, batch_id: int | str = "*") -> list[str]:
+        found = self._folder.matching(f"batch_id={batch_id}/attempt=*/{SUCCESS_FILE}")
+        return ["/".join([self._folder.path, *names[:-1]]) for names in found]
 
-    def _rows_of(self, commits: list[Commit]) -> DataFrame:
-        return self._log.spark.read.schema(self._schema).parquet(*(c.path for c in commits))
+    def _rows_in(self, paths: list[str]) -> DataFrame:
+        return self._folder.spark.read.schema(self._schema).parquet(*paths)
 
 
 class StreamJob(ABC):

@@ -5,11 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.functions.files import utc_day
 from tieout.groups import OrgGroups
 from tieout.operators.audit import AUDIT_OK, with_audit_result
 from tieout.operators.manifest import extract_files
 from tieout.session import concurrently
-from tieout.sources.workbooks import decode_files, is_leading_record, is_readable, spread_files
+from tieout.sources.directory import spread_files
+from tieout.sources.workbooks import decode_files, is_leading_record, is_readable, only_readable
 from tieout.streaming.base import StreamJob
 
 _FILE = "file_id bigint, delivery_id bigint, folder string, file_name string, modified_at timestamp"
@@ -24,7 +26,6 @@ FIGURES = ("file_count", "total_bytes", "failed_audit", "unreadable", "data_rows
 FIGURE_SCHEMA = "intake_day date, folder string, kind string, " + ", ".join(
     f"{figure} bigint" for figure in FIGURES
 )
-SECONDS_PER_DAY = 86_400
 
 
 class WorkbookIntake(StreamJob):
@@ -41,7 +42,7 @@ class WorkbookIntake(StreamJob):
         extracts = extract_files(batch, self._groups)
         self._records.add(batch_id, decode_files(with_audit_result(spread_files(extracts))))
 
-        files = self._records.last_added().where(is_leading_record())
+        files = self._records.added_by(batch_id).where(is_leading_record())
         unreadable = files.where(~is_readable()).select("file_id", "file_format", "error")
         concurrently(
             self.spark,
@@ -54,7 +55,8 @@ class WorkbookIntake(StreamJob):
 
     def decoded_rows(self) -> DataFrame:
         """The rows of all readable files so far, headers included."""
-        return self._records.read().where(F.size("cells") > 0).select("file_id", "row_ord", "cells")
+        rows = only_readable(self._records.read()).where(F.size("cells") > 0)
+        return rows.select("file_id", "row_ord", "cells")
 
     def set_aside(self) -> DataFrame:
         """The unreadable files so far, with their real format and their bytes."""
@@ -62,10 +64,8 @@ class WorkbookIntake(StreamJob):
 
 
 def _figures_per_file(files: DataFrame) -> DataFrame:
-    # The day is counted from the epoch so that it is the UTC day in any session time zone.
-    utc_day = F.floor(F.unix_seconds("modified_at") / SECONDS_PER_DAY).cast("int")
     return files.select(
-        F.date_from_unix_date(utc_day).alias("intake_day"),
+        utc_day("modified_at").alias("intake_day"),
         "folder",
         F.explode("kinds").alias("kind"),
         F.lit(1).alias("file_count"),
