@@ -220,6 +220,10 @@ class WorkbookModel:
 
     @cached_property
     def reconcile_workbooks(self):
+        return self._for_each_delivery("reconcile_pairs")
+
+    def _for_each_delivery(self, name: str) -> list[tuple]:
+        """The rows of a statement on conformed extracts, each after its delivery."""
         inputs = {
             "master_conform": (
                 self.workbook_master_scan,
@@ -238,7 +242,7 @@ class WorkbookModel:
         lines = []
         for delivery in self._deliveries:
             tables = {name: table(delivery, *source) for name, source in inputs.items()}
-            result = run_sql(statement("reconcile_pairs", given=inputs), self._data_dir, **tables)
+            result = run_sql(statement(name, given=inputs), self._data_dir, **tables)
             lines += [(delivery, *line) for line in bag(result).elements()]
         return lines
 
@@ -254,8 +258,8 @@ class WorkbookModel:
             link = row["link_role"], *source(file, row), row["partner"]
             links[file["delivery_id"], file["folder"], row["customer"]].append(link)
 
-        rows, findings = [], [line for line in self.reconcile_workbooks if line[3] == "mismatch"]
-        for delivery, group, folder, customer in {(*line[:3], line[5]) for line in findings}:
+        rows, checks = [], self._for_each_delivery("partner_checks")
+        for delivery, group, folder, customer in {row[:4] for row in checks if row[-1] != "clean"}:
             owner = delivery, folder, customer
             for at, place in enumerate(masters[owner]):
                 rows.append((*owner, "master_repeat" if at else "master", *place, ""))

@@ -148,7 +148,10 @@ def cells_as(report: Report) -> list[Column]:
 def _exported_files(spark: SparkSession, place: Saved | str, book: Sequence[str]) -> DataFrame:
     keys = [f"{key} {'string' if key == 'group_name' else 'bigint'}" for key in book]
     schema = ", ".join([BINARY_FILE_SCHEMA, *keys])
-    return Saved.at(place).table(WORKBOOK_TABLE).scan(spark.read.format("binaryFile"), schema)
+    books = Saved.at(place).table(WORKBOOK_TABLE)
+    if not any(folders.Folder(spark, path).names() for path in books.paths):
+        return spark.createDataFrame([], schema)
+    return books.scan(spark.read.format("binaryFile"), schema)
 
 
 def _all_lines(
