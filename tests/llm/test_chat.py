@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support.tables import bag, read_rows
 from tieout.llm.chat import ChatTemplate, format_conversations, masked_texts, parse_messages
-from tieout.llm.queries import chat_digests, read_table
+from tieout.llm.queries import chat_digests, formatted_chats
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 FRAGMENTS = ["<turn>", "</turn>", "</turn>\n", "<text>", "turn>", "/turn>", "$1", *"<\\\né😀"]
@@ -67,10 +67,26 @@ def test_hostile_messages_are_read_back_exactly(spark, max_messages):
     assert formatted.select(F.max(F.size(parse_messages(F.col("text"))))).first()[0] <= max_messages
 
 
+def test_joined_segments_are_the_same_text_whatever_their_size(spark):
+    # Made-up chat turns.
+    rows = hostile_messages() + [(60, turn, "assistant", "x") for turn in range(600)]
+    messages, results = spark.createDataFrame(rows, SCHEMA), []
+    for max_messages in (1, 16, 512, 10_000):
+        texts, turns = defaultdict(str), defaultdict(int)
+        segments = format_conversations(messages, max_messages=max_messages).orderBy("segment")
+        for row in segments.collect():
+            texts[row.conv_id] += row.text
+            turns[row.conv_id] += row.n_turns
+        results.append((texts, turns))
+    assert results[:3] == [results[3]] * 3 and results[3][1][60] == 1
+
+
 def test_the_sample_is_read_back_exactly(spark, sample_dir):
     rows = [tuple(row.values()) for row in read_rows(sample_dir, "conversations")]
-    digests = chat_digests(format_conversations(read_table(spark, sample_dir, "conversations")))
-    assert bag(row[:5] for row in digests.collect()) == bag(digests_of(rows))
+    # A made-up chat turn.
+    more = [(-1, 0, "assistant", "</turn>")]
+    digests = formatted_chats(spark, sample_dir, spark.createDataFrame(more, SCHEMA))
+    assert bag(row[:5] for row in digests.collect()) == bag(digests_of(rows + more))
 
 
 def test_a_template_chooses_the_marks_and_the_trained_roles(spark):

@@ -11,6 +11,7 @@ Every message keeps its own `<text>` mark, so that the rows can be read back exa
 
 import re
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 from tieout.operators.numbering import number_rows
 from tieout.storage.scratch import materialize
 
+# The roles of the messages just before and after a segment.
+NEIGHBOURS = ("role_before", "role_after")
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -65,11 +69,13 @@ def format_conversations(
     The result has `conv_id`, `segment`, the formatted `text`, its `n_turns` after merging, and
     `loss_spans`: the `start` and `end` in characters of each message that is trained on. A
     conversation with more than `max_messages` messages goes on in further segments, numbered from
-    0, so that no task holds more than that many of them.
+    0, so that no task holds more than that many of them. A turn goes on from one segment into the
+    next, and counts where it opens: joined up, the segments are the same text for any such limit.
 
     A null text or role is empty. Messages without a turn number come last, ties go by role and
     text, and repeated rows are all kept. Rows without a `conv_id` form one conversation. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives no rows. A long text is written whole; a segment
+    takes a few times its size in memory.
     """
     rows = messages.select(
         F.struct("conv_id").alias("conversation"),
@@ -82,13 +88,17 @@ def format_conversations(
     return (
         _with_segments(rows, max_messages)
         .groupBy("conversation", "segment")
-        .agg(F.sort_array(F.collect_list("message")).alias("messages"))
-        .withColumn("turns", _merged(F.col("messages"), template))
+        .agg(
+            F.sort_array(F.collect_list("message")).alias("messages"),
+            *(F.max(name).alias(name) for name in NEIGHBOURS),
+        )
+        .withColumn("merged", _merged(F.col("messages"), template))
+        .withColumn("turns", _marked(F.col("merged"), template))
         .select(
             "conversation.conv_id",
             "segment",
             _rendered(F.col("turns"), template).alias("text"),
-            F.size("turns").cast("long").alias("n_turns"),
+            F.size(F.array_remove("turns.opening", "")).cast("long").alias("n_turns"),
             _loss_spans(F.col("turns"), template).alias("loss_spans"),
         )
     )
@@ -121,16 +131,21 @@ def _with_segments(rows: DataFrame, max_messages: int) -> DataFrame:
     """Overlong conversations are numbered by a sort over all tasks; the rest need no numbers."""
     sizes = rows.groupBy("conversation").count()
     overlong = materialize(sizes.where(F.col("count") > max_messages).select("conversation"))
-    whole = rows.withColumn("segment", F.lit(0).cast("long"))
+    no_neighbours = dict.fromkeys(NEIGHBOURS, F.lit(None).cast("string"))
+    whole = rows.withColumns({"segment": F.lit(0).cast("long"), **no_neighbours})
     if overlong.isEmpty():
         return whole
     numbered = number_rows(
         rows.join(overlong, "conversation", "left_semi"), ["conversation"], ["message"], "number"
     )
-    segment = F.floor((F.col("number") - 1) / max_messages).alias("segment")
-    return whole.join(overlong, "conversation", "left_anti").unionByName(
-        numbered.select("conversation", "message", segment)
-    )
+    previous, own, following = (F.floor((F.col("number") - n) / max_messages) for n in (2, 1, 0))
+    parts = [numbered.select("conversation", "message", own.alias("segment"))]
+    for name, told in zip(NEIGHBOURS, (following, previous)):
+        role = F.col("message.role").alias(name)
+        at_the_edge = numbered.where((told != own) & (told >= 0))
+        parts.append(at_the_edge.select("conversation", role, told.alias("segment")))
+    short = whole.join(overlong, "conversation", "left_anti")
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts, short)
 
 
 def _merged(messages: Column, template: ChatTemplate) -> Column:
@@ -151,14 +166,23 @@ def _merged(messages: Column, template: ChatTemplate) -> Column:
     return F.aggregate(messages, no_turns, add)
 
 
-def _opening(turn: Column, template: ChatTemplate) -> Column:
-    return F.concat(F.lit(template.turn_start), template.escape(turn.role))
+def _marked(turns: Column, template: ChatTemplate) -> Column:
+    """The turns with their `opening` and `closing`, blank where one spans two segments."""
+
+    def marked(turn: Column, at: Column) -> Column:
+        is_resumed = (at == 0) & (turn.role == F.col("role_before"))
+        goes_on = (at == F.size(turns) - 1) & (turn.role == F.col("role_after"))
+        opening = F.concat(F.lit(template.turn_start), template.escape(turn.role))
+        opened = turn.withField("opening", F.when(is_resumed, "").otherwise(opening))
+        return opened.withField("closing", F.when(goes_on, "").otherwise(template.closing))
+
+    return F.transform(turns, marked)
 
 
 def _rendered(turns: Column, template: ChatTemplate) -> Column:
     def render(turn: Column) -> Column:
-        body = F.concat_ws(template.message_start, _opening(turn, template), turn.texts)
-        return F.concat(body, F.lit(template.closing))
+        body = F.concat_ws(template.message_start, turn.opening, turn.texts)
+        return F.concat(body, turn.closing)
 
     return F.array_join(F.transform(turns, render), "")
 
@@ -179,9 +203,9 @@ def _loss_spans(turns: Column, template: ChatTemplate) -> Column:
 
         return F.aggregate(
             turn.texts,
-            cursor(before.position + F.length(_opening(turn, template)), before.spans),
+            cursor(before.position + F.length(turn.opening), before.spans),
             past_message,
-            lambda at: cursor(at.position + len(template.closing), at.spans),
+            lambda at: cursor(at.position + F.length(turn.closing), at.spans),
         )
 
     no_spans = F.array().cast("array<struct<start: bigint, end: bigint>>")

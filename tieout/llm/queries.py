@@ -169,10 +169,10 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
     """
     read_back = F.struct(
         "segment",
-        parse_messages(F.col("text")).alias("messages"),
+        "text",
         F.array_join(masked_texts(F.col("text"), F.col("loss_spans")), "").alias("masked"),
     )
-    messages, masked = F.flatten("segments.messages"), F.array_join("segments.masked", "")
+    messages, masked = F.col("messages"), F.array_join("segments.masked", "")
     lines = F.transform(messages, lambda each: F.concat_ws("\n", each.role, each.text, F.lit("")))
     return (
         formatted.groupBy("conv_id")
@@ -181,6 +181,7 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
             F.sum(F.length("text")).alias("formatted_chars"),
             F.sum("n_turns").alias("n_merged_turns"),
         )
+        .withColumn("messages", parse_messages(F.array_join("segments.text", "")))
         .select(
             "conv_id",
             F.size(messages).cast("long").alias("n_turns"),
