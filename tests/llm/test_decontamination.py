@@ -1,11 +1,12 @@
 import re
+from random import Random
 
 import pytest
 
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose
 from tests.support.tables import bag, read_rows
-from tieout.llm import queries
+from tieout.llm import decontamination, queries
 from tieout.llm.decontamination import drop_contaminated, find_contamination
 
 # Benchmark questions made up for the test.
@@ -72,6 +73,62 @@ def test_a_question_that_is_mostly_slots_is_found_with_other_parameters(spark):
     assert bag(result.select("doc_id", "item_ids", "matched_tokens")) == bag(expected)
 
 
+def test_a_short_item_is_found_where_it_is_a_sentence_or_a_line(spark, caplog):
+    # Questions made up for the test.
+    items = ["Define photosynthesis briefly.", "What is 17 times 23?", "Convert 15 miles to km."]
+    items.append("?")
+    cases = [
+        ("Define photosynthesis briefly.", [0]),
+        ("homework\ndefine photosynthesis briefly\nby Monday", [0]),
+        ("Try this: What is 19 times 3.5? Then go on.", [1]),
+        ("Convert 20 miles to km.", [2]),
+        ("We define photosynthesis briefly below.", []),
+        ("What is 19 times 31 plus 4?", []),
+    ]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    result = find_contamination(docs, documents(spark, list(enumerate(items)), "item_id"))
+    assert bag(result.select("doc_id", "item_ids")) == bag(enumerate(case[1] for case in cases))
+    assert "cannot be searched for: 1," in caplog.text
+
+
+def test_an_instruction_that_many_items_share_is_no_leak_and_joins_nothing(spark, monkeypatch):
+    def counted(matches, alignments=decontamination._alignments):
+        n_sources.append(matches.select("source").distinct().count())
+        return alignments(matches)
+
+    n_sources, stem = [], prose(70, 17)
+    monkeypatch.setattr(decontamination, "_alignments", counted)
+    items = [(n, f"{stem} {prose(1000 + n, 15)}") for n in range(100)]
+    rows = [(n, f"{stem} other {prose(2000 + n, 15)}") for n in range(100)]
+    rows += [(100, items[7][1]), (101, prose(1008, 15)), (102, f"{stem} {prose(1009, 3)}")]
+    result = find_contamination(documents(spark, rows), documents(spark, items, "item_id"))
+    leaks = result.where("contaminated").select("doc_id", "item_ids")
+    assert bag(leaks) == bag([(100, [7]), (101, [8])])
+    assert n_sources == [3]
+
+
+def test_random_templates_are_found_just_where_their_slots_are_filled_consistently(spark):
+    random, items, rows, expected = Random(0), [], [], []
+    names, units = ["Tom", "Anna", "Émile", "Zed", "Ida"], ["miles", "euros", "hours", "litres"]
+
+    def parameters():
+        chosen = [*random.sample(names, 2), *random.sample(range(999), 2), random.choice(units)]
+        values = dict(zip(["a", "b", "x", "y", "unit"], chosen))
+        return values | {"again": values["a"]}
+
+    for n in range(150):
+        slots = random.sample(["{a}", "{b}", "{again}", "{x} {unit}", "{y}"], 5)
+        fixed = [prose(10 * n + at, at % 3 + 1) for at in range(len(slots))]
+        template = " ".join(f"{slot} {words}" for slot, words in zip(slots, fixed))
+        items.append((n, template.format(**parameters())))
+        is_consistent = n % 3 > 0
+        copy = template.format(**parameters() | ({} if is_consistent else {"again": "Nobody"}))
+        rows.append((n, f"{prose(3000 + n, 20)} {copy} {prose(4000 + n, 20)}"))
+        expected.append((n, [n] * is_consistent))
+    result = find_contamination(documents(spark, rows), documents(spark, items, "item_id"))
+    assert bag(result.select("doc_id", "item_ids")) == bag(expected)
+
+
 def test_the_sample_has_the_leaks_that_plain_windows_show(spark, sample_dir):
     def windows(text: str) -> frozenset:
         return corpora.shingle_set(re.findall(r"[^\W_]+", text.lower()), 13)

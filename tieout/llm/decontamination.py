@@ -6,12 +6,17 @@ item's windows that match at the same shift belong. It counts if it is long enou
 consistent: what the item says twice is replaced the same way both times, and two of its names do
 not become one.
 
+An instruction that many items start with says nothing about any one of them. Its windows are their
+*stem*: they seed nothing, which also keeps them from being joined with every such item, and their
+tokens do not count towards an alignment's length.
+
 The tasks first test each window against a bitmap of the items' hashes, whose size is bounded, so
 that hardly any but the matching windows enter the join.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +27,9 @@ from tieout.llm.arrays import range_sums, to_lists
 from tieout.llm.documents import id_and_text, in_small_batches, restored, with_carried
 from tieout.llm.templates import Canonicaliser, Kind, Template
 from tieout.llm.texts import Texts, shingle_hashes
+from tieout.notices import announce
 from tieout.operators.skew import Many, balanced_join, join_summary
+from tieout.session import concurrently
 from tieout.storage.scratch import materialize, materialize_result
 
 # The bitmap has about this many bits per window of the benchmark, and at most 16 MiB.
@@ -31,7 +38,8 @@ MAX_BITMAP_LOG_BITS = 27
 
 WINDOW_SCHEMA = (
     "source struct<id: long, text_hash: long>, reading int, window long, position long,"
-    " n_tokens long, tokens array<struct<kind: tinyint, value: long>>"
+    " n_tokens long, tokens array<struct<kind: tinyint, value: long>>,"
+    " opens boolean, closes boolean"
 )
 
 
@@ -40,15 +48,20 @@ class Decontamination:
     """When a document holds an item.
 
     An alignment must cover `min_matched_tokens` of the item, or all of a shorter one. It needs
-    `min_fixed_words` that are not placeholders, so an item with fewer words is never found: it
-    could not be told from chance. Its seed is a window with that many or, if the item has no such
-    window, with as many as any has. At least `min_consistency` of the substitutions must agree.
+    `min_fixed_words` that are not placeholders. With fewer it could not be told from chance, unless
+    it is the whole item and stands as a sentence or a line of its own. Its seed is a window with
+    that many or, if the item has no such window, with as many as any has. At least
+    `min_consistency` of the substitutions must agree.
+
+    A window is part of an item's stem if more than `stem_factor` times as many items hold it as
+    hold the item's rarest window.
     """
 
     window_tokens: int = 8
     min_fixed_words: int = 4
     min_matched_tokens: int = 13
     min_consistency: float = 0.9
+    stem_factor: int = 4
 
 
 def find_contamination(
@@ -59,8 +72,10 @@ def find_contamination(
     `benchmark` has `item_id` and `text`. Of the row's longest alignment, `matched_tokens` is the
     length, `coverage` the share of the item, and `reparameterised` whether a slot was changed.
 
-    Null and empty texts match nothing, on either side. Repeated rows and rows without an id are
-    judged like any other, and an item without an id contaminates but is not listed.
+    Null and empty texts match nothing, and items without a word are reported as not searched for.
+    Repeated rows and rows without an id are judged like any other, and an item without an id
+    contaminates but is not listed. Other columns are ignored, and either table may be empty. A long
+    text is searched whole, in about 40 times its size in memory.
     """
     rows = id_and_text(docs).select("doc_id", _source("doc_id"))
     return rows.join(_leaks(docs, benchmark, rules), "source", "left").select(
@@ -91,7 +106,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: Decontamination) -> Dat
     """Each contaminated `source`, its `item_ids` and its `best` alignment."""
 
     def compute() -> DataFrame:
-        items = materialize(_item_windows(benchmark, rules))
+        items = _item_windows(benchmark, rules)
         hits = _document_windows(docs, items).withColumnsRenamed({"tokens": "found"})
         originals = items.select(
             "reading",
@@ -102,11 +117,12 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: Decontamination) -> Dat
             "tokens",
             "is_seed",
         )
-        aligned = _alignments(_matches(materialize(hits.drop("n_tokens")), originals))
-        needed = F.least("item_tokens", F.lit(rules.min_matched_tokens))
+        matches = _matches(materialize(hits.drop("n_tokens")), originals, rules)
+        stems = materialize(_stems(items))
+        aligned = Many(_alignments(matches), ["source"], counted_on=matches)
         return (
-            aligned.where(F.col("matched_tokens") >= needed)
-            .where(_n_fixed_words() >= rules.min_fixed_words)
+            balanced_join([aligned, stems], ["item", "reading"], "left")
+            .where(_is_long_enough(rules))
             .where(F.col("consistency") >= rules.min_consistency)
             .groupBy("source")
             .agg(
@@ -118,13 +134,34 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: Decontamination) -> Dat
     return materialize_result(docs.sparkSession, compute)
 
 
-def _matches(hits: DataFrame, originals: DataFrame) -> DataFrame:
+def _is_long_enough(rules: Decontamination) -> Column:
+    """Whether an alignment has enough of its item, also without the tokens of the item's `stem`."""
+    most, is_whole = F.lit(rules.min_matched_tokens), F.col("coverage") == 1
+    stem = F.coalesce("stem", F.array())
+    own_tokens = F.col("item_tokens") - F.size(stem)
+    own_matched = F.size(F.array_except("tokens.place", stem))
+    has_own = is_whole | ((own_tokens > 0) & (own_matched >= F.least(own_tokens, most)))
+    is_telling = (_n_fixed_words() >= rules.min_fixed_words) | (is_whole & F.col("stands_alone"))
+    return (F.col("matched_tokens") >= F.least("item_tokens", most)) & has_own & is_telling
+
+
+def _stems(items: DataFrame) -> DataFrame:
+    """The places of the tokens in each item's `stem`, for the items and readings that have one."""
+    places = F.explode(F.sequence("position", F.col("position") + F.size("tokens") - 1))
+    in_stems = items.where("is_stem").select(F.col("source").alias("item"), "reading", places)
+    return in_stems.groupBy("item", "reading").agg(F.collect_set("col").alias("stem"))
+
+
+def _matches(hits: DataFrame, originals: DataFrame, rules: Decontamination) -> DataFrame:
     """The matching seeds, and the other windows of their items that match at the same shifts.
 
     Windows that are mostly slots fit many items, so they are looked up only where a seed points.
     """
     spread = Many(hits, ["source", "position"])
-    seeded = materialize(join_summary(spread, originals.where("is_seed"), ["reading", "window"]))
+    is_all_there_is = F.col("item_tokens") == F.size("tokens")
+    is_too_little = is_all_there_is & (_n_fixed_words() < rules.min_fixed_words)
+    seeded = join_summary(spread, originals.where("is_seed"), ["reading", "window"])
+    seeded = materialize(seeded.where(~is_too_little | (F.col("opens") & F.col("closes"))))
     shift = (F.col("position") - F.col("item_position")).alias("shift")
     shifts = seeded.select("source", "item", "reading", shift).distinct()
     candidates = Many(shifts, ["source", "shift"], counted_on=seeded)
@@ -158,10 +195,13 @@ def _alignments(matches: DataFrame) -> DataFrame:
     n_substitutions = n_distinct(slots, "original", "found")
     n_split = n_substitutions - n_distinct(slots, "original")
     n_merged = n_distinct(names, "original", "found") - n_distinct(names, "found")
+    is_first = F.col("item_position") == 0
+    is_last = F.col("item_position") + F.size("found") == F.col("item_tokens")
+    stands_alone = F.bool_or(is_first & F.col("opens")) & F.bool_or(is_last & F.col("closes"))
     return (
         matches.select("*", F.posexplode("tokens").alias("offset", "original"))
         .groupBy("source", "item", "item_tokens", "reading", shift)
-        .agg(F.collect_set(token).alias("tokens"))
+        .agg(F.collect_set(token).alias("tokens"), stands_alone.alias("stands_alone"))
         .withColumns(
             {
                 "matched_tokens": F.size("tokens"),
@@ -174,21 +214,33 @@ def _alignments(matches: DataFrame) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, rules: Decontamination) -> DataFrame:
-    """All windows of the items with enough fixed words, and whether each `is_seed`.
+    """All windows of the items, stored, and whether each `is_stem` and `is_seed`.
 
-    An item shorter than a window is one window.
+    An item shorter than a window is one window. A reading of nothing but placeholders has none.
     """
 
     def is_telling(template: Template, width: int, at: np.ndarray, _: np.ndarray) -> np.ndarray:
         own_width = np.minimum(np.diff(template.bounds), rules.window_tokens)
         n_fixed = range_sums(template.kinds == Kind.WORD, template.bounds[:-1], template.bounds[1:])
-        return ((own_width == width) & (n_fixed >= rules.min_fixed_words))[template.rows()[at]]
+        return ((own_width == width) & (n_fixed > 0))[template.rows()[at]]
 
     items = benchmark.select(_source("item_id"), F.col("text").cast("string")).distinct()
-    widths = list(range(rules.min_fixed_words, rules.window_tokens + 1))
-    most = F.max(_n_fixed_words()).over(Window.partitionBy("source", "reading"))
-    is_seed = _n_fixed_words() >= F.least(most, F.lit(rules.min_fixed_words))
-    return _windows(items, widths, is_telling).withColumn("is_seed", is_seed)
+    windows = materialize(_windows(items, list(range(1, rules.window_tokens + 1)), is_telling))
+    wordless = items.join(windows, "source", "left_anti").select("source.id", "text")
+
+    key, item = ["reading", "window"], Window.partitionBy("source", "reading")
+    holders = windows.groupBy(key).agg(F.count_distinct("source").alias("n_items"))
+    counted = balanced_join([Many(windows, ["source"]), holders], key).withColumn(
+        "is_stem", F.col("n_items") > rules.stem_factor * F.min("n_items").over(item)
+    )
+    n_fixed = F.when(F.col("is_stem"), -1).otherwise(_n_fixed_words())
+    is_seed = n_fixed >= F.least(F.max(n_fixed).over(item), F.lit(rules.min_fixed_words))
+    stored, _ = concurrently(
+        benchmark.sparkSession,
+        partial(materialize, counted.withColumn("is_seed", is_seed)),
+        partial(announce, wordless, "Benchmark items that cannot be searched for"),
+    )
+    return stored
 
 
 def _document_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -252,5 +304,7 @@ def _rows(
             "position": at - template.bounds[row],
             "n_tokens": np.diff(template.bounds)[row],
             "tokens": to_lists(tokens, width * np.arange(len(at) + 1)),
+            "opens": template.opens[at],
+            "closes": template.opens[at + width],
         }
     )

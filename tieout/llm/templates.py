@@ -38,17 +38,22 @@ percent degree"""
 # These are units only after a number.
 UNIT_ABBREVIATIONS = "mm cm m km ft yd mi mg g kg oz lb lbs ml l gal s sec min h hr hrs mph kph"
 UNIT_SIGNS = "%‰°"
+SENTENCE_ENDS = '\n\r.?!:;…"“”«»。？！：'
 
 SEPARATOR, SMALL_LETTER, CAPITAL, DIGIT, UNIT_SIGN, IDEOGRAPH = range(6)
 
 
 class Template(NamedTuple):
-    """Tokens of several texts: what is compared, what stood there, and its kind."""
+    """Tokens of several texts: what is compared, what stood there, and its kind.
+
+    `opens` tells for each token, and for the end, whether a sentence or a line starts there.
+    """
 
     shapes: np.ndarray
     values: np.ndarray
     kinds: np.ndarray
     bounds: np.ndarray
+    opens: np.ndarray
 
     def rows(self) -> np.ndarray:
         return owners(np.diff(self.bounds))
@@ -61,12 +66,12 @@ class Canonicaliser:
     def __init__(self):
         plurals = " ".join(f"{unit}s" for unit in UNIT_WORDS.split())
         lists = [NUMBER_WORDS, f"{UNIT_WORDS} {plurals}", UNIT_ABBREVIATIONS]
-        self._listed, _, _, bounds = _tokens(lists)
+        self._listed, _, _, bounds, _ = _tokens(lists)
         self._list_of = np.append(owners(np.diff(bounds)), -1).astype(np.int8)
 
     def templates(self, texts: list[str]) -> dict[Kind, Template]:
         """The texts in each of the `READINGS`."""
-        values, first, second, bounds = _tokens(texts)
+        values, first, second, bounds, opens = _tokens(texts)
         listed_in = self._list_of[find(values, self._listed)]
         is_number = (first == DIGIT) | (listed_in == 0)
         follows_number = np.insert(is_number, 0, False)
@@ -77,10 +82,14 @@ class Canonicaliser:
         kinds[(first == UNIT_SIGN) | (listed_in == 1)] = Kind.UNIT
         kinds[(listed_in == 2) & follows_number[:-1]] = Kind.UNIT
         kinds[is_number] = Kind.NUMBER
-        return {last: _template(values, kinds * (kinds <= last), bounds) for last in READINGS}
+        return {
+            last: _template(values, kinds * (kinds <= last), bounds, opens) for last in READINGS
+        }
 
 
-def _template(values: np.ndarray, kinds: np.ndarray, bounds: np.ndarray) -> Template:
+def _template(
+    values: np.ndarray, kinds: np.ndarray, bounds: np.ndarray, opens: np.ndarray
+) -> Template:
     """Neighbouring slots of one kind, as in `1,250.5` or `Mary Ann`, become one."""
     continues = np.zeros(len(kinds) + 1, bool)
     continues[1:-1] = (kinds[1:] == kinds[:-1]) & (kinds[1:] != Kind.WORD)
@@ -95,11 +104,11 @@ def _template(values: np.ndarray, kinds: np.ndarray, bounds: np.ndarray) -> Temp
 
     shapes, slots = merged.copy(), np.flatnonzero(kinds)
     shapes[slots] = mix(kinds[slots])
-    return Template(shapes, merged, kinds, np.searchsorted(edges, bounds))
+    return Template(shapes, merged, kinds, np.searchsorted(edges, bounds), opens[edges])
 
 
-def _tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's caseless hash and the classes of its first two characters, and the bounds.
+def _tokens(texts: list[str]) -> tuple[np.ndarray, ...]:
+    """Each token's caseless hash and the classes of its first two characters, `bounds` and `opens`.
 
     A token is a run of letters, a run of digits, a unit sign or an ideograph.
     """
@@ -119,7 +128,12 @@ def _tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     ends = np.flatnonzero(is_edge[1:] & in_token) + 1
     hashes = hash_ranges(folded[points].view(np.uint8), 2 * starts, 2 * ends)
     bounds = np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts]))
-    return hashes, classes[starts], classes[starts + 1], bounds
+    marks = np.flatnonzero(~in_token & (points != ord(" ")))
+    marks = marks[np.isin(points[marks], list(map(ord, SENTENCE_ENDS)))]
+    is_decimal = (points[marks] == ord(".")) & (classes.take(marks + 1, mode="clip") == DIGIT)
+    opens = np.zeros(len(starts) + 1, bool)
+    opens[bounds] = opens[np.searchsorted(starts, marks[~is_decimal])] = True
+    return hashes, classes[starts], classes[starts + 1], bounds, opens
 
 
 def _class_of(character: str) -> int:
