@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from random import Random
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from tieout.llm import queries
 from tieout.llm.secrets.candidates import WORTH_SCANNING, Finding, base_spans, candidate_spans
 from tieout.llm.secrets.network import CharacterNetwork, sigmoid
 from tieout.llm.secrets.scan import find_secrets, redact_secrets
-from tieout.llm.secrets.seeding import seeded_findings
+from tieout.llm.secrets.seeding import seeded_findings, seeded_text
 from tieout.llm.secrets.training import platt_scaling, recall_threshold, train_secret_model
 
 MADE_UP_KEY = "Zq8vT2mXw9Lk4RbN7cYp1HsD6fGj3AeU"
@@ -85,7 +86,7 @@ def test_calibration_recovers_a_known_curve_and_the_threshold_keeps_the_recall()
 
 def test_the_model_keeps_its_promises_on_fresh_findings(corpus, model):
     fresh = seeded_findings(corpus, n_seeds=4000, seed=1).collect()
-    places = [(a + value + b, len(a), len(a + value)) for a, value, b, _ in fresh]
+    places = [(a + value + b, len(a), len(a + value)) for a, value, b, *_ in fresh]
     chances, labels = model.probabilities(places), np.array([row.is_secret for row in fresh])
     reported = chances >= model.threshold
     assert model.recall >= 0.98
@@ -93,6 +94,32 @@ def test_the_model_keeps_its_promises_on_fresh_findings(corpus, model):
     assert chances.mean() == pytest.approx(labels.mean(), abs=0.01)
 
 
+def test_a_scan_keeps_the_promised_recall_over_all_seeded_secrets(spark, model):
+    seeded = (seeded_text(Random(f"fresh {n}"), prose(n, 15)) for n in range(8000))
+    secrets = [finding for finding, is_secret in seeded if is_secret]
+    secrets.append(Finding("my password is ", "Dragon123!", ""))
+    docs = documents(spark, [(n, "".join(finding)) for n, finding in enumerate(secrets)])
+    is_covered = [
+        any(span.start <= len(before) and span.end >= len(before + value) for span in row.spans)
+        for row, (before, value, _) in zip(sorted(find_secrets(docs, model).collect()), secrets)
+    ]
+    assert np.mean(is_covered) >= 0.98 and is_covered[-1]
+
+
+def test_a_secret_that_is_no_candidate_counts_as_a_miss():
+    logits, secrets = np.array([-1.0, 1.0]), np.array([100, 9900])
+    assert recall_threshold(logits, secrets, 0.98) == 1
+    assert recall_threshold(logits, secrets, 0.98, n_unseen=150) == -1
+
+
+def test_awkward_rows_are_scanned_like_any_other(spark, model):
+    rows = corpora.awkward_documents() + corpora.repeated_rows() + [(None, MADE_UP_KEY)] * 2
+    docs = corpora.with_clashing_columns(documents(spark, rows)).selectExpr("*", "1 AS spans")
+    found = find_secrets(docs, model).select("doc_id", F.size("spans"))
+    assert bag(found) == bag((doc_id, int(text == MADE_UP_KEY)) for doc_id, text in rows)
+    assert find_secrets(docs.limit(0), model).collect() == []
+
+
 def test_the_model_adds_what_the_rules_miss_and_leaves_look_alikes(spark, model):
     harmless = "kalo.34@mail7.example.com at 97.51.17.173 on 2024-05-06T07:08:09Z in /usr/lib2/x.py"
     rows = [

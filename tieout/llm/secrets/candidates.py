@@ -41,6 +41,11 @@ BASE_RULES = {
 # A run of the characters that keys are written in, and the mixture that sets it apart from a word.
 KEY_LIKE = re.compile(r"(?<![\w+/-])[\w+/-][\w+/.-]{10,}[\w+/-]={0,2}", re.ASCII)
 MIXED = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]")
+# A password has that mixture too, but may be of any length and hold symbols.
+PASSWORD_CHARACTER = r"[\w!#$%&*?]"
+PASSWORD_LIKE = re.compile(
+    rf"(?<!{PASSWORD_CHARACTER})(?={PASSWORD_CHARACTER}*?(?:{MIXED.pattern})){PASSWORD_CHARACTER}+"
+)
 # The password in an address, and a value that is assigned to a name.
 ASSIGNED = re.compile(
     r"""://[^\s:/@]+:([^\s/@]{4,})@|[\w"'] ?[:=](?!//) *["']?([^\s"',;=][^\s"',;]{5,})"""
@@ -69,9 +74,24 @@ def candidate_spans(text: str) -> list[tuple[int, int]]:
         for match in ASSIGNED.finditer(text):
             if match[1] or not PLAIN_WORD.fullmatch(match[2]):
                 found.add(match.span(match.lastindex))
+    longest_first = sorted(found | set(_password_spans(text)), key=lambda span: (span[0], -span[1]))
+    reach = 0
+    for span in longest_first:
+        if span[1] > reach:
+            found.add(span)
+            reach = span[1]
     return sorted(found)
 
 
+def _password_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Few words are mixed, so the search goes from one of those to the next."""
+    done = 0
+    while mixed := MIXED.search(text, done):
+        match = PASSWORD_LIKE.search(text, max(done, text.rfind(" ", done, mixed.start())))
+        yield match.span()
+        done = match.end()
+
+
 def findings_at(text: str, start: int, end: int) -> Iterator[Finding]:
     """The candidate with what surrounds it, in as many pieces as it takes."""
     for first in range(start, end, MAX_PIECE_CHARS):

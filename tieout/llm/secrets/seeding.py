@@ -14,13 +14,15 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tieout.llm.documents import id_and_text
 from tieout.llm.secrets.candidates import Finding, base_spans, candidate_spans, findings_at
 from tieout.llm.texts import Texts
 
 EXCERPT_CHARS = 120
-SCHEMA = pa.schema({**dict.fromkeys(Finding._fields, pa.string()), "is_secret": pa.bool_()})
+LABELS = {"is_secret": pa.bool_(), "is_candidate": pa.bool_()}
+SCHEMA = pa.schema(dict.fromkeys(Finding._fields, pa.string()) | LABELS)
 
 LETTERS_AND_DIGITS = string.ascii_letters + string.digits
 HEX_DIGITS = "0123456789abcdef"
@@ -63,26 +65,38 @@ def seeded_findings(docs: DataFrame, n_seeds: int = 15_000, seed: int = 0) -> Da
         docs.sparkSession.range(n_seeds)
         .withColumn("slot", F.col("id") % n_excerpts)
         .join(F.broadcast(excerpts), "slot", "left")
-        .mapInArrow(label, "before string, value string, after string, is_secret boolean")
+        .mapInArrow(label, from_arrow_schema(SCHEMA))
     )
 
 
-def _labelled(random: Random, excerpt: str) -> Iterator[dict]:
-    """The candidates that touch a value which is set into the excerpt."""
+def seeded_text(random: Random, excerpt: str) -> tuple[Finding, bool]:
+    """The excerpt with a made-up value set into it, and whether that is a secret."""
     is_secret = random.random() < 0.5
     words = COMMON_WORDS + [word for word in excerpt.split() if word.isascii() and word.isalpha()]
     value = (_credential if is_secret else _look_alike)(random, words)
     opening, closing = _setting(random, is_secret, words).split("{}")
     cut = random.randint(0, len(excerpt))
     before = excerpt[:cut] + random.choice("  \n") + opening
-    text = before + value + closing + random.choice("  \n") + excerpt[cut:]
+    return Finding(before, value, closing + random.choice("  \n") + excerpt[cut:]), is_secret
+
+
+def _labelled(random: Random, excerpt: str) -> Iterator[dict]:
+    """The candidates that touch a seeded value, or a secret that the scan would not see."""
+    seeded, is_secret = seeded_text(random, excerpt)
+    text, first = "".join(seeded), len(seeded.before)
     # The base rules report their matches whatever the network says.
-    if not is_secret and base_spans(value):
+    if not is_secret and base_spans(seeded.value):
         return
-    for start, end in candidate_spans(text):
-        if start < len(before) + len(value) and end > len(before):
-            for finding in findings_at(text, start, end):
-                yield {**finding._asdict(), "is_secret": is_secret}
+
+    def touches(start: int, end: int) -> bool:
+        return start < first + len(seeded.value) and end > first
+
+    candidates = [span for span in candidate_spans(text) if touches(*span)]
+    for span in candidates:
+        for finding in findings_at(text, *span):
+            yield {**finding._asdict(), "is_secret": is_secret, "is_candidate": True}
+    if is_secret and not candidates and not any(touches(*span[1:]) for span in base_spans(text)):
+        yield {**seeded._asdict(), "is_secret": True, "is_candidate": False}
 
 
 def _setting(random: Random, is_secret: bool, words: list[str]) -> str:
@@ -137,6 +151,7 @@ def _look_alike(random: Random, words: list[str]) -> str:
         lambda: f"{a[:3].upper()}{_drawn(random, string.digits, 8, 14)}",
         lambda: f"org.{a}.{b}.{c.title()}{a.title()}",
         lambda: random.choice(["${%s}", "<%s>", "$%s"]) % f"{a}_{b}".upper(),
+        lambda: random.choice([f"{x}th", f"{a[:2]}{x}", f"{a[0].upper()}{x}", f"i{a.title()}"]),
         lambda: _drawn(random, string.digits, 6, 16) + random.choice(["", a]),
     ]
     return random.choice(shapes)()

@@ -54,11 +54,16 @@ def train_secret_model(labelled: DataFrame, training: Training = Training()) ->
     """Fit a model to findings: a `value`, the text `before` and `after` it, and `is_secret`.
 
     Null context is empty, and rows without a value or a label are ignored. Equal values are all
-    held out or all learned from. Both classes must occur on both sides.
+    held out or all learned from. Both classes must occur on both sides. A secret whose optional
+    column `is_candidate` is false is one that a scan would never show the network, and is a miss.
     """
     texts = [F.coalesce(name, F.lit("")).alias(name) for name in Finding._fields]
-    labelled = labelled.select(*texts, "is_secret").dropna().where(F.col("value") != "")
+    is_candidate = F.col("is_candidate") if "is_candidate" in labelled.columns else F.lit(True)
+    labelled = labelled.select(*texts, "is_secret", is_candidate.alias("is_candidate"))
+    labelled = labelled.fillna(True, ["is_candidate"]).dropna().where(F.col("value") != "")
     is_held_out = F.pmod(F.xxhash64("value"), F.lit(HELD_OUT_ONE_IN)) == 0
+    n_unseen = labelled.where(is_held_out & F.col("is_secret") & ~F.col("is_candidate")).count()
+    labelled = labelled.where("is_candidate").drop("is_candidate")
     shuffled = labelled.where(~is_held_out).orderBy(F.xxhash64(*labelled.columns))
     sample = shuffled.limit(training.max_examples).toArrow()
     pieces = [list(findings_at(*place)) for place in _places(sample)]
@@ -73,14 +78,15 @@ def train_secret_model(labelled: DataFrame, training: Training = Training()) ->
         raise InputError("Calibration needs both secrets and other findings")
     slope, intercept = platt_scaling(logits + 0.5 / BINS_PER_LOGIT, secrets, others)
     # A finding that is more likely a secret than not is reported even if the recall has no need.
-    lowest = min(recall_threshold(logits, secrets, training.min_recall), -intercept / slope)
+    for_recall = recall_threshold(logits, secrets, training.min_recall, n_unseen)
+    lowest = min(for_recall, -intercept / slope)
     n_found, n_wrong = secrets[logits >= lowest].sum(), others[logits >= lowest].sum()
     return SecretModel(
         network,
         slope,
         intercept,
         threshold=float(sigmoid(slope * lowest + intercept)),
-        recall=float(n_found / secrets.sum()),
+        recall=float(n_found / (secrets.sum() + n_unseen)),
         precision=float(n_found / (n_found + n_wrong)),
     )
 
@@ -104,16 +110,19 @@ def platt_scaling(
     return float(parameters[0]), float(parameters[1])
 
 
-def recall_threshold(logits: np.ndarray, secrets: np.ndarray, min_recall: float) -> float:
+def recall_threshold(
+    logits: np.ndarray, secrets: np.ndarray, min_recall: float, n_unseen: int = 0
+) -> float:
     """The highest of the ascending logits from which on Wilson's lower bound on recall suffices.
 
-    With too few secrets to be that sure, it is the highest that misses none.
+    `n_unseen` secrets are missed at any threshold. Where no threshold is sure enough, it is the
+    highest that misses no other.
     """
-    n, z = secrets.sum(), CONFIDENCE_Z
+    n, z = secrets.sum() + n_unseen, CONFIDENCE_Z
     recall = np.cumsum(secrets[::-1])[::-1] / n
     margin = z * np.sqrt(recall * (1 - recall) / n + (z / (2 * n)) ** 2)
     at_least = (recall + z**2 / (2 * n) - margin) / (1 + z**2 / n)
-    return float(logits[(at_least >= min_recall) | (recall == 1)].max())
+    return float(logits[(at_least >= min_recall) | (recall == recall[0])].max())
 
 
 def _histogram(
