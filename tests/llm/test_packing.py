@@ -65,6 +65,18 @@ def test_differencing_gives_the_textbook_partitions():
     assert sorted(np.bincount(partition_by_differencing(sizes, 3), sizes)) == [8, 11, 11]
 
 
+@pytest.mark.parametrize("n_windows", [1, 2, 3, 7, 50])
+def test_differencing_gives_the_loads_of_the_plain_method(n_windows):
+    for seed in range(40):
+        sizes = np.random.default_rng(seed).integers(1, 10**12, seed + 1)
+        partitions = [[0] * (n_windows - 1) + [size] for size in sizes.tolist()]
+        while len(partitions) > 1:
+            *partitions, second, widest = sorted(partitions, key=lambda each: each[-1] - each[0])
+            partitions.append(sorted(a + b for a, b in zip(widest, reversed(second))))
+        loads = np.bincount(partition_by_differencing(sizes, n_windows), sizes, n_windows)
+        assert sorted(loads) == partitions[0]
+
+
 def test_the_window_count_rises_before_anything_is_cut():
     sizes, whole = np.full(30, 60), np.zeros(30, bool)
     uncut, windows = fit_windows(sizes, whole, Packing(capacity=100, max_padding=1.0))

@@ -1,11 +1,16 @@
 import zlib
+from bisect import bisect_left
 from collections import defaultdict
+from itertools import accumulate
+from random import Random
+
+import pytest
 
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose
 from tests.support.tables import bag, read_rows
 from tieout.llm import queries
-from tieout.llm.sharding import assign_shards, write_shards
+from tieout.llm.sharding import assign_shards, find_splitters, write_shards
 
 
 def bytes_of_gapless_shards(rows: list) -> list[int]:
@@ -41,6 +46,20 @@ def test_a_group_of_copies_that_fills_several_shards_is_parted(spark):
     assert bag(assign_shards(docs.repartition(5), 7, tolerance=0.002)) == bag(sharded)
 
 
+@pytest.mark.parametrize("tolerance", [0, 0.05])
+def test_splitters_are_within_the_tolerance_of_those_of_an_exact_sort(spark, tolerance):
+    random = Random(0)
+    keys = sorted({random.getrandbits(random.choice([12, 30, 50])) for _ in range(3000)})
+    sizes = [random.randint(1, 40) for _ in keys]
+    table = spark.createDataFrame(zip(keys, sizes), "key long, size long")
+    below = [0, *accumulate(sizes)]
+    splitters = find_splitters(table, 9, tolerance)
+    assert len(splitters) == 8
+    for number, splitter in enumerate(splitters, start=1):
+        error = abs(below[bisect_left(keys, splitter)] - below[-1] * number / 9)
+        assert error <= max(tolerance * below[-1] / 9, max(sizes) / 2)
+
+
 def test_awkward_rows_are_written_once_with_their_columns(spark, tmp_path):
     rows = corpora.awkward_documents() + corpora.repeated_rows()
     docs = corpora.with_clashing_columns(documents(spark, rows))
