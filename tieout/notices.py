@@ -31,14 +31,14 @@ def notices_beside(output_dir: str | None) -> Iterator[None]:
 def announce(problems: DataFrame, headline: str) -> int:
     """Save all rows of `problems` as a Parquet table, and return how many there are.
 
-    A warning gives their number, the table's path and some examples. The table lies beside the
+    A warning gives their number, the table's path and the first few. The table lies beside the
     output of the running job, or in the shared folder if it has none. Without rows nothing is left.
     """
     spark = problems.sparkSession
     label = "-".join(re.findall("[a-z0-9]+", headline.lower())[:8])
     folder = OwnFolder(spark, _notice_folder.get() or f"{shared_folder(spark)}/notices", label)
     saved = write_table(problems, folder.path)
-    examples = saved.coalesce(1).take(EXAMPLES_IN_LOG)
+    examples = saved.orderBy(saved.columns).take(EXAMPLES_IN_LOG)
     if not examples:
         folder.remove()
         return 0
