@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.llm import corpora
 from tests.llm.corpora import documents, edited, prose
 from tests.support.tables import bag, read_rows
-from tieout.llm import queries
+from tieout.llm import linkage, queries
 from tieout.llm.arrays import bounds_of, mix
 from tieout.llm.jaccard_join import (
     JaccardJoin,
@@ -87,6 +87,25 @@ def test_one_row_of_each_group_stays_with_all_its_columns(large_spark):
     assert bag(kept) == bag(staying)
 
 
+def test_the_survivor_of_rows_with_one_id_does_not_depend_on_their_order(spark):
+    rows = [(1, prose(13, 30)), (1, prose(13, 30).replace("k", "K"))]
+    kept = [bag(drop_near_duplicates(documents(spark, each))) for each in (rows, rows[::-1])]
+    assert kept[0] == kept[1] and kept[0].total() == 1
+
+
+def test_texts_that_share_a_template_below_the_threshold_are_not_all_compared(spark, monkeypatch):
+    def counted(members, tiles_across=linkage._tiles_across):
+        n_tiled.append(tiles_across(members).count())
+        return tiles_across(members)
+
+    n_tiled, template = [], prose(14, 170)
+    monkeypatch.setattr(linkage, "_tiles_across", counted)
+    rows = [(n, " ".join([template, *(f"w{n}x{at}" for at in range(32))])) for n in range(400)]
+    result = similar_components(documents(spark, rows), JaccardJoin(tile_sets=20))
+    assert bag(result) == bag((n, 198, n) for n in range(400))
+    assert n_tiled == [0]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_a_table_without_words_has_no_links(spark, rows):
     assert bag(similar_components(documents(spark, rows))) == bag(by_comparing_all_pairs(rows))

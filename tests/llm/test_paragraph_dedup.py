@@ -6,8 +6,9 @@ import pytest
 from tests.llm import corpora
 from tests.llm.corpora import documents, edited, lowered_words, prose, shingle_set
 from tests.support.tables import bag
-from tieout.llm import queries
-from tieout.llm.paragraph_dedup import Banding, ParagraphDedup, remove_repeated_paragraphs
+from tieout.llm import passages, queries
+from tieout.llm.banding import Banding
+from tieout.llm.paragraph_dedup import ParagraphDedup, remove_repeated_paragraphs
 
 
 def test_bands_are_as_long_as_the_recall_allows():
@@ -43,7 +44,7 @@ def test_a_passage_is_found_inside_a_line_and_only_later_holders_change(spark):
 
     assert len(result) == len(rows)
     assert by_id[100].n_shared > 0
-    for doc_id in (100, 200, 201, *range(-3, 11)):
+    for doc_id in {100, 200, 201, *range(-3, 11)} - {2}:
         assert (by_id[doc_id].text, by_id[doc_id].n_removed) == (texts[doc_id] or "", 0)
     for doc_id in range(101, 120):
         assert passage not in by_id[doc_id].text
@@ -52,6 +53,7 @@ def test_a_passage_is_found_inside_a_line_and_only_later_holders_change(spark):
         original = texts[doc_id].encode()
         assert by_id[doc_id].text.encode() == original[:start] + original[end:]
     assert by_id[120].n_removed > 0 and by_id[11].text == ""
+    assert (texts[1], texts[2], by_id[2].text) == ("one", "ONE", "")
     assert sorted(row.text == "" for row in result if row.doc_id == 90) == [False, False, True]
 
 
@@ -99,6 +101,55 @@ def test_short_lines_and_short_texts_are_compared_too(spark):
     assert bag(result) == bag(enumerate(expected))
 
 
+def test_a_short_line_is_always_found_and_removed_from_the_chosen_length_on(spark):
+    def text(n, *lines):
+        own = [prose(4000 + 3 * n + at, 30) for at in range(3)]
+        return "\n".join([own[0], lines[0], own[1], lines[1], own[2]])
+
+    line, heading = prose(60, 25), "See also"
+    docs = documents(spark, [(n, text(n, line, heading)) for n in range(50)])
+    first = 0, text(0, line, heading), 0
+    for dedup, left in ((ParagraphDedup(), heading), (ParagraphDedup(min_removed_words=1), "")):
+        result = remove_repeated_paragraphs(docs, dedup)
+        later = [(n, text(n, "", left), int(bool(left))) for n in range(1, 50)]
+        found = result.selectExpr("doc_id", "text", "size(short_repeats)")
+        assert bag(found) == bag([first, *later])
+
+
+def test_a_sentence_in_thousands_of_documents_costs_one_alignment_each(spark, monkeypatch):
+    def counted(pieces, candidates, rules, verified=passages._verified):
+        n_pairs.append(candidates.count())
+        return verified(pieces, candidates, rules)
+
+    n_pairs, sentence = [], prose(61, 40)
+    monkeypatch.setattr(passages, "_verified", counted)
+    own = [[f"w{n}x{at}" for at in range(60)] for n in range(5000)]
+    rows = [(n, " ".join([*words[:30], sentence, *words[30:]])) for n, words in enumerate(own)]
+    result = remove_repeated_paragraphs(documents(spark, rows))
+    assert result.where("n_shared > 0").isEmpty()
+    assert n_pairs[0] == len(rows) - 1 and sum(n_pairs) < 1.01 * len(rows)
+
+
+def test_near_passages_are_found_as_comparing_all_windows_would(spark):
+    """Each passage has twelve holders of most of it, with up to five changed words."""
+    random, texts = Random(0), []
+    for n in range(360):
+        words = edited(prose(5000 + n % 30, 90), n, random.randrange(6)).split()
+        part = words[random.randrange(25) : 90 - random.randrange(25)]
+        texts.append([*prose(6000 + n, 60).split(), *part, *prose(7000 + n, 60).split()])
+    windows = [[shingle_set(t[at : at + 50]) for at in range(60, len(t) - 109)] for t in texts]
+    expected = {
+        later
+        for later in range(len(texts))
+        for earlier in range(later % 30, later, 30)
+        if any(7 * len(a & b) >= 3 * 92 for a in windows[later] for b in windows[earlier])
+    }
+    docs = documents(spark, [(n, " ".join(text)) for n, text in enumerate(texts)])
+    found = {row.doc_id for row in remove_repeated_paragraphs(docs).collect() if row.n_removed}
+    assert len(expected) > 150 and not found & set(range(30))
+    assert len(found & expected) >= 0.95 * len(expected)
+
+
 def test_no_passage_of_the_sample_is_left_in_two_documents(spark, sample_dir):
     result = queries.repeated_paragraphs(spark, sample_dir).collect()
     holders = {}

@@ -3,7 +3,8 @@
 Nothing else in the library depends on this package. Its operators take a DataFrame of documents
 with a whole number `doc_id` and a `text`, and agree on the awkward cases unless they say otherwise:
 
-- a null text is an empty text, and texts of any length are processed whole;
+- a null text is an empty text, and texts of any length are processed whole, each by one task, which
+  needs some tens of times a text's size in memory;
 - every row is a document of its own, also if it repeats another row or has no `doc_id`;
 - where order matters, smaller ids come first and rows without an id last;
 - other columns may have any name, and are ignored or passed through;

@@ -5,6 +5,7 @@ runs, across changed, added and dropped words, and each stretch of that chain is
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
 from itertools import product
@@ -12,8 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tieout.llm.arrays import range_sums
-from tieout.llm.texts import shingle_hashes
+from tieout.llm.arrays import GOLDEN, range_sums
 
 SEED_WORDS = 8
 # Where a run of equal words starts in either text, and its length.
@@ -35,6 +35,16 @@ class PassageRules(NamedTuple):
     passage_words: int
     max_edits: int
 
+    @property
+    def window_shingles(self) -> int:
+        return self.passage_words - self.shingle_words + 1
+
+    @property
+    def min_shared_shingles(self) -> int:
+        """With fewer shingles in common, `passage_words` are too far apart by either measure."""
+        after_edits = self.window_shingles - self.max_edits * self.shingle_words
+        return max(1, min(math.ceil(self.window_shingles * self.threshold), after_edits))
+
     @property
     def seed_words(self) -> int:
         """Short enough that the edits cannot spoil all seeds of a passage."""
@@ -57,8 +67,9 @@ class PassageRules(NamedTuple):
 
 def grams(words: np.ndarray, width: int) -> np.ndarray:
     """A hash of every `width` consecutive words of one text."""
-    remaining = np.arange(len(words), 0, -1)
-    return shingle_hashes(words, remaining, width)[: max(0, len(words) - width + 1)]
+    if len(words) < width:
+        return words[:0]
+    return np.convolve(words, GOLDEN ** np.arange(width, dtype=np.uint64), "valid")
 
 
 def common_passages(a: np.ndarray, b: np.ndarray, rules: PassageRules) -> Iterator[Passage]:
@@ -68,7 +79,8 @@ def common_passages(a: np.ndarray, b: np.ndarray, rules: PassageRules) -> Iterat
     lows, highs = (np.searchsorted(other[order], own, side) for side in ("left", "right"))
     # In a stutter one seed follows itself, and two stutters fit best at their starts or ends.
     own_edges, other_edges = _edges(own), _edges(other)
-    tried, done = set(), 0
+    # The runs that have been part of a chain, by how far they are shifted in the other text.
+    tried, done = defaultdict(list), 0
     for x in rules.crowded(np.flatnonzero(highs > lows)).tolist():
         if x + rules.seed_words <= done:
             continue
@@ -77,11 +89,11 @@ def common_passages(a: np.ndarray, b: np.ndarray, rules: PassageRules) -> Iterat
             continue
         ys = order[lows[x] : highs[x]]
         for y in ys[opens & other_edges[ys] | closes & other_edges[ys + 1]].tolist():
-            if (x, y) in tried:
+            if any(x in run for run in tried[y - x]):
                 continue
             chain = _chain(a, b, x, y, rules)
             for i, j, size in chain:
-                tried.update(zip(range(i, i + size), range(j, j + size)))
+                tried[j - i].append(range(i, i + size))
             for passage in _verified(a, b, chain, rules):
                 yield passage
                 if passage[0] <= max(x, done):

@@ -59,6 +59,14 @@ def range_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return running[ends] - running[starts]
 
 
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """For each number below `size`, whether it lies in one of the ranges, which may overlap."""
+    edges = np.append(starts, ends)
+    order = np.argsort(edges, kind="stable")
+    is_inside = np.append(False, np.cumsum(np.where(order < len(starts), 1, -1)) > 0)
+    return np.repeat(is_inside, np.diff(edges[order], prepend=0, append=size))
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of every `width` consecutive values."""
     reach = 1

@@ -179,7 +179,7 @@ def _with_first_of_component(blocks: Blocks, join: JaccardJoin) -> DataFrame:
         held = materialize(_held_sets(blocks, join))
         with_words = held.where(F.col("n_shingles") > 0)
         firsts = materialize(first_holders(with_words, as_fraction(join.threshold), join.tile_sets))
-        rows = Many(held.drop("shingles", "buckets"), ["block", "row"])
+        rows = Many(held.drop("shingles", "buckets", "text_hash"), ["block", "row"])
         return balanced_join([rows, firsts], ["fingerprint"], "left").drop("fingerprint")
 
     return materialize_result(blocks.table.sparkSession, compute)
@@ -211,6 +211,7 @@ def _held_sets(blocks: Blocks, join: JaccardJoin) -> DataFrame:
             {
                 "row": np.arange(len(sizes)),
                 "doc_id": documents["doc_id"],
+                "text_hash": Texts.of(documents["text"]).digests(),
                 "n_shingles": sizes,
                 "fingerprint": fingerprint_column(prints),
                 "shingles": to_binaries(
@@ -222,7 +223,7 @@ def _held_sets(blocks: Blocks, join: JaccardJoin) -> DataFrame:
 
     return blocks.apply(
         select,
-        "row long, doc_id long, n_shingles long, fingerprint binary, shingles binary,"
-        " buckets array<long>",
+        "row long, doc_id long, text_hash long, n_shingles long, fingerprint binary,"
+        " shingles binary, buckets array<long>",
         totals=add_up(blocks, ask),
     )

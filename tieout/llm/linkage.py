@@ -6,7 +6,8 @@ similarities of a tile from one matrix product and returns only a spanning fores
 
 That settles a neighbourhood of one tile, and a large group of near copies in time linear in its
 size. Where a large neighbourhood still spans several clusters, the members outside its largest
-cluster then meet all the others, again in tiles, so that no link is lost.
+cluster then meet all the others, again in tiles, so that no link is lost. Texts that fill one
+template with too many words of their own cannot link with each other, and count as one cluster.
 """
 
 from collections.abc import Iterator
@@ -27,6 +28,8 @@ from tieout.llm.arrays import (
     run_bounds,
     to_binaries,
 )
+from tieout.llm.blocks import Blocks
+from tieout.llm.tally import Tally, add_up
 from tieout.operators.skew import Many, balanced_join
 from tieout.storage.scratch import materialize
 
@@ -55,14 +58,15 @@ def fingerprint_column(prints: np.ndarray) -> pa.Array:
 def first_holders(held: DataFrame, threshold: Fraction, tile_sets: int = TILE_SETS) -> DataFrame:
     """For each `fingerprint` in a cluster that several rows have a part in, the `first` such row.
 
-    `held` is a stored table of the sets that rows hold: `block`, `row`, `doc_id`, `fingerprint`,
-    `buckets` and, where there are buckets, the distinct `shingles`. Equal sets are always in one
-    cluster, and two sets with a common bucket are if their Jaccard similarity reaches `threshold`.
-    `first` is a struct with the `doc_id`, `block` and `row`.
+    `held` is a stored table of the sets that rows hold: `block`, `row`, `doc_id`, `text_hash`,
+    `fingerprint`, `buckets` and, where there are buckets, the distinct `shingles`. Equal sets are
+    always in one cluster, and two sets with a common bucket are if their Jaccard similarity reaches
+    `threshold`. `first` is a struct with the `doc_id`, `block` and `row`. Between rows with the
+    same id the `text_hash` decides, and not the way in which they were partitioned.
     """
     candidates = held.where(F.size("buckets") > 0).select("fingerprint", "shingles", "buckets")
     labels = similar_clusters(candidates, threshold, tile_sets)
-    holder = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "block", "row")
+    holder = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_hash", "block", "row")
     clustered = materialize(
         held.groupBy("fingerprint")
         .agg(F.min(holder).alias("first"), F.max(holder).alias("last"))
@@ -114,7 +118,12 @@ def similar_clusters(sets: DataFrame, threshold: Fraction, tile_sets: int = TILE
             "member", "fingerprint", F.coalesce("cluster", "fingerprint").alias("node")
         )
     )
-    unsettled = materialize(placed.where(F.col("n_parts").isNotNull()).join(labels, "member"))
+    crowded = materialize(placed.where(F.col("n_parts").isNotNull()))
+    loners = _loners(sets.join(crowded, "member", "left_semi"), threshold)
+    # Two members of one party need not be compared.
+    party = F.when(F.col("is_loner"), F.lit(b"")).otherwise(F.col("node"))
+    parties = labels.join(loners, "fingerprint").withColumn("party", party)
+    unsettled = materialize(crowded.join(parties, "member"))
     tiles = _tiles_across(unsettled).join(sets.select("fingerprint", "shingles"), "fingerprint")
     merged = connected_components(_links(tiles, threshold))
     return _attach(labels, merged, "node", "fingerprint", "left").select(
@@ -133,20 +142,43 @@ def _part_among(n_parts: str) -> Column:
     return F.pmod(F.xxhash64("pivot", "member"), F.coalesce(n_parts, F.lit(1)))
 
 
+def _loners(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Whether each `fingerprint` `is_loner`, which means that it is similar to no other loner.
+
+    A shingle that no other set holds adds to every union and to no intersection. A loner has so
+    many that it would miss the threshold with any set that has as many.
+    """
+    blocks = Blocks.of(sets.select("fingerprint", F.col("shingles").alias("text")))
+    tally = Tally(blocks.count)
+
+    def ask(stored: pa.Table) -> pa.Table:
+        return tally.ask(from_binaries(stored["text"], np.uint64)[0])
+
+    def judge(stored: pa.Table, totals: pa.Table) -> pa.Table:
+        shingles, bounds = from_binaries(stored["text"], np.uint64)
+        n_shared = range_sums(tally.counts(shingles, totals) > 1, bounds[:-1], bounds[1:])
+        least_union = 2 * np.diff(bounds) - n_shared
+        is_loner = n_shared * threshold.denominator < least_union * threshold.numerator
+        return pa.table({"fingerprint": stored["fingerprint"], "is_loner": is_loner})
+
+    schema = "fingerprint binary, is_loner boolean"
+    return blocks.apply(judge, schema, totals=add_up(blocks, ask)).drop("block")
+
+
 def _tiles_across(members: DataFrame) -> DataFrame:
-    """Tiles in which each member outside its neighbourhood's main cluster meets every other."""
+    """Tiles in which each member outside its neighbourhood's main party meets every other."""
     plans = (
-        members.groupBy("pivot", "node")
+        members.groupBy("pivot", "party")
         .agg(F.sum("load").alias("load"))
         .groupBy("pivot")
         .agg(
-            F.max_by("node", F.struct("load", "node")).alias("main"),
+            F.max_by("party", F.struct("load", "party")).alias("main"),
             F.ceil(F.max("load")).alias("n_inside"),
             F.ceil(F.sum("load") - F.max("load")).alias("n_outside"),
         )
         .where(F.col("n_outside") > 0)
     )
-    is_inside, n_outside = F.col("node") == F.col("main"), F.col("n_outside")
+    is_inside, n_outside = F.col("party") == F.col("main"), F.col("n_outside")
     inside_part = n_outside + _part_among("n_inside")
     n_to_meet = F.when(is_inside, n_outside).otherwise(n_outside + F.col("n_inside"))
     return (

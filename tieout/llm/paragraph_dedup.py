@@ -1,18 +1,16 @@
 """Removing paragraphs that an earlier document has too, exactly or nearly, by MinHash banding.
 
-A paragraph is a line of enough words, or neighbouring shorter lines that have enough together. A
-text without either is one paragraph, however short it is.
-
+Every line is a paragraph, however short it is, and so are neighbouring short lines together.
 Paragraphs that agree in a band of MinHash values are verified by their exact Jaccard similarity.
 Each connected component of verified paragraphs stays in its first document and leaves the others.
 
-Passages are also pasted into the middle of lines, or wrapped anew. These are aligned word by word
-with their earlier holders, and removed from end to end.
+Passages are also pasted into the middle of lines, or wrapped anew. So what the paragraphs leave is
+banded again, window by window; see `tieout.llm.passages`.
 """
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,19 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.alignment import PassageRules
-from tieout.llm.arrays import (
-    GOLDEN,
-    bounds_of,
-    find,
-    from_binaries,
-    mix,
-    one_of_each,
-    owners,
-    range_sums,
-    ranges,
-    to_binaries,
-    to_lists,
-)
+from tieout.llm.arrays import bounds_of, mix, one_of_each, owners, ranges, to_binaries, to_lists
+from tieout.llm.banding import Banding
 from tieout.llm.blocks import BLOCK_BYTES, Blocks
 from tieout.llm.documents import id_and_text
 from tieout.llm.linkage import (
@@ -45,28 +32,11 @@ from tieout.llm.linkage import (
 )
 from tieout.llm.passages import shared_passages
 from tieout.llm.tally import Tally, add_up
-from tieout.llm.texts import SPANS_TYPE, Spans, Texts, hash_ranges, shingle_hashes
+from tieout.llm.texts import SPANS_TYPE, Spans, Texts, shingle_hashes
 from tieout.operators.skew import Many, balanced_join
 from tieout.storage.scratch import materialize, materialize_result
 
 
-class Banding(NamedTuple):
-    n_bands: int
-    band_size: int
-
-    @classmethod
-    def tuned(cls, threshold: float, recall: float, max_hashes: int) -> "Banding":
-        """The longest bands, and so the fewest false collisions, that still give `recall`."""
-        for band_size in range(max_hashes, 0, -1):
-            for n_bands in range(1, max_hashes // band_size + 1):
-                if cls(n_bands, band_size).collision_chance(threshold) >= recall:
-                    return cls(n_bands, band_size)
-        raise ValueError(f"{max_hashes} hashes cannot give a recall of {recall} at {threshold}")
-
-    def collision_chance(self, similarity: float) -> float:
-        return 1 - (1 - similarity**self.band_size) ** self.n_bands
-
-
 @dataclass(frozen=True)
 class ParagraphDedup:
     """Which paragraphs count as repeats. The last two settings only divide the work.
@@ -74,6 +44,9 @@ class ParagraphDedup:
     `recall` is the chance to find a pair that is just at the threshold. Closer pairs are found more
     surely, and equal ones always. A passage counts from `passage_words` on, if it reaches the
     threshold or has at most `max_edits` edited words in as many.
+
+    A repeat of fewer than `min_removed_words` that stands alone amid a text's own words, like a
+    heading or a closing brace, is reported but stays. With 1, every repeated line goes.
     """
 
     threshold: float = 0.75
@@ -82,37 +55,61 @@ class ParagraphDedup:
     recall: float = 0.99
     max_hashes: int = 64
     max_edits: int = 2
+    min_removed_words: int = 20
     block_bytes: int = BLOCK_BYTES
     tile_sets: int = TILE_SETS
 
     def __post_init__(self):
-        if self.min_words < self.shingle_words:
+        if self.long_line_words < self.shingle_words:
             raise ValueError("A passage must be at least two shingles long")
 
     @property
-    def min_words(self) -> int:
-        """The least that a paragraph must have, unless it is a whole text."""
+    def long_line_words(self) -> int:
+        """Lines with fewer words are also compared together with their short neighbours."""
         return math.ceil((self.passage_words + 1) / 2)
 
+    @cached_property
+    def banding(self) -> Banding:
+        return Banding.tuned(self.threshold, self.recall, self.max_hashes)
+
     @property
     def passage_rules(self) -> PassageRules:
-        lengths = self.shingle_words, self.min_words, self.passage_words
+        lengths = self.shingle_words, self.long_line_words, self.passage_words
         return PassageRules(as_fraction(self.threshold), *lengths, self.max_edits)
 
 
 class _Paragraphs(NamedTuple):
-    """Paragraph `i` has the shingles that start at the words `starts[i]` up to `ends[i]`."""
+    """Paragraph `i` has its row's words `starts[i]` up to `ends[i]`, and `sizes[i]` shingles."""
 
+    shingles: np.ndarray
     rows: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    sizes: np.ndarray
     prints: np.ndarray
+    bands: np.ndarray
 
-    def take(self, chosen: np.ndarray) -> "_Paragraphs":
-        return _Paragraphs(*(field[chosen] for field in self))
+    @classmethod
+    def of(cls, texts: Texts, dedup: ParagraphDedup) -> "_Paragraphs":
+        parts = [cls._of_slice(part, rows.start, dedup) for rows, part in texts.slices()]
+        return cls(*map(np.concatenate, zip(*parts)))
 
-    def once_per_row(self) -> "_Paragraphs":
-        return self.take(one_of_each(self.prints[:, 0] + mix(self.rows)))
+    @classmethod
+    def _of_slice(cls, texts: Texts, first_row: int, dedup: ParagraphDedup) -> "_Paragraphs":
+        words = texts.words()
+        starts, ends = _paragraph_bounds(words, texts.lines(), dedup.long_line_words)
+        at, lengths = ranges(starts, ends - starts), ends - starts
+        remaining = np.repeat(ends, lengths) - at
+        shingles = shingle_hashes(texts.lowered().hashes(words)[at], remaining, dedup.shingle_words)
+        # Fewer words than a shingle are one shingle.
+        widths = np.minimum(lengths, dedup.shingle_words)
+        shingles, sizes = shingles[remaining >= np.repeat(widths, lengths)], lengths - widths + 1
+        firsts, beyond = bounds_of(sizes)[:-1], bounds_of(sizes)[1:]
+        bands = dedup.banding.keys(shingles, lambda values: np.minimum.reduceat(values, firsts))
+        hashed = fingerprints(shingles, firsts, beyond), np.stack(list(bands), axis=1)
+        rows = words.rows()[starts]
+        origins = words.bounds[rows]
+        return cls(shingles, first_row + rows, starts - origins, ends - origins, sizes, *hashed)
 
 
 def remove_repeated_paragraphs(
@@ -120,171 +117,114 @@ def remove_repeated_paragraphs(
 ) -> DataFrame:
     """Each row's `doc_id` and cleaned `text`, and an account of what was done.
 
-    Of its `n_paragraphs`, `n_shared` have a match in another row and `n_removed` in an earlier one.
-    A shared passage counts as one more paragraph, unless matched paragraphs already cover it.
-    `removed_spans` are the removed byte ranges of the original text.
+    Repeated paragraphs and passages that touch make one stretch. `n_shared` stretches have a match
+    in another row, and `n_removed` in an earlier one. `removed_spans` are the removed byte ranges
+    of the original text, and `short_repeats` those of the repeats that were too short to count.
     Words are compared with A to Z in lower case, and what a text repeats only of itself stays.
-    A text shorter than a shingle matches only its exact copies, in the same case.
 
-    A null text comes back empty. Rows without an id come after all others, and of rows with the
-    same id, one counts as the earlier.
+    A null text comes back empty, and an empty table gives no rows. Rows without an id come after
+    all others, and a hash of their texts orders rows with the same id. Other columns are ignored.
+    A long text is searched whole, in about 40 times its size in memory.
     """
     blocks = Blocks.of(id_and_text(docs), dedup.block_bytes)
+    place = ["block", "row", "start", "end"]
 
     def decide() -> DataFrame:
         held = materialize(_colliding_paragraphs(blocks, dedup))
         firsts = materialize(first_holders(held, as_fraction(dedup.threshold), dedup.tile_sets))
-        rows = Many(held.select("block", "row", "fingerprint"), ["block", "row"])
+        rows = Many(held.select(*place, "fingerprint"), place)
         is_later = (F.col("first.block") != F.col("block")) | (F.col("first.row") != F.col("row"))
-        return balanced_join([rows, firsts], ["fingerprint"]).select(
-            "block", "row", "fingerprint", is_later.alias("is_later")
-        )
+        matched = balanced_join([rows, firsts], ["fingerprint"])
+        return matched.select(*place, is_later.alias("is_later"))
 
+    paragraphs = materialize_result(docs.sparkSession, decide)
+    removed = paragraphs.where("is_later").select(place)
+    passages = shared_passages(blocks, dedup.passage_rules, dedup.banding, removed)
     return blocks.apply(
         partial(_cut, dedup),
-        "doc_id long, text string, n_paragraphs long, n_shared long, n_removed long,"
-        f" removed_spans {SPANS_TYPE}",
-        shared=materialize_result(docs.sparkSession, decide),
-        passages=shared_passages(blocks, dedup.passage_rules),
+        "doc_id long, text string, n_shared long, n_removed long,"
+        f" removed_spans {SPANS_TYPE}, short_repeats {SPANS_TYPE}",
+        repeats=paragraphs.unionByName(passages),
     ).drop("block")
 
 
 def _colliding_paragraphs(blocks: Blocks, dedup: ParagraphDedup) -> DataFrame:
     """The paragraphs that have a copy, or share a band with a different paragraph."""
-    banding = Banding.tuned(dedup.threshold, dedup.recall, dedup.max_hashes)
     by_band, by_content = Tally(blocks.count), Tally(blocks.count, exact=True)
 
-    def describe(documents: pa.Table) -> tuple[np.ndarray, _Paragraphs, np.ndarray]:
-        _, shingles, paragraphs = _paragraphs_of(Texts.of(documents["text"]), dedup)
-        paragraphs = paragraphs.once_per_row()
-        return shingles, paragraphs, _band_hashes(shingles, paragraphs, banding)
-
     def ask(documents: pa.Table) -> pa.Table:
-        _, paragraphs, bands = describe(documents)
-        packets = by_band.ask(bands.ravel()), by_content.ask(paragraphs.prints[:, 0])
-        return pa.concat_tables(packets)
+        own = _Paragraphs.of(Texts.of(documents["text"]), dedup)
+        once_per_row = one_of_each(own.prints[:, 0] + mix(own.rows))
+        bands, prints = own.bands[once_per_row].ravel(), own.prints[once_per_row, 0]
+        return pa.concat_tables([by_band.ask(bands), by_content.ask(prints)])
 
     def select(documents: pa.Table, totals: pa.Table) -> pa.Table:
-        shingles, paragraphs, bands = describe(documents)
-        n_copies = by_content.counts(paragraphs.prints[:, 0], totals)
-        collides = by_band.counts(bands.ravel(), totals).reshape(bands.shape) > n_copies[:, None]
+        texts = Texts.of(documents["text"])
+        own = _Paragraphs.of(texts, dedup)
+        n_copies = by_content.counts(own.prints[:, 0], totals)
+        n_holders = by_band.counts(own.bands.ravel(), totals).reshape(own.bands.shape)
+        collides = n_holders > n_copies[:, None]
         n_buckets = collides.sum(axis=1)
         chosen = (n_copies > 1) | (n_buckets > 0)
-        paragraphs, n_buckets = paragraphs.take(chosen), n_buckets[chosen]
 
-        sizes = (paragraphs.ends - paragraphs.starts) * (n_buckets > 0)
-        held, holder = shingles[ranges(paragraphs.starts, sizes)], owners(sizes)
+        held = own.shingles[np.repeat(n_buckets > 0, own.sizes)]
+        rows, holder = own.rows[chosen], owners((own.sizes * (n_buckets > 0))[chosen])
         distinct = one_of_each(held + mix(holder))
-        set_bounds = bounds_of(np.bincount(holder[distinct], minlength=len(sizes)))
+        set_bounds = bounds_of(np.bincount(holder[distinct], minlength=len(rows)))
+        buckets = own.bands[collides].view(np.int64)
         return pa.table(
             {
-                "row": paragraphs.rows,
-                "doc_id": documents["doc_id"].take(paragraphs.rows),
-                "fingerprint": fingerprint_column(paragraphs.prints),
+                "row": rows,
+                "start": own.starts[chosen],
+                "end": own.ends[chosen],
+                "doc_id": documents["doc_id"].take(rows),
+                "text_hash": texts.digests()[rows],
+                "fingerprint": fingerprint_column(own.prints[chosen]),
                 "shingles": to_binaries(held[distinct], set_bounds),
-                "buckets": to_lists(bands[collides].view(np.int64), bounds_of(n_buckets)),
+                "buckets": to_lists(buckets, bounds_of(n_buckets[chosen])),
             }
         )
 
-    return blocks.apply(
-        select,
-        "row long, doc_id long, fingerprint binary, shingles binary, buckets array<long>",
-        totals=add_up(blocks, ask),
-    )
+    schema = """
+        row long, start long, end long, doc_id long, text_hash long,
+        fingerprint binary, shingles binary, buckets array<long>
+    """
+    return blocks.apply(select, schema, totals=add_up(blocks, ask))
 
 
-def _cut(
-    dedup: ParagraphDedup, documents: pa.Table, shared: pa.Table, passages: pa.Table
-) -> pa.Table:
+def _cut(dedup: ParagraphDedup, documents: pa.Table, repeats: pa.Table) -> pa.Table:
     texts = Texts.of(documents["text"])
-    words, _, paragraphs = _paragraphs_of(texts, dedup)
-    shared_prints = from_binaries(shared["fingerprint"], np.uint64)[0][::2]
-    match = find(
-        paragraphs.prints[:, 0] + mix(paragraphs.rows),
-        shared_prints + mix(shared["row"].to_numpy()),
-    )
-    is_shared, is_removed = match >= 0, np.append(shared["is_later"].to_numpy(), False)[match]
-    ends = np.minimum(paragraphs.ends + dedup.shingle_words - 1, words.bounds[paragraphs.rows + 1])
-    whole = np.stack([paragraphs.starts, ends])
-    inner = np.stack([passages["start"].to_numpy(), passages["end"].to_numpy()])
-    inner += words.bounds[passages["row"].to_numpy()]
-    later = inner[:, passages["is_later"].to_numpy()]
-
-    def count(rows: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, minlength=len(texts))
-
-    more_removed = count(_rows_of_further(later, whole[:, is_removed], words))
-    more_shared = count(_rows_of_further(inner, whole[:, is_shared], words))
-    more_shared = np.maximum(more_shared, more_removed)
-    starts, ends = np.concatenate([whole[:, is_removed], later], axis=1)
-    kept, spans = texts.cut_out(words.starts[starts], words.ends[ends - 1])
+    words = texts.words()
+    shared = words.runs(words.covered_by(repeats))
+    later = words.runs(words.covered_by(repeats.filter(repeats["is_later"])))
+
+    def counts(stretches: Spans) -> np.ndarray:
+        enough = np.minimum(dedup.min_removed_words, words.counts[stretches.rows()])
+        return stretches.ends - stretches.starts >= enough
+
+    def without(chosen: np.ndarray) -> tuple[Texts, pa.Array]:
+        return texts.cut_out(words.starts[later.starts[chosen]], words.ends[later.ends[chosen] - 1])
+
+    kept, removed_spans = without(counts(later))
     return pa.table(
         {
             "doc_id": documents["doc_id"],
             "text": kept.to_binaries().view(pa.string()),
-            "n_paragraphs": count(paragraphs.rows) + more_shared,
-            "n_shared": count(paragraphs.rows[is_shared]) + more_shared,
-            "n_removed": count(paragraphs.rows[is_removed]) + more_removed,
-            "removed_spans": spans,
+            "n_shared": np.bincount(shared.rows()[counts(shared)], minlength=len(texts)),
+            "n_removed": np.bincount(later.rows()[counts(later)], minlength=len(texts)),
+            "removed_spans": removed_spans,
+            "short_repeats": without(~counts(later))[1],
         }
     )
 
 
-def _rows_of_further(passages: np.ndarray, paragraphs: np.ndarray, words: Spans) -> np.ndarray:
-    """The row of each group of overlapping passages that has a word outside the paragraphs."""
-    starts, ends = passages[:, np.argsort(passages[0])]
-    reach = np.maximum.accumulate(ends)
-    opens = np.ones(len(starts) + 1, bool)
-    opens[1:-1] = starts[1:] >= reach[:-1]
-    starts, ends = starts[opens[:-1]], reach[opens[1:]]
-    is_outside = np.ones(len(words.starts), bool)
-    is_outside[ranges(paragraphs[0], paragraphs[1] - paragraphs[0])] = False
-    return words.rows()[starts[range_sums(is_outside, starts, ends) > 0]]
-
-
-def _paragraphs_of(texts: Texts, dedup: ParagraphDedup) -> tuple[Spans, np.ndarray, _Paragraphs]:
-    """The words of the texts, the shingle from each word on, and the paragraphs in their order."""
-    words, lines = texts.words(), texts.lines()
-    remaining = words.remaining()
-    shingles = shingle_hashes(texts.lowered().hashes(words), remaining, dedup.shingle_words)
-
-    starts, ends = _paragraph_bounds(words, lines, dedup.min_words)
-    # A text shorter than a shingle has too little to be similar by, so its bytes must agree.
-    is_tiny = ends - starts < dedup.shingle_words
-    tiny_bytes = words.starts[starts[is_tiny]], words.ends[ends[is_tiny] - 1]
-    shingles[starts[is_tiny]] = hash_ranges(texts.data, *tiny_bytes)
-    ends = np.maximum(ends - dedup.shingle_words + 1, starts + 1)
-    prints = fingerprints(shingles, starts, ends)
-    paragraphs = _Paragraphs(words.rows()[starts], starts, ends, prints)
-    return words, shingles, paragraphs.take(np.argsort(starts))
-
-
-def _paragraph_bounds(words: Spans, lines: Spans, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word of each paragraph, and the one after its last."""
+def _paragraph_bounds(words: Spans, lines: Spans, long_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of each line and of each run of short lines, and the one after its last."""
     starts, ends = np.searchsorted(words.starts, [lines.starts, lines.ends])
-    is_long = ends - starts >= min_words
+    rows, starts, ends = (each[starts < ends] for each in (lines.rows(), starts, ends))
+    is_long = ends - starts >= long_words
     opens = np.ones(len(starts) + 1, bool)
-    opens[1:-1] = is_long[1:] | is_long[:-1]
-    opens[lines.bounds] = True
-    rows, starts, ends = lines.rows()[opens[:-1]], starts[opens[:-1]], ends[opens[1:]]
-
-    has_enough, is_whole = ends - starts >= min_words, words.counts > 0
-    is_whole[rows[has_enough]] = False
-    return (
-        np.concatenate([starts[has_enough], words.bounds[:-1][is_whole]]),
-        np.concatenate([ends[has_enough], words.bounds[1:][is_whole]]),
-    )
-
-
-def _band_hashes(shingles: np.ndarray, paragraphs: _Paragraphs, banding: Banding) -> np.ndarray:
-    """A row for each paragraph, with a hash of the MinHash values of each band."""
-    values = np.append(shingles >> 32, np.uint64(0)).astype(np.uint32)
-    limits = np.stack([paragraphs.starts, paragraphs.ends], axis=1).ravel()
-    multipliers = mix(np.arange(math.prod(banding))).astype(np.uint32).reshape(banding) | 1
-    bands = []
-    for band, permutations in enumerate(multipliers):
-        hashes = mix(np.full(len(paragraphs.starts), band))
-        for multiplier in permutations:
-            hashes = hashes * GOLDEN + np.minimum.reduceat(values * multiplier, limits)[::2]
-        bands.append(mix(hashes))
-    return np.stack(bands, axis=1)
+    opens[1:-1] = is_long[1:] | is_long[:-1] | (rows[1:] != rows[:-1])
+    firsts, lasts = np.flatnonzero(opens[:-1]), np.flatnonzero(opens[1:])
+    firsts, lasts = firsts[firsts < lasts], lasts[firsts < lasts]
+    return np.append(starts, starts[firsts]), np.append(ends, ends[lasts])

@@ -1,246 +1,332 @@
 """Finding the passages that documents share, wherever they start and however they are wrapped.
 
-All seeds are counted, and only documents in which repeated ones crowd together go on. Each is
-aligned with the first holders of its seeds, which settles a group of copies in time linear in its
-size. A first holder may have only a part of a passage, though. So where the remaining seeds could
-still make one, their other earlier holders are tried until it is found or none is left.
+Every window of a passage's length is treated as a paragraph:
+
+1. A shingle that no other document holds is in no intersection, so a window with too many of those
+   can match nothing. The other windows are cut out, in *pieces* of bounded length.
+2. Each window gets MinHash bands over its shared shingles, and one more key for its exact words.
+3. The windows with a key in common are a class, which its earliest piece represents.
+4. A piece is verified against the representative that most of its windows point to, by aligning
+   the two. Where a shingle's worth of words is still unexplained, it is verified against all their
+   other representatives too. Windows with exactly the words of an earlier one need no verifying.
+
+A piece meets at most one representative per key, so however many documents hold a sentence, the
+work is linear in their number.
 """
 
-from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.alignment import PassageRules, common_passages, grams
+from tieout.llm.alignment import PassageRules, common_passages
 from tieout.llm.arrays import (
     bounds_of,
+    covered,
     find,
     from_binaries,
-    mix,
-    one_of_each,
     owners,
+    range_sums,
     ranges,
+    run_bounds,
+    sliding_min,
     to_binaries,
-    to_lists,
 )
+from tieout.llm.banding import Banding
 from tieout.llm.blocks import Blocks
-from tieout.llm.tally import Tally, add_up
-from tieout.llm.texts import Spans, Texts, shingle_hashes
-from tieout.operators.skew import Many, balanced_join
+from tieout.llm.tally import Earliest, Tally, add_up
+from tieout.llm.texts import Spans, Texts, marked_runs, shingle_hashes
 from tieout.session import shuffle_partitions
 from tieout.storage.scratch import materialize, materialize_result
 
-PASSAGE_FIELDS = ["rank", "earlier", "start", "end", "earlier_start", "earlier_end"]
-# A row tries this many further holders at first, and that many times more in each later step.
-FIRST_HOLDERS, HOLDER_GROWTH = 4, 32
-# Rows hold whole documents, so a reader should take few of them at a time.
+# In lengths of a passage: how long a piece is, and how far it overlaps the next.
+PIECE_LENGTH, PIECE_OVERLAP = 10, 2
+PIECE_BLOCK_BYTES = 2**21
 SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 2**20)}
+PASSAGE_FIELDS = ["rank", "earlier", "start", "end", "earlier_start", "earlier_end"]
+CANDIDATE_SCHEMA = "rank long, earlier long, start long, end long, turn long"
+EXACT = -1
 
 
-def shared_passages(blocks: Blocks, rules: PassageRules) -> DataFrame:
-    """The `block`, `row`, `start` and `end` in words of each passage, and whether it `is_later`."""
+def shared_passages(
+    blocks: Blocks, rules: PassageRules, banding: Banding, removed: DataFrame
+) -> DataFrame:
+    """The `block`, `row`, `start` and `end` in words of each passage, and whether it `is_later`.
+
+    `removed` has the same first four columns for text that goes anyway, which is looked at only
+    where it could be part of a passage that reaches beyond it.
+    """
     spark = blocks.table.sparkSession
-    n_tasks = max(blocks.n_tasks, min(blocks.count, shuffle_partitions(spark)))
 
     def compute() -> DataFrame:
-        suspects = _suspects(blocks, rules, n_tasks)
-        seeds = _seeds(suspects, rules)
-        repeats = materialize_result(spark, lambda: _repeats(seeds, rules))
-        pairs = repeats.select("rank", F.explode("firsts").alias("earlier"))
-        found = materialize(_aligned(pairs, suspects, rules))
-
-        n_holders, holders = FIRST_HOLDERS, None
-        while not (unsettled := materialize(_unsettled(repeats, found, suspects, rules))).isEmpty():
-            if holders is None:
-                holders = materialize(_holders(seeds.join(unsettled, "seed", "left_semi")))
-            others = materialize(_untried(unsettled, holders, pairs, rules))
-            chosen = others.where(F.col("turn") <= n_holders).drop("turn")
-            found = found.union(materialize(_aligned(chosen, suspects, rules)))
-            if others.where(F.col("turn") > n_holders).isEmpty():
-                break
-            pairs, n_holders = pairs.union(chosen), n_holders * HOLDER_GROWTH
-
-        later = found.select("rank", "start", "end", F.lit(True).alias("is_later"))
+        cut_out = partial(_pieces, blocks, rules, removed)
+        pieces = _ranked(materialize_result(spark, cut_out, SMALL_ROW_GROUPS), blocks)
+        candidates = materialize(representatives(pieces, rules, banding))
+        found = materialize(_verified(pieces, candidates.where(F.col("turn") == 0), rules))
+        others = candidates.where(F.col("turn") > 0)
+        narrowed = partial(_untried, rules)
+        untried = materialize(pieces.apply(narrowed, CANDIDATE_SCHEMA, others=others, found=found))
+        if not untried.isEmpty():
+            found = found.union(materialize(_verified(pieces, untried, rules)))
+
+        span = ["rank", "start", "end"]
+        exact = candidates.where(F.col("turn") == EXACT).select(span)
+        later = found.select(span).union(exact).withColumn("is_later", F.lit(True))
         earlier = found.select("earlier", "earlier_start", "earlier_end", F.lit(False))
-        places = suspects.select("rank", "block", "row")
-        return later.union(earlier).distinct().join(places, "rank").drop("rank")
+        places = _columns(pieces, "rank long, home long, row long, offset long")
+        in_text = [(F.col("offset") + F.col(name)).alias(name) for name in ("start", "end")]
+        placed = later.union(earlier).distinct().join(places, "rank")
+        return placed.select(F.col("home").alias("block"), "row", *in_text, "is_later")
 
     return materialize_result(spark, compute)
 
 
-def _suspects(blocks: Blocks, rules: PassageRules, n_tasks: int) -> DataFrame:
-    """The `words` and seed `positions` of rows that may share a passage, earliest `rank` first."""
+def representatives(pieces: Blocks, rules: PassageRules, banding: Banding) -> DataFrame:
+    """Each piece's `rank` with the pieces of `earlier` rows that represent a class of its windows.
+
+    Those windows lie between `start` and `end`. The piece that most of them point to has `turn` 0.
+    Rows with the turn `EXACT` and no earlier piece give the words that are in exact repeats.
+    """
+    earliest = Earliest(pieces.count)
+
+    def ask(stored: pa.Table) -> pa.Table:
+        hits = _Hits.of(stored, rules, banding)
+        return earliest.ask(hits.keys, stored["rank"].to_numpy()[hits.pieces])
+
+    def select(stored: pa.Table, answers: pa.Table) -> pa.Table:
+        hits, ranks = _Hits.of(stored, rules, banding), stored["rank"].to_numpy()
+        firsts = earliest.ranks(hits.keys, ranks[hits.pieces], answers)
+        first_of_row = ranks - stored["piece_no"].to_numpy()
+        chosen = np.flatnonzero(firsts < first_of_row[hits.pieces])
+        pairs = {"rank": ranks[hits.pieces], "earlier": firsts, "votes": hits.votes}
+        pairs = pa.table(pairs | {"start": hits.starts, "end": hits.ends}).take(chosen)
+        totals = [("start", "min"), ("end", "max"), ("votes", "sum")]
+        pairs = pairs.group_by(["rank", "earlier"], use_threads=False).aggregate(totals)
+        votes = pairs["votes_sum"].to_numpy()
+        pairs = pairs.take(np.lexsort([pairs["earlier"], -votes, pairs["rank"]]))
+        turns = ranges(0, np.diff(run_bounds(pairs["rank"].to_numpy())))
+        columns = [*pairs.select(["rank", "earlier", "start_min", "end_max"]).columns, turns]
+        names = ["rank", "earlier", "start", "end", "turn"]
+
+        _, bounds = from_binaries(stored["is_open"], bool)
+        exact = chosen[hits.is_exact[chosen]]
+        starts, ends = (bounds[hits.pieces[exact]] + at[exact] for at in (hits.starts, hits.ends))
+        runs = marked_runs(covered(starts, ends, bounds[-1]), bounds)
+        holders = runs.rows()
+        spans = runs.starts - bounds[holders], runs.ends - bounds[holders]
+        nobody, turns = pa.nulls(len(holders), pa.int64()), np.full(len(holders), EXACT)
+        repeats = pa.table([ranks[holders], nobody, *spans, turns], names)
+        return pa.concat_tables([pa.table(columns, names), repeats])
+
+    return pieces.apply(select, CANDIDATE_SCHEMA, answers=earliest.answers(pieces, ask))
+
+
+class _Shingles(NamedTuple):
+    """The words of a block, and the shingles `at` those words that are near one that is kept."""
+
+    words: Spans
+    hashes: np.ndarray
+    is_kept: np.ndarray
+    at: np.ndarray
+    keys: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Texts, removed: pa.Table, rules: PassageRules) -> "_Shingles":
+        def hashed(part: Texts, origin: int) -> tuple[np.ndarray, ...]:
+            words = part.words()
+            hashes, remaining = part.lowered().hashes(words), words.remaining()
+            keys = shingle_hashes(hashes, remaining, rules.shingle_words)
+            is_whole = remaining >= rules.shingle_words
+            return origin + words.starts, origin + words.ends, words.counts, hashes, keys, is_whole
+
+        parts = (hashed(part, texts.bounds[rows.start]) for rows, part in texts.slices())
+        starts, ends, counts, hashes, keys, is_whole = map(np.concatenate, zip(*parts))
+        words = Spans(starts, ends, bounds_of(counts))
+        is_kept = ~words.covered_by(removed)
+        at = np.flatnonzero(_widened(is_kept, words, rules.passage_words) & is_whole)
+        return cls(words, hashes, is_kept, at, keys[at])
+
+
+def _pieces(blocks: Blocks, rules: PassageRules, removed: DataFrame) -> DataFrame:
+    """The hashes of each piece's words as its `text`, and two flags for each word.
+
+    It `starts_shared` if another row holds the shingle from it on, and `is_open` if it is kept
+    although it lies among many such shingles.
+    """
     tally = Tally(blocks.count)
 
-    def describe(documents: pa.Table) -> tuple[Spans, np.ndarray, np.ndarray, np.ndarray]:
+    def ask(documents: pa.Table, removed: pa.Table) -> pa.Table:
+        words, _, _, at, keys = _Shingles.of(Texts.of(documents["text"]), removed, rules)
+        bounds = np.searchsorted(at, words.bounds)
+        for start, end in pairwise(bounds.tolist()):
+            keys[start:end].sort()
+        return tally.ask(keys[run_bounds(keys, owners(np.diff(bounds)))[:-1]])
+
+    def select(documents: pa.Table, removed: pa.Table, totals: pa.Table) -> pa.Table:
         texts = Texts.of(documents["text"])
-        words = texts.words()
-        hashes, remaining = texts.lowered().hashes(words), words.remaining()
-        at = np.flatnonzero(remaining >= rules.seed_words)
-        return words, hashes, at, shingle_hashes(hashes, remaining, rules.seed_words)[at]
-
-    def ask(documents: pa.Table) -> pa.Table:
-        words, _, at, seeds = describe(documents)
-        return tally.ask(seeds[one_of_each(seeds + mix(words.rows()[at]))])
-
-    def select(documents: pa.Table, totals: pa.Table) -> pa.Table:
-        words, hashes, at, seeds = describe(documents)
-        at = rules.crowded(at[tally.counts(seeds, totals) > 1])
-        holder = words.rows()[at]
-        rows, n_seeds = np.unique(holder, return_counts=True)
-        sizes, positions = words.counts[rows], (at - words.bounds[holder]).astype(np.int32)
+        words, hashes, is_kept, at, keys = _Shingles.of(texts, removed, rules)
+        shared, starts_shared = at[tally.counts(keys, totals) > 1], np.zeros(len(hashes), bool)
+        starts_shared[shared] = True
+        is_crowded = _in_possible_passages(shared, words, rules)
+        is_open = is_crowded & is_kept
+
+        starts, sizes = _cut_up(words.runs(_widened(is_crowded, words, rules.min_words)), rules)
+        is_wanted = range_sums(is_open, starts, starts + sizes) > 0
+        starts, sizes = starts[is_wanted], sizes[is_wanted]
+        rows, held, bounds = words.rows()[starts], ranges(starts, sizes), bounds_of(sizes)
         return pa.table(
             {
                 "row": rows,
                 "doc_id": documents["doc_id"].take(rows),
-                "words": to_binaries(hashes[ranges(words.bounds[rows], sizes)], bounds_of(sizes)),
-                "positions": to_binaries(positions, bounds_of(n_seeds)),
+                "text_hash": texts.digests()[rows],
+                "piece_no": ranges(0, np.diff(run_bounds(rows))),
+                "offset": starts - words.bounds[rows],
+                "text": to_binaries(hashes[held], bounds),
+                "starts_shared": to_binaries(starts_shared[held], bounds),
+                "is_open": to_binaries(is_open[held], bounds),
             }
         )
 
-    schema = "row long, doc_id long, words binary, positions binary"
-    rows = blocks.apply(select, schema, totals=add_up(blocks, ask))
-    rows = materialize(rows, options=SMALL_ROW_GROUPS)
-    order = F.col("doc_id").asc_nulls_last(), "block", "row"
-    ordered = rows.select("doc_id", "block", "row").repartitionByRange(n_tasks, *order)
-    ranks = ordered.sortWithinPartitions(*order).withColumn("rank", F.monotonically_increasing_id())
-    return rows.join(materialize(ranks.drop("doc_id")), ["block", "row"])
-
-
-def _seeds(rows: DataFrame, rules: PassageRules) -> DataFrame:
-    """The `rank`, `position` and `seed` for each of the `positions` in a row's `words`."""
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, bounds = from_binaries(batch["words"], np.uint64)
-            positions, limits = from_binaries(batch["positions"], np.int32)
-            at = positions + np.repeat(bounds[:-1], np.diff(limits))
-            ranks = np.repeat(batch["rank"].to_numpy(), np.diff(limits))
-            seeds = grams(words, rules.seed_words)[at].view(np.int64)
-            yield pa.record_batch({"rank": ranks, "position": positions, "seed": seeds})
-
-    schema = "rank long, position int, seed long"
-    return rows.select("rank", "words", "positions").mapInArrow(listed, schema)
-
-
-def _repeats(seeds: DataFrame, rules: PassageRules) -> DataFrame:
-    """Per `rank`, the crowded `positions` of seeds that earlier rows hold, and their `firsts`."""
-
-    def crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            positions, holders = (field.to_numpy() for field in batch["held"].flatten().flatten())
-            places = owners(batch["held"].value_lengths().to_numpy()) << 32 | positions
-            kept = find(rules.crowded(np.sort(places)), places)
-            rows, sizes = np.unique(places[kept] >> 32, return_counts=True)
-            yield pa.record_batch(
-                {
-                    "rank": batch["rank"].take(rows),
-                    "positions": to_lists(positions[kept], bounds_of(sizes)),
-                    "firsts": to_lists(holders[kept], bounds_of(sizes)),
-                }
-            )
-
-    firsts = (
-        seeds.groupBy("seed")
-        .agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
-        .where(F.col("first") < F.col("last"))
-        .drop("last")
-    )
-    return (
-        balanced_join([Many(seeds, ["rank", "position"]), materialize(firsts)], ["seed"])
-        .where(F.col("first") < F.col("rank"))
-        .groupBy("rank")
-        .agg(F.collect_list(F.struct("position", "first")).alias("held"))
-        .mapInArrow(crowded, "rank long, positions array<int>, firsts array<long>")
-        .withColumn("firsts", F.array_distinct("firsts"))
-    )
-
-
-def _unsettled(
-    repeats: DataFrame, found: DataFrame, suspects: DataFrame, rules: PassageRules
-) -> DataFrame:
-    """Per `rank` and `seed`, the `positions` that could make a passage besides those `found`."""
-
-    def uncovered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left = []
-            for positions, spans in zip(batch["positions"], batch["spans"].to_pylist()):
-                at = positions.values.to_numpy()
-                for start, end in spans or []:
-                    at = at[(at < start) | (at + rules.seed_words > end)]
-                left.append(rules.crowded(at).tobytes())
-            yield pa.record_batch({"rank": batch["rank"], "positions": pa.array(left, pa.binary())})
-
-    spans = found.groupBy("rank").agg(F.collect_set(F.array("start", "end")).alias("spans"))
-    rows = repeats.drop("firsts").join(spans, "rank", "left")
-    rows = rows.mapInArrow(uncovered, "rank long, positions binary")
-    rows = materialize(rows.where(F.length("positions") > 0))
-    rows = rows.join(suspects.select("rank", "words"), "rank")
-    positions = F.collect_list("position").alias("positions")
-    return _seeds(rows, rules).groupBy("rank", "seed").agg(positions)
-
-
-def _holders(seeds: DataFrame) -> DataFrame:
-    return seeds.groupBy("seed", F.col("rank").alias("earlier")).agg(F.count("*").alias("n_held"))
-
-
-def _untried(
-    unsettled: DataFrame, holders: DataFrame, tried: DataFrame, rules: PassageRules
-) -> DataFrame:
-    """Each `rank` with the `earlier` rows that hold enough of its seeds, the most at `turn` 1.
-
-    A stutter makes many positions of a few seeds, so these must also span a passage.
+    schema = """
+        row long, doc_id long, text_hash long, piece_no long, offset long,
+        text binary, starts_shared binary, is_open binary
     """
-
-    def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pair = owners(batch["positions"].value_lengths().to_numpy())
-            at = rules.crowded(np.sort(pair << 32 | batch["positions"].flatten().to_numpy()))
-            opens = np.ones(len(at) + 1, bool)
-            opens[1:-1] = np.diff(at) > rules.min_words + rules.seed_words
-            starts, ends = at[opens[:-1]], at[opens[1:]] + rules.seed_words
-            is_varied = batch["n_seeds"].to_numpy()[starts >> 32] >= rules.min_seeds
-            is_long = ends - starts >= rules.passage_words - rules.max_edits
-            chosen = np.unique(starts[is_varied | is_long] >> 32)
-            yield batch.select(["rank", "earlier", "n_held"]).take(chosen)
-
-    turn = F.row_number().over(Window.partitionBy("rank").orderBy(F.desc("n_held"), "earlier"))
-    return (
-        balanced_join([Many(unsettled, ["rank"]), Many(holders, ["earlier"])], ["seed"])
-        .where(F.col("earlier") < F.col("rank"))
-        .groupBy("rank", "earlier")
-        .agg(
-            F.flatten(F.collect_list("positions")).alias("positions"),
-            F.count("*").alias("n_seeds"),
-            F.sum("n_held").alias("n_held"),
-        )
-        .mapInArrow(promising, "rank long, earlier long, n_held long")
-        .join(tried, ["rank", "earlier"], "left_anti")
-        .select("rank", "earlier", turn.alias("turn"))
-    )
-
-
-def _aligned(pairs: DataFrame, suspects: DataFrame, rules: PassageRules) -> DataFrame:
-    """The passages that each `rank` shares with the `earlier` one."""
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [
-                (rank, earlier, *passage)
-                for rank, earlier, *texts in zip(*batch.to_pydict().values())
-                for passage in common_passages(*(np.frombuffer(t, np.uint64) for t in texts), rules)
-            ]
-            columns = np.array(found, np.int64).reshape(-1, len(PASSAGE_FIELDS)).T
-            yield pa.record_batch(dict(zip(PASSAGE_FIELDS, columns)))
-
-    # A long text is the first holder of many seeds. Joined last, it is not shuffled once per pair.
-    originals = suspects.select(F.col("rank").alias("earlier"), F.col("words").alias("original"))
-    originals = originals.join(pairs, "earlier", "left_semi")
-    later = Many(pairs.join(suspects.select("rank", "words"), "rank"), ["rank"], counted_on=pairs)
-    return (
-        balanced_join([later, originals], ["earlier"])
-        .select("rank", "earlier", "words", "original")
-        .mapInArrow(align, ", ".join(f"{name} long" for name in PASSAGE_FIELDS))
-    )
+    totals = materialize(add_up(blocks, ask, removed=removed), options=SMALL_ROW_GROUPS)
+    return blocks.apply(select, schema, removed=removed, totals=totals)
+
+
+def _in_possible_passages(shared: np.ndarray, words: Spans, rules: PassageRules) -> np.ndarray:
+    """Mark the words of the shared shingles that a window holds enough of to match another."""
+    limits = np.minimum(shared + rules.window_shingles, words.bounds[words.rows()[shared] + 1])
+    firsts, beyond = np.arange(len(shared)), np.searchsorted(shared, limits)
+    has_enough = beyond - firsts >= rules.min_shared_shingles
+    crowded = shared[covered(firsts[has_enough], beyond[has_enough], len(shared))]
+    return covered(crowded, crowded + rules.shingle_words, len(words.starts))
+
+
+def _widened(marked: np.ndarray, words: Spans, margin: int) -> np.ndarray:
+    """Mark the words that have a marked one of their text at most `margin` away."""
+    runs = words.runs(marked)
+    starts = np.maximum(runs.starts - margin, words.bounds[runs.rows()])
+    ends = np.minimum(runs.ends + margin, words.bounds[runs.rows() + 1])
+    return covered(starts, ends, len(marked))
+
+
+def _cut_up(stretches: Spans, rules: PassageRules) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and sizes of overlapping pieces, so that every window lies well inside of one."""
+    length, overlap = PIECE_LENGTH * rules.passage_words, PIECE_OVERLAP * rules.passage_words
+    step = length - overlap
+    counts = np.maximum(1, -((stretches.starts + overlap - stretches.ends) // step))
+    starts = np.repeat(stretches.starts, counts) + step * ranges(0, counts)
+    return starts, np.minimum(length, np.repeat(stretches.ends, counts) - starts)
+
+
+def _ranked(pieces: DataFrame, blocks: Blocks) -> Blocks:
+    """The pieces in blocks of their own. Their `rank` ascends by row, and by 1 within a row."""
+    n_tasks = max(blocks.n_tasks, min(blocks.count, shuffle_partitions(pieces.sparkSession)))
+    order = F.col("doc_id").asc_nulls_last(), "text_hash", "home", "row"
+    by_row = pieces.withColumnRenamed("block", "home").repartitionByRange(n_tasks, *order)
+    in_order = by_row.sortWithinPartitions(*order, "piece_no")
+    ranked = in_order.withColumn("rank", F.monotonically_increasing_id())
+    return Blocks.of(ranked, PIECE_BLOCK_BYTES)
+
+
+class _Hits(NamedTuple):
+    """Runs of neighbouring windows with the same key, each with the words that it spans."""
+
+    pieces: np.ndarray
+    keys: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    votes: np.ndarray
+    is_exact: np.ndarray
+
+    @classmethod
+    def of(cls, stored: pa.Table, rules: PassageRules, banding: Banding) -> "_Hits":
+        words, bounds = from_binaries(stored["text"], np.uint64)
+        starts_shared, _ = from_binaries(stored["starts_shared"], bool)
+        piece_of = owners(np.diff(bounds))
+        remaining = bounds[piece_of + 1] - np.arange(len(words))
+
+        def windows(n_words: int, min_shared: int) -> np.ndarray:
+            at = np.flatnonzero(remaining >= n_words)
+            n_shared = range_sums(starts_shared, at, at + n_words - rules.shingle_words + 1)
+            return at[n_shared >= min_shared]
+
+        def runs(at: np.ndarray, keys: np.ndarray, n_words: int, is_exact: bool) -> _Hits:
+            cuts = run_bounds(keys, at - np.arange(len(at)))
+            first, sizes, pieces = at[cuts[:-1]], np.diff(cuts), piece_of[at[cuts[:-1]]]
+            starts = first - bounds[pieces]
+            ends = starts + sizes + n_words - 1
+            votes = sizes * (2 * banding.n_bands if is_exact else 1)
+            return cls(pieces, keys[cuts[:-1]], starts, ends, votes, np.full(len(sizes), is_exact))
+
+        # A copy that has dropped words is shorter than the passage.
+        n_words = max(rules.shingle_words, rules.passage_words - rules.max_edits)
+        near = windows(n_words, max(1, rules.min_shared_shingles - rules.max_edits))
+        unshared = np.where(starts_shared, 0, 2**32 - 1).astype(np.uint32)
+
+        def minima(values: np.ndarray) -> np.ndarray:
+            return sliding_min(values | unshared, n_words - rules.shingle_words + 1)[near]
+
+        bands = banding.keys(shingle_hashes(words, remaining, rules.shingle_words), minima)
+        hits = [runs(near, keys, n_words, False) for keys in bands]
+        exact = windows(rules.passage_words, rules.window_shingles)
+        keys = shingle_hashes(words, remaining, rules.passage_words)[exact]
+        hits.append(runs(exact, keys, rules.passage_words, True))
+        return cls(*map(np.concatenate, zip(*hits)))
+
+
+def _verified(pieces: Blocks, candidates: DataFrame, rules: PassageRules) -> DataFrame:
+    """The passages that pieces share with their candidates, of which a block gets each once."""
+
+    def align(stored: pa.Table, pairs: pa.Table, originals: pa.Table) -> pa.Table:
+        words, bounds = from_binaries(stored["text"], np.uint64)
+        others, other_bounds = from_binaries(originals["text"], np.uint64)
+        is_open, found = from_binaries(stored["is_open"], bool)[0].copy(), []
+        pairs = pairs.sort_by("turn")
+        own_at = find(pairs["rank"].to_numpy(), stored["rank"].to_numpy())
+        other_at = find(pairs["earlier"].to_numpy(), originals["rank"].to_numpy())
+        for pair, own, other in zip(pairs.to_pylist(), own_at, other_at):
+            piece, original = slice(*bounds[own : own + 2]), slice(*other_bounds[other : other + 2])
+            if not is_open[piece][pair["start"] : pair["end"]].any():
+                continue
+            first = max(0, pair["start"] - rules.passage_words)
+            around = words[piece][first : pair["end"] + rules.passage_words]
+            for start, end, *in_original in common_passages(around, others[original], rules):
+                start, end = first + start, first + end
+                is_open[piece][start:end] = False
+                found.append((pair["rank"], pair["earlier"], start, end, *in_original))
+        columns = np.array(found, np.int64).reshape(-1, len(PASSAGE_FIELDS)).T
+        return pa.table(dict(zip(PASSAGE_FIELDS, columns)))
+
+    wanted = candidates.select("block", F.col("earlier").alias("rank")).distinct()
+    originals = wanted.join(_columns(pieces, "rank long, text binary"), "rank")
+    schema = ", ".join(f"{name} long" for name in PASSAGE_FIELDS)
+    return pieces.apply(align, schema, pairs=candidates, originals=originals)
+
+
+def _untried(rules: PassageRules, stored: pa.Table, others: pa.Table, found: pa.Table) -> pa.Table:
+    """A block's other candidates, narrowed down to the open words that no passage has so far."""
+    is_open, bounds = from_binaries(stored["is_open"], bool)
+
+    def spans(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        origins = bounds[find(rows["rank"].to_numpy(), stored["rank"].to_numpy())]
+        return origins + rows["start"].to_numpy(), origins + rows["end"].to_numpy()
+
+    still_open = np.flatnonzero(is_open & ~covered(*spans(found), len(is_open)))
+    first, beyond = np.searchsorted(still_open, spans(others))
+    is_needed = beyond - first >= rules.shingle_words
+    origins = (spans(others)[0] - others["start"].to_numpy())[is_needed]
+    starts, lasts = (still_open[at[is_needed]] - origins for at in (first, beyond - 1))
+    rank, earlier, _, _, turn = others.filter(is_needed).columns
+    return pa.table([rank, earlier, starts, lasts + 1, turn], others.column_names)
+
+
+def _columns(pieces: Blocks, schema: str) -> DataFrame:
+    names = [field.split()[0] for field in schema.split(",")]
+    return pieces.apply(lambda stored: stored.select(names), schema).drop("block")

@@ -1,4 +1,4 @@
-"""Telling each block how often its keys occur in the whole corpus.
+"""Telling each block how often its keys occur in the whole corpus, or where they first do.
 
 The keys are 64-bit hashes, about one per word, and nearly all occur once. A row for each would make
 the shuffle several times the size of the text. So a block counts its own keys, splits them by range
@@ -19,6 +19,7 @@ from tieout.llm.arrays import find, from_binaries, owners, range_sums, run_bound
 from tieout.llm.blocks import Blocks
 
 PACKET_SCHEMA = "exact boolean, shard long, keys binary, counts binary"
+RANK_SCHEMA = "shard long, keys binary, ranks binary"
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,38 @@ class Tally:
         return keys if self.exact else self._shard_of(keys) << 32 | keys & 0xFFFFFFFF
 
 
+@dataclass(frozen=True)
+class Earliest:
+    """Like an exact `Tally`, but for the smallest rank that anyone reports with a key."""
+
+    n_shards: int
+
+    def ask(self, keys: np.ndarray, ranks: np.ndarray) -> pa.Table:
+        """The packets that report each of a block's keys once, with its smallest rank."""
+        distinct, smallest, _ = _smallest_by_key(keys, ranks)
+        shards = (distinct >> 32) * self.n_shards >> 32
+        bounds = run_bounds(shards)
+        return pa.table(
+            {
+                "shard": shards[bounds[:-1]].astype(np.int64),
+                "keys": to_binaries(distinct, bounds),
+                "ranks": to_binaries(smallest, bounds),
+            }
+        )
+
+    def answers(self, blocks: Blocks, ask: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        """For each block, the keys for which another block has a smaller rank."""
+        packets = blocks.apply(ask, RANK_SCHEMA).groupBy("shard")
+        return packets.applyInArrow(_earlier_ranks, f"block long, {RANK_SCHEMA}")
+
+    def ranks(self, keys: np.ndarray, own: np.ndarray, answers: pa.Table) -> np.ndarray:
+        """The smallest rank of each of a block's keys, given the block's `answers`."""
+        told_keys, _ = from_binaries(answers["keys"], np.uint64)
+        told_ranks, _ = from_binaries(answers["ranks"], np.int64)
+        _, smallest, at = _smallest_by_key(np.append(keys, told_keys), np.append(own, told_ranks))
+        return smallest[at[: len(keys)]]
+
+
 def add_up(blocks: Blocks, ask: Callable[..., pa.Table], **answers: DataFrame) -> DataFrame:
     """The totals for the packets that `ask` makes of each block, addressed to that block."""
     return (
@@ -91,5 +124,28 @@ def _answer(packets: pa.Table) -> pa.Table:
     )
 
 
+def _earlier_ranks(packets: pa.Table) -> pa.Table:
+    keys, bounds = from_binaries(packets["keys"], np.uint64)
+    ranks, _ = from_binaries(packets["ranks"], np.int64)
+    _, smallest, at = _smallest_by_key(keys, ranks)
+    is_later = smallest[at] < ranks
+    packet = owners(np.diff(bounds))[is_later]
+    replies = run_bounds(packet)
+    return (
+        packets.select(["block", "shard"])
+        .take(packet[replies[:-1]])
+        .append_column("keys", to_binaries(keys[is_later], replies))
+        .append_column("ranks", to_binaries(smallest[at[is_later]], replies))
+    )
+
+
+def _smallest_by_key(keys: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys, ascending, their smallest ranks, and where each key is among them."""
+    distinct, at = np.unique(keys, return_inverse=True)
+    smallest = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, at, ranks)
+    return distinct, smallest, at
+
+
 def _key_type(exact: bool) -> type:
     return np.uint64 if exact else np.uint32

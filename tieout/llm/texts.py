@@ -13,6 +13,7 @@ import pyarrow as pa
 from tieout.llm.arrays import (
     GOLDEN,
     bounds_of,
+    covered,
     from_binaries,
     mix,
     owners,
@@ -50,6 +51,16 @@ class Spans:
         """For each span, the number of spans from it to the end of its text."""
         return np.repeat(self.bounds[1:], self.counts) - np.arange(len(self.starts))
 
+    def covered_by(self, stretches: pa.Table) -> np.ndarray:
+        """Mark the spans of each `row` from its number `start` up to its number `end`."""
+        origins = self.bounds[stretches["row"].to_numpy()]
+        starts, ends = (origins + stretches[name].to_numpy() for name in ("start", "end"))
+        return covered(starts, ends, len(self.starts))
+
+    def runs(self, marked: np.ndarray) -> "Spans":
+        """The longest runs of marked spans that stay within a text, by the numbers of the spans."""
+        return marked_runs(marked, self.bounds)
+
 
 @dataclass(frozen=True)
 class Texts:
@@ -98,12 +109,7 @@ class Texts:
 
     def runs(self, marked: np.ndarray) -> Spans:
         """The longest runs of marked bytes that stay within a text."""
-        joined = np.zeros(len(marked) + 1, bool)
-        joined[1:-1] = marked[1:] & marked[:-1]
-        joined[self.bounds] = False
-        starts = np.flatnonzero(marked & ~joined[:-1])
-        ends = np.flatnonzero(marked & ~joined[1:]) + 1
-        return Spans(starts, ends, np.searchsorted(starts, self.bounds))
+        return marked_runs(marked, self.bounds)
 
     def words(self) -> Spans:
         """The runs of anything but the space and the characters from tab to carriage return."""
@@ -116,6 +122,10 @@ class Texts:
     def hashes(self, spans: Spans) -> np.ndarray:
         return hash_ranges(self.data, spans.starts, spans.ends)
 
+    def digests(self) -> np.ndarray:
+        """A signed hash of each whole text."""
+        return hash_ranges(self.data, self.bounds[:-1], self.bounds[1:]).view(np.int64)
+
     def cut_out(self, starts: np.ndarray, ends: np.ndarray) -> tuple["Texts", pa.Array]:
         """The texts without these ranges, which may overlap, and each text's removed spans."""
         order = np.argsort(starts, kind="stable")
@@ -134,6 +144,16 @@ class Texts:
         return kept, to_lists(spans, removed.bounds)
 
 
+def marked_runs(marked: np.ndarray, bounds: np.ndarray) -> Spans:
+    """The longest runs of marked places that cross none of the bounds."""
+    joined = np.zeros(len(marked) + 1, bool)
+    joined[1:-1] = marked[1:] & marked[:-1]
+    joined[bounds] = False
+    starts = np.flatnonzero(marked & ~joined[:-1])
+    ends = np.flatnonzero(marked & ~joined[1:]) + 1
+    return Spans(starts, ends, np.searchsorted(starts, bounds))
+
+
 def eight_bytes(data: np.ndarray, beyond: int = 0) -> np.ndarray:
     """The eight bytes from each position on, and from `beyond` more, as little-endian numbers."""
     padded = np.concatenate([data, np.zeros(beyond + 8, np.uint8)])
