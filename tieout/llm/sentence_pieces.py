@@ -11,6 +11,7 @@ layouts travel as compressed arrays: a row per word would be several times the s
 """
 
 import math
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -29,7 +30,7 @@ from tieout.llm.documents import id_and_text, in_small_batches
 from tieout.llm.piece_model import PieceModel
 from tieout.llm.texts import Texts, hash_ranges
 from tieout.session import shuffle_partitions
-from tieout.storage.scratch import materialize
+from tieout.storage.scratch import materialize, materialize_results
 
 # A packet has `sizes` and `values` for one `shard`. A layout has no shard, and the last two fields.
 MAIL = pa.schema(
@@ -44,6 +45,8 @@ MAIL = pa.schema(
     }
 )
 CHUNKS_AT_ONCE = 20_000
+# A compressed array starts with the number of its values and their width.
+HEADER = "<QB"
 
 
 @dataclass(frozen=True)
@@ -99,15 +102,14 @@ def encode_documents(
     def place(mail: pa.Table) -> pa.Table:
         return _placed_ids(mail, *marks)
 
-    schema = from_arrow_schema(MAIL)
-    sent = materialize(docs.mapInArrow(split, schema), options=ROW_GROUP_PER_BLOCK)
-    layouts = sent.where(F.col("shard").isNull())
-    answers = (
-        sent.where(F.col("shard").isNotNull())
-        .repartitionById(n_tables * fan_out, "shard")
-        .groupBy("shard")
-        .applyInArrow(segment, schema)
-    )
+    def exchange() -> list[DataFrame]:
+        schema = from_arrow_schema(MAIL)
+        sent = materialize(docs.mapInArrow(split, schema), options=ROW_GROUP_PER_BLOCK)
+        packets = sent.where(F.isnotnull("shard")).repartitionById(n_tables * fan_out, "shard")
+        answered = packets.groupBy("shard").applyInArrow(segment, schema)
+        return [answered, sent.where(F.isnull("shard"))]
+
+    answers, layouts = materialize_results(docs.sparkSession, exchange, ROW_GROUP_PER_BLOCK)
     # A task has too few blocks for hashing to even out, so they are dealt in turn.
     (last_split,) = layouts.agg(F.max("split")).first()
     turn = F.col("block") * ((last_split or 0) + 1) + F.col("split")
@@ -151,27 +153,31 @@ def _start_and_end(model: PieceModel, add_start: bool, add_end: bool) -> list[li
 def _layout_and_packets(
     doc_ids: pa.Array, chunks: Texts, counts: np.ndarray, first_shard: int, n_shards: int
 ) -> Iterator[dict]:
-    """A block's rows of mail. Its distinct chunks are numbered as they first occur."""
+    """A block's rows of mail. Its distinct chunks are numbered from 1, the commonest first.
+
+    Those that occur once come last, in the order of the text, so a 0 in the layout is enough.
+    """
     encoded = pc.dictionary_encode(chunks.to_binaries())
-    numbers, distinct = encoded.indices.to_numpy(), Texts.of(encoded.dictionary)
-    hashes = hash_ranges(distinct.data, distinct.bounds[:-1], distinct.bounds[1:])
-    routes = (hashes % n_shards).astype(np.int32)
-    # A first occurrence has the next number, so there is no need to store which.
-    is_new = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+    frequencies = np.bincount(encoded.indices.to_numpy())
+    ranking = np.argsort(-frequencies, kind="stable")
+    numbers = np.where(frequencies > 1, np.argsort(ranking) + 1, 0).astype(np.int32)
+    ranked = encoded.dictionary.take(ranking)
+    distinct = Texts.of(ranked)
+    routes = hash_ranges(distinct.data, distinct.bounds[:-1], distinct.bounds[1:]) % n_shards
     yield {
         "doc_ids": doc_ids.to_pylist(),
         "sizes": _compressed(counts),
-        "values": _compressed(np.where(is_new, 0, numbers + 1)),
+        "values": _compressed(numbers[encoded.indices.to_numpy()]),
         "routes": _compressed(routes),
     }
     order = np.argsort(routes, kind="stable")
     cuts = run_bounds(routes[order])
     for first, last in zip(cuts[:-1], cuts[1:]):
-        packet = Texts.of(encoded.dictionary.take(order[first:last]))
+        packet = Texts.of(ranked.take(order[first:last]))
         yield {
             "shard": first_shard + int(routes[order[first]]),
             "sizes": _compressed(packet.sizes),
-            "values": _compressed(packet.data, np.uint8),
+            "values": _compressed(packet.data),
         }
 
 
@@ -205,7 +211,8 @@ def _placed_ids(mail: pa.Table, start: list[int], end: list[int]) -> pa.Table:
 
     row_of_chunk = np.empty(len(routes), np.int32)
     row_of_chunk[np.argsort(routes, kind="stable")] = np.arange(len(marks), len(table))
-    rows = row_of_chunk[np.where(stored, stored, np.cumsum(stored == 0, dtype=np.int32)) - 1]
+    stored[stored == 0] = np.arange(stored.max(initial=0), len(routes)) + 1
+    rows = row_of_chunk[stored - 1]
     # Every document opens with row 0 of the table and closes with row 1.
     edges = np.repeat(bounds_of(counts), 2)[1:-1]
     rows = np.insert(rows, edges, np.tile([0, 1], len(counts)))
@@ -218,13 +225,20 @@ def _lists_in(packet: dict, dtype: type) -> pa.Array:
     return to_binaries(_expanded(packet["values"], dtype), bounds_of(_expanded(packet["sizes"])))
 
 
-def _compressed(values: np.ndarray, dtype: type = np.int32) -> bytes:
-    """The first bytes of all values, then their second bytes and so on: these compress better."""
-    planes = values.astype(dtype).view(np.uint8).reshape(-1, np.dtype(dtype).itemsize).T.tobytes()
-    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+def _compressed(values: np.ndarray) -> bytes:
+    """The values in as few bytes as the largest needs. Wide ones go a byte plane at a time."""
+    narrow = values.astype(np.min_scalar_type(values.max(initial=0)))
+    width = narrow.itemsize
+    content = narrow.view(np.uint8).reshape(-1, width).tobytes(_byte_order(width))
+    return struct.pack(HEADER, len(values), width) + pa.Codec("zstd", 6).compress(content, True)
 
 
 def _expanded(content: bytes, dtype: type = np.int32) -> np.ndarray:
-    size = int.from_bytes(content[:8])
-    planes = np.frombuffer(pa.decompress(content[8:], size, "zstd"), np.uint8)
-    return planes.reshape(np.dtype(dtype).itemsize, -1).T.flatten().view(dtype)
+    (count, width), rest = struct.unpack_from(HEADER, content), content[struct.calcsize(HEADER) :]
+    plain = np.frombuffer(pa.decompress(rest, count * width, "zstd"), np.uint8)
+    by_value = plain.reshape(count, width, order=_byte_order(width))
+    return by_value.ravel().view(f"u{width}").astype(dtype)
+
+
+def _byte_order(width: int) -> str:
+    return "F" if width > 2 else "C"
