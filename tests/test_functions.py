@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support.brute_force import repair
-from tieout.functions.files import extract_kinds, file_format, is_workbook_name
+from tieout.functions.files import extract_kinds, file_format, is_extract_name
 from tieout.functions.identifiers import (
     as_key,
     customer_key,
@@ -111,7 +111,7 @@ def test_file_names_give_kinds(spark):
         ".ZY.xlsx": (False, ["ZY"]),
         "ZY.XLSX": (False, ["ZY"]),
     }
-    assert evaluate(spark, expected, is_workbook_name("v"), extract_kinds("v")) == expected
+    assert evaluate(spark, expected, is_extract_name("v"), extract_kinds("v")) == expected
 
 
 def test_only_the_first_bytes_decide_the_format(spark):
