@@ -4,7 +4,7 @@ The keys are 64-bit hashes, about one per word, and nearly all occur once. A row
 the shuffle several times the size of the text. So a block counts its own keys, splits them by range
 into as many shards as there are blocks, and sends each shard one packed row. A shard adds up what
 it gets and answers only about the keys that occur more than once. A key reaches its shard at most
-once per block, so no key is hot.
+once per block, so no key is hot. Where the blocks are very many, the rows go by way of `relays`.
 """
 
 from collections.abc import Callable
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from tieout.llm.arrays import find, from_binaries, owners, range_sums, run_bounds, to_binaries
 from tieout.llm.blocks import Blocks
+from tieout.llm.relays import Relays, fan_out, is_relayed, range_of
 
 PACKET_SCHEMA = "exact boolean, shard long, keys binary, counts binary"
 RANK_SCHEMA = "shard long, keys binary, ranks binary"
@@ -26,8 +27,8 @@ RANK_SCHEMA = "shard long, keys binary, ranks binary"
 class Tally:
     """How one kind of key travels.
 
-    Unless it is `exact`, only a key's shard and 32 more of its bits are sent. About one count in a
-    few thousand is then too high, though never too low, and the same for all who ask.
+    Unless it is `exact` or relayed, only a key's shard and 32 more of its bits are sent. About one
+    count in a few thousand is then too high, though never too low, and the same for all who ask.
     """
 
     n_shards: int
@@ -36,13 +37,13 @@ class Tally:
     def ask(self, keys: np.ndarray) -> pa.Table:
         """The packets that report a block's keys, each as often as it is given."""
         distinct, counts = np.unique(self._shortened(keys), return_counts=True)
-        shards = self._shard_of(distinct) if self.exact else distinct >> 32
+        shards = self._shard_of(distinct) if self._is_whole else distinct >> 32
         bounds = run_bounds(shards)
         return pa.table(
             {
                 "exact": np.full(len(bounds) - 1, self.exact),
                 "shard": shards[bounds[:-1]].astype(np.int64),
-                "keys": to_binaries(distinct.astype(_key_type(self.exact)), bounds),
+                "keys": to_binaries(distinct.astype(_key_type(self._is_whole)), bounds),
                 "counts": to_binaries(counts.astype(np.uint32), bounds),
             }
         )
@@ -50,18 +51,22 @@ class Tally:
     def counts(self, keys: np.ndarray, totals: pa.Table) -> np.ndarray:
         """How often each of a block's keys was reported, given the block's rows of `add_up`."""
         totals = totals.filter(pc.equal(totals["exact"], self.exact))
-        repeated, bounds = from_binaries(totals["keys"], _key_type(self.exact))
-        if not self.exact:
+        repeated, bounds = from_binaries(totals["keys"], _key_type(self._is_whole))
+        if not self._is_whole:
             shards = np.repeat(totals["shard"].to_numpy().astype(np.uint64), np.diff(bounds))
             repeated = shards << 32 | repeated
         counts, _ = from_binaries(totals["counts"], np.int64)
         return np.append(counts, 1)[find(self._shortened(keys), repeated)]
 
+    @property
+    def _is_whole(self) -> bool:
+        return self.exact or is_relayed(self.n_shards)
+
     def _shard_of(self, keys: np.ndarray) -> np.ndarray:
-        return (keys >> 32) * self.n_shards >> 32
+        return range_of(keys, fan_out(self.n_shards))
 
     def _shortened(self, keys: np.ndarray) -> np.ndarray:
-        return keys if self.exact else self._shard_of(keys) << 32 | keys & 0xFFFFFFFF
+        return keys if self._is_whole else self._shard_of(keys) << 32 | keys & 0xFFFFFFFF
 
 
 @dataclass(frozen=True)
@@ -73,7 +78,7 @@ class Earliest:
     def ask(self, keys: np.ndarray, ranks: np.ndarray) -> pa.Table:
         """The packets that report each of a block's keys once, with its smallest rank."""
         distinct, smallest, _ = _smallest_by_key(keys, ranks)
-        shards = (distinct >> 32) * self.n_shards >> 32
+        shards = range_of(distinct, fan_out(self.n_shards))
         bounds = run_bounds(shards)
         return pa.table(
             {
@@ -85,8 +90,10 @@ class Earliest:
 
     def answers(self, blocks: Blocks, ask: Callable[[pa.Table], pa.Table]) -> DataFrame:
         """For each block, the keys for which another block has a smaller rank."""
-        packets = blocks.apply(ask, RANK_SCHEMA).groupBy("shard")
-        return packets.applyInArrow(_earlier_ranks, f"block long, {RANK_SCHEMA}")
+        packets = blocks.apply(ask, RANK_SCHEMA)
+        if is_relayed(self.n_shards):
+            return Relays(self.n_shards, "ranks", np.int64, np.minimum, np.less).answers(packets)
+        return packets.groupBy("shard").applyInArrow(_earlier_ranks, f"block long, {RANK_SCHEMA}")
 
     def ranks(self, keys: np.ndarray, own: np.ndarray, answers: pa.Table) -> np.ndarray:
         """The smallest rank of each of a block's keys, given the block's `answers`."""
@@ -97,12 +104,15 @@ class Earliest:
 
 
 def add_up(blocks: Blocks, ask: Callable[..., pa.Table], **answers: DataFrame) -> DataFrame:
-    """The totals for the packets that `ask` makes of each block, addressed to that block."""
-    return (
-        blocks.apply(ask, PACKET_SCHEMA, **answers)
-        .groupBy("exact", "shard")
-        .applyInArrow(_answer, f"block long, {PACKET_SCHEMA}")
-    )
+    """The totals for the packets that `ask` makes of each block, addressed to that block.
+
+    The packets must come from tallies with as many shards as there are blocks.
+    """
+    packets = blocks.apply(ask, PACKET_SCHEMA, **answers)
+    if is_relayed(blocks.count):
+        relays = Relays(blocks.count, "counts", np.uint32, np.add, lambda total, _: total > 1)
+        return relays.answers(packets)
+    return packets.groupBy("exact", "shard").applyInArrow(_answer, f"block long, {PACKET_SCHEMA}")
 
 
 def _answer(packets: pa.Table) -> pa.Table:
