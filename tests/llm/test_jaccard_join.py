@@ -106,6 +106,32 @@ def test_texts_that_share_a_template_below_the_threshold_are_not_all_compared(sp
     assert n_tiled == [0]
 
 
+def test_full_tiles_are_dealt_to_the_tasks_in_turn(spark, monkeypatch):
+    def watched(tiles, dealt=linkage._dealt):
+        placed = dealt(tiles).selectExpr("spark_partition_id() AS task", "pivot", "tile").distinct()
+        tiles_per_task.append(sorted(n for _, n in placed.groupBy("task").count().collect()))
+        return dealt(tiles)
+
+    tiles_per_task = []
+    monkeypatch.setattr(linkage, "_dealt", watched)
+    # Two buckets of 128 unrelated sets: 8 tiles each, and then 36 for the pairs of their 9 parts.
+    rows = [(bytes([n]), mix(np.arange(9) + 9 * n).tobytes(), [n % 2]) for n in range(256)]
+    sets = spark.createDataFrame(rows, "fingerprint binary, shingles binary, buckets array<long>")
+    no_loners = sets.selectExpr("fingerprint", "false AS is_loner")
+    monkeypatch.setattr(linkage, "_loners", lambda *_: no_loners)
+    clusters = linkage.similar_clusters(sets, Fraction(3, 4), tile_sets=16)
+    assert clusters.where("cluster != fingerprint").isEmpty()
+    assert tiles_per_task == [[2] * 8, [9] * 8]
+
+
+def test_relayed_counts_give_the_same_components(spark, samples, monkeypatch):
+    data_dir = str(samples / "sf0.001")
+    rows = [(row["doc_id"], row["text"]) for row in read_rows(data_dir, "documents")]
+    monkeypatch.setattr("tieout.llm.relays.MAX_DIRECT_SHARDS", 2)
+    result = similar_components(documents(spark, rows).repartition(9))
+    assert bag(result) == bag(by_comparing_all_pairs(rows))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_a_table_without_words_has_no_links(spark, rows):
     assert bag(similar_components(documents(spark, rows))) == bag(by_comparing_all_pairs(rows))

@@ -30,13 +30,17 @@ from tieout.llm.arrays import (
 )
 from tieout.llm.blocks import Blocks
 from tieout.llm.tally import Tally, add_up
+from tieout.operators.numbering import total_before
 from tieout.operators.skew import Many, balanced_join
+from tieout.session import shuffle_partitions
 from tieout.storage.scratch import materialize
 
 # A tile holds about this many sets, or fewer where they have over a thousand shingles.
 TILE_SETS = 500
 SHINGLES_PER_SET = 1000
 MATRIX_CELLS = 2**21
+# Neighbourhoods that fill less of a tile than this are left to hashing to even out.
+LIGHT_LOAD = 0.1
 
 
 def as_fraction(threshold: float) -> Fraction:
@@ -101,16 +105,19 @@ def similar_clusters(sets: DataFrame, threshold: Fraction, tile_sets: int = TILE
     neighbours = materialize(
         _attach(members, pivots, "bucket", "member").select("pivot", "member", "load").distinct()
     )
-    large = materialize(
+    heavy = materialize(
         neighbours.groupBy("pivot")
-        .agg(F.ceil(F.sum("load")).alias("n_parts"))
-        .where(F.col("n_parts") > 1)
+        .agg(F.sum("load").alias("load"))
+        .where(F.col("load") > LIGHT_LOAD)
+        .select("pivot", F.ceil("load").alias("n_parts"))
+        .transform(_with_first_turn, "n_parts")
     )
-    placed = balanced_join([Many(neighbours, ["member"]), large], ["pivot"], "left")
+    placed = balanced_join([Many(neighbours, ["member"]), heavy], ["pivot"], "left")
     contents = sets.select("member", F.col("fingerprint").alias("node"), "shingles")
     tiles = placed.withColumn("tile", _part_among("n_parts")).join(contents, "member")
     labels = connected_components(_links(tiles, threshold)).toDF("fingerprint", "cluster")
-    if large.isEmpty():
+    is_large = F.col("n_parts") > 1
+    if heavy.where(is_large).isEmpty():
         return labels
 
     labels = materialize(
@@ -118,7 +125,7 @@ def similar_clusters(sets: DataFrame, threshold: Fraction, tile_sets: int = TILE
             "member", "fingerprint", F.coalesce("cluster", "fingerprint").alias("node")
         )
     )
-    crowded = materialize(placed.where(F.col("n_parts").isNotNull()))
+    crowded = materialize(placed.where(is_large).select("pivot", "member", "load"))
     loners = _loners(sets.join(crowded, "member", "left_semi"), threshold)
     # Two members of one party need not be compared.
     party = F.when(F.col("is_loner"), F.lit(b"")).otherwise(F.col("node"))
@@ -138,6 +145,11 @@ def _attach(
     return balanced_join([Many(rows, [spread_by]), materialize(summary)], [key], how)
 
 
+def _with_first_turn(neighbourhoods: DataFrame, n_tiles: str) -> DataFrame:
+    """Add `first_turn`, the number of tiles in all earlier neighbourhoods."""
+    return total_before(neighbourhoods, [], ["pivot"], n_tiles, "first_turn")
+
+
 def _part_among(n_parts: str) -> Column:
     return F.pmod(F.xxhash64("pivot", "member"), F.coalesce(n_parts, F.lit(1)))
 
@@ -167,6 +179,13 @@ def _loners(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _tiles_across(members: DataFrame) -> DataFrame:
     """Tiles in which each member outside its neighbourhood's main party meets every other."""
+    is_inside, n_outside = F.col("party") == F.col("main"), F.col("n_outside")
+    n_parts = n_outside + F.col("n_inside")
+
+    def tiles_before(part: Column) -> Column:
+        """How many pairs of parts hold a part below this one."""
+        return part * n_parts - F.shiftright(part * (part + 1), 1)
+
     plans = (
         members.groupBy("pivot", "party")
         .agg(F.sum("load").alias("load"))
@@ -176,21 +195,34 @@ def _tiles_across(members: DataFrame) -> DataFrame:
             F.ceil(F.max("load")).alias("n_inside"),
             F.ceil(F.sum("load") - F.max("load")).alias("n_outside"),
         )
-        .where(F.col("n_outside") > 0)
+        .where(n_outside > 0)
+        .withColumn("n_tiles", tiles_before(n_outside))
+        .transform(_with_first_turn, "n_tiles")
     )
-    is_inside, n_outside = F.col("party") == F.col("main"), F.col("n_outside")
     inside_part = n_outside + _part_among("n_inside")
-    n_to_meet = F.when(is_inside, n_outside).otherwise(n_outside + F.col("n_inside"))
+    n_to_meet = F.when(is_inside, n_outside).otherwise(n_parts)
+    low, high = F.least("part", "other"), F.greatest("part", "other")
     return (
         _attach(members, plans, "pivot", "member")
         .withColumn("part", F.when(is_inside, inside_part).otherwise(_part_among("n_outside")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_to_meet - 1)))
         .where(F.col("other") != F.col("part"))
-        .withColumn("tile", F.sort_array(F.array("part", "other")))
-        .select("pivot", "tile", "fingerprint", "node")
+        .withColumn("tile", tiles_before(low) + high - low - 1)
+        .select("pivot", "first_turn", "tile", "fingerprint", "node")
     )
 
 
+def _dealt(tiles: DataFrame) -> DataFrame:
+    """The members of each tile in its `task`.
+
+    Heavy tiles can be too few for hashing to even out, so they go to the tasks in turn.
+    """
+    n_tasks = shuffle_partitions(tiles.sparkSession)
+    turn = F.coalesce(F.col("first_turn") + F.col("tile"), F.xxhash64("pivot"))
+    task = F.pmod(turn, F.lit(n_tasks)).cast("int")
+    return tiles.withColumn("task", task).repartitionById(n_tasks, "task")
+
+
 def _links(tiles: DataFrame, threshold: Fraction) -> DataFrame:
     """Edges `a`-`b` that connect the nodes of each tile just as its similar pairs would."""
 
@@ -209,7 +241,7 @@ def _links(tiles: DataFrame, threshold: Fraction) -> DataFrame:
             yield pa.record_batch({"a": nodes.take(moved), "b": nodes.take(roots[moved])})
 
     members = F.collect_list(F.struct("node", "shingles")).alias("members")
-    gathered = tiles.repartition("pivot", "tile").groupBy("pivot", "tile").agg(members)
+    gathered = _dealt(tiles).groupBy("task", "pivot", "tile").agg(members)
     return gathered.select("members").mapInArrow(link, "a binary, b binary")
 
 
