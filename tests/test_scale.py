@@ -10,7 +10,7 @@ from tests.support.sessions import as_if_large, plan_of
 from tests.support.tables import bag, day, group_rows, write_tables
 from tieout import settings
 from tieout.groups import DEFAULT_GROUPS
-from tieout.operators.bill_to import Candidates
+from tieout.operators.bill_to import STATUSES, Candidates, bill_to_pool
 from tieout.operators.numbering import number_rows, total_before
 from tieout.operators.skew import Many, balanced_join, broadcast_if_small
 from tieout.plans.reconciliation import Reconciliation, grouped_links
@@ -154,6 +154,31 @@ def test_running_totals_over_many_tasks_equal_those_of_one(salting_spark):
     assert bag(totalled) == bag(rows.select("*", in_one_task))
 
 
+def test_candidates_that_many_tasks_ranked_get_the_line_numbers_of_one_sort(salting_spark):
+    def accounts(n_rows, prefix, block1):
+        return skewed(salting_spark, n_rows, "row").selectExpr(
+            "string(row % 2) AS folder",
+            "'' AS so",
+            f"concat('{prefix}', row) AS customer",
+            "'' AS name",
+            "concat(key, if(row % 5 = 0, '.0', '')) AS tax_id",
+            "'' AS cgrp",
+            f"'{block1}' AS block1",
+            "elt(int(row % 4) + 1, 'M', 'S', '', 'M') AS block2",
+        )
+
+    ship_tos, bill_tos = accounts(90, "s", ""), accounts(300, "b", "M")
+    candidates = Candidates.of(bill_to_pool(bill_tos), ship_tos.union(bill_tos))
+    chain = candidates.ranked.where(f"tax_repaired = '{HOT_KEY}' AND folder = '0'")
+    assert chain.select("stretch").distinct().count() > 1
+
+    rank = F.array_position(F.lit(list(STATUSES)), F.col("bp_status"))
+    sheet = Window.partitionBy("folder").orderBy("tax_id", "customer", rank, "bp_customer")
+    lines = candidates.match(ship_tos).select("line_no", F.row_number().over(sheet)).collect()
+    assert len(lines) == 2 * 15 * 50 + 60
+    assert all(line_no == expected for line_no, expected in lines)
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
     links = grouped_links(read_table(spark, sample_dir, "partner_links"), DEFAULT_GROUPS)
     plan = plan_of(links, "formatted")

@@ -12,7 +12,7 @@ from tieout.functions.identifiers import repaired
 from tieout.functions.literals import text_array
 from tieout.functions.text import column_function, stripped
 from tieout.operators.computed import with_computed
-from tieout.operators.numbering import number_rows, total_before
+from tieout.operators.numbering import in_order, total_before
 from tieout.operators.skew import HotKeys, Many, balanced_join
 from tieout.operators.verdicts import CLEAN
 from tieout.rules import DEFAULT_RULES, SHIP_TO, Rules
@@ -60,8 +60,9 @@ def bill_to_pool(accounts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 class Candidates:
     """The bill-to pool, made ready for matching while the ship-tos are still being found.
 
-    `ranked` has the candidates' values prefixed `bp_`, and a `place` that counts up within each tax
-    ID: active accounts first, then blocked ones, then those with a block error.
+    `ranked` has the candidates' values prefixed `bp_`. Within a tax ID, active accounts come first,
+    then blocked ones, then those with a block error. Each task that sorted them holds one `stretch`
+    of that order, within which `place` counts up by one.
     """
 
     ranked: DataFrame
@@ -77,31 +78,35 @@ class Candidates:
         seekers = with_repaired_tax_id(accounts.where(~has_bill_to_code("block1")))
         ranked, hot_tax_ids = concurrently(
             pool.sparkSession,
-            partial(number_rows, shown, keys[1:], ["tax_repaired", rank, "bp_customer"], "place"),
+            partial(in_order, shown, [*keys, rank, "bp_customer"]),
             partial(HotKeys.find, [seekers, pool], keys),
         )
+        ranked = ranked.withColumnsRenamed({"_part": "stretch", "_place": "place"})
         return cls(ranked, seekers, hot_tax_ids)
 
     def match(self, ship_tos: DataFrame) -> DataFrame:
         """One row per ship-to and candidate of the same folder and tax ID, with its `line_no`.
 
-        A folder's lines go by tax ID as it is shown, ship-to and `place`. The numbers are settled
-        before any pair is formed: a ship-to's lines start after the candidates of all ship-tos
-        before it. So the pairs are formed once and need no global sort.
+        A folder's lines go by tax ID as it is shown, ship-to and the candidate's rank. The numbers
+        are settled before any pair is formed: a ship-to is offered each stretch of its candidates,
+        nearly always a single one, and the lines of an offer start after those of all offers before
+        it. So the pairs are formed once and need no global sort.
 
         The report has to list every pair. A chain's tax ID, or the blank one, can be frequent on
         both sides, so both are sliced and the pairs are spread over many tasks.
         """
         keys = self.hot_tax_ids.keys
-        offers = self.ranked.groupBy(keys).agg(
+        offers = self.ranked.groupBy(*keys, F.col("stretch").alias("offer")).agg(
             F.count("*").alias("candidates"), F.min("place").alias("first_place")
         )
         seekers = Many(with_repaired_tax_id(ship_tos), ["customer"], self.possible_seekers)
         served = balanced_join([seekers, offers], keys)
-        queued = total_before(served, keys[1:], ["tax_id", "customer"], "candidates", "earlier")
+        order = ["tax_id", "customer", "offer"]
+        queued = total_before(served, keys[1:], order, "candidates", "earlier")
         sides = [Many(queued, ["customer"]), Many(self.ranked, ["bp_customer"])]
         line_no = F.col("earlier") + F.col("place") - F.col("first_place") + 1
-        return self.hot_tax_ids.join(sides).withColumn("line_no", line_no)
+        pairs = self.hot_tax_ids.join(sides).where(F.col("offer") == F.col("stretch"))
+        return pairs.withColumn("line_no", line_no)
 
 
 def count_per_tax_id(ship_tos: DataFrame, pool: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -27,7 +27,7 @@ def number_rows(
     The result is sorted by `within` and the new number, over `partitions` tasks or as many as its
     size calls for.
     """
-    placed, stretch = _placed(rows, [*within, *order], partitions), ["_part", *within]
+    placed, stretch = in_order(rows, [*within, *order], partitions), ["_part", *within]
     shifts = (
         placed.groupBy(stretch)
         .agg(F.count("*").alias("_total"), F.max("_place").alias("_last_place"))
@@ -45,7 +45,7 @@ def total_before(
     rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], amount: str, name: str
 ) -> DataFrame:
     """Add the column `name`: the sum of `amount` over the earlier rows of the group."""
-    placed, stretch = _placed(rows, [*within, *order]), ["_part", *within]
+    placed, stretch = in_order(rows, [*within, *order]), ["_part", *within]
     shifts = (
         placed.groupBy(stretch)
         .agg(F.sum(amount).alias("_total"))
@@ -55,7 +55,9 @@ def total_before(
     return placed.join(shifts, stretch).select(*rows.columns, (local + F.col("_shift")).alias(name))
 
 
-def _placed(rows: DataFrame, order: list[Column | str], partitions: int | None = None) -> DataFrame:
+def in_order(
+    rows: DataFrame, order: list[Column | str], partitions: int | None = None
+) -> DataFrame:
     """The sorted rows, each with the `_part` that holds it and a `_place` that ascends by one."""
     if partitions is None:
         ordered = rows.orderBy(order)

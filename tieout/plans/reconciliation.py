@@ -236,12 +236,8 @@ class Reconciliation:
 
     def bill_to_report(self) -> DataFrame:
         """The numbered lines of the bill-to report. The accounts must have all master values."""
-        ship_tos, candidates = concurrently(
-            self.accounts.sparkSession,
-            lambda: checkpoint(self.ship_tos),
-            partial(Candidates.of, self.pool, self.accounts, self.by),
-        )
-        return bill_to_lines(candidates.match(ship_tos), self.by)
+        candidates = Candidates.of(self.pool, self.accounts, self.by)
+        return bill_to_lines(candidates.match(self.ship_tos), self.by)
 
     def reports(
         self,
