@@ -60,6 +60,21 @@ def test_splitters_are_within_the_tolerance_of_those_of_an_exact_sort(spark, tol
         assert error <= max(tolerance * below[-1] / 9, max(sizes) / 2)
 
 
+def test_many_shards_fetch_less_than_a_row_each_in_every_pass(spark, monkeypatch):
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "lpad(id * sign(id % 3), 9) AS text")
+    collect, fetched = type(docs).collect, []
+
+    def counting(rows):
+        fetched.append(len(result := collect(rows)))
+        return result
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(docs), "collect", counting)
+        sharded = assign_shards(docs, 20_000)
+    assert max(fetched) < 20_000
+    assert bytes_of_gapless_shards(sharded.collect()) == [30] * 20_000
+
+
 def test_awkward_rows_are_written_once_with_their_columns(spark, tmp_path):
     rows = corpora.awkward_documents() + corpora.repeated_rows()
     docs = corpora.with_clashing_columns(documents(spark, rows))

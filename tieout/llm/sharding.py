@@ -7,11 +7,11 @@ are exchanged once, at the end. Everything that runs on the executors is a built
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tieout.functions.literals import literal
 from tieout.llm.documents import carried_names, with_carried
 from tieout.session import shuffle_partitions
 from tieout.storage.scratch import materialize
@@ -28,13 +28,6 @@ MAX_CELLS = 2**20
 ADDED_COLUMNS = ("size", "shard", "slot")
 
 
-class _Search(NamedTuple):
-    """The keys that start with `prefix` hold a boundary, and `below` bytes lie before them."""
-
-    prefix: int
-    below: int
-
-
 def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.01) -> DataFrame:
     """The rows of `docs` with a `size`, a `shard` from 0, and a gapless `slot` within the shard.
 
@@ -95,47 +88,65 @@ def find_splitters(keys: DataFrame, n_shards: int, tolerance: float) -> list[int
     if total is None:
         return []
     allowed = max(tolerance * total / n_shards, largest / 2)
-    searches = {total * shard / n_shards: _Search(0, 0) for shard in range(1, n_shards)}
-    splitters, shift = [], 2 * HASH_BITS
-    while searches:
+    splitters, shift = {}, 2 * HASH_BITS
+    unsettled = {0: 0} if n_shards > 1 else {}
+    while unsettled:
         shift -= PROBE_BITS
-        histograms = _histograms(keys, {search.prefix for search in searches.values()}, shift)
-        for target, (prefix, below) in list(searches.items()):
-            for probe, size in histograms[prefix]:
-                if below + size >= target:
-                    break
-                below += size
-            error, nearest = min((target - below, probe), (below + size - target, probe + 1))
-            if error <= allowed or shift == 0:
-                splitters.append(nearest << shift)
-                del searches[target]
-            else:
-                searches[target] = _Search(probe, below)
-    return sorted(splitters)
-
-
-def _histograms(keys: DataFrame, prefixes: set[int], shift: int) -> dict[int, list[tuple]]:
-    """For each prefix, the bytes from each of its probes to the next: 1,024 counts at most."""
-    counted = (
-        keys.where(F.shiftright("key", shift + PROBE_BITS).isin(prefixes))
-        .groupBy(F.shiftright("key", shift))
-        .sum("size")
+        probes, unsettled = _probes_at_boundaries(keys, unsettled, shift, n_shards, total), {}
+        for probe, below, size, first, last in probes.collect():
+            for shard in range(first, last + 1):
+                if shard in splitters:
+                    continue
+                target = total * shard / n_shards
+                error, nearest = min((target - below, probe), (below + size - target, probe + 1))
+                if error <= allowed or shift == 0:
+                    splitters[shard] = nearest << shift
+                else:
+                    unsettled[probe] = below
+    return sorted(splitters.values())
+
+
+def _probes_at_boundaries(
+    keys: DataFrame, ranges: dict[int, int], shift: int, n_shards: int, total: int
+) -> DataFrame:
+    """Count the bytes of each probe in `ranges`, which map a key prefix to the bytes before it.
+
+    Only the probes in which shards begin are returned, so there are fewer rows than shards. Each
+    has the bytes `below` it, its `size`, and the `first` and `last` of those shards.
+    """
+    starts = [{"prefix": prefix, "start": start} for prefix, start in ranges.items()]
+    wanted = keys.sparkSession.range(1, numPartitions=1).select(
+        F.inline(literal(starts, "array<struct<prefix: long, start: long>>"))
+    )
+    end = F.col("start") + F.sum("size").over(Window.partitionBy("prefix").orderBy("probe"))
+
+    def shard_at(place: str) -> Column:
+        shard = F.expr(f"CAST({place} AS decimal(20)) * {n_shards} div {total}")
+        return F.least(shard, F.lit(n_shards - 1))
+
+    return (
+        keys.withColumn("prefix", F.shiftright("key", shift + PROBE_BITS))
+        .join(F.broadcast(wanted), "prefix")
+        .groupBy("prefix", "start", F.shiftright("key", shift).alias("probe"))
+        .agg(F.sum("size").alias("size"))
+        .withColumn("below", end - F.col("size"))
+        .withColumns({"first": shard_at("below") + 1, "last": shard_at("below + size")})
+        .where(F.col("first") <= F.col("last"))
+        .select("probe", "below", "size", "first", "last")
     )
-    histograms = {prefix: [] for prefix in prefixes}
-    for probe, size in sorted(counted.collect()):
-        histograms[probe >> PROBE_BITS].append((probe, size))
-    return histograms
 
 
 def _hash_of(column: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(column), 64 - HASH_BITS)
 
 
-def _shard_of(key: Column, splitters: Sequence[int], first: int = 0) -> Column:
-    """A binary search among the splitters, as nested conditions."""
-    if not splitters:
-        return F.lit(first)
-    middle = len(splitters) // 2
-    lower = _shard_of(key, splitters[:middle], first)
-    upper = _shard_of(key, splitters[middle + 1 :], first + middle + 1)
-    return F.when(key < splitters[middle], lower).otherwise(upper)
+def _shard_of(key: Column, splitters: Sequence[int]) -> Column:
+    """A binary search in one constant array, so the plan is the same for any number of shards."""
+    table = literal(list(splitters), "array<long>")
+    strides = [2**power for power in reversed(range(len(splitters).bit_length()))]
+
+    def advanced(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(table, passed + stride - 1) <= key, passed + stride).otherwise(passed)
+
+    # Were the result nullable, a join on it would repeat the search in a filter.
+    return F.coalesce(F.aggregate(literal(strides, "array<int>"), F.lit(0), advanced), F.lit(0))
