@@ -19,6 +19,7 @@ from tieout.jobs.backfill import DATES_AT_ONCE, backfill
 from tieout.jobs.diagnose import save_diagnostics
 from tieout.jobs.handover import EXPORTS, hand_over_exceptions, hand_over_reports
 from tieout.jobs.reconcile import GROUPS_AT_ONCE, reconcile_tables
+from tieout.jobs.refresh import refresh
 from tieout.jobs.repair import repair_and_check
 from tieout.jobs.snapshots import Snapshots
 from tieout.jobs.stores import ExceptionStore, LinkStore, MasterStore
@@ -244,9 +245,8 @@ def _workbook_inputs(
 
 def _reconcile(tables: ExtractTables, options: Options) -> bool:
     reports = GroupReports(tables.spark, options.output, options.run_date)
-    outcome = reconcile_tables(
-        tables, reports, _request(options), _rules(options), options.groups_at_once
-    )
+    run = tables, reports, _request(options), _rules(options), options.groups_at_once
+    outcome = refresh(*run).outcome if options.only_changed else reconcile_tables(*run)
     _hand_over(reports.read(outcome.saved), options)
     return outcome.succeeded
 
@@ -282,11 +282,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tieout", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command, option_sets in [
-        ("reconcile", run_reconcile, [_add_tables, _add_grouping, _add_run, _add_group_limit]),
+        ("reconcile", run_reconcile, [_add_tables, _add_grouping, _add_run, _add_group_work]),
         (
             "reconcile-text",
             run_reconcile_text,
-            [_add_text_directory, _add_grouping, _add_run, _add_group_limit],
+            [_add_text_directory, _add_grouping, _add_run, _add_group_work],
         ),
         ("backfill", run_backfill, [_add_tables, _add_grouping, _add_dates]),
         (
@@ -380,10 +380,15 @@ def _add_run(parser: argparse.ArgumentParser) -> None:
     )
 
 
-def _add_group_limit(parser: argparse.ArgumentParser) -> None:
+def _add_group_work(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--groups-at-once", type=_positive, default=GROUPS_AT_ONCE, help="1 runs the groups in turn"
     )
+    parser.add_argument(
+        "--only-changed",
+        action="store_true",
+        help="reuse the saved lines of groups whose input is the same as at their last such run",
+    )
 
 
 def _add_salvage(parser: argparse.ArgumentParser) -> None:

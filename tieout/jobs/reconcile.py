@@ -1,7 +1,7 @@
 """The run over extract rows: check the requested groups and save a dated report for each."""
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
@@ -29,6 +29,7 @@ from tieout.sources.tables import ExtractTables
 from tieout.storage.scratch import materialize, scratch_space
 
 GROUPS_AT_ONCE = 6
+FOLDER_STATE = pa.schema([*MEMBER, ("load_status", pa.string()), ("group_is_partial", pa.bool_())])
 
 
 @dataclass
@@ -65,6 +66,66 @@ class RunOutcome:
             raise ExceptionGroup(f"Failed groups: {sorted(self.failed)}", [*self.failed.values()])
 
 
+class GroupRun:
+    """A run that has begun: the exception list is saved, and `jobs` has each group's folders."""
+
+    def __init__(
+        self, tables: ExtractTables, reports: GroupReports, request: RunRequest, rules: Rules
+    ):
+        self.tables, self.reports, self.rules = tables, reports, rules
+        tables.validate()
+        self.exceptions, (self.jobs, without_master) = concurrently(
+            tables.spark,
+            partial(save_exceptions, merge_exceptions(tables.exception_rows), reports.output_dir),
+            partial(plan_groups, tables, request),
+        )
+        self._statuses = dict.fromkeys(without_master, NO_MASTER)
+        self._statuses |= dict.fromkeys(tables.failed_folders, FAILED)
+        lacking = [folder for folder in without_master if self._statuses[folder] == NO_MASTER]
+        self.outcome = RunOutcome(lacking, tables.failed_folders)
+
+    def check(
+        self, names: Collection[str], save: Callable[[str, ReportSet], None], groups_at_once: int
+    ) -> None:
+        """Check these groups in one plan, or each alone if that fails, and `save` each report."""
+        spark, counted = self.tables.spark, []
+
+        def report_on(some: Collection[str]) -> ReportSet:
+            groups = OrgGroups.of({name: self.jobs[name] for name in some})
+            accounts, links, figures = _clean_extracts(self.tables, groups)
+            check = Reconciliation(accounts, links, self.exceptions, rules=self.rules)
+            folders, totals = self.folder_states(some), StageTotals()
+            report = partial(_report_on, check, folders, self.reports.run_date, totals)
+            result, _ = concurrently(spark, report, partial(self.reports.save_log, **figures))
+            counted.append(totals.report())
+            return result
+
+        def save_group(shared: ReportSet | None, name: str) -> None:
+            with self.outcome.saving(name):
+                save(name, (shared or report_on([name])).of_group(name))
+
+        with scratch_space(spark):
+            try:
+                shared = report_on(names) if len(names) > 1 else None
+            except Exception:
+                log.exception("The groups cannot be checked together, so each is checked alone")
+                shared = None
+            saves = [partial(save_group, shared, name) for name in names]
+            concurrently(spark, *saves, at_most=groups_at_once)
+        for totals in counted:
+            self.outcome.stage_totals.update(totals)
+
+    def folder_states(self, names: Iterable[str]) -> DataFrame:
+        """The folders of these groups, each with its place and whether it has loaded."""
+        rows = []
+        for name in names:
+            states = [self._statuses.get(folder, LOADED) for folder in self.jobs[name]]
+            group = {"group_name": name, "group_is_partial": FAILED in states}
+            for position, (folder, state) in enumerate(zip(self.jobs[name], states), start=1):
+                rows.append(group | {"group_pos": position, "folder": folder, "load_status": state})
+        return self.tables.spark.createDataFrame(pa.Table.from_pylist(rows, FOLDER_STATE))
+
+
 def reconcile(
     spark: SparkSession,
     input_dir: str,
@@ -94,43 +155,9 @@ def reconcile_tables(
 
     Raises `InputError` for a malformed table and `RequestRefused` if there is nothing to check.
     """
-    spark = tables.spark
-    tables.validate()
-    merged = merge_exceptions(tables.exception_rows)
-    exceptions, (jobs, without_master) = concurrently(
-        spark,
-        partial(save_exceptions, merged, reports.output_dir),
-        partial(plan_groups, tables, request),
-    )
-    statuses = dict.fromkeys(without_master, NO_MASTER)
-    statuses |= dict.fromkeys(tables.failed_folders, FAILED)
-    lacking = [folder for folder in without_master if statuses[folder] == NO_MASTER]
-    outcome, counted = RunOutcome(lacking, tables.failed_folders), []
-
-    def report_on(folders_by_group: dict[str, list[str]]) -> ReportSet:
-        accounts, links, figures = _clean_extracts(tables, OrgGroups.of(folders_by_group))
-        check, totals = Reconciliation(accounts, links, exceptions, rules=rules), StageTotals()
-        folders = _folder_states(spark, folders_by_group, statuses)
-        report = partial(_report_on, check, folders, reports.run_date, totals)
-        result, _ = concurrently(spark, report, partial(reports.save_log, **figures))
-        counted.append(totals.report())
-        return result
-
-    def save_group(shared: ReportSet | None, name: str) -> None:
-        with outcome.saving(name):
-            reports.save(name, (shared or report_on({name: jobs[name]})).of_group(name))
-
-    with scratch_space(spark):
-        try:
-            shared = report_on(jobs) if len(jobs) > 1 else None
-        except Exception:
-            log.exception("The groups cannot be checked together, so each is checked alone")
-            shared = None
-        saves = [partial(save_group, shared, name) for name in jobs]
-        concurrently(spark, *saves, at_most=groups_at_once)
-    for totals in counted:
-        outcome.stage_totals.update(totals)
-    return outcome
+    run = GroupRun(tables, reports, request, rules)
+    run.check(run.jobs, reports.save, groups_at_once)
+    return run.outcome
 
 
 def reconcile_what_there_is(
@@ -174,20 +201,6 @@ def plan_groups(
     return jobs, without_master
 
 
-def _folder_states(
-    spark: SparkSession, folders_by_group: dict[str, list[str]], statuses: dict[str, str]
-) -> DataFrame:
-    """The folders to report on. Those that `statuses` does not name have loaded."""
-    rows = []
-    for name, folders in folders_by_group.items():
-        states = [statuses.get(folder, LOADED) for folder in folders]
-        group = {"group_name": name, "group_is_partial": FAILED in states}
-        for position, (folder, state) in enumerate(zip(folders, states), start=1):
-            rows.append(group | {"group_pos": position, "folder": folder, "load_status": state})
-    schema = pa.schema([*MEMBER, ("load_status", pa.string()), ("group_is_partial", pa.bool_())])
-    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
-
-
 def _clean_extracts(
     tables: ExtractTables, groups: OrgGroups
 ) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
@@ -195,7 +208,7 @@ def _clean_extracts(
 
     def accounts_and_votes() -> tuple[DataFrame, DataFrame]:
         rows = groups.restrict(tables.master_rows)
-        votes = _computed(master_files(rows).where(F.col("recency") == 1).drop("recency"))
+        votes = computed_once(master_files(rows).where(F.col("recency") == 1).drop("recency"))
         return materialize(groups.assign(survivors(conform_files(rows, votes)))), votes
 
     def counted_links() -> DataFrame:
@@ -216,10 +229,10 @@ def _report_on(
     """
     lines = check.reports(partial(materialize, cluster_by=["group_name"]), totals)
     reports = ReportSet.of(*lines, check.exceptions, folders, run_date)
-    return reports._replace(summary=_computed(reports.summary))
+    return reports._replace(summary=computed_once(reports.summary))
 
 
-def _computed(per_folder: DataFrame) -> DataFrame:
+def computed_once(per_folder: DataFrame) -> DataFrame:
     """A table with a row per folder, worked out once for all who read it."""
     small = local_if_small(per_folder)
     return materialize(per_folder) if small is None else small.coalesce(1)

@@ -37,7 +37,7 @@ from tieout.operators.reports import (
 )
 from tieout.session import concurrently, shuffle_partitions
 from tieout.storage.commits import ADDED, CommitLog, Saved, UnitLog, table_path
-from tieout.storage.folders import path_part
+from tieout.storage.folders import Folder, path_part
 from tieout.storage.scratch import write_table
 
 Writer = Callable[[DataFrame, str], object]
@@ -178,8 +178,7 @@ def export_log(spark: SparkSession, path: str, run_date: date, by: Sequence[str]
 
 def read_archive(spark: SparkSession, output_dir: str) -> ReportSet:
     """The latest complete report of every date and group, told apart by `run_date`."""
-    saved = Saved.of_logs(spark, f"{output_dir}/groups", "run_date=*/group_name=*")
-    return _read_set(spark, saved, {"run_date": "date"})
+    return _read_set(spark, _all_reports(spark, output_dir), {"run_date": "date"})
 
 
 class GroupReports:
@@ -196,14 +195,17 @@ class GroupReports:
         """The successive versions of one group's report."""
         return CommitLog(self.spark, f"{self._day}/group_name={path_part(group_name)}")
 
-    def save(self, group_name: str, reports: ReportSet) -> None:
-        """Replace the group's report. What a stopped run left unfinished is not carried on."""
-        versions = self.log_of(group_name)
+    def save(self, group_name: str, reports: ReportSet, **extra: DataFrame) -> None:
+        """Replace the group's report, and commit any `extra` tables together with it.
+
+        What a stopped run left unfinished is not carried on.
+        """
+        versions, tables = self.log_of(group_name), reports._asdict() | extra
         for leftover in versions.unfinished():
             log.warning("Disregarding the unfinished output of a stopped run: %s", leftover)
         by_folder = partial(write_lines, partition_by=["folder"])
         with versions.write() as path:
-            _write_tables(reports._asdict(), path, {"mismatch": by_folder, "bill_to": by_folder})
+            _write_tables(tables, path, {"mismatch": by_folder, "bill_to": by_folder})
 
     def save_log(self, **tables: DataFrame) -> None:
         """Add these tables of one run to the day's log."""
@@ -214,6 +216,20 @@ class GroupReports:
         """A table that the day's last run has logged."""
         return self.spark.read.parquet(table_path(self._run_log.commits()[-1].path, name))
 
+    def read_last_extra(self, name: str, columns: dict[str, str]) -> DataFrame:
+        """An extra table of each group's last report up to this date, with its `run_date`.
+
+        A group whose last report was saved without that table has no rows.
+        """
+        saved, last = _all_reports(self.spark, self.output_dir), {}
+        for path in sorted(saved.paths):
+            day, group, _ = path.split("/")[-3:]
+            if day <= f"run_date={self.run_date}":
+                last[group] = path
+        paths = [at for at in last.values() if Folder(self.spark, table_path(at, name)).exists()]
+        dated = {"run_date": "date"} | columns
+        return _read_saved(self.spark, replace(saved, paths=paths), name, dated)
+
     def read(self, group_names: Sequence[str] | None = None) -> ReportSet:
         """The latest complete report of the named groups, or of all that have one."""
         saved = Saved.of_logs(self.spark, self._day, "group_name=*")
@@ -287,6 +303,10 @@ def _write_tables(tables: dict[str, DataFrame], path: str, writers: dict[str, Wr
     concurrently(next(iter(tables.values())).sparkSession, *writes)
 
 
+def _all_reports(spark: SparkSession, output_dir: str) -> Saved:
+    return Saved.of_logs(spark, f"{output_dir}/groups", "run_date=*/group_name=*")
+
+
 def _read_set(spark: SparkSession, saved: Saved, run_key: dict[str, str]) -> ReportSet:
     reads = [
         partial(_read_saved, spark, saved, name, run_key | TABLE_COLUMNS[name])
