@@ -39,6 +39,7 @@ WITH_LARGE_PATHS = [
     "reconcile_workbooks",
     "report_text_export",
     "run_plan",
+    "swap_repair_effect",
     "tax_id_hotspots",
 ]
 ON_EMPTY_INPUT = [

@@ -2,13 +2,13 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.groups import OrgGroups
 from tieout.operators.master import conform_files, master_files, survivors
 from tieout.operators.partners import with_partner_values
-from tieout.operators.skew import Many
+from tieout.operators.skew import Many, balanced_join
 from tieout.operators.verdicts import CHECK_KEY, CLEAN, combinations, judge
 from tieout.plans.reconciliation import RULE_VALUES, Reconciliation
 from tieout.storage.scratch import materialize
@@ -34,25 +34,26 @@ def grouping_effect(check: Reconciliation) -> DataFrame:
     )
 
 
-def swapped_folders(master_rows: DataFrame, groups: OrgGroups) -> list[str]:
-    """Those of the grouped folders whose current master has its block columns exchanged."""
+def swapped_folders(master_rows: DataFrame, groups: OrgGroups) -> DataFrame:
+    """Each grouped `folder` whose current master has its block columns exchanged."""
     files = master_files(groups.restrict(master_rows))
-    swapped = files.where((F.col("recency") == 1) & F.col("swapped"))
-    return [row.folder for row in swapped.select("folder").collect()]
+    return materialize(files.where((F.col("recency") == 1) & F.col("swapped")).select("folder"))
 
 
-def swap_repair_effect(check: Reconciliation, swapped_folders: list[str]) -> DataFrame:
+def swap_repair_effect(check: Reconciliation, swapped_folders: DataFrame) -> DataFrame:
     """Per folder, how many rows get which verdict without and with the block columns put right."""
 
-    def as_exported(folder: str, first: str, second: str) -> Column:
-        return F.when(F.col(folder).isin(swapped_folders), F.col(second)).otherwise(F.col(first))
-
-    unrepaired = check.tallied.withColumnRenamed("verdict", "verdict_repaired").withColumns(
-        {
-            "block1": as_exported("folder", "block1", "block2"),
-            "bp_block1": as_exported("bp_folder", "bp_block1", "bp_block2"),
-        }
-    )
+    def as_exported(rows: DataFrame, prefix: str) -> DataFrame:
+        folder, first, second = (f"{prefix}{name}" for name in ("folder", "block1", "block2"))
+        flags = swapped_folders.select(F.col("folder").alias(folder), F.lit(True).alias("swapped"))
+        # A partner without a record has blank blocks in any folder, and a null key is not salted.
+        placed = rows.withColumn(folder, F.coalesce(folder, "folder"))
+        flagged = balanced_join([Many(placed, ["customer", "bp"]), flags], [folder], "left")
+        exported = F.when(F.col("swapped"), F.col(second)).otherwise(F.col(first))
+        return flagged.withColumn(first, exported).drop("swapped")
+
+    repaired = check.tallied.withColumnRenamed("verdict", "verdict_repaired")
+    unrepaired = as_exported(as_exported(repaired, ""), "bp_")
     return (
         judge(unrepaired)
         .groupBy("folder", F.col("verdict").alias("verdict_unrepaired"), "verdict_repaired")
