@@ -26,7 +26,7 @@ FRAGMENTS = [*"=: \n\"'é😀Kſ", "token", "PassWord", "api_key", "toKen"]
 FRAGMENTS += ["AKIA", "A1" * 8, "abcdef" * 2]
 
 
-def by_the_plain_rules(text: str) -> list[tuple[str, int, int]]:
+def by_the_plain_rules(text: str, group: int = 1) -> list[tuple[str, int, int]]:
     assigned = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     rules = [
         ("assign", assigned, 6),
@@ -34,7 +34,7 @@ def by_the_plain_rules(text: str) -> list[tuple[str, int, int]]:
         ("hex", r"([0-9a-f]+)", 24),
     ]
     found = sorted(
-        (match.start(1), rank, match.end(1), kind)
+        (match.start(group), rank, match.end(group), kind)
         for rank, (kind, pattern, least) in enumerate(rules)
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
@@ -157,7 +157,7 @@ def test_the_query_digests_the_base_matches_of_the_sample(spark, sample_dir):
     result = {row.doc_id: row for row in queries.secret_findings(spark, sample_dir).collect()}
     rows, n_added = read_rows(sample_dir, "documents"), 0
     for doc in rows:
-        row, spans = result[doc["doc_id"]], by_the_plain_rules(doc["text"])
+        row, spans = result[doc["doc_id"]], by_the_plain_rules(doc["text"], group=0)
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
@@ -166,6 +166,25 @@ def test_the_query_digests_the_base_matches_of_the_sample(spark, sample_dir):
     assert len(result) == len(rows) and n_added <= 0.005 * len(rows)
 
 
+def test_the_query_reports_whole_matches_in_awkward_texts(spark, model, tmp_path, monkeypatch):
+    random, pieces = Random(0), [*FRAGMENTS, "token=", "\0", "\ufeff", "\r\n", "0a" * 12]
+    texts = [f'😀 Token = "{"0a" * 12}"', None, "", "é word " * 1_200_000 + "passwd:abcdef"]
+    texts += ["".join(random.choices(pieces, k=random.randrange(14))) for _ in range(2000)]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(queries, "seeded_secret_model", lambda _: model)
+    rows = sorted(queries.secret_findings(spark, str(tmp_path)).collect())
+
+    matches = [by_the_plain_rules(text or "", group=0) for text in texts]
+    assert [(row.n_assign, row.n_access, row.n_hex) for row in rows] == [
+        tuple(sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
+        for spans in matches
+    ]
+    assert rows[0].spans == "assign:2:35,hex:11:35"
+    for row, spans in zip(rows, matches):
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_training_needs_both_classes(corpus):
     with pytest.raises(InputError):
         train_secret_model(seeded_findings(corpus, n_seeds=50).where("is_secret"))

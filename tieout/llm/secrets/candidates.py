@@ -56,10 +56,13 @@ PLAIN_WORD = re.compile(r"[^\W\d_]+[.!?)]*")
 WORTH_SCANNING = r"[0-9:=]|[a-z][A-Z]|AKIA|[a-f]{24}"
 
 
-def base_spans(text: str) -> list[Span]:
-    """The leftmost matches of each base rule that are long enough, by start and then by rule."""
+def base_spans(text: str, whole: bool = False) -> list[Span]:
+    """The leftmost matches of each base rule that are long enough, by start and then by rule.
+
+    A span covers just the secret, or the `whole` match with the name that it is assigned to.
+    """
     found = [
-        Span(kind, *match.span(1))
+        Span(kind, *match.span(0 if whole else 1))
         for kind, (pattern, min_length) in BASE_RULES.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= min_length
