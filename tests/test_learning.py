@@ -9,6 +9,7 @@ from tieout.learning.accounts import bill_to_likelihood, held_out_auc
 from tieout.learning.classifier import with_probabilities
 from tieout.learning.columns import held_out_accuracy
 from tieout.notices import notices_beside
+from tieout.plans.totals import StageTotals
 from tieout.queries import links, master, models
 
 
@@ -74,6 +75,20 @@ def test_without_two_labels_nothing_is_told_apart(spark, is_held_out, learnt):
     assert [row.probabilities for row in scored] == [learnt, learnt]
 
 
+def count_rows_as_a_run_does(spark):
+    totals = StageTotals()
+    totals.counting(spark.range(3), raw_rows=F.count("*")).collect()
+    assert totals.report() == {"raw_rows": 3}
+
+
+def test_two_labels_are_scored_in_a_session_that_has_counted_a_run(spark):
+    count_rows_as_a_run_does(spark)
+    rows = [("x", True, False), ("y", False, False)]
+    examples = spark.createDataFrame(rows, "word string, label boolean, held_out boolean")
+    scored = with_probabilities(examples, ["word"], "label", F.array("word")).collect()
+    assert [row.probabilities[row.label] > 0.5 for row in scored] == [True, True]
+
+
 def test_the_area_under_the_curve_counts_ties_as_half(spark):
     rows = [(True, True, 0.9), (True, True, 0.5), (True, False, 0.5), (True, False, 0.1)]
     scores = spark.createDataFrame([*rows, (False, True, 0.0)], ["held_out", "label", "score"])

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tieout.functions.literals import literal
 from tieout.notices import announce
-from tieout.storage.scratch import checkpoint
+from tieout.storage.folders import OwnFolder
+from tieout.storage.scratch import checkpoint, shared_folder
 
 # Traits are hashed, so the model has this fixed size however many different ones there are.
 TRAIT_SLOTS = 2**13
@@ -69,9 +70,8 @@ def with_probabilities(
     model = regression.fit(encoded.where(is_training).withColumn("label_index", label_index))
     # Rounding hides the order in which tasks happened to add up their gradients.
     shares = F.transform(vector_to_array("probability"), lambda p: F.round(p, PROBABILITY_DIGITS))
-    return model.transform(encoded).select(
-        *kept, F.map_from_arrays(labels, shares).alias("probabilities")
-    )
+    scored = _without_summary(examples.sparkSession, model).transform(encoded)
+    return scored.select(*kept, F.map_from_arrays(labels, shares).alias("probabilities"))
 
 
 def announce_quality(spark: SparkSession, label: str, measure: str, value: float | None) -> None:
@@ -79,3 +79,18 @@ def announce_quality(spark: SparkSession, label: str, measure: str, value: float
     figures = [F.lit(label), F.lit(measure), F.lit(value).cast("double")]
     row = spark.range(1, numPartitions=1).select(figures).toDF("label", "measure", "value")
     announce(row, "Held-out quality figures")
+
+
+def _without_summary(
+    spark: SparkSession, model: LogisticRegressionModel
+) -> LogisticRegressionModel:
+    """The model saved and loaded again, which leaves its training summary behind.
+
+    The summary holds the session, and one that has ever observed metrics cannot be sent to tasks.
+    """
+    folder = OwnFolder(spark, shared_folder(spark), "tieout-model")
+    try:
+        model.write().session(spark).save(folder.path)
+        return LogisticRegressionModel.read().session(spark).load(folder.path)
+    finally:
+        folder.remove()
