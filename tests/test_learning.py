@@ -89,6 +89,13 @@ def test_two_labels_are_scored_in_a_session_that_has_counted_a_run(spark):
     assert [row.probabilities[row.label] > 0.5 for row in scored] == [True, True]
 
 
+def test_bill_tos_are_scored_in_a_session_that_has_counted_a_run(spark, golden_dir):
+    count_rows_as_a_run_does(spark)
+    scores = models.learn_bill_to_marker(spark, golden_dir).collect()
+    accounts = [row for row in stated("master_survivorship", golden_dir) if row["customer"]]
+    assert len(scores) == len(accounts) and all(0 < row.score < 1 for row in scores)
+
+
 def test_the_area_under_the_curve_counts_ties_as_half(spark):
     rows = [(True, True, 0.9), (True, True, 0.5), (True, False, 0.5), (True, False, 0.1)]
     scores = spark.createDataFrame([*rows, (False, True, 0.0)], ["held_out", "label", "score"])
