@@ -109,6 +109,17 @@ def test_the_combinations_of_one_customer_are_spread_under_default_settings(spar
     assert combinations.count() == 200**3
 
 
+def test_a_partner_is_looked_up_and_shuffled_once_for_all_its_roles(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    check = Reconciliation.read(session, one_company(tmp_path, range(5), [9], lambda _: [9]))
+    attached = check.attach(check.customers).select("customer", "bp_name", "py_name", "zy_name")
+    assert len(re.findall(r"Join \[partner#", plan_of(attached))) == 1
+    linked = [(str(n), "Shop", "Shop", "Shop") for n in range(5)]
+    assert bag(attached) == bag([*linked, ("9", "", "", "")])
+
+
 def test_eight_billion_combinations_are_counted_without_being_formed(spark, tmp_path):
     data_dir = one_company(tmp_path, [0], range(1, 1000), lambda _: range(2000))
     # The combinations that agree on the customer itself or on one of the 999 bill-tos are clean.

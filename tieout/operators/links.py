@@ -11,6 +11,7 @@ from tieout.operators.skew import on_all_cores
 from tieout.rules import ROLES
 
 LINK_COLUMNS = ("folder", "link_role", "customer", "partner")
+PAIR_COLUMNS = ("folder", "customer", "partner")
 
 
 def keyed_links(link_rows: DataFrame) -> DataFrame:
@@ -43,8 +44,22 @@ def distinct_links(keyed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def count_links(keyed: DataFrame) -> DataFrame:
-    """Each link once with its `occurrences`, and one blank link per list for the invalid rows."""
-    return pool_invalid(keyed).groupBy(*LINK_COLUMNS).agg(F.count("*").alias("occurrences"))
+    """Each link once with its `occurrences`, and one blank link per list for the invalid rows.
+
+    The roles of one customer and partner come out side by side, so that they are stored compactly
+    and can be pooled again before a shuffle.
+    """
+    pairs = pool_invalid(keyed).groupBy(*PAIR_COLUMNS).agg(*count_per_role("occurrences"))
+    return per_role(pairs, "occurrences").where(F.col("occurrences") > 0)
+
+
+def per_role(pairs: DataFrame, name: str) -> DataFrame:
+    """A link for each pair and role, with its `bp_<name>`, `py_<name>` or `zy_<name>` as `name`."""
+    roles = [
+        F.struct(F.lit(role).alias("link_role"), F.col(f"{role.lower()}_{name}").alias(name))
+        for role in ROLES
+    ]
+    return pairs.select(*PAIR_COLUMNS, F.inline(F.array(*roles))).select(*LINK_COLUMNS, name)
 
 
 def split_counted(counted: DataFrame) -> tuple[DataFrame, DataFrame]:

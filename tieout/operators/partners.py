@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.text import or_blank, partner_text, stripped
-from tieout.operators.computed import mapped
+from tieout.operators.computed import mapped, with_computed
 from tieout.operators.links import count_per_role, is_self_link
 from tieout.operators.master import only_numbered
 from tieout.operators.skew import HotKeys, Many, balanced_join
@@ -17,6 +17,7 @@ from tieout.session import concurrently
 # The master values that are shown for a partner.
 PARTNER_VALUES = ("name", "tax_id", "block1", "block2")
 PARTNER_KEYS = tuple(role.lower() for role in ROLES)
+ROLE_BITS = {role: 2**place for place, role in enumerate(ROLES)}
 
 
 def role_columns(role: str) -> list[str]:
@@ -83,18 +84,23 @@ def attach_partners(
     """
     owner = ["customer", "folder", *by]
     by_role = [links.where(F.col("link_role") == role) for role in ROLES]
+    hot_owners, enriched = concurrently(
+        links.sparkSession,
+        partial(HotKeys.find, by_role, owner),
+        partial(_enriched_pairs, links, lookup, by, described),
+    )
+    if len(described) > 1 and hot_owners.slices is None:
+        # The roles are told apart only after the shuffle, so that all their joins share it.
+        enriched = with_computed(enriched.repartition(*owner), roles=F.col("roles"))
 
     def side(role: str, plain: DataFrame) -> Many:
-        detailed = enrich_links(plain, lookup, by) if role in described else plain
+        has_role = F.col("roles").bitwiseAND(ROLE_BITS[role]) != 0
+        detailed = enriched.where(has_role) if role in described else plain
         names = [name for name in detailed.columns if name.startswith("partner")]
         renamed = [name.replace("partner", role.lower(), 1) for name in names]
         return Many(detailed.select(*owner, *names).toDF(*owner, *renamed), [role.lower()])
 
-    hot_owners, *sides = concurrently(
-        links.sparkSession,
-        partial(HotKeys.find, by_role, owner),
-        *(partial(side, *each) for each in zip(ROLES, by_role)),
-    )
+    sides = map(side, ROLES, by_role)
     texts = [*PARTNER_KEYS, *(column for role in described for column in role_columns(role)[1:])]
     return mapped(hot_owners.join([customers, *sides], "left"), texts, or_blank)
 
@@ -163,6 +169,25 @@ def attach_self(
     return customers.join(described, owner)
 
 
+def _enriched_pairs(
+    links: DataFrame, lookup: DataFrame, by: Sequence[str], roles: Sequence[str]
+) -> DataFrame | None:
+    """`enrich_links` once per owner and partner, with the sum of its `ROLE_BITS` as `roles`.
+
+    Most customers have the same partner in every role, whose values then travel only once.
+    """
+    if not roles:
+        return None
+    wanted = links.where(F.col("link_role").isin(*roles))
+    bit = F.coalesce(*(F.when(F.col("link_role") == role, ROLE_BITS[role]) for role in roles))
+    pair = links.drop("link_role").columns
+    pairs = wanted.select(*pair, bit.alias("roles"))
+    if len(roles) > 1:
+        pairs = pairs.groupBy(pair).agg(F.bit_or("roles").alias("roles"))
+    many = Many(pairs, ["customer"], wanted)
+    return with_partner_values(many, "partner", lookup, ["group_name", *by])
+
+
 def _other_roles(links: DataFrame, owner: list[str], smallest: bool) -> DataFrame:
     """Per owner: its link counts, its smallest `py` and `zy`, and a `next_py` and `next_zy`.
 
