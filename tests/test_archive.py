@@ -7,12 +7,14 @@ from pathlib import Path
 import pytest
 
 from tests.support import golden
+from tests.support.brute_force import stated
 from tests.support.sessions import plan_of
 from tests.support.tables import bag, day, write_tables
 from tieout.analysis.lifetimes import backlog, finding_lifetimes
 from tieout.cli import Status, main
 from tieout.jobs.backfill import backfill
 from tieout.jobs.workbooks import WorkbookRun
+from tieout.plans.reconciliation import Reconciliation
 from tieout.sinks.reports import DeliveryReports, GroupReports, read_archive
 from tieout.sources.tables import ExtractTables, read_groups, read_table
 from tieout.storage.commits import ADDED, CommitLog
@@ -60,6 +62,30 @@ def test_a_finding_that_comes_back_has_two_lifetimes(spark, archive_dir):
     assert [row[3:] for row in counts] == [(0, 0, 0), (8, 0, 8), (0, 1, 7), (1, 0, 8)]
 
 
+def test_dates_with_the_same_masters_are_checked_once_as_links_arrive(spark, tmp_path, monkeypatch):
+    tables, checked, attach = golden.tables(), [], Reconciliation.attach
+    days = [day(number) for number in (20, 21, 20, 20, 22, 20, 21)]
+    links = [row | {"modified_at": days[n % 7]} for n, row in enumerate(tables["partner_links"])]
+
+    def known_on(number):
+        known = [row for row in links if row["modified_at"] <= day(number)]
+        return write_tables(tmp_path / str(number), **tables | {"partner_links": known})
+
+    def counting(check, customers, described):
+        checked.append(check.accounts.count())
+        return attach(check, customers, described)
+
+    monkeypatch.setattr(Reconciliation, "attach", counting)
+    backfill(ExtractTables(spark, known_on(23)), tmp_path / "rebuilt", DATES[1:])
+    for run_date in DATES[1:]:
+        rebuilt = GroupReports(spark, tmp_path / "rebuilt", run_date).read()
+        data_dir = known_on(run_date.day)
+        for name in ("mismatch", "bill_to"):
+            lines, expected = getattr(rebuilt, name), stated(f"{name}_report", data_dir)
+            assert bag(lines) == bag([row[key] for key in lines.columns] for row in expected)
+    assert checked == [22]
+
+
 def test_a_hundred_groups_and_reruns_are_read_by_the_plan_of_one(spark, archive_dir, tmp_path):
     (saved,) = GroupReports(spark, archive_dir, DATES[1]).log_of(golden.GROUP).commits()
     reports, sizes = GroupReports(spark, tmp_path, DATES[1]), []

@@ -1,7 +1,8 @@
 """Rebuilding the reports of past dates from the files that existed then.
 
-The dates are checked together, as separate runs of one plan. A master that was current on several
-dates is cleaned once, and so is every link, however many dates it counts for.
+The dates are checked together, in one plan. A master that was current on several dates is cleaned
+once, and so is every link, however many dates it counts for. A group is checked once per period in
+which its masters stay the same, and the days of a checked row's links tell on which dates it holds.
 """
 
 from collections.abc import Iterable, Sequence
@@ -15,18 +16,21 @@ from pyspark.sql import functions as F
 from tieout.functions.files import utc_day
 from tieout.jobs.reconcile import GROUPS_AT_ONCE, RunOutcome
 from tieout.operators.exceptions import merge_exceptions
-from tieout.operators.links import LINK_COLUMNS, has_both_keys, keyed_links
+from tieout.operators.links import PAIR_COLUMNS, has_both_keys, keyed_links, per_role
 from tieout.operators.master import FILE_KEY, conform_files, master_files, survivors
+from tieout.operators.partners import PARTNER_KEYS
+from tieout.operators.skew import Many, join_summary
 from tieout.plans.deliveries import LOADED, NO_MASTER
 from tieout.plans.modes import RunRequest, job_folders
 from tieout.plans.reconciliation import Reconciliation
-from tieout.rules import DEFAULT_RULES, Rules
+from tieout.rules import DEFAULT_RULES, ROLES, Rules
 from tieout.session import concurrently
 from tieout.sinks.reports import GroupReports, ReportSet, save_exceptions
 from tieout.sources.tables import ExtractTables
 from tieout.storage.scratch import materialize, materialize_together, scratch_space
 
 BY_DATE = ("run_date",)
+BY_PERIOD = ("first_date", "last_date")
 DATES_AT_ONCE = 8
 
 
@@ -41,7 +45,7 @@ def backfill(
 
     A run sees the master and link files that were modified on or before its date, in UTC, and the
     whole exception list. Other dates are not touched, so dates can be run in any order or again.
-    `dates_at_once` bounds the scratch space, which holds a copy of the accounts for each.
+    `dates_at_once` bounds the scratch space, which holds the report lines of each.
     """
     spark = tables.spark
     tables.validate(with_groups=True)
@@ -55,12 +59,12 @@ def backfill(
             GroupReports(spark, output_dir, run_date).save(name, own)
 
     with scratch_space(spark):
-        files, links = materialize_together(
-            master_files(tables.groups.restrict(tables.master_rows)), _dated_links(tables)
+        files, pairs = materialize_together(
+            master_files(tables.groups.restrict(tables.master_rows)), _dated_pairs(tables)
         )
         for dates in batched(outcomes, dates_at_once):
             with scratch_space(spark):
-                reports = _reports_as_of(dates, tables, files, links, exceptions, rules)
+                reports = _reports_as_of(dates, tables, files, pairs, exceptions, rules)
                 saves = [partial(save, reports, day, name) for day in dates for name in group_names]
                 concurrently(spark, *saves, at_most=GROUPS_AT_ONCE)
     return outcomes
@@ -78,32 +82,88 @@ def masters_in_force(files: DataFrame, dates: Sequence[date]) -> DataFrame:
     )
 
 
-def _dated_links(tables: ExtractTables) -> DataFrame:
-    """The distinct links of the grouped folders, with the day `since` which each has been known."""
+def master_periods(masters: DataFrame) -> DataFrame:
+    """Per group of the `masters_in_force`, each series of run dates that has the same masters."""
+    return (
+        masters.withColumn("run_date", F.explode("run_dates"))
+        .groupBy("group_name", "run_date")
+        .agg(F.max(F.array_min("run_dates")).alias("first_date"))
+        .groupBy("group_name", "first_date")
+        .agg(F.max("run_date").alias("last_date"))
+    )
+
+
+def _dated_pairs(tables: ExtractTables) -> DataFrame:
+    """Each customer and partner of the grouped folders, with the first day of each of its roles."""
     valid = keyed_links(tables.groups.restrict(tables.link_rows)).where(has_both_keys())
-    dated = valid.groupBy(*LINK_COLUMNS).agg(F.min(utc_day("modified_at")).alias("since"))
-    return tables.groups.assign(dated).drop("group_pos")
+    days = [
+        F.min(F.when(F.col("link_role") == role, utc_day("modified_at"))).alias(f"{key}_since")
+        for role, key in zip(ROLES, PARTNER_KEYS)
+    ]
+    return valid.groupBy(*PAIR_COLUMNS).agg(*days)
+
+
+def _dated_links(pairs: DataFrame, first_date: date) -> DataFrame:
+    """The distinct links, which hold from the day `partner_since` on.
+
+    A role whose first link came after `first_date` also has a blank partner, up to the day before
+    `partner_until`.
+    """
+    first_days = [F.min(f"{key}_since").alias(f"{key}_until") for key in PARTNER_KEYS]
+    owners = pairs.groupBy("folder", "customer").agg(*first_days).withColumn("partner", F.lit(""))
+    blanks = materialize(per_role(owners, "until").where(F.col("until") > first_date))
+    return (
+        per_role(pairs, "since")
+        .where(F.isnotnull("since"))
+        .unionByName(blanks, allowMissingColumns=True)
+        .withColumnsRenamed({"since": "partner_since", "until": "partner_until"})
+    )
+
+
+def _links_by_period(links: DataFrame, periods: DataFrame) -> DataFrame:
+    """The `_dated_links` in each period that they reach into, without a day that lies before it."""
+    since, until, first, last = map(F.col, ("partner_since", "partner_until", *BY_PERIOD))
+    return (
+        join_summary(Many(links, ["customer", "partner"]), periods, ["group_name"])
+        .where((since <= last) | (until > first))
+        .withColumn("partner_since", F.when(since > first, since))
+    )
+
+
+def _dates_of_checked_row(dates: Sequence[date]) -> Column:
+    """The dates of the row's period on which it has the right partner in every role."""
+    first = F.greatest("first_date", *(f"{key}_since" for key in PARTNER_KEYS))
+    last = F.least("last_date", *(F.date_sub(f"{key}_until", 1) for key in PARTNER_KEYS))
+    return F.filter(F.lit(list(dates)), lambda run_date: run_date.between(first, last))
 
 
 def _reports_as_of(
     dates: Sequence[date],
     tables: ExtractTables,
     files: DataFrame,
-    links: DataFrame,
+    pairs: DataFrame,
     exceptions: DataFrame,
     rules: Rules,
 ) -> ReportSet:
     groups, every_date = tables.groups, F.explode(F.lit(list(dates)))
     masters = materialize(masters_in_force(files, dates))
-    rows = conform_files(groups.restrict(tables.master_rows), masters, ["run_dates"])
-    records = groups.assign(survivors(rows, ["run_dates"]))
-    accounts, links = materialize_together(
-        records.withColumn("run_date", F.explode("run_dates")).drop("run_dates"),
-        links.withColumn("run_date", _each_since(F.col("since"), dates)).drop("since"),
-    )
-    listed = exceptions.withColumn("run_date", every_date)
-    check = Reconciliation(accounts, links, listed, BY_DATE, rules)
-    lines = check.reports(partial(materialize, cluster_by=[*BY_DATE, "group_name"]))
+    periods = materialize(master_periods(groups.assign(masters)))
+
+    def accounts() -> DataFrame:
+        rows = conform_files(groups.restrict(tables.master_rows), masters, ["run_dates"])
+        records = groups.assign(survivors(rows, ["run_dates"]))
+        dated = join_summary(Many(records, ["customer"]), periods, ["group_name"])
+        in_force = dated.where(F.array_contains("run_dates", F.col("first_date")))
+        return materialize(in_force.drop("run_dates", "row_ord", "source_rows"))
+
+    def links() -> DataFrame:
+        dated = groups.assign(_dated_links(pairs, min(dates))).drop("group_pos")
+        return _links_by_period(dated, periods)
+
+    extracts = concurrently(tables.spark, accounts, links)
+    check = Reconciliation(*extracts, exceptions, BY_PERIOD, rules)
+    store = partial(materialize, cluster_by=[*BY_DATE, "group_name"])
+    lines = check.reports_for_each(*BY_DATE, _dates_of_checked_row(dates), store)
 
     present = masters.select("folder", F.explode("run_dates").alias("run_date"), "file_name")
     expected = groups.table(tables.spark).withColumn("run_date", every_date)

@@ -84,7 +84,7 @@ class Candidates:
         ranked = ranked.withColumnsRenamed({"_part": "stretch", "_place": "place"})
         return cls(ranked, seekers, hot_tax_ids)
 
-    def match(self, ship_tos: DataFrame) -> DataFrame:
+    def match(self, ship_tos: DataFrame, runs: Sequence[str] = ()) -> DataFrame:
         """One row per ship-to and candidate of the same folder and tax ID, with its `line_no`.
 
         A folder's lines go by tax ID as it is shown, ship-to and the candidate's rank. The numbers
@@ -94,6 +94,8 @@ class Candidates:
 
         The report has to list every pair. A chain's tax ID, or the blank one, can be frequent on
         both sides, so both are sliced and the pairs are spread over many tasks.
+
+        Ship-tos that differ in the columns `runs` share their candidates, but are numbered apart.
         """
         keys = self.hot_tax_ids.keys
         offers = self.ranked.groupBy(*keys, F.col("stretch").alias("offer")).agg(
@@ -102,7 +104,7 @@ class Candidates:
         seekers = Many(with_repaired_tax_id(ship_tos), ["customer"], self.possible_seekers)
         served = balanced_join([seekers, offers], keys)
         order = ["tax_id", "customer", "offer"]
-        queued = total_before(served, keys[1:], order, "candidates", "earlier")
+        queued = total_before(served, [*keys[1:], *runs], order, "candidates", "earlier")
         sides = [Many(queued, ["customer"]), Many(self.ranked, ["bp_customer"])]
         line_no = F.col("earlier") + F.col("place") - F.col("first_place") + 1
         pairs = self.hot_tax_ids.join(sides).where(F.col("offer") == F.col("stretch"))

@@ -85,5 +85,7 @@ def with_exception_comments(
 def _match_with_list(
     customers: DataFrame, exceptions: DataFrame, by: Sequence[str], how: str
 ) -> DataFrame:
-    listed = exceptions.select("customer", F.col("so").alias("effective_so"), *by)
+    """A list without the `by` columns holds for every run."""
+    own = [name for name in by if name in exceptions.columns]
+    listed = exceptions.select("customer", F.col("so").alias("effective_so"), *own)
     return with_effective_so(customers).join(listed, listed.columns, how)

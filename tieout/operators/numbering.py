@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.skew import broadcast_if_small
+from tieout.session import shuffle_partitions
 from tieout.storage.scratch import checkpoint
 
 
@@ -21,13 +22,19 @@ def number_rows(
     order: Sequence[Column | str],
     name: str,
     partitions: int | None = None,
+    for_each: str | None = None,
 ) -> DataFrame:
     """Add the column `name`, which counts from 1 within each group in the given order.
 
     The result is sorted by `within` and the new number, over `partitions` tasks or as many as its
     size calls for.
+
+    `for_each` names an array column. A row then comes out once for each of its values, and every
+    value is numbered apart. The copies are made after the shuffle and sorted within each task.
     """
-    placed, stretch = in_order(rows, [*within, *order], partitions), ["_part", *within]
+    placed = in_order(rows, [*within, *order], partitions, for_each)
+    within = [for_each, *within] if for_each else within
+    stretch = ["_part", *within]
     shifts = (
         placed.groupBy(stretch)
         .agg(F.count("*").alias("_total"), F.max("_place").alias("_last_place"))
@@ -56,10 +63,17 @@ def total_before(
 
 
 def in_order(
-    rows: DataFrame, order: list[Column | str], partitions: int | None = None
+    rows: DataFrame,
+    order: list[Column | str],
+    partitions: int | None = None,
+    for_each: str | None = None,
 ) -> DataFrame:
     """The sorted rows, each with the `_part` that holds it and a `_place` that ascends by one."""
-    if partitions is None:
+    if for_each:
+        tasks = partitions or shuffle_partitions(rows.sparkSession)
+        copies = rows.repartitionByRange(tasks, *order).withColumn(for_each, F.explode(for_each))
+        ordered = copies.sortWithinPartitions(for_each, *order)
+    elif partitions is None:
         ordered = rows.orderBy(order)
     else:
         ordered = rows.repartitionByRange(partitions, *order).sortWithinPartitions(order)
