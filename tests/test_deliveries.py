@@ -241,3 +241,18 @@ def test_a_finding_is_traced_to_the_rows_that_the_check_used(spark, tmp_path):
             ("partner_master", "3801/Выгрузка Base.xlsx", 21, "200"),
         ]
     )
+
+
+def test_the_reports_of_many_small_deliveries_share_their_files(spark, tmp_path):
+    numbers = range(1, 21)
+    deliveries = files(spark, **{f"d{number}": golden.files() for number in numbers})
+    saved = WorkbookRun(deliveries, GROUPS, RUN_DATE).save(tmp_path).reports
+    assert bag(saved.lines()) == bag(
+        (number, golden.GROUP, *line) for number in numbers for line in golden.REPORT_LINES
+    )
+    assert bag(saved.exceptions) == bag(
+        (number, golden.GROUP, "3801", "113", "agreed") for number in numbers
+    )
+    for table in ("mismatch", "bill_to", "exceptions"):
+        written = list(tmp_path.glob(f"deliveries/*/*/table={table}/**/*.parquet"))
+        assert 0 < len(written) <= int(spark.conf.get("spark.sql.shuffle.partitions"))

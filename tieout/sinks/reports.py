@@ -35,7 +35,7 @@ from tieout.operators.reports import (
     with_counts,
     with_sheet_labels,
 )
-from tieout.session import concurrently, shuffle_partitions
+from tieout.session import concurrently
 from tieout.storage.commits import ADDED, CommitLog, Saved, UnitLog, table_path
 from tieout.storage.folders import Folder, path_part
 from tieout.storage.scratch import write_table
@@ -143,10 +143,12 @@ def summarize(
     return with_sheet_labels(counted, run_date).select(*by, *TABLE_COLUMNS["summary"])
 
 
-def write_lines(lines: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write report lines as Parquet, each file in line order."""
-    in_order = lines.sortWithinPartitions(*dict.fromkeys([*partition_by, "folder", "line_no"]))
-    in_order.write.partitionBy(*partition_by).parquet(path)
+def write_lines(
+    lines: DataFrame, path: str, partition_by: Sequence[str], by: Sequence[str] = ()
+) -> None:
+    """Write report lines as Parquet, each file in the order of its runs `by` and their lines."""
+    order = dict.fromkeys([*partition_by, *by, "folder", "line_no"])
+    lines.sortWithinPartitions(*order).write.partitionBy(*partition_by).parquet(path)
 
 
 def save_report(lines: DataFrame, output_dir: str) -> DataFrame:
@@ -241,7 +243,11 @@ class GroupReports:
 
 
 class DeliveryReports:
-    """The reports of one run date for any number of deliveries, laid out by delivery and group."""
+    """The reports of one run date for any number of deliveries, replaced by delivery and group.
+
+    Each group has a folder, whose files are sorted by delivery. A folder for every delivery would
+    make as many files as there are deliveries, however short their reports.
+    """
 
     UNIT = ["delivery_id", "group_name"]
     RUN_KEY = {"delivery_id": "bigint"}
@@ -265,7 +271,7 @@ class DeliveryReports:
 
     def save(self, reports: ReportSet, events: DataFrame) -> None:
         """Replace the reports of the deliveries and groups in `reports`, and of no others."""
-        lines = partial(write_lines, partition_by=self.UNIT)
+        lines = partial(write_lines, partition_by=["group_name"], by=[*self.RUN_KEY])
         writers = {"mismatch": lines, "bill_to": lines, "exceptions": self._write_exceptions}
         with self._log.write(ADDED) as path:
             _write_tables(reports._asdict() | {"log": events}, path, writers)
@@ -288,10 +294,9 @@ class DeliveryReports:
         return _read_set(self.spark, Saved.of_units(self._log.path, current), self.RUN_KEY)
 
     def _write_exceptions(self, rows: DataFrame, path: str) -> None:
-        """Ranges split a huge delivery over tasks, and share out the files of many tiny ones."""
-        order = [*self.UNIT, "so", "customer"]
-        ranges = rows.repartitionByRange(shuffle_partitions(self.spark), *order)
-        ranges.sortWithinPartitions(order).write.partitionBy(self.UNIT).parquet(path)
+        """Ranges split a huge delivery over tasks, and put many tiny ones into one file."""
+        in_order = rows.orderBy("group_name", *self.RUN_KEY, "so", "customer")
+        in_order.write.partitionBy("group_name").parquet(path)
 
 
 def _write_tables(tables: dict[str, DataFrame], path: str, writers: dict[str, Writer]) -> None:
