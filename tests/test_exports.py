@@ -85,6 +85,14 @@ def test_the_text_export_sorts_nothing_across_tasks(reports):
         assert "rangepartitioning" not in plan and "ExistingRDD" not in plan
 
 
+def test_the_short_lists_of_many_deliveries_are_written_by_many_tasks(spark):
+    cells = [f"'' AS {name}" for name in EXCEPTION_REPORT.headers]
+    lines = spark.range(400).selectExpr("id AS delivery_id", "1L AS line_no", *cells)
+    parts = text_parts(lines, EXCEPTION_REPORT, ["delivery_id"])
+    tasks = [task for (task,) in parts.selectExpr("spark_partition_id()").collect()]
+    assert len(tasks) == 800 and max(map(tasks.count, set(tasks))) < 200
+
+
 def test_saved_folders_come_back_as_the_text_that_was_written(spark, tmp_path):
     rows = [("1e3", folder, 1) for folder in ["0381", "", "a/b=c", "2025-03-31", "50%"]]
     lines = spark.createDataFrame(rows, "group_name string, folder string, line_no bigint")

@@ -21,7 +21,7 @@ from tieout.operators.manifest import exception_files
 from tieout.operators.numbering import number_rows
 from tieout.operators.reports import EXCEPTION_REPORT, LINE_KEY, REPORTS, line_digest
 from tieout.plans.deliveries import BY_DELIVERY, DecodedFiles
-from tieout.session import concurrently
+from tieout.session import concurrently, shuffle_partitions
 from tieout.sinks.reports import ReportSet
 from tieout.sinks.text import export_text, read_text_lines, text_exports, write_text
 from tieout.sinks.workbooks import (
@@ -80,7 +80,8 @@ def hand_over_exceptions(files: DataFrame, output_dir: str) -> None:
         lines = number_rows(decoded.ordered_exceptions(), delivery, ["reading_order"], "line_no")
         having_some = lines.where(F.col("line_no") == 1).select(delivery)
         having_none = files.select(delivery).distinct().join(having_some, delivery, "left_anti")
-        notes = having_none.withColumn("note", F.lit(NO_EXCEPTIONS_NOTE))
+        spread = having_none.repartition(shuffle_partitions(spark), *delivery)
+        notes = spread.withColumn("note", F.lit(NO_EXCEPTIONS_NOTE))
         sheets = [(EXCEPTION_REPORT, lines)]
         with _exception_lists(spark, output_dir).write(files) as path:
             concurrently(

@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tieout import settings
 from tieout.operators.reports import EXCEPTION_REPORT, REPORTS, Report
-from tieout.session import concurrently
+from tieout.session import concurrently, shuffle_partitions
 from tieout.sinks.reports import ReportSet, export_log
 from tieout.storage.commits import Saved, UnitLog, table_path
 
@@ -83,7 +83,10 @@ def write_text(
 def text_parts(
     lines: DataFrame, report: Report, sheet: Sequence[str], expected: DataFrame | None = None
 ) -> DataFrame:
-    """The rows of each `part` of each sheet, together and in order, with the header first."""
+    """The rows of each `part` of each sheet, together and in order, with the header first.
+
+    The number of tasks is fixed: going by their size, Spark would leave all short files to one.
+    """
     per_part, lines_before = settings.LINES_PER_PART.of(lines.sparkSession), F.col("line_no") - 1
     part = F.format_string("%06d", F.floor(lines_before / per_part) + 1).alias("part")
     first_lines = lines.where(lines_before % per_part == 0).select(*sheet, "line_no")
@@ -93,7 +96,7 @@ def text_parts(
     return (
         lines.select(*sheet, part, "line_no", *report.headers)
         .union(headers)
-        .repartition(*sheet, "part")
+        .repartition(shuffle_partitions(lines.sparkSession), *sheet, "part")
         .sortWithinPartitions(*sheet, "part", "line_no")
         .drop("line_no")
     )
