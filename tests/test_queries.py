@@ -28,6 +28,7 @@ WITH_LARGE_PATHS = [
     "dangling_links",
     "delivery_snapshot",
     "exception_usage",
+    "finding_backlog",
     "finding_source_trace",
     "grouping_effect",
     "link_top_up_merge",
