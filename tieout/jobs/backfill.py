@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tieout.functions.files import utc_day
 from tieout.jobs.reconcile import GROUPS_AT_ONCE, RunOutcome
 from tieout.operators.exceptions import merge_exceptions
-from tieout.operators.links import PAIR_COLUMNS, has_both_keys, keyed_links, per_role
+from tieout.operators.links import PAIR_COLUMNS, has_both_keys, keyed_links, role_bits
 from tieout.operators.master import FILE_KEY, conform_files, master_files, survivors
 from tieout.operators.partners import PARTNER_KEYS
 from tieout.operators.skew import Many, join_summary
@@ -103,30 +103,27 @@ def _dated_pairs(tables: ExtractTables) -> DataFrame:
     return valid.groupBy(*PAIR_COLUMNS).agg(*days)
 
 
-def _dated_links(pairs: DataFrame, first_date: date) -> DataFrame:
-    """The distinct links, which hold from the day `partner_since` on.
+def _with_blank_partners(pairs: DataFrame, first_date: date) -> DataFrame:
+    """The `_dated_pairs`, and a blank partner for roles whose first link came after `first_date`.
 
-    A role whose first link came after `first_date` also has a blank partner, up to the day before
-    `partner_until`.
+    It holds in each role up to the day before `bp_until`, `py_until` or `zy_until`.
     """
     first_days = [F.min(f"{key}_since").alias(f"{key}_until") for key in PARTNER_KEYS]
     owners = pairs.groupBy("folder", "customer").agg(*first_days).withColumn("partner", F.lit(""))
-    blanks = materialize(per_role(owners, "until").where(F.col("until") > first_date))
-    return (
-        per_role(pairs, "since")
-        .where(F.isnotnull("since"))
-        .unionByName(blanks, allowMissingColumns=True)
-        .withColumnsRenamed({"since": "partner_since", "until": "partner_until"})
-    )
+    is_late = F.greatest(*(f"{key}_until" for key in PARTNER_KEYS)) > first_date
+    return pairs.unionByName(materialize(owners.where(is_late)), allowMissingColumns=True)
 
 
-def _links_by_period(links: DataFrame, periods: DataFrame) -> DataFrame:
-    """The `_dated_links` in each period that they reach into, without a day that lies before it."""
-    since, until, first, last = map(F.col, ("partner_since", "partner_until", *BY_PERIOD))
+def _pairs_by_period(pairs: DataFrame, periods: DataFrame) -> DataFrame:
+    """The pairs in each period, with the `roles` that reach into it and no day that lies before."""
+    first, last = map(F.col, BY_PERIOD)
+    roles = role_bits(lambda key: (F.col(f"{key}_since") <= last) | (F.col(f"{key}_until") > first))
+    days = [f"{key}_{end}" for key in PARTNER_KEYS for end in ("since", "until")]
     return (
-        join_summary(Many(links, ["customer", "partner"]), periods, ["group_name"])
-        .where((since <= last) | (until > first))
-        .withColumn("partner_since", F.when(since > first, since))
+        join_summary(Many(pairs, ["customer", "partner"]), periods, ["group_name"])
+        .withColumn("roles", roles)
+        .where(F.col("roles") != 0)
+        .withColumns({day: F.when(F.col(day) > first, F.col(day)) for day in days})
     )
 
 
@@ -156,12 +153,12 @@ def _reports_as_of(
         in_force = dated.where(F.array_contains("run_dates", F.col("first_date")))
         return materialize(in_force.drop("run_dates", "row_ord", "source_rows"))
 
-    def links() -> DataFrame:
-        dated = groups.assign(_dated_links(pairs, min(dates))).drop("group_pos")
-        return _links_by_period(dated, periods)
+    def pairs_in_force() -> DataFrame:
+        dated = groups.assign(_with_blank_partners(pairs, min(dates))).drop("group_pos")
+        return _pairs_by_period(dated, periods)
 
-    extracts = concurrently(tables.spark, accounts, links)
-    check = Reconciliation(*extracts, exceptions, BY_PERIOD, rules)
+    extracts = concurrently(tables.spark, accounts, pairs_in_force)
+    check = Reconciliation.of_pairs(*extracts, exceptions, BY_PERIOD, rules)
     store = partial(materialize, cluster_by=[*BY_DATE, "group_name"])
     lines = check.reports_for_each(*BY_DATE, _dates_of_checked_row(dates), store)
 

@@ -69,6 +69,16 @@ def only_excepted(customers: DataFrame, exceptions: DataFrame, by: Sequence[str]
     return _match_with_list(customers, exceptions, by, "left_semi")
 
 
+def with_excepted_flag(
+    customers: DataFrame, exceptions: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """All customers, with their `effective_so` and whether each `is_excepted` by a merged list."""
+    listed = _listed_keys(exceptions, by)
+    flags = listed.withColumn("is_excepted", F.lit(True))
+    matched = with_effective_so(customers).join(flags, listed.columns, "left")
+    return matched.fillna(False, ["is_excepted"])
+
+
 def with_exception_comments(
     rows: DataFrame, exceptions: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -85,7 +95,11 @@ def with_exception_comments(
 def _match_with_list(
     customers: DataFrame, exceptions: DataFrame, by: Sequence[str], how: str
 ) -> DataFrame:
+    listed = _listed_keys(exceptions, by)
+    return with_effective_so(customers).join(listed, listed.columns, how)
+
+
+def _listed_keys(exceptions: DataFrame, by: Sequence[str]) -> DataFrame:
     """A list without the `by` columns holds for every run."""
     own = [name for name in by if name in exceptions.columns]
-    listed = exceptions.select("customer", F.col("so").alias("effective_so"), *own)
-    return with_effective_so(customers).join(listed, listed.columns, how)
+    return exceptions.select("customer", F.col("so").alias("effective_so"), *own)

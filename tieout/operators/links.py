@@ -1,6 +1,6 @@
 """From raw link rows to distinct customer-to-partner links."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from tieout.rules import ROLES
 
 LINK_COLUMNS = ("folder", "link_role", "customer", "partner")
 PAIR_COLUMNS = ("folder", "customer", "partner")
+ROLE_BITS = {role: 2**place for place, role in enumerate(ROLES)}
 
 
 def keyed_links(link_rows: DataFrame) -> DataFrame:
@@ -31,6 +32,22 @@ def is_self_link() -> Column:
     return F.col("customer") == F.col("partner")
 
 
+def role_bits(holds: Callable[[str], Column]) -> Column:
+    """The `roles` of a pair: the sum of the `ROLE_BITS` for whose column prefix a test `holds`."""
+    return sum(F.when(holds(role.lower()), bit).otherwise(0) for role, bit in ROLE_BITS.items())
+
+
+def has_role(role: str) -> Column:
+    """Whether this is among the `roles` of a pair of customer and partner."""
+    return F.col("roles").bitwiseAND(ROLE_BITS[role]) != 0
+
+
+def links_of_pairs(pairs: DataFrame) -> DataFrame:
+    """A link for each of the `roles` of every pair."""
+    held = F.array_compact(F.array(*(F.when(has_role(role), role) for role in ROLES)))
+    return pairs.withColumn("link_role", F.explode(held)).drop("roles")
+
+
 def pool_invalid(keyed: DataFrame) -> DataFrame:
     """Blank both keys of the rows that lack one, so that counting links also counts them as one."""
     valid = has_both_keys()

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tieout.functions.text import or_blank, partner_text, stripped
 from tieout.operators.computed import mapped, with_computed
-from tieout.operators.links import count_per_role, is_self_link
+from tieout.operators.links import ROLE_BITS, count_per_role, has_role, is_self_link
 from tieout.operators.master import only_numbered
+from tieout.operators.ranges import RANGE, Ranges
 from tieout.operators.skew import HotKeys, Many, balanced_join
 from tieout.rules import ROLES
 from tieout.session import concurrently
@@ -17,7 +18,6 @@ from tieout.session import concurrently
 # The master values that are shown for a partner.
 PARTNER_VALUES = ("name", "tax_id", "block1", "block2")
 PARTNER_KEYS = tuple(role.lower() for role in ROLES)
-ROLE_BITS = {role: 2**place for place, role in enumerate(ROLES)}
 
 
 def role_columns(role: str) -> list[str]:
@@ -93,16 +93,39 @@ def attach_partners(
         # The roles are told apart only after the shuffle, so that all their joins share it.
         enriched = with_computed(enriched.repartition(*owner), roles=F.col("roles"))
 
-    def side(role: str, plain: DataFrame) -> Many:
-        has_role = F.col("roles").bitwiseAND(ROLE_BITS[role]) != 0
-        detailed = enriched.where(has_role) if role in described else plain
-        names = [name for name in detailed.columns if name.startswith("partner")]
-        renamed = [name.replace("partner", role.lower(), 1) for name in names]
-        return Many(detailed.select(*owner, *names).toDF(*owner, *renamed), [role.lower()])
+    sides = [
+        _side_of(role, enriched.where(has_role(role)) if role in described else plain, owner)
+        for role, plain in zip(ROLES, by_role)
+    ]
+    return _with_blanks(hot_owners.join([customers, *sides], "left"), described)
 
-    sides = map(side, ROLES, by_role)
-    texts = [*PARTNER_KEYS, *(column for role in described for column in role_columns(role)[1:])]
-    return mapped(hot_owners.join([customers, *sides], "left"), texts, or_blank)
+
+def attach_in_ranges(
+    customers: DataFrame, pairs: DataFrame, lookup: DataFrame, by: Sequence[str], ranges: Ranges
+) -> DataFrame:
+    """`attach_partners` with all roles described, from `pairs` that have their `roles` pooled.
+
+    The customers have been dealt by `ranges`, and stay there with their `RANGE`. Only if one has
+    too many combinations for a task are they salted instead, and the result lacks that column.
+    """
+    owner, is_blank = ["customer", "folder", *by], F.col("partner") == ""
+    hot_owners, enriched = concurrently(
+        pairs.sparkSession,
+        partial(HotKeys.find_among, pairs, [has_role(role) for role in ROLES], owner),
+        partial(enrich_links, pairs.where(~is_blank), lookup, by),
+    )
+    # A blank partner has no record, and would only be a hot key in the lookup.
+    enriched = enriched.unionByName(pairs.where(is_blank), allowMissingColumns=True)
+    if hot_owners.slices is None:
+        hot_owners = HotKeys([*owner, RANGE], None)
+        # Read through one generator, the roles need the same columns and so share the shuffle.
+        prefixes = tuple(f"{key}_" for key in PARTNER_KEYS)
+        per_role = ["roles", *(name for name in pairs.columns if name.startswith(prefixes))]
+        enriched = with_computed(ranges.deal(enriched), **{name: F.col(name) for name in per_role})
+    else:
+        customers = customers.drop(RANGE)
+    sides = [_side_of(role, enriched.where(has_role(role)), hot_owners.keys) for role in ROLES]
+    return _with_blanks(hot_owners.join([customers, *sides], "left"), ROLES)
 
 
 def attach_weighted(
@@ -169,6 +192,19 @@ def attach_self(
     return customers.join(described, owner)
 
 
+def _side_of(role: str, links: DataFrame, owner: Sequence[str]) -> Many:
+    """The links of one role, with the columns of the partner and of the role under its prefix."""
+    prefix = role.lower()
+    names = [name for name in links.columns if name.startswith(("partner", f"{prefix}_"))]
+    renamed = [name.replace("partner", prefix, 1) for name in names]
+    return Many(links.select(*owner, *names).toDF(*owner, *renamed), [prefix])
+
+
+def _with_blanks(attached: DataFrame, described: Sequence[str]) -> DataFrame:
+    texts = [*PARTNER_KEYS, *(column for role in described for column in role_columns(role)[1:])]
+    return mapped(attached, texts, or_blank)
+
+
 def _enriched_pairs(
     links: DataFrame, lookup: DataFrame, by: Sequence[str], roles: Sequence[str]
 ) -> DataFrame | None:

@@ -15,7 +15,7 @@ from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout import settings
@@ -60,6 +60,11 @@ class HotKeys:
         """`counted` has the key values of each `Many` side of the join, in their order."""
         return cls(list(keys), _slices_of_hot_keys(counted, list(keys)) if counted else None)
 
+    @classmethod
+    def find_among(cls, rows: DataFrame, sides: Sequence[Column], keys: Sequence[str]) -> "HotKeys":
+        """Like `find`, in one scan, where each side is those of `rows` that meet a condition."""
+        return cls(list(keys), _slices_of_hot_keys([rows], list(keys), sides))
+
     def join(self, sides: Sequence[DataFrame | Many], how: str = "inner") -> DataFrame:
         """Join the first side with each of the others, salting the hot keys of any `Many`."""
         keys, hot = self.keys, self.slices
@@ -157,30 +162,33 @@ def _broadcast(small: pa.Table, like: DataFrame) -> DataFrame:
     return F.broadcast(like.sparkSession.createDataFrame(small, like.schema))
 
 
-def _slices_of_hot_keys(counted: Sequence[DataFrame], keys: list[str]) -> DataFrame | None:
+def _slices_of_hot_keys(
+    counted: Sequence[DataFrame], keys: list[str], sides: Sequence[Column] = ()
+) -> DataFrame | None:
     """The keys that would overload a task, with `_slices_<index>` for each side, or None.
 
     There are at most as many as shuffle partitions, which bounds the broadcast. A key beyond those
     gives fewer rows than an average partition and is joined whole.
     """
-    first, *others = counted
-    spark = first.sparkSession
+    first, spark = counted[0], counted[0].sparkSession
+    sides = sides or [F.col("_side") == index for index in range(len(counted))]
     # The size of the input limits the output only where nothing multiplies.
     limit = settings.SKEW_CHECK_BYTES.of(spark)
-    if not others and stored_bytes(first, limit) < limit:
+    if len(sides) == 1 and stored_bytes(first, limit) < limit:
         return None
 
     partitions, task_rows = shuffle_partitions(spark), settings.ROWS_PER_TASK.of(spark)
-    slice_rows = task_rows ** (1 / len(counted))
+    slice_rows = task_rows ** (1 / len(sides))
     fraction = min(1.0, SAMPLED_ROWS_PER_SLICE / slice_rows)
+    flags = [side.alias(f"_in_{index}") for index, side in enumerate(sides)]
     samples = [
-        rows.select(*keys, F.lit(index).alias("_side")).sample(fraction, seed=index)
+        rows.withColumn("_side", F.lit(index)).select(*keys, *flags).sample(fraction, seed=index)
         for index, rows in enumerate(counted)
     ]
     # A side may hold some rows of a key although none of them was sampled.
     sizes = {
-        index: F.greatest(F.count_if(F.col("_side") == index), F.lit(1)) / fraction
-        for index in range(len(counted))
+        index: F.greatest(F.count_if(f"_in_{index}"), F.lit(1)) / fraction
+        for index in range(len(sides))
     }
     slices = [
         F.least(F.ceil(size / slice_rows), F.lit(partitions)).alias(f"_slices_{index}")
