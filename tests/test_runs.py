@@ -117,6 +117,20 @@ def test_a_further_group_costs_only_its_writes_and_the_run_logs_its_repairs(spar
     assert bag(reports.read_last_log("dropped_links")) == bag([("3801", "BP", 2, "g0")])
 
 
+def test_a_run_neither_pools_its_links_twice_nor_shuffles_its_findings(
+    spark, golden_dir, tmp_path, monkeypatch
+):
+    for step in ("partners._enriched_pairs", "reports.number_rows"):
+        monkeypatch.setattr(f"tieout.operators.{step}", lambda *_: pytest.fail("Shuffled again"))
+    outcome = reconcile(spark, golden_dir, tmp_path, MONDAY)
+    assert saved_lines(spark, tmp_path) == bag(golden.REPORT_LINES)
+
+    tables, stages = ExtractTables(spark, golden_dir), outcome.stage_totals
+    funnel = stage_funnel(Reconciliation.of(tables), tables.folders)
+    assert [*stages] == ["raw_rows", "after_dedup", "after_exceptions", "after_scope", "findings"]
+    assert tuple(stages.values()) == funnel.groupBy().sum(*stages).first()
+
+
 def test_stage_totals_equal_the_funnel_and_cost_no_job(spark, golden_dir, caplog):
     tables, totals = ExtractTables(spark, golden_dir), StageTotals()
     check = Reconciliation.of(tables, MASTER_VALUES)

@@ -15,7 +15,7 @@ from tieout.errors import RequestRefused
 from tieout.groups import MEMBER, OrgGroups
 from tieout.notices import log
 from tieout.operators.exceptions import merge_exceptions
-from tieout.operators.links import count_links, keyed_links, split_counted
+from tieout.operators.links import count_pairs, keyed_links, split_counted_pairs
 from tieout.operators.master import conform_files, master_files, survivors
 from tieout.operators.skew import local_if_small
 from tieout.plans.deliveries import FAILED, LOADED, NO_MASTER
@@ -92,8 +92,8 @@ class GroupRun:
 
         def report_on(some: Collection[str]) -> ReportSet:
             groups = OrgGroups.of({name: self.jobs[name] for name in some})
-            accounts, links, figures = _clean_extracts(self.tables, groups)
-            check = Reconciliation(accounts, links, self.exceptions, rules=self.rules)
+            accounts, pairs, figures = _clean_extracts(self.tables, groups)
+            check = Reconciliation.of_pairs(accounts, pairs, self.exceptions, rules=self.rules)
             folders, totals = self.folder_states(some), StageTotals()
             report = partial(_report_on, check, folders, self.reports.run_date, totals)
             result, _ = concurrently(spark, report, partial(self.reports.save_log, **figures))
@@ -204,20 +204,21 @@ def plan_groups(
 def _clean_extracts(
     tables: ExtractTables, groups: OrgGroups
 ) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
-    """The grouped accounts and links, and from the same passes an account of what was repaired."""
+    """The grouped accounts and pairs, and from the same passes an account of what was repaired."""
 
     def accounts_and_votes() -> tuple[DataFrame, DataFrame]:
         rows = groups.restrict(tables.master_rows)
         votes = computed_once(master_files(rows).where(F.col("recency") == 1).drop("recency"))
         return materialize(groups.assign(survivors(conform_files(rows, votes)))), votes
 
-    def counted_links() -> DataFrame:
-        counted = groups.assign(count_links(keyed_links(tables.link_rows)))
-        return materialize(counted.drop("group_pos"), ["link_role"])
+    def counted_pairs() -> DataFrame:
+        return materialize(count_pairs(keyed_links(groups.restrict(tables.link_rows))))
 
-    (accounts, votes), counted = concurrently(tables.spark, accounts_and_votes, counted_links)
-    links, dropped = split_counted(counted)
-    return accounts, links, {"block_votes": votes, "dropped_links": dropped}
+    (accounts, votes), counted = concurrently(tables.spark, accounts_and_votes, counted_pairs)
+    pairs, dropped = (
+        groups.assign(rows).drop("group_pos") for rows in split_counted_pairs(counted)
+    )
+    return accounts, pairs, {"block_votes": votes, "dropped_links": dropped}
 
 
 def _report_on(

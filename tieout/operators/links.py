@@ -61,12 +61,24 @@ def distinct_links(keyed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def count_links(keyed: DataFrame) -> DataFrame:
-    """Each link once with its `occurrences`, and one blank link per list for the invalid rows.
+    """Each link once with its `occurrences`, and one blank link per list for the invalid rows."""
+    return _counted_links(count_pairs(keyed))
 
-    The roles of one customer and partner come out side by side, so that they are stored compactly
-    and can be pooled again before a shuffle.
-    """
-    pairs = pool_invalid(keyed).groupBy(*PAIR_COLUMNS).agg(*count_per_role("occurrences"))
+
+def count_pairs(keyed: DataFrame) -> DataFrame:
+    """Like `count_links`, but with one row for all roles of a customer and partner."""
+    return pool_invalid(keyed).groupBy(*PAIR_COLUMNS).agg(*count_per_role("occurrences"))
+
+
+def split_counted_pairs(counted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid `count_pairs` with their `roles`, and the `rows_dropped` per folder and role."""
+    is_valid = F.col("customer") != ""
+    roles = role_bits(lambda key: F.col(f"{key}_occurrences") > 0)
+    _, dropped = split_counted(_counted_links(counted))
+    return counted.where(is_valid).select(*PAIR_COLUMNS, roles.alias("roles")), dropped
+
+
+def _counted_links(pairs: DataFrame) -> DataFrame:
     return per_role(pairs, "occurrences").where(F.col("occurrences") > 0)
 
 
