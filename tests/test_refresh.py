@@ -12,7 +12,7 @@ from tieout.cli import main
 from tieout.groups import OrgGroups
 from tieout.jobs.reconcile import reconcile_tables
 from tieout.jobs.refresh import refresh
-from tieout.operators.exceptions import merge_exceptions
+from tieout.operators.exceptions import merge_exceptions, with_effective_so
 from tieout.plans.fingerprints import decide, group_fingerprints
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.sinks.reports import GroupReports
@@ -90,6 +90,21 @@ def test_only_groups_whose_lines_may_differ_are_due(spark, golden_dir, recorded,
     assert dict(due.collect()) == to_check
 
 
+def test_a_fingerprint_repairs_each_spelling_of_an_organisation_once(
+    spark, golden_dir, monkeypatch
+):
+    repaired = []
+
+    def recording(rows):
+        repaired.extend(rows.select("folder", "so").collect())
+        return with_effective_so(rows)
+
+    monkeypatch.setattr("tieout.plans.fingerprints.with_effective_so", recording)
+    spellings = setting("true", so="if(kunnr = '105', '3801.0', folder)")
+    fingerprints(extracts(spark, golden_dir, master_rows=spellings))
+    assert bag(repaired) == bag([("3801", "3801"), ("3801", "3801.0"), ("3803", "3803")])
+
+
 def test_other_rules_make_every_group_due(large_spark, golden_dir, recorded):
     present = fingerprints(extracts(large_spark, golden_dir), Rules(match_blank_tax_ids=False))
     decided = decide(present, recorded, MONDAY).collect()

@@ -42,10 +42,11 @@ def group_fingerprints(
     just those organisations that the rows of these files name, and not their comments.
     """
     groups = OrgGroups.from_table(folders)
-    master = with_effective_so(current_master(groups.restrict(tables.master_rows)))
-    per_org = materialize(
-        master.groupBy("folder", "effective_so").agg(_digest("row_ord", *MASTER_COLUMNS))
-    )
+    master = current_master(groups.restrict(tables.master_rows))
+    # Sums can be added up again, so each spelling of an organisation is repaired only once.
+    per_spelling = master.groupBy("folder", "so").agg(_digest("row_ord", *MASTER_COLUMNS))
+    by_org = with_effective_so(per_spelling).groupBy("folder", "effective_so")
+    per_org = materialize(by_org.agg(F.sum("digest").alias("digest")))
     listed = exceptions.groupBy(F.col("so").alias("effective_so")).agg(_digest("so", "customer"))
     links = groups.restrict(tables.link_rows).groupBy("folder")
     per_folder = {
