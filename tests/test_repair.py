@@ -11,6 +11,7 @@ from tieout.cli import Status, main
 from tieout.jobs.repair import repair_files
 from tieout.queries.workbooks import delivery_repair
 from tieout.sinks.reports import DeliveryReports
+from tieout.sources import salvage as salvaging
 from tieout.sources.tables import read_table
 from tieout.sources.xlsx import first_sheet
 
@@ -42,6 +43,25 @@ def test_whole_files_are_won_back_and_partial_ones_fail_their_folder(spark, tmp_
     assert all((tmp_path / "in" / path).read_bytes() == data for path, data in files.items())
 
 
+def test_only_markup_rows_that_skip_columns_are_shuffled_cell_by_cell(spark, monkeypatch):
+    shuffled, from_cells = [], salvaging._from_cells
+
+    def recording(cells):
+        shuffled.extend(row.text for row in cells.collect())
+        return from_cells(cells)
+
+    monkeypatch.setattr(salvaging, "_from_cells", recording)
+    rows = [
+        "<Cell>a &amp; b</Cell><Cell/><Cell><b>c</b></Cell><Cell/>",
+        "<Cell/>",
+        '<Cell>d</Cell><Cell ss:Index="3">e</Cell>',
+    ]
+    document = f"<Table>{''.join(f'<Row>{row}</Row>' for row in rows)}</Table>"
+    (recovered,) = salvaged(spark, [document.encode()])
+    assert recovered.rows == [(1, ["a & b", "", "c"]), (3, ["d", "", "e"])]
+    assert sorted(shuffled) == ["d", "e"]
+
+
 def test_the_sample_gives_what_running_the_original_and_the_copy_gives(spark, sample_dir, tmp_path):
     effect = delivery_repair(spark, sample_dir, str(tmp_path / "out")).collect()
     copy_dir = next((tmp_path / "out").rglob("workbooks.parquet")).parent

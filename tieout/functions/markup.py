@@ -33,6 +33,12 @@ def stated_column(cell: Column) -> Column:
     return F.regexp_extract(cell, r"""\A<[^>]*Index=["'](\d{1,5})["']""", 1).try_cast("int")
 
 
+@column_function
+def may_skip_columns(markup: Column) -> Column:
+    """False if no cell in the markup has a `stated_column`."""
+    return markup.contains("Index=")
+
+
 @column_function
 def plain_text(markup: Column) -> Column:
     """The text without tags, and with its character references resolved."""
@@ -52,4 +58,5 @@ def plain_text(markup: Column) -> Column:
 
     untagged = F.regexp_replace(markup, "<[^>]*>", "")
     pieces = F.regexp_extract_all(untagged, F.lit(r"&#?\w+;|&|[^&]+"), 0)
-    return F.array_join(F.transform(pieces, resolved), "")
+    with_references = F.array_join(F.transform(pieces, resolved), "")
+    return F.when(markup.contains("&"), with_references).otherwise(untagged)

@@ -17,7 +17,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tieout.functions.delimited import OPEN_CELL, split_cells
-from tieout.functions.markup import TABLE_END, plain_text, row_cells, stated_column, table_rows
+from tieout.functions.markup import (
+    TABLE_END,
+    may_skip_columns,
+    plain_text,
+    row_cells,
+    stated_column,
+    table_rows,
+)
+from tieout.operators.computed import with_computed
 from tieout.session import ship_with_tasks
 from tieout.sources import fragments, xls
 from tieout.sources.directory import spread_files, with_content
@@ -59,7 +67,8 @@ class Salvage(NamedTuple):
         found = materialize(_fragments(files))
         documents = found.where(F.col("document").isNotNull())
         cells = _markup_cells(documents).unionByName(found.where("column_no IS NOT NULL"), True)
-        sources = [_from_cells(cells), _delimited_rows(documents), _archive_rows(found)]
+        in_texts = [_gapless_markup_rows(documents), _delimited_rows(documents)]
+        sources = [_from_cells(cells), *in_texts, _archive_rows(found)]
         rows = materialize(reduce(DataFrame.unionByName, sources))
 
         losses = found.groupBy("file_id").agg(F.max(F.coalesce("loss", _text_loss())).alias("loss"))
@@ -129,12 +138,29 @@ def _text_loss() -> Column:
     )
 
 
-def _markup_cells(documents: DataFrame) -> DataFrame:
+def _markup_rows(documents: DataFrame) -> DataFrame:
     rows = documents.where(_is_markup()).select("file_id", F.posexplode(table_rows("document")))
-    cells = rows.select(
-        "file_id",
-        (F.col("pos") + 1).cast("long").alias("row_ord"),
-        F.posexplode(row_cells("col")).alias("place", "cell"),
+    return rows.select("file_id", (F.col("pos") + 1).cast("long").alias("row_ord"), "col")
+
+
+def _gapless_markup_rows(documents: DataFrame) -> DataFrame:
+    """The rows whose cells simply follow each other, which are read in place without a shuffle."""
+    rows = _markup_rows(documents).where(~may_skip_columns("col"))
+    texts = F.transform(row_cells("col"), lambda cell: plain_text(cell))
+    return _up_to_last_filled(with_computed(rows, cells=texts))
+
+
+def _up_to_last_filled(rows: DataFrame) -> DataFrame:
+    cells = F.col("cells")
+    width = F.array_max(F.transform(cells, lambda cell, at: F.when(cell != "", at + 1)))
+    return rows.select(*ROW_KEY, F.slice(cells, 1, width).alias("cells")).where(cells.isNotNull())
+
+
+def _markup_cells(documents: DataFrame) -> DataFrame:
+    """The cells of the rows that may skip columns, each with its `column_no`."""
+    rows = _markup_rows(documents.where(may_skip_columns("document")))
+    cells = rows.where(may_skip_columns("col")).select(
+        *ROW_KEY, F.posexplode(row_cells("col")).alias("place", "cell")
     )
     so_far, place = Window.partitionBy(ROW_KEY).orderBy("place"), F.col("place")
     skipped = F.max(F.greatest(stated_column("cell") - 1 - place, F.lit(0))).over(so_far)
@@ -147,7 +173,8 @@ def _from_cells(cells: DataFrame) -> DataFrame:
     columns = F.sequence(F.lit(1), "width")
     texts = F.transform(columns, lambda at: F.coalesce(F.try_element_at("texts", at), F.lit("")))
     return (
-        cells.groupBy(*ROW_KEY, "column_no")
+        cells.repartition(*ROW_KEY)
+        .groupBy(*ROW_KEY, "column_no")
         .agg(F.max_by("text", "place").alias("text"))
         .where(F.col("text") != "")
         .groupBy(ROW_KEY)
@@ -160,16 +187,13 @@ def _delimited_rows(documents: DataFrame) -> DataFrame:
     quoted_cell = f'(?<![^\n{DELIMITERS}]){OPEN_CELL}"'
     row = rf"((?:{quoted_cell}|[^\r\n])*+)(?:\r\n?|\n|\z)"
     lines = F.regexp_extract_all("document", F.lit(row), 1)
-    delimiter, cells = F.col("delimiter"), F.col("cells")
+    delimiter = F.col("delimiter")
     split = [F.when(delimiter == each, split_cells(F.col("col"), each)) for each in DELIMITERS]
-    width = F.array_max(F.transform(cells, lambda cell, at: F.when(cell != "", at + 1)))
-    return (
+    return _up_to_last_filled(
         documents.withColumn("delimiter", _delimiter())
         .where(delimiter.isNotNull())
         .select("file_id", "delimiter", F.posexplode(lines))
         .withColumns({"row_ord": (F.col("pos") + 1).cast("long"), "cells": F.coalesce(*split)})
-        .select(*ROW_KEY, F.slice(cells, 1, width).alias("cells"))
-        .where(cells.isNotNull())
     )
 
 
