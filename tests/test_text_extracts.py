@@ -9,8 +9,10 @@ from random import Random
 import pytest
 
 from tests.support import golden
+from tests.support.sessions import plan_of
 from tests.support.tables import bag
 from tests.support.workbooks import write_directory
+from tieout import settings
 from tieout.cli import Status, main
 from tieout.errors import InputError
 from tieout.groups import OrgGroups
@@ -64,6 +66,17 @@ def test_cells_and_line_numbers_are_those_written_however_files_are_split(
     assert bag(headers.select("header_cells", "error")) == bag([(header, None)] * 2)
 
 
+@pytest.mark.parametrize("line_ends", [1, 3, 30])
+def test_rows_with_line_ends_cost_their_readers_no_shuffle(spark, tmp_path, line_ends):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(settings.BROADCAST_ROWS.key, "10")
+    written = [["1", "plain"], ["2", "x\n" * line_ends], ["3", "plain"]]
+    _, rows = read(session, tmp_path, [as_text([["a", "b"], *written]).encode()])
+    assert "hashpartitioning" not in plan_of(rows)
+    assert [row.cells for row in rows.orderBy("row_ord").collect()] == written
+
+
 def test_stray_quotes_are_text_and_malformed_files_are_told_apart(spark, tmp_path):
     long_cell = '"\n' * 20_000
     contents = [

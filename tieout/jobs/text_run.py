@@ -9,8 +9,9 @@ from tieout.functions.text import report_text, stripped
 from tieout.groups import OrgGroups
 from tieout.jobs.reconcile import reconcile_what_there_is
 from tieout.notices import notices_beside
+from tieout.operators.computed import mapped
 from tieout.operators.master import first_rows
-from tieout.operators.reports import MISMATCH_REPORT, REPORTS
+from tieout.operators.reports import MISMATCH_REPORT
 from tieout.operators.skew import Many, balanced_join
 from tieout.plans.text_extracts import read_text_extracts
 from tieout.session import concurrently
@@ -42,8 +43,11 @@ def traced_text_run(
             lambda: materialize(_as_shown(first_rows(tables.master_rows))),
         )
         lines = reports.read(outcome.saved).lines("name", "tax_id")
-        traced = balanced_join([Many(lines, ["line_no"]), sources], ["folder", "sheet", "customer"])
-        return traced.select(*lines.columns, "source_row")
+        traced = balanced_join([Many(lines, ["line_no"]), sources], ["folder", "customer"])
+        is_tidied = F.col("sheet") == MISMATCH_REPORT.name
+        source_row = F.when(is_tidied, F.coalesce("exact_row", "tidied_row"))
+        source_row = source_row.otherwise(F.coalesce("exact_row", "untidy_row"))
+        return traced.select(*lines.columns, source_row.alias("source_row"))
 
     with notices_beside(output_dir):
         return materialize_result(spark, run)
@@ -52,13 +56,19 @@ def traced_text_run(
 def _as_shown(sources: DataFrame) -> DataFrame:
     """The rows by each report's spelling of their customer, which the mismatch report tidies.
 
-    Should two numbers then look alike, the one that is shown as it is counts.
+    A number that tidying leaves alone has its `exact_row`, which counts should two then look alike.
+    Any other has an `untidy_row` under its own spelling and a `tidied_row` under the new one.
     """
-    key, is_mismatch = F.col("customer"), F.col("sheet") == MISMATCH_REPORT.name
-    shown = F.when(is_mismatch, report_text(stripped(key))).otherwise(key)
+    key, tidied, shown = F.col("customer"), F.col("tidied"), F.col("shown")
+    kinds = {
+        "exact_row": key == tidied,
+        "untidy_row": shown != tidied,
+        "tidied_row": shown != key,
+    }
+    firsts = [F.min(F.when(test, F.col("source_row"))).alias(name) for name, test in kinds.items()]
     return (
-        sources.withColumn("sheet", F.explode(F.lit([report.name for report in REPORTS])))
-        .withColumns({"is_altered": shown != key, "customer": shown})
-        .groupBy("folder", "sheet", "customer")
-        .agg(F.min(F.struct("is_altered", "source_row"))["source_row"].alias("source_row"))
+        mapped(sources.withColumn("tidied", key), ["tidied"], stripped, report_text)
+        .withColumn("shown", F.explode(F.array_distinct(F.array(key, tidied))))
+        .groupBy("folder", shown.alias("customer"))
+        .agg(*firsts)
     )

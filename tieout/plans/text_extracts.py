@@ -26,7 +26,7 @@ from tieout.operators.layouts import SHEET_OK, sheet_layouts
 from tieout.operators.manifest import exception_files, files_to_read
 from tieout.operators.sheets import raw_exception_rows, raw_link_rows, raw_master_rows
 from tieout.plans.deliveries import is_bad_extract
-from tieout.rules import EXCEPTION_KIND, MASTER_KIND
+from tieout.rules import EXCEPTION_KIND, MASTER_KIND, ROLES
 from tieout.session import concurrently
 from tieout.sources.delimited import Dialect, read_delimited
 from tieout.sources.tables import ExtractTables
@@ -66,8 +66,10 @@ def read_text_extracts(
     usable = sheets.where(F.isnull("problem") & ~F.col("has_failed"))
     file = ["folder", "file_name", "modified_at", "lines_before"]
 
-    def stored(raw_rows: Callable[..., DataFrame]) -> DataFrame:
-        in_parts = raw_rows(rows, usable, file)
+    def stored(raw_rows: Callable[..., DataFrame], *kinds: str) -> DataFrame:
+        # A filter, unlike a join, is applied before the rows are split into cells.
+        own = [at for at, has in enumerate(parts["kinds"].to_pylist()) if set(has) & set(kinds)]
+        in_parts = raw_rows(rows.where(F.col("sheet_id").isin(own)), usable, file)
         row_ord = F.col("lines_before") + F.col("row_ord")
         return materialize(in_parts.withColumn("row_ord", row_ord).drop("sheet_id", "lines_before"))
 
@@ -76,7 +78,9 @@ def read_text_extracts(
     tables = ExtractTables(spark, root.path)
     tables.master_rows, link_rows, exception_rows, failed, _ = concurrently(
         spark,
-        *(partial(stored, each) for each in (raw_master_rows, raw_link_rows, raw_exception_rows)),
+        partial(stored, raw_master_rows, MASTER_KIND),
+        partial(stored, raw_link_rows, *ROLES),
+        partial(stored, raw_exception_rows, EXCEPTION_KIND),
         sheets.where("has_failed").select("folder").distinct().collect,
         partial(announce, problems, "Files with problems"),
     )

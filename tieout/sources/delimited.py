@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tieout.errors import InputError
 from tieout.functions.delimited import has_odd_quotes, opens_cell, split_cells
 from tieout.operators.numbering import number_rows
-from tieout.operators.skew import Many, join_summary
+from tieout.operators.skew import Many, broadcast_if_small, join_summary
 from tieout.storage.folders import literal_path
 from tieout.storage.scratch import materialize
 
@@ -67,17 +67,18 @@ def read_delimited(
     """Read the files with these fully qualified paths, once, and each under its own header."""
     lines = materialize(_lines(spark, paths, dialect))
     splits = materialize(_splits(lines, paths))
-    numbered = join_summary(Many(lines, ["place"]), splits, ["uri", "start"]).withColumn(
+    per_split = splits.drop("uri", "start")
+    numbered = join_summary(Many(lines, ["place"]), per_split, ["split"]).withColumn(
         "line_no", F.col("place") + F.col("shift")
     )
     files = splits.groupBy("sheet_id").agg(
         F.sum("n_lines").alias("n_lines"),
         F.when(~F.every("is_text"), f"the file is not {dialect.encoding}").alias("error"),
     )
-    rows = numbered.select("sheet_id", "header_line", F.col("line_no").alias("row_ord"), "text")
+    rows = _as_rows(numbered)
     if not splits.where("has_line_ends").isEmpty():
         spans = materialize(_spans_of_rows(numbered))
-        rows = _joined_up(rows, spans.where("is_sound"))
+        rows = _joined_up(numbered, spans.where("is_sound"))
         faults = spans.where("NOT is_sound").groupBy("sheet_id").agg(F.min("first").alias("line"))
         error = F.coalesce("error", F.concat(F.lit("the quotes do not pair up from line "), "line"))
         files = files.join(faults, "sheet_id", "left").withColumn("error", error).drop("line")
@@ -95,7 +96,10 @@ def read_delimited(
 
 
 def _lines(spark: SparkSession, paths: Sequence[str], dialect: Dialect) -> DataFrame:
-    """Each line with its split, given by `uri` and `start`, and a `place` that ascends by one."""
+    """Each line with its split, given by `uri` and `start`, and a `place` that ascends by one.
+
+    `split` is a 64-bit hash of the two, so that no later join has to compare a path for each line.
+    """
     stored = spark.read.text([literal_path(path) for path in paths], lineSep="\n")
     lines = stored.select(
         F.col("_metadata.file_path").alias("uri"),
@@ -105,7 +109,7 @@ def _lines(spark: SparkSession, paths: Sequence[str], dialect: Dialect) -> DataF
     )
     text = F.col("text")
     quoting = {"is_odd": has_odd_quotes(text), "opens": opens_cell(text, dialect.delimiter)}
-    return lines.withColumns(quoting)
+    return lines.withColumns(quoting).withColumn("split", F.xxhash64("uri", "start"))
 
 
 def _splits(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
@@ -114,7 +118,7 @@ def _splits(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
     listed = lines.sparkSession.createDataFrame(pa.table(columns, ["sheet_id", "path"]))
     file, n_lines = Window.partitionBy("uri"), F.col("n_lines")
     return (
-        lines.groupBy("uri", "start")
+        lines.groupBy("split", "uri", "start")
         .agg(
             F.count("*").alias("n_lines"),
             F.max("place").alias("last_place"),
@@ -141,7 +145,7 @@ def _spans_of_rows(lines: DataFrame) -> DataFrame:
     The lines with an odd number of quotes open and close such rows in turn. That holds only where
     quotes are escaped, so a file in which no line leaves a cell open is not looked at.
     """
-    odd = lines.where("has_line_ends AND is_odd").select("sheet_id", "line_no", "opens")
+    odd = lines.where(_may_end_a_span()).select("sheet_id", "line_no", "opens")
     first, last = F.min("line_no"), F.max("line_no")
     is_sound = F.min_by("opens", "line_no") & (last - first).between(1, MAX_LINES_PER_ROW - 1)
     return (
@@ -151,14 +155,37 @@ def _spans_of_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def _may_end_a_span() -> Column:
+    return F.col("has_line_ends") & F.col("is_odd")
+
+
+def _as_rows(lines: DataFrame) -> DataFrame:
+    return lines.select("sheet_id", "header_line", F.col("line_no").alias("row_ord"), "text")
+
+
 def _joined_up(lines: DataFrame, spans: DataFrame) -> DataFrame:
+    """The lines as rows, with those of each span as one. Reading the result takes no shuffle.
+
+    A span's first and last line are known by their quotes. Only the lines between them have to be
+    looked for among all others, which are shuffled just once, and only if those lines are many.
+    """
     key, covered = ["sheet_id", "row_ord"], F.explode(F.sequence("first", "last")).alias("row_ord")
-    members = materialize(spans.select("sheet_id", "first", covered))
+    members = spans.select("sheet_id", "first", "last", covered)
+    inner = members.where("first < row_ord AND row_ord < last").select(key)
+    ends, others = (_as_rows(lines.where(test)) for test in (_may_end_a_span(), ~_may_end_a_span()))
+
+    few_inner = broadcast_if_small(inner)
+    marks = (inner if few_inner is None else few_inner).withColumn("is_inner", F.lit(True))
+    marked = others.join(marks, key, "left")
+    if few_inner is None:
+        marked = materialize(marked)
+
     in_order = F.sort_array(F.collect_list(F.struct("row_ord", "text")))
     whole_rows = (
-        lines.join(members, key)
-        .groupBy("sheet_id", "header_line", "first")
+        ends.unionByName(marked.where("is_inner").drop("is_inner"))
+        .join(members, key, "left")
+        .groupBy("sheet_id", "header_line", F.coalesce("first", "row_ord").alias("start"))
         .agg(F.array_join(in_order["text"], "\n").alias("text"))
-        .withColumnRenamed("first", "row_ord")
+        .withColumnRenamed("start", "row_ord")
     )
-    return lines.join(members, key, "left_anti").unionByName(whole_rows)
+    return marked.where(F.isnull("is_inner")).drop("is_inner").unionByName(materialize(whole_rows))
